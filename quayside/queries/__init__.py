@@ -3,3 +3,25 @@
 Jobs also store tables. Their ``output`` argument names the folder for these; without it they
 go to a scratch folder that lasts as long as the application.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "intake", "importing", "reporting", "past_runs", "master_data", "history", "streams",
+    "predictions",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name, topic by topic."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
