@@ -6,8 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import lookup
-from quayside.distributed.scratch import materialize
+from quayside.distributed.joins import join_back
 from quayside.functions.tags import utc_date
 from quayside.functions.text import WHITE_SPACE
 from quayside.functions.values import parse_count, parse_date, ship_month
@@ -39,11 +38,13 @@ def shipped_again(lines: DataFrame) -> DataFrame:
     assets = serial_numbered(lines)
     # One row per asset and batch, so the window holds at most as many rows as there are batches.
     sightings = assets.groupBy(*ASSET_KEY, *LANDING_ORDER).agg(
-        F.max(F.struct("line_id", "mission_prefix", *LANDING_ORDER)).alias("last")
+        F.max(F.struct("line_id", "mission_prefix", *LANDING_ORDER)).alias("last"),
+        F.count("*").alias("n_lines"),
     )
     previous = F.lag("last").over(Window.partitionBy(*ASSET_KEY).orderBy(*LANDING_ORDER))
-    repeats = sightings.select(*ASSET_KEY, "batch_id", previous.alias("previous")).dropna()
-    return lookup(assets, materialize(repeats), [*ASSET_KEY, "batch_id"], "inner").select(
+    key = [*ASSET_KEY, "batch_id"]
+    repeats = sightings.select(*key, "n_lines", previous.alias("previous")).dropna()
+    return join_back(assets, repeats, key, "n_lines", "inner").select(
         "line_id",
         "batch_id",
         *ASSET_KEY,

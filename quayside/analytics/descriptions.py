@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.analytics.catalog import coded_articles
-from quayside.distributed.joins import fan_out, lookup
+from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize, together
+from quayside.distributed.sizing import fan_out
 from quayside.functions.text import non_blank, words
 
 # A match may lack one word in five, so texts of up to 14 words may lack at most two.
@@ -44,9 +45,8 @@ def match_descriptions(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
     # An overlap of n words leaves room for n/4 other words in the two texts together.
     room = f"least((size(left_words) - n_other) DIV 4 - n_other, {_MAX_SHORT // 5})"
-    probes = _signed(left, "left_words").withColumn(
-        "n_other", F.expr(f"explode(sequence(0, int({room})))")
-    )
+    allowances = F.expr(f"explode(sequence(0, int({room})))")
+    probes = materialize(_signed(left, "left_words").withColumn("n_other", allowances))
     offers = _signed(right, "right_words")
     candidates = lookup(offers, probes, ["signature", "n_other"], "inner", ["right_words"])
     shared = F.size(F.array_intersect("left_words", "right_words"))

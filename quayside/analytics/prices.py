@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import lookup
+from quayside.distributed.joins import join_back
 from quayside.distributed.ordering import running_total
 from quayside.distributed.scratch import materialize
 from quayside.functions.text import non_blank
@@ -68,11 +68,11 @@ def find_price_outliers(lines: DataFrame, factor: int = 10, min_lines: int = 5)
         with_asset_key(lines)
         .select("line_id", "batch_id", "article_key", parse_price("prix_vente_unit").alias("price"))
     ).where("article_key <> '' AND price > 0")
-    medians = materialize(median_prices(priced).where(F.col("n_priced") >= min_lines))
+    medians = median_prices(priced).where(F.col("n_priced") >= min_lines)
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (
-        lookup(priced, medians, ["article_key"], "inner")
+        join_back(priced, medians, ["article_key"], "n_priced", "inner")
         .select(*priced.columns, "median_price", "n_priced", direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

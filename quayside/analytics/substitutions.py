@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.graphs import connected_groups, follow_to_end
-from quayside.distributed.joins import lookup
+from quayside.distributed.joins import join_back
 from quayside.distributed.scratch import materialize
 from quayside.functions.text import strip
 from quayside.operators.articles import mark_in_catalog, substitution_entries
@@ -68,6 +68,6 @@ def alias_groups(substitutions: DataFrame, codes: DataFrame) -> DataFrame:
     groups = members.groupBy("root").agg(
         F.count("*").alias("group_size"), F.count_if("known").alias("n_in_catalog")
     )
-    return lookup(members, groups, ["root"], "inner", ["node"]).selectExpr(
+    return join_back(members, groups, ["root"], "group_size", "inner", ["node"]).selectExpr(
         "node AS article_code", "root AS group_code", "group_size", "n_in_catalog"
     )

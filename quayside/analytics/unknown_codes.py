@@ -63,8 +63,9 @@ def suggest_codes(unknown: DataFrame, codes: DataFrame) -> DataFrame:
         .groupBy("relation", "gap", "variant")
         .agg(F.count("*").alias("n"), F.min("code").alias("code"))
     )
+    # The variants far outnumber the codes from which Spark estimates their size, hence the hint.
     found = (
-        probes.join(offers, ["relation", "gap", "variant"], "left")
+        probes.join(offers.hint("merge"), ["relation", "gap", "variant"], "left")
         .groupBy("article_code", "n_lines")
         .agg(
             F.expr("coalesce(sum(n), 0) AS n_hits"),

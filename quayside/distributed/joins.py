@@ -1,27 +1,26 @@
-"""A join for a large table in which one key may hold a large share of the rows."""
+"""Joins for a large table in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import fits_broadcast
+
+# A group of more rows than this is spread over several tasks.
+ROWS_PER_SALT = 250_000
+
 _SALT = "_salt"
 
+# Where the size of a group is not known, it is spread over at least this many salts.
+_MIN_SALTS = 64
+
 # A stream cannot be asked which salts it uses, so the static side is copied this many times.
 _STREAM_SALTS = 16
 
 # Runs of 2**6 neighbouring lines share a salt; they tend to share their keys as well.
-_NEIGHBOUR_BITS = 6
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and costs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+_NEIGHBOURS = "xxhash64(batch_id, shiftright(line_id, 6))"
 
 
 def lookup(
@@ -29,7 +28,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    spread_by: Sequence[Column | str] | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``table`` without ever sending all rows of one key to one task.
 
@@ -44,25 +43,47 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-
-    spread = F.xxhash64(*(spread_by or ["batch_id", F.shiftright("line_id", _NEIGHBOUR_BITS)]))
     if rows.isStreaming:
-        salted = rows.withColumn(_SALT, F.pmod(spread, F.lit(_STREAM_SALTS)))
-        entries = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+        salted = rows.withColumn(_SALT, _salt(spread_by, F.lit(_STREAM_SALTS)))
+        entries = _copy_to_salts(table, F.lit(_STREAM_SALTS))
     else:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn(_SALT, F.pmod(spread, F.lit(max(salts, 64))))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = rows.withColumn(_SALT, _salt(spread_by, F.lit(max(partitions, _MIN_SALTS))))
         entries = salted.select(*on, _SALT).distinct().join(table, list(on))
     return salted.join(entries, [*on, _SALT], how).drop(_SALT)
 
 
-def fan_out(table: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is small on disk but costly to decode.
+def join_back(
+    rows: DataFrame,
+    groups: DataFrame,
+    on: Sequence[str],
+    size: str,
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Hand each row the aggregates of its group: a window that no large group can hold up.
+
+    The groups are computed once and broadcast if they turn out small. Otherwise their sizes
+    tell which keys are hot, and only those are salted, each in proportion to its rows.
 
-    Larger inputs already come in enough splits and are returned as they are.
+    Args:
+        groups: One row per key. A left join needs every large group to be among them.
+        size: The column of ``groups`` that counts the group's rows.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(table) < cores * spark._jconf.filesOpenCostInBytes():
-        return table.repartition(cores)
-    return table
+    groups = materialize(groups)
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), list(on), how)
+    n_salts = F.ceil(F.col(size) / ROWS_PER_SALT)
+    hot = materialize(groups.where(F.col(size) > ROWS_PER_SALT).select(*on, n_salts.alias(_SALT)))
+    salted = lookup(rows, hot, on, "left", spread_by).withColumn(
+        _SALT, _salt(spread_by, F.coalesce(_SALT, F.lit(1)))
+    )
+    return salted.join(_copy_to_salts(groups, n_salts), [*on, _SALT], how).drop(_SALT)
+
+
+def _salt(spread_by: Sequence[str], n_salts: Column) -> Column:
+    return F.pmod(F.xxhash64(*spread_by) if spread_by else F.expr(_NEIGHBOURS), n_salts)
+
+
+def _copy_to_salts(table: DataFrame, n_salts: Column) -> DataFrame:
+    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))

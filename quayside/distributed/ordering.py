@@ -1,8 +1,8 @@
 """Running totals and row numbers within groups too large for one task.
 
-A window partitioned by batch would sort a whole batch in one task. Here each group is cut
-into blocks that follow its order. Windows run within a block, and a second, tiny window over
-one subtotal per block tells each block where it starts.
+A window partitioned by batch would sort a whole batch in one task. Here each group is cut into
+blocks that follow its order. A window runs within each block, and a running total over one
+subtotal per block, found in the same way, tells each block where it starts.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A block of a unique integer key holds at most 2**BLOCK_BITS rows.
-BLOCK_BITS = 16
+from quayside.distributed.sizing import fits_broadcast
+from quayside.functions.text import column
 
-_BLOCK = "_block"
-_START = "_start"
+# A block of a unique integer key holds at most 2**18 rows, a region 2**23 blocks, and a group
+# 2**23 regions. That bounds every window, however the 64-bit keys are spaced.
+BLOCK_BITS = 18
+_REGION_BITS = 23
 
 
 def running_total(
@@ -28,34 +30,24 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's rows up to and including each row.
 
-    ``rows`` is read twice, so materialize it first if it is costly.
+    ``rows`` is read twice, so materialize it first if it is costly. A table that is small
+    enough to broadcast is small enough for one task, and is not cut.
 
     Args:
         group: Columns that are never null.
         order: Columns that put the rows of a group in a total order.
-        block: An expression that never falls along that order. By default the high bits of
-            the first order column, which must then be an integer.
+        block: An integer that never falls along that order. By default the high bits of the
+            first order column, which must then be an integer.
         total: If given, the name of a further column with the sum over the whole group.
     """
-    if block is None:
-        block = F.shiftright(order[0], BLOCK_BITS)
-    blocked = rows.withColumn(_BLOCK, block)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-
-    across_blocks = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(*so_far)
-    starts = (
-        blocked.groupBy(*group, _BLOCK)
-        .agg(F.sum(weight).alias("subtotal"))
-        .withColumn(_START, F.sum("subtotal").over(across_blocks) - F.col("subtotal"))
-    )
-    if total:
-        starts = starts.withColumn(total, F.sum("subtotal").over(Window.partitionBy(*group)))
-    within_block = Window.partitionBy(*group, _BLOCK).orderBy(*order).rowsBetween(*so_far)
-    return (
-        blocked.join(starts.drop("subtotal"), [*group, _BLOCK])
-        .withColumn(name, F.col(_START) + F.sum(weight).over(within_block))
-        .drop(_BLOCK, _START)
-    )
+    levels = {}
+    if not fits_broadcast(rows):
+        block = F.shiftright(order[0], BLOCK_BITS) if block is None else block
+        levels = {"_region": F.shiftright(block, _REGION_BITS), "_block": block}
+    weighed = rows.withColumns({"_weight": column(weight), **levels})
+    summed = _accumulate(weighed, group, list(levels), order)
+    names = {"_sum": name, "_total": total} if total else {"_sum": name}
+    return summed.select(*rows.columns, *names).withColumnsRenamed(names)
 
 
 def number_rows(
@@ -68,3 +60,20 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 1; see :func:`running_total`."""
     return running_total(rows, group, order, F.lit(1), name, block, total)
+
+
+def _accumulate(
+    rows: DataFrame, group: Sequence[str], levels: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the running ``_sum`` of ``_weight`` and its ``_total``, cutting groups by ``levels``."""
+    part = [*group, *levels]
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = F.sum("_weight").over(so_far)
+    if not levels:
+        whole = F.sum("_weight").over(Window.partitionBy(*group))
+        return rows.withColumns({"_sum": within, "_total": whole})
+    subtotals = rows.groupBy(*part).agg(F.sum("_weight").alias("_weight"))
+    starts = _accumulate(subtotals, group, levels[:-1], levels[-1:]).selectExpr(
+        *part, "_sum - _weight AS _start", "_total"
+    )
+    return rows.join(starts, part).withColumn("_sum", F.col("_start") + within)

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from quayside.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -25,18 +29,30 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
+    """Make a new, empty shared folder. It lasts to the end of the scope, or of the application."""
     path = f"{shared_root(spark)}/quayside-{purpose}-{uuid.uuid4().hex}"
-    return FileSystem(spark, path).make_temporary_folder(path)
+    files = FileSystem(spark, path)
+    remove = files.make_temporary_folder(path)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return files.qualify(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, as a long-lived job must."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
 
 
-def materialize(table: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, so that later steps share it and a lost executor does not redo it.
 
     Unlike a cached plan, the written copy can be pruned by column and has a true size, which
-    is what decides whether it may be broadcast. It is read back in ``spark`` if that is given.
+    is what decides whether it may be broadcast.
     """
-    spark = spark or table.sparkSession
+    spark = table.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
@@ -45,5 +61,8 @@ def materialize(table: DataFrame, spark: SparkSession | None = None) -> DataFram
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none waits for another's last tasks."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

@@ -1,6 +1,7 @@
 """Small bookkeeping files, on whatever file system the Spark session reads and writes."""
 
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ class FileSystem:
     """The Hadoop file system that holds a path, with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -58,10 +59,18 @@ class FileSystem:
                 return False
             raise
 
-    def make_temporary_folder(self, path: str) -> str:
-        """Make a folder that did not exist and have it removed when the application ends."""
+    def make_temporary_folder(self, path: str) -> Callable[[], None]:
+        """Make a folder that did not exist, to be removed when the application ends.
+
+        Returns a function that removes this folder, and nothing else, sooner.
+        """
         folder = self._path(path)
         if self._fs.exists(folder) or not self._fs.mkdirs(folder):
             raise OSError(f"could not make a new folder at {path}")
         self._fs.deleteOnExit(folder)
-        return self._fs.makeQualified(folder).toString()
+
+        def remove() -> None:
+            self._fs.cancelDeleteOnExit(folder)
+            self._fs.delete(folder, True)
+
+        return remove

@@ -1,6 +1,6 @@
 """White space, blanks and null markers, as extracts and hand-kept lists use them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -45,11 +50,18 @@ def match_key(text: Column | str) -> Column:
     return F.upper(or_empty(strip(text)))
 
 
-def without_markers(table: DataFrame, names: Iterable[str]) -> DataFrame:
+def marker_as_null(expression: str) -> str:
+    """SQL for the value of an SQL expression, or null if that is a null marker."""
+    return f"IF({expression} IN {NULL_MARKERS}, NULL, {expression})"
+
+
+def without_markers(table: DataFrame, names: Collection[str]) -> DataFrame:
     """Turn the null markers in the named columns into nulls."""
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    return table.withColumns(
-        {name: F.expr(f"IF(`{name}` IN ({markers}), NULL, `{name}`)") for name in names}
+    return table.selectExpr(
+        *(
+            f"{marker_as_null(quoted(name))} AS {quoted(name)}" if name in names else quoted(name)
+            for name in table.columns
+        )
     )
 
 

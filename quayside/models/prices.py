@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import fan_out
 from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import fan_out
 from quayside.functions.text import match_key, sentence, strip, words
 from quayside.functions.values import parse_price
 from quayside.models.training import data_split, fit, publish_model, tokens

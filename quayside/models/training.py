@@ -60,9 +60,10 @@ def publish_model(
     with store.publish() as draft:
 
         def write_results() -> None:
-            stored = draft.replace_table("predictions", predictions)
-            metrics = draft.replace_table("metrics", evaluate(stored))
-            log.info("Held-out metrics of %s: %s", store.root, metrics.first().asDict())
+            draft.replace_table("predictions", predictions)
+            draft.replace_table("metrics", evaluate(draft.read("predictions")))
+            metrics = draft.read("metrics").first().asDict()
+            log.info("Held-out metrics of %s: %s", store.root, metrics)
 
         saving = [partial(model.save, draft.folder("model"))] if model else []
         together(store.spark, write_results, *saving)

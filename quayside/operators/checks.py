@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.joins import join_back
 from quayside.functions.text import match_key
-from quayside.layout import LINE_KEY
 from quayside.operators.articles import REVIEW
 from quayside.operators.locations import locate
 
@@ -43,20 +43,14 @@ def flag_duplicates(lines: DataFrame) -> DataFrame:
     Lines without a serial match each other; lines without an article match nothing.
 
     One article without serials can fill much of a batch, so this uses no window over the key.
-    Keys are counted with partial aggregation. A key seen once names its only line, and those
-    lines are joined back on the line's identity, which cannot be skewed.
+    Keys are counted with partial aggregation, and only the repeated ones are joined back.
     """
-    keyed = with_asset_key(lines)
-    unrepeated = (
-        keyed.groupBy("batch_id", *ASSET_KEY)
-        .agg(F.min("line_id").alias("line_id"), F.expr("count(*) = 1 AS _alone"))
-        .where("_alone")
-        .drop(*ASSET_KEY)
-    )
+    keyed, key = with_asset_key(lines), ["batch_id", *ASSET_KEY]
+    repeated = keyed.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1")
     return (
-        keyed.join(unrepeated, list(LINE_KEY), "left")
-        .withColumn("is_duplicate", F.expr("_alone IS NULL AND article_key <> ''"))
-        .drop("_alone")
+        join_back(keyed, repeated, key, "_copies")
+        .withColumn("is_duplicate", F.expr("_copies IS NOT NULL AND article_key <> ''"))
+        .drop("_copies")
     )
 
 

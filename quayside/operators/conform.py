@@ -1,13 +1,11 @@
 """Bring any table of shipment lines to the shape that the other operators expect."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import is_blank, without_markers
+from quayside.functions.text import is_blank, marker_as_null, quoted
 from quayside.layout import CELLS, LINE_KEY, require_columns
 
 
@@ -18,14 +16,14 @@ def conform(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """
     require_columns(lines, [*LINE_KEY, *required], "shipment lines")
     present = lines.columns
-    ordered = lines.select(
+    values = {cell: marker_as_null(cell) if cell in present else "string(NULL)" for cell in CELLS}
+    return lines.selectExpr(
         *LINE_KEY,
-        *(cell if cell in present else F.lit(None).cast("string").alias(cell) for cell in CELLS),
-        *(f"`{name}`" for name in present if name not in (*LINE_KEY, *CELLS)),
+        *(f"{value} AS {cell}" for cell, value in values.items()),
+        *(quoted(name) for name in present if name not in (*LINE_KEY, *CELLS)),
     )
-    return without_markers(ordered, CELLS)
 
 
 def has_data() -> Column:
-    """Whether any cell of a conformed line is not blank."""
-    return reduce(or_, (~is_blank(cell) for cell in CELLS))
+    """Whether any cell of a conformed line is not blank. The first nearly always settles it."""
+    return ~is_blank(CELLS[0]) | ~is_blank(F.expr(f"concat_ws('', {', '.join(CELLS[1:])})"))

@@ -45,6 +45,11 @@ def current_deliveries(batches: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """The lines that belong to one of these batches."""
+    return lookup(lines, batches.select("batch_id"), ["batch_id"], "left_semi")
+
+
 def current_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """The lines that no redelivery has replaced, with their ``feed`` and ``landed_at``."""
     current = current_deliveries(batches).select("batch_id", "feed", "landed_at")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
-from quayside.functions.text import is_blank, match_key, or_empty, strip
+from quayside.functions.text import is_blank, match_key, or_empty, quoted, strip
 from quayside.layout import SCREENING_CELLS, require_columns
 from quayside.settings import DEFAULTS, Settings
 
@@ -78,8 +78,9 @@ def screen(
     ]
     reasons = F.concat_ws("; ", *(F.when(applies, reason) for applies, reason in rules))
     added = ("keep_reasons", "family", "mission_prefix")
-    kept = (f"`{name}`" for name in lines.columns if name not in added)
-    return marked.select(reasons.alias("keep_reasons"), "family", *kept, "mission_prefix")
+    kept = (quoted(name) for name in lines.columns if name not in added)
+    judged = marked.withColumn("keep_reasons", reasons)
+    return judged.selectExpr("keep_reasons", "family", *kept, "mission_prefix")
 
 
 def is_accepted() -> Column:

@@ -1,4 +1,4 @@
-"""Hand stage tables over as XLSX workbooks: import rows to the register, the others to people."""
+"""Hand tables over as XLSX workbooks: import rows to the register, all others to people."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -10,41 +10,54 @@ from quayside.distributed.scratch import together
 from quayside.functions.text import sentence
 from quayside.operators.template import IMPORT_HEADERS
 from quayside.sinks.store import Draft, Store
-from quayside.sinks.workbooks import MAX_DATA_ROWS, write_workbooks
+from quayside.sinks.workbooks import MAX_DATA_ROWS, Sheet, with_file_no, write_workbooks
+from quayside.sources.lists import CATALOG_HEADERS
 from quayside.sources.workbooks import SCREENED_HEADERS
 
-# Per stage table: the stage number that starts its file names, and its columns and headers.
-WORKBOOK_STAGES = {
-    "screened": ("A4", SCREENED_HEADERS),
-    "accepted": ("A5", {**SCREENED_HEADERS, "article_check": "Article Code Check"}),
-    "excluded": ("A5B", SCREENED_HEADERS),
-    "import": ("A6", IMPORT_HEADERS),
+_CHECKED_HEADERS = {**SCREENED_HEADERS, "article_check": "Article Code Check"}
+
+# Per stage table: the stage number that starts its file names, and its sheet. The register reads
+# only a sheet named Sheet1.
+STAGE_WORKBOOKS = {
+    "screened": ("A4", Sheet(SCREENED_HEADERS, "pcl_no_serie_lot")),
+    "accepted": ("A5", Sheet(_CHECKED_HEADERS, "pcl_no_serie_lot")),
+    "excluded": ("A5B", Sheet(SCREENED_HEADERS, "pcl_no_serie_lot")),
+    "import": ("A6", Sheet(IMPORT_HEADERS, "serial_number", "Sheet1")),
 }
 
-# The register reads only a sheet of this name.
-IMPORT_SHEET = "Sheet1"
+_TRANSIT_HEADERS = {"location_path": "Location Path", "full_name": "Full Location Name"}
+_LOCATION_HEADERS = {
+    "location_id": "ID",
+    "location_name": "Name",
+    "location_path": "Complete Name",
+    "location_usage": "Usage",
+}
+_DEPLOYED_HEADERS = {
+    "location_path": "Location",
+    "location_type": "Type",
+    "mission_code": "Mission Code",
+}
 
 
 def write_stage_workbooks(
     draft: Draft,
     stage: str,
     lines: DataFrame,
-    batch_name: Column | None = None,
+    batch_name: Column | str = "batch_id",
     max_rows: int = MAX_DATA_ROWS,
-) -> DataFrame:
+) -> None:
     """Write a stage's workbooks and list them in the table ``<stage>_workbooks``.
 
     Args:
-        batch_name: What tells the batches' files apart; by default their ``batch_id``.
+        batch_name: What tells the batches' files apart.
     """
-    number, titles = WORKBOOK_STAGES[stage]
-    stem = sentence(f"{number}_EXTRACTION_", F.col("batch_id") if batch_name is None else batch_name)
-    sheet, serial = (
-        (F.lit(IMPORT_SHEET), "serial_number") if stage == "import" else (stem, "pcl_no_serie_lot")
+    number, sheet = STAGE_WORKBOOKS[stage]
+    stem = F.concat_ws("_", F.lit(f"{number}_EXTRACTION"), batch_name)
+    sheets = [(sheet, with_file_no(lines, max_rows))]
+    files = write_workbooks(sheets, draft.folder(f"{stage}_xlsx"), stem).withColumnsRenamed(
+        {"first_label": "first_serial", "last_label": "last_serial"}
     )
-    folder = draft.folder(f"{stage}_xlsx")
-    files = write_workbooks(lines, titles, serial, folder, stem, sheet, max_rows)
-    return draft.write_details(f"{stage}_workbooks", files, ["file_no"])
+    draft.write_details(f"{stage}_workbooks", files, ["file_no"])
 
 
 def deliver_workbooks(
@@ -64,3 +77,37 @@ def deliver_workbooks(
                 for stage, lines in stages.items()
             ),
         )
+
+
+def deliver_master_data(
+    articles: Store, locations: Store, store: Store, max_rows: int = MAX_DATA_ROWS
+) -> None:
+    """Write each company's refreshed lists as workbooks, and list their sheets in ``workbooks``.
+
+    The transit locations are the first sheet, so that ``sources.lists`` can read both files back.
+    """
+
+    def rows(records: DataFrame) -> DataFrame:
+        file_no = f"int((position - 1) DIV {max_rows}) + 1 AS file_no"
+        return records.selectExpr("*", "company_id AS batch_id", "position AS line_id", file_no)
+
+    def place_sheet(name: str, headers: Mapping[str, str], table: str) -> tuple[Sheet, DataFrame]:
+        records = locations.read(table).withColumn("full_name", F.col("location_path"))
+        return Sheet(headers, "location_path", name), rows(records)
+
+    catalog_sheet = Sheet(CATALOG_HEADERS, "article_code", "Articles")
+    workbooks = {
+        "articles": [(catalog_sheet, rows(articles.read("catalog")))],
+        "location": [
+            place_sheet("Transit In Locations", _TRANSIT_HEADERS, "transit_in"),
+            place_sheet("All Locations", _LOCATION_HEADERS, "all"),
+            place_sheet("Deployed Locations", _DEPLOYED_HEADERS, "deployed"),
+        ],
+    }
+    with store.publish() as draft:
+        catalogs, location_lists = (
+            write_workbooks(sheets, draft.folder("xlsx"), sentence(f"{name}_", F.col("batch_id")))
+            for name, sheets in workbooks.items()
+        )
+        listed = catalogs.unionByName(location_lists).withColumnRenamed("batch_id", "company_id")
+        draft.replace_table("workbooks", listed)

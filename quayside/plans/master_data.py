@@ -33,11 +33,11 @@ def refresh_catalog(pages: DataFrame, store: Store) -> None:
 
 
 def refresh_locations(pages: DataFrame, allowed: DataFrame, store: Store) -> None:
-    """Publish ``all`` locations, the ``transit_in`` list for imports, and the ``deployed`` sites."""
+    """Publish ``all`` locations, the ``transit_in`` list for imports and the ``deployed`` sites."""
     pulls = Pulls(pages, "location")
     with store.publish() as draft:
-        locations = _write_with_report(draft, "all", _current(pulls, "location_id"), pulls)
-        paths = locations.select(*RECORD_ORDER, "location_id", "location_path")
+        _write_with_report(draft, "all", _current(pulls, "location_id"), pulls)
+        paths = draft.read("all").select(*RECORD_ORDER, "location_id", "location_path")
         transit_in = paths.where(is_coordination_transit("location_path"))
         together(
             store.spark,
@@ -52,13 +52,13 @@ def merge_catalog(fresh: DataFrame, initial: DataFrame, store: Store) -> None:
     ``initial`` is the catalog to start from while the store has none. A refresh without a
     single usable row is taken for a failure and removes nothing.
     """
-    stored = store.read("catalog") if store.writes("catalog") else one_row_per_code(initial)
-    incoming = materialize(one_row_per_code(fresh))
+    stored = store.read("catalog") if store.has_table("catalog") else one_row_per_code(initial)
     with store.publish() as draft:
-        changes = draft.replace_table(
-            "changes", catalog_changes(stored, stored if incoming.isEmpty() else incoming)
-        )
-        draft.replace_table("catalog", changes.where("change_type <> 'removed'").drop("change_type"))
+        incoming = materialize(one_row_per_code(fresh))
+        changes = catalog_changes(stored, stored if incoming.isEmpty() else incoming)
+        draft.replace_table("changes", changes)
+        merged = draft.read("changes").where("change_type <> 'removed'").drop("change_type")
+        draft.replace_table("catalog", merged)
 
 
 def _current(pulls: Pulls, id_name: str) -> DataFrame:
@@ -66,15 +66,12 @@ def _current(pulls: Pulls, id_name: str) -> DataFrame:
     return records.select(*RECORD_ORDER, *(c for c in records.columns if c not in RECORD_ORDER))
 
 
-def _write_with_report(draft: Draft, table: str, records: DataFrame, pulls: Pulls) -> DataFrame:
+def _write_with_report(draft: Draft, table: str, records: DataFrame, pulls: Pulls) -> None:
     def report() -> None:
-        n_unusable = draft.replace_table("unusable_pulls", pulls.unusable_newest()).count()
-        if n_unusable:
-            log.warning(
-                "The newest pull of %d company(ies) is not usable; see %s",
-                n_unusable, draft.folder("unusable_pulls"),
-            )
+        draft.replace_table("unusable_pulls", pulls.unusable_newest())
+        if not draft.read("unusable_pulls").isEmpty():
+            folder = draft.folder("unusable_pulls")
+            log.warning("The newest pull of some companies is not usable; see %s", folder)
 
     ordered = records.sortWithinPartitions(*RECORD_ORDER)
-    written, _ = together(draft.store.spark, partial(draft.replace_table, table, ordered), report)
-    return written
+    together(draft.store.spark, partial(draft.replace_table, table, ordered), report)

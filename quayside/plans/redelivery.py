@@ -37,12 +37,13 @@ class DeliveredLines:
         else:
             winners = current_deliveries(arrivals)
         winners = winners.select("batch_id", *DELIVERY_KEY)
+        lines = lookup(accepted_lines, winners, ["batch_id"], "inner")
         with self.store.publish() as draft:
             together(
                 self.store.spark,
                 partial(draft.append, "deliveries", arrivals),
                 partial(draft.replace_batches, winners),
-                partial(draft.write_lines, "lines", lookup(accepted_lines, winners, ["batch_id"], "inner")),
+                partial(draft.write_lines, "lines", lines),
             )
 
     def lines(self) -> DataFrame:
@@ -51,7 +52,8 @@ class DeliveredLines:
     def state(self) -> DataFrame:
         """Per feed and date tag: the batch in force and what the table really holds for it."""
         key = list(DELIVERY_KEY)
-        received = self.store.read("deliveries").groupBy(key).agg(F.count("*").alias("n_deliveries"))
+        deliveries = self.store.read("deliveries")
+        received = deliveries.groupBy(key).agg(F.count("*").alias("n_deliveries"))
         held = self.lines().groupBy(key).agg(
             F.count("*").alias("n_stored"),
             F.min("line_id").alias("first_line_id"),

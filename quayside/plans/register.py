@@ -1,5 +1,7 @@
 """An asset register that takes each article and serial once and turns away every later copy."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,23 +26,19 @@ def load_register(located: DataFrame, store: Store) -> None:
     """
     if store.versions():
         located = lookup(located, store.read("loaded_batches"), ["batch_id"], "left_anti")
-    entries = materialize(
-        with_asset_key(located)
-        .withColumn("project_code", project_code())
-        .select(*ASSET_KEY, *LINE_KEY, "landed_at", *_DETAILS)
-    )
-    contenders = entries.withColumn("n_blocked", F.lit(0).cast("long"))
-    if store.versions():
-        touched = entries.select(*ASSET_KEY).distinct()
-        holders = store.read("register").join(touched, list(ASSET_KEY), "semi")
-        contenders = contenders.unionByName(holders)
-
+    keyed = with_asset_key(located).withColumn("project_code", project_code())
     with store.publish() as draft:
-        winners, _ = together(
+        entries = materialize(keyed.select(*ASSET_KEY, *LINE_KEY, "landed_at", *_DETAILS))
+        contenders = entries.selectExpr("*", "0L AS n_blocked")
+        if store.versions():
+            touched = entries.select(*ASSET_KEY).distinct()
+            holders = store.read("register").join(touched, list(ASSET_KEY), "semi")
+            contenders = contenders.unionByName(holders)
+        together(
             store.spark,
-            lambda: draft.upsert("register", first_per_asset(contenders, _DETAILS), ASSET_KEY),
-            lambda: draft.append("loaded_batches", entries.select("batch_id").distinct()),
+            partial(draft.upsert, "register", first_per_asset(contenders, _DETAILS), ASSET_KEY),
+            partial(draft.append, "loaded_batches", entries.select("batch_id").distinct()),
         )
+        losers = contenders.join(draft.read("register").select(*LINE_KEY), list(LINE_KEY), "anti")
         reason = F.when(F.col("article_key") == "", "no_article").otherwise("blocked")
-        losers = contenders.join(winners.select(*LINE_KEY), list(LINE_KEY), "anti")
         draft.append("rejects", losers.drop("n_blocked").withColumn("reason", reason))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.distributed.scratch import materialize, together
@@ -46,21 +46,26 @@ def resume_import(workbooks: DataFrame, lookups: Lookups, store: Store) -> None:
     reason. An older save is never used in its place, as that would undo someone's edits.
     """
     saves = latest_saves(workbooks)
-    files = workbooks.selectExpr("workbook_id AS batch_id", "content").join(saves, "batch_id", "semi")
-    scan = materialize(scan_workbooks(files))
-
-    absent = F.array_join(lacking(REQUIRED_HEADERS), ", ")
-    reason = F.when(F.isnotnull("error"), sentence("unreadable: ", F.col("error"))).when(
-        absent != "", sentence("missing columns: ", absent)
-    )
-    judged = saves.join(workbook_covers(scan).select("batch_id", reason.alias("reason")), "batch_id")
-    taken = with_tags(judged.where("reason IS NULL").drop("reason"))
-    batches = taken.withColumn("extract_path", F.col("file_name"))
-    lines = workbook_lines(scan, REQUIRED_HEADERS).withColumn("mission_prefix", mission_prefix())
+    files = workbooks.selectExpr("workbook_id AS batch_id", "content")
     with store.publish() as draft:
+        scan = materialize(scan_workbooks(files.join(saves, "batch_id", "semi")))
+        judged = saves.join(workbook_covers(scan).select("batch_id", _objection()), "batch_id")
+        taken = with_tags(judged.where("reason IS NULL").drop("reason"))
+        batches = taken.withColumn("extract_path", F.col("file_name"))
+        rows = workbook_lines(scan, REQUIRED_HEADERS).withColumn("mission_prefix", mission_prefix())
         together(
             store.spark,
             partial(draft.replace_table, "rejected", judged.where("reason IS NOT NULL")),
-            partial(write_import, draft, lines, batches, lookups, ["excluded", "import"]),
+            partial(write_import, draft, rows, batches, lookups, ["excluded", "import"]),
         )
     write_manifests(store)
+
+
+def _objection() -> Column:
+    """The ``reason`` why a scanned workbook cannot be used, or null."""
+    absent = F.array_join(lacking(REQUIRED_HEADERS), ", ")
+    return (
+        F.when(F.isnotnull("error"), sentence("unreadable: ", F.col("error")))
+        .when(absent != "", sentence("missing columns: ", absent))
+        .alias("reason")
+    )

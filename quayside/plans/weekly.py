@@ -7,7 +7,7 @@ with one row per feed. A feed that cannot go on keeps its row, with its ``status
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, fields
 from datetime import date
 from functools import partial, reduce
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
-from quayside.distributed.scratch import materialize, together
+from quayside.distributed.scratch import together
 from quayside.functions.tags import date_tag, week_tag_of
 from quayside.functions.text import sentence
 from quayside.operators import articles, screening
+from quayside.operators.deliveries import lines_of
 from quayside.operators.locations import prefix_map
 from quayside.plans.delivery import write_stage_workbooks
 from quayside.plans.importing import write_export
@@ -32,13 +33,15 @@ from quayside.plans.reporting import run_report
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.manifests import write_manifests
 from quayside.sinks.store import BATCHES, Draft, Store
-from quayside.sources.landing import with_content
 from quayside.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 STEPS = ("refresh", "fetch", "ingest", "screen", "validate", "export", "report")
 
+# The step that stores each stage table before the export.
+_WRITTEN_BY = {"screened": "screen", "accepted": "validate", "excluded": "validate"}
+
 Opener = Callable[[], DataFrame]
 
 
@@ -58,8 +61,24 @@ class Inputs:
         return cls(*(partial(tables.discover, field.name) for field in fields(cls)))
 
 
+def describe_run(output: str, today: date, only: str | None = None) -> list[str]:
+    """Say what a run would do and where it would write, without starting Spark."""
+    folder = _week_folder(output, today)
+    return [
+        f"{step}: {getattr(WeeklyRun, step).__doc__} Writes to {folder}/{step}"
+        for step in _chosen_steps(only)
+    ]
+
+
 class WeeklyRun:
-    """The run of one day. Running again in the same week replaces only the batches it takes."""
+    """The run of one day. Running again in the same week replaces only the batches it takes.
+
+    Args:
+        workbooks: The stage tables that the export step also writes as XLSX workbooks.
+
+    Attributes:
+        step: The step that is running, or at which the run ended.
+    """
 
     def __init__(
         self,
@@ -68,23 +87,24 @@ class WeeklyRun:
         output: str,
         today: date,
         settings: Settings = DEFAULTS,
+        workbooks: Collection[str] = ("import",),
     ):
         self.spark = spark
         self.inputs = inputs
         self.output = output.rstrip("/")
         self.today = today
         self.settings = settings
-        self.week_folder = f"{self.output}/{week_tag_of(today)}"
+        self.workbooks = workbooks
+        self.week_folder = _week_folder(output, today)
+        self.step: str | None = None
+        self._stores: dict[str, Store] = {}
 
     def store(self, step: str) -> Store:
-        return Store(self.spark, f"{self.week_folder}/{step}", batch_key=["feed", "file_name"])
-
-    def plan(self, only: str | None = None) -> list[str]:
-        """Describe what :meth:`run` would do, without reading or writing anything."""
-        return [
-            f"{step}: {getattr(self, step).__doc__} Writes to {self.week_folder}/{step}"
-            for step in _chosen_steps(only)
-        ]
+        """The tables of a step."""
+        if step not in self._stores:
+            folder = f"{self.week_folder}/{step}"
+            self._stores[step] = Store(self.spark, folder, batch_key=["feed", "file_name"])
+        return self._stores[step]
 
     def run(self, only: str | None = None) -> None:
         """Run all steps in order, or one. Raises ``RunInProgressError`` if another run is busy."""
@@ -92,6 +112,7 @@ class WeeklyRun:
         with exclusive(self.spark, f"{self.week_folder}/_lease") as ensure_held:
             for step in steps:
                 ensure_held()
+                self.step = step
                 log.info("Running step %s in %s", step, self.week_folder)
                 getattr(self, step)()
 
@@ -112,8 +133,8 @@ class WeeklyRun:
 
     def alerts(self) -> DataFrame:
         """What each step's last run wants a person to know: ``step``, ``feed`` and ``message``."""
-        raised = [store.read("alerts") for store in map(self.store, STEPS) if store.writes("alerts")]
-        return reduce(DataFrame.unionByName, raised)
+        stores = (store for store in map(self.store, STEPS) if store.has_table("alerts"))
+        return reduce(DataFrame.unionByName, (store.read("alerts") for store in stores))
 
     def refresh(self) -> None:
         """Rebuild the article catalog and the location tables from the landed pages."""
@@ -121,14 +142,14 @@ class WeeklyRun:
         def locations(pages: DataFrame, store: Store) -> None:
             refresh_locations(pages, self._allowed(), store)
 
-        alerts = together(
+        about_catalog, about_locations = together(
             self.spark,
             partial(self._try_refresh, "catalog", refresh_catalog),
             partial(self._try_refresh, "locations", locations),
         )
+        alerts = about_catalog.union(about_locations).selectExpr("string(NULL) AS feed", "reason")
         with self.store("refresh").publish() as draft:
-            unattributed = reduce(DataFrame.union, alerts).selectExpr("string(NULL) AS feed", "reason")
-            _write_alerts(draft, "refresh", unattributed)
+            _write_alerts(draft, "refresh", alerts)
 
     def fetch(self) -> None:
         """Take in each feed's newest extract if it is dated in this week."""
@@ -141,32 +162,32 @@ class WeeklyRun:
             fetched = write_fetch(draft, inbox, self.today, downloads, self.settings)
             feeds = fetched.withColumns(
                 {"batch_id": F.col("file_id"), "date_tag": date_tag("file_name"), "reason": reason}
-            ).select(*FILE_COLUMNS, "path", "status", "reason")
+            ).selectExpr(*FILE_COLUMNS, "download_path AS path", "status", "reason")
             _hand_on(draft, "fetch", feeds, feeds.where("status <> 'ready'"))
 
     def ingest(self) -> None:
         """Read the fetched extracts into lines."""
-        feeds = self._feeds("fetch")
-        files = with_content(_ready(feeds).where("date_tag IS NOT NULL").repartition("feed"))
-        verdict = F.col("verdict")
+        feeds, downloads = self._feeds("fetch"), self.store("fetch").read("downloads")
+        files = _ready(feeds).where("date_tag IS NOT NULL").join(downloads, "path")
         failure = (
             F.when(F.isnull("date_tag"), "the name of the extract has no date tag")
-            .when(verdict == "no_header", "the extract has no header")
-            .when(verdict == "cannot_screen", _lacks("screened"))
+            .when(F.col("verdict") == "no_header", "the extract has no header")
+            .when(F.col("verdict") == "cannot_screen", _lacks("screened"))
         )
         with self.store("ingest").publish() as draft:
-            audit = write_ingest(draft, materialize(files))
+            audit = write_ingest(draft, files)
             findings = audit.select("batch_id", "verdict", "missing_columns", "extract_path")
             _fail_feeds(draft, "ingest", feeds.join(findings, "batch_id", "left"), failure)
 
     def screen(self) -> None:
         """Give every line its reasons for being kept out of the register."""
         feeds, allowed = self._feeds("ingest"), self._allowed()
-        lines = _lines_of(self.store("ingest").read_last_run("lines"), _ready(feeds))
+        lines = lines_of(self.store("ingest").read_last_run("lines"), _ready(feeds))
+        screened = screening.screen(lines, allowed, self.settings)
         with self.store("screen").publish() as draft:
             together(
                 self.spark,
-                partial(draft.write_lines, "screened", screening.screen(lines, allowed, self.settings)),
+                partial(draft.write_lines, "screened", screened),
                 partial(draft.replace_batches, feeds),
                 partial(screening.warn_if_nothing_allowed, allowed),
             )
@@ -174,14 +195,12 @@ class WeeklyRun:
     def validate(self) -> None:
         """Set the excluded lines aside; translate and check the codes of the others."""
         screened = self.store("screen").read_last_run("screened")
+        accepted = screening.accepted(screened)
         catalog = self._fresh("catalog", "catalog") or self.inputs.article_catalog()
-        validated = articles.validate(
-            screening.accepted(screened),
-            articles.substitution_map(self.inputs.article_substitutions()),
-            articles.catalog_codes(catalog),
-        )
+        substitutions = articles.substitution_map(self.inputs.article_substitutions())
+        validated = articles.validate(accepted, substitutions, articles.catalog_codes(catalog))
         # The export columns are missed only by a batch that has something to export.
-        exporting = screening.accepted(screened).selectExpr("batch_id", "true AS exports").distinct()
+        exporting = accepted.selectExpr("batch_id", "true AS exports").distinct()
         feeds = self._feeds("screen").join(exporting, "batch_id", "left")
         failure = F.when(F.expr("exports AND verdict = 'cannot_export'"), _lacks("exported"))
         with self.store("validate").publish() as draft:
@@ -194,26 +213,22 @@ class WeeklyRun:
 
     def export(self) -> None:
         """Write each batch's import rows, workbooks, issues and manifest."""
-        screen, validate, export = map(self.store, ("screen", "validate", "export"))
-        transit_in = self._fresh("locations", "transit_in")
-        prefixes = (
-            prefix_map(transit_in, RECORD_ORDER) if transit_in else prefix_map(self.inputs.location_list())
-        )
         batches = _ready(self._feeds("validate")).select(*FILE_COLUMNS, "extract_path")
-        screened = _lines_of(screen.read_last_run("screened"), batches)
-        validated = _lines_of(validate.read_last_run("accepted"), batches)
-        with export.publish() as draft:
-            folders = {
-                "screened": screen.last_folder("screened"),
-                "accepted": validate.last_folder("accepted"),
-                "excluded": validate.last_folder("excluded"),
-                "import": draft.folder("import"),
-            }
-            write_export(draft, screened, validated, batches, prefixes, folders)
+        sources = {table: self.store(step) for table, step in _WRITTEN_BY.items()}
+
+        def lines(table: str) -> DataFrame:
+            return lines_of(sources[table].read_last_run(table), batches)
+
+        with self.store("export").publish() as draft:
+            folders = {table: store.last_folder(table) for table, store in sources.items()}
+            folders["import"] = draft.folder("import")
+            prefixes = self._prefixes()
+            write_export(draft, lines("screened"), lines("accepted"), batches, prefixes, folders)
             names = batches.selectExpr("batch_id", "concat(feed, '_', date_tag) AS batch_name")
-            rows = lookup(draft.read("import"), names, ["batch_id"])
-            write_stage_workbooks(draft, "import", rows, F.col("batch_name"))
-        write_manifests(export)
+            for table in self.workbooks:
+                rows = lines(table) if table in sources else draft.read(table)
+                write_stage_workbooks(draft, table, lookup(rows, names, ["batch_id"]), "batch_name")
+        write_manifests(self.store("export"))
 
     def report(self) -> None:
         """Write a notice for every exported batch, whatever its outcome."""
@@ -222,6 +237,11 @@ class WeeklyRun:
     def _allowed(self) -> DataFrame:
         return screening.allowed_prefixes(self.inputs.mission_allowlist())
 
+    def _prefixes(self) -> DataFrame:
+        if transit_in := self._fresh("locations", "transit_in"):
+            return prefix_map(transit_in, RECORD_ORDER)
+        return prefix_map(self.inputs.location_list())
+
     def _feeds(self, step: str) -> DataFrame:
         return self.store(step).read_last_run(BATCHES).drop("written_in")
 
@@ -230,25 +250,29 @@ class WeeklyRun:
         store = self.store(f"refresh/{name}")
         try:
             job(self.inputs.erp_pages(), store)
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, OSError) as error:
             log.exception("Refreshing the %s failed; going on with the stored list", name)
             reason = f"refreshing the {name} failed, so the stored list is used: {error}"
             return self.spark.range(1).select(F.lit(reason.splitlines()[0]).alias("reason"))
-        reason = F.format_string(
-            "the newest %s pull of company %d is %s; %s", "model", "company_id", "status",
-            F.expr("coalesce('pull ' || current_pull_id || ' stays in force', 'it has no usable pull')"),
+        return store.read("unusable_pulls").selectExpr(
+            "format_string('the newest %s pull of company %d is %s; ', model, company_id, status)"
+            " || coalesce('pull ' || current_pull_id || ' stays in force', 'it has no usable pull')"
+            " AS reason"
         )
-        return store.read("unusable_pulls").select(reason.alias("reason"))
 
     def _fresh(self, name: str, table: str) -> DataFrame | None:
         """This week's refreshed list, unless there is none or it has no rows."""
         store = self.store(f"refresh/{name}")
-        if not store.writes(table):
+        if not store.has_table(table):
             return None
         rows = store.read(table)
         return None if rows.isEmpty() else rows
 
 
+def _week_folder(output: str, today: date) -> str:
+    return f"{output.rstrip('/')}/{week_tag_of(today)}"
+
+
 def _chosen_steps(only: str | None) -> tuple[str, ...]:
     if only is not None and only not in STEPS:
         raise ValueError(f"unknown step '{only}'; the steps are {', '.join(STEPS)}")
@@ -259,10 +283,6 @@ def _ready(feeds: DataFrame) -> DataFrame:
     return feeds.where("status = 'ready'")
 
 
-def _lines_of(lines: DataFrame, batches: DataFrame) -> DataFrame:
-    return lookup(lines, batches.select("batch_id"), ["batch_id"], "left_semi")
-
-
 def _lacks(purpose: str) -> Column:
     return sentence(f"the extract cannot be {purpose}; it lacks ", F.col("missing_columns"))
 
@@ -288,4 +308,5 @@ def _hand_on(draft: Draft, step: str, feeds: DataFrame, stopped: DataFrame) -> N
 
 
 def _write_alerts(draft: Draft, step: str, stopped: DataFrame) -> None:
-    draft.replace_table("alerts", stopped.selectExpr(f"'{step}' AS step", "feed", "reason AS message"))
+    alerts = stopped.selectExpr(f"'{step}' AS step", "feed", "reason AS message")
+    draft.replace_table("alerts", alerts)

@@ -1,8 +1,9 @@
 """The import of archived lines, stage by stage and as a whole."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.distributed.scratch import materialize
 from quayside.layout import SCREENING_CELLS
 from quayside.operators.articles import catalog_codes, substitution_map
 from quayside.operators.conform import conform
@@ -100,9 +101,24 @@ def import_workbook_export(
 ) -> DataFrame:
     """Write each batch's import rows as XLSX workbooks and give every file's control totals."""
     archive, store = Archive(spark, data_dir, settings), Store(spark, output_folder(spark, output))
-    rows = materialize(to_template(archive.located))
-    deliver_workbooks(store, archive.lines.select("batch_id").distinct(), {"import": rows})
-    return store.read("import_workbooks").drop("path")
+    batches = archive.lines.select("batch_id").distinct()
+    deliver_workbooks(store, batches, {"import": to_template(archive.located)})
+    return store.read("import_workbooks").drop("sheet", "path")
+
+
+def review_workbook_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write each batch's screened, accepted and excluded lines as workbooks for people to edit."""
+    archive, store = Archive(spark, data_dir, settings), Store(spark, output_folder(spark, output))
+    stages = {
+        "screened": archive.screened,
+        "accepted": archive.validated,
+        "excluded": excluded(archive.screened),
+    }
+    deliver_workbooks(store, archive.lines.select("batch_id").distinct(), stages)
+    lists = (store.read(f"{name}_workbooks").selectExpr(f"'{name}' AS stage", "*") for name in stages)
+    return reduce(DataFrame.unionByName, lists).drop("sheet", "path")
 
 
 def replace_redelivered_batches(

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.distributed.joins import fan_out
 from quayside.distributed.scratch import materialize, together
 from quayside.layout import CELLS
 from quayside.operators.deliveries import delivery_calendar, with_tags
@@ -15,7 +14,7 @@ from quayside.queries.defaults import TODAY, output_folder
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.store import Store
 from quayside.sources.extracts import audit_extracts, extract_files, parse_records
-from quayside.sources.landing import read_landing
+from quayside.sources.landing import read_landing, select_files
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import scan_workbooks, workbook_covers, workbook_lines
 
@@ -46,7 +45,8 @@ def fetch_weekly_extract(
     store = Store(spark, output_folder(spark, output))
     inbox = _inbox(spark, data_dir, landing)
     with store.publish() as draft:
-        return write_fetch(draft, inbox, today, f"{store.root}/downloads", settings).drop("path")
+        fetched = write_fetch(draft, inbox, today, f"{store.root}/downloads", settings)
+    return fetched.drop("download_path")
 
 
 def ingest_extracts(
@@ -77,8 +77,8 @@ def extract_file_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, landing: str | None = None
 ) -> DataFrame:
     """Judge every landed extract's header and records before anything is imported from it."""
-    files = extract_files(_inbox(spark, data_dir, landing), settings).select("batch_id", "content")
-    return audit_extracts(parse_records(fan_out(files))).withColumnRenamed("batch_id", "file_id")
+    files = select_files(extract_files(_inbox(spark, data_dir, landing), settings), ["batch_id"])
+    return audit_extracts(parse_records(files)).withColumnRenamed("batch_id", "file_id")
 
 
 def feed_delivery_calendar(
@@ -95,9 +95,8 @@ def workbook_scan(spark: SparkSession, data_dir: str, output: str | None = None)
     scan = materialize(scan_workbooks(files))
     unreadable = files.join(workbook_covers(scan).where("error IS NOT NULL"), "batch_id")
     with Store(spark, output_folder(spark, output)).publish() as draft:
-        draft.replace_table(
-            "quarantine", unreadable.selectExpr("batch_id AS workbook_id", "feed", "file_name", "error")
-        )
+        named = unreadable.selectExpr("batch_id AS workbook_id", "feed", "file_name", "error")
+        draft.replace_table("quarantine", named)
     return workbook_lines(scan).withColumnsRenamed({"batch_id": "workbook_id", "line_id": "row_no"})
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.analytics import catalog, missions, substitutions
-from quayside.distributed.scratch import materialize
+from quayside.distributed.scratch import materialize, together
 from quayside.operators.articles import catalog_codes
 from quayside.operators.locations import audit_prefixes, rejected_paths
 from quayside.plans import master_data
 from quayside.plans.archive import Archive
+from quayside.plans.delivery import deliver_master_data
 from quayside.queries.defaults import output_folder
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.store import Store
@@ -52,6 +53,23 @@ def refresh_location_tables(
     )
 
 
+def master_data_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Refresh the lists and write each company's as workbooks; give every sheet's totals."""
+    folder, pages = output_folder(spark, output), _pages(spark, data_dir)
+    articles, locations, store = (
+        Store(spark, f"{folder}/{name}") for name in ("catalog", "locations", "workbooks")
+    )
+    together(
+        spark,
+        partial(master_data.refresh_catalog, pages, articles),
+        partial(master_data.refresh_locations, pages, Archive(spark, data_dir).allowed, locations),
+    )
+    deliver_master_data(articles, locations, store)
+    return store.read("workbooks").drop("path")
+
+
 def catalog_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the refreshed catalog into the stored one and list what that adds, changes, removes."""
     store = Store(spark, output_folder(spark, output))
@@ -62,8 +80,10 @@ def catalog_merge(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def catalog_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of every product, to tell what the catalog said at any pull."""
-    with Store(spark, output_folder(spark, output)).publish() as draft:
-        return draft.replace_table("history", catalog.product_versions(_pages(spark, data_dir)))
+    store = Store(spark, output_folder(spark, output))
+    with store.publish() as draft:
+        draft.replace_table("history", catalog.product_versions(_pages(spark, data_dir)))
+    return store.read("history")
 
 
 def stale_catalog_impact(
@@ -86,8 +106,9 @@ def location_prefix_map(spark: SparkSession, data_dir: str, output: str | None =
     """Give the lookup from mission prefix to transit location; store the paths that it rejects."""
     location_list = Tables(spark, data_dir).read("location_list")
     with Store(spark, output_folder(spark, output)).publish() as draft:
-        if not draft.replace_table("rejected_paths", rejected_paths(location_list)).isEmpty():
-            log.warning("Some location paths name no mission; see %s", draft.folder("rejected_paths"))
+        draft.replace_table("rejected_paths", rejected_paths(location_list))
+        if not draft.read("rejected_paths").isEmpty():
+            log.warning("Some locations name no mission; see %s", draft.folder("rejected_paths"))
     return audit_prefixes(location_list)
 
 

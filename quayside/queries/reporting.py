@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import number_rows
 from quayside.distributed.scratch import materialize, together
 from quayside.operators import attention, checks, summaries
+from quayside.operators.deliveries import lines_of
 from quayside.operators.notices import batch_reports, notice_lines
 from quayside.operators.template import to_template
 from quayside.plans.archive import Archive
@@ -145,7 +145,7 @@ def _digest(flagged: DataFrame, issue: str) -> DataFrame:
 def _summarise(spark: SparkSession, data_dir: str, output: str, settings: Settings) -> Store:
     """Import the listed deliveries for their summaries and issues, storing no stage table."""
     archive, store = Archive(spark, data_dir), archive_store(spark, output)
-    listed = archive.batches.select("batch_id")
-    lines = lookup(archive.tables.read("shipment_lines"), listed, ["batch_id"], "left_semi")
-    import_archive(lines, archive.batches, archive.allowed, archive.lookups, store, settings, keep=())
+    deliveries = archive.batches
+    lines = lines_of(archive.tables.read("shipment_lines"), deliveries)
+    import_archive(lines, deliveries, archive.allowed, archive.lookups, store, settings, keep=())
     return store

@@ -1,8 +1,7 @@
 """Each query's result, stated a second time in plain DuckDB SQL for the tests to compare with.
 
 The statements aim to be obviously right, not to scale. In a file, ``$name`` stands for the
-result of ``name.sql``, ``$space`` for the white space characters and ``$markers`` for the null
-markers.
+result of ``name.sql`` or for one of the constants below.
 """
 
 from importlib.resources import files
@@ -14,6 +13,7 @@ from quayside.layout import CELLS, headers
 _CONSTANTS = {
     "space": "(" + " || ".join(f"chr({ord(char)})" for char in WHITE_SPACE) + ")",
     "markers": "(" + ", ".join(f"'{marker}'" for marker in NULL_MARKERS) + ")",
+    "not_xml": r"'[^\t\n\r -\x{FFFD}\x{10000}-\x{10FFFF}]'",
     "cells": ", ".join(CELLS),
     "headers": str(headers(CELLS)),
 }

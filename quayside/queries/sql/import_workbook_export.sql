@@ -2,7 +2,7 @@ SELECT batch_id, file_no, count(DISTINCT line_id) AS n_rows, count(*) FILTER (ke
        sum(length(kept))::BIGINT AS n_chars,
        nullif(arg_min(kept, line_id) FILTER (column_name = 'Serial number'), '') AS first_serial,
        nullif(arg_max(kept, line_id) FILTER (column_name = 'Serial number'), '') AS last_serial
-FROM (SELECT *, regexp_replace(cell, '[^\t\n\r -\x{FFFD}\x{10000}-\x{10FFFF}]', '', 'g') AS kept,
+FROM (SELECT *, regexp_replace(cell, $not_xml, '', 'g') AS kept,
              ((dense_rank() OVER (PARTITION BY batch_id ORDER BY line_id) - 1) // 1048575 + 1)::INT
                  AS file_no
       FROM $import_cells)

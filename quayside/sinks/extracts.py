@@ -3,38 +3,42 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import NULL_MARKERS
-from quayside.layout import CELLS, headers
+from quayside.functions.text import marker_as_null, sentence
+from quayside.layout import CELLS
 from quayside.sinks.files import write_pieces
+from quayside.sources.extracts import header_array
 
 SOURCE_HEADER = "SOURCE_FILE"
 
+# A longer extract goes on in further files, so that no task writes a whole huge one.
+RECORDS_PER_FILE = 1_000_000
 
-def write_conformed_extracts(records: DataFrame, path: Column) -> None:
-    """Write one CSV file per extract that has a header, leaving out its overlong records.
+
+def write_conformed_extracts(
+    records: DataFrame, path: Column, records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Write a CSV file for each extract that has a header, leaving out its overlong records.
 
     Args:
         records: Parsed records with their ``file_name``, header rows included.
-        path: Where each record's file goes.
+        path: Where each record's file goes. Further files add ``.2.csv``, ``.3.csv`` and so on
+            to this, and each has the header again.
     """
-    expected = F.lit(headers(CELLS))
-
-    def extras(values: Column) -> Column:
-        return F.filter(values, lambda _, at: ~F.array_contains(expected, F.get("header", at)))
-
-    padded = F.zip_with(
-        "header", "fields", lambda _, field: F.when(~field.isin(*NULL_MARKERS), field)
-    )
-    fields = F.when(
-        F.col("line_id") == 0, F.concat(expected, extras(F.col("header")), F.lit([SOURCE_HEADER]))
-    ).otherwise(F.concat(F.array(*CELLS), extras(padded), F.array("file_name")))
-    text = F.concat(F.array_join(F.transform(fields, _quoted), ";", ""), F.lit("\n"))
-    pieces = records.where("record IS NOT NULL AND NOT overlong").select(
-        path.alias("path"), "line_id", text.alias("content")
+    names = f"concat({header_array()}, extra_cells.name, array('{SOURCE_HEADER}'))"
+    extras = f"transform(extra_cells.value, value -> {marker_as_null('value')})"
+    values = f"concat(array({', '.join(CELLS)}), {extras}, array(file_name))"
+    file_no = F.expr(f"line_id DIV {records_per_file} + 1")
+    pieces = records.where("line_id > 0 OR header IS NOT NULL").select(
+        sentence(path, F.when(file_no > 1, sentence(".", file_no, ".csv"))).alias("path"),
+        "line_id",
+        sentence(
+            F.when(F.col("line_id") % records_per_file == 0, _line(names)),
+            F.when(F.expr("line_id > 0 AND overlong IS NULL"), _line(values)),
+        ).alias("content"),
     )
     write_pieces(pieces, "line_id")
 
 
-def _quoted(field: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike(r'[;"\r\n]'), quoted).otherwise(field)
+def _line(fields: str) -> Column:
+    quoted = r"""IF(field RLIKE '[;"\r\n]', '"' || replace(field, '"', '""') || '"', field)"""
+    return F.expr(rf"array_join(transform({fields}, field -> {quoted}), ';', '') || '\n'")

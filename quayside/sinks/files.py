@@ -4,10 +4,12 @@ Spark's own writers name their output ``part-…``. People and the asset registe
 named after their batch, so tasks write these through Arrow's file systems.
 """
 
+import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import groupby
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,8 +17,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.sizing import deal_out
 from quayside.functions.text import or_empty
 
+_WRITTEN = "path string, size_bytes long"
+
 
 def path_segment(name: Column | str) -> Column:
     """Encode a name from the data so that it stays one harmless, visible segment of a path."""
@@ -38,39 +43,54 @@ def batch_file(folder: str, batch_key: Sequence[str]) -> Column:
 
 def write_files(files: DataFrame) -> None:
     """Write each row's ``content`` to its ``path``; no shuffle is needed."""
-    _write_all(files.select("path", F.col("content").cast("binary")))
+    copy_files(files, "path").write.format("noop").mode("append").save()
 
 
 def write_pieces(pieces: DataFrame, order: str) -> None:
     """Write files whose ``content`` comes in many rows, streaming them in the given order."""
-    ordered = pieces.repartition("path").sortWithinPartitions("path", order)
-    _write_all(ordered.select("path", F.col("content").cast("binary")))
+    write_files(pieces.repartition("path").sortWithinPartitions("path", order))
+
 
+def copy_files(files: DataFrame, target: str) -> DataFrame:
+    """Plan a copy of each file's ``content``, or else of the file at its ``path``, to ``target``.
 
-def _write_all(pieces: DataFrame) -> None:
-    pieces.mapInArrow(_write_partition, "path string").write.format("noop").mode("append").save()
+    An action on the result makes the copies and gives the ``path`` and ``size_bytes`` of each.
+    """
+    if "content" in files.columns:
+        contents = files.selectExpr(f"{target} AS path", "binary(content) AS content")
+        return contents.mapInArrow(_write_partition, _WRITTEN)
+    return deal_out(files.select("path", target), "path").mapInArrow(_copy_partition, _WRITTEN)
 
 
 def _write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = []
-    for path, slices in by_path(batches):
+    for path, slices in runs_of(batches, "path"):
         with open_for_writing(path) as stream:
-            for rows in slices:
-                stream.write(b"".join(rows["content"].to_pylist()))
-        written.append(path)
-    yield pa.record_batch([pa.array(written, pa.string())], ["path"])
+            size = sum(stream.write(b"".join(rows["content"].to_pylist())) for rows in slices)
+        yield pa.record_batch({"path": [path], "size_bytes": [size]})
+
+
+def _copy_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, target in zip(*batch.to_pydict().values()):
+            system, source = resolve(path)
+            with system.open_input_file(source) as original, open_for_writing(target) as copy:
+                shutil.copyfileobj(original, copy)
+                size = original.tell()
+            yield pa.record_batch({"path": [target], "size_bytes": [size]})
 
 
-def by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
-    """Regroup Arrow batches into the runs of rows that share a ``path``, without buffering."""
+def runs_of(
+    batches: Iterator[pa.RecordBatch], name: str
+) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """Regroup Arrow batches into the runs of rows that agree in a column, without buffering."""
 
     def slices() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
+            ends = pc.run_end_encode(batch[name]).run_ends.to_pylist()
             for start, end in zip([0, *ends], ends):
                 yield batch.slice(start, end - start)
 
-    return groupby(slices(), key=lambda rows: rows["path"][0].as_py())
+    return groupby(slices(), key=lambda rows: rows[name][0].as_py())
 
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:

@@ -3,7 +3,8 @@
 A run writes its tables to new folders, ``<root>/<table>/version=<version>/``, and then
 publishes them all at once with one small marker file. Readers see published versions only.
 So a run that stops halfway changes nothing, a rerun replaces its batches even when they now
-have no rows, and nothing that a reader may be scanning is ever deleted.
+have no rows, and nothing that a reader may be scanning is ever deleted. Overwriting partitions
+in place could promise none of the three.
 """
 
 import json
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.distributed.joins import lookup
+from quayside.distributed.scratch import scratch_scope
 from quayside.filesystem import FileSystem
+from quayside.functions.text import quoted
 
 BATCHES = "batches"
 
@@ -27,6 +30,10 @@ MAX_UPSERTS = 20
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class NotPublishedError(LookupError):
+    """A table is read that no run has written."""
+
+
 class Store:
     """A folder of tables that change together.
 
@@ -47,6 +54,7 @@ class Store:
         self.batch_key = list(batch_key)
         self.partition_by = list(partition_by)
         self._files = FileSystem(spark, root)
+        self._markers: dict[str, dict] = {}
         self.root = self._files.qualify(root)
 
     def versions(self) -> list[str]:
@@ -57,12 +65,20 @@ class Store:
         """Whether a version with this label exists, so that its work must not be done again."""
         return any(version.split("-", 2)[2] == label for version in self.versions())
 
+    def has_table(self, table: str) -> bool:
+        return bool(self.writes(table))
+
     @contextmanager
     def publish(self, label: str = "run") -> Iterator["Draft"]:
-        """Write tables in the block; they become visible together if it ends without an error."""
+        """Write tables in the block; they become visible together if it ends without an error.
+
+        Scratch tables made in the block are removed at its end.
+        """
         draft = Draft(self, f"{len(self.versions()) + 1:08d}-{uuid.uuid4().hex[:8]}-{label}")
-        yield draft
+        with scratch_scope():
+            yield draft
         self._files.write_text(f"{self.root}/_published/{draft.version}", json.dumps(draft.tables))
+        self._markers[draft.version] = draft.tables
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table that are in force."""
@@ -75,7 +91,7 @@ class Store:
             elif newest.get("batch_order"):
                 in_force = self.read(BATCHES).selectExpr("batch_id", "written_in AS version")
                 kept = lookup(rows, in_force, in_force.columns, "left_semi", newest["batch_order"])
-                rows = kept.select(*(f"`{name}`" for name in rows.columns))
+                rows = kept.selectExpr(*map(quoted, rows.columns))
         return rows.drop("version")
 
     def read_last_run(self, table: str) -> DataFrame:
@@ -90,21 +106,26 @@ class Store:
         """The versions that a table is made of, newest first, with how each was written."""
         found = {}
         for version in reversed(self.versions()):
-            tables = json.loads(self._files.read_text(f"{self.root}/_published/{version}"))
-            if table in tables:
-                found[version] = tables[table]
-                if tables[table].get("whole"):
+            if write := self._marker(version).get(table):
+                found[version] = write
+                if write.get("whole"):
                     break
         return found
 
     def scan(self, table: str, writes: dict[str, dict]) -> DataFrame:
         """All rows of these versions in the newest one's layout, with a ``version`` column."""
         if not writes:
-            raise LookupError(f"no table '{table}' has been published in {self.root}")
-        schema = StructType.fromJson(next(iter(writes.values()))["schema"]).add("version", "string")
-        folders = [self.folder(table, version) for version in writes]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*folders).select(schema.names)
+            raise NotPublishedError(f"no table '{table}' has been published in {self.root}")
+        layout = StructType.fromJson(next(iter(writes.values()))["schema"]).add("version", "string")
+        reader = self.spark.read.schema(layout).option("basePath", f"{self.root}/{table}")
+        rows = reader.parquet(*(self.folder(table, version) for version in writes))
+        return rows.selectExpr(*map(quoted, layout.names))
+
+    def superseded_folders(self, table: str) -> list[str]:
+        """The folders of a table that no read uses any more; a retention policy may take them."""
+        written = [version for version in self.versions() if table in self._marker(version)]
+        in_use = self.writes(table)
+        return [self.folder(table, version) for version in written if version not in in_use]
 
     def folder(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/version={version}"
@@ -116,14 +137,21 @@ class Store:
     def batch_folder(self, folder: str | None) -> Column:
         """For each row of ``batches``, the folder with its lines below a table's folder."""
         levels = (
-            F.concat(F.lit(f"/{level}="), F.coalesce(F.col(level).cast("string"), F.lit(_NO_VALUE)))
+            F.expr(f"'/{level}=' || coalesce(string({level}), '{_NO_VALUE}')")
             for level in self.partition_by
         )
         return F.concat(F.lit(folder).cast("string"), *levels)
 
+    def _marker(self, version: str) -> dict[str, dict]:
+        """The tables of a version. A marker never changes, so it is read only once."""
+        if version not in self._markers:
+            text = self._files.read_text(f"{self.root}/_published/{version}")
+            self._markers[version] = json.loads(text)
+        return self._markers[version]
+
 
 class Draft:
-    """A version being written. Each method returns its rows as read back from the files."""
+    """A version being written."""
 
     def __init__(self, store: Store, version: str):
         self.store = store
@@ -134,42 +162,41 @@ class Draft:
         return self.store.folder(table, self.version)
 
     def read(self, table: str) -> DataFrame:
-        """What this version has written to a table."""
+        """What this version has written to a table, from its files."""
         return self.store.scan(table, {self.version: self.tables[table]}).drop("version")
 
-    def replace_table(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        return self._write(table, rows, whole=True)
+        self._write(table, rows, whole=True)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        return self._write(table, rows)
+        self._write(table, rows)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, or replace those with the same key.
 
-        Usually only these rows are written and returned, but now and then the whole table is.
+        Usually only these rows are written, but now and then the whole table is.
         """
         if len(self.store.writes(table)) < MAX_UPSERTS:
-            return self._write(table, rows, key=list(key))
+            self._write(table, rows, key=list(key))
+            return
         stored = self.store.read(table).withColumn("version", F.lit(0))
         both = rows.withColumn("version", F.lit(1)).unionByName(stored, allowMissingColumns=True)
-        merged = _newest_per_key(both, key).drop("version")
-        return self._write(table, merged, key=list(key), whole=True)
+        self._write(table, _newest_per_key(both, key).drop("version"), key=list(key), whole=True)
 
-    def replace_batches(self, batches: DataFrame) -> DataFrame:
+    def replace_batches(self, batches: DataFrame) -> None:
         """Name the batches that this version replaces, one row each, with or without lines."""
         named = batches.withColumn("written_in", F.lit(self.version))
-        written = self.upsert(BATCHES, named, self.store.batch_key)
-        return written.where(F.col("written_in") == self.version)
+        self.upsert(BATCHES, named, self.store.batch_key)
 
-    def write_lines(self, table: str, lines: DataFrame) -> DataFrame:
+    def write_lines(self, table: str, lines: DataFrame) -> None:
         """Write lines of the batches named in :meth:`replace_batches` into the store's folders."""
         levels = self.store.partition_by
         if levels:
-            # Rebalancing gathers a folder's rows, yet splits a folder that is too large for a task.
+            # Rebalancing gathers a folder's rows, yet splits a folder too large for one task.
             lines = lines.hint("rebalance", *levels)
-        return self.write_details(table, lines, levels=levels)
+        self.write_details(table, lines, levels=levels)
 
     def write_details(
         self,
@@ -177,17 +204,17 @@ class Draft:
         rows: DataFrame,
         order: Sequence[str] = ("line_id",),
         levels: Sequence[str] = (),
-    ) -> DataFrame:
+    ) -> None:
         """Write other rows of those batches, sorted by batch but by default in shared files."""
         ordered = rows.sortWithinPartitions(*dict.fromkeys([*levels, "batch_id", *order]))
-        return self._write(table, ordered, levels, batch_order=list(order))
+        self._write(table, ordered, levels, batch_order=list(order))
 
-    def _write(self, table: str, rows: DataFrame, levels: Sequence[str] = (), **how) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, levels: Sequence[str] = (), **how) -> None:
         rows.write.partitionBy(*levels).parquet(self.folder(table))
         self.tables[table] = {"schema": rows.schema.jsonValue(), **how}
-        return self.read(table)
 
 
 def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A key has one row per version at most, which bounds this window."""
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("version")))
     return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,115 +1,157 @@
 """Tables of lines as XLSX workbooks, one or more per batch, written in parallel."""
 
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import chain
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import BLOCK_BITS, number_rows
 from quayside.distributed.scratch import materialize
-from quayside.functions.text import sentence
-from quayside.sinks.files import by_path, open_for_writing, path_under
-from quayside.sinks.xlsx import new_workbook
+from quayside.distributed.sizing import deal_out
+from quayside.functions.text import quoted, sentence
+from quayside.layout import LINE_KEY
+from quayside.sinks.files import open_for_writing, path_under, runs_of
+from quayside.sinks.xlsx import Rows, write_workbook
 
 # A sheet has 1,048,576 rows, one of which is the header.
 MAX_DATA_ROWS = 1_048_575
 
-# Beyond this many rows a sheet might outgrow a plain zip entry.
-_LARGE_ROWS = 50_000
-
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 _WRITTEN = pa.schema(
     {
         "batch_id": pa.int64(),
         "file_no": pa.int32(),
+        "sheet": pa.string(),
         "n_rows": pa.int64(),
         "n_cells": pa.int64(),
         "n_chars": pa.int64(),
-        "first_serial": pa.string(),
-        "last_serial": pa.string(),
+        "first_label": pa.string(),
+        "last_label": pa.string(),
         "path": pa.string(),
     }
 )
 
 
+@dataclass(frozen=True)
+class Sheet:
+    """The layout of a sheet.
+
+    Attributes:
+        headers: The columns to write, in order, with their headers.
+        label: The column whose first and last value tell which rows a file holds.
+        name: By default the name of the file.
+    """
+
+    headers: Mapping[str, str]
+    label: str
+    name: str | None = None
+
+
+def with_file_no(lines: DataFrame, max_rows: int = MAX_DATA_ROWS) -> DataFrame:
+    """Add the ``file_no``, from 1, of the workbook that each line falls in, filled in file order.
+
+    Only the ids of the batches that need several files are numbered. Their lines then get the
+    file of the id range that they lie in, so whole lines are not shuffled for this.
+    """
+    ids = lines.select(*LINE_KEY)
+    long_batches = materialize(ids.groupBy("batch_id").count().where(f"count > {max_rows}"))
+    if long_batches.isEmpty():
+        return lines.withColumn("file_no", F.lit(1))
+    block = F.shiftright("line_id", BLOCK_BITS).alias("_block")
+    long_ids = materialize(lookup(ids, long_batches, ["batch_id"], "left_semi"))
+    ranges = (
+        number_rows(long_ids, ["batch_id"], ["line_id"], "row_no")
+        .groupBy("batch_id", block, F.expr(f"int((row_no - 1) DIV {max_rows}) + 1 AS file_no"))
+        .agg(F.min("line_id").alias("_low"), F.max("line_id").alias("_high"))
+    )
+    return (
+        lookup(lines.select("*", block), materialize(ranges), ["batch_id", "_block"])
+        .where("file_no IS NULL OR line_id BETWEEN _low AND _high")
+        .fillna({"file_no": 1})
+        .drop("_block", "_low", "_high")
+    )
+
+
 def write_workbooks(
-    lines: DataFrame,
-    headers: Mapping[str, str],
-    serial: str,
-    folder: str,
-    stem: Column,
-    sheet_name: Column,
-    max_rows: int = MAX_DATA_ROWS,
+    sheets: Sequence[tuple[Sheet, DataFrame]], folder: str, stem: Column
 ) -> DataFrame:
     """Plan ``<folder>/<stem>_<file_no>.xlsx`` for every batch; an action on the result writes them.
 
-    A batch fills its workbooks in file order. Each workbook is streamed by one task, so the
-    sheet limit also bounds a task's work. The result has one row per file, with control totals
-    of what went into it. ``lines`` is read twice, so pass a stored or materialized table.
+    Each workbook is streamed by one task, so the sheet limit also bounds a task's work. The
+    result has one row per file and sheet, with control totals of what went into it.
 
     Args:
-        headers: The columns to write, in order, with their headers.
-        serial: The column whose first and last value identify a file's range.
+        sheets: Each sheet with its rows, which have ``batch_id``, ``line_id`` and ``file_no``.
         stem: The start of the file name; it must tell the batches apart.
     """
-    cells = (
-        F.regexp_replace(F.col(f"`{name}`").cast("string"), _FORBIDDEN_IN_XML, "").alias(f"c{index}")
-        for index, name in enumerate(headers)
-    )
     path = path_under(folder, sentence(stem, "_", F.col("file_no"), ".xlsx"))
-    rows = _with_file_no(lines, max_rows).select(
-        *cells, path.alias("path"), sheet_name.alias("sheet"), "batch_id", "line_id", "file_no",
-        "file_rows",
+    stacked = (
+        rows.withColumn("_path", path).selectExpr(
+            "_path AS path",
+            *LINE_KEY,
+            "file_no",
+            f"{sheet_no} AS sheet_no",
+            *(f"string({quoted(name)}) AS c{index}" for index, name in enumerate(sheet.headers)),
+        )
+        for sheet_no, (sheet, rows) in enumerate(sheets)
     )
-    write = partial(_write_partition, titles=list(headers.values()), serial=list(headers).index(serial))
-    ordered = rows.repartition("path").sortWithinPartitions("batch_id", "line_id")
-    return ordered.mapInArrow(write, from_arrow_schema(_WRITTEN))
-
-
-def _with_file_no(lines: DataFrame, max_rows: int) -> DataFrame:
-    """Number the ids alone, then hand each line the file of the id range that it falls in."""
-    block = F.shiftright("line_id", BLOCK_BITS).alias("id_block")
-    numbered = number_rows(lines.select("batch_id", "line_id"), ["batch_id"], ["line_id"], "row_no")
-    ranges = (
-        numbered.groupBy("batch_id", block, F.expr(f"int((row_no - 1) DIV {max_rows}) + 1 AS file_no"))
-        .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"))
-        .withColumn("file_rows", F.sum("n").over(Window.partitionBy("batch_id", "file_no")))
+    cells = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stacked)
+    return (
+        deal_out(cells, "batch_id", "file_no")
+        .sortWithinPartitions("batch_id", "file_no", "sheet_no", "line_id")
+        .mapInArrow(
+            partial(_write_partition, layouts=[sheet for sheet, _ in sheets]),
+            from_arrow_schema(_WRITTEN),
+        )
     )
-    placed = lookup(lines.select("*", block), materialize(ranges), ["batch_id", "id_block"], "inner")
-    return placed.where("line_id BETWEEN low AND high")
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], titles: list[str], serial: int
+    batches: Iterator[pa.RecordBatch], layouts: list[Sheet]
 ) -> Iterator[pa.RecordBatch]:
-    written = [_write_workbook(path, slices, titles, serial) for path, slices in by_path(batches)]
+    written: list[dict] = []
+    for path, slices in runs_of(batches, "path"):
+        with open_for_writing(path) as stream:
+            write_workbook(stream, _sheets(slices, layouts, written))
     yield pa.RecordBatch.from_pylist(written, _WRITTEN)
 
 
-def _write_workbook(
-    path: str, slices: Iterator[pa.RecordBatch], titles: list[str], serial: int
-) -> dict:
+def _sheets(
+    slices: Iterator[pa.RecordBatch], layouts: list[Sheet], written: list[dict]
+) -> Iterator[tuple[str, Iterator[Rows]]]:
+    """One file's sheets, also those without rows; the totals of each are added to ``written``."""
     head = next(slices)
-    [first] = head.slice(0, 1).to_pylist()
-    totals = {"n_rows": 0, "n_cells": 0, "n_chars": 0}
-    with (
-        open_for_writing(path) as stream,
-        new_workbook(stream, first["sheet"], first["file_rows"] > _LARGE_ROWS) as sheet,
-    ):
-        sheet.append([pa.array([title]) for title in titles])
-        for rows in chain([head], slices):
-            columns = rows.columns[: len(titles)]
-            sheet.append(columns)
-            lengths = pc.utf8_length(pa.chunked_array(columns))
-            totals["n_rows"] += rows.num_rows
-            totals["n_cells"] += pc.sum(pc.greater(lengths, 0), min_count=0).as_py()
-            totals["n_chars"] += pc.sum(lengths, min_count=0).as_py()
-    ends = {"first_serial": head[serial][0].as_py(), "last_serial": rows[serial][-1].as_py()}
-    return {**first, **totals, **{name: value or None for name, value in ends.items()}}
+    [file] = head.select(["path", "batch_id", "file_no"]).slice(0, 1).to_pylist()
+    runs = runs_of(chain([head], slices), "sheet_no")
+    upcoming, run = next(runs)
+    for sheet_no, layout in enumerate(layouts):
+        name = layout.name or PurePosixPath(file["path"]).stem
+        written.append({**file, "sheet": name, "n_rows": 0, "n_cells": 0, "n_chars": 0})
+        yield name, _rows(run if sheet_no == upcoming else iter(()), layout, written[-1])
+        if sheet_no == upcoming:
+            upcoming, run = next(runs, (None, None))
+
+
+def _rows(slices: Iterator[pa.RecordBatch], layout: Sheet, totals: dict) -> Iterator[Rows]:
+    yield [pa.array([header]) for header in layout.headers.values()]
+    for batch in slices:
+        columns = {
+            name: pc.replace_substring_regex(batch[f"c{index}"], _FORBIDDEN_IN_XML, "")
+            for index, name in enumerate(layout.headers)
+        }
+        lengths = pc.utf8_length(pa.chunked_array(columns.values()))
+        totals["n_rows"] += batch.num_rows
+        totals["n_cells"] += pc.sum(pc.greater(lengths, 0), min_count=0).as_py()
+        totals["n_chars"] += pc.sum(lengths, min_count=0).as_py()
+        totals.setdefault("first_label", columns[layout.label][0].as_py() or None)
+        totals["last_label"] = columns[layout.label][-1].as_py() or None
+        yield list(columns.values())

@@ -2,98 +2,122 @@
 
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import BinaryIO
-from xml.sax.saxutils import quoteattr
+from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
 MAX_SHEET_NAME = 31
 
+# Not every program opens 64-bit zip entries, so only a sheet of more bytes than this gets one.
+_PLAIN_ENTRY_BYTES = 64 * 2**20
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
-# A bare carriage return would be read back as a line feed.
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-
-
-class Sheet:
-    """Appends rows to an open worksheet."""
+# Spreadsheets read _xHHHH_ as an escaped character, so text that looks like one is escaped itself.
+_LOOKS_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4}_)")
+_NEEDS_ESCAPING = "[&<>\r]|_x"
 
-    def __init__(self, part: BinaryIO):
-        self._part = part
-        self._n_rows = 0
-
-    def append(self, columns: Sequence[pa.Array]) -> None:
-        """Add rows of text that XML can hold; null and '' become empty cells."""
-        first, self._n_rows = self._n_rows + 1, self._n_rows + len(columns[0])
-        numbers = pa.array(range(first, self._n_rows + 1)).cast(pa.string())
-        cells = (_cells(_column_name(index), numbers, text) for index, text in enumerate(columns))
-        rows = pc.binary_join_element_wise('<row r="', numbers, '">', *cells, "</row>", "")
-        self._part.write(b"".join(rows.cast(pa.binary()).to_pylist()))
+# Some rows of a sheet, as one array of text per column. Null and '' are empty cells.
+Rows = Sequence[pa.Array]
 
 
-@contextmanager
-def new_workbook(stream: BinaryIO, sheet_name: str, large: bool = False) -> Iterator[Sheet]:
-    """Write a workbook of one sheet. ``large`` allows that sheet to exceed 2 GB."""
+def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[Rows]]]) -> None:
+    """Write sheets, each a name and its rows. The text must be such as XML can hold."""
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
-        for name, xml in _fixed_parts(sheet_name).items():
-            package.writestr(name, _DECLARATION + xml)
-        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=large) as part:
-            part.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            yield Sheet(part)
-            part.write(b"</sheetData></worksheet>")
+        names = []
+        for name, rows in sheets:
+            names.append(name)
+            _write_part(package, f"xl/{_sheet_part(len(names))}", _sheet_xml(rows))
+        for part, xml in _fixed_parts(names).items():
+            package.writestr(part, _DECLARATION + xml)
+
+
+def _write_part(package: zipfile.ZipFile, name: str, chunks: Iterator[bytes]) -> None:
+    head, size = [], 0
+    while size <= _PLAIN_ENTRY_BYTES and (chunk := next(chunks, None)):
+        head.append(chunk)
+        size += len(chunk)
+    with package.open(name, "w", force_zip64=size > _PLAIN_ENTRY_BYTES) as part:
+        part.writelines(chain(head, chunks))
+
+
+def _sheet_xml(rows: Iterable[Rows]) -> Iterator[bytes]:
+    yield f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode()
+    n_rows = 0
+    for columns in rows:
+        first, n_rows = n_rows + 1, n_rows + len(columns[0])
+        numbers = pa.array(range(first, n_rows + 1)).cast(pa.string())
+        cells = (_cells(_column_name(index), numbers, text) for index, text in enumerate(columns))
+        xml = pc.binary_join_element_wise('<row r="', numbers, '">', *cells, "</row>", "")
+        yield b"".join(xml.cast(pa.binary()).to_pylist())
+    yield b"</sheetData></worksheet>"
 
 
 def _cells(column_name: str, row_numbers: pa.Array, text: pa.Array) -> pa.Array:
     text = text.cast(pa.string()).fill_null("")
-    # Text that happens to look like a spreadsheet's _xHHHH_ escape must be escaped itself.
-    escaped = text
-    for _ in range(2):
-        escaped = pc.replace_substring_regex(escaped, "_(x[0-9A-Fa-f]{4}[_\x01])", "\x01\\1")
-    for character, entity in {**_ENTITIES, "\x01": "_x005F_"}.items():
-        escaped = pc.replace_substring(escaped, character, entity)
+    special = pc.match_substring_regex(text, _NEEDS_ESCAPING)
+    if special.true_count:
+        escaped = [_escaped(value) for value in text.filter(special).to_pylist()]
+        text = pc.replace_with_mask(text, special, pa.array(escaped))
     opening = '" t="inlineStr"><is><t xml:space="preserve">'
     cells = pc.binary_join_element_wise(
-        f'<c r="{column_name}', row_numbers, opening, escaped, "</t></is></c>", ""
+        f'<c r="{column_name}', row_numbers, opening, text, "</t></is></c>", ""
     )
     return pc.if_else(pc.equal(text, ""), "", cells)
 
 
+def _escaped(text: str) -> str:
+    """A bare carriage return would be read back as a line feed, so it is escaped too."""
+    return escape(_LOOKS_ESCAPED.sub("_x005F_", text), {"\r": "&#13;"})
+
+
 def _column_name(index: int) -> str:
     before, letter = divmod(index, 26)
     return (_column_name(before - 1) if before else "") + chr(ord("A") + letter)
 
 
-def _fixed_parts(sheet_name: str) -> dict[str, str]:
-    def link(kind: str, target: str) -> str:
-        return (
-            f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-            f'<Relationship Id="rId1" Type="{_LINKS}/{kind}" Target="{target}"/></Relationships>'
+def _sheet_part(number: int) -> str:
+    return f"worksheets/sheet{number}.xml"
+
+
+def _fixed_parts(sheet_names: Sequence[str]) -> dict[str, str]:
+    def links(kind: str, targets: Iterable[str]) -> str:
+        items = "".join(
+            f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for number, target in enumerate(targets, 1)
         )
+        namespace = f"{_SCHEMAS}/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
-    def declare(part: str, kind: str) -> str:
+    def declare(part: str, kind: str = "worksheet") -> str:
         media_type = f"{_MEDIA}-officedocument.spreadsheetml.{kind}+xml"
-        return f'<Override PartName="{part}" ContentType="{media_type}"/>'
+        return f'<Override PartName="/xl/{part}" ContentType="{media_type}"/>'
+
+    def entry(number: int, name: str) -> str:
+        allowed = re.sub(r"[\[\]:*?/\\'\x00-\x1f]", "_", name)[:MAX_SHEET_NAME]
+        return f'<sheet name={quoteattr(allowed)} sheetId="{number}" r:id="rId{number}"/>'
 
-    name = quoteattr(re.sub(r"[\[\]:*?/\\'\x00-\x1f]", "_", sheet_name)[:MAX_SHEET_NAME])
+    numbers = range(1, len(sheet_names) + 1)
+    parts = [_sheet_part(number) for number in numbers]
     return {
         "[Content_Types].xml": (
             f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
             f'<Default Extension="rels" ContentType="{_MEDIA}-package.relationships+xml"/>'
             '<Default Extension="xml" ContentType="application/xml"/>'
-            f"{declare('/xl/workbook.xml', 'sheet.main')}"
-            f"{declare('/xl/worksheets/sheet1.xml', 'worksheet')}</Types>"
+            f"{declare('workbook.xml', 'sheet.main')}{''.join(map(declare, parts))}</Types>"
         ),
-        "_rels/.rels": link("officeDocument", "xl/workbook.xml"),
+        "_rels/.rels": links("officeDocument", ["xl/workbook.xml"]),
         "xl/workbook.xml": (
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-            f'<sheets><sheet name={name} sheetId="1" r:id="rId1"/></sheets></workbook>'
+            f"<sheets>{''.join(map(entry, numbers, sheet_names))}</sheets></workbook>"
         ),
-        "xl/_rels/workbook.xml.rels": link("worksheet", "worksheets/sheet1.xml"),
+        "xl/_rels/workbook.xml.rels": links("worksheet", parts),
     }

@@ -1,67 +1,168 @@
-"""Landing folders, with one subfolder per feed, as tables of files.
+"""Folders of landed files, with one subfolder per feed, as tables.
 
-Every reader here gives the layout of ``inbox_files``, so a job does not care whether its
-files come from a folder, a stream on that folder, or a table.
+A table of files holds either each file's ``content``, as ``inbox_files`` does, or its ``path``
+and ``size_bytes``, as the readers here give. Jobs take both, so they do not care whether their
+files come from a table, a folder or a stream on that folder.
 """
 
-from collections.abc import Iterator
-from urllib.parse import unquote
+import io
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import deal_out
+from quayside.filesystem import FileSystem
 from quayside.sinks.files import resolve
 
+BYTES_COLUMNS = ("content", "path", "size_bytes")
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "folder_modified_at": pa.timestamp("us", "UTC"),
+    }
+)
+
+_ENTRIES_PER_ARROW_BATCH = 10_000
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """A snapshot of the files below a folder, without hidden ones, listed by the executors.
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder. Contents are read only if the ``content`` column is used."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Spark lists zero-byte files but does not scan them. They did arrive, so they get a row.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
-    empty = listed.select(_without_scheme()).join(files.select(_without_scheme()), "path", "anti")
-    with_empty = files.unionByName(empty.withColumn("content", F.lit(b"")), True)
-    return _as_inbox(with_empty)
+    Unlike Spark's file sources this sees files of zero bytes and the times of folders.
+    ``folders`` holds the names on the way from the root to each file.
+    """
+    root = FileSystem(spark, root).qualify(root)
+    entries = spark.range(0, 1, 1, 1).select(F.lit(root).alias("path"), F.expr("true AS is_folder"))
+    schema = from_arrow_schema(_ENTRY)
+    # Two levels are opened one by one, so that even one feed's folders go to many tasks.
+    for _ in range(2):
+        entries = deal_out(entries.mapInArrow(partial(_open_folders, deep=False), schema), "path")
+    files = entries.mapInArrow(partial(_open_folders, deep=True), schema)
+    return _named(materialize(files.drop("is_folder")), root)
+
+
+def read_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The files that have landed. Those directly in the root count as a feed of its name."""
+    return list_files(spark, root).drop("folders", "folder_modified_at")
 
 
 def watch_landing(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int = 100_000
 ) -> DataFrame:
-    """The files below a folder as a stream, each once. A file must appear whole, by a rename."""
+    """:func:`read_landing` as a stream, each file once.
+
+    A file must appear whole, by a rename. Spark's file source passes over files of zero bytes.
+    """
+    root = FileSystem(spark, root).qualify(root)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_inbox(reader.option("recursiveFileLookup", True).load(folder))
+    files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_trigger)
+    entries = files.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
+    return _named(entries, root).drop("folders")
+
+
+def read_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``<root>/<feed>/<area>/``, in the layout of ``file_listing``."""
+    return list_files(spark, root).where("size(folders) >= 2").selectExpr(
+        "file_id AS entry_id",
+        "feed",
+        "get(folders, 1) AS area",
+        "nullif(array_join(slice(folders, 3, size(folders)), '/'), '') AS folder",
+        "file_name",
+        "size_bytes",
+        "modified_at",
+        "IF(size(folders) > 2, folder_modified_at, NULL) AS folder_modified_at",
+    )
+
+
+def select_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep only these columns of a table of files, and those that say where the bytes are."""
+    return files.select(*columns, *(name for name in BYTES_COLUMNS if name in files.columns))
+
+
+def file_size(files: DataFrame) -> Column:
+    """The number of bytes of each file in either kind of table."""
+    return F.octet_length("content") if "content" in files.columns else F.col("size_bytes")
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """Add the ``content`` of the file at each row's ``path``, with no listing of any folder."""
-    schema = StructType([*files.schema.fields, StructField("content", BinaryType())])
-    return files.mapInArrow(_read_partition, schema)
+    """Give every file its whole ``content``, reading it from its ``path`` if need be."""
+    if "content" in files.columns:
+        return files
+    whole = files.selectExpr("*", "0L AS range_start", "size_bytes AS range_end")
+    return with_lines_in_range(whole).drop("range_start")
+
+
+def with_lines_in_range(ranges: DataFrame) -> DataFrame:
+    """Add as ``content`` the whole lines that begin from ``range_start`` up to ``range_end``."""
+    schema = StructType([*ranges.schema.fields, StructField("content", BinaryType())])
+    dealt = deal_out(ranges, "path", "range_start")
+    return dealt.mapInArrow(_read_ranges, schema).drop("range_end")
+
+
+def _named(files: DataFrame, root: str) -> DataFrame:
+    """Add what a file's place below the root says. Its id stays the same if the root moves."""
+    below = F.substr("path", F.lit(len(root) + 2))
+    return files.withColumns({"below": below, "names": F.split(below, "/")}).select(
+        F.expr("shiftrightunsigned(xxhash64(below), 1) AS file_id"),
+        F.expr("IF(size(names) > 1, names[0], split_part(path, '/', -2)) AS feed"),
+        F.expr("element_at(names, -1) AS file_name"),
+        F.expr("slice(names, 1, size(names) - 1) AS folders"),
+        *files.columns,
+    )
 
 
-def _read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    found = (inner for entry in entries for inner in _opened(entry, deep))
+    for chunk in batched(found, _ENTRIES_PER_ARROW_BATCH):
+        yield pa.RecordBatch.from_pylist(list(chunk), _ENTRY)
+
+
+def _opened(entry: dict, deep: bool) -> Iterator[dict]:
+    """A file itself, or what a folder holds: its entries or, if ``deep``, all files below it."""
+    if not entry["is_folder"]:
+        yield entry
+        return
+    system, folder = resolve(entry["path"])
+    for info in system.get_file_info(fs.FileSelector(folder)):
+        if info.base_name.startswith((".", "_")):
+            continue
+        inner = {
+            "path": f"{entry['path']}/{info.base_name}",
+            "is_folder": info.type == fs.FileType.Directory,
+            "size_bytes": info.size,
+            "modified_at": info.mtime,
+            "folder_modified_at": entry.get("modified_at"),
+        }
+        yield from _opened(inner, deep) if deep else [inner]
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for index, path in enumerate(batch["path"].to_pylist()):
-            system, source = resolve(path)
-            with system.open_input_stream(source, compression=None) as stream:
-                content = pa.array([stream.read()], pa.binary())
+        spans = batch.select(["path", "range_start", "range_end"]).to_pylist()
+        for index, span in enumerate(spans):
+            content = pa.array([_read_lines(*span.values())], pa.binary())
             yield batch.slice(index, 1).append_column("content", content)
 
 
-def _without_scheme() -> Column:
-    return F.regexp_replace("path", r"\A[^/]*:/+", "").alias("path")
-
-
-def _as_inbox(files: DataFrame) -> DataFrame:
-    segments = F.split("path", "/")
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64(_without_scheme()), 1).alias("file_id"),
-        F.element_at(segments, -2).alias("feed"),
-        F.element_at(segments, -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def _read_lines(path: str, start: int, end: int) -> bytes:
+    system, source = resolve(path)
+    with io.BufferedReader(system.open_input_file(source)) as stream:
+        if start:
+            stream.seek(start - 1)
+            start += len(stream.readline()) - 1
+        return stream.read(end - start - 1) + stream.readline() if start < end else b""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.documents import as_integer, as_string, member, parse_object, parsed_once
-from quayside.sources.landing import read_landing
+from quayside.sources.landing import read_landing, with_content
 
 # The keys that a manifest must have for each outcome. That of a completed batch names no outcome.
 REQUIRED_KEYS = {
@@ -33,7 +33,7 @@ _COUNT_KEYS = ("total_rows", "n_clean", "n_review", "n_missing_location", "n_dup
 def read_manifest_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON files in a folder's feed subfolders, one document each, as ``run_manifests``."""
     files = read_landing(spark, folder).where(F.col("file_name").endswith(".json"))
-    return files.selectExpr(
+    return with_content(files).selectExpr(
         "file_id AS manifest_id", "feed", "file_name", "modified_at", "string(content) AS body"
     )
 

@@ -6,13 +6,15 @@ cut off or land twice, so a pull is used only when all its pages are sound and n
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import fan_out, lookup
+from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import running_total
 from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import fan_out
 from quayside.functions.documents import as_integer, as_string, member, parse_object, parsed_once
+from quayside.sources.landing import list_files, with_content
 
 PULL = ("company_id", "model", "pull_id")
 
@@ -32,6 +34,22 @@ RECORD_FIELDS = {
 }
 
 
+def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``<company id>/<model>/<pull id>/<offset>.json`` in the layout of ``erp_pages``."""
+    pages = list_files(spark, folder).selectExpr(
+        "file_id AS page_id",
+        "try_cast(get(folders, 0) AS bigint) AS company_id",
+        "get(folders, 1) AS model",
+        "try_cast(get(folders, 2) AS bigint) AS pull_id",
+        "try_cast(regexp_extract(file_name, '^([0-9]+)[.]json$') AS bigint) AS page_offset",
+        "modified_at AS fetched_at",
+        "path",
+        "size_bytes",
+    )
+    bodies = with_content(pages.dropna()).withColumn("body", F.col("content").cast("string"))
+    return bodies.drop("path", "size_bytes", "content")
+
+
 class Pulls:
     """The pulls among a table of landed pages.
 

@@ -52,10 +52,12 @@ class Tables:
         """The table with the columns that it really has, for jobs that check or keep them all."""
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, name: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
-        """The table's files as a stream, including those that are added later."""
+    def stream(self, name: str, max_bytes_per_trigger: int = 64 * 2**30) -> DataFrame:
+        """The table's files as a stream, including those that are added later.
+
+        A long backlog is taken in several micro-batches, so a stop loses little work.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if max_bytes_per_trigger:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
         # A stream takes a folder or a pattern; as a pattern the name matches a lone file too.
         return reader.parquet(self.path(f"{{{name}}}"))

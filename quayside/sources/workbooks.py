@@ -8,13 +8,14 @@ from itertools import batched
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.distributed.joins import fan_out
+from quayside.distributed.sizing import fan_out
 from quayside.functions.text import without_markers
 from quayside.layout import CELLS, headers
+from quayside.sources.landing import read_landing, with_content
 from quayside.sources.xlsx import first_sheet_rows
 
 KEEP_HEADER = "Keep?"
@@ -37,6 +38,14 @@ _UNREADABLE = (
 )
 
 
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The XLSX files in a folder's feed subfolders, in the layout of ``review_workbooks``."""
+    files = read_landing(spark, folder).where(F.col("file_name").endswith(".xlsx"))
+    return with_content(files).selectExpr(
+        "file_id AS workbook_id", "feed", "file_name", "modified_at", "content"
+    )
+
+
 def scan_workbooks(
     files: DataFrame, columns: Mapping[str, str | int] = SCREENED_HEADERS
 ) -> DataFrame:
@@ -60,8 +69,8 @@ def scan_workbooks(
         }
     )
     decode = partial(_decode_partition, wanted=list(columns.values()), schema=schema)
-    scan = fan_out(files.select("batch_id", "content")).mapInArrow(decode, from_arrow_schema(schema))
-    return without_markers(scan, columns)
+    contents = fan_out(files.select("batch_id", "content"))
+    return without_markers(contents.mapInArrow(decode, from_arrow_schema(schema)), columns)
 
 
 def workbook_covers(scan: DataFrame) -> DataFrame:

@@ -140,7 +140,7 @@ def _update_quality(draft: Draft, changed: DataFrame) -> None:
         F.expr(f"sum({gain}) AS n_unique"),
         F.expr(f"sum({gain} * int(first_unflagged)) AS n_unique_clean"),
     )
-    if draft.store.writes("quality"):
+    if draft.store.has_table("quality"):
         running = ("n_unique", "n_unique_clean")
         before = draft.store.read("quality").select("batch_id", F.struct(*running).alias("before"))
         batches = (

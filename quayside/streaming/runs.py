@@ -52,12 +52,12 @@ def start_manifest_alerts(
             "total_rows", *FLAG_COUNTS, alert_level().alias("alert_level"),
         )
         broken = parsed.where("status <> 'valid'").select(*landed.columns, "status", "missing_keys")
-        notices, _ = together(
+        together(
             store.spark,
             partial(draft.append, "outbox", valid),
             partial(draft.append, "quarantine", broken),
         )
-        draft.upsert("alerts", _latest_alerts(notices, store), DELIVERY_KEY)
+        draft.upsert("alerts", _latest_alerts(draft.read("outbox"), store), DELIVERY_KEY)
 
     return start_stream(manifests, store, write, every)
 
@@ -68,7 +68,7 @@ def _latest_alerts(notices: DataFrame, store: Store) -> DataFrame:
     alerts = notices.where("date_tag IS NOT NULL").selectExpr(
         *DELIVERY_KEY, *state, "1L AS n_manifests"
     )
-    if store.writes("alerts"):
+    if store.has_table("alerts"):
         touched = alerts.select(*DELIVERY_KEY).distinct()
         alerts = alerts.unionByName(store.read("alerts").join(touched, list(DELIVERY_KEY), "semi"))
     return (
@@ -96,8 +96,9 @@ def start_turnaround(
     )
 
     def write(draft: Draft, landed: DataFrame) -> None:
-        known = draft.append("events", landed)
-        if store.writes("events"):
+        draft.append("events", landed)
+        known = draft.read("events")
+        if store.has_table("events"):
             touched = known.select(*DELIVERY_KEY).distinct()
             earlier = lookup(store.read("events"), touched, DELIVERY_KEY, "left_semi", ["entry_id"])
             known = known.unionByName(earlier)
