@@ -57,7 +57,7 @@ def shipped_again(lines: DataFrame) -> DataFrame:
 
 def serial_variants(lines: DataFrame) -> DataFrame:
     """Per batch and article, serials that differ only in punctuation or leading zeros."""
-    bare = F.translate("serial_key", f"{WHITE_SPACE}-./", "")
+    loose = F.ltrim(F.translate("serial_key", f"{WHITE_SPACE}-./", ""), F.lit("0"))
     spellings = (
         with_asset_key(lines)
         .groupBy("batch_id", *ASSET_KEY)
@@ -65,7 +65,7 @@ def serial_variants(lines: DataFrame) -> DataFrame:
     )
     fullest = F.min(F.struct(-F.length("serial_key"), "serial_key"))["serial_key"]
     return (
-        spellings.groupBy("batch_id", "article_key", F.ltrim(bare, F.lit("0")).alias("loose_serial"))
+        spellings.groupBy("batch_id", "article_key", loose.alias("loose_serial"))
         .agg(
             F.sum("n_lines").alias("n_lines"),
             F.count("*").alias("n_variants"),

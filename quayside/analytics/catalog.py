@@ -43,8 +43,12 @@ def one_row_per_code(catalog: DataFrame) -> DataFrame:
     order = (
         part for name in ATTRIBUTES for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
     )
-    first = coded_articles(catalog).groupBy("article_code").agg(F.min(F.struct(*order)).alias("row"))
-    return first.select("article_code", *(f"row.{name}" for name in ATTRIBUTES))
+    return (
+        coded_articles(catalog)
+        .groupBy("article_code")
+        .agg(F.min(F.struct(*order)).alias("row"))
+        .select("article_code", *(f"row.{name}" for name in ATTRIBUTES))
+    )
 
 
 def catalog_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def usual_components(lines: DataFrame) -> DataFrame:
         .where("kit_code <> '' AND kit_serial <> '' AND component_code <> ''")
     )
     contents = materialize(contents)
-    instances = contents.groupBy("kit_code").agg(F.count_distinct("kit_serial").alias("n_instances"))
+    instances = contents.groupBy("kit_code").agg(
+        F.count_distinct("kit_serial").alias("n_instances")
+    )
     components = (
         contents.groupBy("kit_code", "component_code", "n_lines")
         .agg(F.count("*").alias("n_kits"))
@@ -61,7 +63,7 @@ def outermost_kits(lines: DataFrame) -> DataFrame:
     with_own_line = (
         mentions.where("kit IS NOT NULL")
         .groupBy("kit")
-        .agg(F.min("line_id").alias("own_line"), F.bool_or(F.isnull("line_id")).alias("holds_items"))
+        .agg(F.min("line_id").alias("own_line"), F.expr("bool_or(line_id IS NULL) AS holds_items"))
         .where("holds_items")
     )
     packed, kits = together(

@@ -27,7 +27,8 @@ def prefix_coverage(
         mission_prefix().alias("mission_prefix"),
         (~is_kit(article_family()) & billed_to_customer(settings)).alias("eligible"),
     ).where("mission_prefix <> ''")
-    sites = classify_locations(stock_locations, "complete_name").where("location_type = 'Transit In'")
+    classified = classify_locations(stock_locations, "complete_name")
+    sites = classified.where("location_type = 'Transit In'")
     mentions = [
         shipped,
         allowed.selectExpr("mission_prefix", "true AS allowed"),

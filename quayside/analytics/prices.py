@@ -1,6 +1,6 @@
 """What the shipped lines are worth, and which prices and invoices look wrong."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import join_back
@@ -29,7 +29,7 @@ def reconcile_invoices(screened: DataFrame) -> DataFrame:
         line_value().alias("value"),
     ).where("invoice_number IS NOT NULL")
     parts = lines.groupBy("invoice_number", "batch_id", "customer", "imported").agg(
-        F.count("*").alias("n"), F.count("value").alias("n_valued"), F.sum("value").alias("value")
+        *_value_counts()
     )
     return (
         parts.groupBy("invoice_number")
@@ -88,7 +88,7 @@ def value_rollup(lines: DataFrame) -> DataFrame:
             F.upper(project_code()).alias("project_code"),
             ship_month().alias("ship_month"),
         )
-        .agg(F.count("*").alias("n"), F.count("value").alias("n_valued"), F.sum("value").alias("value"))
+        .agg(*_value_counts())
     )
     return (
         finest.rollup(*dimensions)
@@ -107,8 +107,8 @@ def price_quantiles(lines: DataFrame) -> DataFrame:
     """Per article family, the exact range of unit prices and estimates of three quantiles."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return (
-        lines.select(F.upper("family").alias("family"), parse_price("prix_vente_unit").alias("price"))
-        .groupBy("family")
+        lines.withColumn("price", parse_price("prix_vente_unit"))
+        .groupBy(F.upper("family").alias("family"))
         .agg(
             F.count("price").alias("n_priced"),
             F.min("price").alias("min_price"),
@@ -124,3 +124,11 @@ def price_quantiles(lines: DataFrame) -> DataFrame:
             "max_price",
         )
     )
+
+
+def _value_counts() -> list[Column]:
+    return [
+        F.count("*").alias("n"),
+        F.count("value").alias("n_valued"),
+        F.sum("value").alias("value"),
+    ]

@@ -1,6 +1,6 @@
 """How good the supplier's extracts are: formats, trends, corrections and spot checks."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
@@ -26,21 +26,26 @@ def audit_formats(lines: DataFrame) -> DataFrame:
         "garantie": parse_count("garantie").isNotNull(),
         "sdt_dt_enlev": parse_date("sdt_dt_enlev").isNotNull(),
         "date_fabrication": parse_date("date_fabrication").isNotNull(),
-        "model": F.length("model") <= FIELD_LIMITS["model"],
+        "model": (F.length("model") <= FIELD_LIMITS["model"]) & ~is_blank("model"),
     }
-    judged = lines.withColumns(
-        {f"{cell}_valid": F.when(~is_blank(cell), valid) for cell, valid in is_valid.items()}
+    # With '' for a valid cell and null for a blank one, most lines of a batch look alike.
+    findings = (
+        F.when(valid, "").when(~is_blank(cell), F.col(cell)).alias(cell)
+        for cell, valid in is_valid.items()
     )
-
-    def tally(cell: str) -> Column:
-        return F.expr(
-            f"struct('{cell}' AS column_name, count(*) - count({cell}_valid) AS n_blank,"
-            f" count_if({cell}_valid) AS n_valid, count_if(NOT {cell}_valid) AS n_invalid,"
-            f" min_by({cell}, IF(NOT {cell}_valid, line_id, NULL)) AS example)"
+    return (
+        lines.select("batch_id", "line_id", *findings)
+        .groupBy("batch_id", *is_valid)
+        .agg(F.count("*").alias("n"), F.min("line_id").alias("first_line"))
+        .unpivot(["batch_id", "n", "first_line"], list(is_valid), "column_name", "finding")
+        .groupBy("batch_id", "column_name")
+        .agg(
+            F.expr("sum(IF(finding IS NULL, n, 0)) AS n_blank"),
+            F.expr("sum(IF(finding = '', n, 0)) AS n_valid"),
+            F.expr("sum(IF(finding <> '', n, 0)) AS n_invalid"),
+            F.expr("min_by(finding, first_line) FILTER (WHERE finding <> '') AS example"),
         )
-
-    per_batch = judged.groupBy("batch_id").agg(F.array(*map(tally, is_valid)).alias("cells"))
-    return per_batch.select("batch_id", F.inline("cells"))
+    )
 
 
 def quality_trend(batch_counts: DataFrame, weeks_back: int = 4) -> DataFrame:
@@ -130,9 +135,9 @@ def sample_for_review(
     )
     hash_slice = F.shiftright("draw", 64 - _DRAW_BITS)
     ranked = number_rows(lines, stratum, ["draw", "line_id"], "place", hash_slice, "stratum_size")
-    share = F.expr(f"(stratum_size + {one_in - 1}) DIV {one_in}")
+    wanted = F.expr(f"greatest((stratum_size + {one_in - 1}) DIV {one_in}, {at_least})")
     return (
-        ranked.withColumn("sample_size", F.least("stratum_size", F.greatest(share, F.lit(at_least))))
+        ranked.withColumn("sample_size", F.least("stratum_size", wanted))
         .where("place <= sample_size")
         .select("line_id", *stratum, "stratum_size", "sample_size")
     )

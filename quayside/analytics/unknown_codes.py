@@ -1,10 +1,11 @@
 """Article codes that the catalog lacks: which cost the most, and what was probably meant."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import deal_out, fan_out
 from quayside.functions.text import non_blank, or_empty, strip
 from quayside.operators.articles import REVIEW
 
@@ -15,20 +16,25 @@ def unknown_lines(validated: DataFrame) -> DataFrame:
     return failed.withColumn("article_code", or_empty(strip("fcl_art_code")))
 
 
-def usual_descriptions(unknown: DataFrame) -> DataFrame:
-    """Each code's most frequent ``description``, the smallest among equals; null if it has none."""
-    counted = unknown.groupBy("article_code", non_blank("art_des1").alias("text")).count()
-    best = F.expr("min(struct(text IS NULL, -count, text)).text AS description")
+def usual_descriptions(lines: DataFrame, weight: str = "1") -> DataFrame:
+    """Each code's most frequent ``description``, the smallest among equals; null if it has none.
+
+    Args:
+        weight: How many lines a row stands for.
+    """
+    counted = lines.groupBy("article_code", non_blank("art_des1").alias("text")).agg(
+        F.expr(f"sum({weight}) AS n")
+    )
+    best = F.expr("min(struct(text IS NULL, -n, text)).text AS description")
     return counted.groupBy("article_code").agg(best)
 
 
 def rank_backlog(unknown: DataFrame) -> DataFrame:
     """Per unknown code: how widely and how long it has been in use, ranked by its lines."""
-    lines = materialize(
-        unknown.select("article_code", "batch_id", "feed", "landed_at", "mission_prefix", "art_des1")
-    )
-    codes = lines.groupBy("article_code").agg(
-        F.count("*").alias("n_lines"),
+    use = ["article_code", "batch_id", "feed", "landed_at", "mission_prefix", "art_des1"]
+    uses = materialize(unknown.groupBy(use).count())
+    codes = uses.groupBy("article_code").agg(
+        F.sum("count").alias("n_lines"),
         F.count_distinct("batch_id").alias("n_batches"),
         F.count_distinct("feed").alias("n_feeds"),
         F.count_distinct("mission_prefix").alias("n_missions"),
@@ -37,14 +43,13 @@ def rank_backlog(unknown: DataFrame) -> DataFrame:
     )
     # Ranks come from a histogram of the line counts. N lines allow fewer than sqrt(2N) different
     # counts, so this one global window stays small however many codes there are.
-    sizes = lines.groupBy("article_code").agg(F.count("*").alias("n_lines"))
     at_least_as_many = F.sum("count").over(Window.orderBy(F.desc("n_lines")))
     ranks = (
-        sizes.groupBy("n_lines")
+        codes.groupBy("n_lines")
         .count()
         .select("n_lines", (at_least_as_many - F.col("count") + 1).alias("backlog_rank"))
     )
-    described = codes.join(usual_descriptions(lines), "article_code")
+    described = codes.join(usual_descriptions(uses, "count"), "article_code")
     return lookup(described, ranks, ["n_lines"], "inner", ["article_code"]).select(
         *described.columns, "backlog_rank"
     )
@@ -56,22 +61,34 @@ def suggest_codes(unknown: DataFrame, codes: DataFrame) -> DataFrame:
     Case is ignored. Codes meet through variants with one character left out, and the catalog is
     summed up per variant first. So the counts are exact though no pair of codes is ever formed.
     """
+    key = ["variant", "gap"]
     wanted = unknown.groupBy("article_code").agg(F.count("*").alias("n_lines"))
-    probes = _variants(wanted, "article_code", whole="longer", shortened="shorter")
-    offers = (
-        _variants(codes, "code", whole="shorter", shortened="longer")
-        .groupBy("relation", "gap", "variant")
-        .agg(F.count("*").alias("n"), F.min("code").alias("code"))
+    # The relation says what the catalog's code is to the unknown one.
+    probes = _variants(materialize(wanted), "article_code").selectExpr(
+        "article_code",
+        "n_lines",
+        """stack(3,
+            IF(gap = 0, 'equal', 'replaced'), variant, gap,
+            IF(opens_run, 'shorter', NULL), variant, 0,
+            'longer', text, gap + 1
+        ) AS (relation, variant, gap)""",
+    )
+    # Few codes share a variant, so a partial aggregation before the shuffle would gain nothing.
+    offers = deal_out(_variants(codes, "code"), *key).groupBy(key).agg(
+        F.count("*").alias("n_codes"),
+        F.count_if("opens_run").alias("n_longer"),
+        F.min("code").alias("code"),
     )
     # The variants far outnumber the codes from which Spark estimates their size, hence the hint.
     found = (
-        probes.join(offers.hint("merge"), ["relation", "gap", "variant"], "left")
+        probes.where("relation IS NOT NULL")
+        .join(offers.hint("merge"), key, "left")
+        .withColumn("hit", F.expr("struct(int(relation <> 'equal') AS distance, code)"))
         .groupBy("article_code", "n_lines")
         .agg(
-            F.expr("coalesce(sum(n), 0) AS n_hits"),
-            F.expr("coalesce(sum(n) FILTER (WHERE relation = 'equal'), 0) AS n_equal"),
-            F.expr("min(struct(int(relation <> 'equal') AS distance, code)) FILTER (WHERE n > 0)")
-            .alias("best"),
+            F.expr("coalesce(sum(IF(relation = 'longer', n_longer, n_codes)), 0) AS n_hits"),
+            F.expr("coalesce(sum(n_codes) FILTER (WHERE relation = 'equal'), 0) AS n_equal"),
+            F.expr("min(hit) FILTER (WHERE n_codes > 0) AS best"),
         )
     )
     # A code that is equal was also hit at every position as one with a replaced character.
@@ -84,28 +101,19 @@ def suggest_codes(unknown: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def _variants(rows: DataFrame, code: str, whole: str, shortened: str) -> DataFrame:
-    """Unfold each code into the ``variant`` texts by which it meets codes one edit away.
+def _variants(rows: DataFrame, code: str) -> DataFrame:
+    """Unfold each code's upper-case ``text`` into one ``variant`` per character left out.
 
-    ``relation`` says what the catalog's code is to the unknown one: 'equal', 'replaced' at the
-    position ``gap``, 'longer' or 'shorter'. In the last two, one side offers its whole code and
-    the other its shortened ones.
+    ``gap`` is that character's position, or 0 for the whole text. A run of equal characters
+    gives the same variant several times; ``opens_run`` marks the one to count.
     """
-
-    def offer(relation: str, variant: Column, gap: Column | int = -1) -> Column:
-        parts = {"relation": F.lit(relation), "gap": F.lit(gap), "variant": variant}
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
-
-    text = F.col("text")
-    dropped = F.expr("transform(sequence(1, length(text)), at -> overlay(text, '', at, 1))")
-    offers = F.concat(
-        F.array(offer("equal", text), offer(whole, text)),
-        F.transform("dropped", lambda variant, gap: offer("replaced", variant, gap)),
-        F.transform(F.array_distinct("dropped"), lambda variant: offer(shortened, variant)),
-    )
     return (
-        rows.where(F.col(code) != "")
+        fan_out(rows.where(F.col(code) != ""))
         .withColumn("text", F.upper(code))
-        .withColumn("dropped", dropped)
-        .select(*rows.columns, F.inline_outer(offers))
+        .selectExpr("*", "explode(sequence(0, length(text))) AS gap")
+        .selectExpr(
+            "*",
+            "IF(gap = 0, text, overlay(text, '', gap, 1)) AS variant",
+            "gap = 1 OR gap > 1 AND substr(text, gap, 1) <> substr(text, gap - 1, 1) AS opens_run",
+        )
     )

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 from functools import partial
@@ -22,6 +22,7 @@ from quayside.settings import Settings
 from quayside.sinks.store import BATCHES
 from quayside.sources import lists
 from quayside.sources.landing import read_landing, watch_landing
+from quayside.sources.originals import READERS
 from quayside.sources.pages import read_page_folder
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import read_workbook_folder
@@ -41,6 +42,7 @@ _FILE_INPUTS = {
     "article_catalog": ("--catalog", lists.read_catalog, "workbook of the register's articles"),
     "location_list": ("--locations", lists.read_location_list, "workbook of transit locations"),
 }
+_LOOKUP_TABLES = ("article_substitutions", "article_catalog", "location_list")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -79,7 +81,7 @@ def watch(options: argparse.Namespace) -> int:
     """Import every extract in the landing folder once, as it arrives."""
     spark = build_session(options.master)
     inputs, store = _inputs(spark, options), landed_store(spark, options.output)
-    inbox = watch_landing(spark, options.inbox_files)
+    inbox = watch_landing(spark, options.landing)
     allowed, lookups = allowed_prefixes(inputs.mission_allowlist()), _lookups(inputs)
     stream = start_import(inbox, allowed, lookups, store, _settings(options), options.every)
     stream.awaitTermination()
@@ -115,6 +117,14 @@ def query(options: argparse.Namespace) -> int:
     return OK
 
 
+def load(options: argparse.Namespace) -> int:
+    """Add a table to the data folder, from the file or folder in which that data arrived."""
+    spark = build_session(options.master)
+    table = READERS[options.table](spark, options.source)
+    table.write.parquet(Tables(spark, options.data).path(options.table))
+    return OK
+
+
 def queries(_: argparse.Namespace) -> int:
     """List the ready-made queries."""
     for name, run in all_queries().items():
@@ -147,36 +157,53 @@ def _settings(options: argparse.Namespace) -> Settings:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quayside", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    parsers = {}
-    for command in (weekly, watch, resume, query, queries):
-        text = command.__doc__
-        parsers[command] = commands.add_parser(command.__name__, help=text, description=text)
-        parsers[command].set_defaults(command=command)
-
-    for command in (weekly, watch, resume, query):
-        add = parsers[command].add_argument
-        add("--data", required=command is query, help="folder of the input tables")
-        add("--output", required=command is not query, help="folder for all that the job stores")
-        add("--master", help="Spark master; leave it out under spark-submit")
-        add("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")
-        for field in fields(Settings):
-            add(f"--{field.name.replace('_', '-')}", default=field.default, help="%(default)s")
-    for command in (weekly, watch, resume):
-        for table, (option, _, text) in _FILE_INPUTS.items():
-            needed = (command, table) == (watch, "inbox_files")
-            add = parsers[command].add_argument
-            add(option, dest=table, required=needed, metavar="PATH", help=text)
-    for command in (weekly, query):
-        today = datetime.now(UTC).date()
-        add = parsers[command].add_argument
-        add("--today", type=date.fromisoformat, default=today, help="the day to run for")
-
-    add = parsers[weekly].add_argument
+
+    def add_command(command: Callable[[argparse.Namespace], int]) -> Callable:
+        sub = commands.add_parser(command.__name__, help=command.__doc__)
+        sub.set_defaults(command=command)
+        sub.add_argument("--master", help="Spark master; leave it out under spark-submit")
+        return sub.add_argument
+
+    today = {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "metavar": "DAY"}
+
+    add = add_command(weekly)
+    _add_job_options(add, _FILE_INPUTS)
+    add("--today", **today, help="the day to run for")
     add("--only", choices=STEPS, help="run one step, from the stored output of those before it")
     add("--dry-run", action="store_true", help="print the plan and stop")
     add("--workbooks", nargs="+", choices=STAGE_WORKBOOKS, default=["import"], help="XLSX stages")
-    parsers[watch].add_argument("--every", help="such as '5 minutes'; by default catch up and end")
-    parsers[resume].add_argument("edited", help="folder of workbooks, one subfolder per feed")
-    parsers[query].add_argument("name", choices=all_queries(), metavar="NAME", help="see 'queries'")
-    parsers[query].add_argument("--save", metavar="PATH", help="a new Parquet folder for the result")
+
+    add = add_command(watch)
+    add("landing", help="folder of extracts, one subfolder per feed")
+    _add_job_options(add, ["mission_allowlist", *_LOOKUP_TABLES])
+    add("--every", help="an interval such as '5 minutes'; by default catch up and end")
+
+    add = add_command(resume)
+    add("edited", help="folder of workbooks, one subfolder per feed")
+    _add_job_options(add, _LOOKUP_TABLES)
+
+    add = add_command(query)
+    add("name", choices=all_queries(), metavar="NAME", help="one of those that 'queries' lists")
+    _add_job_options(add, [])
+    add("--today", **today, help="the day to answer for")
+    add("--save", metavar="PATH", help="a new Parquet folder for the result")
+
+    add = add_command(load)
+    add("table", choices=READERS)
+    add("source", help="the file or folder to read")
+    add("--data", required=True, help="folder of the input tables")
+
+    add_command(queries)
     return parser
+
+
+def _add_job_options(add: Callable, file_inputs: Collection[str]) -> None:
+    """A job that can read files needs an output folder; any other needs a data folder."""
+    add("--data", required=not file_inputs, help="folder of the input tables")
+    add("--output", required=bool(file_inputs), help="folder for all that the job stores")
+    for table in file_inputs:
+        option, _, text = _FILE_INPUTS[table]
+        add(option, dest=table, metavar="PATH", help=f"{text}, in place of the table {table}")
+    for field in fields(Settings):
+        add(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s")
+    add("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")

@@ -6,6 +6,7 @@ the shared checkpoint folder, which keeps plans short and survives the loss of e
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from quayside.distributed.scratch import materialize
 # Jumps through a broadcast table need no shuffle, so a pass can afford several.
 _BROADCAST_JUMPS = 3
 
+_ARROW_BATCHES_PER_CONTRACTION = 50
+
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """Follow each node's one outgoing link until it reaches a node that has none.
@@ -76,7 +79,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         ``node`` and ``root``, one row per node.
     """
     links = links.select("node", "target")
-    contracted = materialize(links.mapInArrow(_contract_batches, links.schema))
+    contracted = materialize(links.mapInArrow(_contract_locally, links.schema))
     edges = contracted.where("node <> target")
     while not _only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
@@ -84,15 +87,18 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return edges.unionByName(own).groupBy("node").agg(F.min("target").alias("root"))
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node of an Arrow batch at the smallest node that the batch connects it to."""
-    for batch in batches:
+def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node at the smallest node that a bounded run of links connects it to.
+
+    Like a partial aggregation, this only spares the passes that follow some of their work.
+    """
+    for run in batched(batches, _ARROW_BATCHES_PER_CONTRACTION):
         parents: dict = {}
-        for ends in zip(*(column.to_pylist() for column in batch.columns)):
+        for ends in zip(*pa.Table.from_batches(run).to_pydict().values()):
             low, high = sorted(_root(parents, end) for end in ends)
             parents[high] = low
         nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], batch.schema)
+        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], run[0].schema)
 
 
 def _root(parents: dict, node):

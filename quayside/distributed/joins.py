@@ -74,9 +74,11 @@ def join_back(
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), list(on), how)
     n_salts = F.ceil(F.col(size) / ROWS_PER_SALT)
-    hot = materialize(groups.where(F.col(size) > ROWS_PER_SALT).select(*on, n_salts.alias(_SALT)))
-    salted = lookup(rows, hot, on, "left", spread_by).withColumn(
-        _SALT, _salt(spread_by, F.coalesce(_SALT, F.lit(1)))
+    hot = materialize(groups.select(*on, n_salts.alias("_n_salts")).where("_n_salts > 1"))
+    salted = (
+        lookup(rows, hot, on, "left", spread_by)
+        .withColumn(_SALT, _salt(spread_by, F.coalesce("_n_salts", F.lit(1))))
+        .drop("_n_salts")
     )
     return salted.join(_copy_to_salts(groups, n_salts), [*on, _SALT], how).drop(_SALT)
 

@@ -1,20 +1,28 @@
-"""Decisions that depend on how large a table is, taken without running a job."""
+"""Decisions that depend on how large a table is and on how its rows lie."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from the sizes of the files that are read.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 
-    It errs on the large side for filters, aggregations and joins, but it knows nothing of the
-    rows that ``explode`` adds. Materialize such a table before asking for its size.
+    This goes by the optimizer's estimate, which comes from file sizes and costs no job. It errs
+    on the large side for filters, aggregations and joins, but it knows nothing of the rows that
+    ``explode`` adds. Materialize such a table before asking.
     """
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def has_few_splits(table: DataFrame) -> bool:
+    """Whether the files behind a table are too small to give every core a split to read."""
+    spark = table.sparkSession
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+    return size < spark.sparkContext.defaultParallelism * spark._jconf.filesOpenCostInBytes()
 
 
 def fan_out(table: DataFrame) -> DataFrame:
@@ -22,11 +30,21 @@ def fan_out(table: DataFrame) -> DataFrame:
 
     Larger inputs already come in enough splits and are returned as they are.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(table) < cores * spark._jconf.filesOpenCostInBytes():
-        return table.repartition(cores)
-    return table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if has_few_splits(table) else table
+
+
+def lies_together(table: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a large table can be written in a folder per key without being shuffled first.
+
+    An archive that grew delivery by delivery can: few of its splits hold more than one batch.
+    Only the key's columns are read to find out.
+    """
+    if not key or has_few_splits(table):
+        return False
+    files = table.select(F.spark_partition_id().alias("split"), F.struct(*key).alias("folder"))
+    few = F.count("*") <= 2 * (F.count_distinct("split") + F.count_distinct("folder"))
+    return files.distinct().agg(few).first()[0]
 
 
 def deal_out(work: DataFrame, *key: str) -> DataFrame:

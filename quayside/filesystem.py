@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -18,20 +17,13 @@ class FileSystem:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if there is no such folder."""
-        if not self.exists(folder):
+        if not self._fs.exists(self._path(folder)):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith("."))
 
-    def modified_at(self, path: str) -> float:
-        """When a file was last changed, in seconds since the epoch."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime() / 1000
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -50,15 +42,6 @@ class FileSystem:
         if not self._fs.rename(unfinished, self._path(path)):
             raise OSError(f"could not write {path}")
 
-    def claim(self, path: str) -> bool:
-        """Create an empty file unless it exists, and say whether this call created it."""
-        try:
-            return self._fs.createNewFile(self._path(path))
-        except Py4JJavaError:
-            if self.exists(path):
-                return False
-            raise
-
     def make_temporary_folder(self, path: str) -> Callable[[], None]:
         """Make a folder that did not exist, to be removed when the application ends.
 

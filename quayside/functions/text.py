@@ -1,4 +1,7 @@
-"""White space, blanks and null markers, as extracts and hand-kept lists use them."""
+"""White space, blanks and null markers, as extracts and hand-kept lists use them.
+
+Where a function takes the ``name`` of a column, any SQL expression of text will do.
+"""
 
 from collections.abc import Collection
 
@@ -7,6 +10,10 @@ from pyspark.sql import functions as F
 
 # Unicode white space plus the separators U+001C to U+001F. Spark's own trim removes only U+0020.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+_ASCII_SPACE = "".join(char for char in WHITE_SPACE if char.isascii())
+
+# The same characters, for use between the brackets of a regular expression.
+SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # Whole-cell values that spreadsheets and exports write in place of "no value".
 NULL_MARKERS = (
@@ -25,29 +32,36 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def strip(text: Column | str) -> Column:
-    """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(name: str) -> Column:
+    """A column without white space of any kind at either end."""
+    return F.expr(_stripped(name))
 
 
-def or_empty(text: Column | str) -> Column:
-    """Read null as the empty string."""
-    return F.coalesce(text, F.lit(""))
+def non_blank(name: str) -> Column:
+    """A column stripped, or null if nothing is left of it."""
+    return F.expr(f"nullif({_stripped(name)}, '')")
 
 
-def is_blank(text: Column | str) -> Column:
-    """True for null and for white space only; never null."""
-    return or_empty(strip(text)) == ""
+def match_key(name: str) -> Column:
+    """The form in which codes and serials are compared: stripped, upper case, '' for null."""
+    return F.expr(f"upper(coalesce({_stripped(name)}, ''))")
 
 
-def non_blank(text: Column | str) -> Column:
-    """The stripped text, or null if nothing is left of it."""
-    return F.nullif(strip(text), F.lit(""))
+def _stripped(name: str) -> str:
+    # Stripping is the main cost of an import, and it grows with the set of characters to look
+    # for. Nearly all cells are ASCII, for which a set of a seventh of the bytes will do.
+    is_ascii = f"octet_length({name}) = length({name})"
+    return f"btrim({name}, IF({is_ascii}, '{_ASCII_SPACE}', '{WHITE_SPACE}'))"
 
 
-def match_key(text: Column | str) -> Column:
-    """The form in which codes and serials are compared: stripped, upper case, '' for null."""
-    return F.upper(or_empty(strip(text)))
+def or_empty(text: Column | str) -> Column:
+    """Read null as the empty string."""
+    return F.coalesce(text, F.lit(""))
+
+
+def is_blank(name: str) -> Column:
+    """True for null and for white space only; never null."""
+    return F.expr(f"NOT coalesce({name} RLIKE r'[^{SPACE_CLASS}]', false)")
 
 
 def marker_as_null(expression: str) -> str:

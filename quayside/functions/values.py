@@ -3,32 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import strip
+from quayside.functions.text import SPACE_CLASS
 
 PRICE_TYPE = "decimal(11,2)"
 TOTAL_TYPE = "decimal(38,2)"
 
-_PRICE = r"\A[0-9]{1,9}(?:[.,][0-9]{1,2})?\z"
-_COUNT = r"\A[0-9]{1,4}\z"
-_DATE = r"\A([0-9]{2})/([0-9]{2})/((?:19|20)[0-9]{2})\z"
+_PRICE = "[0-9]{1,9}(?:[.,][0-9]{1,2})?"
+_COUNT = "[0-9]{1,4}"
+_DATE = "[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2}"
+_PADDING = f"[{SPACE_CLASS}]*+"
 
 
-def parse_price(cell: Column | str) -> Column:
+def parse_price(cell: str) -> Column:
     """Up to nine digits, then perhaps a comma or dot and one or two decimals."""
-    text = strip(cell)
-    return F.when(text.rlike(_PRICE), F.replace(text, F.lit(","), F.lit(".")).try_cast(PRICE_TYPE))
+    return F.expr(f"cast(replace({_well_formed(cell, _PRICE)}, ',', '.') AS {PRICE_TYPE})")
 
 
-def parse_count(cell: Column | str) -> Column:
+def parse_count(cell: str) -> Column:
     """One to four digits."""
-    text = strip(cell)
-    return F.when(text.rlike(_COUNT), text.try_cast("int"))
+    return F.expr(f"int({_well_formed(cell, _COUNT)})")
 
 
-def parse_date(cell: Column | str) -> Column:
+def parse_date(cell: str) -> Column:
     """A real day from 1900 to 2099, written exactly ``DD/MM/YYYY``."""
-    text = strip(cell)
-    return F.when(text.rlike(_DATE), F.regexp_replace(text, _DATE, "$3-$2-$1").try_cast("date"))
+    year_first = f"array_join(reverse(split({_well_formed(cell, _DATE)}, '/')), '-')"
+    return F.expr(f"try_cast({year_first} AS date)")
 
 
 def line_value() -> Column:
@@ -45,3 +44,8 @@ def ship_month() -> Column:
 def money_total(value: Column | str) -> Column:
     """Aggregate: the exact sum of amounts, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL_TYPE)
+
+
+def _well_formed(cell: str, pattern: str) -> str:
+    """SQL for the stripped cell if all of it matches the pattern, else null."""
+    return rf"nullif(regexp_extract({cell}, r'\A{_PADDING}({pattern}){_PADDING}\z'), '')"

@@ -38,7 +38,7 @@ def train_category_model(catalog: DataFrame, store: Store) -> None:
     """Learn from the train codes, predict for all, and compare with guessing the commonest."""
     examples = materialize(category_examples(catalog))
     model = fit(
-        _with_tokens(examples.where("data_split = 'train'")),
+        _with_tokens(examples.where("data_split = 'train'")).select("tokens", "category"),
         StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
         NaiveBayes(smoothing=0.5),
     )

@@ -47,7 +47,7 @@ def train_kit_model(lines: DataFrame, substitutions: DataFrame, store: Store) ->
     examples = materialize(kit_examples(lines, substitutions))
     train = examples.where("data_split = 'train'").withColumn("label", F.expr("int(is_hidden_kit)"))
     model = fit(
-        _with_tokens(train),
+        _with_tokens(train).select("tokens", "label"),
         LogisticRegression(family="binomial", regParam=0.005, elasticNetParam=0.8, maxIter=20),
     )
     publish_model(store, model, score_codes(model, examples).drop("description"), _evaluate)

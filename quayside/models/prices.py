@@ -10,10 +10,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.joins import join_back
 from quayside.distributed.scratch import materialize
-from quayside.distributed.sizing import fan_out
 from quayside.functions.text import match_key, sentence, strip, words
 from quayside.functions.values import parse_price
+from quayside.layout import LINE_KEY
 from quayside.models.training import data_split, fit, publish_model, tokens
 from quayside.sinks.store import Store
 
@@ -26,13 +27,13 @@ _LOWEST, _HIGHEST = 0.01, 1e9
 def price_examples(lines: DataFrame) -> DataFrame:
     """One example per screened line; those without a usable price are 'unpriced'."""
     priced = lines.select(
-        "line_id",
+        *LINE_KEY,
         strip("fcl_art_code").alias("code"),
         F.nullifzero(parse_price("prix_vente_unit")).alias("price"),
         *_ATTRIBUTES,
     )
     split = F.when(F.isnull("price"), "unpriced").otherwise(data_split("code"))
-    return priced.withColumn("data_split", split)
+    return priced.withColumns({"data_split": split, "article": F.struct("code", *_ATTRIBUTES)})
 
 
 def predict_prices(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
@@ -46,27 +47,36 @@ def predict_prices(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
 
 def train_price_model(lines: DataFrame, store: Store) -> None:
     """Learn from the train lines, predict for all, and compare with predicting their median."""
-    examples = materialize(price_examples(lines))
-    train = examples.where("data_split = 'train'")
+    examples = price_examples(lines)
     # An article counts once for each way in which it is described, not once per line. Otherwise
     # the few articles that fill most lines would be all that the model learns.
-    articles = train.groupBy("code", *_ATTRIBUTES).agg(F.avg(F.log("price")).alias("label"))
+    articles = materialize(
+        examples.groupBy("article").agg(
+            F.expr("avg(ln(price)) FILTER (WHERE data_split = 'train') AS label"),
+            F.count("*").alias("n_lines"),
+        )
+    ).select("*", "article.*")
     model = fit(
-        materialize(_with_tokens(articles).select("tokens", "label")),
+        _with_tokens(articles.where("label IS NOT NULL")).select("tokens", "label"),
         LinearRegression(solver="l-bfgs", regParam=0.05, maxIter=25),
     )
+    estimates = predict_prices(model, articles).select("article", "predicted_price", "n_lines")
+    predictions = join_back(examples, estimates, ["article"], "n_lines").select(
+        *LINE_KEY, "code", "data_split", "price", "predicted_price"
+    )
+    publish_model(store, model, predictions, _evaluate)
 
-    def evaluate(predictions: DataFrame) -> DataFrame:
-        median = train.agg(F.percentile_approx("price", 0.5)).scalar()
-        guesses = {"log_error": F.col("predicted_price"), "baseline_log_error": median}
-        errors = predictions.where("data_split = 'test'").withColumns(
-            {name: F.abs(F.log(guess) - F.log("price")) for name, guess in guesses.items()}
-        )
-        means = [F.avg(name).alias(name) for name in guesses]
-        return errors.groupBy("code").agg(*means).agg(F.count("*").alias("n_test_codes"), *means)
 
-    predictions = predict_prices(model, fan_out(examples)).drop(*_ATTRIBUTES)
-    publish_model(store, model, predictions, evaluate)
+def _evaluate(predictions: DataFrame) -> DataFrame:
+    """The mean absolute log error per test code, of the model and of the median train price."""
+    train = predictions.where("data_split = 'train'")
+    median = train.agg(F.percentile_approx("price", 0.5)).scalar()
+    guesses = {"log_error": F.col("predicted_price"), "baseline_log_error": median}
+    errors = predictions.where("data_split = 'test'").withColumns(
+        {name: F.abs(F.log(guess) - F.log("price")) for name, guess in guesses.items()}
+    )
+    means = [F.avg(name).alias(name) for name in guesses]
+    return errors.groupBy("code").agg(*means).agg(F.count("*").alias("n_test_codes"), *means)
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:

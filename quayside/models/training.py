@@ -13,7 +13,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.scratch import together
+from quayside.distributed.scratch import materialize, together
 from quayside.sinks.store import Store
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ def data_split(stripped_code: Column | str) -> Column:
 
 def fit(examples: DataFrame, *estimators: Estimator) -> PipelineModel | None:
     """Fit the estimators on the examples' tokens; None if there is nothing to learn from."""
+    examples = materialize(examples)
     n_examples = examples.count()
     if not n_examples:
         return None

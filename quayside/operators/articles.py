@@ -59,9 +59,11 @@ def substitute(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         mapping.withColumnsRenamed({"article": "_article", "target": "_target"}),
         ["_article"],
     )
-    return matched.withColumns(
-        {"fcl_art_code": F.coalesce("_target", "fcl_art_code"), "substituted": F.isnotnull("_target")}
-    ).drop("_article", "_target")
+    return (
+        matched.withColumn("fcl_art_code", F.coalesce("_target", "fcl_art_code"))
+        .withColumn("substituted", F.isnotnull("_target"))
+        .drop("_article", "_target")
+    )
 
 
 def article_check(in_catalog: Column) -> Column:
@@ -82,5 +84,5 @@ def validate(lines: DataFrame, mapping: DataFrame, codes: DataFrame) -> DataFram
 
 def _merged_lists(mapping: DataFrame, codes: DataFrame) -> DataFrame:
     mapped = mark_in_catalog(mapping, codes, F.col("target"), "_known", spread_by=["article"])
-    unmapped = codes.selectExpr("code AS article", "true AS _known").join(mapping, "article", "anti")
-    return mapped.unionByName(unmapped, allowMissingColumns=True)
+    listed = codes.selectExpr("code AS article", "true AS _known")
+    return mapped.unionByName(listed.join(mapping, "article", "anti"), allowMissingColumns=True)

@@ -95,8 +95,6 @@ def digest(issues: DataFrame) -> DataFrame:
     written. ``group_no`` numbers the entries by their first line. ``detail`` lists the first few
     of an entry's ``n_values`` distinct values. For unknown codes it lists the serial of every
     line instead, but only if the lines are so few that they will be looked up one by one.
-
-    ``issues`` is read several times, so pass a stored or materialized table.
     """
     entry = ["batch_id", "issue", "subject"]
     per_line = F.col("issue") == "review"
@@ -105,8 +103,9 @@ def digest(issues: DataFrame) -> DataFrame:
         "issue",
         F.coalesce("mission_prefix", "article_code").alias("subject"),
         F.when(~is_blank("detail"), F.col("detail")).alias("value"),
-        F.when(per_line, F.col("line_id")),
+        F.when(per_line, F.col("line_id")).alias("own_line"),
     ).agg(F.count("*").alias("n_rows"), F.min("line_id").alias("first_line"))
+    values = materialize(values.drop("own_line"))
 
     entries = values.groupBy(*entry).agg(
         F.sum("n_rows").alias("n_rows"),
@@ -145,10 +144,11 @@ def attention_list(kits: DataFrame, issues: DataFrame) -> DataFrame:
     items = materialize(kit_items.unionByName(entries))
 
     priority = F.array_position(F.lit(list(SECTIONS)), F.col("section"))
+    by_priority = Window.partitionBy("batch_id").orderBy(priority)
     sections = (
         items.groupBy("batch_id", "section")
         .agg(F.sum("n_rows").alias("section_rows"), F.count("*").alias("section_items"))
-        .withColumn("section_no", F.row_number().over(Window.partitionBy("batch_id").orderBy(priority)))
+        .withColumn("section_no", F.row_number().over(by_priority))
     )
     return lookup(items, sections, ["batch_id", "section"], "inner", ["item_no"]).select(
         "batch_id", "section_no", "item_no", "section", "subject", "n_rows", "detail",

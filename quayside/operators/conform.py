@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quayside.functions.text import is_blank, marker_as_null, quoted
 from quayside.layout import CELLS, LINE_KEY, require_columns
@@ -26,4 +25,4 @@ def conform(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 
 def has_data() -> Column:
     """Whether any cell of a conformed line is not blank. The first nearly always settles it."""
-    return ~is_blank(CELLS[0]) | ~is_blank(F.expr(f"concat_ws('', {', '.join(CELLS[1:])})"))
+    return ~is_blank(CELLS[0]) | ~is_blank(f"concat_ws('', {', '.join(CELLS[1:])})")

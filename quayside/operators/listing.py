@@ -69,7 +69,9 @@ def latest_downloads(listing: DataFrame) -> DataFrame:
     return (
         tagged.groupBy("feed")
         .agg(F.max(candidate).alias("last"), F.count(candidate).alias("n_tagged"))
-        .select("feed", "last.entry_id", "last.folder", "last.file_name", "last.date_tag", "n_tagged")
+        .select(
+            "feed", "last.entry_id", "last.folder", "last.file_name", "last.date_tag", "n_tagged"
+        )
     )
 
 

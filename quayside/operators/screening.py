@@ -20,7 +20,7 @@ NOT_DEPLOYED = "NOT DEPLOYED"
 DISPOSITIONS = ("imported", "kit_deployed", "kit_not_deployed", "not_deployed", "other")
 
 
-def article_family(code: Column | str = "fcl_art_code") -> Column:
+def article_family(code: str = "fcl_art_code") -> Column:
     """The first four characters of an article code; '' for null."""
     return or_empty(F.substring(strip(code), 1, 4))
 
@@ -30,7 +30,7 @@ def is_kit(stripped_code: Column | str) -> Column:
     return F.substring(stripped_code, 1, 1).isin("K", "k")
 
 
-def mission_prefix(mission_code: Column | str = "pct_cli_code_liv") -> Column:
+def mission_prefix(mission_code: str = "pct_cli_code_liv") -> Column:
     """The first two characters of a mission code, upper-cased, which stand for its country."""
     return F.upper(F.substring(strip(mission_code), 1, 2))
 

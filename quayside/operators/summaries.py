@@ -54,7 +54,8 @@ def quality_counts(validated: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     flagged = with_asset_key(flag_missing_location(flag_review(validated), prefixes))
     per_asset = flagged.groupBy("batch_id", *ASSET_KEY).agg(
-        *_line_counts(), F.expr("count_if(NOT is_review AND NOT is_missing_location) AS n_unflagged")
+        *_line_counts(),
+        F.expr("count_if(NOT is_review AND NOT is_missing_location) AS n_unflagged"),
     )
     repeated = "n_exported > 1 AND article_key <> ''"
     totals = ("n_exported", "n_substituted", "n_review", "n_missing_location")

@@ -29,32 +29,30 @@ IMPORT_HEADERS = {
 FIELD_LIMITS = {"model": 50}
 
 
-def project_code(mission_code: Column | str = "pct_cli_code_liv") -> Column:
+def project_code(mission_code: str = "pct_cli_code_liv") -> Column:
     """The first five characters of a mission code: its country and project number."""
     return F.substring(strip(mission_code), 1, 5)
 
 
-def decimal_point(price: Column | str = "prix_vente_unit") -> Column:
+def decimal_point(price: str = "prix_vente_unit") -> Column:
     """The price with dots for commas. It stays text, so an odd price is passed on, not lost."""
     return or_empty(F.replace(strip(price), F.lit(","), F.lit(".")))
 
 
-def shipment_comment(
-    ship_date: Column | str = "sdt_dt_enlev", kit: Column | str = "code_kit"
-) -> Column:
+def shipment_comment(ship_date: str = "sdt_dt_enlev", kit: str = "code_kit") -> Column:
     """When the item left the warehouse and, on a second line, in which kit."""
     packed = F.concat(F.lit("\nwithin Kit "), non_blank(kit))
     return sentence("Shipped from BDO on ", strip(ship_date), packed)
 
 
-def warranty_label(months: Column | str = "garantie") -> Column:
+def warranty_label(months: str = "garantie") -> Column:
     return or_empty(F.concat(non_blank(months), F.lit(" months")))
 
 
 def limit_fields(rows: DataFrame, limits: Mapping[str, int] = FIELD_LIMITS) -> DataFrame:
     """Cut those of the limited columns that exist to their length; null becomes ''."""
-    present = limits.keys() & rows.columns
-    return rows.withColumns({name: F.substring(or_empty(name), 1, limits[name]) for name in present})
+    names = limits.keys() & rows.columns
+    return rows.withColumns({name: F.substring(or_empty(name), 1, limits[name]) for name in names})
 
 
 def to_template(

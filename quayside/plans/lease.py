@@ -1,8 +1,9 @@
 """A lease in shared storage that keeps two runs from working on the same output at once."""
 
 import time
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -18,26 +19,24 @@ class RunInProgressError(RuntimeError):
 def exclusive(
     spark: SparkSession, folder: str, valid_for: timedelta = timedelta(hours=12)
 ) -> Iterator[Callable[[], None]]:
-    """Hold the folder's lease for the block, which gets a check that it is still the holder.
+    """Hold the folder's lease for the block, which gets a function to renew it.
 
-    Leases are numbered files, and of two runs that want the same number only one can create it.
-    A run that died never marks its lease as ended, so a lease also lapses after ``valid_for``.
+    A run first leaves its claim and then looks for others, so of two runs at least one sees the
+    other and stands back. That needs no atomic operation and works on object stores too. A claim
+    is named after the time at which it lapses, so that of a run that died is ignored in the end.
     """
-    files = FileSystem(spark, folder)
-    taken = files.names(f"{folder}/taken")
-    if taken and not files.exists(f"{folder}/ended/{taken[-1]}"):
-        age = time.time() - files.modified_at(f"{folder}/taken/{taken[-1]}")
-        if age < valid_for.total_seconds():
-            raise RunInProgressError(f"another run has held {folder} for {age:.0f} seconds")
-    number = f"{int(taken[-1]) + 1 if taken else 1:08d}"
-    if not files.claim(f"{folder}/taken/{number}"):
-        raise RunInProgressError(f"another run has just taken {folder}")
-
-    def ensure_held() -> None:
-        if files.names(f"{folder}/taken")[-1] != number:
-            raise RunInProgressError(f"the lease on {folder} lapsed and was taken over")
-
-    try:
-        yield ensure_held
-    finally:
-        files.claim(f"{folder}/ended/{number}")
+    files, holder = FileSystem(spark, folder), uuid.uuid4().hex
+    deadlines: list[int] = []
+    with ExitStack() as claims:
+
+        def renew() -> None:
+            deadlines.append(time.time_ns() + int(valid_for.total_seconds() * 1e9))
+            claims.callback(files.make_temporary_folder(f"{folder}/{deadlines[-1]}-{holder}"))
+            if time.time_ns() >= min(deadlines[-2:]):
+                raise TimeoutError(f"the lease on {folder} lapsed; another run may have taken it")
+
+        renew()
+        for deadline, claimant in (name.split("-") for name in files.names(folder)):
+            if claimant != holder and int(deadline) > time.time_ns():
+                raise RunInProgressError(f"another run holds {folder}")
+        yield renew

@@ -109,9 +109,9 @@ class WeeklyRun:
     def run(self, only: str | None = None) -> None:
         """Run all steps in order, or one. Raises ``RunInProgressError`` if another run is busy."""
         steps = _chosen_steps(only)
-        with exclusive(self.spark, f"{self.week_folder}/_lease") as ensure_held:
+        with exclusive(self.spark, f"{self.week_folder}/_lease") as renew_lease:
             for step in steps:
-                ensure_held()
+                renew_lease()
                 self.step = step
                 log.info("Running step %s in %s", step, self.week_folder)
                 getattr(self, step)()
@@ -167,7 +167,7 @@ class WeeklyRun:
 
     def ingest(self) -> None:
         """Read the fetched extracts into lines."""
-        feeds, downloads = self._feeds("fetch"), self.store("fetch").read("downloads")
+        feeds, downloads = self._feeds("fetch"), self.store("fetch").read("taken_in")
         files = _ready(feeds).where("date_tag IS NOT NULL").join(downloads, "path")
         failure = (
             F.when(F.isnull("date_tag"), "the name of the extract has no date tag")

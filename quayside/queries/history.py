@@ -27,7 +27,8 @@ def asset_register_load(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Load the history into a stored register, merge the last seven days in, and give it back."""
-    lines, store = _current(spark, data_dir, settings).located, Store(spark, output_folder(spark, output))
+    lines = _current(spark, data_dir, settings).located
+    store = Store(spark, output_folder(spark, output))
     recent = utc_date("landed_at") > today - timedelta(days=7)
     load_register(lines.where(~recent), store)
     load_register(lines.where(recent), store)

@@ -39,7 +39,7 @@ def screen_shipments(
 def validate_articles(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Translate the accepted lines' codes, check them against the catalog, and set the rest aside."""
+    """Translate the accepted lines' codes, look them up in the catalog, and set the rest aside."""
     archive, store = Archive(spark, data_dir), _batch_store(spark, output)
     lines = conform(archive.tables.discover("shipment_lines"), SCREENING_CELLS)
     run_validation(
@@ -53,7 +53,9 @@ def validate_articles(
     )
 
 
-def check_import_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_import_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Locate each accepted line, flag what is wrong with it, and grade it by its worst flag."""
     return Archive(spark, data_dir, settings).checked.select(
         "line_id", "batch_id", "article_key", "serial_key", "location", "is_review",
@@ -117,7 +119,9 @@ def review_workbook_export(
         "excluded": excluded(archive.screened),
     }
     deliver_workbooks(store, archive.lines.select("batch_id").distinct(), stages)
-    lists = (store.read(f"{name}_workbooks").selectExpr(f"'{name}' AS stage", "*") for name in stages)
+    lists = (
+        store.read(f"{name}_workbooks").selectExpr(f"'{name}' AS stage", "*") for name in stages
+    )
     return reduce(DataFrame.unionByName, lists).drop("sheet", "path")
 
 
@@ -132,7 +136,9 @@ def replace_redelivered_batches(
     return table.state()
 
 
-def resume_from_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def resume_from_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Import from the last saves of edited workbooks, trusting their keep decisions."""
     archive, store = Archive(spark, data_dir), workbook_store(spark, output_folder(spark, output))
     resume_import(archive.tables.read("review_workbooks"), archive.lookups, store)

@@ -26,8 +26,8 @@ def erp_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every master-data pull for bad pages and missing records; pick the one in force."""
     audit = Pulls(_pages(spark, data_dir)).audit()
     return audit.select(
-        *PULL, "n_pages", "n_bad_pages", "n_records", "n_distinct_ids", "expected_records", "status",
-        "is_current",
+        *PULL, "n_pages", "n_bad_pages", "n_records", "n_distinct_ids", "expected_records",
+        "status", "is_current",
     )
 
 
@@ -46,7 +46,9 @@ def refresh_location_tables(
     """Rebuild the tables of all, transit-in and deployed locations, and give them stacked."""
     store = Store(spark, output_folder(spark, output))
     master_data.refresh_locations(_pages(spark, data_dir), Archive(spark, data_dir).allowed, store)
-    sheets = (store.read(name).withColumn("sheet", F.lit(name)) for name in master_data.LOCATION_TABLES)
+    sheets = (
+        store.read(name).withColumn("sheet", F.lit(name)) for name in master_data.LOCATION_TABLES
+    )
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sheets).select(
         "sheet", "company_id", "position", "location_id", "location_path", "location_type",
         "mission_code",
@@ -117,14 +119,20 @@ def location_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return missions.location_tree(Tables(spark, data_dir).read("stock_locations"))
 
 
-def mission_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def mission_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show by mission prefix which missing list entries cost the most lines."""
     archive = Archive(spark, data_dir)
     locations = archive.tables.read("stock_locations")
-    return missions.prefix_coverage(archive.lines, archive.allowed, archive.prefixes, locations, settings)
+    return missions.prefix_coverage(
+        archive.lines, archive.allowed, archive.prefixes, locations, settings
+    )
 
 
-def substitution_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def substitution_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show the substitutions in force: overridden entries, unknown targets and their use."""
     archive = Archive(spark, data_dir, settings)
     entries = archive.tables.read("article_substitutions")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.distributed.ordering import number_rows
-from quayside.distributed.scratch import materialize, together
+from quayside.distributed.scratch import materialize
 from quayside.operators import attention, checks, summaries
 from quayside.operators.deliveries import lines_of
 from quayside.operators.notices import batch_reports, notice_lines
@@ -77,7 +77,7 @@ def disposition_breakdown(
 
 def kit_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the kits that reached a deployed mission and must be broken into assets by hand."""
-    kits = attention.kit_lines(Archive(spark, data_dir, settings).screened)
+    kits = materialize(attention.kit_lines(Archive(spark, data_dir, settings).screened))
     return attention.number_kits(kits).select(
         "line_id", "batch_id", "item_no", "article_code", "mission_code", "quantity", "message"
     )
@@ -113,7 +113,9 @@ def missing_location_digest(
     )
 
 
-def duplicate_digest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_digest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Condense each batch's duplicate lines to one entry per article code, with its serials."""
     flagged = checks.flag_duplicates(Archive(spark, data_dir, settings).translated)
     return _digest(flagged, "duplicate").selectExpr(
@@ -125,10 +127,8 @@ def duplicate_digest(spark: SparkSession, data_dir: str, settings: Settings = DE
 def attention_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build each batch's numbered to-do list: kits, unknown codes, locations, duplicates."""
     archive = Archive(spark, data_dir, settings)
-    kits, issues = attention.kit_lines(archive.screened), attention.issue_lines(archive.checked)
-    return attention.attention_list(
-        *together(spark, lambda: materialize(kits), lambda: materialize(issues))
-    )
+    kits = materialize(attention.kit_lines(archive.screened))
+    return attention.attention_list(kits, attention.issue_lines(archive.checked))
 
 
 def import_column_profile(
@@ -139,7 +139,7 @@ def import_column_profile(
 
 
 def _digest(flagged: DataFrame, issue: str) -> DataFrame:
-    return attention.digest(materialize(attention.issue_lines(flagged, [issue])))
+    return attention.digest(attention.issue_lines(flagged, [issue]))
 
 
 def _summarise(spark: SparkSession, data_dir: str, output: str, settings: Settings) -> Store:

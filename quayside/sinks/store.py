@@ -82,7 +82,10 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table that are in force."""
-        writes = self.writes(table)
+        return self.merge(table, self.writes(table))
+
+    def merge(self, table: str, writes: dict[str, dict]) -> DataFrame:
+        """The rows of these versions that no newer one among them replaces."""
         rows = self.scan(table, writes)
         if len(writes) > 1:
             newest = next(iter(writes.values()))
@@ -165,6 +168,12 @@ class Draft:
         """What this version has written to a table, from its files."""
         return self.store.scan(table, {self.version: self.tables[table]}).drop("version")
 
+    def preview(self, table: str) -> DataFrame:
+        """A table that this version appends to or upserts, as it will be once published."""
+        own = self.tables[table]
+        earlier = {} if own.get("whole") else self.store.writes(table)
+        return self.store.merge(table, {self.version: own, **earlier})
+
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._write(table, rows, whole=True)
@@ -190,10 +199,14 @@ class Draft:
         named = batches.withColumn("written_in", F.lit(self.version))
         self.upsert(BATCHES, named, self.store.batch_key)
 
-    def write_lines(self, table: str, lines: DataFrame) -> None:
-        """Write lines of the batches named in :meth:`replace_batches` into the store's folders."""
+    def write_lines(self, table: str, lines: DataFrame, in_place: bool = False) -> None:
+        """Write lines of the batches named in :meth:`replace_batches` into the store's folders.
+
+        Args:
+            in_place: The lines of each folder lie together already and need no shuffle.
+        """
         levels = self.store.partition_by
-        if levels:
+        if levels and not in_place:
             # Rebalancing gathers a folder's rows, yet splits a folder too large for one task.
             lines = lines.hint("rebalance", *levels)
         self.write_details(table, lines, levels=levels)

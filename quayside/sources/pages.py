@@ -55,31 +55,32 @@ class Pulls:
 
     All decisions are taken on one narrow row of facts per page. Only then are the records of
     the chosen pages unpacked.
+
+    Args:
+        model: The model whose records are wanted. Without one, all pulls can be audited.
     """
 
     def __init__(self, pages: DataFrame, model: str | None = None):
         self._pages = pages.where(F.col("model") == model) if model else pages
-        self._fields = RECORD_FIELDS[model] if model else {}
+        self._model = model
 
     @cached_property
     def _page_facts(self) -> DataFrame:
         """The pages that count: of several at one offset, the last to land."""
-        document = F.col("document")
-        records = F.when(member(document, "error").isNull(), _records(document, []))
-        parsed = fan_out(self._pages).withColumn("document", parsed_once(parse_object("body")))
-        facts = parsed.select(
-            *PULL,
-            "page_offset",
-            "page_id",
-            F.array_size(records).cast("long").alias("n_records"),
-            as_integer(member(document, "result.length")).alias("length"),
-        )
+        facts = {
+            "n_records": F.array_size("records").cast("long"),
+            "length": as_integer(member("document", "result.length")),
+        }
+        if not self._model:
+            facts["ids"] = F.array_distinct(F.transform("records.id", as_integer))
+        records = F.when(member("document", "error").isNull(), _records("document", []))
         return materialize(
-            facts.groupBy(*PULL, "page_offset").agg(
-                F.max("page_id").alias("page_id"),
-                F.max_by("n_records", "page_id").alias("n_records"),
-                F.max_by("length", "page_id").alias("length"),
-            )
+            fan_out(self._pages)
+            .withColumn("document", parsed_once(parse_object("body")))
+            .withColumn("records", records)
+            .withColumns(facts)
+            .groupBy(*PULL, "page_offset")
+            .agg(*(F.max_by(name, "page_id").alias(name) for name in ["page_id", *facts]))
         )
 
     @cached_property
@@ -109,9 +110,9 @@ class Pulls:
 
     def audit(self) -> DataFrame:
         """The statuses, with each pull's number of distinct record ids."""
-        sound = self._page_facts.where("n_records > 0").select(*PULL, "page_id")
-        ids = self._unpack(sound).groupBy(*PULL).agg(F.count_distinct("id").alias("n_distinct_ids"))
-        return self.statuses.join(ids, list(PULL), "left").fillna({"n_distinct_ids": 0})
+        ids = self._page_facts.selectExpr(*PULL, "explode(ids) AS id")
+        counted = ids.groupBy(*PULL).agg(F.count_distinct("id").alias("n_distinct_ids"))
+        return self.statuses.join(counted, list(PULL), "left").fillna({"n_distinct_ids": 0})
 
     def unusable_newest(self) -> DataFrame:
         """The newest pulls that failed or are short, with the older pull that stays in force."""
@@ -125,26 +126,23 @@ class Pulls:
 
     def records(self, pulls: DataFrame) -> DataFrame:
         """The records of these pulls: the pull's columns, ``position``, ``id`` and the fields."""
+        fields = RECORD_FIELDS[self._model]
         pages = running_total(self._page_facts, PULL, ["page_offset"], "n_records", "n_so_far")
-        chosen = lookup(pages, pulls, PULL, "inner", ["page_id"]).select(
-            *pulls.columns, "page_id", F.expr("n_so_far - n_records AS n_before")
+        chosen = lookup(pages, pulls, PULL, "inner", ["page_id"]).selectExpr(
+            *pulls.columns, "page_id", "n_so_far - n_records AS n_before"
         )
-        return self._unpack(chosen).select(
-            *pulls.columns, F.expr("n_before + index + 1 AS position"), "id", *self._fields.values()
-        )
-
-    def _unpack(self, chosen: DataFrame) -> DataFrame:
-        bodies = fan_out(self._pages.select("page_id", "body")).join(chosen, "page_id")
-        records = _records(parse_object("body"), list(self._fields))
-        return bodies.select("*", F.posexplode(records).alias("index", "record")).select(
-            *chosen.columns,
-            "index",
+        # With its true size known, a short list of pages is joined without shuffling the bodies.
+        bodies = fan_out(self._pages.select("page_id", "body").join(materialize(chosen), "page_id"))
+        records = F.posexplode(_records(parse_object("body"), list(fields)))
+        return bodies.select("*", records.alias("index", "record")).select(
+            *pulls.columns,
+            F.expr("n_before + index + 1 AS position"),
             as_integer("record.id").alias("id"),
-            *(as_string(f"record.{field}").alias(name) for field, name in self._fields.items()),
+            *(as_string(f"record.{field}").alias(name) for field, name in fields.items()),
         )
 
 
-def _records(document: Column, fields: list[str]) -> Column:
+def _records(document: Column | str, fields: list[str]) -> Column:
     """A page's array of records with these fields and ``id``; null if it has no such array."""
     layout = ", ".join(f"{field}: variant" for field in ["id", *fields])
     return member(document, "result.records", f"array<struct<{layout}>>")

@@ -90,68 +90,41 @@ def start_batch_quality(
 ) -> StreamingQuery:
     """Keep ``quality``: each batch's line and flag counts while its lines are still arriving.
 
-    State is kept per batch and per asset of a batch. An asset's tally tells whether this
-    micro-batch made it unique or brought its twin, which is all that is needed to correct the
-    batch's clean and duplicate counts. Earlier lines are never read again.
+    Lines are tallied per batch and per asset of a batch. Only the tallies of batches and of
+    repeated assets leave the state store. The latter turn lines that were counted as clean into
+    duplicates when their twin arrives, so earlier lines are never read again.
     """
     validated = validate(screened, lookups.substitutions, lookups.catalog_codes)
     flagged = with_asset_key(flag_missing_location(flag_review(validated), lookups.prefixes))
-    lines = flagged.withColumns(
-        {
-            "imported": is_accepted(),
-            "unflagged": F.expr("NOT is_review AND NOT is_missing_location"),
-            # Constant within a micro-batch, and the same again if Spark repeats it.
-            "arrival": F.unix_millis(F.current_timestamp()).cast("decimal(18,0)"),
-        }
-    )
     # Every line counts towards its batch, whose tally has no asset, and perhaps to its asset.
-    tally_keys = (
+    assets = F.expr(
         "explode(IF(imported AND article_key <> '',"
         " array(NULL, struct(article_key, serial_key)), array(NULL)))"
     )
     tallies = (
-        lines.withColumn("asset", F.expr(tally_keys))
+        flagged.withColumn("imported", is_accepted())
+        .withColumn("asset", assets)
         .groupBy("batch_id", "asset")
         .agg(
             F.count("*").alias("n_lines"),
             F.count_if("imported").alias("n_imported"),
             F.expr("count_if(imported AND is_review) AS n_review"),
             F.expr("count_if(imported AND is_missing_location) AS n_missing_location"),
-            F.expr("count_if(imported AND article_key = '') AS n_keyless"),
-            F.expr("count_if(imported AND article_key = '' AND unflagged) AS n_keyless_clean"),
-            F.min_by("unflagged", "arrival").alias("first_unflagged"),
-            F.min("arrival").alias("first_arrival"),
-            F.max("arrival").alias("now"),
-            F.sum("arrival").alias("all_arrivals"),
+            F.expr("count_if(imported AND NOT (is_review OR is_missing_location)) AS n_unflagged"),
         )
+        .where("asset IS NULL OR n_lines > 1")
     )
     return start_stream(tallies, store, _update_quality, every)
 
 
 def _update_quality(draft: Draft, changed: DataFrame) -> None:
-    # A changed asset was unique until now if its first line came earlier and all others came now.
-    was_unique = "first_arrival < now AND all_arrivals = first_arrival + (n_lines - 1) * now"
-    gain = f"IF(asset IS NULL, 0, int(n_lines = 1) - int({was_unique}))"
-    totals = (
-        "n_lines", "n_imported", "n_review", "n_missing_location", "n_keyless", "n_keyless_clean",
-    )
-    batches = changed.groupBy("batch_id").agg(
-        *(F.expr(f"max({name}) FILTER (WHERE asset IS NULL) AS {name}") for name in totals),
-        F.expr(f"sum({gain}) AS n_unique"),
-        F.expr(f"sum({gain} * int(first_unflagged)) AS n_unique_clean"),
-    )
-    if draft.store.has_table("quality"):
-        running = ("n_unique", "n_unique_clean")
-        before = draft.store.read("quality").select("batch_id", F.struct(*running).alias("before"))
-        batches = (
-            batches.join(before, "batch_id", "left")
-            .withColumns({name: F.expr(f"{name} + coalesce(before.{name}, 0)") for name in running})
-            .drop("before")
-        )
-    quality = batches.withColumns(
-        {
-            "n_duplicate": F.expr("n_imported - n_keyless - n_unique"),
-            "n_clean": F.expr("n_keyless_clean + n_unique_clean"),
-        }
+    draft.upsert("tallies", changed, ["batch_id", "asset"])
+    touched = draft.read("tallies").where("asset IS NULL").select("batch_id")
+    tallies = lookup(draft.preview("tallies"), touched, ["batch_id"], "left_semi", ["asset"])
+    totals = ("n_lines", "n_imported", "n_review", "n_missing_location")
+    quality = tallies.groupBy("batch_id").agg(
+        *(F.expr(f"sum(IF(asset IS NULL, {name}, 0)) AS {name}") for name in totals),
+        F.expr("sum(IF(asset IS NULL, 0, n_lines)) AS n_duplicate"),
+        F.expr("sum(IF(asset IS NULL, n_unflagged, -n_unflagged)) AS n_clean"),
     )
     draft.upsert("quality", quality, ["batch_id"])

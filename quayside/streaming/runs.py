@@ -97,11 +97,8 @@ def start_turnaround(
 
     def write(draft: Draft, landed: DataFrame) -> None:
         draft.append("events", landed)
-        known = draft.read("events")
-        if store.has_table("events"):
-            touched = known.select(*DELIVERY_KEY).distinct()
-            earlier = lookup(store.read("events"), touched, DELIVERY_KEY, "left_semi", ["entry_id"])
-            known = known.unionByName(earlier)
+        touched = draft.read("events").select(*DELIVERY_KEY).distinct()
+        known = lookup(draft.preview("events"), touched, DELIVERY_KEY, "left_semi", ["entry_id"])
         draft.upsert("runs", time_runs(known), ["entry_id"])
 
     return start_stream(events, store, write, every)

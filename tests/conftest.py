@@ -7,6 +7,12 @@ from quayside.distributed.scratch import CHECKPOINT_SETTING
 from quayside.session import build_session
 from tests.support.awkward import write_awkward_tables
 
+# The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g"
+    " -XX:+UseSerialGC -Xmn1g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -51,3 +58,14 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module", params=["ordinary", "awkward"])
+def source(request, sources):
+    """A session and a data folder, once of each kind."""
+    return sources[request.param]
+
+
+@pytest.fixture(scope="session")
+def sources(spark, data_dir, harsh_spark, awkward_dir):
+    return {"ordinary": (spark, data_dir), "awkward": (harsh_spark, awkward_dir)}

@@ -20,22 +20,28 @@ CODES = [
     "LOOP1", "LOOP2", "SELF", *(f"HOP{n}" for n in range(12)),
 ]
 SERIALS = ["007", "7", "0-7", "ab1", " AB1", "A.B/1", "é 1", "É1", "000", "S'1", "a, b", "K1", "K2"]
+INVOICES = ["001", "1", " 001", "a1", "A1"]
+CUSTOMERS = [" ES001MES", "es001mes", "FR1", None]
 MISSIONS = [
     "cf160MES", " CF161MES", "NG110MES", "NA100MES", "XX100MES", "C", "ZI1", "ss120mes",
     *(f"SS12{n}MES" for n in range(7)),
 ]
-PRICES = ["10,00", "10.5", " 100 ", "1", "0", "0,01", "1.234,56", "999999999,99", "1234567890", "9,999"]
+PRICES = [
+    "10,00", "10.5", " 100 ", "1", "0", "0,01", "1.234,56", "999999999,99", "1234567890", "9,999",
+]
 DATES = [
-    "31/01/2026", "29/02/2024", "31/02/2026", "07/01/2026", " 28/12/2026 ", "03/01/2027", "1/2/2026",
-    "01/01/1899", "07/04/2026", "18/06/2026\n",
+    "31/01/2026", "29/02/2024", "31/02/2026", "07/01/2026", " 28/12/2026 ", "03/01/2027",
+    "1/2/2026", "01/01/1899", "07/04/2026", "18/06/2026\n",
 ]
-WORDS = "pump valve étanche 12V kit tank blue steel 90 l min solar lamp wide big top low cap".split()
+WORDS = "pump valve étanche 12V kit tank blue steel 90 l min solar lamp wide".split()
 TAGS = ["270104", "270105", "261228", "261214", "261340", "690101", "270111", "20270104", "latest"]
 PATHS = [
-    "Org/CAR/CF101-Bangui-Coordination/VL_Transit_IN", "Org/CAR/CF102-Bria-Coordination/VL_Transit_IN",
-    " Org/NGA/ng111-Abuja coordination/VL_Transit_IN​ ", "Org/NGA/NG111 coordination/VL_Transit_IN",
+    "Org/CAR/CF101-Bangui-Coordination/VL_Transit_IN",
+    "Org/CAR/CF102-Bria-Coordination/VL_Transit_IN",
+    " Org/NGA/ng111-Abuja coordination/VL_Transit_IN\u200b ",
+    "Org/NGA/NG111 coordination/VL_Transit_IN",
     "Org/CAR/cf101-Bangui-Coordination", "Org//SS150-Field/VL_Transit_IN", "VL_Transit_IN", "Org/",
-    "Org/x/ABC1/NA12/CF3", "Org//VL_Transit_IN", "Coordination", "Org", "org/CAR ", "​", "///",
+    "Org/x/ABC1/NA12/CF3", "Org//VL_Transit_IN", "Coordination", "Org", "org/CAR ", "\u200b", "///",
 ]
 START = datetime(2026, 12, 27, 12, tzinfo=UTC)
 
@@ -65,8 +71,8 @@ class Draws(random.Random):
             "art_des1": self.description(),
             "pcl_no_serie_lot": self.mostly(f"U{self.randrange(400)}", SERIALS + BLANKS, 0.3),
             "pct_ref_cmde1": self.choice(["PO;1", 'say "x"', "a\\b", "_x0041_", "<&>", *BLANKS]),
-            "fct_no_facture": self.choice(["001", "1", " 001", "a1", "A1", f"{self.random()}", None]),
-            "fct_cli_code_fac": self.mostly("ES001MES", [" ES001MES", "es001mes", "FR1", None], 0.8),
+            "fct_no_facture": self.choice([*INVOICES, f"{self.random()}", None]),
+            "fct_cli_code_fac": self.mostly("ES001MES", CUSTOMERS, 0.8),
             "pct_cli_code_liv": self.mostly("CF160MES", MISSIONS + BLANKS[:4], 0.4),
             "prix_vente_unit": self.choice(PRICES + BLANKS[:3]),
             "qte": self.choice(["1", " 3 ", "9999", "10000", "0", "1,0", *BLANKS[:5]]),
@@ -111,7 +117,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
              draw.choice(["local", None]), draw.choice(["Power", "power ", "Water", *BLANKS[:5]]))
             for _ in range(30)
         ],
-        article_substitutions=[(row_no, *pair) for row_no, pair in zip(draw.ids(len(pairs)), pairs)],
+        article_substitutions=[(n, *pair) for n, pair in zip(draw.ids(len(pairs)), pairs)],
         stock_locations=[(n, None, draw.choice(PATHS + BLANKS), None) for n in draw.ids(60)],
         location_list=[(n, draw.choice(PATHS[:5] + PATHS[6:] + BLANKS)) for n in draw.ids(30)],
         mission_allowlist=list(enumerate(allowlist)),
@@ -120,8 +126,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
 
 def _lines(draw: Draws) -> list[dict]:
     pool = [draw.cells() for _ in range(900)]
+    batches = [*range(2, 13), 99]
     lines = [
-        {"line_id": line_id, "batch_id": draw.mostly(1, [*range(2, 13), 99], 0.35), **draw.choice(pool)}
+        {"line_id": line_id, "batch_id": draw.mostly(1, batches, 0.35), **draw.choice(pool)}
         for line_id in draw.ids(1500)
     ]
     return [
@@ -132,13 +139,15 @@ def _lines(draw: Draws) -> list[dict]:
 
 
 def _inbox(draw: Draws) -> list[tuple]:
+    tails = [b"", b"\r\n\n", b"X1;short", b" \n", b";" * 30 + b"\nX2\n", b';;""\r\n']
+
     def content() -> bytes:
         lines = [
             {cell: text and text.replace("😀", "ÿ") for cell, text in draw.cells().items()}
             for _ in range(draw.choice([0, 1, 1, 3, 25]))
         ]
         columns = draw.some_cells() + draw.choice([[], ["weight"], ["qte", "a;b", "weight"]])
-        tail = draw.choice([b"", b"\r\n\n", b"X1;short", b" \n", b";" * 30 + b"\nX2\n", b';;""\r\n'])
+        tail = draw.choice(tails)
         return draw.mostly(extract(lines, columns) + tail, [b"", b"\r\n", b"junk"], 0.9)
 
     feeds = (f"F{draw.randrange(40)}" for _ in range(70))
@@ -154,19 +163,21 @@ def _workbooks(draw: Draws) -> list[tuple]:
     ]
 
     def content() -> bytes:
-        lines = [{**draw.cells(), "keep": draw.mostly(None, reasons)} for _ in range(draw.randrange(20))]
+        n_lines = draw.randrange(20)
+        lines = [{**draw.cells(), "keep": draw.mostly(None, reasons)} for _ in range(n_lines)]
         whole = screened_workbook(lines, draw.some_cells())
         return draw.mostly(whole, [whole[:-40], b""], 0.85)
 
     return [
-        (workbook_id, draw.choice("AB"), f"A4_X_{draw.choice(TAGS)}.xlsx", draw.instant(), content())
-        for workbook_id in draw.ids(24)
+        (n, draw.choice("AB"), f"A4_X_{draw.choice(TAGS)}.xlsx", draw.instant(), content())
+        for n in draw.ids(24)
     ]
 
 
 def _manifests(draw: Draws) -> list[tuple]:
     def issue_line():
-        code, value = draw.choice(["A", "a", "", "O'NEIL"]), draw.choice(["1", " 1", " ", "", "S'1"])
+        code = draw.choice(["A", "a", "", "O'NEIL"])
+        value = draw.choice(["1", " 1", " ", "", "S'1"])
         gap = draw.choice([" - ", "\n", " prefix 'NG' or "])
         return draw.choice([
             f"See Article Code '{code}' (Serial '{value}') now", "other wording", 5, None,
@@ -175,11 +186,13 @@ def _manifests(draw: Draws) -> list[tuple]:
 
     def body() -> str:
         outcome = draw.mostly("completed", list(REQUIRED_KEYS))
-        values = {key: draw.choice([0, 0, 1, 3, -1, 2.0, "4", True, None]) for key in REQUIRED_KEYS[outcome]}
+        counts = [0, 0, 1, 3, -1, 2.0, "4", True, None]
+        values = {key: draw.choice(counts) for key in REQUIRED_KEYS[outcome]}
         values["outcome"] = draw.mostly(outcome, ["Empty_Extract", None, 1], 0.9)
         values["date_tag"] = draw.choice([*TAGS[:6], 270104, None])
         for key in ISSUE_KEYS.values():
-            values[key] = draw.mostly([issue_line() for _ in range(draw.randrange(9))], [None, "[]"], 0.8)
+            issues = [issue_line() for _ in range(draw.randrange(9))]
+            values[key] = draw.mostly(issues, [None, "[]"], 0.8)
         text = json.dumps({k: v for k, v in values.items() if draw.random() > 0.02}, indent=2)
         return draw.mostly(text, [text[:-2], f"{text} x", f"[{text}]", "", "null", "{}"], 0.85)
 
@@ -188,10 +201,12 @@ def _manifests(draw: Draws) -> list[tuple]:
 
 def _listing(draw: Draws) -> list[tuple]:
     shapes = [
-        "EXTRACTION_F_{}.csv", "EXTRACTION_F_{}.csv", "A1_EXTRACTION_F_{}.csv", "A2_EXTRACTION_F_{}.txt",
+        "EXTRACTION_F_{}.csv", "EXTRACTION_F_{}.csv",
+        "A1_EXTRACTION_F_{}.csv", "A2_EXTRACTION_F_{}.txt",
         *(f"{stage}_EXTRACTION_F_{{}}.xlsx" for stage in ("A3", "A4", "A5", "A5B", "A6", "A7")),
         *(f"A{stage}_META_EXTRACTION_F_{{}}.json" for stage in (3, 5, 6, 6)),
-        "A4_EXTRACTION_F_{}.csv", "A4_EXTRACTION_F_{} (1).xlsx", "{}.é_1", "articles.xlsx", "location.xlsx",
+        "A4_EXTRACTION_F_{}.csv", "A4_EXTRACTION_F_{} (1).xlsx", "{}.é_1",
+        "articles.xlsx", "location.xlsx",
     ]
     return [
         (
@@ -225,7 +240,8 @@ def _pages(draw: Draws) -> list[tuple]:
             "records": draw.mostly([record() for _ in range(draw.randrange(7))], [None, {}], 0.97),
         }
         text = json.dumps({"result": result})
-        return draw.mostly(text, [text[:-1], "<html>", json.dumps({"result": result, "error": None})], 0.93)
+        with_error = json.dumps({"result": result, "error": None})
+        return draw.mostly(text, [text[:-1], "<html>", with_error], 0.93)
 
     pages = [
         (company, model, pull_id, draw.choice([0, 200, 200, 400, 90_000]))

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import json
 import zipfile
+from datetime import UTC, datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -24,6 +26,33 @@ _ARROW_TYPES = {
 }
 
 
+BANGUI = "ORG/CAR/CF101-Bangui-Coordination/VL_Transit_IN"
+ABUJA = "ORG/NGA/NG111-Abuja coordination/VL_Transit_IN"
+
+# Lists under which missions CF, NG and SS are deployed, SS without a location.
+LISTS = {
+    "mission_allowlist": [(1, "CF"), (2, "NG"), (3, "SS")],
+    "article_catalog": [("ELAP001",), ("PGEN002",), ("KHID003",)],
+    "article_substitutions": [(1, "HIDE003", "KHID003")],
+    "location_list": [(1, BANGUI), (2, ABUJA)],
+}
+
+
+def january(day: int, hour: int = 0) -> datetime:
+    return datetime(2027, 1, day, hour, tzinfo=UTC)
+
+
+def delivery(batch_id: int, tag: str = "270104", feed: str = "N", day: int = 4) -> tuple:
+    """A row of ``extract_batches``, or the start of one of ``inbox_files``."""
+    return batch_id, feed, f"EXTRACTION_{feed}_{tag}.csv", january(day)
+
+
+def page(page_id: int, pull_id: int, records: list[dict], model="product", length=None) -> tuple:
+    """A row of ``erp_pages`` that holds a whole pull of company 1, unless ``length`` is greater."""
+    body = json.dumps({"result": {"length": length or len(records), "records": records}})
+    return page_id, 1, model, pull_id, 0, january(1), body
+
+
 def line(article="ELAP001", serial="S1", customer="ES001MES", mission="CF160MES", **cells) -> dict:
     """The cells of a line that is accepted and clean unless told otherwise."""
     named = {
@@ -62,6 +91,13 @@ def write_tables(folder: Path, **tables: list[dict | tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def extract(lines: list[dict], cells=CELLS) -> bytes:
     text = io.StringIO()
     writer = csv.writer(text, delimiter=";")
@@ -69,7 +105,9 @@ def extract(lines: list[dict], cells=CELLS) -> bytes:
     return text.getvalue().encode("latin-1")
 
 
-def package(sheet_data: str, shared: str | None = None, sheet_path="worksheets/sheet1.xml") -> bytes:
+def package(
+    sheet_data: str, shared: str | None = None, sheet_path: str = "worksheets/sheet1.xml"
+) -> bytes:
     """An XLSX file around hand-written rows, with a second sheet that must be ignored."""
 
     def links(*entries: tuple[str, str, str]) -> str:

@@ -29,9 +29,21 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in naive)))
 
 
+def values(table: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several."""
+    rows = sorted(rows_of(table.select(*columns)), key=lambda row: [(v is None, v) for v in row])
+    return rows if len(columns) > 1 else [value for [value] in rows]
+
+
+def local(path: str) -> Path:
+    """The file that a path in a stored table names."""
+    return Path(path.removeprefix("file:"))
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets, floats to nine digits."""
-    got, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (actual, expected))
+    got = Counter(tuple(map(_comparable, row)) for row in actual)
+    wanted = Counter(tuple(map(_comparable, row)) for row in expected)
     surplus, lacking = list(got - wanted), list(wanted - got)
     assert not surplus and not lacking, (
         f"{len(surplus)} unexpected, e.g. {sorted(surplus, key=str)[:3]}; "
