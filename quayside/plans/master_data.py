@@ -4,7 +4,6 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.analytics.catalog import catalog_changes, one_row_per_code
 from quayside.distributed.scratch import materialize, together

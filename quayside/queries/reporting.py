@@ -1,7 +1,6 @@
 """Summaries, digests and notices for the batches of the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.distributed.ordering import number_rows
 from quayside.distributed.scratch import materialize

@@ -13,7 +13,8 @@ from tests.support.compare import rows_of, run_statement, values
 
 
 def test_distinct_assets_are_within_three_percent(source):
-    exact = {row[:2]: row[2:] for row in run_statement("exact_distinct_assets", source[1]).fetchall()}
+    counted = run_statement("exact_distinct_assets", source[1]).fetchall()
+    exact = {row[:2]: row[2:] for row in counted}
     estimated = {row[:2]: row[2:] for row in rows_of(history.approx_distinct_assets(*source))}
     assert estimated.keys() == exact.keys()
     for key, (n_lines, n_assets) in exact.items():
@@ -55,4 +56,5 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, harsh_spark)
         checked = lines.selectExpr("line_id", "1L AS batch_id", "'clean' AS severity")
         return values(sample_for_review(checked, seed=seed), "line_id")
 
-    assert draw(harsh_spark, range(900)[::-1]) == draw(spark, range(900)) != draw(spark, range(900), 1)
+    ids = range(900)
+    assert draw(harsh_spark, reversed(ids)) == draw(spark, ids) != draw(spark, ids, seed=1)

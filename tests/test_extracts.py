@@ -28,8 +28,8 @@ FIELDS = [
 def tricky_file(seed: int) -> str:
     draw = random.Random(seed)
     records = (";".join(draw.choices(FIELDS, k=draw.randrange(1, 5))) for _ in range(25))
-    text = "\n\r\nA;B\n" + "".join(record + draw.choice(["\n", "\r\n", "\n\n"]) for record in records)
-    return text + draw.choice(["", "last", '"la\nst"'])
+    body = "".join(record + draw.choice(["\n", "\r\n", "\n\n"]) for record in records)
+    return "\n\r\nA;B\n" + body + draw.choice(["", "last", '"la\nst"'])
 
 
 def csv_records(text: str) -> list[list[str]]:
@@ -89,7 +89,8 @@ def test_ingest_from_a_landing_folder(spark, tmp_path, caplog):
     assert "Expected column MODEL is missing from 1 extract(s)" in caplog.text
 
     store = Store(spark, output)
-    assert values(store.read("quarantine"), "feed", "line_id", "record") == [("north", 2, "1;2;3;4")]
+    quarantine = store.read("quarantine")
+    assert values(quarantine, "feed", "line_id", "record") == [("north", 2, "1;2;3;4")]
     copies = dict(values(store.read("audit"), "verdict", "extract_path"))
     assert copies.keys() == {"cannot_screen", "no_header"} and copies["no_header"] is None
     assert csv_records(local(copies["cannot_screen"]).read_text(encoding="utf-8")) == [

@@ -15,7 +15,8 @@ from tests.support.compare import rows_of
 
 
 def apply(spark, inputs: list, *expressions, kind=pa.string()) -> list[tuple]:
-    return rows_of(spark.createDataFrame(pa.table({"x": pa.array(inputs, kind)})).select(*expressions))
+    table = spark.createDataFrame(pa.table({"x": pa.array(inputs, kind)}))
+    return rows_of(table.select(*expressions))
 
 
 CASES = {

@@ -120,7 +120,8 @@ def test_deliveries_may_come_twice_out_of_order_or_be_interrupted(spark, tmp_pat
 
 
 def test_the_register_does_not_depend_on_the_order_of_loads(spark, tmp_path):
-    lines = batch(1, [line(), line(None)]) + batch(2, [line(serial=" s1"), line(serial="S2"), line()])
+    lines = batch(1, [line(), line(None)])
+    lines += batch(2, [line(serial=" s1"), line(serial="S2"), line()])
     deliveries = [delivery(1, "261228", day=1), delivery(2)]
     located = archive_of(spark, tmp_path / "data", lines, deliveries, current_only=True).located
     store = Store(spark, str(tmp_path / "out"))

@@ -33,7 +33,7 @@ def test_checking_and_mapping_lines_shuffles_none_of_them(spark, data_dir):
 def test_lists_too_large_to_broadcast_cost_one_salted_shuffle_of_the_lines(harsh_spark, data_dir):
     plan = plan_of(Archive(harsh_spark, data_dir).validated)
     assert "Broadcast" not in plan
-    keys = re.findall(r"\) Exchange\nInput .*art_des1.*\nArguments: hashpartitioning\((.*?)\)", plan)
+    keys = re.findall(r"Exchange\nInput .*art_des1.*\nArguments: hashpartitioning\((.*?)\)", plan)
     by_article = [key for key in keys if "mission_prefix" not in key]
     assert len(by_article) == 1 and all("_salt" in key for key in keys)
 

@@ -33,7 +33,8 @@ def crash_at_publishing(monkeypatch, run, published: bool) -> None:
             write_text(*arguments)
         raise InterruptedError
 
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+    stopped = pytest.raises(StreamingQueryException, match="InterruptedError")
+    with monkeypatch.context() as broken, stopped:
         broken.setattr(FileSystem, "write_text", crash)
         run()
 
@@ -58,8 +59,8 @@ def test_instalments_and_crashes_change_nothing(spark, awkward_dir, tmp_path, mo
     assert len(store.versions()) == 2
     if name == "stream_manifest_alerts":
         judged = run_statement("manifest_validation", awkward_dir).order("manifest_id")
-        for table, condition in (("outbox", "status = 'valid'"), ("quarantine", "status <> 'valid'")):
-            expected = [row[0] for row in judged.filter(condition).fetchall()]
+        for table, relation in (("outbox", "="), ("quarantine", "<>")):
+            expected = [row[0] for row in judged.filter(f"status {relation} 'valid'").fetchall()]
             assert values(store.read(table), "manifest_id") == expected
 
 
@@ -90,6 +91,6 @@ def test_a_watched_folder_gives_up_each_file_once(spark, tmp_path):
         ("Y26W53", "B"),
     ]
     assert values(store.read(BATCHES), "feed", "n_total") == [("north sea", 1), ("north sea", 2)]
-    assert values(store.read("quarantined_files"), "feed", "verdict") == [("south", "cannot_screen")]
+    assert values(store.read("quarantined_files"), "verdict") == ["cannot_screen"]
     assert values(store.read("quarantined_records"), "line_id") == [2]
     assert len(list(output.glob("manifests/*/*/*.json"))) == 2

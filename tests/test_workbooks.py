@@ -116,11 +116,12 @@ def test_master_data_workbooks_can_serve_as_the_stored_lists(spark, tmp_path):
     data, output = write_tables(tmp_path / "data", erp_pages=pages), tmp_path / "out"
     master_data.master_data_workbooks(spark, data, str(output))
 
-    [articles], [locations] = (output.rglob(f"{name}_1_1.xlsx") for name in ("articles", "location"))
+    [articles], [locations] = output.rglob("articles_1_1.xlsx"), output.rglob("location_1_1.xlsx")
     assert rows_of(lists.read_catalog(spark, str(articles))) == [("007", "Pump", None, "Water")]
     assert rows_of(lists.read_location_list(spark, str(locations))) == [(2, BANGUI)]
     sheets = read_sheets(locations.read_bytes())
-    assert by_header(sheets["All Locations"])[2] == {"ID": "8", "Name": "ORG", "Complete Name": "ORG"}
+    everywhere = by_header(sheets["All Locations"])
+    assert everywhere[2] == {"ID": "8", "Name": "ORG", "Complete Name": "ORG"}
     assert sheets["Deployed Locations"] == {1: {"A": "Location", "B": "Type", "C": "Mission Code"}}
 
 

@@ -167,7 +167,9 @@ def test_customer_rules_and_template_can_be_changed(archive):
 def test_extra_columns_are_kept_and_optional_cells_filled_in(archive):
     raw = archive.tables.read("shipment_lines").drop("marque").selectExpr("1 AS `net.kg`", "*")
     screened = screen(conform(raw), archive.allowed)
-    assert screened.columns[:-1] == ["keep_reasons", "family", "batch_id", "line_id", *CELLS, "net.kg"]
+    assert screened.columns == [
+        "keep_reasons", "family", "batch_id", "line_id", *CELLS, "net.kg", "mission_prefix",
+    ]
 
 
 def test_missing_columns_fail_by_name(archive):
