@@ -11,15 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.screening import allowed_prefixes
-from quayside.plans.archive import Lookups
-from quayside.plans.delivery import STAGE_WORKBOOKS, deliver_workbooks
+from quayside.plans.archive import LOOKUP_TABLES, Lookups
+from quayside.plans.delivery import STAGE_WORKBOOKS
 from quayside.plans.lease import RunInProgressError
-from quayside.plans.resume import resume_import, workbook_store
+from quayside.plans.resume import deliver_resumed, resume_import, workbook_store
 from quayside.plans.weekly import STEPS, Inputs, WeeklyRun, describe_run
 from quayside.queries import all_queries
 from quayside.session import build_session
 from quayside.settings import Settings
-from quayside.sinks.store import BATCHES
 from quayside.sources import lists
 from quayside.sources.landing import read_landing, watch_landing
 from quayside.sources.originals import READERS
@@ -42,7 +41,6 @@ _FILE_INPUTS = {
     "article_catalog": ("--catalog", lists.read_catalog, "workbook of the register's articles"),
     "location_list": ("--locations", lists.read_location_list, "workbook of transit locations"),
 }
-_LOOKUP_TABLES = ("article_substitutions", "article_catalog", "location_list")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -94,11 +92,7 @@ def resume(options: argparse.Namespace) -> int:
     store = workbook_store(spark, f"{options.output}/tables")
     edited = read_workbook_folder(spark, options.edited)
     resume_import(edited, _lookups(_inputs(spark, options)), store)
-    deliver_workbooks(
-        workbook_store(spark, f"{options.output}/workbooks"),
-        store.read_last_run(BATCHES),
-        {"import": store.read_last_run("import")},
-    )
+    deliver_resumed(store, workbook_store(spark, f"{options.output}/workbooks"))
     rejected = store.read("rejected")
     rejected.show(options.show, truncate=False)
     return OK if rejected.isEmpty() else FAILED
@@ -175,12 +169,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add = add_command(watch)
     add("landing", help="folder of extracts, one subfolder per feed")
-    _add_job_options(add, ["mission_allowlist", *_LOOKUP_TABLES])
+    _add_job_options(add, ["mission_allowlist", *LOOKUP_TABLES])
     add("--every", help="an interval such as '5 minutes'; by default catch up and end")
 
     add = add_command(resume)
     add("edited", help="folder of workbooks, one subfolder per feed")
-    _add_job_options(add, _LOOKUP_TABLES)
+    _add_job_options(add, LOOKUP_TABLES)
 
     add = add_command(query)
     add("name", choices=all_queries(), metavar="NAME", help="one of those that 'queries' lists")

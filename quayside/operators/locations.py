@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
 from quayside.functions.text import WHITE_SPACE, column, or_empty, strip, without_markers
+from quayside.layout import require_columns
 
 # How the paths of a site's incoming transit zone and of a coordination office end.
 TRANSIT_IN = "VL_Transit_IN"
@@ -66,6 +67,7 @@ def rejected_paths(location_list: DataFrame) -> DataFrame:
 
 def prefix_map(location_list: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
     """One ``location`` per ``mission_prefix``: the first that the list gives for it."""
+    require_columns(location_list, ["location_path", *order], "location list")
     named = location_prefixes(location_list).where("mission_prefix IS NOT NULL")
     first = F.min_by("location_path", F.struct(*order))
     return named.groupBy("mission_prefix").agg(first.alias("location"))

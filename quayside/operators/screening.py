@@ -42,6 +42,7 @@ def billed_to_customer(settings: Settings = DEFAULTS) -> Column:
 
 def allowed_prefixes(allowlist: DataFrame) -> DataFrame:
     """The distinct ``mission_prefix`` entries of the allowlist, without blanks and comments."""
+    require_columns(allowlist, ["line_text"], "mission allowlist")
     entries = allowlist.select(match_key("line_text").alias("mission_prefix"))
     return entries.where("mission_prefix <> '' AND NOT startswith(mission_prefix, '#')").distinct()
 

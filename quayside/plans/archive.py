@@ -12,6 +12,8 @@ from quayside.operators.locations import locate, prefix_map
 from quayside.settings import DEFAULTS, Settings
 from quayside.sources.tables import Tables
 
+LOOKUP_TABLES = ("article_substitutions", "article_catalog", "location_list")
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -25,7 +27,7 @@ class Lookups:
     def from_lists(
         cls, substitutions: DataFrame, catalog: DataFrame, location_list: DataFrame
     ) -> "Lookups":
-        """Prepare the lists as they are kept; a list without its key columns fails by name."""
+        """Prepare the :data:`LOOKUP_TABLES`; a list without its key columns fails by name."""
         return cls(
             articles.substitution_map(substitutions),
             articles.catalog_codes(catalog),

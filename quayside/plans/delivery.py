@@ -3,22 +3,27 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import together
 from quayside.functions.text import sentence
+from quayside.layout import CELLS, headers
 from quayside.operators.template import IMPORT_HEADERS
+from quayside.sinks.extracts import SOURCE_HEADER
 from quayside.sinks.store import Draft, Store
 from quayside.sinks.workbooks import MAX_DATA_ROWS, Sheet, with_file_no, write_workbooks
 from quayside.sources.lists import CATALOG_HEADERS
 from quayside.sources.workbooks import SCREENED_HEADERS
 
+_INGESTED_HEADERS = {**dict(zip(CELLS, headers(CELLS))), "file_name": SOURCE_HEADER}
 _CHECKED_HEADERS = {**SCREENED_HEADERS, "article_check": "Article Code Check"}
 
 # Per stage table: the stage number that starts its file names, and its sheet. The register reads
 # only a sheet named Sheet1.
 STAGE_WORKBOOKS = {
+    "ingested": ("A3", Sheet(_INGESTED_HEADERS, "pcl_no_serie_lot")),
     "screened": ("A4", Sheet(SCREENED_HEADERS, "pcl_no_serie_lot")),
     "accepted": ("A5", Sheet(_CHECKED_HEADERS, "pcl_no_serie_lot")),
     "excluded": ("A5B", Sheet(SCREENED_HEADERS, "pcl_no_serie_lot")),
@@ -43,21 +48,23 @@ def write_stage_workbooks(
     draft: Draft,
     stage: str,
     lines: DataFrame,
-    batch_name: Column | str = "batch_id",
+    batches: DataFrame,
     max_rows: int = MAX_DATA_ROWS,
 ) -> None:
     """Write a stage's workbooks and list them in the table ``<stage>_workbooks``.
 
     Args:
-        batch_name: What tells the batches' files apart.
+        batches: Files are named after their unique ``batch_name`` if they have one, else their id.
     """
     number, sheet = STAGE_WORKBOOKS[stage]
-    stem = F.concat_ws("_", F.lit(f"{number}_EXTRACTION"), batch_name)
-    sheets = [(sheet, with_file_no(lines, max_rows))]
-    files = write_workbooks(sheets, draft.folder(f"{stage}_xlsx"), stem).withColumnsRenamed(
-        {"first_label": "first_serial", "last_label": "last_serial"}
-    )
-    draft.write_details(f"{stage}_workbooks", files, ["file_no"])
+    rows, name = with_file_no(lines, max_rows), "batch_id"
+    if "batch_name" in batches.columns:
+        name = "batch_name"
+        rows = lookup(rows, batches.select("batch_id", name), ["batch_id"])
+    stem = sentence(f"{number}_EXTRACTION_", F.col(name))
+    files = write_workbooks([(sheet, rows)], draft.folder(f"{stage}_xlsx"), stem)
+    serials = {"first_label": "first_serial", "last_label": "last_serial"}
+    draft.write_details(f"{stage}_workbooks", files.withColumnsRenamed(serials), ["file_no"])
 
 
 def deliver_workbooks(
@@ -73,7 +80,7 @@ def deliver_workbooks(
             store.spark,
             partial(draft.replace_batches, batches),
             *(
-                partial(write_stage_workbooks, draft, stage, lines, max_rows=max_rows)
+                partial(write_stage_workbooks, draft, stage, lines, batches, max_rows)
                 for stage, lines in stages.items()
             ),
         )
@@ -91,9 +98,9 @@ def deliver_master_data(
         file_no = f"int((position - 1) DIV {max_rows}) + 1 AS file_no"
         return records.selectExpr("*", "company_id AS batch_id", "position AS line_id", file_no)
 
-    def place_sheet(name: str, headers: Mapping[str, str], table: str) -> tuple[Sheet, DataFrame]:
+    def place_sheet(name: str, titles: Mapping[str, str], table: str) -> tuple[Sheet, DataFrame]:
         records = locations.read(table).withColumn("full_name", F.col("location_path"))
-        return Sheet(headers, "location_path", name), rows(records)
+        return Sheet(titles, "location_path", name), rows(records)
 
     catalog_sheet = Sheet(CATALOG_HEADERS, "article_code", "Articles")
     workbooks = {

@@ -47,7 +47,8 @@ class DeliveredLines:
             )
 
     def lines(self) -> DataFrame:
-        return self.store.read("lines")
+        """The lines in force. As the name of a folder, an empty feed reads back as null."""
+        return self.store.read("lines").fillna({"feed": ""})
 
     def state(self) -> DataFrame:
         """Per feed and date tag: the batch in force and what the table really holds for it."""

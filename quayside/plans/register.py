@@ -22,7 +22,8 @@ def load_register(located: DataFrame, store: Store) -> None:
     ``register`` holds one row per asset, and a load writes only the assets that it touches.
     ``rejects`` gets the lines that were 'blocked' or have 'no_article'. Batches that were loaded
     before are skipped. The earliest line of an asset wins whichever load brings it, so the
-    register does not depend on how the batches are spread over loads.
+    register does not depend on how the batches are spread over loads. Nothing is ever taken out:
+    a correction that arrives after its batch was loaded is one more batch.
     """
     if store.versions():
         located = lookup(located, store.read("loaded_batches"), ["batch_id"], "left_anti")

@@ -11,9 +11,10 @@ from quayside.layout import EXPORT_CELLS, headers
 from quayside.operators.deliveries import with_tags
 from quayside.operators.screening import mission_prefix
 from quayside.plans.archive import Lookups
+from quayside.plans.delivery import deliver_workbooks
 from quayside.plans.importing import write_import
 from quayside.sinks.manifests import write_manifests
-from quayside.sinks.store import Store
+from quayside.sinks.store import BATCHES, Store
 from quayside.sources.workbooks import (
     KEEP_HEADER,
     lacking,
@@ -61,6 +62,14 @@ def resume_import(workbooks: DataFrame, lookups: Lookups, store: Store) -> None:
     write_manifests(store)
 
 
+def deliver_resumed(imports: Store, workbooks: Store) -> None:
+    """Write the import workbooks of the last resumed run, in a store of the same kind."""
+    # Two workbooks of a feed may share a date tag, so the id is part of the name.
+    name = F.concat_ws("_", "feed", "date_tag", "batch_id")
+    batches = imports.read_last_run(BATCHES).withColumn("batch_name", name)
+    deliver_workbooks(workbooks, batches, {"import": imports.read_last_run("import")})
+
+
 def _objection() -> Column:
     """The ``reason`` why a scanned workbook cannot be used, or null."""
     absent = F.array_join(lacking(REQUIRED_HEADERS), ", ")

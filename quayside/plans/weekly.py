@@ -17,7 +17,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import together
 from quayside.functions.tags import date_tag, week_tag_of
 from quayside.functions.text import sentence
@@ -40,7 +39,12 @@ log = logging.getLogger(__name__)
 STEPS = ("refresh", "fetch", "ingest", "screen", "validate", "export", "report")
 
 # The step that stores each stage table before the export.
-_WRITTEN_BY = {"screened": "screen", "accepted": "validate", "excluded": "validate"}
+_WRITTEN_BY = {
+    "ingested": "ingest",
+    "screened": "screen",
+    "accepted": "validate",
+    "excluded": "validate",
+}
 
 Opener = Callable[[], DataFrame]
 
@@ -182,7 +186,7 @@ class WeeklyRun:
     def screen(self) -> None:
         """Give every line its reasons for being kept out of the register."""
         feeds, allowed = self._feeds("ingest"), self._allowed()
-        lines = lines_of(self.store("ingest").read_last_run("lines"), _ready(feeds))
+        lines = lines_of(self.store("ingest").read_last_run("ingested"), _ready(feeds))
         screened = screening.screen(lines, allowed, self.settings)
         with self.store("screen").publish() as draft:
             together(
@@ -227,7 +231,7 @@ class WeeklyRun:
             names = batches.selectExpr("batch_id", "concat(feed, '_', date_tag) AS batch_name")
             for table in self.workbooks:
                 rows = lines(table) if table in sources else draft.read(table)
-                write_stage_workbooks(draft, table, lookup(rows, names, ["batch_id"]), "batch_name")
+                write_stage_workbooks(draft, table, rows, names)
         write_manifests(self.store("export"))
 
     def report(self) -> None:

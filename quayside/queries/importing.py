@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.layout import SCREENING_CELLS
 from quayside.operators.articles import catalog_codes, substitution_map
 from quayside.operators.conform import conform
-from quayside.operators.screening import excluded, screen, with_exclusion_class
+from quayside.operators.screening import allowed_prefixes, excluded, screen, with_exclusion_class
 from quayside.operators.template import IMPORT_HEADERS, to_template
-from quayside.plans.archive import Archive, Lookups
+from quayside.plans.archive import LOOKUP_TABLES, Archive, Lookups
 from quayside.plans.delivery import deliver_workbooks
 from quayside.plans.importing import (
     archive_store,
@@ -23,6 +23,7 @@ from quayside.plans.resume import resume_import, workbook_store
 from quayside.queries.defaults import output_folder
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.store import Store
+from quayside.sources.tables import Tables
 
 
 def screen_shipments(
@@ -41,13 +42,11 @@ def validate_articles(
 ) -> DataFrame:
     """Translate the accepted lines' codes, look them up in the catalog, and set the rest aside."""
     archive, store = Archive(spark, data_dir), _batch_store(spark, output)
-    lines = conform(archive.tables.discover("shipment_lines"), SCREENING_CELLS)
-    run_validation(
-        screen(lines, archive.allowed, settings),
-        substitution_map(archive.tables.discover("article_substitutions")),
-        catalog_codes(archive.tables.discover("article_catalog")),
-        store,
+    lines, substitutions, catalog = archive.tables.discover_all(
+        "shipment_lines", "article_substitutions", "article_catalog"
     )
+    screened = screen(conform(lines, SCREENING_CELLS), archive.allowed, settings)
+    run_validation(screened, substitution_map(substitutions), catalog_codes(catalog), store)
     return store.read("accepted").selectExpr(
         "line_id", "batch_id", "fcl_art_code AS article_code", "substituted", "article_check"
     )
@@ -67,15 +66,12 @@ def asset_import(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Import the whole archive, storing every stage, and give the rows for the register."""
-    archive, store = Archive(spark, data_dir), archive_store(spark, output_folder(spark, output))
-    tables = archive.tables
-    lookups = Lookups.from_lists(
-        tables.discover("article_substitutions"),
-        tables.discover("article_catalog"),
-        tables.read("location_list"),
+    lines, deliveries, allowlist, *lists = Tables(spark, data_dir).discover_all(
+        "shipment_lines", "extract_batches", "mission_allowlist", *LOOKUP_TABLES
     )
-    lines = tables.discover("shipment_lines")
-    import_archive(lines, archive.batches, archive.allowed, lookups, store, settings)
+    allowed, lookups = allowed_prefixes(allowlist), Lookups.from_lists(*lists)
+    store = archive_store(spark, output_folder(spark, output))
+    import_archive(lines, deliveries, allowed, lookups, store, settings)
     return store.read("import").select("line_id", "batch_id", *IMPORT_HEADERS, "severity")
 
 

@@ -68,7 +68,7 @@ def ingest_extracts(
             partial(write_ingest, draft, files),
             partial(draft.replace_batches, files.select(*FILE_COLUMNS)),
         )
-    return store.read("lines").selectExpr(
+    return store.read("ingested").selectExpr(
         "batch_id AS file_id", "line_id AS row_no", "file_name AS source_file", "date_tag", *CELLS
     )
 

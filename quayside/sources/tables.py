@@ -1,9 +1,11 @@
 """The input tables: ``<name>.parquet``, a file or a folder, side by side in one data folder."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.distributed.scratch import together
 from quayside.layout import CELLS
 
 _FILE = "feed string, file_name string, modified_at timestamp"
@@ -52,6 +54,10 @@ class Tables:
         """The table with the columns that it really has, for jobs that check or keep them all."""
         return self.spark.read.parquet(self.path(name))
 
+    def discover_all(self, *names: str) -> list[DataFrame]:
+        """:meth:`discover` several tables at once."""
+        return together(self.spark, *(partial(self.discover, name) for name in names))
+
     def stream(self, name: str, max_bytes_per_trigger: int = 64 * 2**30) -> DataFrame:
         """The table's files as a stream, including those that are added later.
 

@@ -98,7 +98,7 @@ def test_ingest_from_a_landing_folder(spark, tmp_path, caplog):
         ["007", 'Réfrigérateur; 24" ', *[""] * 15, "3", "EXTRACTION_N_270104.csv"],
         [*[""] * 18, "EXTRACTION_N_270104.csv"],
     ]
-    assert list(tmp_path.glob("out/lines/*/week_tag=Y26W53/*.parquet"))
+    assert list(tmp_path.glob("out/ingested/*/week_tag=Y26W53/*.parquet"))
 
 
 def test_a_long_conformed_copy_comes_in_parts_that_read_back_exactly(spark, tmp_path):
