@@ -14,11 +14,13 @@ from quayside.operators.screening import allowed_prefixes
 from quayside.plans.archive import LOOKUP_TABLES, Lookups
 from quayside.plans.delivery import STAGE_WORKBOOKS
 from quayside.plans.lease import RunInProgressError
+from quayside.plans.reporting import run_report
 from quayside.plans.resume import deliver_resumed, resume_import, workbook_store
 from quayside.plans.weekly import STEPS, Inputs, WeeklyRun, describe_run
 from quayside.queries import all_queries
 from quayside.session import build_session
 from quayside.settings import Settings
+from quayside.sinks.store import Store
 from quayside.sources import lists
 from quayside.sources.landing import read_landing, watch_landing
 from quayside.sources.originals import READERS
@@ -78,22 +80,30 @@ def weekly(options: argparse.Namespace) -> int:
 def watch(options: argparse.Namespace) -> int:
     """Import every extract in the landing folder once, as it arrives."""
     spark = build_session(options.master)
-    inputs, store = _inputs(spark, options), landed_store(spark, options.output)
-    inbox = watch_landing(spark, options.landing)
-    allowed, lookups = allowed_prefixes(inputs.mission_allowlist()), _lookups(inputs)
-    stream = start_import(inbox, allowed, lookups, store, _settings(options), options.every)
-    stream.awaitTermination()
+    inputs = _inputs(spark, options)
+    start_import(
+        watch_landing(spark, options.landing),
+        lambda: (allowed_prefixes(inputs.mission_allowlist()), _lookups(inputs)),
+        landed_store(spark, f"{options.output}/tables"),
+        _settings(options),
+        options.every,
+        reports=Store(spark, f"{options.output}/reports"),
+    ).awaitTermination()
     return OK
 
 
 def resume(options: argparse.Namespace) -> int:
     """Make import workbooks from screened workbooks whose keep decisions were edited."""
     spark = build_session(options.master)
-    store = workbook_store(spark, f"{options.output}/tables")
+    tables, workbooks, reports = (
+        workbook_store(spark, f"{options.output}/{name}")
+        for name in ("tables", "workbooks", "reports")
+    )
     edited = read_workbook_folder(spark, options.edited)
-    resume_import(edited, _lookups(_inputs(spark, options)), store)
-    deliver_resumed(store, workbook_store(spark, f"{options.output}/workbooks"))
-    rejected = store.read("rejected")
+    resume_import(edited, _lookups(_inputs(spark, options)), tables)
+    deliver_resumed(tables, workbooks)
+    run_report(tables, reports)
+    rejected = tables.read("rejected")
     rejected.show(options.show, truncate=False)
     return OK if rejected.isEmpty() else FAILED
 

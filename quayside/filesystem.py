@@ -1,8 +1,11 @@
-"""Small bookkeeping files, on whatever file system the Spark session reads and writes."""
+"""Access to single files: through Hadoop for a job's bookkeeping, through Arrow within tasks."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +60,26 @@ class FileSystem:
             self._fs.delete(folder, True)
 
         return remove
+
+
+def resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """Translate a path as Hadoop spells it into an Arrow file system and a path within it."""
+    scheme, separator, rest = path.partition("://")
+    if not separator or scheme == "file":
+        return fs.LocalFileSystem(), rest or path.removeprefix("file:")
+    authority, _, inside = rest.partition("/")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return system, f"{base.rstrip('/')}/{inside}"
+
+
+@contextmanager
+def open_for_writing(path: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name and rename when done, so a lost task leaves no partial file."""
+    system, target = resolve(path)
+    folder = target.rpartition("/")[0]
+    unfinished = f"{folder}/.{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    system.move(unfinished, target)

@@ -46,6 +46,11 @@ def headers(cells: Iterable[str]) -> list[str]:
     return [cell.upper() for cell in cells]
 
 
+def header_array(cells: Iterable[str] = CELLS) -> str:
+    """Return the same names as an SQL array."""
+    return f"array({', '.join(map(repr, headers(cells)))})"
+
+
 def require_columns(table: DataFrame, required: Iterable[str], what: str) -> None:
     """Fail, before any data is read, with the name of every required column that is absent."""
     present = set(table.columns)

@@ -83,6 +83,16 @@ def with_counts(batches: DataFrame, *counts: DataFrame, how: str = "left") -> Da
     return batches.fillna(0, names)
 
 
+def with_breakdown(summary: DataFrame) -> DataFrame:
+    """Add the counts that follow from the others: excluded, checked and flagged lines."""
+    return summary.selectExpr(
+        "*",
+        "n_total - n_imported AS n_excluded",
+        "n_imported - n_review AS n_checked",
+        "n_imported - n_clean AS n_flagged",
+    )
+
+
 def with_outcome(summary: DataFrame) -> DataFrame:
     """Add each batch's ``outcome`` and the ``total_rows`` that its manifest states."""
     empty, nothing = F.col("n_data_rows") == 0, F.col("n_imported") == 0

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.distributed.scratch import together
+from quayside.filesystem import FileSystem
 from quayside.functions.tags import date_tag, week_tag_of
 from quayside.functions.text import sentence
 from quayside.operators import articles, screening
@@ -51,7 +52,10 @@ Opener = Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class Inputs:
-    """How to open each input. One is opened only by a step that needs it."""
+    """How to open each input. One is opened only by a step that needs it.
+
+    The catalog and the location list serve until a refresh into the same output has succeeded.
+    """
 
     inbox_files: Opener
     erp_pages: Opener
@@ -200,7 +204,7 @@ class WeeklyRun:
         """Set the excluded lines aside; translate and check the codes of the others."""
         screened = self.store("screen").read_last_run("screened")
         accepted = screening.accepted(screened)
-        catalog = self._fresh("catalog", "catalog") or self.inputs.article_catalog()
+        catalog = self._refreshed("catalog", "catalog") or self.inputs.article_catalog()
         substitutions = articles.substitution_map(self.inputs.article_substitutions())
         validated = articles.validate(accepted, substitutions, articles.catalog_codes(catalog))
         # The export columns are missed only by a batch that has something to export.
@@ -242,7 +246,7 @@ class WeeklyRun:
         return screening.allowed_prefixes(self.inputs.mission_allowlist())
 
     def _prefixes(self) -> DataFrame:
-        if transit_in := self._fresh("locations", "transit_in"):
+        if transit_in := self._refreshed("locations", "transit_in"):
             return prefix_map(transit_in, RECORD_ORDER)
         return prefix_map(self.inputs.location_list())
 
@@ -264,13 +268,17 @@ class WeeklyRun:
             " AS reason"
         )
 
-    def _fresh(self, name: str, table: str) -> DataFrame | None:
-        """This week's refreshed list, unless there is none or it has no rows."""
-        store = self.store(f"refresh/{name}")
-        if not store.has_table(table):
-            return None
-        rows = store.read(table)
-        return None if rows.isEmpty() else rows
+    def _refreshed(self, name: str, table: str) -> DataFrame | None:
+        """The last refreshed list that has rows, be it this week's or an earlier one's."""
+        this_week = week_tag_of(self.today)
+        for week in reversed(FileSystem(self.spark, self.output).names(self.output)):
+            store = Store(self.spark, f"{self.output}/{week}/refresh/{name}")
+            if week <= this_week and store.has_table(table):
+                rows = store.read(table)
+                if not rows.isEmpty():
+                    log.info("Using the %s refreshed in %s", name, week)
+                    return rows
+        return None
 
 
 def _week_folder(output: str, today: date) -> str:

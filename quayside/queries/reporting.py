@@ -59,18 +59,9 @@ def disposition_breakdown(
         summaries.disposition_counts(archive.screened),
         summaries.quality_counts(archive.validated, archive.prefixes),
     )
-    return counted.selectExpr(
-        "batch_id",
-        "n_total",
-        "n_imported",
-        "n_kit_deployed",
-        "n_kit_not_deployed",
-        "n_not_deployed",
-        "n_total - n_imported AS n_excluded",
-        "n_substituted",
-        "n_imported - n_review AS n_checked",
-        "n_review",
-        "n_imported - n_clean AS n_flagged",
+    return summaries.with_breakdown(counted).select(
+        "batch_id", "n_total", "n_imported", "n_kit_deployed", "n_kit_not_deployed",
+        "n_not_deployed", "n_excluded", "n_substituted", "n_checked", "n_review", "n_flagged",
     )
 
 

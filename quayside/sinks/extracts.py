@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import marker_as_null, sentence
-from quayside.layout import CELLS
+from quayside.layout import CELLS, header_array
 from quayside.sinks.files import write_pieces
-from quayside.sources.extracts import header_array
 
 SOURCE_HEADER = "SOURCE_FILE"
 

@@ -5,19 +5,17 @@ named after their batch, so tasks write these through Arrow's file systems.
 """
 
 import shutil
-import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.sizing import deal_out
+from quayside.filesystem import open_for_writing, resolve
 from quayside.functions.text import or_empty
 
 _WRITTEN = "path string, size_bytes long"
@@ -91,26 +89,3 @@ def runs_of(
                 yield batch.slice(start, end - start)
 
     return groupby(slices(), key=lambda rows: rows[name][0].as_py())
-
-
-def resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """Translate a path as Hadoop spells it into an Arrow file system and a path within it."""
-    scheme, separator, rest = path.partition("://")
-    if not separator or scheme == "file":
-        return fs.LocalFileSystem(), rest or path.removeprefix("file:")
-    authority, _, inside = rest.partition("/")
-    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
-    return system, f"{base.rstrip('/')}/{inside}"
-
-
-@contextmanager
-def open_for_writing(path: str) -> Iterator[pa.NativeFile]:
-    """Write under a hidden name and rename when done, so a lost task leaves no partial file."""
-    system, target = resolve(path)
-    folder = target.rpartition("/")[0]
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(unfinished, compression=None) as stream:
-        yield stream
-    system.move(unfinished, target)

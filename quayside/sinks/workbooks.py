@@ -16,9 +16,10 @@ from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import BLOCK_BITS, number_rows
 from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
+from quayside.filesystem import open_for_writing
 from quayside.functions.text import quoted, sentence
 from quayside.layout import LINE_KEY
-from quayside.sinks.files import open_for_writing, path_under, runs_of
+from quayside.sinks.files import path_under, runs_of
 from quayside.sinks.xlsx import Rows, write_workbook
 
 # A sheet has 1,048,576 rows, one of which is the header.

@@ -19,8 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
-from quayside.filesystem import FileSystem
-from quayside.sinks.files import resolve
+from quayside.filesystem import FileSystem, resolve
 
 BYTES_COLUMNS = ("content", "path", "size_bytes")
 

@@ -23,7 +23,7 @@ def start_stream(
     store: Store,
     write: Callable[[Draft, DataFrame], object],
     every: str | None = None,
-    after_publish: Callable[[Store], None] | None = None,
+    after_publish: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Publish each micro-batch as one version of the store, and keep the progress beside it.
 
@@ -46,7 +46,7 @@ def start_stream(
             with store.publish(label) as draft:
                 write(draft, rows)
         if after_publish:
-            after_publish(store)
+            after_publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (

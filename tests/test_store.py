@@ -5,9 +5,9 @@ from datetime import timedelta
 
 import pytest
 
+from quayside.filesystem import open_for_writing
 from quayside.plans.lease import RunInProgressError, exclusive
 from quayside.sinks import store as store_module
-from quayside.sinks.files import open_for_writing
 from quayside.sinks.store import NotPublishedError, Store
 from tests.support.compare import values
 

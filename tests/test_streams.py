@@ -74,18 +74,19 @@ def test_replayed_and_late_lines_do_not_move_an_asset(spark, tmp_path):
     assert values(positions, "line_id", "project_code", "n_lines") == [(101, "NG110", 2)]
 
 
-def test_a_watched_folder_gives_up_each_file_once(spark, tmp_path):
+def test_a_watched_folder_has_each_file_imported_once_by_the_lists_of_the_day(spark, tmp_path):
     data, output = write_tables(tmp_path / "data", **LISTS), tmp_path / "out"
     first = {"north sea/EXTRACTION_N_261228.csv": extract([line(serial="A")]) + b";" * 20}
     later = {
-        "north sea/EXTRACTION_N_270104.csv": extract([line(serial="B"), line("KMED001")]),
+        "north sea/EXTRACTION_N_270104.csv": extract([line("X", "B", mission="ZZ1"), line("K1")]),
         "south/EXTRACTION_S_270104.csv": extract([line()], ["fcl_art_code"]),
     }
-    for files in (first, later):
+    for files, allowed in ((first, "XX"), (later, "ZZ")):
+        write_tables(tmp_path / "data", mission_allowlist=[(9, allowed)])
         landing = write_files(tmp_path / "landing", files)
         assert cli.main(["watch", landing, f"--data={data}", f"--output={output}"]) == cli.OK
 
-    store = Store(spark, str(output))
+    store = Store(spark, str(output / "tables"))
     assert values(store.read("import"), "week_tag", "serial_number") == [
         ("Y26W52", "A"),
         ("Y26W53", "B"),
@@ -93,4 +94,5 @@ def test_a_watched_folder_gives_up_each_file_once(spark, tmp_path):
     assert values(store.read(BATCHES), "feed", "n_total") == [("north sea", 1), ("north sea", 2)]
     assert values(store.read("quarantined_files"), "verdict") == ["cannot_screen"]
     assert values(store.read("quarantined_records"), "line_id") == [2]
-    assert len(list(output.glob("manifests/*/*/*.json"))) == 2
+    assert len(list(output.glob("tables/manifests/*/*/*.json"))) == 2
+    assert len(list(output.glob("reports/notices/*/*/*/*.txt"))) == 2
