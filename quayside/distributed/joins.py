@@ -1,6 +1,6 @@
 """Joins for a large table in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ _SALT = "_salt"
 # Where the size of a group is not known, it is spread over at least this many salts.
 _MIN_SALTS = 64
 
-# A stream cannot be asked which salts it uses, so the static side is copied this many times.
+# For a stream whose hot keys are not known, the whole static side is copied this many times.
 _STREAM_SALTS = 16
 
 # Runs of 2**6 neighbouring lines share a salt; they tend to share their keys as well.
@@ -29,6 +29,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] = (),
+    hot_keys: Collection | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` without ever sending all rows of one key to one task.
 
@@ -40,16 +41,23 @@ def lookup(
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         spread_by: Columns that vary among the rows of a key; by default a line's identity.
             Salts are derived from them, so a retried task gives each row the same salt again.
+        hot_keys: The frequent values of a key of one column, if they are known. Only these are
+            then salted. That suits a stream, which cannot be asked for its distinct pairs.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    if rows.isStreaming:
-        salted = rows.withColumn(_SALT, _salt(spread_by, F.lit(_STREAM_SALTS)))
-        entries = _copy_to_salts(table, F.lit(_STREAM_SALTS))
-    else:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn(_SALT, _salt(spread_by, F.lit(max(partitions, _MIN_SALTS))))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.lit(max(partitions, _MIN_SALTS))
+    if hot_keys is not None:
+        # Lines without a key match nothing, but they too must not all go to one task.
+        n_salts = F.when(F.isnull(*on) | F.col(*on).isin(list(hot_keys)), n_salts).otherwise(1)
+    elif rows.isStreaming:
+        n_salts = F.lit(_STREAM_SALTS)
+    salted = rows.withColumn(_SALT, _salt(spread_by, n_salts))
+    if hot_keys is None and not rows.isStreaming:
         entries = salted.select(*on, _SALT).distinct().join(table, list(on))
+    else:
+        entries = _copy_to_salts(table, n_salts)
     return salted.join(entries, [*on, _SALT], how).drop(_SALT)
 
 

@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Connecting to a remote file system takes a request or two, so a task does it once.
+_connected: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 class FileSystem:
     """The Hadoop file system that holds a path, with the session's own credentials."""
@@ -68,8 +71,10 @@ def resolve(path: str) -> tuple[fs.FileSystem, str]:
     if not separator or scheme == "file":
         return fs.LocalFileSystem(), rest or path.removeprefix("file:")
     authority, _, inside = rest.partition("/")
-    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    root = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{authority}/"
+    if root not in _connected:
+        _connected[root] = fs.FileSystem.from_uri(root)
+    system, base = _connected[root]
     return system, f"{base.rstrip('/')}/{inside}"
 
 

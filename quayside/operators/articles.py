@@ -1,9 +1,12 @@
 """Translate the supplier's article codes and check them against the register's catalog."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import fits_broadcast, lookup
+from quayside.distributed.joins import lookup
+from quayside.distributed.sizing import fits_broadcast
 from quayside.functions.text import strip, without_markers
 from quayside.layout import require_columns
 
@@ -49,15 +52,27 @@ def mark_in_catalog(
     return marked.drop("_code").withColumn(name, F.isnotnull(name))
 
 
-def substitute(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+def frequent_codes(lines: DataFrame, share: float = 0.002) -> list[str]:
+    """At most ``1 / share`` stripped codes, among them all that fill that share of the lines."""
+    codes = lines.select(strip("fcl_art_code").alias("code")).dropna()
+    return codes.freqItems(["code"], share).first()[0]
+
+
+def substitute(
+    lines: DataFrame, mapping: DataFrame, frequent: Collection[str] | None = None
+) -> DataFrame:
     """Replace each code that is in the map, by one hop, and add ``substituted``.
 
     Other codes stay exactly as written, padding included.
+
+    Args:
+        frequent: The :func:`frequent_codes`, if the lines are a stream and the map is large.
     """
     matched = lookup(
         lines.withColumn("_article", strip("fcl_art_code")),
         mapping.withColumnsRenamed({"article": "_article", "target": "_target"}),
         ["_article"],
+        hot_keys=frequent,
     )
     return (
         matched.withColumn("fcl_art_code", F.coalesce("_target", "fcl_art_code"))
@@ -70,15 +85,17 @@ def article_check(in_catalog: Column) -> Column:
     return F.when(in_catalog, CHECKED).otherwise(REVIEW)
 
 
-def validate(lines: DataFrame, mapping: DataFrame, codes: DataFrame) -> DataFrame:
-    """Substitute codes, then add ``article_check``: whether the register knows the result."""
+def validate(
+    lines: DataFrame, mapping: DataFrame, codes: DataFrame, frequent: Collection[str] | None = None
+) -> DataFrame:
+    """:func:`substitute`, then add ``article_check``: whether the register knows the result."""
     require_columns(lines, ["fcl_art_code"], "shipment lines")
-    if fits_broadcast(mapping):
+    if frequent is None and fits_broadcast(mapping):
         translated = substitute(lines, mapping)
         checked = mark_in_catalog(translated, codes, strip("fcl_art_code"), "_known")
     else:
-        # Two lists too large to broadcast are merged first, so the lines are shuffled only once.
-        checked = substitute(lines, _merged_lists(mapping, codes))
+        # Large lists are merged first, so that the lines are shuffled only once.
+        checked = substitute(lines, _merged_lists(mapping, codes), frequent)
     return checked.withColumn("article_check", article_check(F.col("_known"))).drop("_known")
 
 

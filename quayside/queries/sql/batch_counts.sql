@@ -11,6 +11,7 @@ SELECT batch_id, count(s.line_id) AS n_total,
        count(*) FILTER (is_duplicate) AS n_duplicate,
        count(*) FILTER (severity = 'clean') AS n_clean
 FROM extract_batches
-FULL JOIN (SELECT *, trim(concat($cells), $space) <> '' AS has_data FROM $screened_lines) s USING (batch_id)
+FULL JOIN (SELECT *, trim(concat($cells), $space) <> '' AS has_data
+           FROM $screened_lines) s USING (batch_id)
 LEFT JOIN (SELECT * EXCLUDE (batch_id) FROM $checked_lines) c ON c.line_id = s.line_id
 GROUP BY batch_id

@@ -10,8 +10,10 @@ WITH listed AS (
 SELECT batch_id, outcome, n_kit_deployed AS n_kits,
        outcome = 'empty_extract' OR items <> '' AS needs_review,
        concat(week_tag, ' - Batch ', date_tag, CASE outcome
-           WHEN 'completed' THEN if(needs_review, ' completed - review needed', ' completed successfully')
-           WHEN 'nothing_to_import' THEN ' - nothing to import' || if(needs_review, ' - review needed', '')
+           WHEN 'completed'
+               THEN if(needs_review, ' completed - review needed', ' completed successfully')
+           WHEN 'nothing_to_import'
+               THEN ' - nothing to import' || if(needs_review, ' - review needed', '')
            ELSE ' - EMPTY EXTRACT - action needed' END) AS subject,
        'REVIEW REQUIRED: ' || nullif(items, '') || '.' AS status_line,
        concat(n_total, ' line(s) extracted, ', n_imported, ' imported',

@@ -1 +1,2 @@
-SELECT DISTINCT trim(article_code, $space) AS code FROM $clean_catalog WHERE article_code IS NOT NULL
+SELECT DISTINCT trim(article_code, $space) AS code FROM $clean_catalog
+WHERE article_code IS NOT NULL

@@ -6,7 +6,8 @@ WITH per_value AS (
     GROUP BY ALL
 ), per_subject AS (
     SELECT batch_id, issue, subject, sum(n)::BIGINT AS n_rows, min(first_line) AS first_line,
-           coalesce(list(detail ORDER BY first_line) FILTER (trim(detail, $space) <> ''), []) AS items
+           coalesce(list(detail ORDER BY first_line) FILTER (trim(detail, $space) <> ''), [])
+               AS items
     FROM per_value
     GROUP BY ALL
 )

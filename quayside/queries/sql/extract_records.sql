@@ -1,7 +1,8 @@
 -- Every record of every landed extract as a list of fields; the header has row_no 0.
 WITH decoded AS (
     SELECT file_id, file_name, date_tag,
-           array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(content), '..')], '')
+           array_to_string([chr(('0x' || byte)::INT)
+                            FOR byte IN regexp_extract_all(hex(content), '..')], '')
                AS text
     FROM inbox_files JOIN $name_tags USING (file_name)
     WHERE is_extract AND date_tag IS NOT NULL
@@ -10,7 +11,8 @@ WITH decoded AS (
            regexp_extract_all(text || chr(10), '(?:"(?:[^"]|"")*"\r?|[^;\n]*)[;\n]') AS pieces
     FROM decoded
 ), pieces AS (
-    SELECT * EXCLUDE (pieces), unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM split
+    SELECT * EXCLUDE (pieces), unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
+    FROM split
 ), fields AS (
     SELECT *, regexp_replace(piece, '(;|\r?\n)\z', '') AS written,
            count(*) FILTER (ends_with(piece, chr(10))) OVER (
@@ -19,7 +21,8 @@ WITH decoded AS (
     FROM pieces
 ), records AS (
     SELECT file_id, file_name, date_tag, line_no,
-           list(if(written LIKE '"%"', replace(written[2:-2], '""', '"'), written) ORDER BY place) AS fields
+           list(if(written LIKE '"%"', replace(written[2:-2], '""', '"'), written) ORDER BY place)
+               AS fields
     FROM fields
     GROUP BY ALL
     HAVING list(written) <> ['']

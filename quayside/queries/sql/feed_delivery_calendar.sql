@@ -4,7 +4,8 @@ WITH delivered AS (
     FROM inbox_files JOIN $name_tags USING (file_name)
     WHERE is_extract AND tag_date <= DATE '2027-01-10'
 ), weeks AS (
-    SELECT feed, unnest(generate_series(min(week_start), DATE '2027-01-04', INTERVAL 7 DAY))::DATE AS week_start
+    SELECT feed, unnest(generate_series(min(week_start), DATE '2027-01-04', INTERVAL 7 DAY))::DATE
+               AS week_start
     FROM delivered
     GROUP BY feed
 )

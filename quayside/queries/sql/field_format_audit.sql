@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT batch_id, line_id,
-           unnest(['prix_vente_unit', 'qte', 'garantie', 'sdt_dt_enlev', 'date_fabrication', 'model']) AS column_name,
+           unnest(['prix_vente_unit', 'qte', 'garantie', 'sdt_dt_enlev', 'date_fabrication',
+                   'model']) AS column_name,
            unnest([prix_vente_unit, qte, garantie, sdt_dt_enlev, date_fabrication, model]) AS cell,
            unnest([unit_price IS NOT NULL, quantity IS NOT NULL, warranty_months IS NOT NULL,
                    ship_date IS NOT NULL, made_on IS NOT NULL, length(model) <= 50]) AS well_formed

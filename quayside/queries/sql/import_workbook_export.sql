@@ -1,4 +1,5 @@
-SELECT batch_id, file_no, count(DISTINCT line_id) AS n_rows, count(*) FILTER (kept <> '') AS n_cells,
+SELECT batch_id, file_no, count(DISTINCT line_id) AS n_rows,
+       count(*) FILTER (kept <> '') AS n_cells,
        sum(length(kept))::BIGINT AS n_chars,
        nullif(arg_min(kept, line_id) FILTER (column_name = 'Serial number'), '') AS first_serial,
        nullif(arg_max(kept, line_id) FILTER (column_name = 'Serial number'), '') AS last_serial

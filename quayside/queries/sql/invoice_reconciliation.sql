@@ -1,5 +1,6 @@
 SELECT trim(fct_no_facture, $space) AS invoice_number, count(*) AS n_lines,
-       count(*) FILTER (keep_reasons = '') AS n_imported, count(*) FILTER (line_value IS NULL) AS n_unvalued,
+       count(*) FILTER (keep_reasons = '') AS n_imported,
+       count(*) FILTER (line_value IS NULL) AS n_unvalued,
        coalesce(sum(line_value), 0)::DECIMAL(38, 2) AS total_value,
        coalesce(sum(line_value) FILTER (keep_reasons = ''), 0)::DECIMAL(38, 2) AS imported_value,
        count(DISTINCT batch_id) AS n_batches,

@@ -11,6 +11,7 @@ SELECT line_id, issue, batch_id,
        concat('Article Code ''', article_code, CASE issue
            WHEN 'review' THEN printf(''' (Serial ''%s'') is not in the catalog', detail)
            WHEN 'duplicate' THEN printf(''' (Serial ''%s'') is repeated within the batch', detail)
-           ELSE printf(''' (Project Code ''%s'') has no location for prefix ''%s''', detail, mission_prefix)
+           ELSE printf(''' (Project Code ''%s'') has no location for prefix ''%s''', detail,
+                       mission_prefix)
        END) AS message
 FROM raised

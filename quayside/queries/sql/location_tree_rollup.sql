@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT complete_name, [part FOR part IN string_split(complete_name, '/') IF part <> ''] AS segments
+    SELECT complete_name,
+           [part FOR part IN string_split(complete_name, '/') IF part <> ''] AS segments
     FROM stock_locations
     WHERE trim(complete_name, $space) <> ''
 ), ancestors AS (
@@ -8,7 +9,8 @@ WITH paths AS (
 SELECT array_to_string(segments[:n], '/') AS node_path, n::INT AS depth,
        if(n > 1, array_to_string(segments[:n - 1], '/'), NULL) AS parent_path,
        count(*) FILTER (n = len(segments)) AS n_records, count(*) AS n_locations,
-       count(*) FILTER (ends_with(complete_name, 'VL_Transit_IN') AND complete_name ILIKE '%coordination%')
+       count(*) FILTER (ends_with(complete_name, 'VL_Transit_IN')
+                          AND complete_name ILIKE '%coordination%')
            AS n_transit_in,
        count(DISTINCT segments[n + 1]) AS n_children
 FROM ancestors

@@ -6,7 +6,8 @@ WITH lists AS (
     FROM $manifest_documents JOIN $manifest_validation USING (manifest_id)
     WHERE status = 'valid' AND outcome = 'completed'
 ), entries AS (
-    SELECT manifest_id, issue, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM lists
+    SELECT manifest_id, issue, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
+    FROM lists
 ), matched AS (
     SELECT *, string_split(nullif(regexp_extract(entry ->> '$$', if(issue = 'missing_location',
                'Article Code ''[^'']*'' \(Project Code ''[^'']*''\).*?prefix ''[^'']*''',

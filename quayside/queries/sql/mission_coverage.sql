@@ -6,11 +6,13 @@ WITH prefixes AS (
     SELECT mission_prefix, mission_prefix IN (FROM $allowed_prefixes) AS is_allowed,
            mission_prefix IN (SELECT mission_prefix FROM $location_prefix_map) AS has_location,
            count(line_id) AS n_lines,
-           count(*) FILTER (keep_reasons NOT LIKE 'NOT ASSET%' AND trim(fct_cli_code_fac, $space) = 'ES001MES')
+           count(*) FILTER (keep_reasons NOT LIKE 'NOT ASSET%'
+                              AND trim(fct_cli_code_fac, $space) = 'ES001MES')
                AS n_eligible,
            (SELECT count(*) FROM stock_locations
             WHERE ends_with(complete_name, 'VL_Transit_IN')
-              AND upper(left(string_split(complete_name, '/')[-2], 2)) = prefixes.mission_prefix) AS n_transit_sites
+              AND upper(left(string_split(complete_name, '/')[-2], 2)) = prefixes.mission_prefix)
+                  AS n_transit_sites
     FROM prefixes LEFT JOIN $screened_lines USING (mission_prefix)
     GROUP BY mission_prefix
 )

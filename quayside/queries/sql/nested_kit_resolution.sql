@@ -7,11 +7,13 @@ WITH RECURSIVE own AS (
     FROM climb JOIN own USING (batch_id, code, serial)
     WHERE is_packed AND NOT list_contains(passed, own.line_id)
 ), summit AS (
-    SELECT climb.line_id, code AS outer_kit_code, serial AS outer_kit_serial, own.line_id AS outer_line_id,
+    SELECT climb.line_id, code AS outer_kit_code, serial AS outer_kit_serial,
+           own.line_id AS outer_line_id,
            (len(passed) + 1)::INT AS depth
     FROM climb LEFT JOIN own USING (batch_id, code, serial)
     WHERE is_packed IS NOT TRUE
 )
-SELECT line_id, batch_id, outer_kit_code, outer_kit_serial, outer_line_id, depth, depth IS NULL AS in_cycle
+SELECT line_id, batch_id, outer_kit_code, outer_kit_serial, outer_line_id, depth,
+       depth IS NULL AS in_cycle
 FROM $packed_lines LEFT JOIN summit USING (line_id)
 WHERE is_packed

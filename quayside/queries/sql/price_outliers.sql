@@ -3,7 +3,8 @@ WITH priced AS (
     FROM $current_checked_lines
     WHERE article_key <> '' AND unit_price > 0
 ), medians AS (
-    SELECT article_key, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price, count(*) AS n_priced
+    SELECT article_key, list(price ORDER BY price)[(count(*) + 1) // 2] AS median_price,
+           count(*) AS n_priced
     FROM priced
     GROUP BY article_key
 )

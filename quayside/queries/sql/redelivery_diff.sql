@@ -13,7 +13,8 @@ WITH pairs AS (
 )
 SELECT batch_id, article_key, serial_key, previous_batch_id,
        coalesce(len(b.bag), 0) AS n_before, coalesce(len(a.bag), 0) AS n_after,
-       CASE WHEN n_before = 0 THEN 'added' WHEN n_after = 0 THEN 'removed' ELSE 'changed' END AS change_type
+       CASE WHEN n_before = 0 THEN 'added' WHEN n_after = 0 THEN 'removed'
+            ELSE 'changed' END AS change_type
 FROM (FROM pairs JOIN bags ON delivered_in = previous_batch_id) b
 FULL JOIN (FROM pairs JOIN bags ON delivered_in = batch_id) a
     USING (batch_id, previous_batch_id, article_key, serial_key)

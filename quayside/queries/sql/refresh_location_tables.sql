@@ -3,7 +3,8 @@ WITH locations AS (
     FROM $pulled_records JOIN $erp_pull_audit USING (company_id, model, pull_id)
     WHERE is_current AND model = 'location'
 ), sites AS (
-    SELECT *, 'Transit In' AS location_type, upper(left(string_split(location_path, '/')[-2], 2)) AS mission_code
+    SELECT *, 'Transit In' AS location_type,
+           upper(left(string_split(location_path, '/')[-2], 2)) AS mission_code
     FROM locations WHERE ends_with(location_path, 'VL_Transit_IN')
     UNION ALL
     SELECT *, 'Coordination', upper(left(string_split(location_path, '/')[-1], 2))

@@ -1,6 +1,8 @@
 WITH failed AS (
-    SELECT trim(coalesce(article_code, ''), $space) AS code, batch_id, feed, mission_prefix, landed_at,
-           nullif(trim(art_des1, $space), '') AS wording, count(*) OVER (PARTITION BY code, wording) AS frequency
+    SELECT trim(coalesce(article_code, ''), $space) AS code, batch_id, feed, mission_prefix,
+           landed_at,
+           nullif(trim(art_des1, $space), '') AS wording,
+           count(*) OVER (PARTITION BY code, wording) AS frequency
     FROM $current_checked_lines
     WHERE is_review
 )

@@ -1 +1,2 @@
-FROM (SELECT nullif(trim(COLUMNS(*), $space), '') FROM $clean_catalog) WHERE article_code IS NOT NULL
+FROM (SELECT nullif(trim(COLUMNS(*), $space), '') FROM $clean_catalog)
+WHERE article_code IS NOT NULL

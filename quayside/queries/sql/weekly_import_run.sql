@@ -1,5 +1,6 @@
 WITH codes AS (
-    SELECT trim(article_code, $space) FROM $refresh_article_catalog WHERE article_code NOT IN $markers
+    SELECT trim(article_code, $space) FROM $refresh_article_catalog
+    WHERE article_code NOT IN $markers
     UNION SELECT code FROM $catalog_keys WHERE NOT EXISTS (FROM $refresh_article_catalog)
 ), transit_in AS (
     FROM $refresh_location_tables WHERE sheet = 'transit_in'
@@ -8,7 +9,8 @@ WITH codes AS (
     UNION SELECT mission_prefix FROM $location_prefix_map WHERE NOT EXISTS (FROM transit_in)
 ), counted AS (
     SELECT file_id, count(i.row_no) AS n_rows, count(a.row_no) AS n_imported,
-           count(a.row_no) FILTER ((trim(article_code, $space) IN (FROM codes)) IS NOT TRUE) AS n_review,
+           count(a.row_no) FILTER ((trim(article_code, $space) IN (FROM codes)) IS NOT TRUE)
+               AS n_review,
            count(a.row_no) FILTER (mission_prefix NOT IN (FROM located)) AS n_missing_location,
            count(*) FILTER (is_duplicate) AS n_duplicate
     FROM inbox_files LEFT JOIN $ingest_extracts i USING (file_id)
@@ -23,8 +25,10 @@ WITH codes AS (
                 WHEN n_imported = 0 THEN 'nothing_to_import'
                 WHEN verdict = 'cannot_export' THEN 'failed'
                 ELSE 'completed' END AS outcome
-    FROM $fetch_weekly_extract LEFT JOIN $extract_file_audit USING (file_id) LEFT JOIN counted USING (file_id)
+    FROM $fetch_weekly_extract LEFT JOIN $extract_file_audit USING (file_id)
+    LEFT JOIN counted USING (file_id)
 )
 SELECT feed, file_name, outcome, counted.* EXCLUDE (file_id)
 FROM decided
-LEFT JOIN counted ON counted.file_id = decided.file_id AND outcome NOT IN ('not_ready', 'error', 'failed')
+LEFT JOIN counted ON counted.file_id = decided.file_id
+  AND outcome NOT IN ('not_ready', 'error', 'failed')

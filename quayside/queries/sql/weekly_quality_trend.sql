@@ -8,5 +8,6 @@ WITH weeks AS (
 SELECT w.*, w.n_flagged / nullif(w.n_imported, 0) AS flagged_share,
        sum(p.n_flagged) / nullif(sum(p.n_imported), 0) AS prior_share,
        w.n_lines / nullif(avg(p.n_lines), 0) AS volume_ratio
-FROM weeks w LEFT JOIN weeks p ON p.feed = w.feed AND p.week_start BETWEEN w.week_start - 28 AND w.week_start - 7
+FROM weeks w
+LEFT JOIN weeks p ON p.feed = w.feed AND p.week_start BETWEEN w.week_start - 28 AND w.week_start - 7
 GROUP BY w.feed, w.week_start, w.n_lines, w.n_imported, w.n_flagged

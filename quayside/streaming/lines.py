@@ -2,6 +2,9 @@
 
 Spark's state store holds the aggregates, and each micro-batch writes only what it changed.
 There is no watermark: a line counts however late it comes.
+
+A job that looks article codes up takes a ``history`` of earlier lines. If its lists are too large
+to broadcast, that tells it which codes to spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.distributed.joins import lookup
+from quayside.distributed.sizing import fits_broadcast
 from quayside.functions.tags import utc_date, week_start
 from quayside.functions.values import line_value, money_total, parse_date
 from quayside.layout import LINE_KEY
-from quayside.operators.articles import substitute, validate
+from quayside.operators.articles import frequent_codes, substitute, validate
 from quayside.operators.checks import (
     ASSET_KEY,
     flag_missing_location,
@@ -59,12 +63,14 @@ def start_asset_positions(
     prefixes: DataFrame,
     store: Store,
     every: str | None = None,
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep ``positions``: where each serial-numbered asset was last sent, by ship date.
 
     A line that is sent again is recognised by its id and ignored.
     """
-    assets = serial_numbered(locate(substitute(accepted(screened), substitutions), prefixes))
+    translated = substitute(accepted(screened), substitutions, _hot_codes(history, substitutions))
+    assets = serial_numbered(locate(translated, prefixes))
     shipment = F.struct(
         parse_date("sdt_dt_enlev").alias("ship_date"),
         "line_id",
@@ -87,7 +93,11 @@ def start_asset_positions(
 
 
 def start_batch_quality(
-    screened: DataFrame, lookups: Lookups, store: Store, every: str | None = None
+    screened: DataFrame,
+    lookups: Lookups,
+    store: Store,
+    every: str | None = None,
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep ``quality``: each batch's line and flag counts while its lines are still arriving.
 
@@ -95,7 +105,8 @@ def start_batch_quality(
     repeated assets leave the state store. The latter turn lines that were counted as clean into
     duplicates when their twin arrives, so earlier lines are never read again.
     """
-    validated = validate(screened, lookups.substitutions, lookups.catalog_codes)
+    lists = (lookups.substitutions, lookups.catalog_codes)
+    validated = validate(screened, *lists, _hot_codes(history, *lists))
     flagged = with_asset_key(flag_missing_location(flag_review(validated), lookups.prefixes))
     # Every line counts towards its batch, whose tally has no asset, and perhaps to its asset.
     assets = F.expr(
@@ -118,6 +129,10 @@ def start_batch_quality(
     return start_stream(tallies, store, _update_quality, every)
 
 
+def _hot_codes(history: DataFrame | None, *lists: DataFrame) -> list[str] | None:
+    return None if history is None or all(map(fits_broadcast, lists)) else frequent_codes(history)
+
+
 def _update_quality(draft: Draft, changed: DataFrame) -> None:
     draft.upsert("tallies", changed, ["batch_id", "asset"])
     touched = draft.read("tallies").where("asset IS NULL").select("batch_id")

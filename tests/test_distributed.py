@@ -48,10 +48,13 @@ def test_salted_lookup_equals_a_plain_join(harsh_spark, how):
     )
 
 
-def test_salted_lookup_spreads_a_hot_key(unadaptive):
+@pytest.mark.parametrize("hot_keys", [None, [0]])
+def test_salted_lookup_spreads_a_hot_key(unadaptive, hot_keys):
     lines, table = skewed_lines(unadaptive), unadaptive.range(500).toDF("key")
     assert largest_share(lines.join(table, "key")) > 0.75
-    assert largest_share(joins.lookup(lines, table, ["key"], "inner")) < 0.3
+    salted = joins.lookup(lines, table, ["key"], "inner", hot_keys=hot_keys)
+    assert largest_share(salted) < 0.3
+    assert salted.count() == lines.join(table, "key").count()
 
 
 def test_join_back_spreads_a_hot_group_and_loses_no_row(unadaptive, monkeypatch):
