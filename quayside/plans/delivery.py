@@ -12,6 +12,7 @@ from quayside.functions.text import sentence
 from quayside.layout import CELLS, headers
 from quayside.operators.template import IMPORT_HEADERS
 from quayside.sinks.extracts import SOURCE_HEADER
+from quayside.sinks.files import path_segment
 from quayside.sinks.store import Draft, Store
 from quayside.sinks.workbooks import MAX_DATA_ROWS, Sheet, with_file_no, write_workbooks
 from quayside.sources.lists import CATALOG_HEADERS
@@ -60,7 +61,8 @@ def write_stage_workbooks(
     rows, name = with_file_no(lines, max_rows), "batch_id"
     if "batch_name" in batches.columns:
         name = "batch_name"
-        rows = lookup(rows, batches.select("batch_id", name), ["batch_id"])
+        names = batches.select("batch_id", path_segment(name).alias(name))
+        rows = lookup(rows, names, ["batch_id"])
     stem = sentence(f"{number}_EXTRACTION_", F.col(name))
     files = write_workbooks([(sheet, rows)], draft.folder(f"{stage}_xlsx"), stem)
     serials = {"first_label": "first_serial", "last_label": "last_serial"}

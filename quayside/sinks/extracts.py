@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import marker_as_null, sentence
 from quayside.layout import CELLS, header_array
-from quayside.sinks.files import write_pieces
+from quayside.sinks.files import write_files
 
 SOURCE_HEADER = "SOURCE_FILE"
 
@@ -35,7 +35,7 @@ def write_conformed_extracts(
             F.when(F.expr("line_id > 0 AND overlong IS NULL"), _line(values)),
         ).alias("content"),
     )
-    write_pieces(pieces, "line_id")
+    write_files(pieces, "line_id")
 
 
 def _line(fields: str) -> Column:

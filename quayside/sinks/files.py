@@ -39,14 +39,10 @@ def batch_file(folder: str, batch_key: Sequence[str]) -> Column:
     return path_under(folder, week, feed, name)
 
 
-def write_files(files: DataFrame) -> None:
-    """Write each row's ``content`` to its ``path``; no shuffle is needed."""
-    copy_files(files, "path").write.format("noop").mode("append").save()
-
-
-def write_pieces(pieces: DataFrame, order: str) -> None:
-    """Write files whose ``content`` comes in many rows, streaming them in the given order."""
-    write_files(pieces.repartition("path").sortWithinPartitions("path", order))
+def write_files(pieces: DataFrame, *order: str) -> None:
+    """Write ``content`` to ``path``. A file of many rows is streamed in the given order."""
+    ordered = deal_out(pieces, "path").sortWithinPartitions("path", *order)
+    copy_files(ordered, "path").write.format("noop").mode("append").save()
 
 
 def copy_files(files: DataFrame, target: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.distributed.joins import lookup
-from quayside.distributed.scratch import scratch_scope
+from quayside.distributed.scratch import materialize, scratch_scope
 from quayside.filesystem import FileSystem
 from quayside.functions.text import quoted
 
@@ -86,15 +86,18 @@ class Store:
 
     def merge(self, table: str, writes: dict[str, dict]) -> DataFrame:
         """The rows of these versions that no newer one among them replaces."""
+        how = next(iter(writes.values())) if len(writes) > 1 else {}
+        if key := how.get("key"):
+            # The oldest version is usually by far the largest, so it stays out of the window.
+            *later, oldest = writes.items()
+            recent = self.scan(table, dict(later))
+            recent = _newest_per_key(recent, key) if len(later) > 1 else recent
+            return _overlay(self.scan(table, dict([oldest])), recent, key).drop("version")
         rows = self.scan(table, writes)
-        if len(writes) > 1:
-            newest = next(iter(writes.values()))
-            if newest.get("key"):
-                rows = _newest_per_key(rows, newest["key"])
-            elif newest.get("batch_order"):
-                in_force = self.read(BATCHES).selectExpr("batch_id", "written_in AS version")
-                kept = lookup(rows, in_force, in_force.columns, "left_semi", newest["batch_order"])
-                rows = kept.selectExpr(*map(quoted, rows.columns))
+        if order := how.get("batch_order"):
+            in_force = self.read(BATCHES).selectExpr("batch_id", "written_in AS version")
+            kept = lookup(rows, in_force, in_force.columns, "left_semi", order)
+            rows = kept.selectExpr(*map(quoted, rows.columns))
         return rows.drop("version")
 
     def read_last_run(self, table: str) -> DataFrame:
@@ -187,12 +190,10 @@ class Draft:
 
         Usually only these rows are written, but now and then the whole table is.
         """
-        if len(self.store.writes(table)) < MAX_UPSERTS:
-            self._write(table, rows, key=list(key))
-            return
-        stored = self.store.read(table).withColumn("version", F.lit(0))
-        both = rows.withColumn("version", F.lit(1)).unionByName(stored, allowMissingColumns=True)
-        self._write(table, _newest_per_key(both, key).drop("version"), key=list(key), whole=True)
+        whole = len(self.store.writes(table)) >= MAX_UPSERTS
+        if whole:
+            rows = _overlay(self.store.read(table), materialize(rows), key)
+        self._write(table, rows, key=list(key), whole=whole)
 
     def replace_batches(self, batches: DataFrame) -> None:
         """Name the batches that this version replaces, one row each, with or without lines."""
@@ -227,6 +228,13 @@ class Draft:
         self.tables[table] = {"schema": rows.schema.jsonValue(), **how}
 
 
+def _overlay(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows, and the old ones whose key is not among them; null equals null."""
+    replaced = new.select(F.struct(*key).alias("_key"))
+    kept = old.join(replaced, F.struct(*key) == F.col("_key"), "anti")
+    return new.unionByName(kept, allowMissingColumns=True)
+
+
 def _newest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A key has one row per version at most, which bounds this window."""
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("version")))

@@ -4,7 +4,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
-from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,9 +16,9 @@ from quayside.distributed.ordering import BLOCK_BITS, number_rows
 from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
 from quayside.filesystem import open_for_writing
-from quayside.functions.text import quoted, sentence
+from quayside.functions.text import quoted
 from quayside.layout import LINE_KEY
-from quayside.sinks.files import path_under, runs_of
+from quayside.sinks.files import runs_of
 from quayside.sinks.xlsx import Rows, write_workbook
 
 # A sheet has 1,048,576 rows, one of which is the header.
@@ -92,12 +91,12 @@ def write_workbooks(
 
     Args:
         sheets: Each sheet with its rows, which have ``batch_id``, ``line_id`` and ``file_no``.
-        stem: The start of the file name; it must tell the batches apart.
+        stem: What tells the batches' files apart. Pass text from the data through
+            ``files.path_segment`` first.
     """
-    path = path_under(folder, sentence(stem, "_", F.col("file_no"), ".xlsx"))
     stacked = (
-        rows.withColumn("_path", path).selectExpr(
-            "_path AS path",
+        rows.withColumn("_stem", stem).selectExpr(
+            "concat(_stem, '_', file_no) AS name",
             *LINE_KEY,
             "file_no",
             f"{sheet_no} AS sheet_no",
@@ -110,34 +109,33 @@ def write_workbooks(
         deal_out(cells, "batch_id", "file_no")
         .sortWithinPartitions("batch_id", "file_no", "sheet_no", "line_id")
         .mapInArrow(
-            partial(_write_partition, layouts=[sheet for sheet, _ in sheets]),
+            partial(_write_partition, folder=folder, layouts=[sheet for sheet, _ in sheets]),
             from_arrow_schema(_WRITTEN),
         )
     )
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], layouts: list[Sheet]
+    batches: Iterator[pa.RecordBatch], folder: str, layouts: list[Sheet]
 ) -> Iterator[pa.RecordBatch]:
-    written: list[dict] = []
-    for path, slices in runs_of(batches, "path"):
+    for name, slices in runs_of(batches, "name"):
+        head, path = next(slices), f"{folder}/{name}.xlsx"
+        [file] = head.select(["batch_id", "file_no"]).slice(0, 1).to_pylist()
+        file |= {"path": path, "n_rows": 0, "n_cells": 0, "n_chars": 0}
+        totals = [{**file, "sheet": layout.name or name} for layout in layouts]
         with open_for_writing(path) as stream:
-            write_workbook(stream, _sheets(slices, layouts, written))
-    yield pa.RecordBatch.from_pylist(written, _WRITTEN)
+            write_workbook(stream, _sheets(chain([head], slices), layouts, totals))
+        yield pa.RecordBatch.from_pylist(totals, _WRITTEN)
 
 
 def _sheets(
-    slices: Iterator[pa.RecordBatch], layouts: list[Sheet], written: list[dict]
+    slices: Iterator[pa.RecordBatch], layouts: list[Sheet], totals: list[dict]
 ) -> Iterator[tuple[str, Iterator[Rows]]]:
-    """One file's sheets, also those without rows; the totals of each are added to ``written``."""
-    head = next(slices)
-    [file] = head.select(["path", "batch_id", "file_no"]).slice(0, 1).to_pylist()
-    runs = runs_of(chain([head], slices), "sheet_no")
+    """One file's sheets, also those without rows. Each one's ``totals`` grow as it is written."""
+    runs = runs_of(slices, "sheet_no")
     upcoming, run = next(runs)
-    for sheet_no, layout in enumerate(layouts):
-        name = layout.name or PurePosixPath(file["path"]).stem
-        written.append({**file, "sheet": name, "n_rows": 0, "n_cells": 0, "n_chars": 0})
-        yield name, _rows(run if sheet_no == upcoming else iter(()), layout, written[-1])
+    for sheet_no, (layout, total) in enumerate(zip(layouts, totals)):
+        yield total["sheet"], _rows(run if sheet_no == upcoming else iter(()), layout, total)
         if sheet_no == upcoming:
             upcoming, run = next(runs, (None, None))
 

@@ -5,6 +5,7 @@ import logging
 
 import pytest
 
+from quayside.distributed import sizing
 from quayside.layout import CELLS, MissingColumnsError
 from quayside.operators.template import IMPORT_HEADERS
 from quayside.plans import reporting
@@ -97,6 +98,15 @@ def test_an_empty_allowlist_warns_and_excludes_every_line(spark, tmp_path, caplo
     assert set(CELLS) <= set(store.read("excluded").columns)
 
 
+def test_a_large_archive_in_batch_order_is_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "has_few_splits", lambda table: False)
+    archive = archive_of(spark, tmp_path / "data", batch(1, [line(), KIT]) + batch(2, [KIT]))
+    monkeypatch.setattr(type(archive.lines), "hint", stop)
+    screened = importing.screen_shipments(spark, archive.tables.folder, str(tmp_path / "out"))
+    assert values(screened, "line_id", "family") == [(101, "ELAP"), (102, "KMED"), (201, "KMED")]
+    assert len(list(tmp_path.glob("out/screened/*/batch_id=*/*.parquet"))) == 2
+
+
 def test_deliveries_may_come_twice_out_of_order_or_be_interrupted(spark, tmp_path, monkeypatch):
     lines = batch(1, [line()]) + batch(2, [line()]) + batch(3, [KIT]) + batch(4, [line(), line()])
     deliveries = [delivery(1, day=4), delivery(2, day=5), delivery(3, day=6), delivery(4, feed="S")]
