@@ -51,13 +51,14 @@ def lookup(
     if hot_keys is not None:
         # Lines without a key match nothing, but they too must not all go to one task.
         n_salts = F.when(F.isnull(*on) | F.col(*on).isin(list(hot_keys)), n_salts).otherwise(1)
+        entries = _copy_to_salts(table, n_salts)
     elif rows.isStreaming:
         n_salts = F.lit(_STREAM_SALTS)
-    salted = rows.withColumn(_SALT, _salt(spread_by, n_salts))
-    if hot_keys is None and not rows.isStreaming:
-        entries = salted.select(*on, _SALT).distinct().join(table, list(on))
-    else:
         entries = _copy_to_salts(table, n_salts)
+    else:
+        asked = rows.select(*on, _salt(spread_by, n_salts).alias(_SALT)).distinct()
+        entries = asked.join(table, list(on))
+    salted = rows.withColumn(_SALT, _salt(spread_by, n_salts))
     return salted.join(entries, [*on, _SALT], how).drop(_SALT)
 
 

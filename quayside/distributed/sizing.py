@@ -48,10 +48,14 @@ def lies_together(table: DataFrame, key: Sequence[str]) -> bool:
 
 
 def deal_out(work: DataFrame, *key: str) -> DataFrame:
-    """Spread rows that are tiny but stand for much work, such as the names of files to read.
+    """Partition by key rows that are small for the work they stand for, such as files to write.
 
-    Left to itself, adaptive execution would put them all in one partition.
+    Left to itself, adaptive execution would put them all in one task. A small table gets one
+    task per core, unless the cluster adds cores as tasks queue up.
     """
     spark = work.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return work.repartition(max(partitions, spark.sparkContext.defaultParallelism), *key)
+    tasks = spark.sparkContext.defaultParallelism
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if elastic or not has_few_splits(work):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return work.repartition(tasks, *key)

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,22 @@ class NotPublishedError(LookupError):
     """A table is read that no run has written."""
 
 
+@dataclass(frozen=True)
+class Write:
+    """What a marker says about one table. With nothing but a schema, its rows were appended.
+
+    Attributes:
+        whole: The rows replace all earlier ones.
+        key: The rows replace the earlier ones that share these columns.
+        batch_order: The rows belong to batches, are replaced with them, and are sorted thus.
+    """
+
+    schema: dict
+    whole: bool = False
+    key: Sequence[str] = ()
+    batch_order: Sequence[str] = ()
+
+
 class Store:
     """A folder of tables that change together.
 
@@ -54,7 +71,7 @@ class Store:
         self.batch_key = list(batch_key)
         self.partition_by = list(partition_by)
         self._files = FileSystem(spark, root)
-        self._markers: dict[str, dict] = {}
+        self._markers: dict[str, dict[str, Write]] = {}
         self.root = self._files.qualify(root)
 
     def versions(self) -> list[str]:
@@ -77,52 +94,51 @@ class Store:
         draft = Draft(self, f"{len(self.versions()) + 1:08d}-{uuid.uuid4().hex[:8]}-{label}")
         with scratch_scope():
             yield draft
-        self._files.write_text(f"{self.root}/_published/{draft.version}", json.dumps(draft.tables))
+        marker = json.dumps(draft.tables, default=asdict)
+        self._files.write_text(f"{self.root}/_published/{draft.version}", marker)
         self._markers[draft.version] = draft.tables
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table that are in force."""
-        return self.merge(table, self.writes(table))
+        return self.merge(table, self._published(table))
 
-    def merge(self, table: str, writes: dict[str, dict]) -> DataFrame:
+    def merge(self, table: str, writes: dict[str, Write]) -> DataFrame:
         """The rows of these versions that no newer one among them replaces."""
-        how = next(iter(writes.values())) if len(writes) > 1 else {}
-        if key := how.get("key"):
+        *later, oldest = writes.items()
+        newest = next(iter(writes.values()))
+        if newest.key and later:
             # The oldest version is usually by far the largest, so it stays out of the window.
-            *later, oldest = writes.items()
             recent = self.scan(table, dict(later))
-            recent = _newest_per_key(recent, key) if len(later) > 1 else recent
-            return _overlay(self.scan(table, dict([oldest])), recent, key).drop("version")
+            recent = _newest_per_key(recent, newest.key) if len(later) > 1 else recent
+            return _overlay(self.scan(table, dict([oldest])), recent, newest.key).drop("version")
         rows = self.scan(table, writes)
-        if order := how.get("batch_order"):
+        if newest.batch_order and len(self.versions()) > 1:
             in_force = self.read(BATCHES).selectExpr("batch_id", "written_in AS version")
-            kept = lookup(rows, in_force, in_force.columns, "left_semi", order)
+            kept = lookup(rows, in_force, in_force.columns, "left_semi", newest.batch_order)
             rows = kept.selectExpr(*map(quoted, rows.columns))
         return rows.drop("version")
 
     def read_last_run(self, table: str) -> DataFrame:
         """Only the rows that the most recent run wrote to a table."""
-        newest = dict(list(self.writes(table).items())[:1])
+        newest = dict(list(self._published(table).items())[:1])
         rows = self.scan(table, newest)
         if table == BATCHES:
             rows = rows.where("written_in = version")
         return rows.drop("version")
 
-    def writes(self, table: str) -> dict[str, dict]:
+    def writes(self, table: str) -> dict[str, Write]:
         """The versions that a table is made of, newest first, with how each was written."""
         found = {}
         for version in reversed(self.versions()):
             if write := self._marker(version).get(table):
                 found[version] = write
-                if write.get("whole"):
+                if write.whole:
                     break
         return found
 
-    def scan(self, table: str, writes: dict[str, dict]) -> DataFrame:
+    def scan(self, table: str, writes: dict[str, Write]) -> DataFrame:
         """All rows of these versions in the newest one's layout, with a ``version`` column."""
-        if not writes:
-            raise NotPublishedError(f"no table '{table}' has been published in {self.root}")
-        layout = StructType.fromJson(next(iter(writes.values()))["schema"]).add("version", "string")
+        layout = StructType.fromJson(next(iter(writes.values())).schema).add("version", "string")
         reader = self.spark.read.schema(layout).option("basePath", f"{self.root}/{table}")
         rows = reader.parquet(*(self.folder(table, version) for version in writes))
         return rows.selectExpr(*map(quoted, layout.names))
@@ -138,7 +154,7 @@ class Store:
 
     def last_folder(self, table: str) -> str:
         """The folder of :meth:`read_last_run`."""
-        return self.folder(table, next(iter(self.writes(table))))
+        return self.folder(table, next(iter(self._published(table))))
 
     def batch_folder(self, folder: str | None) -> Column:
         """For each row of ``batches``, the folder with its lines below a table's folder."""
@@ -148,11 +164,16 @@ class Store:
         )
         return F.concat(F.lit(folder).cast("string"), *levels)
 
-    def _marker(self, version: str) -> dict[str, dict]:
+    def _published(self, table: str) -> dict[str, Write]:
+        if writes := self.writes(table):
+            return writes
+        raise NotPublishedError(f"no table '{table}' has been published in {self.root}")
+
+    def _marker(self, version: str) -> dict[str, Write]:
         """The tables of a version. A marker never changes, so it is read only once."""
         if version not in self._markers:
-            text = self._files.read_text(f"{self.root}/_published/{version}")
-            self._markers[version] = json.loads(text)
+            marker = json.loads(self._files.read_text(f"{self.root}/_published/{version}"))
+            self._markers[version] = {table: Write(**write) for table, write in marker.items()}
         return self._markers[version]
 
 
@@ -162,7 +183,7 @@ class Draft:
     def __init__(self, store: Store, version: str):
         self.store = store
         self.version = version
-        self.tables: dict[str, dict] = {}
+        self.tables: dict[str, Write] = {}
 
     def folder(self, table: str) -> str:
         return self.store.folder(table, self.version)
@@ -174,7 +195,7 @@ class Draft:
     def preview(self, table: str) -> DataFrame:
         """A table that this version appends to or upserts, as it will be once published."""
         own = self.tables[table]
-        earlier = {} if own.get("whole") else self.store.writes(table)
+        earlier = {} if own.whole else self.store.writes(table)
         return self.store.merge(table, {self.version: own, **earlier})
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
@@ -225,7 +246,7 @@ class Draft:
 
     def _write(self, table: str, rows: DataFrame, levels: Sequence[str] = (), **how) -> None:
         rows.write.partitionBy(*levels).parquet(self.folder(table))
-        self.tables[table] = {"schema": rows.schema.jsonValue(), **how}
+        self.tables[table] = Write(rows.schema.jsonValue(), **how)
 
 
 def _overlay(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

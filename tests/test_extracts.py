@@ -64,7 +64,7 @@ def test_cells_are_found_by_header_in_every_block(spark):
     lines = [line(serial=f"{n:04d}", art_des1="two\nlines", weight=str(n)) for n in range(1, 40)]
     content = extract(lines, ["weight", *reversed(CELLS)])
     files = extract_files(table(spark, "inbox_files", [(*delivery(1), content)]))
-    parsed = extract_lines(parse_records(files, block_bytes=200))
+    parsed = extract_lines(parse_records(files, block_bytes=100))
     assert values(parsed, "line_id", "pcl_no_serie_lot", "art_des1", "extra_cells.value") == [
         (n, f"{n:04d}", "two\nlines", [str(n)]) for n in range(1, 40)
     ]
