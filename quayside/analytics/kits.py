@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.distributed.graphs import follow_to_end
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize, together
+from quayside.distributed.sizing import measured
 from quayside.functions.text import match_key
 
 
@@ -34,7 +35,7 @@ def usual_components(lines: DataFrame) -> DataFrame:
             F.expr("min(struct(-n_kits, n_lines)).n_lines AS lines_per_kit"),
         )
     )
-    counted = lookup(components, instances, ["kit_code"], "inner", ["component_code"])
+    counted = lookup(components, measured(instances), ["kit_code"], "inner", ["component_code"])
     return counted.where("2 * n_with_component >= n_instances")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize
-from quayside.distributed.sizing import deal_out, fan_out
+from quayside.distributed.sizing import deal_out, fan_out, measured
 from quayside.functions.text import non_blank, or_empty, strip
 from quayside.operators.articles import REVIEW
 
@@ -50,7 +50,7 @@ def rank_backlog(unknown: DataFrame) -> DataFrame:
         .select("n_lines", (at_least_as_many - F.col("count") + 1).alias("backlog_rank"))
     )
     described = codes.join(usual_descriptions(uses, "count"), "article_code")
-    return lookup(described, ranks, ["n_lines"], "inner", ["article_code"]).select(
+    return lookup(described, measured(ranks), ["n_lines"], "inner", ["article_code"]).select(
         *described.columns, "backlog_rank"
     )
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.scratch import materialize
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
@@ -17,6 +19,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(estimate) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A table that is probably far smaller than its source, with a size that can be relied on."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def has_few_splits(table: DataFrame) -> bool:
     """Whether the files behind a table are too small to give every core a split to read."""
     spark = table.sparkSession

@@ -3,6 +3,7 @@
 Where a function takes the ``name`` of a column, any SQL expression of text will do.
 """
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -79,20 +80,18 @@ def without_markers(table: DataFrame, names: Collection[str]) -> DataFrame:
     )
 
 
-def sentence(*parts: Column | str) -> Column:
-    """Concatenate literal strings and columns; a null column contributes nothing."""
-    return F.concat_ws("", *(F.lit(part) if isinstance(part, str) else part for part in parts))
+def fill(template: str) -> Column:
+    """The template with each ``{name}`` replaced by that column's value, or by nothing for null."""
+    parts = re.split(r"\{(.*?)\}", template)
+    parts[::2] = ("'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'" for text in parts[::2])
+    parts[1::2] = (f"string({name})" for name in parts[1::2])
+    return F.expr(f"concat_ws('', {', '.join(parts)})")
 
 
-def short_list(shown: Column | str, total: Column | str) -> Column:
-    """Join the items shown with commas and say how many of ``total`` are not among them."""
-    rest = column(total) - F.size(shown)
-    return or_empty(
-        F.concat(
-            F.array_join(shown, ", "),
-            F.when(rest > 0, sentence(" (+", rest, " more)")).otherwise(""),
-        )
-    )
+def short_list(shown: str, total: str) -> Column:
+    """Join an array with commas and say how many of ``total`` items are not among those shown."""
+    more = f"' (+' || nullif({total} - array_size({shown}), 0) || ' more)'"
+    return F.expr(f"concat_ws('', array_join({shown}, ', '), {more})")
 
 
 def words(text: Column | str) -> Column:

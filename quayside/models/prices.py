@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.distributed.joins import join_back
 from quayside.distributed.scratch import materialize
-from quayside.functions.text import match_key, sentence, strip, words
+from quayside.functions.text import match_key, strip, words
 from quayside.functions.values import parse_price
 from quayside.layout import LINE_KEY
 from quayside.models.training import data_split, fit, publish_model, tokens
@@ -80,5 +80,5 @@ def _evaluate(predictions: DataFrame) -> DataFrame:
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    labels = F.array(*(sentence(f"{name}=", match_key(name)) for name in ("family", "marque")))
-    return lines.select("*", tokens(labels, words("art_des1")))
+    labels = (F.concat(F.lit(f"{name}="), match_key(name)) for name in ("family", "marque"))
+    return lines.select("*", tokens(F.array(*labels), words("art_des1")))

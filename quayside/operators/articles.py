@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
-from quayside.distributed.sizing import fits_broadcast
+from quayside.distributed.sizing import fits_broadcast, measured
 from quayside.functions.text import strip, without_markers
 from quayside.layout import require_columns
 
@@ -95,7 +95,7 @@ def validate(
         checked = mark_in_catalog(translated, codes, strip("fcl_art_code"), "_known")
     else:
         # Large lists are merged first, so that the lines are shuffled only once.
-        checked = substitute(lines, _merged_lists(mapping, codes), frequent)
+        checked = substitute(lines, measured(_merged_lists(mapping, codes)), frequent)
     return checked.withColumn("article_check", article_check(F.col("_known"))).drop("_known")
 
 

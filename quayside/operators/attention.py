@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import number_rows
 from quayside.distributed.scratch import materialize
-from quayside.functions.text import is_blank, non_blank, or_empty, sentence, short_list
+from quayside.distributed.sizing import measured
+from quayside.functions.text import fill, is_blank, non_blank, or_empty, short_list
 from quayside.operators.checks import ISSUES
 from quayside.operators.screening import awaits_breakdown
 
@@ -18,6 +19,15 @@ SECTIONS = ("kits", *ISSUES)
 # How many serials or mission codes a digest entry spells out.
 SHOWN = 5
 
+_MESSAGES = {
+    "review": "Article Code '{article_code}' (Serial '{detail}') is not in the catalog",
+    "duplicate": "Article Code '{article_code}' (Serial '{detail}') is repeated within the batch",
+    "missing_location": (
+        "Article Code '{article_code}' (Project Code '{detail}')"
+        " has no location for prefix '{mission_prefix}'"
+    ),
+}
+
 
 def kit_lines(screened: DataFrame) -> DataFrame:
     """The kits that reached a deployed mission and must be broken into assets by hand."""
@@ -28,11 +38,8 @@ def kit_lines(screened: DataFrame) -> DataFrame:
         F.col("pct_cli_code_liv").alias("mission_code"),
         non_blank("qte").alias("quantity"),
     )
-    message = sentence(
-        "Article Code '", F.col("article_code"), "' - Mission '", F.col("mission_code"), "'",
-        F.concat(F.lit(" - Qty "), "quantity"),
-    )
-    return kits.withColumn("message", message)
+    message = "Article Code '{article_code}' - Mission '{mission_code}'{' - Qty ' || quantity}"
+    return kits.withColumn("message", fill(message))
 
 
 def number_kits(kits: DataFrame) -> DataFrame:
@@ -72,20 +79,9 @@ def issue_lines(
 
 
 def with_message(issues: DataFrame) -> DataFrame:
-    """Put each issue into a sentence, in the wording that manifests have always carried."""
-    article = sentence("Article Code '", F.col("article_code"), "'")
-    issue, detail = F.col("issue"), F.col("detail")
-    asset = sentence(article, " (Serial '", detail, "')")
-    unlocated = sentence(
-        article, " (Project Code '", detail, "') has no location for prefix '",
-        F.col("mission_prefix"), "'",
-    )
-    return issues.withColumn(
-        "message",
-        F.when(issue == "review", sentence(asset, " is not in the catalog"))
-        .when(issue == "duplicate", sentence(asset, " is repeated within the batch"))
-        .otherwise(unlocated),
-    )
+    """Put each issue into a sentence, in the wording that readers of manifests expect."""
+    messages = (F.when(F.col("issue") == issue, fill(text)) for issue, text in _MESSAGES.items())
+    return issues.withColumn("message", F.coalesce(*messages))
 
 
 def digest(issues: DataFrame) -> DataFrame:
@@ -150,7 +146,7 @@ def attention_list(kits: DataFrame, issues: DataFrame) -> DataFrame:
         .agg(F.sum("n_rows").alias("section_rows"), F.count("*").alias("section_items"))
         .withColumn("section_no", F.row_number().over(by_priority))
     )
-    return lookup(items, sections, ["batch_id", "section"], "inner", ["item_no"]).select(
+    return lookup(items, measured(sections), ["batch_id", "section"], "inner", ["item_no"]).select(
         "batch_id", "section_no", "item_no", "section", "subject", "n_rows", "detail",
         "section_rows", "section_items",
     )

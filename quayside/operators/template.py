@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import non_blank, or_empty, sentence, strip
+from quayside.functions.text import non_blank, or_empty, strip
 
 # The template's columns in the order that the register expects, with their headers.
 IMPORT_HEADERS = {
@@ -42,7 +42,7 @@ def decimal_point(price: str = "prix_vente_unit") -> Column:
 def shipment_comment(ship_date: str = "sdt_dt_enlev", kit: str = "code_kit") -> Column:
     """When the item left the warehouse and, on a second line, in which kit."""
     packed = F.concat(F.lit("\nwithin Kit "), non_blank(kit))
-    return sentence("Shipped from BDO on ", strip(ship_date), packed)
+    return F.concat_ws("", F.lit("Shipped from BDO on "), strip(ship_date), packed)
 
 
 def warranty_label(months: str = "garantie") -> Column:

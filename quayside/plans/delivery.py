@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import together
-from quayside.functions.text import sentence
 from quayside.layout import CELLS, headers
 from quayside.operators.template import IMPORT_HEADERS
 from quayside.sinks.extracts import SOURCE_HEADER
@@ -63,7 +62,7 @@ def write_stage_workbooks(
         name = "batch_name"
         names = batches.select("batch_id", path_segment(name).alias(name))
         rows = lookup(rows, names, ["batch_id"])
-    stem = sentence(f"{number}_EXTRACTION_", F.col(name))
+    stem = F.concat(F.lit(f"{number}_EXTRACTION_"), name)
     files = write_workbooks([(sheet, rows)], draft.folder(f"{stage}_xlsx"), stem)
     serials = {"first_label": "first_serial", "last_label": "last_serial"}
     draft.write_details(f"{stage}_workbooks", files.withColumnsRenamed(serials), ["file_no"])
@@ -115,7 +114,7 @@ def deliver_master_data(
     }
     with store.publish() as draft:
         catalogs, location_lists = (
-            write_workbooks(sheets, draft.folder("xlsx"), sentence(f"{name}_", F.col("batch_id")))
+            write_workbooks(sheets, draft.folder("xlsx"), F.concat(F.lit(f"{name}_"), "batch_id"))
             for name, sheets in workbooks.items()
         )
         listed = catalogs.unionByName(location_lists).withColumnRenamed("batch_id", "company_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.distributed.scratch import materialize, together
-from quayside.functions.text import sentence
+from quayside.functions.text import fill
 from quayside.layout import EXPORT_CELLS, headers
 from quayside.operators.deliveries import with_tags
 from quayside.operators.screening import mission_prefix
@@ -74,7 +74,7 @@ def _objection() -> Column:
     """The ``reason`` why a scanned workbook cannot be used, or null."""
     absent = F.array_join(lacking(REQUIRED_HEADERS), ", ")
     return (
-        F.when(F.isnotnull("error"), sentence("unreadable: ", F.col("error")))
-        .when(absent != "", sentence("missing columns: ", absent))
+        F.when(F.isnotnull("error"), fill("unreadable: {error}"))
+        .when(absent != "", F.concat(F.lit("missing columns: "), absent))
         .alias("reason")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quayside.distributed.scratch import together
 from quayside.filesystem import FileSystem
 from quayside.functions.tags import date_tag, week_tag_of
-from quayside.functions.text import sentence
+from quayside.functions.text import fill
 from quayside.operators import articles, screening
 from quayside.operators.deliveries import lines_of
 from quayside.operators.locations import prefix_map
@@ -296,7 +296,7 @@ def _ready(feeds: DataFrame) -> DataFrame:
 
 
 def _lacks(purpose: str) -> Column:
-    return sentence(f"the extract cannot be {purpose}; it lacks ", F.col("missing_columns"))
+    return fill(f"the extract cannot be {purpose}; it lacks {{missing_columns}}")
 
 
 def _fail_feeds(draft: Draft, step: str, feeds: DataFrame, failure: Column) -> None:

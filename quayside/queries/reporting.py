@@ -1,6 +1,7 @@
 """Summaries, digests and notices for the batches of the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.distributed.ordering import number_rows
 from quayside.distributed.scratch import materialize
@@ -46,7 +47,11 @@ def batch_notice_text(
     """Give the full text of each delivery's completion notice, one row per line of text."""
     imports = _summarise(spark, data_dir, output_folder(spark, output), settings)
     to_do = attention.attention_list(imports.read("kits"), imports.read("issues"))
-    return notice_lines(batch_reports(imports.read(BATCHES)), to_do)
+    batches = imports.read(BATCHES)
+    if output is None:
+        # A scratch folder will be gone by the time that anyone reads the notice.
+        batches = batches.withColumn("issues_path", F.expr("string(NULL)"))
+    return notice_lines(batch_reports(batches), to_do)
 
 
 def disposition_breakdown(

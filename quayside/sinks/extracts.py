@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import marker_as_null, sentence
+from quayside.functions.text import marker_as_null
 from quayside.layout import CELLS, header_array
 from quayside.sinks.files import write_files
 
@@ -26,14 +26,13 @@ def write_conformed_extracts(
     names = f"concat({header_array()}, extra_cells.name, array('{SOURCE_HEADER}'))"
     extras = f"transform(extra_cells.value, value -> {marker_as_null('value')})"
     values = f"concat(array({', '.join(CELLS)}), {extras}, array(file_name))"
-    file_no = F.expr(f"line_id DIV {records_per_file} + 1")
+    suffix = F.expr(f"'.' || nullif(line_id DIV {records_per_file} + 1, 1) || '.csv'")
+    header = F.when(F.col("line_id") % records_per_file == 0, _line(names))
+    data = F.when(F.expr("line_id > 0 AND overlong IS NULL"), _line(values))
     pieces = records.where("line_id > 0 OR header IS NOT NULL").select(
-        sentence(path, F.when(file_no > 1, sentence(".", file_no, ".csv"))).alias("path"),
+        F.concat_ws("", path, suffix).alias("path"),
         "line_id",
-        sentence(
-            F.when(F.col("line_id") % records_per_file == 0, _line(names)),
-            F.when(F.expr("line_id > 0 AND overlong IS NULL"), _line(values)),
-        ).alias("content"),
+        F.concat_ws("", header, data).alias("content"),
     )
     write_files(pieces, "line_id")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import running_total
 from quayside.distributed.scratch import materialize
-from quayside.distributed.sizing import fan_out
+from quayside.distributed.sizing import fan_out, measured
 from quayside.functions.documents import as_integer, as_string, member, parse_object, parsed_once
 from quayside.sources.landing import list_files, with_content
 
@@ -128,7 +128,7 @@ class Pulls:
         """The records of these pulls: the pull's columns, ``position``, ``id`` and the fields."""
         fields = RECORD_FIELDS[self._model]
         pages = running_total(self._page_facts, PULL, ["page_offset"], "n_records", "n_so_far")
-        chosen = lookup(pages, pulls, PULL, "inner", ["page_id"]).selectExpr(
+        chosen = lookup(pages, measured(pulls), PULL, "inner", ["page_id"]).selectExpr(
             *pulls.columns, "page_id", "n_so_far - n_records AS n_before"
         )
         # With its true size known, a short list of pages is joined without shuffling the bodies.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.distributed.joins import lookup
-from quayside.distributed.sizing import fits_broadcast
+from quayside.distributed.sizing import fits_broadcast, measured
 from quayside.functions.tags import utc_date, week_start
 from quayside.functions.values import line_value, money_total, parse_date
 from quayside.layout import LINE_KEY
@@ -135,7 +135,7 @@ def _hot_codes(history: DataFrame | None, *lists: DataFrame) -> list[str] | None
 
 def _update_quality(draft: Draft, changed: DataFrame) -> None:
     draft.upsert("tallies", changed, ["batch_id", "asset"])
-    touched = draft.read("tallies").where("asset IS NULL").select("batch_id")
+    touched = measured(draft.read("tallies").where("asset IS NULL").select("batch_id"))
     tallies = lookup(draft.preview("tallies"), touched, ["batch_id"], "left_semi", ["asset"])
     totals = ("n_lines", "n_imported", "n_review", "n_missing_location")
     quality = tallies.groupBy("batch_id").agg(

@@ -76,6 +76,7 @@ def test_an_import_its_report_and_a_rerun_of_one_batch(spark, tmp_path, monkeypa
     assert values(reports.read(BATCHES), "batch_id", "n_kits") == [(1, 1), (2, 0), (3, 1), (4, 0)]
     [notice] = tmp_path.glob("reports/notices/*/Y26W52/N/2_1.txt")
     assert notice.read_text().startswith("Y26W52 - Batch 261228 completed - review needed\n")
+    assert f"2 line(s), table 'import' in {many['a6_path']}\n" in notice.read_text()
 
 
 def test_a_missing_export_column_fails_before_anything_is_written(spark, tmp_path):

@@ -109,7 +109,7 @@ def test_notices_tell_the_whole_story(spark, folder):
     notices = values(reporting.batch_notice_text(spark, folder), "batch_id", "line_no", "text")
     full, empty = ([row[2] for row in notices if row[0] == batch_id] for batch_id in (1, 2))
     assert [row[1] for row in notices] == [*range(1, len(full) + 1), *range(1, len(empty) + 1)]
-    assert full[: full.index("Files")] == [
+    assert full == [
         "Y26W25 - Batch 260622 completed - review needed",
         "",
         "15 line(s) extracted, 10 imported.",
@@ -147,9 +147,14 @@ def test_notices_tell_the_whole_story(spark, folder):
         "Next step",
         "   Work through the list above, then load the import rows.",
         "",
+        "Files",
+        "   For the register: 10 line(s), table 'import'",
+        "   To check: 8 line(s), table 'issues'",
+        "   Left out: 5 line(s), table 'excluded'",
+        "   As screened: 15 line(s), table 'screened'",
     ]
     assert empty[0] == "Y26W26 - Batch 260629 - EMPTY EXTRACT - action needed"
-    assert "   Import rows: none" in empty
+    assert "   For the register: none" in empty
 
 
 def test_customer_rules_and_template_can_be_changed(archive):
