@@ -82,6 +82,7 @@ def substitute(
 
 
 def article_check(in_catalog: Column) -> Column:
+    """The result of the catalog check in words; null counts as not listed."""
     return F.when(in_catalog, CHECKED).otherwise(REVIEW)
 
 

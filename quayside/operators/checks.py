@@ -28,6 +28,7 @@ def serial_numbered(lines: DataFrame) -> DataFrame:
 
 
 def flag_review(validated: DataFrame) -> DataFrame:
+    """Flag the lines whose article code the catalog does not know."""
     return validated.withColumn("is_review", F.col("article_check") == REVIEW)
 
 

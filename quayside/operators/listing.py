@@ -45,6 +45,7 @@ def file_stage(settings: Settings = DEFAULTS) -> Column:
 
 
 def is_manifest() -> Column:
+    """Whether a catalogued file is a manifest of any outcome."""
     return F.col("stage").isin(*MANIFEST_OUTCOMES)
 
 

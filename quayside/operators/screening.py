@@ -93,10 +93,12 @@ def is_accepted() -> Column:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The lines that go on to the register."""
     return screened.where(is_accepted())
 
 
 def excluded(screened: DataFrame) -> DataFrame:
+    """All other lines; none is on both sides or on neither."""
     return screened.where(~is_accepted())
 
 

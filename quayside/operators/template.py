@@ -28,6 +28,11 @@ IMPORT_HEADERS = {
 # The register refuses a whole file over one value that is longer than this.
 FIELD_LIMITS = {"model": 50}
 
+# The fixed texts of an import row: its status, its currency and the start of its comment.
+STATUS = "In Transit"
+CURRENCY = "EUR"
+COMMENT_OPENING = "Shipped from BDO on "
+
 
 def project_code(mission_code: str = "pct_cli_code_liv") -> Column:
     """The first five characters of a mission code: its country and project number."""
@@ -42,10 +47,11 @@ def decimal_point(price: str = "prix_vente_unit") -> Column:
 def shipment_comment(ship_date: str = "sdt_dt_enlev", kit: str = "code_kit") -> Column:
     """When the item left the warehouse and, on a second line, in which kit."""
     packed = F.concat(F.lit("\nwithin Kit "), non_blank(kit))
-    return F.concat_ws("", F.lit("Shipped from BDO on "), strip(ship_date), packed)
+    return F.concat_ws("", F.lit(COMMENT_OPENING), strip(ship_date), packed)
 
 
 def warranty_label(months: str = "garantie") -> Column:
+    """The warranty with its unit, numeric or not; '' if it is blank."""
     return or_empty(F.concat(non_blank(months), F.lit(" months")))
 
 
@@ -68,14 +74,14 @@ def to_template(
     values = {
         "article_code": F.col("fcl_art_code"),
         "location": F.col("location"),
-        "status": F.lit("In Transit"),
+        "status": F.lit(STATUS),
         "serial_number": F.col("pcl_no_serie_lot"),
         "project_code": project_code(),
         "brand": or_empty("marque"),
         "model": F.col("model"),
         "comment": shipment_comment(),
         "purchase_reference": F.col("pct_ref_cmde1"),
-        "currency": F.lit("EUR"),
+        "currency": F.lit(CURRENCY),
         "price": decimal_point(),
         "invoice_number": F.col("fct_no_facture"),
         "warranty": warranty_label(),

@@ -1,10 +1,11 @@
-"""The stages of the import over archived lines, as named lazy DataFrames."""
+"""The stages of the import over archived lines, as named DataFrames."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.layout import SCREENING_CELLS
 from quayside.operators import articles, checks, screening
 from quayside.operators.conform import conform
 from quayside.operators.deliveries import current_lines
@@ -58,39 +59,48 @@ class Archive:
 
     @cached_property
     def batches(self) -> DataFrame:
+        """One row per delivery."""
         return self.tables.read("extract_batches")
 
     @cached_property
     def allowed(self) -> DataFrame:
+        """The mission prefixes on the allowlist."""
         return screening.allowed_prefixes(self.tables.read("mission_allowlist"))
 
     @cached_property
     def substitutions(self) -> DataFrame:
+        """The one target of each substituted code."""
         return articles.substitution_map(self.tables.read("article_substitutions"))
 
     @cached_property
     def catalog_codes(self) -> DataFrame:
+        """The codes that the register knows."""
         return articles.catalog_codes(self.tables.read("article_catalog"))
 
     @cached_property
     def prefixes(self) -> DataFrame:
+        """The one location of each mission prefix."""
         return prefix_map(self.tables.read("location_list"))
 
     @cached_property
     def lookups(self) -> Lookups:
+        """The three lists above, together."""
         return Lookups(self.substitutions, self.catalog_codes, self.prefixes)
 
     @cached_property
     def lines(self) -> DataFrame:
-        lines = conform(self.tables.read("shipment_lines"))
+        """The shipment lines, conformed."""
+        lines = conform(self.tables.discover("shipment_lines"), SCREENING_CELLS)
         return current_lines(lines, self.batches) if self._current_only else lines
 
     @cached_property
     def screened(self) -> DataFrame:
+        """All lines, with their reasons for being kept out."""
         return screening.screen(self.lines, self.allowed, self.settings)
 
     @cached_property
     def accepted(self) -> DataFrame:
+        """The screened lines without any such reason."""
         return screening.accepted(self.screened)
 
     @cached_property
@@ -105,8 +115,10 @@ class Archive:
 
     @cached_property
     def validated(self) -> DataFrame:
+        """The accepted lines, translated and checked against the catalog."""
         return articles.validate(self.accepted, self.substitutions, self.catalog_codes)
 
     @cached_property
     def checked(self) -> DataFrame:
+        """The validated lines with their location, flags and severity."""
         return checks.check(self.validated, self.prefixes)

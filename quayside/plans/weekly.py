@@ -66,6 +66,7 @@ class Inputs:
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "Inputs":
+        """Take every input from the table of its name."""
         return cls(*(partial(tables.discover, field.name) for field in fields(cls)))
 
 

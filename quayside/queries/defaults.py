@@ -11,4 +11,5 @@ TODAY = date(2027, 1, 7)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that was named, or else a new one that lasts as long as the application."""
     return output or scratch_folder(spark, "output")

@@ -141,6 +141,6 @@ def _summarise(spark: SparkSession, data_dir: str, output: str, settings: Settin
     """Import the listed deliveries for their summaries and issues, storing no stage table."""
     archive, store = Archive(spark, data_dir), archive_store(spark, output)
     deliveries = archive.batches
-    lines = lines_of(archive.tables.read("shipment_lines"), deliveries)
+    lines = lines_of(archive.tables.discover("shipment_lines"), deliveries)
     import_archive(lines, deliveries, archive.allowed, archive.lookups, store, settings, keep=())
     return store

@@ -20,6 +20,7 @@ _CONSTANTS = {
 
 
 def has_statement(name: str) -> bool:
+    """False for queries that open workbooks, estimate, sample, learn or write free text."""
     return (files(__name__) / f"{name}.sql").is_file()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import marker_as_null
+from quayside.functions.text import fill, marker_as_null
 from quayside.layout import CELLS, header_array
 from quayside.sinks.files import write_files
 
@@ -26,11 +26,17 @@ def write_conformed_extracts(
     names = f"concat({header_array()}, extra_cells.name, array('{SOURCE_HEADER}'))"
     extras = f"transform(extra_cells.value, value -> {marker_as_null('value')})"
     values = f"concat(array({', '.join(CELLS)}), {extras}, array(file_name))"
-    suffix = F.expr(f"'.' || nullif(line_id DIV {records_per_file} + 1, 1) || '.csv'")
-    header = F.when(F.col("line_id") % records_per_file == 0, _line(names))
+    numbered = records.where("line_id > 0 OR header IS NOT NULL").selectExpr(
+        "*",
+        f"line_id DIV {records_per_file} + 1 AS file_no",
+        f"line_id % {records_per_file} = 0 AS opens_file",
+    )
+    own_path = F.concat_ws("", path, F.expr("'.' || nullif(file_no, 1) || '.csv'"))
+    header = F.when(F.col("opens_file"), _line(names))
     data = F.when(F.expr("line_id > 0 AND overlong IS NULL"), _line(values))
-    pieces = records.where("line_id > 0 OR header IS NOT NULL").select(
-        F.concat_ws("", path, suffix).alias("path"),
+    pieces = numbered.select(
+        fill("{batch_id}_{file_no}").alias("file"),
+        F.when(F.col("opens_file"), own_path).alias("path"),
         "line_id",
         F.concat_ws("", header, data).alias("content"),
     )

@@ -6,7 +6,7 @@ named after their batch, so tasks write these through Arrow's file systems.
 
 import shutil
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Any
 
 import pyarrow as pa
@@ -20,11 +20,16 @@ from quayside.functions.text import or_empty
 
 _WRITTEN = "path string, size_bytes long"
 
+# File systems allow names of 255 bytes, and callers add a little to a segment.
+_MAX_SEGMENT = 200
+
 
 def path_segment(name: Column | str) -> Column:
     """Encode a name from the data so that it stays one harmless, visible segment of a path."""
     encoded = F.replace(F.url_encode(or_empty(name)), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(encoded, r"\A(?=[._]|\z)", "~")
+    visible = F.regexp_replace(encoded, r"\A(?=[._]|\z)", "~")
+    shortened = F.concat(F.md5(encoded), F.right(encoded, F.lit(_MAX_SEGMENT // 2)))
+    return F.when(F.length(encoded) > _MAX_SEGMENT, shortened).otherwise(visible)
 
 
 def path_under(folder: str, *segments: Column | str) -> Column:
@@ -40,9 +45,12 @@ def batch_file(folder: str, batch_key: Sequence[str]) -> Column:
 
 
 def write_files(pieces: DataFrame, *order: str) -> None:
-    """Write ``content`` to ``path``. A file of many rows is streamed in the given order."""
-    ordered = deal_out(pieces, "path").sortWithinPartitions("path", *order)
-    copy_files(ordered, "path").write.format("noop").mode("append").save()
+    """Write the ``content`` of the rows that share a ``file`` key as one file, in the given order.
+
+    It goes to the ``path`` of its first row; the others need not repeat that long text.
+    """
+    ordered = deal_out(pieces, "file").sortWithinPartitions("file", *order)
+    _plan_writing(ordered).write.format("noop").mode("append").save()
 
 
 def copy_files(files: DataFrame, target: str) -> DataFrame:
@@ -51,15 +59,22 @@ def copy_files(files: DataFrame, target: str) -> DataFrame:
     An action on the result makes the copies and gives the ``path`` and ``size_bytes`` of each.
     """
     if "content" in files.columns:
-        contents = files.selectExpr(f"{target} AS path", "binary(content) AS content")
-        return contents.mapInArrow(_write_partition, _WRITTEN)
+        return _plan_writing(files.selectExpr(f"{target} AS file", f"{target} AS path", "content"))
     return deal_out(files.select("path", target), "path").mapInArrow(_copy_partition, _WRITTEN)
 
 
+def _plan_writing(pieces: DataFrame) -> DataFrame:
+    as_bytes = pieces.selectExpr("file", "path", "binary(content) AS content")
+    return as_bytes.mapInArrow(_write_partition, _WRITTEN)
+
+
 def _write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, slices in runs_of(batches, "path"):
+    for _, slices in runs_of(batches, "file"):
+        head = next(slices)
+        path = head["path"][0].as_py()
+        chunks = (b"".join(rows["content"].to_pylist()) for rows in chain([head], slices))
         with open_for_writing(path) as stream:
-            size = sum(stream.write(b"".join(rows["content"].to_pylist())) for rows in slices)
+            size = sum(map(stream.write, chunks))
         yield pa.record_batch({"path": [path], "size_bytes": [size]})
 
 

@@ -47,7 +47,7 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The table in its declared layout, which spares a job that reads the file footers."""
+        """The table in its declared layout; a column that its files lack reads as null."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def discover(self, name: str) -> DataFrame:

@@ -103,7 +103,16 @@ def test_comment_names_the_kit_on_a_second_line(spark):
     ]
 
 
+def test_a_template_keeps_its_text_and_skips_nulls(spark):
+    filled = text.fill("it's \\{x}\\ \"100%\"{' and ' || x}\n")
+    assert apply(spark, ["{y}", None], filled) == [
+        ('it\'s \\{y}\\ "100%" and {y}\n',),
+        ('it\'s \\\\ "100%"\n',),
+    ]
+
+
 def test_json_values_count_only_with_the_right_type(spark):
+    # The documents are made up, and some are broken on purpose.
     cases = {
         '{"a": "7"}': (True, "7", None),
         ' {"a": 7}\n': (True, None, 7),

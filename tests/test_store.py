@@ -1,13 +1,16 @@
 """Stored tables change all at once or not at all, and runs keep out of each other's way."""
 
+import re
 import time
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 
 from quayside.filesystem import open_for_writing
 from quayside.plans.lease import RunInProgressError, exclusive
 from quayside.sinks import store as store_module
+from quayside.sinks.files import path_segment
 from quayside.sinks.store import NotPublishedError, Store
 from tests.support.compare import values
 
@@ -69,6 +72,14 @@ def test_a_lost_task_leaves_the_old_file_and_its_retry_replaces_it(tmp_path):
     assert [found.read_text() for found in tmp_path.glob("[!.]*")] == ["new"]
 
 
+def test_any_name_becomes_one_visible_segment_of_its_own(spark):
+    names = ["..", "_x", "~_x", "", "a/b", "a%2Fb", "a b", "a+b", "*", "é" * 300, "é" * 301]
+    table = spark.createDataFrame(pa.table({"name": names}))
+    segments = values(table.withColumn("name", path_segment("name")), "name")
+    assert len(set(segments)) == len(names)
+    assert all(re.fullmatch(r"[^._/][^/*]{0,200}", segment) for segment in segments)
+
+
 def test_only_one_run_holds_the_lease(spark, tmp_path):
     with pytest.raises(Stop), exclusive(spark, str(tmp_path)) as renew:
         with pytest.raises(RunInProgressError), exclusive(spark, str(tmp_path)):

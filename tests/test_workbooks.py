@@ -53,7 +53,7 @@ def test_every_kind_of_cell(sheet_path):
 
 def test_a_broken_workbook_gives_its_error_and_no_rows(spark):
     good = workbook([["Code", "Code", "Other"], ["first", "second", "x"], [], ["N/A"]])
-    # Files 2 to 4 are damaged on purpose, the last only after its first rows.
+    # Files 2 to 4 are made up to be broken, the last only after its first rows.
     half = package('<row r="2"><c r="A2"><v>1</v></c></row><row r="3"><c t="s"><v>9</v></c></row>')
     files = pa.table({"batch_id": [1, 2, 3, 4], "content": [good, good[:-30], b"", half]})
     scan = scan_workbooks(spark.createDataFrame(files), {"code": "Code", "absent": "Absent"})
@@ -126,6 +126,7 @@ def test_master_data_workbooks_can_serve_as_the_stored_lists(spark, tmp_path):
 
 
 def test_a_list_that_cannot_be_used_stops_the_job(spark, tmp_path):
+    # Both files are made up to be unusable.
     write_files(tmp_path, {"half.xlsx": workbook([["Article"], ["A"]]), "text.xlsx": b"no zip"})
     with pytest.raises(MissingColumnsError, match="ArticleCompose"):
         lists.read_substitutions(spark, f"{tmp_path}/half.xlsx")
