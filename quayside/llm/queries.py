@@ -3,14 +3,78 @@
 Texts and ids are reported as digests, so that results are small and easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, packing, substring_dedup, tables
+from quayside.llm import (
+    bpe,
+    language,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    tables,
+    urls,
+)
+from quayside.llm.pii_candidates import KINDS
+from quayside.llm.pii_examples import planted_examples
+from quayside.llm.spans import total_length
 
 # The id that closes every packed document.
 END_OF_DOCUMENT = 1
 
+# The hand-kept verdicts on hosts and paths.
+LISTED_URLS = {
+    "com/": urls.ALLOW,
+    "example.com/en/": urls.BLOCK,
+    "www.example.com/en/": urls.ALLOW,
+    "net/es/": urls.BLOCK,
+    "net/fr/": urls.BLOCK,
+}
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans."""
+    model = pii.fit(planted_examples(tables.read(spark, data_dir, "documents")))
+    found = pii.detect(tables.documents(spark, data_dir), model)
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, s -> s.kind = '{k}'))) AS n_{k}") for k in KINDS),
+        F.sha2(_listed_spans("base"), 256).alias("base_sha256"),
+        _listed_spans("spans").alias("spans"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the least id that steps of at most four bits lead to."""
+    groups = simhash.near_duplicate_groups(tables.documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page: by the listed rules, else by rules mined from the labels.
+
+    A page is labelled by the row of ``labels`` that has its id.
+    """
+    pages = tables.read(spark, data_dir, "pages").select("page_id", "url")
+    labelled = pages.join(tables.verdicts(spark, data_dir).toDF("page_id", "blocked"), "page_id")
+    judged = urls.judge(pages, LISTED_URLS, urls.mine_rules(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 400-byte strings that also start anywhere else."""
+    return suffix_dedup.remove_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
@@ -27,6 +91,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors for every vector whose id is divisible by 50."""
+    vectors = tables.read(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     coded = bpe.encode_and_decode(tables.documents(spark, data_dir), bpe.load_vocabulary())
@@ -45,3 +115,23 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that saw nothing of the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(tables.read(spark, data_dir, "documents").where(~held_out))
+    predicted = language.identify(tables.documents(spark, data_dir), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, its score against the trusted documents, and whether it stays."""
+    docs = tables.documents(spark, data_dir)
+    judged = quality.judge(docs, quality.fit_log_ratios(docs, tables.trusted_ids(spark, data_dir)))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "score")
+
+
+def _listed_spans(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")

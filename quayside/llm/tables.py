@@ -1,23 +1,32 @@
-"""The corpus tables: ``<name>.parquet``, a file or a folder, side by side in one data folder."""
+"""The corpus tables: ``<name>.parquet``, a file or a folder, side by side in one data folder.
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+- ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the ids
+- ``pages``: ``page_id``, ``url``
+- ``embeddings``: ``vec_id``, ``embedding``
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.distributed.sizing import fan_out
 from quayside.sources.tables import Tables
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns that it really has; ``SCHEMAS`` gives the usual ones."""
     return Tables(spark, data_dir).discover(name)
 
 
-def documents(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
-    """The id, the text and the named columns of every document."""
-    return fan_out(read(spark, data_dir, "documents").select("doc_id", "text", *others))
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and the text of every document."""
+    return fan_out(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and ``unwanted``: of low quality or toxic. Null if the labels do not tell."""
+    labels = read(spark, data_dir, "labels")
+    return labels.selectExpr("doc_id", "quality = 0 OR toxic <=> 1 AS unwanted")
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as of good quality and not as toxic."""
+    return verdicts(spark, data_dir).where("NOT unwanted").select("doc_id")
