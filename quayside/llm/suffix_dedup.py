@@ -32,6 +32,7 @@ from quayside.llm.rolling import RabinKarp, window_minima
 from quayside.llm.spans import SOURCE, flat_spans, identified, merge_spans, with_removed
 from quayside.llm.staging import shuffle_partitions, staged
 from quayside.llm.suffix_array import maximal_repeats
+from quayside.sinks.files import runs_of
 
 # An anchor with more different segments than this is split by longer anchors.
 MAX_SEGMENTS_PER_ANCHOR = 512
@@ -207,25 +208,29 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _scan_shards(segments: DataFrame, min_length: int) -> DataFrame:
     """The maximal repeats among distinct segments: ``_SEGMENT``, ``start``, ``end``, ``group``."""
 
-    def scan(shard: pa.Table) -> pa.Table:
-        contents = shard["bytes"].combine_chunks()
-        found = maximal_repeats(Texts.of(contents), shard["copies"].to_numpy() > 1, min_length)
-        ends, firsts = found.start + found.length, run_edges(found.group)[:-1]
-        repeats = _parts(contents, found.text[firsts], found.start[firsts], ends[firsts])
-        names = pa.array([_digest(repeat).hex() for repeat in repeats], pa.string())
-        owners = {name: shard[name].take(found.text) for name in _SEGMENT}
-        return pa.table(
-            {**owners, "start": found.start, "end": ends, "group": names.take(found.group)}
-        )
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in runs_of(batches, "shard"):
+            yield _repeats_in(pa.concat_batches(list(rows)), min_length)
 
     n_bytes = segments.count() * min_length * 4 // 3
     n_shards = max(shuffle_partitions(segments), n_bytes // _SHARD_BYTES)
     sharded = deal_out(segments.withColumn("shard", F.pmod(F.hash("anchor"), n_shards)), "shard")
-    return sharded.groupBy("shard").applyInArrow(
+    return sharded.sortWithinPartitions("shard").mapInArrow(
         scan, "high long, low long, start long, end long, group string"
     )
 
 
+def _repeats_in(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
+    found = maximal_repeats(Texts.of(shard["bytes"]), shard["copies"].to_numpy() > 1, min_length)
+    ends, firsts = found.start + found.length, run_edges(found.group)[:-1]
+    repeats = _parts(shard["bytes"], found.text[firsts], found.start[firsts], ends[firsts])
+    names = pa.array([_digest(repeat).hex() for repeat in repeats], pa.string())
+    owners = {name: shard[name].take(found.text) for name in _SEGMENT}
+    return pa.record_batch(
+        {**owners, "start": found.start, "end": ends, "group": names.take(found.group)}
+    )
+
+
 def _parts(column: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     texts = column.to_pylist()
     places = zip(rows.tolist(), starts.tolist(), ends.tolist())
