@@ -9,7 +9,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +18,8 @@ from quayside.sinks.store import Store
 
 log = logging.getLogger(__name__)
 
-# The commonest tokens become features, so a model's size does not grow with its training data.
-MAX_FEATURES = 2**16
-
-# A rarer token, such as a product's own name, says nothing about other articles.
-MIN_EXAMPLES_PER_TOKEN = 3
+# Every token is hashed to one of this many features, so a model's size does not grow with its data.
+N_FEATURES = 2**16
 
 
 def data_split(stripped_code: Column | str) -> Column:
@@ -33,21 +30,14 @@ def data_split(stripped_code: Column | str) -> Column:
 def fit(examples: DataFrame, *estimators: Estimator) -> PipelineModel | None:
     """Fit the estimators on the examples' tokens; None if there is nothing to learn from."""
     examples = materialize(examples)
-    n_examples = examples.count()
-    if not n_examples:
+    if examples.isEmpty():
         return None
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=MAX_FEATURES,
-        minDF=min(MIN_EXAMPLES_PER_TOKEN, n_examples),
-        binary=True,
-    )
-    return Pipeline(stages=[vectorizer, *estimators]).fit(examples)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
+    return Pipeline(stages=[hasher, *estimators]).fit(examples)
 
 
 def tokens(*parts: Column) -> Column:
-    """Join arrays of tokens. One token is common to all, so that the vocabulary is never empty."""
+    """Join arrays of tokens. One token is common to all, so that no example is without features."""
     return F.concat(F.lit(["*"]), *parts).alias("tokens")
 
 
