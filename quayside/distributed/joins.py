@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.scratch import materialize
-from quayside.distributed.sizing import fits_broadcast
+from quayside.distributed.sizing import estimated_bytes, fits_broadcast
 
 # A group of more rows than this is spread over several tasks.
 ROWS_PER_SALT = 250_000
@@ -16,6 +16,9 @@ _SALT = "_salt"
 # Where the size of a group is not known, it is spread over at least this many salts.
 _MIN_SALTS = 64
 
+# A table of at most this size is copied to every salt, which spares a pass over the rows.
+_COPIED_BYTES = 32 * 2**10
+
 # For a stream whose hot keys are not known, the whole static side is copied this many times.
 _STREAM_SALTS = 16
 
@@ -33,16 +36,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` without ever sending all rows of one key to one task.
 
-    A table of checked size is broadcast. Otherwise each row gets a salt, the distinct pairs of
-    key and salt fetch their entries, and the rows join those on both. A hot key thus spreads
-    over all partitions, while an entry is copied only to the salts that ask for it.
+    A table of checked size is broadcast. Otherwise each row gets a salt and joins on key and
+    salt, so a hot key spreads over all partitions. The entries of a large table are copied only to
+    the salts that ask for them. Without ``hot_keys``, asking costs a second pass over ``rows``.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         spread_by: Columns that vary among the rows of a key; by default a line's identity.
             Salts are derived from them, so a retried task gives each row the same salt again.
         hot_keys: The frequent values of a key of one column, if they are known. Only these are
-            then salted. That suits a stream, which cannot be asked for its distinct pairs.
+            then salted.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
@@ -52,6 +55,8 @@ def lookup(
         # Lines without a key match nothing, but they too must not all go to one task.
         n_salts = F.when(F.isnull(*on) | F.col(*on).isin(list(hot_keys)), n_salts).otherwise(1)
         entries = _copy_to_salts(table, n_salts)
+    elif estimated_bytes(table) <= _COPIED_BYTES:
+        entries = _copy_to_salts(table, n_salts)
     elif rows.isStreaming:
         n_salts = F.lit(_STREAM_SALTS)
         entries = _copy_to_salts(table, n_salts)

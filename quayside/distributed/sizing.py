@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from quayside.distributed.scratch import materialize
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which comes from file sizes and costs no job.
 
-    This goes by the optimizer's estimate, which comes from file sizes and costs no job. It errs
-    on the large side for filters, aggregations and joins, but it knows nothing of the rows that
-    ``explode`` adds. Materialize such a table before asking.
+    It errs on the large side for filters, aggregations and joins, but it knows nothing of the rows
+    that ``explode`` adds. Materialize such a table before asking.
     """
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether that estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_shuffled_by_join(table: DataFrame) -> bool:
+    """Whether any join behind a table is planned with a shuffle rather than a broadcast."""
+    plan = table._jdf.queryExecution().sparkPlan().toString()
+    return "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, date, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,9 +24,19 @@ class FileSystem:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def modified_on(self, path: str) -> date | None:
+        """The day, in UTC, on which a file or folder last changed; None if there is none."""
+        if not self.exists(path):
+            return None
+        millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC).date()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if there is no such folder."""
-        if not self._fs.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith("."))
@@ -78,6 +89,11 @@ def resolve(path: str) -> tuple[fs.FileSystem, str]:
     return system, f"{base.rstrip('/')}/{inside}"
 
 
+def is_file(path: str) -> bool:
+    system, inside = resolve(path)
+    return system.get_file_info(inside).is_file
+
+
 @contextmanager
 def open_for_writing(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename when done, so a lost task leaves no partial file."""

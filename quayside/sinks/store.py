@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize, scratch_scope
+from quayside.distributed.sizing import measured
 from quayside.filesystem import FileSystem
 from quayside.functions.text import quoted
 
@@ -27,6 +28,9 @@ BATCHES = "batches"
 # An upserted table is rewritten whole once a read would have to merge this many versions.
 MAX_UPSERTS = 20
 
+# Up to this many wanted values are handed to the Parquet reader, to skip the data that lacks them.
+MAX_PUSHED_VALUES = 1_000
+
 # What Spark calls the folder of a null partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -102,16 +106,32 @@ class Store:
         """The rows of a table that are in force."""
         return self.merge(table, self._published(table))
 
-    def merge(self, table: str, writes: dict[str, Write]) -> DataFrame:
-        """The rows of these versions that no newer one among them replaces."""
+    def read_matching(self, table: str, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows in force that agree with a row of ``keys``, a stored table, in all its columns.
+
+        The values of the first of these columns go down to the Parquet reader. If the table is
+        written in that order, the rows read follow the keys and not the table's history.
+        """
+        keys, first = measured(keys.distinct()), keys.columns[0]
+        wanted = keys.select(first).distinct().limit(MAX_PUSHED_VALUES + 1).collect()
+        few = len(wanted) <= MAX_PUSHED_VALUES
+        among = F.col(first).isin([value for [value] in wanted]) if few else "true"
+        rows = self.merge(table, self._published(table), among)
+        return lookup(rows, keys, keys.columns, "left_semi", spread_by)
+
+    def merge(
+        self, table: str, writes: dict[str, Write], among: Column | str = "true"
+    ) -> DataFrame:
+        """The rows of these versions that no newer one replaces, ``among`` those of some keys."""
         *later, oldest = writes.items()
         newest = next(iter(writes.values()))
         if newest.key and later:
             # The oldest version is usually by far the largest, so it stays out of the window.
-            recent = self.scan(table, dict(later))
+            recent = self.scan(table, dict(later)).where(among)
             recent = _newest_per_key(recent, newest.key) if len(later) > 1 else recent
-            return _overlay(self.scan(table, dict([oldest])), recent, newest.key).drop("version")
-        rows = self.scan(table, writes)
+            base = self.scan(table, dict([oldest])).where(among)
+            return _overlay(base, recent, newest.key).drop("version")
+        rows = self.scan(table, writes).where(among)
         if newest.batch_order and len(self.versions()) > 1:
             in_force = self.read(BATCHES).selectExpr("batch_id", "written_in AS version")
             kept = lookup(rows, in_force, in_force.columns, "left_semi", newest.batch_order)
@@ -147,6 +167,9 @@ class Store:
         """The folders of a table that no read uses any more; a retention policy may take them."""
         written = [version for version in self.versions() if table in self._marker(version)]
         in_use = self.writes(table)
+        if any(write.batch_order for write in in_use.values()):
+            current = self.read(BATCHES).select("written_in").distinct().collect()
+            in_use = {version for [version] in current}
         return [self.folder(table, version) for version in written if version not in in_use]
 
     def folder(self, table: str, version: str) -> str:
@@ -192,12 +215,6 @@ class Draft:
         """What this version has written to a table, from its files."""
         return self.store.scan(table, {self.version: self.tables[table]}).drop("version")
 
-    def preview(self, table: str) -> DataFrame:
-        """A table that this version appends to or upserts, as it will be once published."""
-        own = self.tables[table]
-        earlier = {} if own.whole else self.store.writes(table)
-        return self.store.merge(table, {self.version: own, **earlier})
-
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._write(table, rows, whole=True)
@@ -209,11 +226,11 @@ class Draft:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, or replace those with the same key.
 
-        Usually only these rows are written, but now and then the whole table is.
+        Usually only these rows are written, but now and then the whole table is, in key order.
         """
         whole = len(self.store.writes(table)) >= MAX_UPSERTS
         if whole:
-            rows = _overlay(self.store.read(table), materialize(rows), key)
+            rows = _overlay(self.store.read(table), materialize(rows), key).orderBy(*key)
         self._write(table, rows, key=list(key), whole=whole)
 
     def replace_batches(self, batches: DataFrame) -> None:

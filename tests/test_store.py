@@ -46,6 +46,10 @@ def test_a_batch_is_replaced_even_by_no_lines(spark, tmp_path):
             draft.write_lines("lines", rows(spark, "batch_id, line_id", *lines))
     assert values(store.read("lines"), "line_id") == [11, 30]
     assert values(store.read_last_run("lines"), "line_id") == [11]
+    assert store.superseded_folders("lines") == []
+    with store.publish() as draft:
+        draft.replace_batches(rows(spark, "batch_id", 3))
+    assert store.superseded_folders("lines") == [store.folder("lines", store.versions()[0])]
 
 
 def test_upserts_are_merged_and_now_and_then_rewritten(spark, tmp_path, monkeypatch):
@@ -54,7 +58,7 @@ def test_upserts_are_merged_and_now_and_then_rewritten(spark, tmp_path, monkeypa
     for n in range(1, 5):
         with store.publish() as draft:
             draft.upsert("latest", rows(spark, "key, value", (0, n), (n, n)), ["key"])
-            assert draft.preview("latest").count() == n + 1
+        assert store.read("latest").count() == n + 1
     assert values(store.read("latest"), "key", "value") == [(0, 4), *((n, n) for n in range(1, 5))]
     old = [store.folder("latest", version) for version in store.versions()[:2]]
     assert store.superseded_folders("latest") == old
