@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.scratch import materialize
 from quayside.functions.documents import as_string, member
 from quayside.functions.tags import date_tag
 from quayside.functions.text import is_blank, or_empty, strip
@@ -11,7 +10,7 @@ from quayside.layout import SCREENING_CELLS, headers
 from quayside.operators.screening import DISPOSITIONS, screen
 from quayside.operators.summaries import disposition_counts, with_counts
 from quayside.settings import DEFAULTS, Settings
-from quayside.sources.manifests import ISSUE_KEYS
+from quayside.sources.manifests import ISSUE_KEYS, stored_issues
 from quayside.sources.workbooks import (
     KEEP_HEADER,
     lacking,
@@ -28,18 +27,23 @@ _LOCATION_WORDING = r"Article Code '[^']*' \(Project Code '([^']*)'\)[^\n]*?pref
 def digest_manifest_issues(manifests: DataFrame) -> DataFrame:
     """Group the issue lines of completed, parsed manifests by the code or prefix that they name.
 
-    Lines in another wording form one group with a null subject, so none is lost.
+    The lines are those that a manifest lists or, if it names a table, those in that table. Lines
+    in another wording form one group with a null subject, so none is lost.
     """
+    completed = manifests.where("status = 'valid' AND outcome = 'completed'")
+    stored = stored_issues(completed).selectExpr(
+        "manifest_id", "issue", "int(issue_no - 1) AS pos", "message AS text"
+    )
     lists = F.map_from_arrays(
         F.lit(list(ISSUE_KEYS)),
         F.array(*(member("document", key, "array<variant>") for key in ISSUE_KEYS.values())),
     )
     sentences = (
-        manifests.where("status = 'valid' AND outcome = 'completed'")
-        .select("manifest_id", F.explode(lists).alias("issue", "entries"))
+        completed.select("manifest_id", F.explode(lists).alias("issue", "entries"))
         .select("manifest_id", "issue", F.posexplode("entries"))
         .select("manifest_id", "issue", "pos", as_string("col").alias("text"))
         .where("text IS NOT NULL")
+        .unionByName(stored)
     )
 
     def part(wording: str, group: int) -> Column:
@@ -79,7 +83,7 @@ def reconcile_manifests(manifests: DataFrame, workbooks: DataFrame) -> DataFrame
         .agg(F.expr("max(struct(modified_at, workbook_id)).workbook_id AS batch_id"))
     )
     files = workbooks.withColumnRenamed("workbook_id", "batch_id").join(latest, "batch_id", "semi")
-    scan = materialize(scan_workbooks(files))
+    scan = scan_workbooks(files)
     usable = workbook_covers(scan).where(F.isnull("error") & (F.size(lacking([KEEP_HEADER])) == 0))
     counted = with_counts(usable.select("batch_id"), disposition_counts(workbook_lines(scan)))
     status = (

@@ -10,19 +10,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.locations import prefix_map
 from quayside.operators.screening import allowed_prefixes
 from quayside.plans.archive import LOOKUP_TABLES, Lookups
-from quayside.plans.delivery import STAGE_WORKBOOKS
+from quayside.plans.corrections import export_corrected
+from quayside.plans.delivery import STAGE_NUMBERS
 from quayside.plans.lease import RunInProgressError
+from quayside.plans.lists import load_lists
 from quayside.plans.reporting import run_report
+from quayside.plans.rescreening import screen_workbooks
 from quayside.plans.resume import deliver_resumed, resume_import, workbook_store
 from quayside.plans.weekly import STEPS, Inputs, WeeklyRun, describe_run
 from quayside.queries import all_queries
 from quayside.session import build_session
 from quayside.settings import Settings
-from quayside.sinks.store import Store
-from quayside.sources import lists
+from quayside.sinks.store import BATCHES, Store
 from quayside.sources.landing import read_landing, watch_landing
+from quayside.sources.lists import LIST_READERS
 from quayside.sources.originals import READERS
 from quayside.sources.pages import read_page_folder
 from quayside.sources.tables import Tables
@@ -34,15 +38,16 @@ log = logging.getLogger(__name__)
 # Exit codes. A run that only failed to report has left import files that can be used.
 OK, FAILED, REPORT_FAILED = 0, 1, 3
 
-# The inputs that may be files in place of a table: their option, reader and description.
+# The inputs that may be files in place of a table: their option and description.
 _FILE_INPUTS = {
-    "inbox_files": ("--landing", read_landing, "folder of extracts, one subfolder per feed"),
-    "erp_pages": ("--pages", read_page_folder, "folder of master-data response pages"),
-    "mission_allowlist": ("--allowlist", lists.read_allowlist, "text file of mission prefixes"),
-    "article_substitutions": ("--substitutions", lists.read_substitutions, "workbook of recodings"),
-    "article_catalog": ("--catalog", lists.read_catalog, "workbook of the register's articles"),
-    "location_list": ("--locations", lists.read_location_list, "workbook of transit locations"),
+    "inbox_files": ("--landing", "folder of extracts, one subfolder per feed"),
+    "erp_pages": ("--pages", "folder of master-data response pages"),
+    "mission_allowlist": ("--allowlist", "text file of mission prefixes"),
+    "article_substitutions": ("--substitutions", "workbook of recodings"),
+    "article_catalog": ("--catalog", "workbook of the register's articles"),
+    "location_list": ("--locations", "workbook of transit locations"),
 }
+_FILE_READERS = {"inbox_files": read_landing, "erp_pages": read_page_folder, **LIST_READERS}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -88,6 +93,7 @@ def watch(options: argparse.Namespace) -> int:
         _settings(options),
         options.every,
         reports=Store(spark, f"{options.output}/reports"),
+        landing=options.landing,
     ).awaitTermination()
     return OK
 
@@ -103,9 +109,32 @@ def resume(options: argparse.Namespace) -> int:
     resume_import(edited, _lookups(_inputs(spark, options)), tables)
     deliver_resumed(tables, workbooks)
     run_report(tables, reports)
-    rejected = tables.read("rejected")
-    rejected.show(options.show, truncate=False)
-    return OK if rejected.isEmpty() else FAILED
+    return _show_rejected(tables.read("rejected"), options)
+
+
+def rescreen(options: argparse.Namespace) -> int:
+    """Screen extracts that were saved as workbooks anew, under today's allowlist."""
+    spark = build_session(options.master)
+    store, saved = workbook_store(spark, options.output), read_workbook_folder(spark, options.saved)
+    allowed = allowed_prefixes(_inputs(spark, options).mission_allowlist())
+    screen_workbooks(saved, allowed, store, _settings(options))
+    rejected = store.read_last_run(BATCHES).where("reason IS NOT NULL")
+    return _show_rejected(rejected.select("feed", "file_name", "reason"), options)
+
+
+def export(options: argparse.Namespace) -> int:
+    """Make import workbooks from validated workbooks whose article codes were corrected."""
+    spark = build_session(options.master)
+    tables, reports = (Store(spark, f"{options.output}/{name}") for name in ("tables", "reports"))
+    export_corrected(options.corrected, prefix_map(_inputs(spark, options).location_list()), tables)
+    run_report(tables, reports)
+    return _show_rejected(tables.read("rejected"), options)
+
+
+def lists(options: argparse.Namespace) -> int:
+    """Check the four hand-kept lists and store them, for other commands to take with --lists."""
+    load_lists(vars(options), Store(build_session(options.master), options.output))
+    return OK
 
 
 def query(options: argparse.Namespace) -> int:
@@ -137,15 +166,29 @@ def queries(_: argparse.Namespace) -> int:
 
 
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
-    def open_input(table: str) -> DataFrame:
-        option, read, _ = _FILE_INPUTS[table]
-        if path := getattr(options, table):
-            return read(spark, path)
-        if not options.data:
-            raise FileNotFoundError(f"{table} is needed: give {option} or --data")
-        return Tables(spark, options.data).discover(table)
-
-    return Inputs(**{table: partial(open_input, table) for table in _FILE_INPUTS})
+    """Take each input from its own file, or else from the stored lists, or else from its table."""
+
+    def refuse(table: str) -> DataFrame:
+        raise FileNotFoundError(f"{table} is needed: give {_FILE_INPUTS[table][0]} or --data")
+
+    openers, paths = {}, {}
+    for table, read in _FILE_READERS.items():
+        if path := vars(options).get(table):
+            openers[table], paths[table] = partial(read, spark, path), path
+        elif options.lists and table in LIST_READERS:
+            store = Store(spark, options.lists)
+            openers[table], paths[table] = partial(store.read, table), store.last_folder(table)
+        elif options.data:
+            tables = Tables(spark, options.data)
+            openers[table], paths[table] = partial(tables.discover, table), tables.path(table)
+        else:
+            openers[table] = partial(refuse, table)
+    return Inputs(**openers, paths=paths)
+
+
+def _show_rejected(rejected: DataFrame, options: argparse.Namespace) -> int:
+    rejected.show(options.show, truncate=False)
+    return OK if rejected.isEmpty() else FAILED
 
 
 def _lookups(inputs: Inputs) -> Lookups:
@@ -175,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--today", **today, help="the day to run for")
     add("--only", choices=STEPS, help="run one step, from the stored output of those before it")
     add("--dry-run", action="store_true", help="print the plan and stop")
-    add("--workbooks", nargs="+", choices=STAGE_WORKBOOKS, default=["import"], help="XLSX stages")
+    add("--workbooks", nargs="+", choices=STAGE_NUMBERS, default=["import"], help="XLSX stages")
 
     add = add_command(watch)
     add("landing", help="folder of extracts, one subfolder per feed")
@@ -186,6 +229,20 @@ def _parser() -> argparse.ArgumentParser:
     add("edited", help="folder of workbooks, one subfolder per feed")
     _add_job_options(add, LOOKUP_TABLES)
 
+    add = add_command(rescreen)
+    add("saved", help="folder of workbooks, one subfolder per feed")
+    _add_job_options(add, ["mission_allowlist"])
+
+    add = add_command(export)
+    add("corrected", help="folder with the corrected workbooks at any depth")
+    _add_job_options(add, ["location_list"])
+
+    add = add_command(lists)
+    add("--output", required=True, help="folder for the stored lists")
+    for table in LIST_READERS:
+        option, text = _FILE_INPUTS[table]
+        add(option, dest=table, metavar="PATH", required=True, help=text)
+
     add = add_command(query)
     add("name", choices=all_queries(), metavar="NAME", help="one of those that 'queries' lists")
     _add_job_options(add, [])
@@ -205,8 +262,10 @@ def _add_job_options(add: Callable, file_inputs: Collection[str]) -> None:
     """A job that can read files needs an output folder; any other needs a data folder."""
     add("--data", required=not file_inputs, help="folder of the input tables")
     add("--output", required=bool(file_inputs), help="folder for all that the job stores")
+    if file_inputs:
+        add("--lists", metavar="PATH", help="output of the command 'lists', in place of its tables")
     for table in file_inputs:
-        option, _, text = _FILE_INPUTS[table]
+        option, text = _FILE_INPUTS[table]
         add(option, dest=table, metavar="PATH", help=f"{text}, in place of the table {table}")
     for field in fields(Settings):
         add(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s")

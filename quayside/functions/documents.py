@@ -5,7 +5,7 @@ master-data system writes ``false`` for an empty field, so values are kept as va
 taken only when they have the type that is asked for.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import column
@@ -13,11 +13,27 @@ from quayside.functions.text import column
 
 def parse_object(text: Column | str) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null."""
-    # The parser stops after the first value. Inside a wrapper, trailing text is an error too.
-    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":0}')))
-    parts = wrapped.try_cast("struct<body: variant, end: int>")
-    is_object = column(text).rlike(r"\A\s*\{")
-    return F.when(parts["end"].isNotNull() & is_object, parts["body"])
+    # The parser stops after the first value, so the text goes into an array, ahead of its own
+    # hash. Only a single value leaves the array with that hash as its second and last element.
+    seal = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def unwrap(parts: Column) -> Column:
+        sealed = (F.size(parts) == 2) & (F.get(parts, 1).try_cast("bigint") == seal)
+        return F.when(sealed & column(text).rlike(r"\A\s*\{"), F.get(parts, 0))
+
+    return F.transform(F.array(wrapped.try_cast("array<variant>")), unwrap)[0]
+
+
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add the parsed ``document``. Of a key that an object repeats, the last value counts.
+
+    Spark has only a session setting for the latter, which is made here so that the result does
+    not depend on who built the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The generator keeps the optimizer from copying the parse into every filter on its result.
+    return rows.withColumn("document", F.explode_outer(F.array(parse_object(text))))
 
 
 def member(document: Column | str, path: str, data_type: str = "variant") -> Column:
@@ -33,8 +49,3 @@ def as_string(value: Column | str) -> Column:
 def as_integer(value: Column | str) -> Column:
     """A JSON integer; null for every other type, ``1.0`` and ``"1"`` included."""
     return F.when(F.schema_of_variant(value) == "BIGINT", column(value).try_cast("bigint"))
-
-
-def parsed_once(document: Column) -> Column:
-    """Keep the optimizer from copying a costly parse into every filter on its result."""
-    return F.explode_outer(F.array(document))

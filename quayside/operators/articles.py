@@ -1,7 +1,5 @@
 """Translate the supplier's article codes and check them against the register's catalog."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +13,16 @@ CHECKED = "Checked"
 REVIEW = "Review"
 
 
-def catalog_codes(catalog: DataFrame) -> DataFrame:
-    """The catalog's distinct stripped codes, as ``code``."""
+def catalog_entries(catalog: DataFrame) -> DataFrame:
+    """The stripped ``code`` of every catalog row that has one."""
     require_columns(catalog, ["article_code"], "article catalog")
     codes = without_markers(catalog, ["article_code"]).where("article_code IS NOT NULL")
-    return codes.select(strip("article_code").alias("code")).distinct()
+    return codes.select(strip("article_code").alias("code"))
+
+
+def catalog_codes(catalog: DataFrame) -> DataFrame:
+    """The catalog's distinct stripped codes, as ``code``."""
+    return catalog_entries(catalog).distinct()
 
 
 def substitution_entries(substitutions: DataFrame) -> DataFrame:
@@ -58,21 +61,18 @@ def frequent_codes(lines: DataFrame, share: float = 0.002) -> list[str]:
     return codes.freqItems(["code"], share).first()[0]
 
 
-def substitute(
-    lines: DataFrame, mapping: DataFrame, frequent: Collection[str] | None = None
-) -> DataFrame:
+def substitute(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace each code that is in the map, by one hop, and add ``substituted``.
 
-    Other codes stay exactly as written, padding included.
-
-    Args:
-        frequent: The :func:`frequent_codes`, if the lines are a stream and the map is large.
+    Other codes stay exactly as written, padding included. If the map is too large to broadcast, a
+    pass over the codes alone finds the frequent ones, and only their lines are salted.
     """
+    is_large = not lines.isStreaming and not fits_broadcast(mapping)
     matched = lookup(
         lines.withColumn("_article", strip("fcl_art_code")),
         mapping.withColumnsRenamed({"article": "_article", "target": "_target"}),
         ["_article"],
-        hot_keys=frequent,
+        hot_keys=frequent_codes(lines) if is_large else None,
     )
     return (
         matched.withColumn("fcl_art_code", F.coalesce("_target", "fcl_art_code"))
@@ -86,17 +86,15 @@ def article_check(in_catalog: Column) -> Column:
     return F.when(in_catalog, CHECKED).otherwise(REVIEW)
 
 
-def validate(
-    lines: DataFrame, mapping: DataFrame, codes: DataFrame, frequent: Collection[str] | None = None
-) -> DataFrame:
+def validate(lines: DataFrame, mapping: DataFrame, codes: DataFrame) -> DataFrame:
     """:func:`substitute`, then add ``article_check``: whether the register knows the result."""
     require_columns(lines, ["fcl_art_code"], "shipment lines")
-    if frequent is None and fits_broadcast(mapping):
+    if fits_broadcast(mapping) and fits_broadcast(codes):
         translated = substitute(lines, mapping)
         checked = mark_in_catalog(translated, codes, strip("fcl_art_code"), "_known")
     else:
         # Large lists are merged first, so that the lines are shuffled only once.
-        checked = substitute(lines, measured(_merged_lists(mapping, codes)), frequent)
+        checked = substitute(lines, measured(_merged_lists(mapping, codes)))
     return checked.withColumn("article_check", article_check(F.col("_known"))).drop("_known")
 
 

@@ -4,13 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import join_back
+from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import is_shuffled_by_join
 from quayside.functions.text import match_key
+from quayside.layout import LINE_KEY
 from quayside.operators.articles import REVIEW
 from quayside.operators.locations import locate
 
 # What identifies an asset to the register.
 ASSET_KEY = ("article_key", "serial_key")
 
+# All that the checks and the issue lists need of a screened line.
+CHECKED_COLUMNS = (
+    *LINE_KEY, "fcl_art_code", "pcl_no_serie_lot", "pct_cli_code_liv", "mission_prefix",
+)
+
 # The issues that a line can have, mildest first. Each has a flag named ``is_<issue>``.
 ISSUES = ("review", "missing_location", "duplicate")
 
@@ -65,3 +73,12 @@ def check(validated: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Add the asset key, the location, all three flags and the ``severity``."""
     flagged = flag_missing_location(flag_duplicates(flag_review(validated)), prefixes)
     return flagged.withColumn("severity", severity())
+
+
+def flags_only(validated: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """:func:`check` for a caller that needs no other cells than the ``CHECKED_COLUMNS``.
+
+    The duplicate check reads its lines twice. If large lists had them shuffled, they are stored.
+    """
+    narrow = validated.select(*CHECKED_COLUMNS, "substituted", "article_check")
+    return check(materialize(narrow) if is_shuffled_by_join(narrow) else narrow, prefixes)

@@ -30,6 +30,11 @@ def with_tags(files: DataFrame) -> DataFrame:
     return tagged.withColumn("week_tag", week_tag(tag_date("date_tag")))
 
 
+def with_batch_name(batches: DataFrame) -> DataFrame:
+    """Add the ``batch_name`` by which people know a feed's delivery: its feed and date tag."""
+    return batches.withColumn("batch_name", F.concat_ws("_", *DELIVERY_KEY))
+
+
 def tagged_deliveries(batches: DataFrame) -> DataFrame:
     """The deliveries that have a date tag, with that tag."""
     return batches.withColumn("date_tag", date_tag("file_name")).where("date_tag IS NOT NULL")

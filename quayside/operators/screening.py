@@ -40,11 +40,16 @@ def billed_to_customer(settings: Settings = DEFAULTS) -> Column:
     return strip("fct_cli_code_fac").eqNullSafe(settings.customer_code)
 
 
-def allowed_prefixes(allowlist: DataFrame) -> DataFrame:
-    """The distinct ``mission_prefix`` entries of the allowlist, without blanks and comments."""
+def allowlist_entries(allowlist: DataFrame) -> DataFrame:
+    """The ``mission_prefix`` of every line of the allowlist that is neither blank nor a comment."""
     require_columns(allowlist, ["line_text"], "mission allowlist")
     entries = allowlist.select(match_key("line_text").alias("mission_prefix"))
-    return entries.where("mission_prefix <> '' AND NOT startswith(mission_prefix, '#')").distinct()
+    return entries.where("mission_prefix <> '' AND NOT startswith(mission_prefix, '#')")
+
+
+def allowed_prefixes(allowlist: DataFrame) -> DataFrame:
+    """The distinct ``mission_prefix`` entries of the allowlist."""
+    return allowlist_entries(allowlist).distinct()
 
 
 def warn_if_nothing_allowed(allowed: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.checks import (
     ASSET_KEY,
+    CHECKED_COLUMNS,
     flag_missing_location,
     flag_review,
     with_asset_key,
@@ -15,16 +16,28 @@ from quayside.operators.template import IMPORT_HEADERS
 
 FLAG_COUNTS = ("n_review", "n_missing_location", "n_duplicate")
 
+# The outcome of a batch that had a result, until its file came again in a form that is of no use.
+WITHDRAWN = "withdrawn"
+
 # The narrowest and widest that a column is displayed, and the margin beside its longest value.
 MIN_WIDTH, MAX_WIDTH, WIDTH_MARGIN = 10, 50, 2
 
 
+def outline(screened: DataFrame) -> DataFrame:
+    """The few columns of screened lines that counts, kits and issues come from."""
+    return screened.select(*CHECKED_COLUMNS, "keep_reasons", "qte", has_data().alias("_has_data"))
+
+
 def disposition_counts(screened: DataFrame) -> DataFrame:
-    """Per batch: ``n_total``, its parts ``n_<disposition>``, ``n_kits`` and ``n_data_rows``."""
+    """Per batch: ``n_total``, its parts ``n_<disposition>``, ``n_kits`` and ``n_data_rows``.
+
+    The lines may be whole or their :func:`outline`.
+    """
+    filled = F.col("_has_data") if "_has_data" in screened.columns else has_data()
     # Reasons take few values, so they are counted first and only then interpreted.
     per_reason = (
         screened.groupBy("batch_id", "keep_reasons")
-        .agg(F.count("*").alias("n"), F.count_if(has_data()).alias("n_data_rows"))
+        .agg(F.count("*").alias("n"), F.count_if(filled).alias("n_data_rows"))
         .withColumn("disposition", disposition())
     )
     return per_reason.groupBy("batch_id").agg(

@@ -122,3 +122,8 @@ class Archive:
     def checked(self) -> DataFrame:
         """The validated lines with their location, flags and severity."""
         return checks.check(self.validated, self.prefixes)
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        """The same, with only the cells that the flags are about."""
+        return checks.flags_only(self.validated, self.prefixes)

@@ -1,35 +1,52 @@
-"""Hand tables over as XLSX workbooks: import rows to the register, all others to people."""
+"""Hand tables over as XLSX workbooks: import rows to the register, all others to people.
+
+People open these files without asking the store, so each batch has one folder for good. A rerun
+writes over the batch's workbooks, each of which appears whole, and voids any that are left over.
+"""
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
+from quayside.distributed.ordering import number_rows
 from quayside.distributed.scratch import together
-from quayside.layout import CELLS, headers
+from quayside.distributed.sizing import measured
+from quayside.filesystem import FileSystem
+from quayside.layout import LINE_KEY
+from quayside.operators.checks import ISSUES
 from quayside.operators.template import IMPORT_HEADERS
 from quayside.sinks.extracts import SOURCE_HEADER
 from quayside.sinks.files import path_segment
 from quayside.sinks.store import Draft, Store
-from quayside.sinks.workbooks import MAX_DATA_ROWS, Sheet, with_file_no, write_workbooks
+from quayside.sinks.workbooks import (
+    EXTRA_CELLS,
+    FORBIDDEN_IN_XML,
+    MAX_DATA_ROWS,
+    Sheet,
+    void_surplus_workbooks,
+    with_file_no,
+    write_workbooks,
+)
 from quayside.sources.lists import CATALOG_HEADERS
-from quayside.sources.workbooks import SCREENED_HEADERS
-
-_INGESTED_HEADERS = {**dict(zip(CELLS, headers(CELLS))), "file_name": SOURCE_HEADER}
-_CHECKED_HEADERS = {**SCREENED_HEADERS, "article_check": "Article Code Check"}
-
-# Per stage table: the stage number that starts its file names, and its sheet. The register reads
-# only a sheet named Sheet1.
-STAGE_WORKBOOKS = {
-    "ingested": ("A3", Sheet(_INGESTED_HEADERS, "pcl_no_serie_lot")),
-    "screened": ("A4", Sheet(SCREENED_HEADERS, "pcl_no_serie_lot")),
-    "accepted": ("A5", Sheet(_CHECKED_HEADERS, "pcl_no_serie_lot")),
-    "excluded": ("A5B", Sheet(SCREENED_HEADERS, "pcl_no_serie_lot")),
-    "import": ("A6", Sheet(IMPORT_HEADERS, "serial_number", "Sheet1")),
+from quayside.sources.workbooks import CELL_HEADERS, CHECK_HEADER, HEADER_ROW, SCREENED_HEADERS
+
+# The number that starts the file names of each stage table.
+STAGE_NUMBERS = {
+    "ingested": "A3", "screened": "A4", "accepted": "A5", "excluded": "A5B", "import": "A6",
 }
 
+# What import rows must keep beside the template for their flagged rows to be listed.
+FLAG_COLUMNS = ("severity", *(f"is_{issue}" for issue in ISSUES))
+
+# The last columns of a stage's sheet, where its table has them.
+_CLOSING_HEADERS = {EXTRA_CELLS: "", "file_name": SOURCE_HEADER, "article_check": CHECK_HEADER}
+
+# Columns that jobs add for their own use. They are no part of a line, so no sheet shows them.
+_BOOKKEEPING = (*LINE_KEY, "feed", "date_tag", "week_tag", "mission_prefix", "substituted")
+
 _TRANSIT_HEADERS = {"location_path": "Location Path", "full_name": "Full Location Name"}
 _LOCATION_HEADERS = {
     "location_id": "ID",
@@ -44,38 +61,73 @@ _DEPLOYED_HEADERS = {
 }
 
 
+def stage_sheet(stage: str, lines: DataFrame) -> Sheet:
+    """The register's template, or else a sheet with every column that came in with the lines."""
+    if stage == "import":
+        # The register reads only a sheet of this name.
+        return Sheet(IMPORT_HEADERS, "serial_number", "Sheet1")
+    opening = CELL_HEADERS if stage == "ingested" else SCREENED_HEADERS
+    placed = {*opening, *_CLOSING_HEADERS, *_BOOKKEEPING}
+    others = {name: name for name in lines.columns if name not in placed}
+    closing = {name: header for name, header in _CLOSING_HEADERS.items() if name in lines.columns}
+    return Sheet(opening | others | closing, "pcl_no_serie_lot")
+
+
+def workbook_folder(store: Store, stage: str) -> Column:
+    """For each row of batches, the folder of its workbooks of a stage."""
+    return F.concat_ws("/", F.lit(_root(store, stage)), *map(_segment, store.batch_key))
+
+
 def write_stage_workbooks(
     draft: Draft,
     stage: str,
     lines: DataFrame,
     batches: DataFrame,
     max_rows: int = MAX_DATA_ROWS,
+    sheet: Sheet | None = None,
 ) -> None:
-    """Write a stage's workbooks and list them in the table ``<stage>_workbooks``.
+    """Replace a stage's workbooks and list them in the table ``<stage>_workbooks``.
+
+    Of import rows with the :data:`FLAG_COLUMNS`, those that are not clean go to ``flagged_rows``
+    with the ``path`` of their workbook and their ``sheet_row``.
 
     Args:
-        batches: Files are named after their unique ``batch_name`` if they have one, else their id.
+        batches: All batches to replace, with lines or without, by the store's key. Files are named
+            after their ``batch_name`` if they have one, else their id.
     """
-    number, sheet = STAGE_WORKBOOKS[stage]
-    rows, name = with_file_no(lines, max_rows), "batch_id"
-    if "batch_name" in batches.columns:
-        name = "batch_name"
-        names = batches.select("batch_id", path_segment(name).alias(name))
-        rows = lookup(rows, names, ["batch_id"])
-    stem = F.concat(F.lit(f"{number}_EXTRACTION_"), name)
-    files = write_workbooks([(sheet, rows)], draft.folder(f"{stage}_xlsx"), stem)
-    serials = {"first_label": "first_serial", "last_label": "last_serial"}
-    draft.write_details(f"{stage}_workbooks", files.withColumnsRenamed(serials), ["file_no"])
+    store, folder = draft.store, _root(draft.store, stage)
+    name = "batch_name" if "batch_name" in batches.columns else "batch_id"
+    title = F.concat(F.lit(f"{STAGE_NUMBERS[stage]}_EXTRACTION_"), _segment(name))
+    stem = F.concat_ws("/", *map(_segment, store.batch_key), title)
+    stems = batches.select("batch_id", stem.alias("_stem"))
+
+    def with_stem(rows: DataFrame) -> DataFrame:
+        if {name, *store.batch_key} == {"batch_id"}:
+            return rows.withColumn("_stem", stem)
+        return lookup(rows, measured(stems), ["batch_id"], "inner")
+
+    def write_files() -> None:
+        sheets = [(sheet or stage_sheet(stage, lines), with_stem(with_file_no(lines, max_rows)))]
+        files = write_workbooks(sheets, folder, F.col("_stem"))
+        serials = {"first_label": "first_serial", "last_label": "last_serial"}
+        draft.write_details(f"{stage}_workbooks", files.withColumnsRenamed(serials), ["file_no"])
+
+    def write_flagged() -> None:
+        path = F.format_string("%s/%s_%d.xlsx", F.lit(folder), "_stem", "file_no")
+        rows = with_stem(_flagged_rows(lines, max_rows)).withColumn("path", path)
+        draft.write_details("flagged_rows", rows.drop("_stem"))
+
+    is_rerun = FileSystem(store.spark, folder).exists(folder)
+    has_flags = stage == "import" and "severity" in lines.columns
+    together(store.spark, write_files, *[write_flagged] * has_flags)
+    if is_rerun:
+        _void_surplus(stems, draft.read(f"{stage}_workbooks"), folder)
 
 
 def deliver_workbooks(
     store: Store, batches: DataFrame, stages: Mapping[str, DataFrame], max_rows: int = MAX_DATA_ROWS
 ) -> None:
-    """Replace all workbooks of ``batches`` by those of the given stage tables.
-
-    The files go to a new folder, and ``<stage>_workbooks`` lists exactly those in force. A batch
-    that now needs fewer files, or none, therefore leaves no stale one in the list.
-    """
+    """Replace all workbooks of ``batches`` by those of the given stage tables."""
     with store.publish() as draft:
         together(
             store.spark,
@@ -112,10 +164,51 @@ def deliver_master_data(
             place_sheet("Deployed Locations", _DEPLOYED_HEADERS, "deployed"),
         ],
     }
+    folder = f"{store.root}/xlsx"
+    stems = {name: F.concat(F.lit(f"{name}_"), "batch_id") for name in workbooks}
     with store.publish() as draft:
         catalogs, location_lists = (
-            write_workbooks(sheets, draft.folder("xlsx"), F.concat(F.lit(f"{name}_"), "batch_id"))
-            for name, sheets in workbooks.items()
+            write_workbooks(sheets, folder, stems[name]) for name, sheets in workbooks.items()
         )
         listed = catalogs.unionByName(location_lists).withColumnRenamed("batch_id", "company_id")
         draft.replace_table("workbooks", listed)
+        if store.has_table("workbooks"):
+            earlier = store.read("workbooks").selectExpr("company_id AS batch_id").distinct()
+            written = draft.read("workbooks").withColumnRenamed("company_id", "batch_id")
+            for name, [(first_sheet, _), *_] in workbooks.items():
+                own = written.where(F.col("sheet") == first_sheet.name)
+                _void_surplus(earlier.withColumn("_stem", stems[name]), own, folder)
+
+
+def _root(store: Store, stage: str) -> str:
+    return f"{store.root}/{stage}_xlsx"
+
+
+def _segment(name: str) -> Column:
+    return F.col(name).cast("string") if name == "batch_id" else path_segment(name)
+
+
+def _void_surplus(stems: DataFrame, written: DataFrame, folder: str) -> None:
+    needed = written.groupBy("batch_id").agg(F.max("file_no").alias("n_files"))
+    batches = stems.join(needed, "batch_id", "left").fillna({"n_files": 0})
+    void_surplus_workbooks(batches.withColumnRenamed("_stem", "stem"), folder)
+
+
+def _flagged_rows(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The import rows that are not clean, with their place and two of their cells as written."""
+    cells = (
+        F.nullif(F.regexp_replace(name, FORBIDDEN_IN_XML, ""), F.lit("")).alias(name)
+        for name in ("article_code", "serial_number")
+    )
+    narrow = rows.select(*LINE_KEY, *FLAG_COLUMNS, "article_code", "serial_number")
+    return (
+        number_rows(narrow, ["batch_id"], ["line_id"], "place")
+        .where("severity <> 'clean'")
+        .select(
+            *LINE_KEY,
+            F.expr(f"int((place - 1) DIV {max_rows}) + 1 AS file_no"),
+            F.expr(f"(place - 1) % {max_rows} + {HEADER_ROW + 1} AS sheet_row"),
+            *FLAG_COLUMNS,
+            *cells,
+        )
+    )

@@ -2,13 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.distributed.scratch import materialize, together
-from quayside.functions.text import fill
+from quayside.distributed.scratch import together
 from quayside.layout import EXPORT_CELLS, headers
-from quayside.operators.deliveries import with_tags
+from quayside.operators.deliveries import with_batch_name, with_tags
 from quayside.operators.screening import mission_prefix
 from quayside.plans.archive import Lookups
 from quayside.plans.delivery import deliver_workbooks
@@ -17,7 +16,7 @@ from quayside.sinks.manifests import write_manifests
 from quayside.sinks.store import BATCHES, Store
 from quayside.sources.workbooks import (
     KEEP_HEADER,
-    lacking,
+    objection,
     scan_workbooks,
     workbook_covers,
     workbook_lines,
@@ -44,37 +43,26 @@ def resume_import(workbooks: DataFrame, lookups: Lookups, store: Store) -> None:
     """Import every row whose stored keep decision is blank, each workbook as a batch.
 
     A last save that is unreadable or lacks a required column goes to ``rejected`` with the
-    reason. An older save is never used in its place, as that would undo someone's edits.
+    reason. An older save never stands in for it, as that would undo someone's edits, so what an
+    earlier run imported from one is withdrawn.
     """
     saves = latest_saves(workbooks)
     files = workbooks.selectExpr("workbook_id AS batch_id", "content")
     with store.publish() as draft:
-        scan = materialize(scan_workbooks(files.join(saves, "batch_id", "semi")))
-        judged = saves.join(workbook_covers(scan).select("batch_id", _objection()), "batch_id")
-        taken = with_tags(judged.where("reason IS NULL").drop("reason"))
-        batches = taken.withColumn("extract_path", F.col("file_name"))
+        scan = scan_workbooks(files.join(saves, "batch_id", "semi"))
+        reasons = workbook_covers(scan).select("batch_id", objection(REQUIRED_HEADERS))
+        judged = with_tags(saves.join(reasons, "batch_id"))
+        taken, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
         rows = workbook_lines(scan, REQUIRED_HEADERS).withColumn("mission_prefix", mission_prefix())
         together(
             store.spark,
-            partial(draft.replace_table, "rejected", judged.where("reason IS NOT NULL")),
-            partial(write_import, draft, rows, batches, lookups, ["excluded", "import"]),
+            partial(draft.replace_table, "rejected", rejected),
+            partial(write_import, draft, rows, taken, lookups, ["excluded", "import"], rejected),
         )
     write_manifests(store)
 
 
 def deliver_resumed(imports: Store, workbooks: Store) -> None:
     """Write the import workbooks of the last resumed run, in a store of the same kind."""
-    # Two workbooks of a feed may share a date tag, so the id is part of the name.
-    name = F.concat_ws("_", "feed", "date_tag", "batch_id")
-    batches = imports.read_last_run(BATCHES).withColumn("batch_name", name)
+    batches = with_batch_name(imports.read_last_run(BATCHES))
     deliver_workbooks(workbooks, batches, {"import": imports.read_last_run("import")})
-
-
-def _objection() -> Column:
-    """The ``reason`` why a scanned workbook cannot be used, or null."""
-    absent = F.array_join(lacking(REQUIRED_HEADERS), ", ")
-    return (
-        F.when(F.isnotnull("error"), fill("unreadable: {error}"))
-        .when(absent != "", F.concat(F.lit("missing columns: "), absent))
-        .alias("reason")
-    )

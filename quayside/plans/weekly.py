@@ -2,13 +2,14 @@
 
 Each step publishes its tables in ``<output>/<week tag>/<step>/`` and reads only what the steps
 before it published, so any step can be run again alone. Every step hands on a ``batches`` table
-with one row per feed. A feed that cannot go on keeps its row, with its ``status`` and a
-``reason``, and gets an entry in the step's ``alerts``; the other feeds are not held up.
+with one row per feed. A feed that cannot go on keeps its row, with its ``status`` and what it was
+``stopped_by``, and gets an entry in the step's ``alerts``; the other feeds are not held up.
 """
 
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, fields
 from datetime import date
 from functools import partial, reduce
 
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from quayside.distributed.scratch import together
 from quayside.filesystem import FileSystem
 from quayside.functions.tags import date_tag, week_tag_of
-from quayside.functions.text import fill
-from quayside.operators import articles, screening
-from quayside.operators.deliveries import lines_of
+from quayside.operators import alerts, articles, screening
+from quayside.operators.deliveries import lines_of, with_batch_name
 from quayside.operators.locations import prefix_map
-from quayside.plans.delivery import write_stage_workbooks
+from quayside.operators.summaries import WITHDRAWN
+from quayside.plans.delivery import workbook_folder, write_stage_workbooks
 from quayside.plans.importing import write_export
 from quayside.plans.intake import FILE_COLUMNS, write_fetch, write_ingest
 from quayside.plans.lease import exclusive
@@ -47,6 +48,16 @@ _WRITTEN_BY = {
     "excluded": "validate",
 }
 
+# Per model of the master data: its store, the refreshed list in it, and the input to fall back on.
+_LISTS = {
+    "product": ("refresh/catalog", "catalog", "article_catalog"),
+    "location": ("refresh/locations", "transit_in", "location_list"),
+}
+
+_LOCATION_CHECK = "export/locations"
+
+_SPARK_ERRORS = (PySparkException, Py4JJavaError, OSError)
+
 Opener = Callable[[], DataFrame]
 
 
@@ -54,7 +65,10 @@ Opener = Callable[[], DataFrame]
 class Inputs:
     """How to open each input. One is opened only by a step that needs it.
 
-    The catalog and the location list serve until a refresh into the same output has succeeded.
+    The catalog and the location list serve when the week's refresh fails or gives no rows.
+
+    Attributes:
+        paths: Where inputs lie, by name, if that is known. It lets an alert say how old a list is.
     """
 
     inbox_files: Opener
@@ -63,11 +77,14 @@ class Inputs:
     article_substitutions: Opener
     article_catalog: Opener
     location_list: Opener
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "Inputs":
         """Take every input from the table of its name."""
-        return cls(*(partial(tables.discover, field.name) for field in fields(cls)))
+        names = [member.name for member in fields(cls) if member.name != "paths"]
+        paths = {name: tables.path(name) for name in names}
+        return cls(*(partial(tables.discover, name) for name in names), paths)
 
 
 def describe_run(output: str, today: date, only: str | None = None) -> list[str]:
@@ -117,18 +134,18 @@ class WeeklyRun:
 
     def run(self, only: str | None = None) -> None:
         """Run all steps in order, or one. Raises ``RunInProgressError`` if another run is busy."""
-        steps = _chosen_steps(only)
-        with exclusive(self.spark, f"{self.week_folder}/_lease") as renew_lease:
-            for step in steps:
-                renew_lease()
-                self.step = step
-                log.info("Running step %s in %s", step, self.week_folder)
-                getattr(self, step)()
+        self._run_steps(_chosen_steps(only))
+
+    def raise_alerts(self) -> None:
+        """Go only as far as it takes to record every alert that the whole run would record."""
+        self._run_steps(STEPS[: STEPS.index("validate")])
+        self._check_locations(self._location_list()[0])
 
     def outcomes(self) -> DataFrame:
         """Per feed, how its last run ended and, if its batch was processed, the counts."""
         feeds = self._feeds("validate").select("feed", "file_name", "status")
-        summaries = self.store("export").read_last_run(BATCHES).drop("file_name", "status")
+        exported = self.store("export").read_last_run(BATCHES)
+        summaries = exported.where(F.col("outcome") != WITHDRAWN).drop("file_name")
         return feeds.join(summaries, "feed", "left").select(
             "feed",
             "file_name",
@@ -141,9 +158,10 @@ class WeeklyRun:
         )
 
     def alerts(self) -> DataFrame:
-        """What each step's last run wants a person to know: ``step``, ``feed`` and ``message``."""
-        stores = (store for store in map(self.store, STEPS) if store.has_table("alerts"))
-        return reduce(DataFrame.unionByName, (store.read("alerts") for store in stores))
+        """What each step's last run wants a person to know; see ``operators.alerts``."""
+        stores = map(self.store, [*STEPS, _LOCATION_CHECK])
+        found = (store.read("alerts") for store in stores if store.has_table("alerts"))
+        return reduce(DataFrame.unionByName, found, alerts.no_alerts(self.spark))
 
     def refresh(self) -> None:
         """Rebuild the article catalog and the location tables from the landed pages."""
@@ -153,51 +171,54 @@ class WeeklyRun:
 
         about_catalog, about_locations = together(
             self.spark,
-            partial(self._try_refresh, "catalog", refresh_catalog),
-            partial(self._try_refresh, "locations", locations),
+            partial(self._try_refresh, "product", refresh_catalog),
+            partial(self._try_refresh, "location", locations),
         )
-        alerts = about_catalog.union(about_locations).selectExpr("string(NULL) AS feed", "reason")
         with self.store("refresh").publish() as draft:
-            _write_alerts(draft, "refresh", alerts)
+            _write_alerts(draft, about_catalog.unionByName(about_locations))
 
     def fetch(self) -> None:
         """Take in each feed's newest extract if it is dated in this week."""
-        reason = (
-            F.when(F.col("status") == "error", "the name of the newest extract holds no real day")
-            .when(F.col("status") == "not_ready", "there is no extract for this week yet")
+        stop = (
+            F.when(F.col("n_candidates") == 0, "fetch/no_file")
+            .when(F.col("status") == "error", "fetch/bad_date")
+            .when(F.col("status") == "not_ready", "fetch/not_this_week")
         )
         with self.store("fetch").publish() as draft:
             inbox, downloads = self.inputs.inbox_files(), f"{self.output}/downloads"
             fetched = write_fetch(draft, inbox, self.today, downloads, self.settings)
             feeds = fetched.withColumns(
-                {"batch_id": F.col("file_id"), "date_tag": date_tag("file_name"), "reason": reason}
-            ).selectExpr(*FILE_COLUMNS, "download_path AS path", "status", "reason")
-            _hand_on(draft, "fetch", feeds, feeds.where("status <> 'ready'"))
+                {"batch_id": F.col("file_id"), "date_tag": date_tag("file_name"), "stop": stop}
+            ).selectExpr(*FILE_COLUMNS, "download_path AS path", "status", "stop AS stopped_by")
+            _hand_on(draft, feeds, feeds.withColumn("missing_columns", F.lit("")))
 
     def ingest(self) -> None:
         """Read the fetched extracts into lines."""
         feeds, downloads = self._feeds("fetch"), self.store("fetch").read("taken_in")
         files = _ready(feeds).where("date_tag IS NOT NULL").join(downloads, "path")
-        failure = (
-            F.when(F.isnull("date_tag"), "the name of the extract has no date tag")
-            .when(F.col("verdict") == "no_header", "the extract has no header")
-            .when(F.col("verdict") == "cannot_screen", _lacks("screened"))
+        stop = (
+            F.when(F.isnull("date_tag"), "ingest/no_date_tag")
+            .when(F.col("verdict") == "no_header", "ingest/no_header")
+            .when(F.col("verdict") == "cannot_screen", "screen/missing_columns")
         )
         with self.store("ingest").publish() as draft:
             audit = write_ingest(draft, files)
             findings = audit.select("batch_id", "verdict", "missing_columns", "extract_path")
-            _fail_feeds(draft, "ingest", feeds.join(findings, "batch_id", "left"), failure)
+            _fail_feeds(draft, feeds.join(findings, "batch_id", "left"), stop)
 
     def screen(self) -> None:
         """Give every line its reasons for being kept out of the register."""
         feeds, allowed = self._feeds("ingest"), self._allowed()
         lines = lines_of(self.store("ingest").read_last_run("ingested"), _ready(feeds))
         screened = screening.screen(lines, allowed, self.settings)
+        # The export columns are missed only by a batch that has something to export.
+        exports = screening.accepted(screened).selectExpr("batch_id", "true AS exports").distinct()
+        stop = F.when(F.expr("exports AND verdict = 'cannot_export'"), "export/missing_columns")
         with self.store("screen").publish() as draft:
             together(
                 self.spark,
                 partial(draft.write_lines, "screened", screened),
-                partial(draft.replace_batches, feeds),
+                partial(_fail_feeds, draft, feeds.join(exports, "batch_id", "left"), stop),
                 partial(screening.warn_if_nothing_allowed, allowed),
             )
 
@@ -205,81 +226,101 @@ class WeeklyRun:
         """Set the excluded lines aside; translate and check the codes of the others."""
         screened = self.store("screen").read_last_run("screened")
         accepted = screening.accepted(screened)
-        catalog = self._refreshed("catalog", "catalog") or self.inputs.article_catalog()
+        catalog = self._refreshed("product") or self.inputs.article_catalog()
         substitutions = articles.substitution_map(self.inputs.article_substitutions())
         validated = articles.validate(accepted, substitutions, articles.catalog_codes(catalog))
-        # The export columns are missed only by a batch that has something to export.
-        exporting = accepted.selectExpr("batch_id", "true AS exports").distinct()
-        feeds = self._feeds("screen").join(exporting, "batch_id", "left")
-        failure = F.when(F.expr("exports AND verdict = 'cannot_export'"), _lacks("exported"))
         with self.store("validate").publish() as draft:
             together(
                 self.spark,
                 partial(draft.write_lines, "accepted", validated),
                 partial(draft.write_lines, "excluded", screening.excluded(screened)),
-                partial(_fail_feeds, draft, "validate", feeds, failure),
+                partial(draft.replace_batches, self._feeds("screen")),
             )
 
     def export(self) -> None:
         """Write each batch's import rows, workbooks, issues and manifest."""
-        batches = _ready(self._feeds("validate")).select(*FILE_COLUMNS, "extract_path")
+        feeds, store = self._feeds("validate"), self.store("export")
+        batches = _ready(feeds).select(*FILE_COLUMNS, "extract_path")
+        if "import" in self.workbooks:
+            batches = batches.withColumn("workbooks_path", workbook_folder(store, "import"))
+        failed = feeds.where("status = 'failed'").selectExpr(*FILE_COLUMNS, "stopped_by AS reason")
+        taken = with_batch_name(feeds.where("status IN ('ready', 'failed')"))
         sources = {table: self.store(step) for table, step in _WRITTEN_BY.items()}
+        location_list, order = self._location_list()
 
         def lines(table: str) -> DataFrame:
             return lines_of(sources[table].read_last_run(table), batches)
 
-        with self.store("export").publish() as draft:
-            folders = {table: store.last_folder(table) for table, store in sources.items()}
+        with store.publish() as draft:
+            folders = {table: source.last_folder(table) for table, source in sources.items()}
             folders["import"] = draft.folder("import")
-            prefixes = self._prefixes()
-            write_export(draft, lines("screened"), lines("accepted"), batches, prefixes, folders)
-            names = batches.selectExpr("batch_id", "concat(feed, '_', date_tag) AS batch_name")
+            stages = lines("screened"), lines("accepted")
+            prefixes = prefix_map(location_list, order)
+            together(
+                self.spark,
+                partial(write_export, draft, *stages, batches, prefixes, folders, failed),
+                partial(self._check_locations, location_list),
+            )
             for table in self.workbooks:
                 rows = lines(table) if table in sources else draft.read(table)
-                write_stage_workbooks(draft, table, rows, names)
-        write_manifests(self.store("export"))
+                write_stage_workbooks(draft, table, rows, taken)
+        write_manifests(store)
 
     def report(self) -> None:
         """Write a notice for every exported batch, whatever its outcome."""
         run_report(self.store("export"), self.store("report"))
 
+    def _run_steps(self, steps: Sequence[str]) -> None:
+        with exclusive(self.spark, f"{self.week_folder}/_lease") as renew_lease:
+            for step in steps:
+                renew_lease()
+                self.step = step
+                log.info("Running step %s in %s", step, self.week_folder)
+                getattr(self, step)()
+
     def _allowed(self) -> DataFrame:
         return screening.allowed_prefixes(self.inputs.mission_allowlist())
 
-    def _prefixes(self) -> DataFrame:
-        if transit_in := self._refreshed("locations", "transit_in"):
-            return prefix_map(transit_in, RECORD_ORDER)
-        return prefix_map(self.inputs.location_list())
+    def _location_list(self) -> tuple[DataFrame, Sequence[str]]:
+        """The location list in use, and the columns that order it."""
+        if transit_in := self._refreshed("location"):
+            return transit_in, RECORD_ORDER
+        return self.inputs.location_list(), ["row_no"]
+
+    def _check_locations(self, location_list: DataFrame) -> None:
+        with _logging_failure(), self.store(_LOCATION_CHECK).publish() as draft:
+            draft.replace_table("alerts", alerts.location_alerts(location_list))
 
     def _feeds(self, step: str) -> DataFrame:
         return self.store(step).read_last_run(BATCHES).drop("written_in")
 
-    def _try_refresh(self, name: str, job: Callable[[DataFrame, Store], None]) -> DataFrame:
-        """Refresh one list and return the reasons for alerts. An old list beats no import."""
-        store = self.store(f"refresh/{name}")
+    def _try_refresh(self, model: str, job: Callable[[DataFrame, Store], None]) -> DataFrame:
+        """Refresh one list and return its alerts. An old list beats no import."""
+        folder, table, stored = _LISTS[model]
+        store = self.store(folder)
+
+        def fall_back(error: str | None) -> DataFrame:
+            path = self.inputs.paths.get(stored)
+            stored_on = FileSystem(self.spark, path).modified_on(path) if path else None
+            return alerts.fallback_alert(self.spark, model, error, stored_on, self.today)
+
         try:
             job(self.inputs.erp_pages(), store)
-        except (PySparkException, Py4JJavaError, OSError) as error:
-            log.exception("Refreshing the %s failed; going on with the stored list", name)
-            reason = f"refreshing the {name} failed, so the stored list is used: {error}"
-            return self.spark.range(1).select(F.lit(reason.splitlines()[0]).alias("reason"))
-        return store.read("unusable_pulls").selectExpr(
-            "format_string('the newest %s pull of company %d is %s; ', model, company_id, status)"
-            " || coalesce('pull ' || current_pull_id || ' stays in force', 'it has no usable pull')"
-            " AS reason"
-        )
-
-    def _refreshed(self, name: str, table: str) -> DataFrame | None:
-        """The last refreshed list that has rows, be it this week's or an earlier one's."""
-        this_week = week_tag_of(self.today)
-        for week in reversed(FileSystem(self.spark, self.output).names(self.output)):
-            store = Store(self.spark, f"{self.output}/{week}/refresh/{name}")
-            if week <= this_week and store.has_table(table):
-                rows = store.read(table)
-                if not rows.isEmpty():
-                    log.info("Using the %s refreshed in %s", name, week)
-                    return rows
-        return None
+        except _SPARK_ERRORS as error:
+            log.exception("Refreshing the %s list failed; going on with the stored one", model)
+            with store.publish() as draft:
+                draft.replace_table(table, self.spark.range(0))
+            return fall_back(f"{type(error).__name__}, see the log")
+        about_pulls = alerts.pull_alerts(store.read("unusable_pulls"), self.today)
+        return about_pulls if self._refreshed(model) else about_pulls.unionByName(fall_back(None))
+
+    def _refreshed(self, model: str) -> DataFrame | None:
+        """The list of this week's last refresh, if it has rows."""
+        folder, table, _ = _LISTS[model]
+        if not self.store(folder).has_table(table):
+            return None
+        rows = self.store(folder).read(table)
+        return None if rows.isEmpty() else rows
 
 
 def _week_folder(output: str, today: date) -> str:
@@ -296,30 +337,35 @@ def _ready(feeds: DataFrame) -> DataFrame:
     return feeds.where("status = 'ready'")
 
 
-def _lacks(purpose: str) -> Column:
-    return fill(f"the extract cannot be {purpose}; it lacks {{missing_columns}}")
-
-
-def _fail_feeds(draft: Draft, step: str, feeds: DataFrame, failure: Column) -> None:
-    """Hand the feeds on, stopping those ready ones for which ``failure`` gives a reason."""
-    fails = (F.col("status") == "ready") & failure.isNotNull()
+def _fail_feeds(draft: Draft, feeds: DataFrame, stop: Column) -> None:
+    """Hand the feeds on, failing those ready ones for which ``stop`` gives a cause."""
+    fails = (F.col("status") == "ready") & stop.isNotNull()
     updated = feeds.withColumns(
         {
             "status": F.when(fails, "failed").otherwise(F.col("status")),
-            "reason": F.when(fails, failure).otherwise(F.col("reason")),
+            "stopped_by": F.when(fails, stop).otherwise(F.col("stopped_by")),
         }
     )
-    _hand_on(draft, step, updated, feeds.where(fails).withColumn("reason", failure))
+    _hand_on(draft, updated, feeds.where(fails).withColumn("stopped_by", stop))
 
 
-def _hand_on(draft: Draft, step: str, feeds: DataFrame, stopped: DataFrame) -> None:
+def _hand_on(draft: Draft, feeds: DataFrame, stopped: DataFrame) -> None:
     together(
         draft.store.spark,
         partial(draft.replace_batches, feeds),
-        partial(_write_alerts, draft, step, stopped),
+        partial(_write_alerts, draft, alerts.feed_alerts(stopped)),
     )
 
 
-def _write_alerts(draft: Draft, step: str, stopped: DataFrame) -> None:
-    alerts = stopped.selectExpr(f"'{step}' AS step", "feed", "reason AS message")
-    draft.replace_table("alerts", alerts)
+def _write_alerts(draft: Draft, found: DataFrame) -> None:
+    with _logging_failure():
+        draft.replace_table("alerts", found)
+
+
+@contextmanager
+def _logging_failure() -> Iterator[None]:
+    """An alert that cannot be stored must not stop the import."""
+    try:
+        yield
+    except _SPARK_ERRORS:
+        log.exception("Alerts could not be stored; going on without them")

@@ -4,13 +4,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.distributed.scratch import materialize, scratch_scope
 from quayside.layout import SCREENING_CELLS
 from quayside.operators.articles import catalog_codes, substitution_map
+from quayside.operators.checks import check
 from quayside.operators.conform import conform
 from quayside.operators.screening import allowed_prefixes, excluded, screen, with_exclusion_class
 from quayside.operators.template import IMPORT_HEADERS, to_template
 from quayside.plans.archive import LOOKUP_TABLES, Archive, Lookups
-from quayside.plans.delivery import deliver_workbooks
+from quayside.plans.delivery import FLAG_COLUMNS, deliver_workbooks
 from quayside.plans.importing import (
     archive_store,
     import_archive,
@@ -19,11 +21,13 @@ from quayside.plans.importing import (
     run_validation,
 )
 from quayside.plans.redelivery import DeliveredLines, split_first_deliveries
+from quayside.plans.rescreening import screen_workbooks
 from quayside.plans.resume import resume_import, workbook_store
 from quayside.queries.defaults import output_folder
 from quayside.settings import DEFAULTS, Settings
-from quayside.sinks.store import Store
+from quayside.sinks.store import BATCHES, Store
 from quayside.sources.tables import Tables
+from quayside.sources.workbooks import read_workbook_folder
 
 
 def screen_shipments(
@@ -56,7 +60,7 @@ def check_import_rows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Locate each accepted line, flag what is wrong with it, and grade it by its worst flag."""
-    return Archive(spark, data_dir, settings).checked.select(
+    return Archive(spark, data_dir, settings).flags.select(
         "line_id", "batch_id", "article_key", "serial_key", "location", "is_review",
         "is_missing_location", "is_duplicate", "severity",
     )
@@ -104,6 +108,21 @@ def import_workbook_export(
     return store.read("import_workbooks").drop("sheet", "path")
 
 
+def flagged_workbook_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the import workbooks and tell in which file and sheet row each flagged line stands."""
+    archive, store = Archive(spark, data_dir, settings), Store(spark, output_folder(spark, output))
+    with scratch_scope():
+        checked = check(materialize(archive.validated), archive.prefixes)
+        rows = materialize(to_template(checked, keep=FLAG_COLUMNS))
+        deliver_workbooks(store, archive.lines.select("batch_id").distinct(), {"import": rows})
+    return store.read("flagged_rows").select(
+        "line_id", "batch_id", "file_no", "sheet_row", *FLAG_COLUMNS, "article_code",
+        "serial_number",
+    )
+
+
 def review_workbook_export(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -144,5 +163,30 @@ def resume_from_workbooks(
     )
 
 
+def screen_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    saved: str | None = None,
+) -> DataFrame:
+    """Screen the last saves of workbooks anew, and tell empty extracts from broken ones.
+
+    The workbooks are those in the folder ``saved`` if one is named, else ``review_workbooks``. One
+    that is not screened gives a single row, whose ``row_no`` is 0.
+    """
+    archive, store = Archive(spark, data_dir), workbook_store(spark, output_folder(spark, output))
+    files = read_workbook_folder(spark, saved) if saved else archive.tables.read("review_workbooks")
+    screen_workbooks(files, archive.allowed, store, settings)
+    rows = store.read_last_run("screened").selectExpr(
+        "batch_id AS workbook_id", "line_id AS row_no", "'screened' AS outcome", "keep_reasons",
+        "family", "mission_prefix", "fcl_art_code AS article_code",
+        "pcl_no_serie_lot AS serial_number",
+    )
+    others = store.read_last_run(BATCHES).where("outcome <> 'screened'")
+    covers = others.selectExpr("batch_id AS workbook_id", "0L AS row_no", "outcome")
+    return rows.unionByName(covers, allowMissingColumns=True)
+
+
 def _batch_store(spark: SparkSession, output: str | None) -> Store:
     return Store(spark, output_folder(spark, output), partition_by=["batch_id"])

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.distributed.scratch import materialize, together
+from quayside.distributed.scratch import together
 from quayside.layout import CELLS
 from quayside.operators.deliveries import delivery_calendar, with_tags
 from quayside.plans.intake import FILE_COLUMNS, write_fetch, write_ingest
@@ -13,7 +13,7 @@ from quayside.plans.weekly import Inputs, WeeklyRun
 from quayside.queries.defaults import TODAY, output_folder
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.store import Store
-from quayside.sources.extracts import audit_extracts, extract_files, parse_records
+from quayside.sources.extracts import audit_files, extract_files
 from quayside.sources.landing import read_landing, select_files
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import scan_workbooks, workbook_covers, workbook_lines
@@ -33,6 +33,20 @@ def weekly_import_run(
     return run.outcomes()
 
 
+def weekly_run_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    today: date = TODAY,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """List what the week's run would tell a person about pulls, locations and stopped feeds."""
+    inputs = Inputs.from_tables(Tables(spark, data_dir))
+    run = WeeklyRun(spark, inputs, output_folder(spark, output), today, settings)
+    run.raise_alerts()
+    return run.alerts()
+
+
 def fetch_weekly_extract(
     spark: SparkSession,
     data_dir: str,
@@ -78,7 +92,7 @@ def extract_file_audit(
 ) -> DataFrame:
     """Judge every landed extract's header and records before anything is imported from it."""
     files = select_files(extract_files(_inbox(spark, data_dir, landing), settings), ["batch_id"])
-    return audit_extracts(parse_records(files)).withColumnRenamed("batch_id", "file_id")
+    return audit_files(files).withColumnRenamed("batch_id", "file_id")
 
 
 def feed_delivery_calendar(
@@ -92,7 +106,7 @@ def workbook_scan(spark: SparkSession, data_dir: str, output: str | None = None)
     """Read the rows of all saved workbooks as text, and quarantine the unreadable files."""
     workbooks = Tables(spark, data_dir).read("review_workbooks")
     files = workbooks.withColumnRenamed("workbook_id", "batch_id")
-    scan = materialize(scan_workbooks(files))
+    scan = scan_workbooks(files)
     unreadable = files.join(workbook_covers(scan).where("error IS NOT NULL"), "batch_id")
     with Store(spark, output_folder(spark, output)).publish() as draft:
         named = unreadable.selectExpr("batch_id AS workbook_id", "feed", "file_name", "error")

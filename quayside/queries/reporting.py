@@ -1,13 +1,16 @@
 """Summaries, digests and notices for the batches of the archive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.distributed.ordering import number_rows
 from quayside.distributed.scratch import materialize
 from quayside.operators import attention, checks, summaries
+from quayside.operators.articles import validate
 from quayside.operators.deliveries import lines_of
 from quayside.operators.notices import batch_reports, notice_lines
+from quayside.operators.screening import accepted
 from quayside.operators.template import to_template
 from quayside.plans.archive import Archive
 from quayside.plans.importing import archive_store, import_archive
@@ -21,7 +24,8 @@ def batch_manifests(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Decide each delivery's outcome and write the manifest that hands it over to reporting."""
-    imports = _summarise(spark, data_dir, output_folder(spark, output), settings)
+    named = ("screened", "excluded", "import")
+    imports = _summarise(spark, data_dir, output_folder(spark, output), settings, keep=named)
     counts = ("n_clean", *summaries.FLAG_COUNTS)
     return imports.read(BATCHES).selectExpr(
         "batch_id", "feed", "date_tag", "week_tag", "outcome", "total_rows",
@@ -47,11 +51,7 @@ def batch_notice_text(
     """Give the full text of each delivery's completion notice, one row per line of text."""
     imports = _summarise(spark, data_dir, output_folder(spark, output), settings)
     to_do = attention.attention_list(imports.read("kits"), imports.read("issues"))
-    batches = imports.read(BATCHES)
-    if output is None:
-        # A scratch folder will be gone by the time that anyone reads the notice.
-        batches = batches.withColumn("issues_path", F.expr("string(NULL)"))
-    return notice_lines(batch_reports(batches), to_do)
+    return notice_lines(batch_reports(imports.read(BATCHES)), to_do)
 
 
 def disposition_breakdown(
@@ -80,7 +80,7 @@ def kit_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def issue_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every failed check of every imported line, numbered in file order."""
-    issues = materialize(attention.issue_lines(Archive(spark, data_dir, settings).checked))
+    issues = materialize(attention.issue_lines(Archive(spark, data_dir, settings).flags))
     numbered = number_rows(issues, ["batch_id", "issue"], ["line_id"], "issue_no")
     return attention.with_message(numbered).select(
         "line_id", "issue", "batch_id", "issue_no", "article_code", "detail", "mission_prefix",
@@ -122,8 +122,10 @@ def duplicate_digest(
 def attention_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build each batch's numbered to-do list: kits, unknown codes, locations, duplicates."""
     archive = Archive(spark, data_dir, settings)
-    kits = materialize(attention.kit_lines(archive.screened))
-    return attention.attention_list(kits, attention.issue_lines(archive.checked))
+    screened = materialize(summaries.outline(archive.screened))
+    validated = validate(accepted(screened), archive.substitutions, archive.catalog_codes)
+    issues = attention.issue_lines(checks.flags_only(validated, archive.prefixes))
+    return attention.attention_list(attention.kit_lines(screened), issues)
 
 
 def import_column_profile(
@@ -137,10 +139,12 @@ def _digest(flagged: DataFrame, issue: str) -> DataFrame:
     return attention.digest(attention.issue_lines(flagged, [issue]))
 
 
-def _summarise(spark: SparkSession, data_dir: str, output: str, settings: Settings) -> Store:
-    """Import the listed deliveries for their summaries and issues, storing no stage table."""
+def _summarise(
+    spark: SparkSession, data_dir: str, output: str, settings: Settings, keep: Collection[str] = ()
+) -> Store:
+    """Import the listed deliveries for their summaries and issues, and the stages to ``keep``."""
     archive, store = Archive(spark, data_dir), archive_store(spark, output)
     deliveries = archive.batches
     lines = lines_of(archive.tables.discover("shipment_lines"), deliveries)
-    import_archive(lines, deliveries, archive.allowed, archive.lookups, store, settings, keep=())
+    import_archive(lines, deliveries, archive.allowed, archive.lookups, store, settings, keep)
     return store

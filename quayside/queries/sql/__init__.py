@@ -24,18 +24,18 @@ def has_statement(name: str) -> bool:
     return (files(__name__) / f"{name}.sql").is_file()
 
 
-def statement(name: str) -> str:
-    """One self-contained statement over the input tables."""
+def statement(name: str, text: str | None = None) -> str:
+    """One self-contained statement over the input tables, from its file or from a given text."""
     parts: dict[str, str] = {}
 
-    def add(part: str) -> None:
-        template = Template((files(__name__) / f"{part}.sql").read_text(encoding="utf-8"))
+    def add(part: str, text: str | None = None) -> None:
+        template = Template(text or (files(__name__) / f"{part}.sql").read_text(encoding="utf-8"))
         used = [other for other in template.get_identifiers() if other not in _CONSTANTS]
         for other in used:
             if other not in parts:
                 add(other)
         parts[part] = template.substitute(_CONSTANTS, **{other: other for other in used})
 
-    add(name)
+    add(name, text)
     definitions = ",\n".join(f"{part} AS (\n{body})" for part, body in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

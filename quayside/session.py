@@ -4,14 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Jobs give the same results in any session; these settings only make them faster or more lenient.
+# Jobs give the same results in any session; these settings only make them faster.
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

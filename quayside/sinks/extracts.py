@@ -9,19 +9,19 @@ from quayside.sinks.files import write_files
 
 SOURCE_HEADER = "SOURCE_FILE"
 
-# A longer extract goes on in further files, so that no task writes a whole huge one.
+# The records in one part of a copy, so that no task writes a whole huge extract.
 RECORDS_PER_FILE = 1_000_000
 
 
 def write_conformed_extracts(
-    records: DataFrame, path: Column, records_per_file: int = RECORDS_PER_FILE
+    records: DataFrame, folder: Column, records_per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Write a CSV file for each extract that has a header, leaving out its overlong records.
+    """Write a folder of CSV for each extract that has a header, leaving out overlong records.
 
     Args:
         records: Parsed records with their ``file_name``, header rows included.
-        path: Where each record's file goes. Further files add ``.2.csv``, ``.3.csv`` and so on
-            to this, and each has the header again.
+        folder: The folder of each record's extract. At any size it holds all the records, in
+            ``part-00001.csv``, ``part-00002.csv`` and so on, each with the header.
     """
     names = f"concat({header_array()}, extra_cells.name, array('{SOURCE_HEADER}'))"
     extras = f"transform(extra_cells.value, value -> {marker_as_null('value')})"
@@ -31,7 +31,7 @@ def write_conformed_extracts(
         f"line_id DIV {records_per_file} + 1 AS file_no",
         f"line_id % {records_per_file} = 0 AS opens_file",
     )
-    own_path = F.concat_ws("", path, F.expr("'.' || nullif(file_no, 1) || '.csv'"))
+    own_path = F.format_string("%s/part-%05d.csv", folder, "file_no")
     header = F.when(F.col("opens_file"), _line(names))
     data = F.when(F.expr("line_id > 0 AND overlong IS NULL"), _line(values))
     pieces = numbered.select(

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, count, takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +15,7 @@ from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import BLOCK_BITS, number_rows
 from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
-from quayside.filesystem import open_for_writing
+from quayside.filesystem import is_file, open_for_writing
 from quayside.functions.text import quoted
 from quayside.layout import LINE_KEY
 from quayside.sinks.files import runs_of
@@ -24,7 +24,13 @@ from quayside.sinks.xlsx import Rows, write_workbook
 # A sheet has 1,048,576 rows, one of which is the header.
 MAX_DATA_ROWS = 1_048_575
 
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+# A column of a sheet that stands for as many columns as a row has ``name`` and ``value`` pairs.
+EXTRA_CELLS = "extra_cells"
+
+# The only sheet of a workbook that a later run has voided.
+VOID_SHEET = "Superseded"
+
+FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 _WRITTEN = pa.schema(
     {
@@ -46,7 +52,8 @@ class Sheet:
     """The layout of a sheet.
 
     Attributes:
-        headers: The columns to write, in order, with their headers.
+        headers: The columns to write, in order, with their headers. ``EXTRA_CELLS`` brings its own
+            headers, which must be the same throughout a file.
         label: The column whose first and last value tell which rows a file holds.
         name: By default the name of the file.
     """
@@ -91,8 +98,8 @@ def write_workbooks(
 
     Args:
         sheets: Each sheet with its rows, which have ``batch_id``, ``line_id`` and ``file_no``.
-        stem: What tells the batches' files apart. Pass text from the data through
-            ``files.path_segment`` first.
+        stem: What tells the batches' files apart, perhaps with subfolders. Pass text from the
+            data through ``files.path_segment`` first.
     """
     stacked = (
         rows.withColumn("_stem", stem).selectExpr(
@@ -100,7 +107,11 @@ def write_workbooks(
             *LINE_KEY,
             "file_no",
             f"{sheet_no} AS sheet_no",
-            *(f"string({quoted(name)}) AS c{index}" for index, name in enumerate(sheet.headers)),
+            f"string({quoted(sheet.label)}) AS label",
+            *(
+                name if name == EXTRA_CELLS else f"string({quoted(name)}) AS c{index}"
+                for index, name in enumerate(sheet.headers)
+            ),
         )
         for sheet_no, (sheet, rows) in enumerate(sheets)
     )
@@ -115,6 +126,28 @@ def write_workbooks(
     )
 
 
+def void_surplus_workbooks(batches: DataFrame, folder: str) -> None:
+    """Write an empty workbook over each one that a batch had before and no longer needs.
+
+    No file is removed, but none can be loaded by mistake.
+
+    Args:
+        batches: Each batch's ``stem``, as given to :func:`write_workbooks`, and its ``n_files``.
+    """
+
+    def void(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices:
+            for stem, n_files in zip(*rows.to_pydict().values()):
+                paths = (f"{folder}/{stem}_{file_no}.xlsx" for file_no in count(n_files + 1))
+                for path in takewhile(is_file, paths):
+                    with open_for_writing(path) as stream:
+                        write_workbook(stream, [(VOID_SHEET, [])])
+            yield rows
+
+    work = batches.select("stem", "n_files")
+    work.mapInArrow(void, work.schema).write.format("noop").mode("append").save()
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch], folder: str, layouts: list[Sheet]
 ) -> Iterator[pa.RecordBatch]:
@@ -122,7 +155,7 @@ def _write_partition(
         head, path = next(slices), f"{folder}/{name}.xlsx"
         [file] = head.select(["batch_id", "file_no"]).slice(0, 1).to_pylist()
         file |= {"path": path, "n_rows": 0, "n_cells": 0, "n_chars": 0}
-        totals = [{**file, "sheet": layout.name or name} for layout in layouts]
+        totals = [{**file, "sheet": layout.name or name.rpartition("/")[2]} for layout in layouts]
         with open_for_writing(path) as stream:
             write_workbook(stream, _sheets(chain([head], slices), layouts, totals))
         yield pa.RecordBatch.from_pylist(totals, _WRITTEN)
@@ -141,16 +174,32 @@ def _sheets(
 
 
 def _rows(slices: Iterator[pa.RecordBatch], layout: Sheet, totals: dict) -> Iterator[Rows]:
-    yield [pa.array([header]) for header in layout.headers.values()]
-    for batch in slices:
-        columns = {
-            name: pc.replace_substring_regex(batch[f"c{index}"], _FORBIDDEN_IN_XML, "")
-            for index, name in enumerate(layout.headers)
-        }
-        lengths = pc.utf8_length(pa.chunked_array(columns.values()))
+    head = next(slices, None)
+    if head is None:
+        yield [pa.array([header]) for header in layout.headers.values()]
+        return
+    yield [_legal(pa.array([header])) for header, _ in _columns(head, layout)]
+    for batch in chain([head], slices):
+        columns = [_legal(cells) for _, cells in _columns(batch, layout)]
+        labels = _legal(batch["label"].take([0, batch.num_rows - 1])).to_pylist()
+        lengths = pc.utf8_length(pa.chunked_array(columns))
         totals["n_rows"] += batch.num_rows
         totals["n_cells"] += pc.sum(pc.greater(lengths, 0), min_count=0).as_py()
         totals["n_chars"] += pc.sum(lengths, min_count=0).as_py()
-        totals.setdefault("first_label", columns[layout.label][0].as_py() or None)
-        totals["last_label"] = columns[layout.label][-1].as_py() or None
-        yield list(columns.values())
+        totals.setdefault("first_label", labels[0] or None)
+        totals["last_label"] = labels[1] or None
+        yield columns
+
+
+def _columns(batch: pa.RecordBatch, layout: Sheet) -> Iterator[tuple[str, pa.Array]]:
+    """The header and the cells of each column of the sheet."""
+    for index, (name, header) in enumerate(layout.headers.items()):
+        if name != EXTRA_CELLS:
+            yield header, batch[f"c{index}"]
+            continue
+        for place, first in enumerate(batch[name][0].as_py()):
+            yield first["name"], pc.list_element(batch[name], place).field("value")
+
+
+def _legal(text: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(text, FORBIDDEN_IN_XML, "")

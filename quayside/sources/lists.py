@@ -1,6 +1,7 @@
 """The hand-kept lists, read from the files in which people edit them.
 
-Each reader gives the layout of the table of the same purpose.
+Each reader gives the layout of the table of the same purpose. A list that is too long for one
+workbook is a folder of them, whose names end in ``_1.xlsx``, ``_2.xlsx`` and so on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.distributed.scratch import materialize
 from quayside.layout import MissingColumnsError
 from quayside.sources.workbooks import lacking, scan_workbooks, workbook_covers, workbook_lines
 
@@ -20,6 +20,8 @@ CATALOG_HEADERS = {
 }
 SUBSTITUTION_HEADERS = {"article": "Article", "article_compose": "ArticleCompose"}
 
+_ROWS_PER_SHEET = 2**20
+
 
 def read_allowlist(spark: SparkSession, path: str) -> DataFrame:
     """A text file with one allowed mission prefix per line."""
@@ -41,15 +43,28 @@ def read_location_list(spark: SparkSession, path: str) -> DataFrame:
     return _read_sheet(spark, path, {"location_path": 0}, [])
 
 
+# The reader of each list, by the name of its table.
+LIST_READERS = {
+    "article_catalog": read_catalog,
+    "article_substitutions": read_substitutions,
+    "location_list": read_location_list,
+    "mission_allowlist": read_allowlist,
+}
+
+
 def _read_sheet(
     spark: SparkSession, path: str, columns: Mapping[str, str | int], required: Sequence[str]
 ) -> DataFrame:
-    """Read one workbook. A broken list would misjudge every line, so it stops the job."""
-    file = spark.read.format("binaryFile").load(path).withColumn("batch_id", F.lit(0))
-    scan = materialize(scan_workbooks(file, columns))
-    cover = workbook_covers(scan).select("error", lacking(required).alias("lacking")).first()
-    if cover is None or cover.error:
+    """Read a list's workbooks. A broken list would misjudge every line, so it stops the job."""
+    number = F.regexp_extract("path", r"_([0-9]{1,5})\.xlsx$", 1).try_cast("long")
+    files = spark.read.format("binaryFile").load(path)
+    scan = scan_workbooks(files.withColumn("batch_id", F.coalesce(number, F.lit(1))), columns)
+    n_files, error, absent = (
+        workbook_covers(scan).agg(F.count("*"), F.max("error"), F.max(lacking(required))).first()
+    )
+    if error or not n_files:
         raise ValueError(f"{path} is not a readable workbook")
-    if cover.lacking:
-        raise MissingColumnsError(f"{path}: missing required column(s) {', '.join(cover.lacking)}")
-    return workbook_lines(scan).select(F.col("line_id").alias("row_no"), *columns)
+    if absent:
+        raise MissingColumnsError(f"{path}: missing required column(s) {', '.join(absent)}")
+    row_no = F.expr(f"(batch_id - 1) * {_ROWS_PER_SHEET} + line_id AS row_no")
+    return workbook_lines(scan).select(row_no, *columns)

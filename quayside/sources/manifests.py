@@ -1,9 +1,14 @@
 """Run manifests: the JSON summaries by which an import hands a batch over to reporting."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.documents import as_integer, as_string, member, parse_object, parsed_once
+from quayside.distributed.joins import lookup
+from quayside.distributed.ordering import number_rows
+from quayside.distributed.scratch import materialize
+from quayside.functions.documents import as_integer, as_string, member, with_document
 from quayside.sources.landing import read_landing, with_content
 
 # The keys that a manifest must have for each outcome. That of a completed batch names no outcome.
@@ -26,6 +31,11 @@ ISSUE_KEYS = {
     "duplicate": "duplicate_summary",
 }
 
+_STORED_ISSUES = "batch_id long, line_id long, issue string, message string, version string"
+
+# An ``issues_path`` is a table's folder, a version of it, and perhaps the folders of a batch.
+_ISSUES_PATH = r"(?s)^(.*)/version=([^/]+)"
+
 _TEXT_KEYS = ("week_tag", "date_tag")
 _COUNT_KEYS = ("total_rows", "n_clean", "n_review", "n_missing_location", "n_duplicate")
 
@@ -59,7 +69,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
         .otherwise("incomplete")
     )
     return (
-        manifests.withColumn("document", parsed_once(parse_object("body")))
+        with_document(manifests, "body")
         .withColumn("outcome", outcome)
         .withColumn("missing_keys", missing)
         .withColumns(
@@ -70,3 +80,32 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def stored_issues(manifests: DataFrame) -> DataFrame:
+    """Follow the ``issues_path`` of parsed manifests to every issue of their batches.
+
+    Each store is read in one scan, however many manifests name it.
+
+    Returns:
+        ``manifest_id``, ``issue``, ``issue_no`` (from 1, in file order), ``line_id``, ``message``.
+    """
+    spark, path = manifests.sparkSession, as_string(member("document", "issues_path"))
+    named = materialize(
+        manifests.where(F.col("body").contains("issues_path") & path.rlike(_ISSUES_PATH)).select(
+            "manifest_id",
+            as_integer(member("document", "batch_id")).alias("batch_id"),
+            F.regexp_extract(path, _ISSUES_PATH, 1).alias("table"),
+            F.regexp_extract(path, _ISSUES_PATH, 2).alias("version"),
+        )
+    )
+    scans = (
+        spark.read.schema(_STORED_ISSUES)
+        .option("basePath", table)
+        .parquet(*(f"{table}/version={version}" for version in versions))
+        for table, versions in named.groupBy("table").agg(F.collect_set("version")).collect()
+    )
+    rows = reduce(DataFrame.unionByName, scans, spark.read.schema(_STORED_ISSUES).parquet())
+    own = lookup(rows, named, ["version", "batch_id"], "inner")
+    numbered = number_rows(own, ["manifest_id", "issue"], ["line_id"], "issue_no")
+    return numbered.select("manifest_id", "issue", "issue_no", "line_id", "message")

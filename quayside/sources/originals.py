@@ -39,8 +39,5 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "run_manifests": read_manifest_folder,
     "file_listing": read_listing,
     "erp_pages": read_page_folder,
-    "article_catalog": lists.read_catalog,
-    "article_substitutions": lists.read_substitutions,
-    "location_list": lists.read_location_list,
-    "mission_allowlist": lists.read_allowlist,
+    **lists.LIST_READERS,
 }

@@ -13,7 +13,7 @@ from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import running_total
 from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import fan_out, measured
-from quayside.functions.documents import as_integer, as_string, member, parse_object, parsed_once
+from quayside.functions.documents import as_integer, as_string, member, with_document
 from quayside.sources.landing import list_files, with_content
 
 PULL = ("company_id", "model", "pull_id")
@@ -75,12 +75,14 @@ class Pulls:
             facts["ids"] = F.array_distinct(F.transform("records.id", as_integer))
         records = F.when(member("document", "error").isNull(), _records("document", []))
         return materialize(
-            fan_out(self._pages)
-            .withColumn("document", parsed_once(parse_object("body")))
+            with_document(fan_out(self._pages), "body")
             .withColumn("records", records)
             .withColumns(facts)
             .groupBy(*PULL, "page_offset")
-            .agg(*(F.max_by(name, "page_id").alias(name) for name in ["page_id", *facts]))
+            .agg(
+                F.max("fetched_at").alias("fetched_at"),
+                *(F.max_by(name, "page_id").alias(name) for name in ["page_id", *facts]),
+            )
         )
 
     @cached_property
@@ -91,6 +93,7 @@ class Pulls:
             F.expr("count_if(n_records IS NULL) AS n_bad_pages"),
             F.expr("coalesce(sum(n_records), 0) AS n_records"),
             F.expr("max(length) FILTER (WHERE n_records IS NOT NULL) AS expected_records"),
+            F.max("fetched_at").alias("fetched_at"),
         )
         status = (
             F.when(F.col("n_bad_pages") > 0, "failed")
@@ -98,13 +101,14 @@ class Pulls:
             .otherwise("complete")
         )
         pull_id, source = F.col("pull_id"), Window.partitionBy("company_id", "model")
-        last_complete = F.max(F.when(status == "complete", pull_id)).over(source)
+        current = F.max(F.when(status == "complete", F.struct(pull_id, "fetched_at"))).over(source)
         return pulls.withColumns(
             {
                 "status": status,
-                "is_current": pull_id.eqNullSafe(last_complete),
+                "is_current": pull_id.eqNullSafe(current["pull_id"]),
                 "is_newest": pull_id == F.max(pull_id).over(source),
-                "current_pull_id": last_complete,
+                "current_pull_id": current["pull_id"],
+                "current_fetched_at": current["fetched_at"],
             }
         )
 
@@ -117,7 +121,7 @@ class Pulls:
     def unusable_newest(self) -> DataFrame:
         """The newest pulls that failed or are short, with the older pull that stays in force."""
         return self.statuses.where("is_newest AND NOT is_current").select(
-            *PULL, "status", "current_pull_id"
+            *PULL, "status", "current_pull_id", "current_fetched_at"
         )
 
     def current_records(self) -> DataFrame:
@@ -133,8 +137,8 @@ class Pulls:
         )
         # With its true size known, a short list of pages is joined without shuffling the bodies.
         bodies = fan_out(self._pages.select("page_id", "body").join(materialize(chosen), "page_id"))
-        records = F.posexplode(_records(parse_object("body"), list(fields)))
-        return bodies.select("*", records.alias("index", "record")).select(
+        records = F.posexplode(_records("document", list(fields)))
+        return with_document(bodies, "body").select("*", records.alias("index", "record")).select(
             *pulls.columns,
             F.expr("n_before + index + 1 AS position"),
             as_integer("record.id").alias("id"),

@@ -2,8 +2,7 @@
 
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import batched
 from xml.etree.ElementTree import ParseError
 
@@ -12,20 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quayside.distributed.sizing import fan_out
-from quayside.functions.text import without_markers
+from quayside.distributed.joins import lookup
+from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import fan_out, measured
+from quayside.functions.text import fill, without_markers
 from quayside.layout import CELLS, headers
 from quayside.sources.landing import read_landing, with_content
 from quayside.sources.xlsx import first_sheet_rows
 
 KEEP_HEADER = "Keep?"
+CHECK_HEADER = "Article Code Check"
+
+# The columns that screening puts first, with their headers.
+DECISION_HEADERS = {"keep_reasons": KEEP_HEADER, "family": "Family"}
+CELL_HEADERS = dict(zip(CELLS, headers(CELLS)))
 
 # The columns of a screened workbook, with their headers.
-SCREENED_HEADERS = {
-    "keep_reasons": KEEP_HEADER,
-    "family": "Family",
-    **dict(zip(CELLS, headers(CELLS))),
-}
+SCREENED_HEADERS = DECISION_HEADERS | CELL_HEADERS
 
 HEADER_ROW = 1
 
@@ -47,17 +49,21 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_workbooks(
-    files: DataFrame, columns: Mapping[str, str | int] = SCREENED_HEADERS
+    files: DataFrame,
+    columns: Mapping[str, str | int] = SCREENED_HEADERS,
+    all_but: Collection[str] | None = None,
 ) -> DataFrame:
-    """Read the first sheet of every workbook.
+    """Read the first sheet of every workbook into a stored table, a bounded batch at a time.
 
-    Each workbook gives one cover row, which tells its ``missing_columns`` or the ``error`` that
-    made it unreadable, and one row per sheet row with any content. Take them apart with
+    Each workbook gives one row per sheet row with any content, and then a cover row, which tells
+    its ``missing_columns`` or the ``error`` that made it unreadable. Take them apart with
     :func:`workbook_covers` and :func:`workbook_lines`.
 
     Args:
         files: ``batch_id`` and ``content``.
         columns: For each column to return, its exact header or its zero-based position.
+        all_but: If given, rows also get ``extra_cells``: in the sheet's order, the name and value
+            of every column whose header is not among these.
     """
     schema = pa.schema(
         {
@@ -65,12 +71,24 @@ def scan_workbooks(
             "line_id": pa.int64(),
             "missing_columns": pa.list_(pa.string()),
             "error": pa.string(),
+            "extra_cells": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
             **dict.fromkeys(columns, pa.string()),
         }
     )
-    decode = partial(_decode_partition, wanted=list(columns.values()), schema=schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (batch_id, *row)
+            for batch in batches
+            for batch_id, content in zip(batch["batch_id"].to_pylist(), batch["content"])
+            for row in _decode_workbook(content.as_py(), list(columns.values()), all_but)
+        )
+        for chunk in batched(rows, _ROWS_PER_ARROW_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema)
+
     contents = fan_out(files.select("batch_id", "content"))
-    return without_markers(contents.mapInArrow(decode, from_arrow_schema(schema)), columns)
+    scan = without_markers(contents.mapInArrow(decode, from_arrow_schema(schema)), columns)
+    return materialize(scan.drop("extra_cells") if all_but is None else scan)
 
 
 def workbook_covers(scan: DataFrame) -> DataFrame:
@@ -79,9 +97,10 @@ def workbook_covers(scan: DataFrame) -> DataFrame:
 
 
 def workbook_lines(scan: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The data rows of the workbooks that have all required headers."""
-    usable = F.size(lacking(required)) == 0
-    return scan.where((F.col("line_id") > HEADER_ROW) & usable).drop("missing_columns", "error")
+    """The data rows of the workbooks that have all required headers and were read to their end."""
+    rows = scan.where((F.col("line_id") > HEADER_ROW) & (F.size(lacking(required)) == 0))
+    broken = measured(scan.where("error IS NOT NULL").select("batch_id"))
+    return lookup(rows.drop("missing_columns", "error"), broken, ["batch_id"], "left_anti")
 
 
 def lacking(required: Sequence[str]) -> Column:
@@ -89,32 +108,34 @@ def lacking(required: Sequence[str]) -> Column:
     return F.array_intersect(F.lit(list(required)).cast("array<string>"), "missing_columns")
 
 
-def _decode_partition(
-    batches: Iterator[pa.RecordBatch], wanted: list[str | int], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (batch_id, *row)
-        for batch in batches
-        for batch_id, content in zip(batch["batch_id"].to_pylist(), batch["content"])
-        for row in _decode_workbook(content.as_py(), wanted)
+def objection(required: Sequence[str]) -> Column:
+    """For a cover row, the ``reason`` why its workbook cannot be used, or null."""
+    absent = F.array_join(lacking(required), ", ")
+    return (
+        F.when(F.isnotnull("error"), fill("unreadable: {error}"))
+        .when(absent != "", F.concat(F.lit("missing columns: "), absent))
+        .alias("reason")
     )
-    for chunk in batched(rows, _ROWS_PER_ARROW_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema)
 
 
-def _decode_workbook(content: bytes, wanted: list[str | int]) -> list[tuple]:
-    """The cover and data rows; a file that breaks halfway gives none of its data."""
+def _decode_workbook(
+    content: bytes, wanted: list[str | int], all_but: Collection[str] | None
+) -> Iterator[tuple]:
+    """The data rows and then the cover, since a file may turn out broken only at its end."""
     positions = [name if isinstance(name, int) else None for name in wanted]
     missing = [name for name in wanted if isinstance(name, str)]
-    rows, error = [], None
+    others, error = [], None
     try:
         for row_no, cells in first_sheet_rows(content):
             if row_no == HEADER_ROW:
                 first = {text: index for index, text in sorted(cells.items(), reverse=True)}
                 positions = [first.get(name, fixed) for name, fixed in zip(wanted, positions)]
                 missing = [name for name in missing if name not in first]
+                if all_but is not None:
+                    others = [item for item in sorted(cells.items()) if item[1] not in all_but]
             elif cells:
-                rows.append((row_no, missing, None, *map(cells.get, positions)))
+                extras = [(name, cells.get(index)) for index, name in others]
+                yield row_no, missing, None, extras, *map(cells.get, positions)
     except _UNREADABLE as cause:
-        rows, error = [], f"{type(cause).__name__}: {cause}"
-    return [(HEADER_ROW, missing, error, *[None] * len(wanted)), *rows]
+        error = f"{type(cause).__name__}: {cause}"
+    yield HEADER_ROW, missing, error, None, *[None] * len(wanted)

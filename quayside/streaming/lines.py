@@ -1,24 +1,23 @@
 """Tables kept current from a stream of shipment lines that arrive in any order.
 
-Spark's state store holds the aggregates, and each micro-batch writes only what it changed.
-There is no watermark: a line counts however late it comes.
-
-A job that looks article codes up takes a ``history`` of earlier lines. If its lists are too large
-to broadcast, that tells it which codes to spread over many tasks.
+There is no watermark: a line counts however late it comes. Only the weekly totals, which are few,
+live in Spark's state store. What grows with the lines is kept in stored tables, of which a
+micro-batch reads the batches that it touches. Article codes are looked up within the micro-batch,
+so the codes that are frequent just then are the ones that get spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.distributed.joins import lookup
-from quayside.distributed.sizing import fits_broadcast, measured
+from quayside.distributed.scratch import materialize
 from quayside.functions.tags import utc_date, week_start
 from quayside.functions.values import line_value, money_total, parse_date
 from quayside.layout import LINE_KEY
-from quayside.operators.articles import frequent_codes, substitute, validate
+from quayside.operators.articles import substitute, validate
 from quayside.operators.checks import (
     ASSET_KEY,
+    CHECKED_COLUMNS,
     flag_missing_location,
     flag_review,
     serial_numbered,
@@ -30,11 +29,13 @@ from quayside.operators.screening import accepted, is_accepted
 from quayside.operators.template import project_code
 from quayside.plans.archive import Lookups
 from quayside.sinks.store import Draft, Store
-from quayside.streaming.runner import start_stream
+from quayside.streaming.runner import append_and_recall, start_stream
 
 # A week should be reported during the next one, so a line is late this long after its Monday.
 LATE_AFTER_DAYS = 14
 
+_LINE_COUNTS = ("n_lines", "n_imported", "n_review", "n_missing_location")
+
 
 def start_mission_volume(
     screened: DataFrame, deliveries: DataFrame, store: Store, every: str | None = None
@@ -63,60 +64,65 @@ def start_asset_positions(
     prefixes: DataFrame,
     store: Store,
     every: str | None = None,
-    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep ``positions``: where each serial-numbered asset was last sent, by ship date.
 
-    A line that is sent again is recognised by its id and ignored.
+    A line that is sent again is recognised by its id in ``seen_lines`` and ignored.
     """
-    translated = substitute(accepted(screened), substitutions, _hot_codes(history, substitutions))
-    assets = serial_numbered(locate(translated, prefixes))
-    shipment = F.struct(
-        parse_date("sdt_dt_enlev").alias("ship_date"),
-        "line_id",
-        "location",
-        project_code().alias("project_code"),
-    )
-    positions = (
-        assets.select(*LINE_KEY, *ASSET_KEY, shipment.alias("shipment"))
-        .dropDuplicates(list(LINE_KEY))
-        .groupBy(*ASSET_KEY)
-        .agg(F.max("shipment").alias("last"), F.count("*").alias("n_lines"))
-        .select(
+    key, last = ASSET_KEY[::-1], ["ship_date", "line_id", "location", "project_code"]
+
+    def write(draft: Draft, landed: DataFrame) -> None:
+        lines = materialize(landed.dropDuplicates(list(LINE_KEY)))
+        if store.has_table("seen_lines"):
+            seen = store.read_matching("seen_lines", lines.select("batch_id"), ["line_id"])
+            lines = materialize(lines.join(seen, list(LINE_KEY), "anti"))
+        draft.append("seen_lines", lines.select(*LINE_KEY).sortWithinPartitions(*LINE_KEY))
+        assets = serial_numbered(locate(substitute(lines, substitutions), prefixes)).withColumns(
+            {"ship_date": parse_date("sdt_dt_enlev"), "project_code": project_code()}
+        )
+        shipments = assets.selectExpr(*key, *last, "1L AS n_lines")
+        if store.has_table("positions"):
+            shipments = materialize(shipments)
+            known = store.read_matching("positions", shipments.select(*key), key)
+            shipments = shipments.unionByName(known)
+        latest = shipments.groupBy(*key).agg(
+            F.max(F.struct(*last)).alias("last"), F.sum("n_lines").alias("n_lines")
+        )
+        positions = latest.select(
             *ASSET_KEY, "last.line_id", "last.location", "last.project_code", "last.ship_date",
             "n_lines",
         )
-    )
-    return start_stream(
-        positions, store, lambda draft, rows: draft.upsert("positions", rows, ASSET_KEY), every
-    )
+        draft.upsert("positions", positions, key)
+
+    needed = accepted(screened).select(*CHECKED_COLUMNS, "sdt_dt_enlev")
+    return start_stream(needed, store, write, every)
 
 
 def start_batch_quality(
-    screened: DataFrame,
-    lookups: Lookups,
-    store: Store,
-    every: str | None = None,
-    history: DataFrame | None = None,
+    screened: DataFrame, lookups: Lookups, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``quality``: each batch's line and flag counts while its lines are still arriving.
 
-    Lines are tallied per batch and per asset of a batch. Only the tallies of batches and of
-    repeated assets leave the state store. The latter turn lines that were counted as clean into
-    duplicates when their twin arrives, so earlier lines are never read again.
+    Each micro-batch adds its ``tallies`` per batch and asset, and the batches that it touches are
+    summed up again. So a line that was counted as clean becomes a duplicate when its twin arrives.
     """
-    lists = (lookups.substitutions, lookups.catalog_codes)
-    validated = validate(screened, *lists, _hot_codes(history, *lists))
-    flagged = with_asset_key(flag_missing_location(flag_review(validated), lookups.prefixes))
-    # Every line counts towards its batch, whose tally has no asset, and perhaps to its asset.
-    assets = F.expr(
-        "explode(IF(imported AND article_key <> '',"
-        " array(NULL, struct(article_key, serial_key)), array(NULL)))"
-    )
-    tallies = (
-        flagged.withColumn("imported", is_accepted())
-        .withColumn("asset", assets)
-        .groupBy("batch_id", "asset")
+
+    def write(draft: Draft, landed: DataFrame) -> None:
+        validated = validate(materialize(landed), lookups.substitutions, lookups.catalog_codes)
+        tallies = _tallies(flag_missing_location(flag_review(validated), lookups.prefixes))
+        known = append_and_recall(draft, "tallies", tallies, ["batch_id"], spread_by=["asset"])
+        draft.upsert("quality", _quality(known), ["batch_id"])
+
+    return start_stream(screened.select(*CHECKED_COLUMNS, "keep_reasons"), store, write, every)
+
+
+def _tallies(flagged: DataFrame) -> DataFrame:
+    """Counts per batch and ``asset``, which is null for the lines that cannot be duplicates."""
+    asset = F.expr("IF(imported AND article_key <> '', struct(article_key, serial_key), NULL)")
+    return (
+        with_asset_key(flagged)
+        .withColumn("imported", is_accepted())
+        .groupBy("batch_id", asset.alias("asset"))
         .agg(
             F.count("*").alias("n_lines"),
             F.count_if("imported").alias("n_imported"),
@@ -124,23 +130,17 @@ def start_batch_quality(
             F.expr("count_if(imported AND is_missing_location) AS n_missing_location"),
             F.expr("count_if(imported AND NOT (is_review OR is_missing_location)) AS n_unflagged"),
         )
-        .where("asset IS NULL OR n_lines > 1")
     )
-    return start_stream(tallies, store, _update_quality, every)
-
 
-def _hot_codes(history: DataFrame | None, *lists: DataFrame) -> list[str] | None:
-    return None if history is None or all(map(fits_broadcast, lists)) else frequent_codes(history)
 
-
-def _update_quality(draft: Draft, changed: DataFrame) -> None:
-    draft.upsert("tallies", changed, ["batch_id", "asset"])
-    touched = measured(draft.read("tallies").where("asset IS NULL").select("batch_id"))
-    tallies = lookup(draft.preview("tallies"), touched, ["batch_id"], "left_semi", ["asset"])
-    totals = ("n_lines", "n_imported", "n_review", "n_missing_location")
-    quality = tallies.groupBy("batch_id").agg(
-        *(F.expr(f"sum(IF(asset IS NULL, {name}, 0)) AS {name}") for name in totals),
-        F.expr("sum(IF(asset IS NULL, 0, n_lines)) AS n_duplicate"),
-        F.expr("sum(IF(asset IS NULL, n_unflagged, -n_unflagged)) AS n_clean"),
+def _quality(tallies: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in _LINE_COUNTS]
+    per_asset = tallies.groupBy("batch_id", "asset").agg(
+        *totals, F.sum("n_unflagged").alias("n_unflagged")
+    )
+    repeated = "asset IS NOT NULL AND n_lines > 1"
+    return per_asset.groupBy("batch_id").agg(
+        *totals,
+        F.expr(f"sum(IF({repeated}, n_lines, 0)) AS n_duplicate"),
+        F.expr(f"sum(IF({repeated}, 0, n_unflagged)) AS n_clean"),
     )
-    draft.upsert("quality", quality, ["batch_id"])

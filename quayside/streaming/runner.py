@@ -1,6 +1,6 @@
 """Run a stream into a store, each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,17 @@ def start_stream(
         return writer.start()
 
 
+def append_and_recall(
+    draft: Draft, table: str, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Append a micro-batch's rows, and return them with all earlier rows of the same keys."""
+    draft.append(table, rows.sortWithinPartitions(*key))
+    arrived = draft.read(table)
+    if not draft.store.has_table(table):
+        return arrived
+    return arrived.unionByName(draft.store.read_matching(table, arrived.select(*key), spread_by))
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the user has not made. A stream copies them when it starts."""

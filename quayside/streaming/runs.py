@@ -15,11 +15,14 @@ from quayside.operators.summaries import FLAG_COUNTS
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.store import Draft, Store
 from quayside.sources.manifests import parse_manifests
-from quayside.streaming.runner import start_stream
+from quayside.streaming.runner import append_and_recall, start_stream
 
 # A download whose manifest takes longer than this has stalled.
 RUN_TIME_LIMIT = timedelta(hours=24)
 
+# What arrives together mostly shares a date tag, so stored rows are ordered and sought by it first.
+_BATCH = ("date_tag", "feed")
+
 _MICROS = 1_000_000
 
 # The search for the next manifest works in slices of 2**26 microseconds, about a minute.
@@ -57,7 +60,7 @@ def start_manifest_alerts(
             partial(draft.append, "outbox", valid),
             partial(draft.append, "quarantine", broken),
         )
-        draft.upsert("alerts", _latest_alerts(draft.read("outbox"), store), DELIVERY_KEY)
+        draft.upsert("alerts", _latest_alerts(draft.read("outbox"), store), _BATCH)
 
     return start_stream(manifests, store, write, every)
 
@@ -69,8 +72,7 @@ def _latest_alerts(notices: DataFrame, store: Store) -> DataFrame:
         *DELIVERY_KEY, *state, "1L AS n_manifests"
     )
     if store.has_table("alerts"):
-        touched = alerts.select(*DELIVERY_KEY).distinct()
-        alerts = alerts.unionByName(store.read("alerts").join(touched, list(DELIVERY_KEY), "semi"))
+        alerts = alerts.unionByName(store.read_matching("alerts", alerts.select(*_BATCH), _BATCH))
     return (
         alerts.groupBy(*DELIVERY_KEY)
         .agg(F.max(F.struct(*state)).alias("last"), F.sum("n_manifests").alias("n_manifests"))
@@ -96,9 +98,7 @@ def start_turnaround(
     )
 
     def write(draft: Draft, landed: DataFrame) -> None:
-        draft.append("events", landed)
-        touched = draft.read("events").select(*DELIVERY_KEY).distinct()
-        known = lookup(draft.preview("events"), touched, DELIVERY_KEY, "left_semi", ["entry_id"])
+        known = append_and_recall(draft, "events", landed, _BATCH, spread_by=["entry_id"])
         draft.upsert("runs", time_runs(known), ["entry_id"])
 
     return start_stream(events, store, write, every)

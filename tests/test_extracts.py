@@ -12,8 +12,9 @@ from quayside.layout import CELLS, headers
 from quayside.queries import intake
 from quayside.sinks.extracts import write_conformed_extracts
 from quayside.sinks.store import Store
+from quayside.sources import delimited
 from quayside.sources.delimited import read_pieces, split_fields
-from quayside.sources.extracts import extract_files, extract_lines, parse_records
+from quayside.sources.extracts import extract_files, extract_lines, overlong_records, parse_records
 from quayside.sources.landing import read_landing
 from tests.support.builders import delivery, extract, line, table, write_files, write_tables
 from tests.support.compare import assert_same_rows, local, rows_of, values
@@ -70,6 +71,22 @@ def test_cells_are_found_by_header_in_every_block(spark):
     ]
 
 
+def test_an_unclosed_quote_is_quarantined_and_the_rest_stays_split(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_QUOTED_CHARACTERS", 200)
+    # The second record is corrupted on purpose.
+    text = 'FCL_ART_CODE;QTE\nA;1\nB;"2\n' + "".join(f"C{n:03d};3\n" for n in range(300))
+    files = extract_files(table(spark, "inbox_files", [(*delivery(1), text.encode())]))
+    pieces = read_pieces(files, "ISO-8859-1", block_bytes=35)
+    assert max(len("".join(records)) for records in values(pieces, "records")) < 70
+    records = parse_records(files, block_bytes=35)
+    quarantined = values(overlong_records(records), "line_id", "record")
+    assert quarantined == [(2, 'B;"2\nC000;3\nC001;3\n"')]
+    assert values(extract_lines(records), "line_id", "fcl_art_code") == [
+        (1, "A"),
+        *((n + 1, f"C{n:03d}") for n in range(2, 300)),
+    ]
+
+
 def test_ingest_from_a_landing_folder(spark, tmp_path, caplog):
     drifted = 'WEIGHT;ART_DES1;FCL_ART_CODE\r\n3;"Réfrigérateur; 24"" ";007\r\n1;2;3;4\r\nN/A\r\n'
     landing = {
@@ -93,7 +110,8 @@ def test_ingest_from_a_landing_folder(spark, tmp_path, caplog):
     assert values(quarantine, "feed", "line_id", "record") == [("north", 2, "1;2;3;4")]
     copies = dict(values(store.read("audit"), "verdict", "extract_path"))
     assert copies.keys() == {"cannot_screen", "no_header"} and copies["no_header"] is None
-    assert csv_records(local(copies["cannot_screen"]).read_text(encoding="utf-8")) == [
+    [part] = local(copies["cannot_screen"]).iterdir()
+    assert csv_records(part.read_text(encoding="utf-8")) == [
         [*headers(CELLS), "WEIGHT", "SOURCE_FILE"],
         ["007", 'Réfrigérateur; 24" ', *[""] * 15, "3", "EXTRACTION_N_270104.csv"],
         [*[""] * 18, "EXTRACTION_N_270104.csv"],
@@ -105,9 +123,9 @@ def test_a_long_conformed_copy_comes_in_parts_that_read_back_exactly(spark, tmp_
     lines = [line(serial=f" {n}", art_des1='é;"x"\r\n\\') for n in range(7)]
     files = extract_files(table(spark, "inbox_files", [(*delivery(1), extract(lines))]))
     records = parse_records(files)
-    write_conformed_extracts(records, F.lit(f"{tmp_path}/copy.csv"), records_per_file=3)
+    write_conformed_extracts(records, F.lit(str(tmp_path)), records_per_file=3)
     assert sorted(file.name for file in tmp_path.iterdir()) == [
-        "copy.csv", "copy.csv.2.csv", "copy.csv.3.csv",
+        "part-00001.csv", "part-00002.csv", "part-00003.csv",
     ]
     copies = read_landing(spark, str(tmp_path)).withColumnRenamed("file_id", "batch_id")
     again = extract_lines(parse_records(copies, encoding="UTF-8"))

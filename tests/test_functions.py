@@ -121,6 +121,9 @@ def test_json_values_count_only_with_the_right_type(spark):
         '{"a": 7} and more': (False, None, None),
         '{"a": 7': (False, None, None),
         '[{"a": 7}]': (False, None, None),
+        '{"a": 7},"x":1': (False, None, None),
+        '{"a": 7},1]garbage': (False, None, None),
+        '{"a": 7},{"a": 7}': (False, None, None),
         "": (False, None, None),
     }
     document = documents.parse_object("x")

@@ -5,6 +5,7 @@ import logging
 
 import pytest
 
+from quayside.analytics.past_runs import digest_manifest_issues
 from quayside.distributed import sizing
 from quayside.layout import CELLS, MissingColumnsError
 from quayside.operators.template import IMPORT_HEADERS
@@ -15,9 +16,9 @@ from quayside.plans.master_data import merge_catalog, refresh_catalog
 from quayside.plans.redelivery import DeliveredLines
 from quayside.plans.register import load_register
 from quayside.queries import importing
-from quayside.sinks import manifests
+from quayside.queries.reporting import batch_manifests
 from quayside.sinks.store import BATCHES, Draft, Store
-from quayside.sources.manifests import parse_manifests, read_manifest_folder
+from quayside.sources.manifests import parse_manifests, read_manifest_folder, stored_issues
 from tests.support.builders import LISTS, batch, delivery, line, page, table, write_tables
 from tests.support.compare import values
 
@@ -34,7 +35,6 @@ def archive_of(spark, folder, lines, deliveries=(), current_only=False, **lists)
 
 
 def test_an_import_its_report_and_a_rerun_of_one_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(manifests, "MAX_EMBEDDED_ISSUES", 1)
     lines = batch(1, [line("NEW"), KIT]) + batch(2, [line(), line()]) + batch(3, [KIT])
     deliveries = [delivery(1), delivery(2, "261228"), delivery(3, "latest"), delivery(4, feed="S")]
     archive, output = archive_of(spark, tmp_path / "data", lines, deliveries), tmp_path / "out"
@@ -55,10 +55,13 @@ def test_an_import_its_report_and_a_rerun_of_one_batch(spark, tmp_path, monkeypa
         ("4.json", "valid", "empty_extract"),
     ]
     few, many = manifest("Y26W53/N/1.json"), manifest("Y26W52/N/2.json")
-    assert few["review_rows_summary"] == ["Article Code 'NEW' (Serial 'S1') is not in the catalog"]
-    assert values(spark.read.parquet(few["a6_path"]), "line_id") == [101]
-    assert (many["n_duplicate"], many["duplicate_summary"]) == (2, None)
-    assert values(spark.read.parquet(many["issues_path"]), "line_id") == [101, 201, 202]
+    assert values(stored_issues(written.where("file_name = '1.json'")), "message") == [
+        "Article Code 'NEW' (Serial 'S1') is not in the catalog"
+    ]
+    none = manifest("undated/N/3.json")
+    named = {few["a6_path"]: [101], none["a4_path"]: [301], none["a5b_path"]: [301]}
+    assert {path: values(spark.read.parquet(path), "line_id") for path in named} == named
+    assert manifest("Y26W53/S/4.json")["a3_path"] is None
 
     corrected = table(spark, "shipment_lines", batch(1, [KIT], first_id=150))
     redelivered = archive.batches.where("batch_id = 1")
@@ -79,6 +82,22 @@ def test_an_import_its_report_and_a_rerun_of_one_batch(spark, tmp_path, monkeypa
     assert f"2 line(s), table 'import' in {many['a6_path']}\n" in notice.read_text()
 
 
+def test_manifests_have_one_form_at_any_size_and_lead_to_every_issue(harsh_spark, tmp_path):
+    lines = batch(1, [line("NEW", f"S{n}") for n in range(3)]) + batch(2, [line("NEW")] * 2500)
+    data = write_tables(
+        tmp_path / "data", shipment_lines=lines, extract_batches=[delivery(1), delivery(2)], **LISTS
+    )
+    batch_manifests(harsh_spark, data, str(tmp_path / "out"))
+    small, large = (json.loads(file.read_text()) for file in tmp_path.glob("out/manifests/*/N/*"))
+    assert {k: type(v) for k, v in small.items()} == {k: type(v) for k, v in large.items()}
+    written = parse_manifests(read_manifest_folder(harsh_spark, str(tmp_path / "out/manifests")))
+    assert values(digest_manifest_issues(written), "issue", "n_rows", "n_values") == [
+        ("duplicate", 2500, 1),
+        ("review", 3, 3),
+        ("review", 2500, 1),
+    ]
+
+
 def test_a_missing_export_column_fails_before_anything_is_written(spark, tmp_path):
     archive, output = archive_of(spark, tmp_path / "data", batch(1, [line()])), tmp_path / "out"
     lines, store = archive.lines.drop("fct_no_facture"), archive_store(spark, str(output))

@@ -8,7 +8,9 @@ import pytest
 
 from quayside.operators.template import to_template
 from quayside.plans.archive import Archive
-from quayside.queries import all_queries
+from quayside.queries import all_queries, intake
+from tests.support.builders import LISTS, batch, delivery, extract, line, write_tables
+from tests.support.scans import scans_of
 
 SLOW_PATHS = "Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition"
 
@@ -38,6 +40,26 @@ def test_lists_too_large_to_broadcast_cost_one_salted_shuffle_of_the_lines(harsh
     assert len(by_article) == 1 and all("_salt" in key for key in keys)
 
 
+@pytest.mark.parametrize(
+    "name", ["check_import_rows", "attention_list", "batch_report", "asset_import"]
+)
+def test_large_lists_cost_at_most_two_passes(harsh_spark, tmp_path, name):
+    catalog = [(f"CODE{n}",) for n in range(20_000)]
+    data = write_tables(
+        tmp_path,
+        shipment_lines=batch(1, [line(), line(), line("KMED001")]),
+        extract_batches=[delivery(1)],
+        **LISTS | {"article_catalog": catalog},
+    )
+    passes = scans_of(harsh_spark, "shipment_lines", lambda: all_queries()[name](harsh_spark, data))
+    assert 1 <= passes <= 2
+
+
+def test_small_extracts_are_read_once(spark, tmp_path):
+    data = write_tables(tmp_path, inbox_files=[(*delivery(1), extract([line()]))])
+    assert scans_of(spark, "inbox_files", lambda: intake.extract_file_audit(spark, data)) == 1
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [
@@ -48,7 +70,6 @@ def test_lists_too_large_to_broadcast_cost_one_salted_shuffle_of_the_lines(harsh
         ("field_format_audit", "fcl_art_code"),
         ("warranty_expiry", "model"),
         ("restart_points", "folder"),
-        ("extract_file_audit", "modified_at"),
         ("manifest_issue_digest", "file_name"),
     ],
 )

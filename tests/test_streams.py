@@ -1,5 +1,6 @@
 """Streams that are fed in instalments and stopped at the worst moment end like one batch run."""
 
+import json
 import random
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from quayside.filesystem import FileSystem
 from quayside.queries import streams
 from quayside.sinks.store import BATCHES, Store
 from quayside.sources.tables import SCHEMAS
-from tests.support.builders import LISTS, batch, extract, line, write_files, write_tables
+from tests.support.builders import LISTS, batch, extract, january, line, write_files, write_tables
 from tests.support.compare import assert_matches_statement, run_statement, values
+from tests.support.scans import rows_read
 
 STREAMED_TABLES = {
     "stream_import": "inbox_files",
@@ -74,9 +76,36 @@ def test_replayed_and_late_lines_do_not_move_an_asset(spark, tmp_path):
     assert values(positions, "line_id", "project_code", "n_lines") == [(101, "NG110", 2)]
 
 
+def arrivals(name: str, day: int, size: int) -> list:
+    """Rows for a stream's table that all belong to the batches of one day."""
+    ids, tag = range(day * 10_000, day * 10_000 + size), f"2701{day:02d}"
+    if STREAMED_TABLES[name] == "shipment_lines":
+        return batch(day, [line(serial=f"S{n}") for n in ids], first_id=ids[0])
+    if STREAMED_TABLES[name] == "run_manifests":
+        body = {"outcome": "empty_extract", "week_tag": "", "date_tag": tag, "a3_path": ""}
+        return [(n, f"F{n}", "m.json", january(day), json.dumps(body)) for n in ids]
+    return [(n, f"F{n}", "downloads", None, f"EXTRACTION_{tag}.csv", 1, january(day)) for n in ids]
+
+
+@pytest.mark.parametrize(
+    "name", sorted(STREAMED_TABLES.keys() - {"stream_import", "stream_weekly_mission_volume"})
+)
+def test_a_micro_batch_does_not_read_the_history_that_it_leaves_alone(spark, tmp_path, name):
+    def run(day: int, size: int) -> None:
+        data = write_tables(tmp_path / "data", **{STREAMED_TABLES[name]: arrivals(name, day, size)})
+        getattr(streams, name)(spark, data, str(tmp_path / "out"))
+
+    write_tables(tmp_path / "data", **LISTS)
+    run(day=1, size=5_000)
+    assert 0 < sum(rows_read(spark, lambda: run(day=2, size=1))) < 500
+
+
 def test_a_watched_folder_has_each_file_imported_once_by_the_lists_of_the_day(spark, tmp_path):
     data, output = write_tables(tmp_path / "data", **LISTS), tmp_path / "out"
-    first = {"north sea/EXTRACTION_N_261228.csv": extract([line(serial="A")]) + b";" * 20}
+    first = {
+        "north sea/EXTRACTION_N_261228.csv": extract([line(serial="A")]) + b";" * 20,
+        "south/EXTRACTION_S_261228.csv": b"",
+    }
     later = {
         "north sea/EXTRACTION_N_270104.csv": extract([line("X", "B", mission="ZZ1"), line("K1")]),
         "south/EXTRACTION_S_270104.csv": extract([line()], ["fcl_art_code"]),
@@ -92,7 +121,7 @@ def test_a_watched_folder_has_each_file_imported_once_by_the_lists_of_the_day(sp
         ("Y26W53", "B"),
     ]
     assert values(store.read(BATCHES), "feed", "n_total") == [("north sea", 1), ("north sea", 2)]
-    assert values(store.read("quarantined_files"), "verdict") == ["cannot_screen"]
+    assert values(store.read("quarantined_files"), "verdict") == ["cannot_screen", "no_header"]
     assert values(store.read("quarantined_records"), "line_id") == [2]
     assert len(list(output.glob("tables/manifests/*/*/*.json"))) == 2
     assert len(list(output.glob("reports/notices/*/*/*/*.txt"))) == 2

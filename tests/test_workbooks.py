@@ -13,6 +13,7 @@ from quayside.plans.delivery import deliver_workbooks
 from quayside.queries import master_data
 from quayside.sinks import xlsx
 from quayside.sinks.store import Store
+from quayside.sinks.workbooks import VOID_SHEET
 from quayside.sources import lists
 from quayside.sources.workbooks import scan_workbooks, workbook_covers, workbook_lines
 from quayside.sources.xlsx import first_sheet_rows
@@ -89,8 +90,11 @@ def test_a_long_batch_fills_several_workbooks_and_a_rerun_replaces_them(harsh_sp
     rows, store = to_template(archive.located), Store(harsh_spark, str(tmp_path / "out"))
 
     def delivered() -> dict:
-        serials = {}
-        for path in map(local, values(store.read("import_workbooks"), "path")):
+        """The serials in the listed workbooks; every other file on disk must be void."""
+        serials, listed = {}, set(map(local, values(store.read("import_workbooks"), "path")))
+        for path in set(tmp_path.rglob("*.xlsx")) - listed:
+            assert read_sheets(path.read_bytes()) == {VOID_SHEET: {}}
+        for path in listed:
             [(name, sheet)] = read_sheets(path.read_bytes()).items()
             assert (name, list(sheet[1].values())) == ("Sheet1", list(IMPORT_HEADERS.values()))
             serials[path.name] = [row.get("Serial number") for row in by_header(sheet).values()]
@@ -107,6 +111,10 @@ def test_a_long_batch_fills_several_workbooks_and_a_rerun_replaces_them(harsh_sp
     fewer = rows.where("line_id = 3")
     deliver_workbooks(store, fewer.select("batch_id"), {"import": fewer})
     assert delivered() == {"A6_EXTRACTION_1_1.xlsx": ["1"], "A6_EXTRACTION_2_1.xlsx": [None]}
+    write_files(tmp_path, {"out/import_xlsx/1/notes.txt": b"by hand"})
+    deliver_workbooks(store, fewer.select("batch_id"), {"import": fewer.limit(0)})
+    assert delivered() == {"A6_EXTRACTION_2_1.xlsx": [None]}
+    assert (tmp_path / "out/import_xlsx/1/notes.txt").read_bytes() == b"by hand"
 
 
 def test_master_data_workbooks_can_serve_as_the_stored_lists(spark, tmp_path):

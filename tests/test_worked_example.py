@@ -105,8 +105,10 @@ def test_location_list_findings(archive):
     assert values(audit, "mission_prefix", "is_ambiguous") == [("CF", True), ("NG", False)]
 
 
-def test_notices_tell_the_whole_story(spark, folder):
-    notices = values(reporting.batch_notice_text(spark, folder), "batch_id", "line_no", "text")
+def test_notices_tell_the_whole_story(spark, folder, tmp_path):
+    texts = reporting.batch_notice_text(spark, folder, str(tmp_path))
+    notices, [issues] = values(texts, "batch_id", "line_no", "text"), tmp_path.glob("issues/*")
+    assert len(set(values(spark.read.parquet(str(issues)), "line_id"))) == 8
     full, empty = ([row[2] for row in notices if row[0] == batch_id] for batch_id in (1, 2))
     assert [row[1] for row in notices] == [*range(1, len(full) + 1), *range(1, len(empty) + 1)]
     assert full == [
@@ -148,10 +150,10 @@ def test_notices_tell_the_whole_story(spark, folder):
         "   Work through the list above, then load the import rows.",
         "",
         "Files",
-        "   For the register: 10 line(s), table 'import'",
-        "   To check: 8 line(s), table 'issues'",
-        "   Left out: 5 line(s), table 'excluded'",
-        "   As screened: 15 line(s), table 'screened'",
+        "   For the register: 10 line(s), not stored by this run",
+        f"   To check: 8 line(s), table 'issues' in file:{issues}",
+        "   Left out: 5 line(s), not stored by this run",
+        "   As screened: 15 line(s), not stored by this run",
     ]
     assert empty[0] == "Y26W26 - Batch 260629 - EMPTY EXTRACT - action needed"
     assert "   For the register: none" in empty
