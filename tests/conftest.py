@@ -6,6 +6,7 @@ import pytest
 from quayside.distributed.scratch import CHECKPOINT_SETTING
 from quayside.session import build_session
 from tests.support.awkward import write_awkward_tables
+from tests.support.by_hand import checker
 
 # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
 _JVM_OPTIONS = (
@@ -69,3 +70,8 @@ def source(request, sources):
 @pytest.fixture(scope="session")
 def sources(spark, data_dir, harsh_spark, awkward_dir):
     return {"ordinary": (spark, data_dir), "awkward": (harsh_spark, awkward_dir)}
+
+
+@pytest.fixture
+def check(spark, tmp_path):
+    return checker(spark, tmp_path)
