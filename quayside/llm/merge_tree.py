@@ -3,7 +3,7 @@
 A leaf holds the rank and the position of the pair that starts there, and an inner node the least
 of its children, so the root names the leftmost pair of the lowest rank. A merge changes three
 leaves, and a piece of n bytes takes O(n log n) steps. The trees of many pieces lie side by side in
-the same arrays and advance together.
+the same arrays and advance together; a piece of a rare size, such as a very long one, goes alone.
 """
 
 from typing import NamedTuple
@@ -18,17 +18,22 @@ VACANT = -1
 
 _NO_MERGE = np.iinfo(np.int64).max
 
+# For fewer trees than this, the fixed cost of array operations outweighs what they save.
+_MIN_TREES_TOGETHER = 16
+
 
 class Merges(NamedTuple):
     """A vocabulary's merges in order of rank: the ``pairs`` of ids, and the id that each gives."""
 
     pairs: pd.Index
     results: np.ndarray
+    rank_of: dict[int, int]
 
     @classmethod
     def of(cls, triples: list[tuple[int, int, int]]) -> "Merges":
         lefts, rights, results = np.array(triples, np.int64).reshape(-1, 3).T
-        return cls(pd.Index(lefts << 32 | rights), results)
+        pairs = pd.Index(lefts << 32 | rights)
+        return cls(pairs, results, {pair: rank for rank, pair in enumerate(pairs.tolist())})
 
     def ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 if it does not merge."""
@@ -74,12 +79,16 @@ def merge_pieces(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np
         slots = ranges(np.arange(len(pieces)) << height, lengths[pieces])
         padded = np.full(len(pieces) << height, VACANT, np.int64)
         padded[slots] = symbols[sources]
-        _merge_in_place(padded, height, merges)
+        if len(pieces) >= _MIN_TREES_TOGETHER:
+            _merge_together(padded, height, merges)
+        else:
+            for piece in padded.reshape(len(pieces), -1):
+                piece[:] = _merge_alone(piece.tolist(), merges)
         merged[sources] = padded[slots]
     return merged
 
 
-def _merge_in_place(symbols: np.ndarray, height: int, merges: Merges) -> None:
+def _merge_together(symbols: np.ndarray, height: int, merges: Merges) -> None:
     slots = np.arange(len(symbols))
     preceding, following = np.roll(slots, 1), np.roll(slots, -1)
 
@@ -96,3 +105,29 @@ def _merge_in_place(symbols: np.ndarray, height: int, merges: Merges) -> None:
         preceding[following[right]] = left
         changed = np.concatenate([preceding[left], left, right])
         trees.update(changed, leaves(changed))
+
+
+def _merge_alone(symbols: list[int], merges: Merges) -> list[int]:
+    """The same for one tree, in a list: node ``i`` is the parent of ``2 * i`` and ``2 * i + 1``."""
+    size = len(symbols)
+    preceding, following = [size - 1, *range(size - 1)], [*range(1, size), 0]
+
+    def leaf(at: int) -> int:
+        rank = merges.rank_of.get(symbols[at] << 32 | symbols[following[at]])
+        return _NO_MERGE if rank is None else rank << 32 | at
+
+    tree = [_NO_MERGE] * size + [leaf(at) for at in range(size)]
+    for node in range(size - 1, 0, -1):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    while (best := tree[1]) != _NO_MERGE:
+        left = best & 0xFFFFFFFF
+        right = following[left]
+        symbols[left], symbols[right] = int(merges.results[best >> 32]), VACANT
+        following[left] = following[right]
+        preceding[following[right]] = left
+        for at in (preceding[left], left, right):
+            node, value = size + at, leaf(at)
+            while node and tree[node] != value:
+                tree[node] = value
+                node, value = node >> 1, min(value, tree[node ^ 1])
+    return symbols
