@@ -1,9 +1,9 @@
 """Identify the language of texts from averaged embeddings of hashed subwords.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016): the
-mean embedding of a text's subwords feeds a linear softmax. Spark draws a sample of labelled passages
-of bounded size, stochastic gradient descent fits the model to it, and the model, whose size is
-fixed, is broadcast to score every whole text.
+mean embedding of a text's subwords feeds a linear softmax. Spark draws a bounded sample of labelled
+passages, stochastic gradient descent fits the model to it, and the model, whose size is fixed, is
+broadcast to score every whole text.
 """
 
 from dataclasses import dataclass, replace
@@ -61,8 +61,8 @@ class _Subwords(NamedTuple):
     def of(cls, texts: pa.Array) -> "_Subwords":
         tokens = Texts.of(pc.utf8_lower(texts)).tokens(_WORD_BYTES)
         encoded = tokens.strings.dictionary_encode()
-        opening, closing, nothing = (pa.scalar(s, tokens.strings.type) for s in (b"<", b">", b""))
-        marked = Texts.of(pc.binary_join_element_wise(opening, encoded.dictionary, closing, nothing))
+        before, after, glue = (pa.scalar(mark, tokens.strings.type) for mark in (b"<", b">", b""))
+        marked = Texts.of(pc.binary_join_element_wise(before, encoded.dictionary, after, glue))
         room = np.repeat(marked.offsets[1:], marked.lengths) - np.arange(len(marked.data))
         hashes, columns = marked.data * np.uint64(BASES[0]), []
         for length in range(2, _LONGEST_SUBWORD + 1):

@@ -110,7 +110,8 @@ def _grow(shard: pa.Table) -> pa.Table:
 
 
 def _search(row: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    ids, values, *tree = (row[name][0].values.to_numpy() for name in ("ids", "values", *Tree._fields))
+    names = ("ids", "values", *Tree._fields)
+    ids, values, *tree = (row[name][0].values.to_numpy() for name in names)
     points, queries = Vectors.of(ids, values.reshape(len(ids), -1)), Vectors.of(*_matrix(block))
     best = vp_tree.search(Tree(*tree), points, queries, k, relaxation)
     query, place = np.nonzero(np.isfinite(best.scores))

@@ -50,7 +50,7 @@ def fit(examples: DataFrame, max_candidates: int = 20_000, precision: float = 0.
         .limit(max_candidates)
         .selectExpr(
             f"int(pmod(digest, {_FOLDS}) > 0)",
-            "int(exists(truth, t -> t.kind = c.kind AND t.start = c.start AND t.end = c.end) <=> true)",
+            "int(exists(truth, t -> (t.kind, t.start, t.end) = (c.kind, c.start, c.end)) <=> true)",
             *described.values(),
         )
     )

@@ -29,15 +29,19 @@ GENERATORS = (
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", base=True),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", base=True),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", base=True),
+    # Wider forms: spelled-out and accented addresses, defanged and version 6 IP addresses, and
+    # numbers in their usual groups, which are found even right beside another number.
     Generator(
-        "email", rf"(?i){_MAILBOX} ?(?:@|[\[(]at[\])]) ?{_LABEL}(?:(?:\.| ?[\[(]dot[\])] ?){_LABEL})++"
+        "email",
+        rf"(?i){_MAILBOX} ?(?:@|[\[(]at[\])]) ?{_LABEL}(?:(?:\.| ?[\[(]dot[\])] ?){_LABEL})++",
     ),
     Generator("email", rf"(?i){_MAILBOX} at {_LABEL}(?: dot {_LABEL})++"),
     Generator("ip", r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator(
         "card",
-        r"(?<![0-9-])[0-9]{4}(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5})(?![0-9])",
+        r"(?<![0-9-])[0-9]{4}"
+        r"(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5})(?![0-9])",
     ),
     Generator(
         "phone",

@@ -18,8 +18,8 @@ _EVIDENT = {
         "%%%%%% [at] %%%% [dot] org", "%%%%% at %%%%% dot com",
     ),
     "ip": (
-        "1##.##.1##.##", "##[.]1##[.]#[.]1##", "1##.##.#[.]##", "2^^^:^^^::^^", "fe80::^^^:^^^^:^^^^",
-        "2^^^:^^^^:^^^^:^^^:^^^^:^^:^^^^:^^^^",
+        "1##.##.1##.##", "##[.]1##[.]#[.]1##", "1##.##.#[.]##", "2^^^:^^^::^^",
+        "fe80::^^^:^^^^:^^^^", "2^^^:^^^^:^^^^:^^^:^^^^:^^:^^^^:^^^^",
     ),
     "card": (
         "4##############~", "5### #### #### ###~", "4###-####-####-###~", "4###.####.####.###~",
@@ -34,14 +34,17 @@ _EVIDENT = {
 # These are personal data only after a word that says so.
 _AMBIGUOUS = {
     "card": ("################", "#### #### #### ####", "#############"),
-    "phone": ("###-###-####", "###.###.####", "##########", "0### #######", "### ### ###", "###-####"),
+    "phone": (
+        "###-###-####", "###.###.####", "##########", "0### #######", "### ### ###", "###-####",
+    ),
 }
 
 # These never are: dates, times, versions, amounts, book numbers, code and hardware addresses.
 _HARMLESS = (
     "20##-0#-1#", "1#/0#/19##", "1#.0#.20##", "19##-20##", "1#:2#:3#", "#.##", "#.##.##", "##.##",
     "#.#.9##.####", "3##.##.4##.#", "## ### ###", "+# ###.##", "+##.#", "978-#-##-######-#",
-    "%%% @ #.##", "^^^::^^", "^^:^^:^^:^^:^^:^^", "%%##########%%", "%###############%", "####", "##",
+    "%%% @ #.##", "^^^::^^", "^^:^^:^^:^^:^^:^^", "%%##########%%", "%###############%",
+    "####", "##",
 )
 
 _N_PASSAGES = 200

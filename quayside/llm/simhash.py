@@ -140,10 +140,10 @@ def _fingerprints(batch: pa.RecordBatch, shingle: int) -> np.ndarray:
     spaced = Texts.of(pc.binary_join_element_wise(words.strings, space, nothing))
     counts = np.minimum(words.counts, np.maximum(words.counts - shingle + 1, 1))
     rows, firsts = np.repeat(np.arange(len(batch)), counts), ranges(words.offsets[:-1], counts)
-    starts = spaced.offsets[firsts].tolist()
-    ends = (spaced.offsets[np.minimum(firsts + shingle, words.offsets[rows + 1])] - 1).tolist()
+    starts = memoryview(spaced.offsets[firsts])
+    ends = memoryview(spaced.offsets[np.minimum(firsts + shingle, words.offsets[rows + 1])] - 1)
     data = spaced.data.tobytes()
-    hashes = np.array([xxh64_intdigest(data[a:b], _SEED) for a, b in zip(starts, ends)], "<u8")
+    hashes = np.fromiter((xxh64_intdigest(data[a:b], _SEED) for a, b in zip(starts, ends)), "<u8")
     # Counting the values of each byte and then their bits is cheaper than counting 64 bits.
     votes = [
         np.bincount(rows * 256 + byte, minlength=len(batch) * 256).reshape(-1, 256) @ _BITS_OF_BYTE

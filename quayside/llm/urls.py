@@ -133,7 +133,7 @@ def judge(pages: DataFrame, listed: Mapping[str, str], mined: RuleIndex) -> Data
 
     Returns:
         ``pages`` with ``host``, ``path``, ``tokens``, ``rule`` (the listed rule or null),
-        ``mined_rule``, ``mined_verdict`` and ``confidence`` (all null if none fits), and ``verdict``.
+        ``mined_rule``, ``mined_verdict`` and ``confidence`` (null if none fits), and ``verdict``.
     """
     shared = pages.sparkSession.sparkContext.broadcast(mined)
 

@@ -29,7 +29,8 @@ def test_a_factor_of_one_is_exact_across_shards_blocks_and_ties(harsh_spark):
     rows = list(enumerate(vectors.tolist()))
     held = table(harsh_spark, rows, SCHEMA)
     found = neighbours.nearest(held, held, 5, relaxation=1, part_values=1500)
-    assert_same_rows(rows_of(found.where("query_id % 7 = 0")), brute_force(rows, range(0, 900, 7), 5))
+    expected = brute_force(rows, range(0, 900, 7), 5)
+    assert_same_rows(rows_of(found.where("query_id % 7 = 0")), expected)
 
 
 def test_a_larger_factor_prunes_more_and_keeps_its_guarantee():

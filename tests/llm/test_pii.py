@@ -92,7 +92,8 @@ def test_look_alikes_and_odd_texts_stay(spark, model):
 
 def test_overlapping_and_adjacent_spans_are_wholly_replaced(spark, model):
     texts = ["a@b.c", "<4111111111111111@1.2.3.4>", "1.2.3.4+15550100199", "😀 a@b.c é a@b.c!"]
-    assert redacted(spark, model, texts) == ["[EMAIL]", "<[EMAIL]>", "[IP][PHONE]", "😀 [EMAIL] é [EMAIL]!"]
+    expected = ["[EMAIL]", "<[EMAIL]>", "[IP][PHONE]", "😀 [EMAIL] é [EMAIL]!"]
+    assert redacted(spark, model, texts) == expected
 
 
 def test_very_long_runs_and_very_many_spans_are_handled(spark, model):

@@ -2,6 +2,7 @@ import numpy as np
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashes
+from tests.support.compare import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -25,7 +26,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     rows = [(i, text, None, "hot", None) for i, text in [*(clean | planted).items(), (1, clean[1])]]
     labels = table(spark, [(doc_id, 1, 0) for doc_id in (*range(10), 22)], LABELS)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    docs = first = with_clashes(table(spark, rows, DOCUMENTS), "kept original removed spans row ids")
+    clashing = "kept original removed spans row ids"
+    docs = first = with_clashes(table(spark, rows, DOCUMENTS), clashing)
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == first.dtypes
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
@@ -34,8 +36,9 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     expected = clean | {i: planted[i] for i in (22, None)}
     expected |= {i: planted[i].replace(passage, "") for i in (24, 25)}
     expected[26] = planted[26].replace("ada@example.org", "[EMAIL]")
-    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "pii")).collect()), key=str) == sorted(
-        ((i, text, None, "hot", len(text), *["other"] * 6) for i, text in expected.items()), key=str
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "pii")).collect(),
+        [(i, text, None, "hot", len(text), *["other"] * 6) for i, text in expected.items()],
     )
     packed = {doc_id: [] for doc_id in expected}
     for piece in docs.orderBy("start").collect():

@@ -21,8 +21,8 @@ def test_the_longest_listed_rule_wins_on_odd_urls(spark):
         ("http://a.net/es/" + "x/" * 50_000, "a.net", "/es/" + "x/" * 50_000, "net/es/", BLOCK),
         *[(url, "", "", None, ALLOW) for url in (None, None, "", "example.com/en/")],
     ]
-    pages = with_clashes(table(spark, [case[:1] for case in cases], "url string"), "host rule tokens")
-    judged = urls.judge(pages, queries.LISTED_URLS, RuleIndex([]))
+    pages = table(spark, [case[:1] for case in cases], "url string")
+    judged = urls.judge(with_clashes(pages, "host rule tokens"), queries.LISTED_URLS, RuleIndex([]))
     assert_same_rows(rows_of(judged.select("url", "host", "path", "rule", "verdict")), cases)
 
 
@@ -51,7 +51,8 @@ def test_a_combination_is_mined_although_neither_token_decides_alone(harsh_spark
 
 def test_many_copies_of_a_long_url_give_few_rules(spark):
     url = "http://spam.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    mined = urls.mine_rules(table(spark, [(url, True), ("http://fine.test/", False)] * 50, LABELLED))
+    labelled = [(url, True), ("http://fine.test/", False)] * 50
+    mined = urls.mine_rules(table(spark, labelled, LABELLED))
     assert {rule.verdict for rule in mined.rules} == {ALLOW, BLOCK} and len(mined.rules) <= 16
 
 
