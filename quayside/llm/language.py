@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import Texts, add_columns, ranges, sums_between
-from quayside.llm.calibration import least_score_for_precision
 from quayside.llm.rolling import BASES
 from quayside.llm.staging import lot
 
@@ -97,9 +96,9 @@ class LanguageModel:
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    threshold: float
     temperature: float = 1.0
     doubt: float = 1.0
-    threshold: float = 0.0
 
     def probabilities(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each language's probability, given the sum and the number of each text's embeddings."""
@@ -121,15 +120,15 @@ class LanguageModel:
 
 
 def fit(
-    labelled: DataFrame, max_passages: int = 8000, precision: float = 0.99, seed: int = 0
+    labelled: DataFrame, max_passages: int = 8000, threshold: float = 0.75, seed: int = 0
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of documents; rows that lack either are ignored.
 
     Args:
         max_passages: The most labelled passages, of ``PASSAGE_CHARACTERS`` each, to learn from.
             They are drawn from all parts of all texts, about equally many per language.
-        precision: The share of accepted predictions that should be right, on passages of documents
-            that training did not see.
+        threshold: Predictions that are less likely than this to be right are rejected. That
+            probability is calibrated on passages of documents that training did not see.
     """
     sample = _sample_passages(labelled, max_passages)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -141,8 +140,9 @@ def fit(
         [(*subwords.bag(row, n), labels[row]) for row, n in product(rows, _EXAMPLE_WORDS)]
         for rows in (np.flatnonzero(~held_out), np.flatnonzero(held_out))
     )
-    model = LanguageModel(tuple(languages), *_descend(training, len(languages), seed))
-    return _calibrate(model, checking, precision) if checking else model
+    embeddings, weights = _descend(training, len(languages), seed)
+    model = LanguageModel(tuple(languages), embeddings, weights, threshold)
+    return _calibrate(model, checking) if checking else model
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -214,8 +214,8 @@ def _descend(examples: list[tuple], n_languages: int, seed: int) -> tuple[np.nda
     return embeddings, weights
 
 
-def _calibrate(model: LanguageModel, examples: list[tuple], precision: float) -> LanguageModel:
-    """Choose the scaling that makes held-out examples likeliest, and then the threshold."""
+def _calibrate(model: LanguageModel, examples: list[tuple]) -> LanguageModel:
+    """Choose the scaling that makes held-out examples likeliest."""
     sums = np.array([counts @ model.embeddings[buckets] for buckets, counts, _ in examples])
     sizes, labels = np.array([(counts.sum(), label) for _, counts, label in examples]).T
 
@@ -224,11 +224,7 @@ def _calibrate(model: LanguageModel, examples: list[tuple], precision: float) ->
         return -np.log(of_truth + 1e-12).mean()
 
     grid = product(2.0 ** np.arange(-4, 2.5, 0.5), 4.0 ** np.arange(5))
-    model = min((replace(model, temperature=t, doubt=d) for t, d in grid), key=loss)
-    chances = model.probabilities(sums, sizes)
-    right = chances.argmax(axis=1) == labels
-    threshold = least_score_for_precision(chances.max(axis=1), right, precision)
-    return replace(model, threshold=threshold)
+    return min((replace(model, temperature=t, doubt=d) for t, d in grid), key=loss)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
