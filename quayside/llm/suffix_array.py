@@ -18,7 +18,7 @@ _DIVERSE = -1
 
 
 class Occurrences(NamedTuple):
-    """One entry per occurrence; those of a ``group``, numbered from 0, lie together."""
+    """One entry per occurrence, with the number of its ``group``."""
 
     group: np.ndarray
     text: np.ndarray
@@ -26,12 +26,16 @@ class Occurrences(NamedTuple):
     length: np.ndarray
 
 
-def maximal_repeats(texts: Texts, has_copy: np.ndarray, min_length: int) -> Occurrences:
+def maximal_repeats(
+    texts: Texts, has_copy: np.ndarray, min_length: int, longest_only: bool = False
+) -> Occurrences:
     """Every occurrence of every maximal repeat of at least ``min_length`` bytes.
 
     Args:
         texts: None is shorter than ``min_length``.
         has_copy: Whether each text stands for several equal ones, and so is a repeat as a whole.
+        longest_only: Of the repeats that start at one place, list only the longest there. It covers
+            the others, and among near copies there can be hundreds of those.
     """
     n_texts = len(has_copy)
     # Each text ends in a symbol of its own, so no match crosses into the next.
@@ -53,13 +57,26 @@ def maximal_repeats(texts: Texts, has_copy: np.ndarray, min_length: int) -> Occu
     intervals = list(_left_diverse_intervals(common[rows].tolist(), left[rows].tolist()))
     lengths, firsts, sizes = np.array(intervals, np.int64).reshape(-1, 3).T
 
-    positions = suffixes[rows[ranges(firsts, sizes)]]
-    groups = np.repeat(np.arange(len(sizes)), sizes)[positions >= 0]
-    positions = positions[positions >= 0]
+    members, groups = (_innermost_members if longest_only else _all_members)(firsts, sizes)
+    positions = suffixes[rows[members]]
+    groups, positions = groups[positions >= 0], positions[positions >= 0]
     owners = np.searchsorted(begins, positions, "right") - 1
     return Occurrences(groups, owners, positions - begins[owners], lengths[groups])
 
 
+def _all_members(firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of all intervals, each with the number of its interval."""
+    return ranges(firsts, sizes), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _innermost_members(firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of those rows once, with the first interval that holds it; inner ones come first."""
+    groups = np.full((firsts + sizes).max(initial=0), -1)
+    for group, (first, size) in reversed(list(enumerate(zip(firsts.tolist(), sizes.tolist())))):
+        groups[first : first + size] = group
+    return np.flatnonzero(groups >= 0), groups[groups >= 0]
+
+
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Sort by prefix doubling, each time only the suffixes that are still tied.
 

@@ -15,7 +15,7 @@ No suffix array of the whole corpus is needed, only arrays that bring equal wind
 Anchors only decide which bytes meet. Whether they are repeats is decided on the bytes themselves.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -31,7 +31,7 @@ from quayside.llm.batches import Texts, add_columns, ranges, run_edges, slices
 from quayside.llm.rolling import RabinKarp, window_minima
 from quayside.llm.spans import SOURCE, flat_spans, identified, merge_spans, with_removed
 from quayside.llm.staging import shuffle_partitions, staged
-from quayside.llm.suffix_array import maximal_repeats
+from quayside.llm.suffix_array import Occurrences, maximal_repeats
 from quayside.sinks.files import runs_of
 
 # An anchor with more different segments than this is split by longer anchors.
@@ -64,7 +64,7 @@ def remove_repeats(
     Returns:
         ``docs`` with ``removed`` (maximal ranges of byte positions) and ``kept_bytes``.
     """
-    known, search = identified(docs), _Search(min_length, max_segments, _covered_range)
+    known, search = identified(docs), _Search(min_length, max_segments, by_group=False)
     spans = staged(docs.sparkSession, lambda: merge_spans(search.in_documents(known)))
     marked = with_removed(known, spans)
     return add_columns(marked, lambda batch: [_cut(batch, whole_characters)], "kept_bytes binary")
@@ -80,18 +80,23 @@ def repeat_groups(
     Returns:
         ``group`` (a digest of the repeated bytes), ``doc_id`` (zero for null), ``start``, ``end``.
     """
-    search = _Search(min_length, max_segments, lambda found: found)
+    search = _Search(min_length, max_segments, by_group=True)
     found = staged(docs.sparkSession, lambda: search.in_documents(identified(docs)))
     return found.select("group", F.col("source").alias("doc_id"), "start", "end")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps above; ``condense`` shortens a segment's findings before its copies get them."""
+    """The steps above.
+
+    Attributes:
+        by_group: Report each group's occurrences, and not just the range of a segment that they
+            cover. A segment is shorter than two repeats, so that is always a single range.
+    """
 
     min_length: int
     max_segments: int
-    condense: Callable[[DataFrame], DataFrame]
+    by_group: bool
 
     def in_documents(self, known: DataFrame) -> DataFrame:
         if self.min_length < 1:
@@ -118,19 +123,37 @@ class _Search:
         sizes = segments.groupBy("anchor").count()
         crowded = materialize(sizes.where(F.col("count") > self.max_segments)) if longer else None
         if crowded is None or crowded.isEmpty():
-            return self.condense(_scan_shards(segments, self.min_length))
+            return _scan_shards(segments, self.min_length, self.by_group)
         calm, busy = (
             lookup(segments, crowded, ["anchor"], how, _SEGMENT) for how in ("anti", "semi")
         )
         within = self._in_texts(busy.withColumnsRenamed(dict(zip(_SEGMENT, SOURCE))), *longer)
-        return self.condense(_scan_shards(calm, self.min_length)).unionByName(
-            self.condense(within.withColumnsRenamed(dict(zip(SOURCE, _SEGMENT))))
+        if not self.by_group:
+            hull = F.min("start").alias("start"), F.max("end").alias("end")
+            within = within.groupBy(*SOURCE).agg(*hull)
+        return _scan_shards(calm, self.min_length, self.by_group).unionByName(
+            within.withColumnsRenamed(dict(zip(SOURCE, _SEGMENT)))
         )
 
 
-def _covered_range(found: DataFrame) -> DataFrame:
-    """A segment is shorter than two repeats, so its repeats overlap and cover a single range."""
-    return found.groupBy(*_SEGMENT).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+def _scan_shards(segments: DataFrame, min_length: int, by_group: bool) -> DataFrame:
+    """The maximal repeats among distinct segments: ``_SEGMENT``, ``start`` and ``end``."""
+    report, more = (_groups, ", group string") if by_group else (_covered_ranges, "")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in runs_of(batches, "shard"):
+            shard = pa.concat_batches(list(rows))
+            texts, has_copy = Texts.of(shard["bytes"]), shard["copies"].to_numpy() > 1
+            found = maximal_repeats(texts, has_copy, min_length, not by_group)
+            yield report(shard, found)
+
+    n_bytes = segments.count() * min_length * 4 // 3
+    shard = F.pmod(F.hash("anchor"), max(shuffle_partitions(segments), n_bytes // _SHARD_BYTES))
+    return (
+        deal_out(segments.withColumn("shard", shard), "shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(scan, f"high long, low long, start long, end long{more}")
+    )
 
 
 def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
@@ -205,24 +228,8 @@ def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _scan_shards(segments: DataFrame, min_length: int) -> DataFrame:
-    """The maximal repeats among distinct segments: ``_SEGMENT``, ``start``, ``end``, ``group``."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in runs_of(batches, "shard"):
-            yield _repeats_in(pa.concat_batches(list(rows)), min_length)
-
-    n_bytes = segments.count() * min_length * 4 // 3
-    n_shards = max(shuffle_partitions(segments), n_bytes // _SHARD_BYTES)
-    sharded = deal_out(segments.withColumn("shard", F.pmod(F.hash("anchor"), n_shards)), "shard")
-    return sharded.sortWithinPartitions("shard").mapInArrow(
-        scan, "high long, low long, start long, end long, group string"
-    )
-
-
-def _repeats_in(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
-    found = maximal_repeats(Texts.of(shard["bytes"]), shard["copies"].to_numpy() > 1, min_length)
-    ends, firsts = found.start + found.length, run_edges(found.group)[:-1]
+def _groups(shard: pa.RecordBatch, found: Occurrences) -> pa.RecordBatch:
+    ends, firsts = found.start + found.length, np.unique(found.group, return_index=True)[1]
     repeats = _parts(shard["bytes"], found.text[firsts], found.start[firsts], ends[firsts])
     names = pa.array([_digest(repeat).hex() for repeat in repeats], pa.string())
     owners = {name: shard[name].take(found.text) for name in _SEGMENT}
@@ -231,6 +238,14 @@ def _repeats_in(shard: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     )
 
 
+def _covered_ranges(shard: pa.RecordBatch, found: Occurrences) -> pa.RecordBatch:
+    starts, ends = np.full(len(shard), np.iinfo(np.int64).max), np.zeros(len(shard), np.int64)
+    np.minimum.at(starts, found.text, found.start)
+    np.maximum.at(ends, found.text, found.start + found.length)
+    owners = {name: shard[name] for name in _SEGMENT}
+    return pa.record_batch({**owners, "start": starts, "end": ends}).filter(ends > 0)
+
+
 def _parts(column: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     texts = column.to_pylist()
     places = zip(rows.tolist(), starts.tolist(), ends.tolist())

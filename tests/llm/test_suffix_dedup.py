@@ -55,11 +55,14 @@ def test_the_interval_scan_gives_exactly_the_maximal_repeats(copied):
         for repeat, sides in neighbours.items()
         if all(len(set(side)) > 1 for side in zip(*sides))
     ]
-    found = maximal_repeats(Texts.of(pa.array(list(copied))), np.array([*copied.values()]), 3)
+    texts, has_copy = Texts.of(pa.array(list(copied))), np.array([*copied.values()])
+    found, longest = (maximal_repeats(texts, has_copy, 3, only) for only in (False, True))
     groups = defaultdict(list)
     for group, *place in zip(*(column.tolist() for column in found)):
         groups[group].append(tuple(place))
     assert sorted(map(sorted, groups.values())) == sorted(expected)
+    by_place = {place[:2]: place for place in sorted(sum(expected, []))}
+    assert sorted(zip(*longest[1:])) == sorted(by_place.values())
 
 
 @pytest.mark.parametrize("size, max_segments", [(24, 2), (1, 512)])
