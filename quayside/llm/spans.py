@@ -12,6 +12,9 @@ from quayside.distributed.scratch import materialize
 # The columns that say which text a range belongs to.
 SOURCE = ["source", "variant"]
 
+# The 64-bit words of a sieve: it is broadcast as at most this many rows, 8 MB.
+_SIEVE_WORDS = 2**19
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """Each row as a struct ``document``, beside ``SOURCE`` columns that are never null.
@@ -53,11 +56,26 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 def with_removed(docs: DataFrame, merged: DataFrame) -> DataFrame:
     """Unwrap :func:`identified` documents and add what :func:`merge_spans` found for each."""
-    joined = docs.join(merged, SOURCE, "left").select(
+    candidates, untouched = sift(docs, merged)
+    joined = candidates.join(merged, SOURCE, "left").unionByName(untouched, True)
+    return joined.select(
         F.col("document").dropFields("removed").alias("document"),
         F.coalesce("removed", F.array()).alias("removed"),
-    )
-    return joined.select("document.*", "removed")
+    ).select("document.*", "removed")
+
+
+def sift(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the texts whose ``SOURCE`` may be in ``wanted`` from those whose is certainly not.
+
+    Only the former need to be shuffled for a join. The sieve is a bitmap of hashed sources with a
+    fixed size; the more are wanted, the more it lets through, but it never holds one of them back.
+    """
+    word = F.pmod(F.xxhash64(*SOURCE), _SIEVE_WORDS).alias("word")
+    bit = F.expr(f"shiftleft(1L, hash({', '.join(SOURCE)}) & 63)")
+    sieve = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = texts.select("*", word).join(F.broadcast(sieve), "word", "left")
+    passes = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(passes).select(texts.columns), probed.where(~passes).select(texts.columns)
 
 
 def flat_spans(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
 from quayside.llm.batches import Texts, add_columns, ranges, run_edges, slices
 from quayside.llm.rolling import RabinKarp, window_minima
-from quayside.llm.spans import SOURCE, flat_spans, identified, merge_spans, with_removed
+from quayside.llm.spans import SOURCE, flat_spans, identified, merge_spans, sift, with_removed
 from quayside.llm.staging import shuffle_partitions, staged
 from quayside.llm.suffix_array import Occurrences, maximal_repeats
 from quayside.sinks.files import runs_of
@@ -164,16 +164,20 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
         for batch in slices(batches, "bytes", _HASHING_SLICE_BYTES):
             yield _segment_bounds(batch, hasher, min_length, anchor_length)
 
+    def find_shared() -> DataFrame:
+        bounds = materialize(texts.mapInArrow(find_bounds, f"{place}, end long, sightings long"))
+        anchors = bounds.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1")
+        return (
+            join_back(bounds, anchors, ["anchor"], "n", "left_semi", [*SOURCE, "start"])
+            .groupBy(*SOURCE)
+            .agg(F.collect_set(F.struct("start", "end", "anchor")).alias("segments"))
+        )
+
     texts = texts.select(*SOURCE, "bytes", "copies")
     place = "source long, variant long, anchor long, start long"
-    bounds = materialize(texts.mapInArrow(find_bounds, f"{place}, end long, sightings long"))
-    anchors = bounds.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1")
-    wanted = (
-        join_back(bounds, anchors, ["anchor"], "n", "left_semi", [*SOURCE, "start"])
-        .groupBy(*SOURCE)
-        .agg(F.collect_set(F.struct("start", "end", "anchor")).alias("segments"))
-    )
-    return texts.join(materialize(wanted), SOURCE).mapInArrow(
+    wanted = staged(texts.sparkSession, find_shared)
+    candidates, _ = sift(texts, wanted)
+    return candidates.join(wanted, SOURCE).mapInArrow(
         _segment_bytes, f"{place}, high long, low long, copies long, bytes binary"
     )
 
