@@ -38,7 +38,7 @@ from quayside.sinks.files import runs_of
 MAX_SEGMENTS_PER_ANCHOR = 512
 
 _SHARD_BYTES = 2**17
-_HASHING_SLICE_BYTES = 2**17
+_WINDOWS_PER_HASHING = 2**17
 
 # The halves of a segment's 128-bit digest.
 _SEGMENT = ["high", "low"]
@@ -161,7 +161,7 @@ def _shared_segments(texts: DataFrame, min_length: int, anchor_length: int) -> D
 
     def find_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RabinKarp()
-        for batch in slices(batches, "bytes", _HASHING_SLICE_BYTES):
+        for batch in slices(batches, "bytes"):
             yield _segment_bounds(batch, hasher, min_length, anchor_length)
 
     def find_shared() -> DataFrame:
@@ -187,15 +187,13 @@ def _segment_bounds(
 ) -> pa.RecordBatch:
     """Cut the texts into segments, so that each window lies in exactly one."""
     texts, reach = Texts.of(batch["bytes"]), min_length - anchor_length + 1
-    hashes = hasher.windows(texts.data, anchor_length).view(np.int64)
-    # With its position in the low half of each hash, a minimum also tells where it lies.
-    least = window_minima(hashes & ~0xFFFFFFFF | np.arange(len(hashes)), reach)
+    changes, anchors = _anchor_changes(texts.data, hasher, min_length, anchor_length)
     beyond = texts.offsets[:-1] + np.maximum(texts.lengths - min_length + 1, 0)
-    edges = np.unique(np.concatenate([run_edges(least), texts.offsets, beyond]))
+    edges = np.unique(np.concatenate([changes, texts.offsets, beyond]))
     rows = np.searchsorted(texts.offsets, edges[:-1], "right") - 1
     inside = edges[:-1] < beyond[rows]
     rows, firsts, ends = rows[inside], edges[:-1][inside], edges[1:][inside]
-    anchors = hashes[least[firsts] & 0xFFFFFFFF]
+    anchors = anchors[np.searchsorted(changes, firsts, "right") - 1]
 
     # In periodic text one anchor recurs every few bytes. Join those runs, then cut them evenly.
     joined = run_edges(rows, anchors)
@@ -214,6 +212,25 @@ def _segment_bounds(
     )
 
 
+def _anchor_changes(
+    data: np.ndarray, hasher: RabinKarp, min_length: int, anchor_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose anchor lies elsewhere than that of the window before, and their anchors."""
+    found = [np.empty((3, 0), np.int64)]
+    for begin in range(0, len(data) - min_length + 1, _WINDOWS_PER_HASHING):
+        stretch = data[begin : begin + _WINDOWS_PER_HASHING + min_length - 1]
+        hashes = hasher.windows(stretch, anchor_length).view(np.int64)
+        # With its position in the low half of each hash, a minimum also tells where it lies.
+        marked = hashes & ~0xFFFFFFFF | np.arange(len(hashes))
+        least = window_minima(marked, min_length - anchor_length + 1)
+        windows = run_edges(least)[:-1]
+        places = least[windows] & 0xFFFFFFFF
+        found.append(np.array([begin + windows, begin + places, hashes[places]]))
+    windows, places, anchors = np.hstack(found)
+    moves = run_edges(places)[:-1]
+    return windows[moves], anchors[moves]
+
+
 def _segment_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "bytes"):
         rows, starts, ends = flat_spans(batch["segments"])
