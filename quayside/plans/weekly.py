@@ -124,6 +124,7 @@ class WeeklyRun:
         self.week_folder = _week_folder(output, today)
         self.step: str | None = None
         self._stores: dict[str, Store] = {}
+        self._fresh_lists: dict[str, DataFrame | None] = {}
 
     def store(self, step: str) -> Store:
         """The tables of a step."""
@@ -317,10 +318,13 @@ class WeeklyRun:
     def _refreshed(self, model: str) -> DataFrame | None:
         """The list of this week's last refresh, if it has rows."""
         folder, table, _ = _LISTS[model]
-        if not self.store(folder).has_table(table):
+        store = self.store(folder)
+        if not store.has_table(table):
             return None
-        rows = self.store(folder).read(table)
-        return None if rows.isEmpty() else rows
+        if (version := store.last_folder(table)) not in self._fresh_lists:
+            rows = store.read(table)
+            self._fresh_lists[version] = None if rows.isEmpty() else rows
+        return self._fresh_lists[version]
 
 
 def _week_folder(output: str, today: date) -> str:

@@ -178,7 +178,8 @@ def _rows(slices: Iterator[pa.RecordBatch], layout: Sheet, totals: dict) -> Iter
     if head is None:
         yield [pa.array([header]) for header in layout.headers.values()]
         return
-    yield [_legal(pa.array([header])) for header, _ in _columns(head, layout)]
+    titles = _legal(pa.array([header for header, _ in _columns(head, layout)]))
+    yield [titles.slice(index, 1) for index in range(len(titles))]
     for batch in chain([head], slices):
         columns = [_legal(cells) for _, cells in _columns(batch, layout)]
         labels = _legal(batch["label"].take([0, batch.num_rows - 1])).to_pylist()

@@ -56,8 +56,8 @@ def scan_workbooks(
     """Read the first sheet of every workbook into a stored table, a bounded batch at a time.
 
     Each workbook gives one row per sheet row with any content, and then a cover row, which tells
-    its ``missing_columns`` or the ``error`` that made it unreadable. Take them apart with
-    :func:`workbook_covers` and :func:`workbook_lines`.
+    its ``missing_columns`` or the ``error`` that made it unreadable. A file that breaks halfway
+    gives only its cover. Take them apart with :func:`workbook_covers` and :func:`workbook_lines`.
 
     Args:
         files: ``batch_id`` and ``content``.
@@ -71,6 +71,7 @@ def scan_workbooks(
             "line_id": pa.int64(),
             "missing_columns": pa.list_(pa.string()),
             "error": pa.string(),
+            "is_torn": pa.bool_(),
             "extra_cells": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
             **dict.fromkeys(columns, pa.string()),
         }
@@ -88,7 +89,8 @@ def scan_workbooks(
 
     contents = fan_out(files.select("batch_id", "content"))
     scan = without_markers(contents.mapInArrow(decode, from_arrow_schema(schema)), columns)
-    return materialize(scan.drop("extra_cells") if all_but is None else scan)
+    stored = materialize(scan.drop("extra_cells") if all_but is None else scan)
+    return _without_torn_rows(stored).drop("is_torn")
 
 
 def workbook_covers(scan: DataFrame) -> DataFrame:
@@ -97,10 +99,9 @@ def workbook_covers(scan: DataFrame) -> DataFrame:
 
 
 def workbook_lines(scan: DataFrame, required: Sequence[str] = ()) -> DataFrame:
-    """The data rows of the workbooks that have all required headers and were read to their end."""
-    rows = scan.where((F.col("line_id") > HEADER_ROW) & (F.size(lacking(required)) == 0))
-    broken = measured(scan.where("error IS NOT NULL").select("batch_id"))
-    return lookup(rows.drop("missing_columns", "error"), broken, ["batch_id"], "left_anti")
+    """The data rows of the workbooks that have all required headers."""
+    usable = F.size(lacking(required)) == 0
+    return scan.where((F.col("line_id") > HEADER_ROW) & usable).drop("missing_columns", "error")
 
 
 def lacking(required: Sequence[str]) -> Column:
@@ -118,13 +119,22 @@ def objection(required: Sequence[str]) -> Column:
     )
 
 
+def _without_torn_rows(scan: DataFrame) -> DataFrame:
+    """Take back the data rows of the workbooks that turned out broken after giving some."""
+    torn = scan.where("is_torn")
+    if torn.isEmpty():
+        return scan
+    whole = lookup(scan, measured(torn.select("batch_id")), ["batch_id"], "left_anti")
+    return whole.unionByName(torn)
+
+
 def _decode_workbook(
     content: bytes, wanted: list[str | int], all_but: Collection[str] | None
 ) -> Iterator[tuple]:
     """The data rows and then the cover, since a file may turn out broken only at its end."""
     positions = [name if isinstance(name, int) else None for name in wanted]
     missing = [name for name in wanted if isinstance(name, str)]
-    others, error = [], None
+    others, error, gave_rows = [], None, False
     try:
         for row_no, cells in first_sheet_rows(content):
             if row_no == HEADER_ROW:
@@ -135,7 +145,8 @@ def _decode_workbook(
                     others = [item for item in sorted(cells.items()) if item[1] not in all_but]
             elif cells:
                 extras = [(name, cells.get(index)) for index, name in others]
-                yield row_no, missing, None, extras, *map(cells.get, positions)
+                yield row_no, missing, None, False, extras, *map(cells.get, positions)
+                gave_rows = True
     except _UNREADABLE as cause:
         error = f"{type(cause).__name__}: {cause}"
-    yield HEADER_ROW, missing, error, None, *[None] * len(wanted)
+    yield HEADER_ROW, missing, error, gave_rows and bool(error), None, *[None] * len(wanted)
