@@ -138,6 +138,8 @@ def slices(
         edges = run_edges(offsets_of(lengths)[:-1] // size, np.arange(len(batch)) // SLICE_ROWS)
         for start, end in zip(edges[:-1], edges[1:]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would keep what it has freed for all that time.
+        pa.default_memory_pool().release_unused()
 
 
 def add_columns(
@@ -145,7 +147,6 @@ def add_columns(
     compute: Callable[[pa.RecordBatch], Sequence],
     schema: str,
     sized_by: str = "text",
-    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` works out for each slice of rows.
 
@@ -156,7 +157,7 @@ def add_columns(
     fields = list(to_arrow_schema(added))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, sized_by, size):
+        for batch in slices(batches, sized_by):
             for field, values in zip(fields, compute(batch), strict=True):
                 values = values if isinstance(values, pa.Array) else pa.array(values)
                 batch = batch.append_column(field, values.cast(field.type))

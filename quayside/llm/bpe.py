@@ -27,9 +27,6 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 ID_TYPE = np.dtype("<u4")
 
-# Each distinct piece is merged once per slice, so larger slices repeat less work.
-ENCODING_SLICE_BYTES = 4 * 2**20
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -103,7 +100,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> list:
         return [shared.value.encode(Texts.of(batch["text"])).to_arrow()]
 
-    return add_columns(with_valid_text(docs), compute, "ids binary", size=ENCODING_SLICE_BYTES)
+    return add_columns(with_valid_text(docs), compute, "ids binary")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -128,8 +125,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = shared.value.encode(Texts.of(batch["text"]))
         return [ids.to_arrow(), shared.value.decode(ids)]
 
-    schema = "ids binary, decoded string"
-    return add_columns(with_valid_text(docs), compute, schema, size=ENCODING_SLICE_BYTES)
+    return add_columns(with_valid_text(docs), compute, "ids binary, decoded string")
 
 
 def with_valid_text(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quayside.distributed.ordering import running_total
 from quayside.distributed.scratch import materialize
 from quayside.llm.batches import Texts, offsets_of, ranges, slices
-from quayside.llm.bpe import ENCODING_SLICE_BYTES, ID_TYPE, Vocabulary, pack_ids, with_valid_text
+from quayside.llm.bpe import ID_TYPE, Vocabulary, pack_ids, with_valid_text
 from quayside.llm.hilbert import hilbert_keys
 from quayside.llm.staging import bounded_sample, shuffle_partitions
 
@@ -97,7 +97,7 @@ def _place_on_curve(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=ENCODING_SLICE_BYTES):
+        for batch in slices(batches):
             encoded = shared.value.encode(Texts.of(batch["text"]))
             ids, counts = encoded.data.view(ID_TYPE), encoded.lengths // ID_TYPE.itemsize
             ended = np.insert(ids, np.cumsum(counts), end_id)
