@@ -88,8 +88,8 @@ def _pack(
     """Hash the windows of documents in ascending order, and gather them by shard.
 
     A window that an earlier document of this very slice holds is settled: it need not meet its
-    other occurrences and goes to any shard. So a passage that a third of the corpus shares sends
-    its own shard one occurrence per slice.
+    other occurrences and goes to any shard, without its hash. So a passage that a third of the
+    corpus shares sends its own shard one occurrence per slice.
     """
     words = Texts.of(batch["text"]).words()
     firsts, counts = words.windows(window)
@@ -103,10 +103,12 @@ def _pack(
     np.minimum.at(earliest, codes, doc_ids)
     settled = doc_ids > earliest[codes]
     routes[settled] += doc_ids[settled].view(np.uint64) * np.uint64(BASES[0])
+    hashes[settled] = 0
 
-    shards = ((routes >> np.uint64(32)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    shards, doc_ids, starts = shards[order].astype(np.int32), doc_ids[order], starts[order]
+    shards = ((routes >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int32)
+    rows = (2 * shards + settled).astype(np.min_scalar_type(2 * n_shards))
+    order = np.argsort(rows, kind="stable")
+    shards, doc_ids, starts = shards[order], doc_ids[order], starts[order]
     shared = [shards, settled[order], doc_ids >> 16, variants[order], starts >> 16]
     edges = run_edges(*shared)
     places = (doc_ids << 16 | starts & 0xFFFF).astype(np.int32)
