@@ -118,7 +118,10 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, from a model that saw nothing of the held-out fifth."""
+    """Each document's language, from a model that saw nothing of the held-out fifth.
+
+    A row without an id is not learned from either; its ``held_out`` is null.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.fit(tables.read(spark, data_dir, "documents").where(~held_out))
     predicted = language.identify(tables.documents(spark, data_dir), model)

@@ -59,10 +59,12 @@ def _repeated_windows(known: DataFrame, window: int) -> DataFrame:
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashers = [RabinKarp(base) for base in BASES]
         for batch in slices(batches, size=_TEXT_BYTES_PER_SLICE):
-            yield _pack(batch.sort_by("source"), hashers, window, n_tasks * _SHARDS_PER_TASK)
+            yield _pack(batch, hashers, window, n_tasks * _SHARDS_PER_TASK)
 
+    # A window's shard depends on its slice. Sorted rows give a retried task the same slices again.
     occurrences = (
-        texts.mapInArrow(hash_windows, _PACKED)
+        texts.sortWithinPartitions(*SOURCE)
+        .mapInArrow(hash_windows, _PACKED)
         .repartition(n_tasks, "shard")
         .select("*", F.posexplode("place").alias("index", "low"))
         .selectExpr(
