@@ -7,10 +7,13 @@ inverted index of bounded size, so judging needs no shuffle and a hot host costs
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from functools import reduce
+from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -98,7 +101,7 @@ def mine_rules(
         min_support, min_count: The share and the number of labelled URLs that must bear a rule out.
         max_tokens: A URL enters FP-growth with this many of its frequent tokens, those that say
             most about the label. There are thus at most ``2**max_tokens / min_support`` rules.
-            Matching looks at all tokens.
+            A rule's support and confidence, like matching, count all tokens of every URL.
     """
     with scratch_scope():
         examples = materialize(
@@ -113,12 +116,17 @@ def mine_rules(
         if n_examples < least:
             return RuleIndex([])
         baskets = materialize(_baskets(examples, least, n_blocked / n_examples, max_tokens))
-        model = FPGrowth(minSupport=least / n_examples, minConfidence=min_confidence).fit(baskets)
-        rules = model.associationRules.select(
-            "antecedent", F.col("consequent")[0].alias("verdict"), "confidence", "support"
-        )
-        found = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).collect()
-    return RuleIndex(Rule(frozenset(tokens), *rest) for tokens, *rest in found)
+        frequent = FPGrowth(minSupport=least / n_examples).fit(baskets).freqItemsets
+        verdicts = F.lit([ALLOW, BLOCK])
+        proposed = frequent.where(F.arrays_overlap("items", verdicts) & (F.size("items") > 1))
+        found = proposed.select(F.sort_array(F.array_except("items", verdicts))).collect()
+        tallies = _tally(examples, sorted({tuple(tokens) for [tokens] in found}))
+    return RuleIndex(
+        Rule(frozenset(tokens), verdict, n / counts.total(), n / n_examples)
+        for tokens, counts in tallies.items()
+        for verdict, n in counts.items()
+        if n >= least and n / counts.total() >= min_confidence
+    )
 
 
 def judge(pages: DataFrame, listed: Mapping[str, str], mined: RuleIndex) -> DataFrame:
@@ -184,3 +192,36 @@ def _baskets(examples: DataFrame, least: float, share_blocked: float, max_tokens
         .agg(F.slice(ranked["token"], 1, max_tokens).alias("tokens"))
         .select(F.array_append("tokens", verdict).alias("items"))
     )
+
+
+def _tally(examples: DataFrame, combinations: list[tuple[str, ...]]) -> dict[tuple, Counter]:
+    """For each combination of tokens, how many examples of each verdict hold all of them."""
+    shared = examples.sparkSession.sparkContext.broadcast(combinations)
+    totals = (
+        examples.select("tokens", "blocked")
+        .mapInArrow(lambda rows: _count_holders(rows, shared.value), "id long, n long, bad long")
+        .groupBy("id")
+        .sum("n", "bad")
+        .collect()
+    )
+    return {combinations[i]: Counter({ALLOW: n - bad, BLOCK: bad}) for i, n, bad in totals}
+
+
+def _count_holders(
+    batches: Iterator[pa.RecordBatch], combinations: list[tuple[str, ...]]
+) -> Iterator[pa.RecordBatch]:
+    """Sum a task's counts. The rows of a batch that hold a token are the bits of one integer."""
+    used = {token for tokens in combinations for token in tokens}
+    held, blocked = np.zeros((2, len(combinations)), np.int64)
+    for batch in batches:
+        holders, blocked_rows = dict.fromkeys(used, 0), 0
+        for row, example in enumerate(batch.to_pylist()):
+            blocked_rows |= example["blocked"] << row
+            for token in used.intersection(example["tokens"]):
+                holders[token] |= 1 << row
+        for index, tokens in enumerate(combinations):
+            if rows := reduce(and_, map(holders.get, tokens)):
+                held[index] += rows.bit_count()
+                blocked[index] += (rows & blocked_rows).bit_count()
+    seen = np.flatnonzero(held)
+    yield pa.record_batch({"id": seen, "n": held[seen], "bad": blocked[seen]})

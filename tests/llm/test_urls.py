@@ -56,6 +56,13 @@ def test_many_copies_of_a_long_url_give_few_rules(spark):
     assert {rule.verdict for rule in mined.rules} == {ALLOW, BLOCK} and len(mined.rules) <= 16
 
 
+def test_confidence_counts_the_tokens_that_a_long_url_leaves_out_of_its_basket(spark):
+    short, long = "http://spam.test/shop", "http://fine.test/a/b/c/d/e/f/g/h/shop"
+    mined = urls.mine_rules(table(spark, [(short, True)] * 20 + [(long, False)] * 60, LABELLED))
+    assert mined.best({"host:test", "path:shop"}) is None
+    assert mined.best({"host:spam"}) == Rule(frozenset({"host:spam"}), BLOCK, 1.0, 0.25)
+
+
 def test_the_index_finds_the_rule_that_a_full_scan_finds():
     chance = random.Random(0)
     sets = {frozenset(chance.sample("abcdefghijkl", chance.randint(2, 4))) for _ in range(150)}
