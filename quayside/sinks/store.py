@@ -131,7 +131,7 @@ class Store:
             recent = _newest_per_key(recent, newest.key) if len(later) > 1 else recent
             base = self.scan(table, dict([oldest])).where(among)
             return _overlay(base, recent, newest.key).drop("version")
-        rows = self.scan(table, writes).where(among)
+        rows = self.scan(table, self._in_use(writes)).where(among)
         if newest.batch_order and len(self.versions()) > 1:
             in_force = self.read(BATCHES).selectExpr("batch_id", "written_in AS version")
             kept = lookup(rows, in_force, in_force.columns, "left_semi", newest.batch_order)
@@ -166,10 +166,7 @@ class Store:
     def superseded_folders(self, table: str) -> list[str]:
         """The folders of a table that no read uses any more; a retention policy may take them."""
         written = [version for version in self.versions() if table in self._marker(version)]
-        in_use = self.writes(table)
-        if any(write.batch_order for write in in_use.values()):
-            current = self.read(BATCHES).select("written_in").distinct().collect()
-            in_use = {version for [version] in current}
+        in_use = self._in_use(self.writes(table))
         return [self.folder(table, version) for version in written if version not in in_use]
 
     def folder(self, table: str, version: str) -> str:
@@ -192,6 +189,15 @@ class Store:
             return writes
         raise NotPublishedError(f"no table '{table}' has been published in {self.root}")
 
+    def _in_use(self, writes: dict[str, Write]) -> dict[str, Write]:
+        """Leave out the versions whose batches were all replaced, except that of the last run."""
+        newest = next(iter(writes), None)
+        if len(writes) < 2 or not writes[newest].batch_order:
+            return writes
+        current = self.read(BATCHES).select("written_in").distinct().collect()
+        needed = {newest, *(version for [version] in current)}
+        return {version: write for version, write in writes.items() if version in needed}
+
     def _marker(self, version: str) -> dict[str, Write]:
         """The tables of a version. A marker never changes, so it is read only once."""
         if version not in self._markers:

@@ -52,6 +52,23 @@ def test_a_batch_is_replaced_even_by_no_lines(spark, tmp_path):
     assert store.superseded_folders("lines") == [store.folder("lines", store.versions()[0])]
 
 
+def test_no_read_opens_a_superseded_folder(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for batch_id, line_id in ((1, 10), (2, 20), (2, 21), (2, 22)):
+        with store.publish() as draft:
+            draft.replace_batches(rows(spark, "batch_id", batch_id))
+            draft.write_lines("lines", rows(spark, "batch_id, line_id", (batch_id, line_id)))
+    with store.publish() as draft:
+        draft.replace_batches(rows(spark, "batch_id", 2))
+
+    superseded = store.superseded_folders("lines")
+    assert superseded == [store.folder("lines", version) for version in store.versions()[1:3]]
+    for lines, expected in ((store.read("lines"), [10]), (store.read_last_run("lines"), [22])):
+        assert values(lines, "line_id") == expected
+        opened = " ".join(lines.inputFiles())
+        assert not any(folder.removeprefix(store.root) in opened for folder in superseded)
+
+
 def test_upserts_are_merged_and_now_and_then_rewritten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
     store = Store(spark, str(tmp_path))
