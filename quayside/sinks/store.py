@@ -29,6 +29,7 @@ BATCHES = "batches"
 MAX_UPSERTS = 20
 
 # Up to this many wanted values are handed to the Parquet reader, to skip the data that lacks them.
+# Of more, it gets the least and the greatest.
 MAX_PUSHED_VALUES = 1_000
 
 # What Spark calls the folder of a null partition value.
@@ -114,8 +115,10 @@ class Store:
         """
         keys, first = measured(keys.distinct()), keys.columns[0]
         wanted = keys.select(first).distinct().limit(MAX_PUSHED_VALUES + 1).collect()
-        few = len(wanted) <= MAX_PUSHED_VALUES
-        among = F.col(first).isin([value for [value] in wanted]) if few else "true"
+        if len(wanted) <= MAX_PUSHED_VALUES:
+            among = F.col(first).isin([value for [value] in wanted])
+        else:
+            among = F.col(first).between(*keys.agg(F.min(first), F.max(first)).first())
         rows = self.merge(table, self._published(table), among)
         return lookup(rows, keys, keys.columns, "left_semi", spread_by)
 

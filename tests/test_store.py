@@ -13,6 +13,7 @@ from quayside.sinks import store as store_module
 from quayside.sinks.files import path_segment
 from quayside.sinks.store import NotPublishedError, Store
 from tests.support.compare import values
+from tests.support.scans import rows_read
 
 
 class Stop(Exception):
@@ -81,6 +82,17 @@ def test_upserts_are_merged_and_now_and_then_rewritten(spark, tmp_path, monkeypa
     assert store.superseded_folders("latest") == old
 
 
+def test_many_wanted_keys_still_skip_the_data_outside_their_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PUSHED_VALUES", 2)
+    store = Store(spark, str(tmp_path))
+    for ids in (spark.range(5_000), spark.range(5_000, 5_010)):
+        with store.publish() as draft:
+            draft.append("seen", ids)
+    found = store.read_matching("seen", rows(spark, "id", 5_001, 5_004, 5_008, "NULL"), ["id"])
+    assert 0 < sum(rows_read(spark, found.collect)) < 100
+    assert values(found, "id") == [5_001, 5_004, 5_008]
+
+
 def test_a_lost_task_leaves_the_old_file_and_its_retry_replaces_it(tmp_path):
     file = tmp_path / "notice.txt"
     file.write_text("old")

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from quayside.filesystem import FileSystem
 from quayside.queries import streams
 from quayside.sinks.store import BATCHES, Store
 from quayside.sources.tables import SCHEMAS
+from quayside.streaming.runner import append_and_recall, start_stream
 from tests.support.builders import LISTS, batch, extract, january, line, write_files, write_tables
 from tests.support.compare import assert_matches_statement, run_statement, values
 from tests.support.scans import rows_read
@@ -100,6 +102,25 @@ def test_a_micro_batch_does_not_read_the_history_that_it_leaves_alone(spark, tmp
     assert 0 < sum(rows_read(spark, lambda: run(day=2, size=1))) < 500
 
 
+def test_the_rows_read_do_not_grow_over_thirty_micro_batches(spark, tmp_path):
+    size, landing, store, read = 500, tmp_path / "landing", Store(spark, str(tmp_path / "out")), []
+    landing.mkdir()
+    for n in range(30):
+        pq.write_table(pa.table({"batch_id": [n] * size}), landing / f"{n}.parquet")
+
+    def count_lines(draft, landed) -> None:
+        known = append_and_recall(draft, "lines", landed, ["batch_id"], ["batch_id"])
+        draft.upsert("sizes", known.groupBy("batch_id").count(), ["batch_id"])
+
+    def write(draft, landed) -> None:
+        read.append(sum(rows_read(spark, lambda: count_lines(draft, landed))))
+
+    files = spark.readStream.schema("batch_id long").option("maxFilesPerTrigger", 1)
+    start_stream(files.parquet(str(landing)), store, write).awaitTermination()
+    assert len(read) == 30 and max(read) < read[1] + size
+    assert values(store.read("sizes"), "count") == [size] * 30
+
+
 def test_a_watched_folder_has_each_file_imported_once_by_the_lists_of_the_day(spark, tmp_path):
     data, output = write_tables(tmp_path / "data", **LISTS), tmp_path / "out"
     first = {
