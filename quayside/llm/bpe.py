@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import Texts, add_columns, offsets_of
 from quayside.llm.merge_tree import VACANT, Merges, merge_pieces
 from quayside.llm.pretokenize import character_classes, piece_edges
+from quayside.llm.sharing import broadcast_model
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -95,7 +96,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. The string of an added token gives that token's id, and
     invalid UTF-8 is replaced by U+FFFD first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(docs.sparkSession, vocabulary)
 
     def compute(batch: pa.RecordBatch) -> list:
         return [shared.value.encode(Texts.of(batch["text"])).to_arrow()]
@@ -109,7 +110,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null gives the empty text. Unknown ids are skipped, and bytes that are no valid UTF-8, as where
     a list was cut within a character, give U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(rows.sparkSession, vocabulary)
 
     def compute(batch: pa.RecordBatch) -> list:
         return [shared.value.decode(Texts.of(batch["ids"]))]
@@ -119,7 +120,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode`, then :func:`decode`, in one pass: shows that a vocabulary loses nothing."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(docs.sparkSession, vocabulary)
 
     def compute(batch: pa.RecordBatch) -> list:
         ids = shared.value.encode(Texts.of(batch["text"]))

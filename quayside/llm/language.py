@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import Texts, add_columns, ranges, sums_between
 from quayside.llm.rolling import BASES
+from quayside.llm.sharing import broadcast_model
 from quayside.llm.staging import lot
 
 UNDETERMINED = "und"
@@ -153,7 +154,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null or has no letter is 'und' with score zero and rejected, as is every text if the model knows
     no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
     return add_columns(
         docs.withColumn("text", F.make_valid_utf8("text")),
         lambda batch: shared.value.predict(batch["text"]),

@@ -20,6 +20,7 @@ from quayside.distributed.scratch import materialize
 from quayside.llm.batches import Texts, offsets_of, ranges, slices
 from quayside.llm.bpe import ID_TYPE, Vocabulary, pack_ids, with_valid_text
 from quayside.llm.hilbert import hilbert_keys
+from quayside.llm.sharing import broadcast_model
 from quayside.llm.staging import bounded_sample, shuffle_partitions
 
 _HASHED_DIMENSIONS = 512
@@ -94,7 +95,7 @@ def _place_on_curve(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, stored_type: np.dtype
 ) -> DataFrame:
     """Encode each document, with ids no wider than they need be, and find its ``position``."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(docs.sparkSession, vocabulary)
 
     def encode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

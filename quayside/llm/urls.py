@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize, scratch_scope
 from quayside.llm.batches import add_columns
+from quayside.llm.sharing import broadcast_model
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -143,7 +144,7 @@ def judge(pages: DataFrame, listed: Mapping[str, str], mined: RuleIndex) -> Data
         ``pages`` with ``host``, ``path``, ``tokens``, ``rule`` (the listed rule or null),
         ``mined_rule``, ``mined_verdict`` and ``confidence`` (null if none fits), and ``verdict``.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(mined)
+    shared = broadcast_model(pages.sparkSession, mined)
 
     def match(batch: pa.RecordBatch) -> list:
         rules = [shared.value.best(tokens) for tokens in batch["tokens"].to_pylist()]
