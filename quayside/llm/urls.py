@@ -8,20 +8,16 @@ inverted index of bounded size, so judging needs no shuffle and a hot host costs
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize, scratch_scope
 from quayside.llm.batches import add_columns
+from quayside.llm.fp_growth import grow_rules
 from quayside.llm.sharing import broadcast_model
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,30 +37,34 @@ class RuleIndex:
 
     Better means more confidence, then more support, then fewer tokens. A rule that holds all the
     tokens of a better one could never decide, and is left out.
+
+    Args:
+        twins: For a token that may stand in for another, the one under which the rules name both.
     """
 
-    def __init__(self, rules: Iterable[Rule]):
-        ranked = sorted(
-            rules,
-            key=lambda r: (-r.confidence, -r.support, len(r.tokens), sorted(r.tokens), r.verdict),
-        )
+    def __init__(self, rules: Iterable[Rule], twins: Mapping[str, str] | None = None):
+        ranked = sorted(rules, key=_rank)
         uses = Counter(token for rule in ranked for token in rule.tokens)
         self.rules: list[Rule] = []
-        self._postings: dict[str, list[int]] = defaultdict(list)
+        self._twins = dict(twins or {})
+        self._postings: dict[str, list[tuple[tuple, Rule]]] = defaultdict(list)
         for rule in ranked:
             if self.best(rule.tokens) is None:
-                self._postings[min(sorted(rule.tokens), key=uses.get)].append(len(self.rules))
+                self._postings[min(sorted(rule.tokens), key=uses.get)].append((_grade(rule), rule))
                 self.rules.append(rule)
 
     def best(self, tokens: Collection[str]) -> Rule | None:
-        """The best rule all of whose tokens are among these."""
-        held, best = set(tokens), len(self.rules)
+        """The best rule all of whose tokens are among these, naming the twins that are."""
+        own = {self._twins.get(token, token): token for token in sorted(tokens, reverse=True)}
+        held, fitting, to_match = set(own), [], None
         for token in held:
-            for rank in self._postings.get(token, ()):
-                if rank >= best or self.rules[rank].tokens <= held:
-                    best = min(best, rank)
+            for grade, rule in self._postings.get(token, ()):
+                if fitting and grade > to_match:
                     break
-        return self.rules[best] if best < len(self.rules) else None
+                if rule.tokens <= held:
+                    fitting.append(rule._replace(tokens=frozenset(map(own.get, rule.tokens))))
+                    to_match = grade
+        return min(fitting, key=_rank, default=None)
 
 
 def host(url: Column) -> Column:
@@ -94,15 +94,14 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    max_tokens: int = 8,
 ) -> RuleIndex:
     """Mine rules from all rows of ``url`` and ``blocked``; rows that lack either are ignored.
 
+    Every token of every URL counts, and a rule may be of any length. The index judges any URL as
+    the list of all combinations with enough support and confidence would.
+
     Args:
         min_support, min_count: The share and the number of labelled URLs that must bear a rule out.
-        max_tokens: A URL enters FP-growth with this many of its frequent tokens, those that say
-            most about the label. There are thus at most ``2**max_tokens / min_support`` rules.
-            A rule's support and confidence, like matching, count all tokens of every URL.
     """
     with scratch_scope():
         examples = materialize(
@@ -112,22 +111,21 @@ def mine_rules(
                 "blocked",
             )
         )
-        n_examples, n_blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
+        n_examples = examples.count()
         least = max(min_count, min_support * n_examples, 1)
         if n_examples < least:
             return RuleIndex([])
-        baskets = materialize(_baskets(examples, least, n_blocked / n_examples, max_tokens))
-        frequent = FPGrowth(minSupport=least / n_examples).fit(baskets).freqItemsets
-        verdicts = F.lit([ALLOW, BLOCK])
-        proposed = frequent.where(F.arrays_overlap("items", verdicts) & (F.size("items") > 1))
-        found = proposed.select(F.sort_array(F.array_except("items", verdicts))).collect()
-        tallies = _tally(examples, sorted({tuple(tokens) for [tokens] in found}))
-    return RuleIndex(
-        Rule(frozenset(tokens), verdict, n / counts.total(), n / n_examples)
-        for tokens, counts in tallies.items()
-        for verdict, n in counts.items()
-        if n >= least and n / counts.total() >= min_confidence
-    )
+        groups = _frequent_twins(examples, least)
+        names = [group[0] for group in groups]
+        grown = materialize(grow_rules(_baskets(examples, groups), least, min_confidence))
+        rules = []
+        # Short rules come first, so that the executors can drop the longer ones that they beat.
+        for [size] in sorted(grown.select(F.size("items")).distinct().collect()):
+            kept = _unbeaten(grown.where(F.size("items") == size), RuleIndex(rules), names)
+            for items, n, confidence, blocked in kept.collect():
+                tokens = frozenset(names[item] for item in items)
+                rules.append(Rule(tokens, BLOCK if blocked else ALLOW, confidence, n / n_examples))
+    return RuleIndex(rules, {twin: name for name, *twins in groups for twin in twins})
 
 
 def judge(pages: DataFrame, listed: Mapping[str, str], mined: RuleIndex) -> DataFrame:
@@ -177,52 +175,59 @@ def _fits(rule: str) -> Column:
     return below & F.col("path").startswith(slash + rest)
 
 
-def _baskets(examples: DataFrame, least: float, share_blocked: float, max_tokens: int) -> DataFrame:
-    """The ``items`` of each example: its most telling frequent tokens, and its verdict."""
-    tokens = examples.select("example", "blocked", F.explode_outer("tokens").alias("token"))
-    surprise = F.abs(F.count_if("blocked") - share_blocked * F.count("*")) / F.sqrt(F.count("*"))
-    counted = tokens.groupBy("token").agg(F.count("*").alias("n"), surprise.alias("surprise"))
-    frequent = materialize(counted.where(F.col("n") >= least))
-    ranked = F.sort_array(
-        F.collect_list(F.when(F.isnotnull("n"), F.struct("surprise", "token"))), asc=False
-    )
-    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
-    return (
-        lookup(tokens, frequent, ["token"], spread_by=["example"])
-        .groupBy("example", "blocked")
-        .agg(F.slice(ranked["token"], 1, max_tokens).alias("tokens"))
-        .select(F.array_append("tokens", verdict).alias("items"))
-    )
+def _grade(rule: Rule) -> tuple:
+    return -rule.confidence, -rule.support, len(rule.tokens)
+
+
+def _rank(rule: Rule) -> tuple:
+    return _grade(rule), sorted(rule.tokens), rule.verdict
+
 
+def _frequent_twins(examples: DataFrame, least: float) -> list[list[str]]:
+    """The tokens that could be in a rule, commonest first, grouped if the same examples hold them.
 
-def _tally(examples: DataFrame, combinations: list[tuple[str, ...]]) -> dict[tuple, Counter]:
-    """For each combination of tokens, how many examples of each verdict hold all of them."""
-    shared = examples.sparkSession.sparkContext.broadcast(combinations)
-    totals = (
-        examples.select("tokens", "blocked")
-        .mapInArrow(lambda rows: _count_holders(rows, shared.value), "id long, n long, bad long")
-        .groupBy("id")
-        .sum("n", "bad")
+    Sets of examples are compared by their size and a digest of 128 bits. A token must be in a fixed
+    share of the examples, so the result does not grow with their number.
+    """
+    n, n_blocked = F.count("*"), F.count_if("blocked")
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "example")) for half in range(2)))
+    groups = (
+        examples.select("example", "blocked", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(n.alias("n"), n_blocked.alias("n_blocked"), digest.alias("digest"))
+        .where(F.expr("greatest(n_blocked, n - n_blocked)") >= least)
+        .groupBy("n", "digest")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .collect()
     )
-    return {combinations[i]: Counter({ALLOW: n - bad, BLOCK: bad}) for i, n, bad in totals}
-
-
-def _count_holders(
-    batches: Iterator[pa.RecordBatch], combinations: list[tuple[str, ...]]
-) -> Iterator[pa.RecordBatch]:
-    """Sum a task's counts. The rows of a batch that hold a token are the bits of one integer."""
-    used = {token for tokens in combinations for token in tokens}
-    held, blocked = np.zeros((2, len(combinations)), np.int64)
-    for batch in batches:
-        holders, blocked_rows = dict.fromkeys(used, 0), 0
-        for row, example in enumerate(batch.to_pylist()):
-            blocked_rows |= example["blocked"] << row
-            for token in used.intersection(example["tokens"]):
-                holders[token] |= 1 << row
-        for index, tokens in enumerate(combinations):
-            if rows := reduce(and_, map(holders.get, tokens)):
-                held[index] += rows.bit_count()
-                blocked[index] += (rows & blocked_rows).bit_count()
-    seen = np.flatnonzero(held)
-    yield pa.record_batch({"id": seen, "n": held[seen], "bad": blocked[seen]})
+    return [group.tokens for group in sorted(groups, key=lambda group: (-group.n, group.tokens))]
+
+
+def _baskets(examples: DataFrame, groups: list[list[str]]) -> DataFrame:
+    """Each example's ``label``, and as ``items`` the numbers of all the groups that it holds."""
+    numbers = {token: number for number, group in enumerate(groups) for token in group}
+    shared = examples.sparkSession.sparkContext.broadcast(numbers)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = (set(map(shared.value.get, tokens)) for tokens in batch["tokens"].to_pylist())
+            items = pa.array([sorted(found - {None}) for found in held], pa.list_(pa.int32()))
+            yield pa.record_batch({"items": items, "label": batch["blocked"]})
+
+    return examples.drop("example").mapInArrow(numbered, "items array<int>, label boolean")
+
+
+def _unbeaten(grown: DataFrame, shorter: RuleIndex, names: list[str]) -> DataFrame:
+    """The grown rules that are more confident than every shorter rule within them."""
+    shared = broadcast_model(grown.sparkSession, (shorter, names))
+
+    def wins(rule: dict) -> bool:
+        index, tokens = shared.value
+        rival = index.best([tokens[item] for item in rule["items"]])
+        return rival is None or rival.confidence < rule["confidence"]
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(map(wins, batch.to_pylist()), pa.bool_()))
+
+    return grown.mapInArrow(kept, grown.schema)

@@ -1,5 +1,9 @@
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import combinations
+
+import pytest
 
 from quayside.llm import queries, urls
 from quayside.llm.urls import ALLOW, BLOCK, Rule, RuleIndex
@@ -63,6 +67,63 @@ def test_confidence_counts_the_tokens_that_a_long_url_leaves_out_of_its_basket(s
     assert mined.best({"host:spam"}) == Rule(frozenset({"host:spam"}), BLOCK, 1.0, 0.25)
 
 
+def test_a_rule_is_mined_behind_the_many_fixed_tokens_of_a_hot_host(spark):
+    hot = "http://www.big.test/a/b/c/d/e/f/g/h"
+    labelled = [(f"{hot}/news", False)] * 490 + [(f"{hot}/casino", True)] * 10
+    labelled += [("http://other.example/casino", n < 10) for n in range(60)]
+    labelled += [("http://other.example/news", n < 430) for n in range(940)]
+    mined = urls.mine_rules(table(spark, labelled, LABELLED))
+    for token in ("host:big", "path:a", "path:h"):
+        tokens = frozenset({token, "path:casino"})
+        assert mined.best(tokens) == Rule(tokens, BLOCK, 1.0, 10 / 1500)
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    words = "abcdefghijk"
+    labelled = [("http:///" + "/".join(words), True)] * 10
+    labelled += [("http:///" + "/".join(rest), False) for rest in combinations(words, 10)] * 5
+    mined = urls.mine_rules(table(spark, labelled, LABELLED))
+    assert mined.rules == [
+        Rule(frozenset(f"path:{word}" for word in words), BLOCK, 1.0, 10 / 65),
+        *(Rule(frozenset({f"path:{word}"}), ALLOW, 50 / 60, 50 / 65) for word in words),
+    ]
+
+
+def test_tokens_that_nearly_always_come_together_are_not_tried_in_all_combinations(spark):
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    labelled = [("http:///" + "/".join(rest), True) for rest in combinations(words, 63)]
+    labelled += [("http:///" + "/".join(words), False)]
+    mined = urls.mine_rules(table(spark, labelled, LABELLED))
+    assert [rule.tokens for rule in mined.rules] == [{f"path:{word}"} for word in words]
+
+
+@pytest.mark.parametrize("seed, min_confidence", [(0, 0.8), (1, 0.8), (2, 0.4)])
+def test_long_urls_are_judged_as_by_all_combinations(harsh_spark, seed, min_confidence):
+    def subsets(words):
+        tokens = [f"path:{word}" for word in sorted(words)]
+        return (part for size in range(len(tokens)) for part in combinations(tokens, size + 1))
+
+    chance, labelled, tallies = random.Random(seed), [], defaultdict(Counter)
+    for _ in range(150):
+        words = "m" + "".join(chance.sample(["al", "bk", *"cdefghij"], chance.randint(7, 8)))
+        blocked = (("c" in words) != ("a" in words)) != (chance.random() < 0.1)
+        labelled.append(("http:///" + "/".join(words), blocked))
+        for part in subsets(words):
+            tallies[part][BLOCK if blocked else ALLOW] += 1
+    rules = [
+        Rule(frozenset(part), verdict, n / counts.total(), n / 150)
+        for part, counts in tallies.items()
+        for verdict, n in counts.items()
+        if n >= 10 and n / counts.total() >= min_confidence
+    ]
+    rules.sort(
+        key=lambda r: (-r.confidence, -r.support, len(r.tokens), sorted(r.tokens), r.verdict)
+    )
+    mined = urls.mine_rules(table(harsh_spark, labelled, LABELLED), min_confidence=min_confidence)
+    for held in map(set, subsets("abcdefghijklm")):
+        assert mined.best(held) == next((rule for rule in rules if rule.tokens <= held), None)
+
+
 def test_the_index_finds_the_rule_that_a_full_scan_finds():
     chance = random.Random(0)
     sets = {frozenset(chance.sample("abcdefghijkl", chance.randint(2, 4))) for _ in range(150)}
