@@ -71,19 +71,42 @@ def test_cells_are_found_by_header_in_every_block(spark):
     ]
 
 
-def test_an_unclosed_quote_is_quarantined_and_the_rest_stays_split(spark, monkeypatch):
+def test_a_quote_that_closes_too_late_is_quarantined_alone_and_stays_split(spark, monkeypatch):
     monkeypatch.setattr(delimited, "MAX_QUOTED_CHARACTERS", 200)
-    # The second record is corrupted on purpose.
+    # Made up for the test: the second record is corrupted on purpose.
     text = 'FCL_ART_CODE;QTE\nA;1\nB;"2\n' + "".join(f"C{n:03d};3\n" for n in range(300))
+    text += '"D";4'
     files = extract_files(table(spark, "inbox_files", [(*delivery(1), text.encode())]))
     pieces = read_pieces(files, "ISO-8859-1", block_bytes=35)
     assert max(len("".join(records)) for records in values(pieces, "records")) < 70
     records = parse_records(files, block_bytes=35)
-    quarantined = values(overlong_records(records), "line_id", "record")
-    assert quarantined == [(2, 'B;"2\nC000;3\nC001;3\n"')]
+    assert values(overlong_records(records), "line_id", "record") == [(2, 'B;"2')]
     assert values(extract_lines(records), "line_id", "fcl_art_code") == [
         (1, "A"),
-        *((n + 1, f"C{n:03d}") for n in range(2, 300)),
+        *((n + 3, f"C{n:03d}") for n in range(300)),
+        (303, "D"),
+    ]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 35])
+def test_an_unclosed_quote_gives_the_same_rows_whole_and_in_blocks(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(delimited, "MAX_QUOTED_CHARACTERS", 200)
+    # Made up for the test: each file has a quote that is left open on purpose.
+    starts = ['QTE\nA;1\nB;"2\n', 'QTE\n"' + "a\n" * 12 + '";"2\r\n', '"QTE\n', 'QTE\n"B;2;2\n']
+    ends = ["".join(f"C{n:03d};3\n" for n in range(300)), 'C;""\n\n' * 60]
+    texts = [f"FCL_ART_CODE;{start}{end}" for start in starts for end in ends]
+    texts += [f'FCL_ART_CODE;QTE\n{ends[0]}B;"2' + "\nD;4" * n for n in (0, 1, 30)]
+    inbox = [(*delivery(n), text.encode()) for n, text in enumerate(texts, 1)]
+    files = extract_files(table(spark, "inbox_files", inbox))
+    pieces = read_pieces(files, "ISO-8859-1", block_bytes)
+    assert max(len("".join(records)) for records in values(pieces, "records")) < 70
+    whole, cut = parse_records(files), parse_records(files, block_bytes=block_bytes)
+    order = ["batch_id", "line_id"]
+    assert cut.select(whole.columns).orderBy(order).collect() == whole.orderBy(order).collect()
+    assert values(extract_lines(cut).where("batch_id = 1"), "line_id", "fcl_art_code", "qte") == [
+        (1, "A", "1"),
+        (2, "B", '"2'),
+        *((n + 3, f"C{n:03d}", "3") for n in range(300)),
     ]
 
 
