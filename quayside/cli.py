@@ -24,6 +24,7 @@ from quayside.plans.weekly import STEPS, Inputs, WeeklyRun, describe_run
 from quayside.queries import all_queries
 from quayside.session import build_session
 from quayside.settings import Settings
+from quayside.sinks.files import with_own_copies
 from quayside.sinks.store import BATCHES, Store
 from quayside.sources.landing import read_landing, watch_landing
 from quayside.sources.lists import LIST_READERS
@@ -154,6 +155,8 @@ def load(options: argparse.Namespace) -> int:
     """Add a table to the data folder, from the file or folder in which that data arrived."""
     spark = build_session(options.master)
     table = READERS[options.table](spark, options.source)
+    if options.table == "inbox_files":
+        table = with_own_copies(table, f"{options.data}/large_inbox_files")
     table.write.parquet(Tables(spark, options.data).path(options.table))
     return OK
 

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.sizing import deal_out
-from quayside.filesystem import open_for_writing, resolve
+from quayside.filesystem import FileSystem, open_for_writing, resolve
 from quayside.functions.text import or_empty
+from quayside.sources.landing import by_kind
 
 _WRITTEN = "path string, size_bytes long"
 
@@ -58,9 +59,30 @@ def copy_files(files: DataFrame, target: str) -> DataFrame:
 
     An action on the result makes the copies and gives the ``path`` and ``size_bytes`` of each.
     """
-    if "content" in files.columns:
-        return _plan_writing(files.selectExpr(f"{target} AS file", f"{target} AS path", "content"))
-    return deal_out(files.select("path", target), "path").mapInArrow(_copy_partition, _WRITTEN)
+
+    def write(held: DataFrame) -> DataFrame:
+        return _plan_writing(held.selectExpr(f"{target} AS file", f"{target} AS path", "content"))
+
+    def copy(named: DataFrame) -> DataFrame:
+        return deal_out(named.select("path", target), "path").mapInArrow(_copy_partition, _WRITTEN)
+
+    return by_kind(files, write, copy)
+
+
+def with_own_copies(files: DataFrame, folder: str) -> DataFrame:
+    """Let a table of files name copies in ``folder``, so that it outlasts the originals.
+
+    An action on the result makes the copies.
+    """
+    folder = FileSystem(files.sparkSession, folder).qualify(folder)
+
+    def copied(named: DataFrame) -> DataFrame:
+        planned = named.withColumn("copy", path_under(folder, F.col("file_id").cast("string")))
+        described = planned.drop("path", "size_bytes").withColumnRenamed("copy", "path")
+        copies = described.join(copy_files(planned, "copy"), "path")
+        return copies.withColumn("content", F.lit(None).cast("binary"))
+
+    return by_kind(files, lambda held: held, copied).select(files.columns)
 
 
 def _plan_writing(pieces: DataFrame) -> DataFrame:

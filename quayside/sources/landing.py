@@ -1,12 +1,12 @@
 """Folders of landed files, with one subfolder per feed, as tables.
 
-A table of files holds either each file's ``content``, as ``inbox_files`` does, or its ``path``
-and ``size_bytes``, as the readers here give. Jobs take both, so they do not care whether their
-files come from a table, a folder or a stream on that folder.
+A table of files holds either each file's ``content`` or its ``path`` and ``size_bytes``, as the
+readers here give; ``inbox_files`` may have rows of both kinds. Jobs take both, so they do not care
+whether their files come from a table, a folder or a stream on that folder.
 """
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -93,16 +93,41 @@ def select_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def file_size(files: DataFrame) -> Column:
-    """The number of bytes of each file in either kind of table."""
-    return F.octet_length("content") if "content" in files.columns else F.col("size_bytes")
+    """The number of bytes of each file of either kind."""
+    sizes = {"content": F.octet_length("content"), "size_bytes": F.col("size_bytes")}
+    return F.coalesce(*(size for name, size in sizes.items() if name in files.columns), F.lit(0))
+
+
+def by_kind(
+    files: DataFrame,
+    in_cells: Callable[[DataFrame], DataFrame],
+    at_paths: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Treat the files that a table holds in one way, and those that it only names in another."""
+    if "content" not in files.columns:
+        return at_paths(files)
+    if "size_bytes" not in files.columns:
+        return in_cells(files)
+    outside = lies_outside(files)
+    named = at_paths(files.where(outside).drop("content"))
+    return in_cells(files.where(~outside)).unionByName(named)
+
+
+def lies_outside(files: DataFrame) -> Column:
+    """Whether a table that has a column for contents gives only a file's path."""
+    if not set(BYTES_COLUMNS) <= set(files.columns):
+        return F.lit(False)
+    return F.isnull("content") & F.isnotnull("path")
 
 
 def with_content(files: DataFrame) -> DataFrame:
     """Give every file its whole ``content``, reading it from its ``path`` if need be."""
-    if "content" in files.columns:
-        return files
-    whole = files.selectExpr("*", "0L AS range_start", "size_bytes AS range_end")
-    return with_lines_in_range(whole).drop("range_start")
+
+    def read(named: DataFrame) -> DataFrame:
+        whole = named.selectExpr("*", "0L AS range_start", "size_bytes AS range_end")
+        return with_lines_in_range(whole).drop("range_start")
+
+    return by_kind(files, lambda held: held, read)
 
 
 def with_lines_in_range(ranges: DataFrame) -> DataFrame:

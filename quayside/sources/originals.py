@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.layout import CELLS
 from quayside.sources import lists
+from quayside.sources.delimited import BLOCK_BYTES, WHOLE_BLOCKS
 from quayside.sources.extracts import extract_files, extract_lines, parse_records
 from quayside.sources.landing import read_landing, read_listing, select_files, with_content
 from quayside.sources.manifests import read_manifest_folder
@@ -14,9 +16,15 @@ from quayside.sources.workbooks import read_workbook_folder
 
 
 def read_inbox(spark: SparkSession, landing: str) -> DataFrame:
-    """The files of a landing folder with their contents, in the layout of ``inbox_files``."""
-    files = with_content(read_landing(spark, landing))
-    return files.select("file_id", "feed", "file_name", "modified_at", "content")
+    """The files of a landing folder, in the layout of ``inbox_files``.
+
+    A cell can only be read whole. So a large file stays a file, of which each task reads a block.
+    """
+    files = read_landing(spark, landing)
+    is_large = F.col("size_bytes") > WHOLE_BLOCKS * BLOCK_BYTES
+    held = with_content(files.where(~is_large)).drop("path", "size_bytes")
+    inbox = held.unionByName(files.where(is_large), allowMissingColumns=True)
+    return select_files(inbox, ["file_id", "feed", "file_name", "modified_at"])
 
 
 def read_deliveries(spark: SparkSession, landing: str) -> DataFrame:

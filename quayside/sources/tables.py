@@ -13,7 +13,7 @@ _FILE = "feed string, file_name string, modified_at timestamp"
 SCHEMAS = {
     "shipment_lines": "line_id long, batch_id long, " + ", ".join(f"{c} string" for c in CELLS),
     "extract_batches": "batch_id long, feed string, file_name string, landed_at timestamp",
-    "inbox_files": f"file_id long, {_FILE}, content binary",
+    "inbox_files": f"file_id long, {_FILE}, content binary, path string, size_bytes long",
     "review_workbooks": f"workbook_id long, {_FILE}, content binary",
     "run_manifests": f"manifest_id long, {_FILE}, body string",
     "file_listing": (
