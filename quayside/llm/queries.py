@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import (
+    alignment,
     bpe,
+    jaccard,
     language,
     neighbours,
     packing,
+    periodic,
+    pieces,
     pii,
     quality,
     simhash,
@@ -78,8 +82,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    pieces = packing.pack(tables.documents(spark, data_dir), bpe.load_vocabulary(), END_OF_DOCUMENT)
-    return pieces.select(
+    packed = packing.pack(tables.documents(spark, data_dir), bpe.load_vocabulary(), END_OF_DOCUMENT)
+    return packed.select(
         "doc_id",
         "start",
         "length",
@@ -111,10 +115,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word windows that an earlier document holds."""
     cut = substring_dedup.remove_repeated_windows(tables.documents(spark, data_dir))
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cut.select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
-    )
+    kept = F.sha2(_single_spaced("kept_text"), 256)
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +138,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "score")
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens by two vocabularies align, and how usual their links are."""
+    tokenizers = bpe.load_vocabulary(), pieces.load_piece_model()
+    aligned = alignment.align(tables.documents(spark, data_dir), *tokenizers).selectExpr(
+        "doc_id",
+        f"length(ids_a) DIV {bpe.ID_TYPE.itemsize} AS n_a",
+        f"length(ids_b) DIV {bpe.ID_TYPE.itemsize} AS n_b",
+        f"length(links) DIV {alignment.LINK_BYTES} AS n_groups",
+        "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+        "links",
+    )
+    return alignment.count_links(aligned).documents().select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 3-word shingles, and the least id that 90% similarity leads to."""
+    return jaccard.similar_groups(tables.documents(spark, data_dir), shingle=3, percent=90)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of the words that stay."""
+    listed = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    longest = "array_min(transform(runs, run -> named_struct('rank', -run.length, 'run', run))).run"
+    return periodic.collapse_runs(docs).withColumn("longest", F.expr(longest)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.expr(f"sha2(array_join({listed}, ''), 256) AS runs_sha256"),
+        F.sha2(_single_spaced("collapsed_text"), 256).alias("collapsed_sha256"),
+    )
+
+
+def _single_spaced(text: str) -> Column:
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+
+
 def _listed_spans(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
