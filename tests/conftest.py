@@ -7,6 +7,7 @@ from quayside.distributed.scratch import CHECKPOINT_SETTING
 from quayside.session import build_session
 from tests.support.awkward import write_awkward_tables
 from tests.support.by_hand import checker
+from tests.support.scans import KEEP_ALL_STAGES
 
 # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
 _JVM_OPTIONS = (
@@ -21,9 +22,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            **KEEP_ALL_STAGES,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

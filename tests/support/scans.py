@@ -1,13 +1,16 @@
-"""How much input Spark really reads for an action."""
+"""What Spark really does for an action: the rows that it reads and shuffles, and its plans."""
 
 import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark forgets old stages, skipped ones first, so a long session must keep all that it runs.
+KEEP_ALL_STAGES = {"spark.ui.retainedStages": "1000000"}
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> list[int]:
-    """The number of input rows of every stage that runs during an action."""
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The status of every stage that runs during an action."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -16,12 +19,19 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     first = next_stage()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = (context.statusStore().lastStageAttempt(stage) for stage in range(first, next_stage()))
-    return [stage.inputRecords() for stage in stages]
+    # Spark numbers some stages that it then never submits, and so never hears of again.
+    tracker = spark.sparkContext.statusTracker()
+    submitted = filter(tracker.getStageInfo, range(first, next_stage()))
+    return [context.statusStore().lastStageAttempt(stage) for stage in submitted]
 
 
-def scans_of(spark: SparkSession, table: str, query: Callable[[], DataFrame]) -> int:
-    """How many scans of an input table are planned while a query is built and collected."""
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The number of input rows of every stage that runs during an action."""
+    return [stage.inputRecords() for stage in stages_of(spark, action)]
+
+
+def plans_of(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The description and the physical plan of every query that runs during an action."""
     executions = spark._jsparkSession.sharedState().statusStore()
 
     def finished() -> list:
@@ -30,6 +40,12 @@ def scans_of(spark: SparkSession, table: str, query: Callable[[], DataFrame]) ->
         return [listed.apply(index) for index in range(listed.size())]
 
     earlier = {execution.executionId() for execution in finished()}
-    query().collect()
-    plans = (e.physicalPlanDescription() for e in finished() if e.executionId() not in earlier)
+    action()
+    new = (execution for execution in finished() if execution.executionId() not in earlier)
+    return [f"{query.description()}\n{query.physicalPlanDescription()}" for query in new]
+
+
+def scans_of(spark: SparkSession, table: str, query: Callable[[], DataFrame]) -> int:
+    """How many scans of an input table are planned while a query is built and collected."""
+    plans = plans_of(spark, lambda: query().collect())
     return sum(len(re.findall(rf"Location: .*/{table}\.parquet", plan)) for plan in plans)
