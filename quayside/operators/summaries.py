@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.articles import REVIEW
 from quayside.operators.checks import (
     ASSET_KEY,
     CHECKED_COLUMNS,
@@ -11,7 +12,14 @@ from quayside.operators.checks import (
     with_asset_key,
 )
 from quayside.operators.conform import has_data
-from quayside.operators.screening import DISPOSITIONS, awaits_breakdown, disposition
+from quayside.operators.screening import (
+    DISPOSITIONS,
+    NOT_ASSET,
+    NOT_DEPLOYED,
+    awaits_breakdown,
+    disposition,
+    is_accepted,
+)
 from quayside.operators.template import IMPORT_HEADERS
 
 FLAG_COUNTS = ("n_review", "n_missing_location", "n_duplicate")
@@ -48,6 +56,26 @@ def disposition_counts(screened: DataFrame) -> DataFrame:
     )
 
 
+def screening_metrics() -> dict[str, Column]:
+    """Totals to observe while screened lines are written. The two reasons overlap."""
+    return {
+        "n_data_rows": F.count_if(has_data()),
+        "n_accepted": F.count_if(is_accepted()),
+        "n_excluded": F.count_if(~is_accepted()),
+        "n_not_asset": F.count_if(F.col("keep_reasons").contains(NOT_ASSET)),
+        "n_not_deployed": F.count_if(F.col("keep_reasons").contains(NOT_DEPLOYED)),
+    }
+
+
+def validation_metrics() -> dict[str, Column]:
+    """Totals to observe while validated lines are written."""
+    return {
+        "n_substituted": F.count_if("substituted"),
+        "n_checked": F.count_if(F.col("article_check") != REVIEW),
+        "n_review": F.count_if(F.col("article_check") == REVIEW),
+    }
+
+
 def flag_counts(checked: DataFrame) -> DataFrame:
     """Per batch of checked lines: ``n_exported``, ``n_substituted``, each flag and ``n_clean``.
 
