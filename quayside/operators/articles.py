@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.bloom import MAX_KEYS, KeyFilter
 from quayside.distributed.joins import lookup
+from quayside.distributed.metrics import materialize_counting
 from quayside.distributed.sizing import fits_broadcast, measured
 from quayside.functions.text import strip, without_markers
 from quayside.layout import require_columns
@@ -64,21 +66,18 @@ def frequent_codes(lines: DataFrame, share: float = 0.002) -> list[str]:
 def substitute(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replace each code that is in the map, by one hop, and add ``substituted``.
 
-    Other codes stay exactly as written, padding included. If the map is too large to broadcast, a
-    pass over the codes alone finds the frequent ones, and only their lines are salted.
+    Other codes stay exactly as written, padding included. If the map is too large to broadcast,
+    only the lines that a Bloom filter of its keys lets through are shuffled to meet it.
     """
-    is_large = not lines.isStreaming and not fits_broadcast(mapping)
-    matched = lookup(
-        lines.withColumn("_article", strip("fcl_art_code")),
-        mapping.withColumnsRenamed({"article": "_article", "target": "_target"}),
-        ["_article"],
-        hot_keys=frequent_codes(lines) if is_large else None,
-    )
-    return (
-        matched.withColumn("fcl_art_code", F.coalesce("_target", "fcl_art_code"))
-        .withColumn("substituted", F.isnotnull("_target"))
-        .drop("_article", "_target")
-    )
+    possible, others, entries = _sift(lines, mapping)
+    matched = _look_up(possible, entries)
+    return _replace_codes(matched.unionByName(others, True) if others else matched)
+
+
+def replaced_lines(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Only the lines that :func:`substitute` matches, with their ``supplier_code`` as written."""
+    possible, _, entries = _sift(lines.withColumn("supplier_code", F.col("fcl_art_code")), mapping)
+    return _replace_codes(_look_up(possible, entries, "inner"))
 
 
 def article_check(in_catalog: Column) -> Column:
@@ -89,12 +88,14 @@ def article_check(in_catalog: Column) -> Column:
 def validate(lines: DataFrame, mapping: DataFrame, codes: DataFrame) -> DataFrame:
     """:func:`substitute`, then add ``article_check``: whether the register knows the result."""
     require_columns(lines, ["fcl_art_code"], "shipment lines")
-    if fits_broadcast(mapping) and fits_broadcast(codes):
+    if fits_broadcast(codes):
         translated = substitute(lines, mapping)
         checked = mark_in_catalog(translated, codes, strip("fcl_art_code"), "_known")
     else:
-        # Large lists are merged first, so that the lines are shuffled only once.
-        checked = substitute(lines, measured(_merged_lists(mapping, codes)))
+        # Nearly every line has a match in a large catalog, so no filter would spare it a shuffle.
+        # The lists are merged first, so that it takes only one.
+        entries = _keyed_entries(measured(_merged_lists(mapping, codes)))
+        checked = _replace_codes(_look_up(_with_key(lines), entries))
     return checked.withColumn("article_check", article_check(F.col("_known"))).drop("_known")
 
 
@@ -102,3 +103,37 @@ def _merged_lists(mapping: DataFrame, codes: DataFrame) -> DataFrame:
     mapped = mark_in_catalog(mapping, codes, F.col("target"), "_known", spread_by=["article"])
     listed = codes.selectExpr("code AS article", "true AS _known")
     return mapped.unionByName(listed.join(mapping, "article", "anti"), allowMissingColumns=True)
+
+
+def _sift(lines: DataFrame, mapping: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """The lines that may be in the map, any that certainly are not, and the map's entries."""
+    lines, entries = _with_key(lines), _keyed_entries(mapping)
+    if lines.isStreaming or fits_broadcast(entries):
+        return lines, None, entries
+    entries, n_keys = materialize_counting(entries)
+    if fits_broadcast(entries) or n_keys > MAX_KEYS:
+        return lines, None, entries
+    return *KeyFilter.of(entries, ["_article"], n_keys).split(lines), entries
+
+
+def _with_key(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_article", strip("fcl_art_code"))
+
+
+def _keyed_entries(mapping: DataFrame) -> DataFrame:
+    return mapping.withColumnsRenamed({"article": "_article", "target": "_target"})
+
+
+def _look_up(lines: DataFrame, entries: DataFrame, how: str = "left") -> DataFrame:
+    """Of a large map, a pass over the codes finds the frequent ones; only those are salted."""
+    is_large = not lines.isStreaming and not fits_broadcast(entries)
+    hot_keys = frequent_codes(lines) if is_large else None
+    return lookup(lines, entries, ["_article"], how, hot_keys=hot_keys)
+
+
+def _replace_codes(matched: DataFrame) -> DataFrame:
+    return (
+        matched.withColumn("fcl_art_code", F.coalesce("_target", "fcl_art_code"))
+        .withColumn("substituted", F.isnotnull("_target"))
+        .drop("_article", "_target")
+    )
