@@ -49,3 +49,10 @@ def as_string(value: Column | str) -> Column:
 def as_integer(value: Column | str) -> Column:
     """A JSON integer; null for every other type, ``1.0`` and ``"1"`` included."""
     return F.when(F.schema_of_variant(value) == "BIGINT", column(value).try_cast("bigint"))
+
+
+def json_type(value: Column | str) -> Column:
+    """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    named = kind.isin("string", "boolean", "array", "object")
+    return F.when(named, kind).when(F.isnull(kind) | (kind == "void"), "null").otherwise("number")

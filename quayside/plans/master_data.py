@@ -1,12 +1,14 @@
 """Jobs that rebuild the article catalog and the location tables from landed response pages."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quayside.analytics.catalog import catalog_changes, one_row_per_code
-from quayside.distributed.scratch import materialize, together
+from quayside.distributed.metrics import materialize_counting, observed
+from quayside.distributed.scratch import together
 from quayside.operators.locations import deployed_locations, is_coordination_transit
 from quayside.sinks.store import Draft, Store
 from quayside.sources.pages import Pulls
@@ -24,25 +26,30 @@ def fresh_catalog(pulls: Pulls) -> DataFrame:
     return _current(pulls, "product_id")
 
 
-def refresh_catalog(pages: DataFrame, store: Store) -> None:
-    """Publish ``catalog``, and in ``unusable_pulls`` the companies left on an older pull."""
-    pulls = Pulls(pages, "product")
+def refresh_catalog(pages: DataFrame, store: Store) -> dict[str, int]:
+    """Publish ``catalog``, and in ``unusable_pulls`` the companies left on an older pull.
+
+    Returns:
+        The number of rows in each table.
+    """
     with store.publish() as draft:
-        _write_with_report(draft, "catalog", fresh_catalog(pulls), pulls)
+        pulls = Pulls(pages, "product")
+        return _write_with_report(draft, "catalog", fresh_catalog(pulls), pulls)
 
 
-def refresh_locations(pages: DataFrame, allowed: DataFrame, store: Store) -> None:
-    """Publish ``all`` locations, the ``transit_in`` list for imports and the ``deployed`` sites."""
-    pulls = Pulls(pages, "location")
+def refresh_locations(pages: DataFrame, allowed: DataFrame, store: Store) -> dict[str, int]:
+    """Publish ``all`` locations, the ``transit_in`` list for imports and the ``deployed`` sites.
+
+    Returns:
+        The number of rows in each table.
+    """
     with store.publish() as draft:
-        _write_with_report(draft, "all", _current(pulls, "location_id"), pulls)
+        pulls = Pulls(pages, "location")
+        sizes = _write_with_report(draft, "all", _current(pulls, "location_id"), pulls)
         paths = draft.read("all").select(*RECORD_ORDER, "location_id", "location_path")
         transit_in = paths.where(is_coordination_transit("location_path"))
-        together(
-            store.spark,
-            partial(draft.replace_table, "transit_in", transit_in),
-            partial(draft.replace_table, "deployed", deployed_locations(paths, allowed)),
-        )
+        lists = {"transit_in": transit_in, "deployed": deployed_locations(paths, allowed)}
+        return sizes | _write_counting(draft, lists)
 
 
 def merge_catalog(fresh: DataFrame, initial: DataFrame, store: Store) -> None:
@@ -53,8 +60,8 @@ def merge_catalog(fresh: DataFrame, initial: DataFrame, store: Store) -> None:
     """
     stored = store.read("catalog") if store.has_table("catalog") else one_row_per_code(initial)
     with store.publish() as draft:
-        incoming = materialize(one_row_per_code(fresh))
-        changes = catalog_changes(stored, stored if incoming.isEmpty() else incoming)
+        incoming, n_incoming = materialize_counting(one_row_per_code(fresh))
+        changes = catalog_changes(stored, incoming if n_incoming else stored)
         draft.replace_table("changes", changes)
         merged = draft.read("changes").where("change_type <> 'removed'").drop("change_type")
         draft.replace_table("catalog", merged)
@@ -65,12 +72,20 @@ def _current(pulls: Pulls, id_name: str) -> DataFrame:
     return records.select(*RECORD_ORDER, *(c for c in records.columns if c not in RECORD_ORDER))
 
 
-def _write_with_report(draft: Draft, table: str, records: DataFrame, pulls: Pulls) -> None:
-    def report() -> None:
-        draft.replace_table("unusable_pulls", pulls.unusable_newest())
-        if not draft.read("unusable_pulls").isEmpty():
-            folder = draft.folder("unusable_pulls")
-            log.warning("The newest pull of some companies is not usable; see %s", folder)
-
+def _write_with_report(
+    draft: Draft, table: str, records: DataFrame, pulls: Pulls
+) -> dict[str, int]:
     ordered = records.sortWithinPartitions(*RECORD_ORDER)
-    together(draft.store.spark, partial(draft.replace_table, table, ordered), report)
+    sizes = _write_counting(draft, {table: ordered, "unusable_pulls": pulls.unusable_newest()})
+    if n_unusable := sizes["unusable_pulls"]:
+        folder = draft.folder("unusable_pulls")
+        log.warning("The newest pull of %d companies is not usable; see %s", n_unusable, folder)
+    return sizes
+
+
+def _write_counting(draft: Draft, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    def write(name: str) -> int:
+        return observed(tables[name], partial(draft.replace_table, name))[1]["n_rows"]
+
+    sizes = together(draft.store.spark, *(partial(write, name) for name in tables))
+    return dict(zip(tables, sizes))

@@ -31,6 +31,11 @@ def erp_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def erp_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields and JSON types in the pulled records, to notice when the answers drift."""
+    return Pulls(_pages(spark, data_dir)).field_profile()
+
+
 def refresh_article_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

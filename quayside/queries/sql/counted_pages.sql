@@ -1,9 +1,3 @@
--- The last page landed at each offset; a bad page has neither records nor a length.
-SELECT company_id, model, pull_id, page_offset,
-       coalesce(json_type(doc) = 'OBJECT' AND 'error' NOT IN json_keys(doc)
-                AND json_type(doc, '$$.result.records') = 'ARRAY', false) AS is_good,
-       if(is_good, json_extract(doc, '$$.result.records[*]'), []) AS records,
-       if(is_good AND json_type(doc, '$$.result.length') LIKE '%BIGINT',
-          try_cast(doc ->> '$$.result.length' AS BIGINT), NULL) AS stated_length
-FROM (SELECT *, try_cast(body AS JSON) AS doc FROM erp_pages)
+-- The last page landed at each offset.
+SELECT * EXCLUDE (page_id, fetched_at) FROM $judged_pages
 QUALIFY page_id = max(page_id) OVER (PARTITION BY company_id, model, pull_id, page_offset)

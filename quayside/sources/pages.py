@@ -6,18 +6,20 @@ cut off or land twice, so a pull is used only when all its pages are sound and n
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
 from quayside.distributed.ordering import running_total
 from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import fan_out, measured
-from quayside.functions.documents import as_integer, as_string, member, with_document
+from quayside.functions.documents import as_integer, as_string, json_type, member, with_document
 from quayside.sources.landing import list_files, with_content
 
 PULL = ("company_id", "model", "pull_id")
 
+_PAGE = ("page_id", *PULL, "page_offset", "fetched_at")
+
 # The declared text fields of each model's records, with the columns that they become.
 RECORD_FIELDS = {
     "product": {
@@ -50,39 +52,48 @@ def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     return bodies.drop("path", "size_bytes", "content")
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Parse every page's ``body``, once, and store its ``records`` as variants in its place.
+
+    ``n_records`` counts them and ``length`` is the stated size of the whole pull. A bad page has
+    neither records nor a count. Pages that are parsed already are returned as they are.
+    """
+    if "records" in pages.columns:
+        return pages
+    records = member("document", "result.records", "array<variant>")
+    return materialize(
+        with_document(fan_out(pages), "body")
+        .withColumn("records", F.when(member("document", "error").isNull(), records))
+        .select(
+            *_PAGE,
+            "records",
+            F.array_size("records").cast("long").alias("n_records"),
+            as_integer(member("document", "result.length")).alias("length"),
+        )
+    )
+
+
 class Pulls:
-    """The pulls among a table of landed pages.
+    """The pulls among a table of landed pages, or of those that :func:`parse_pages` has stored.
 
     All decisions are taken on one narrow row of facts per page. Only then are the records of
-    the chosen pages unpacked.
+    the chosen pages unpacked, from the stored variants.
 
     Args:
         model: The model whose records are wanted. Without one, all pulls can be audited.
     """
 
     def __init__(self, pages: DataFrame, model: str | None = None):
-        self._pages = pages.where(F.col("model") == model) if model else pages
+        self._pages = parse_pages(pages.where(F.col("model") == model) if model else pages)
         self._model = model
 
     @cached_property
     def _page_facts(self) -> DataFrame:
         """The pages that count: of several at one offset, the last to land."""
-        facts = {
-            "n_records": F.array_size("records").cast("long"),
-            "length": as_integer(member("document", "result.length")),
-        }
-        if not self._model:
-            facts["ids"] = F.array_distinct(F.transform("records.id", as_integer))
-        records = F.when(member("document", "error").isNull(), _records("document", []))
-        return materialize(
-            with_document(fan_out(self._pages), "body")
-            .withColumn("records", records)
-            .withColumns(facts)
-            .groupBy(*PULL, "page_offset")
-            .agg(
-                F.max("fetched_at").alias("fetched_at"),
-                *(F.max_by(name, "page_id").alias(name) for name in ["page_id", *facts]),
-            )
+        facts = ("page_id", "n_records", "length")
+        return self._pages.groupBy(*PULL, "page_offset").agg(
+            F.max("fetched_at").alias("fetched_at"),
+            *(F.max_by(name, "page_id").alias(name) for name in facts),
         )
 
     @cached_property
@@ -114,10 +125,31 @@ class Pulls:
 
     def audit(self) -> DataFrame:
         """The statuses, with each pull's number of distinct record ids."""
-        ids = self._page_facts.selectExpr(*PULL, "explode(ids) AS id")
-        counted = ids.groupBy(*PULL).agg(F.count_distinct("id").alias("n_distinct_ids"))
+        records = self._unpacked(self._page_facts.select(*PULL, "page_id"))
+        n_ids = F.count_distinct(as_integer(member("record", "id"))).alias("n_distinct_ids")
+        counted = records.groupBy(*PULL).agg(n_ids)
         return self.statuses.join(counted, list(PULL), "left").fillna({"n_distinct_ids": 0})
 
+    def field_profile(self) -> DataFrame:
+        """Per model, ``field`` and ``json_type``: in how many records and pulls it occurs.
+
+        A field that is not declared, or that changes its type, shows that the system's answers have
+        drifted. Pulls that are not complete count too; records that are no objects have no fields.
+        """
+        records = self._unpacked(self._page_facts.select(*PULL, "page_id"))
+        fields = F.explode(F.col("record").try_cast("map<string, variant>")).alias("field", "value")
+        declared = [
+            f"{model}/{name}" for model, names in RECORD_FIELDS.items() for name in ("id", *names)
+        ]
+        return (
+            records.select(*PULL, fields)
+            .groupBy(*PULL, "field", json_type("value").alias("json_type"))
+            .count()
+            .groupBy("model", "field", "json_type")
+            .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_pulls"))
+            .withColumn("is_declared", F.concat_ws("/", "model", "field").isin(declared))
+        )
+
     def unusable_newest(self) -> DataFrame:
         """The newest pulls that failed or are short, with the older pull that stays in force."""
         return self.statuses.where("is_newest AND NOT is_current").select(
@@ -135,18 +167,15 @@ class Pulls:
         chosen = lookup(pages, measured(pulls), PULL, "inner", ["page_id"]).selectExpr(
             *pulls.columns, "page_id", "n_so_far - n_records AS n_before"
         )
-        # With its true size known, a short list of pages is joined without shuffling the bodies.
-        bodies = fan_out(self._pages.select("page_id", "body").join(materialize(chosen), "page_id"))
-        records = F.posexplode(_records("document", list(fields)))
-        return with_document(bodies, "body").select("*", records.alias("index", "record")).select(
+        return self._unpacked(chosen).select(
             *pulls.columns,
             F.expr("n_before + index + 1 AS position"),
-            as_integer("record.id").alias("id"),
-            *(as_string(f"record.{field}").alias(name) for field, name in fields.items()),
+            as_integer(member("record", "id")).alias("id"),
+            *(as_string(member("record", field)).alias(name) for field, name in fields.items()),
         )
 
-
-def _records(document: Column | str, fields: list[str]) -> Column:
-    """A page's array of records with these fields and ``id``; null if it has no such array."""
-    layout = ", ".join(f"{field}: variant" for field in ["id", *fields])
-    return member(document, "result.records", f"array<struct<{layout}>>")
+    def _unpacked(self, chosen: DataFrame) -> DataFrame:
+        """Each ``record`` of the pages with these ids, with its ``index`` in the page."""
+        # With its true size known, a short list of pages is joined without shuffling the records.
+        pages = self._pages.select("page_id", "records").join(materialize(chosen), "page_id")
+        return pages.select(*chosen.columns, F.posexplode("records").alias("index", "record"))

@@ -6,11 +6,14 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from quayside.distributed import bloom
+from quayside.operators.articles import substitute
 from quayside.operators.template import to_template
 from quayside.plans.archive import Archive
 from quayside.queries import all_queries, intake
 from tests.support.builders import LISTS, batch, delivery, extract, line, write_tables
-from tests.support.scans import scans_of
+from tests.support.compare import rows_of, values
+from tests.support.scans import plans_of, scans_of, stages_of
 
 SLOW_PATHS = "Python|InArrow|InPandas|CartesianProduct|NestedLoop|SinglePartition"
 
@@ -77,3 +80,34 @@ def test_queries_stay_in_the_jvm_and_prune_their_scans(spark, data_dir, name, un
     plan = plan_of(all_queries()[name](spark, data_dir))
     assert not re.search(SLOW_PATHS, plan)
     assert columns_read(plan) and unread not in columns_read(plan)
+
+
+def test_a_large_map_has_only_possible_matches_shuffled(harsh_spark):
+    codes = "IF(id % 3 = 0, NULL, IF(id % 3 = 1, 'HOT', ' C' || id)) AS fcl_art_code"
+    lines = harsh_spark.range(90_000).selectExpr("id AS line_id", "id % 7 AS batch_id", codes)
+    mapping = harsh_spark.range(3_000).selectExpr("'C' || id AS article", "'T' || id AS target")
+    substituted, found = substitute(lines, mapping), []
+    stages = stages_of(harsh_spark, lambda: found.extend(rows_of(substituted)))
+    n_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert 3_000 + 1_000 <= n_shuffled < 3_000 + 1_000 + 0.02 * 29_000
+    assert sorted(found) == [
+        (n, n % 7, *[(None, False), ("HOT", False), (f" C{n}", False), (f"T{n}", True)][kind])
+        for n in range(90_000)
+        for kind in [n % 3 + (n % 3 == 2 and n < 3_000)]
+    ]
+
+
+def test_an_overfull_key_filter_keeps_its_size_and_still_stops_no_key(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 16)
+    keys = spark.range(0, 1_000, 2).selectExpr("id AS a", "string(id % 5) AS c")
+    sieve = bloom.KeyFilter.of(keys, ["a", "c"], 500)
+    rows = spark.range(1_000).selectExpr("id AS a", "string(id % 5) AS c", "id AS `odd.name`")
+    possible, others = (set(values(part, "a")) for part in sieve.split(rows))
+    assert sieve.words.count() == 16 and others and len(possible) + len(others) == 1_000
+    assert possible >= set(range(0, 1_000, 2))
+
+
+@pytest.mark.parametrize("name", ["refresh_article_catalog", "erp_pull_audit", "catalog_history"])
+def test_each_page_is_parsed_once(spark, data_dir, name):
+    plans = plans_of(spark, lambda: all_queries()[name](spark, data_dir).collect())
+    assert sum("body:string" in plan for plan in plans) == 1
