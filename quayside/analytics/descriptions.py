@@ -6,15 +6,17 @@ compared if they share a signature, and equal word sets are compared once for al
 Short texts, which is nearly all, sign with every subset that could be their overlap with a
 match, and with how many other words the catalog's text has. Two short texts then share a
 signature exactly if they match, so the join does no work beyond its result.
-Long texts have too many such subsets and sign with MinHash bands instead, which find a pair
-at the threshold with a probability of 99.7% and equal texts always.
+
+Long texts have too many such subsets and sign with their rarest words instead: one more than they
+may lack, so that a match holds at least one of them. No pair is missed at any length.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.analytics.catalog import coded_articles
-from quayside.distributed.joins import lookup
+from quayside.distributed.joins import join_back, lookup
+from quayside.distributed.metrics import materialize_counting
 from quayside.distributed.scratch import materialize, together
 from quayside.distributed.sizing import fan_out
 from quayside.functions.text import non_blank, words
@@ -24,7 +26,7 @@ _MAX_SHORT = 14
 # The shortest text that can match a long one: four fifths of 15 words.
 _MIN_LONG = 12
 
-_BANDS, _HASHES_PER_BAND = 32, 8
+_SIDES = ("left_words", "right_words")
 
 
 def catalog_descriptions(catalog: DataFrame) -> DataFrame:
@@ -43,12 +45,10 @@ def match_descriptions(unknown: DataFrame, known: DataFrame) -> DataFrame:
         lambda: _word_sets(unknown, "article_code", "left_words"),
         lambda: _word_sets(known, "catalog_code", "right_words"),
     )
-    # An overlap of n words leaves room for n/4 other words in the two texts together.
-    room = f"least((size(left_words) - n_other) DIV 4 - n_other, {_MAX_SHORT // 5})"
-    allowances = F.expr(f"explode(sequence(0, int({room})))")
-    probes = materialize(_signed(left, "left_words").withColumn("n_other", allowances))
-    offers = _signed(right, "right_words")
-    candidates = lookup(offers, probes, ["signature", "n_other"], "inner", ["right_words"])
+    short, long = together(
+        unknown.sparkSession, lambda: _short_pairs(left, right), lambda: _long_pairs(left, right)
+    )
+    candidates = short.unionByName(long)
     shared = F.size(F.array_intersect("left_words", "right_words"))
     either = F.size("left_words") + F.size("right_words") - shared
     similar = materialize(
@@ -67,8 +67,61 @@ def _word_sets(described: DataFrame, code: str, name: str) -> DataFrame:
     return word_sets.where(F.size(name) > 0)
 
 
+def _short_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The word sets that share a subset large enough to match."""
+    # An overlap of n words leaves room for n/4 other words in the two texts together.
+    room = f"least((size(left_words) - n_other) DIV 4 - n_other, {_MAX_SHORT // 5})"
+    allowances = F.expr(f"explode(sequence(0, int({room})))")
+    probes = materialize(_signed(left, "left_words").withColumn("n_other", allowances))
+    offers = _signed(right, "right_words")
+    met = lookup(offers, probes, ["signature", "n_other"], "inner", ["right_words"])
+    return met.select(*_SIDES)
+
+
+def _long_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The word sets, not both short, that share a rare word early enough to match."""
+    sides = (
+        rows.where(F.size(side) >= _MIN_LONG).select(F.lit(side), side).toDF("side", "words")
+        for side, rows in zip(_SIDES, (left, right))
+    )
+    numbered = DataFrame.union(*sides).distinct().withColumn("id", F.monotonically_increasing_id())
+    sets, n_long = materialize_counting(numbered, f"size(words) > {_MAX_SHORT}")
+    named = [sets.where(F.col("side") == side).select("id", "words") for side in _SIDES]
+    if not n_long:
+        return sets.limit(0).select("words", "words").toDF(*_SIDES)
+
+    held = sets.selectExpr("side", "id", "explode(words) AS word")
+    rarest = materialize(
+        join_back(held, held.groupBy("word").count(), ["word"], "count", "inner", ["id"])
+        .groupBy("side", "id")
+        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
+        .selectExpr(
+            "side",
+            "id",
+            "size(words) AS size",
+            "posexplode(slice(words, 1, int(size(words) DIV 5) + 1)) AS (place, word)",
+        )
+    )
+    probes, offers = (
+        rarest.where(F.col("side") == side).select("word", F.struct("*").alias(name))
+        for side, name in zip(_SIDES, ("probe", "offer"))
+    )
+    # At the first word that two texts share, the words left in either bound their overlap.
+    n_left = "least(probe.size - probe.place, offer.size - offer.place)"
+    pairs = materialize(
+        lookup(offers, probes, ["word"], "inner", ["offer"])
+        .where(f"greatest(probe.size, offer.size) > {_MAX_SHORT}")
+        .where(f"9 * {n_left} >= 4 * (probe.size + offer.size)")
+        .selectExpr("probe.id AS left_id", "offer.id AS right_id")
+        .distinct()
+    )
+    pairs = lookup(pairs, named[0].toDF("left_id", _SIDES[0]), ["left_id"], "inner", ["right_id"])
+    pairs = lookup(pairs, named[1].toDF("right_id", _SIDES[1]), ["right_id"], "inner", ["left_id"])
+    return pairs.select(*_SIDES)
+
+
 def _signed(word_sets: DataFrame, name: str) -> DataFrame:
-    """Each distinct word set's signatures, with the number of its words that each leaves out."""
+    """Each distinct short set's signatures, with the number of its words that each leaves out."""
     word_set, size = F.col(name), F.size(name)
 
     def without(*dropped: Column) -> Column:
@@ -77,25 +130,13 @@ def _signed(word_sets: DataFrame, name: str) -> DataFrame:
     def with_later_words(word: Column, index: Column) -> Column:
         return F.transform(F.slice(word_set, index + 2, size), lambda later: without(word, later))
 
-    whole = F.array(F.xxhash64(word_set))
     by_words_left_out = F.array(
-        F.when(size >= _MIN_LONG, F.concat(whole, _bands(word_set))).otherwise(whole),
-        F.when(size.between(5, _MAX_SHORT), F.transform(word_set, lambda word: without(word))),
-        F.when(size.between(10, _MAX_SHORT), F.flatten(F.transform(word_set, with_later_words))),
+        F.array(F.xxhash64(word_set)),
+        F.when(size >= 5, F.transform(word_set, lambda word: without(word))),
+        F.when(size >= 10, F.flatten(F.transform(word_set, with_later_words))),
     )
     return (
-        fan_out(word_sets.select(name).distinct())
+        fan_out(word_sets.where(size <= _MAX_SHORT).select(name).distinct())
         .select(name, F.posexplode_outer(by_words_left_out).alias("n_other", "signatures"))
         .select(name, "n_other", F.explode("signatures").alias("signature"))
     )
-
-
-def _bands(word_set: Column) -> Column:
-    def band(band_no: Column) -> Column:
-        def minimum(hash_no: Column) -> Column:
-            hashes = F.transform(word_set, lambda word: F.xxhash64(band_no, hash_no, word))
-            return F.array_min(hashes)
-
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(_HASHES_PER_BAND)), minimum))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band)

@@ -259,12 +259,12 @@ def test_suggestions_equal_those_of_comparing_all_codes(check):
     check("unknown_code_suggestions", expected, **tables)
 
 
-def test_short_and_long_descriptions_match_as_when_comparing_all_pairs(spark, tmp_path):
+def test_short_and_long_descriptions_match_as_when_comparing_all_pairs(source, tmp_path):
     chance, unknown, known = random.Random(0), {}, {}
-    for n_words in range(3, 43):
+    for n_words in [*range(3, 43), 100]:
         words = [f"é{n_words}x{n}" for n in range(n_words)]
         unknown[f"U{n_words}"] = set(words)
-        for dropped, added in product(range(0, n_words // 5 + 2), range(3)):
+        for dropped, added in product(range(0, n_words // 5 + 2), range(n_words // 4 + 2)):
             kept = chance.sample(words, n_words - dropped)
             known[f"C{n_words}-{dropped}-{added}"] = {*kept, *(f"more{n}" for n in range(added))}
     lines = [line(code, art_des1=", ".join(words).upper()) for code, words in unknown.items()]
@@ -275,10 +275,7 @@ def test_short_and_long_descriptions_match_as_when_comparing_all_pairs(spark, tm
         for (code, words), (other, others) in product(unknown.items(), known.items())
         if 5 * len(words & others) >= 4 * len(words | others)
     }
-    found = set(rows_of(history.description_matches(spark, data)))
-    assert found <= expected and len(found) >= 0.98 * len(expected)
-    for code, other, similarity in expected - found:
-        assert similarity < 1 and max(len(unknown[code]), len(known[other])) > 14
+    assert sorted(rows_of(history.description_matches(source[0], data))) == sorted(expected)
 
 
 def test_streamed_quality_counts_overlapping_flags_once_for_clean_lines(check):
