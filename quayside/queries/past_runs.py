@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.analytics.past_runs import digest_manifest_issues, find_overrides, reconcile_manifests
 from quayside.operators import listing
+from quayside.operators.attachments import find_attachments, wanted_attachments
 from quayside.plans.archive import Archive
-from quayside.queries.defaults import TODAY
+from quayside.queries.defaults import TODAY, output_folder
 from quayside.settings import DEFAULTS, Settings
+from quayside.sinks.store import Store
 from quayside.sources.manifests import parse_manifests
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import scan_workbooks
@@ -62,6 +64,18 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_manifests(_manifests(spark, data_dir), workbooks)
 
 
+def notice_attachments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the stored workbooks that go with each run's notice, and which cannot be attached.
+
+    The table ``attachments`` also keeps the ``reason`` for every file that is left out.
+    """
+    store, tables = Store(spark, output_folder(spark, output)), Tables(spark, data_dir)
+    with store.publish() as draft:
+        wanted = wanted_attachments(_manifests(spark, data_dir))
+        draft.replace_table("attachments", find_attachments(wanted, tables.read("file_listing")))
+    return store.read("attachments").drop("reason")
+
+
 def manual_override_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -211,3 +211,36 @@ def test_a_run_may_take_from_no_time_to_exactly_a_day(check):
     ]
     columns = "entry_id manifest_entry_id seconds_taken status"
     check("stream_batch_turnaround", expected, columns, file_listing=listing)
+
+
+def test_attachments_match_exact_paths_up_to_the_size_limit(check):
+    def body(**keys) -> str:
+        common = {"week_tag": "W", "date_tag": "270104", "output_dir": "N/output/W"}
+        return json.dumps({"total_rows": 1} | common | keys)
+
+    counts = dict.fromkeys(REQUIRED_KEYS["completed"][4:])
+    bodies = [
+        body(**counts | {"a6_path": "N/output/six.xlsx"}),
+        body(outcome="nothing_to_import", a4_path=7, a5b_path="n/output/six.xlsx"),
+        body(outcome="empty_extract", a3_path="N/work/W/three.xlsx"),
+        body(outcome="empty_extract"),
+    ]
+    limit, fourth, fifth = 20_971_520, *(f"{s}_EXTRACTION_N_270104.xlsx" for s in ("A4", "A5B"))
+    listing = [
+        (1, "N", "output", None, "six.xlsx", limit, january(5)),
+        (2, "N", "output", None, "six.xlsx", limit + 1, january(4)),
+        (3, "N", "output", "W", fourth, 1, january(5)),
+        (4, "N", "output", "W", fourth, limit + 1, january(5)),
+        (5, "N", "output", "elsewhere", fifth, 1, january(5)),
+        (6, "N", "work", "W", "three.xlsx", 0, january(5)),
+    ]
+    expected = [
+        (0, 1, "N", "A6", "N/output/six.xlsx", 1, limit, "attached"),
+        (0, 2, "N", "A4", f"N/output/W/{fourth}", 4, limit + 1, "too_large"),
+        (0, 3, "N", "A5B", f"N/output/W/{fifth}", None, None, "missing"),
+        (1, 1, "N", "A4", None, None, None, "missing"),
+        (1, 2, "N", "A5B", "n/output/six.xlsx", None, None, "missing"),
+        (2, 1, "N", "A3", "N/work/W/three.xlsx", 6, 0, "attached"),
+    ]
+    manifests = [(n, "N", "m.json", january(5), text) for n, text in enumerate(bodies)]
+    check("notice_attachments", expected, run_manifests=manifests, file_listing=listing)
