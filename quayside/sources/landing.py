@@ -5,38 +5,20 @@ readers here give; ``inbox_files`` may have rows of both kinds. Jobs take both,
 whether their files come from a table, a folder or a stream on that folder.
 """
 
-import io
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import batched
+from dataclasses import replace
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
 from quayside.filesystem import FileSystem, resolve
+from quayside.sources.walk import Walk, walk
 
 BYTES_COLUMNS = ("content", "path", "size_bytes")
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-_ENTRY = pa.schema(
-    {
-        "path": pa.string(),
-        "is_folder": pa.bool_(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us", "UTC"),
-        "folder_modified_at": pa.timestamp("us", "UTC"),
-    }
-)
-
-_ENTRIES_PER_ARROW_BATCH = 10_000
-
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """A snapshot of the files below a folder, without hidden ones, listed by the executors.
@@ -44,14 +26,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     Unlike Spark's file sources this sees files of zero bytes and the times of folders.
     ``folders`` holds the names on the way from the root to each file.
     """
+    return find_arrivals(spark, root).files.drop("is_doubtful")
+
+
+def find_arrivals(spark: SparkSession, root: str, positions: DataFrame | None = None) -> Walk:
+    """As :func:`list_files`, but only what has landed since the walk that gave ``positions``."""
     root = FileSystem(spark, root).qualify(root)
-    entries = spark.range(0, 1, 1, 1).select(F.lit(root).alias("path"), F.expr("true AS is_folder"))
-    schema = from_arrow_schema(_ENTRY)
-    # Two levels are opened one by one, so that even one feed's folders go to many tasks.
-    for _ in range(2):
-        entries = deal_out(entries.mapInArrow(partial(_open_folders, deep=False), schema), "path")
-    files = entries.mapInArrow(partial(_open_folders, deep=True), schema)
-    return _named(materialize(files.drop("is_folder")), root)
+    found = walk(spark, root, positions)
+    return replace(found, files=_named(found.files, root))
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -59,20 +41,6 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     return list_files(spark, root).drop("folders", "folder_modified_at")
 
 
-def watch_landing(
-    spark: SparkSession, root: str, max_files_per_trigger: int = 100_000
-) -> DataFrame:
-    """:func:`read_landing` as a stream, each file once.
-
-    A file must appear whole, by a rename. Spark's file source passes over files of zero bytes.
-    """
-    root = FileSystem(spark, root).qualify(root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(root, recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_trigger)
-    entries = files.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
-    return _named(entries, root).drop("folders")
-
-
 def read_listing(spark: SparkSession, root: str) -> DataFrame:
     """The files below ``<root>/<feed>/<area>/``, in the layout of ``file_listing``."""
     return list_files(spark, root).where("size(folders) >= 2").selectExpr(
@@ -124,19 +92,12 @@ def with_content(files: DataFrame) -> DataFrame:
     """Give every file its whole ``content``, reading it from its ``path`` if need be."""
 
     def read(named: DataFrame) -> DataFrame:
-        whole = named.selectExpr("*", "0L AS range_start", "size_bytes AS range_end")
-        return with_lines_in_range(whole).drop("range_start")
+        schema = StructType([*named.schema.fields, StructField("content", BinaryType())])
+        return deal_out(named, "path").mapInArrow(_read_files, schema)
 
     return by_kind(files, lambda held: held, read)
 
 
-def with_lines_in_range(ranges: DataFrame) -> DataFrame:
-    """Add as ``content`` the whole lines that begin from ``range_start`` up to ``range_end``."""
-    schema = StructType([*ranges.schema.fields, StructField("content", BinaryType())])
-    dealt = deal_out(ranges, "path", "range_start")
-    return dealt.mapInArrow(_read_ranges, schema).drop("range_end")
-
-
 def _named(files: DataFrame, root: str) -> DataFrame:
     """Add what a file's place below the root says. Its id stays the same if the root moves."""
     below = F.substr("path", F.lit(len(root) + 2))
@@ -149,44 +110,14 @@ def _named(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
-    entries = (entry for batch in batches for entry in batch.to_pylist())
-    found = (inner for entry in entries for inner in _opened(entry, deep))
-    for chunk in batched(found, _ENTRIES_PER_ARROW_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), _ENTRY)
-
-
-def _opened(entry: dict, deep: bool) -> Iterator[dict]:
-    """A file itself, or what a folder holds: its entries or, if ``deep``, all files below it."""
-    if not entry["is_folder"]:
-        yield entry
-        return
-    system, folder = resolve(entry["path"])
-    for info in system.get_file_info(fs.FileSelector(folder)):
-        if info.base_name.startswith((".", "_")):
-            continue
-        inner = {
-            "path": f"{entry['path']}/{info.base_name}",
-            "is_folder": info.type == fs.FileType.Directory,
-            "size_bytes": info.size,
-            "modified_at": info.mtime,
-            "folder_modified_at": entry.get("modified_at"),
-        }
-        yield from _opened(inner, deep) if deep else [inner]
-
-
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = batch.select(["path", "range_start", "range_end"]).to_pylist()
-        for index, span in enumerate(spans):
-            content = pa.array([_read_lines(*span.values())], pa.binary())
+        for index, file in enumerate(batch.select(["path", "size_bytes"]).to_pylist()):
+            content = pa.array([_read(file["path"]) if file["size_bytes"] else b""], pa.binary())
             yield batch.slice(index, 1).append_column("content", content)
 
 
-def _read_lines(path: str, start: int, end: int) -> bytes:
+def _read(path: str) -> bytes:
     system, source = resolve(path)
-    with io.BufferedReader(system.open_input_file(source)) as stream:
-        if start:
-            stream.seek(start - 1)
-            start += len(stream.readline()) - 1
-        return stream.read(end - start - 1) + stream.readline() if start < end else b""
+    with system.open_input_file(source) as stream:
+        return stream.readall()

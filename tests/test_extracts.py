@@ -1,6 +1,7 @@
 """Reading extracts, whole and in blocks, against Python's CSV reader; and writing them again."""
 
 import csv
+import hashlib
 import io
 import logging
 import random
@@ -8,12 +9,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.functions.records import split_fields
 from quayside.layout import CELLS, headers
 from quayside.queries import intake
 from quayside.sinks.extracts import write_conformed_extracts
 from quayside.sinks.store import Store
-from quayside.sources import delimited
-from quayside.sources.delimited import read_pieces, split_fields
+from quayside.sources.delimited import BLOCK_BYTES, WHOLE_BLOCKS, read_pieces
 from quayside.sources.extracts import extract_files, extract_lines, overlong_records, parse_records
 from quayside.sources.landing import read_landing
 from tests.support.builders import delivery, extract, line, table, write_files, write_tables
@@ -71,26 +72,28 @@ def test_cells_are_found_by_header_in_every_block(spark):
     ]
 
 
-def test_a_quote_that_closes_too_late_is_quarantined_alone_and_stays_split(spark, monkeypatch):
-    monkeypatch.setattr(delimited, "MAX_QUOTED_CHARACTERS", 200)
-    # Made up for the test: the second record is corrupted on purpose.
-    text = 'FCL_ART_CODE;QTE\nA;1\nB;"2\n' + "".join(f"C{n:03d};3\n" for n in range(300))
-    text += '"D";4'
-    files = extract_files(table(spark, "inbox_files", [(*delivery(1), text.encode())]))
-    pieces = read_pieces(files, "ISO-8859-1", block_bytes=35)
-    assert max(len("".join(records)) for records in values(pieces, "records")) < 70
-    records = parse_records(files, block_bytes=35)
-    assert values(overlong_records(records), "line_id", "record") == [(2, 'B;"2')]
-    assert values(extract_lines(records), "line_id", "fcl_art_code") == [
-        (1, "A"),
-        *((n + 3, f"C{n:03d}") for n in range(300)),
-        (303, "D"),
-    ]
+def test_a_quote_that_closes_far_away_is_one_field_at_every_file_size(spark, tmp_path):
+    field = "inside;the;quotes\n" * 600_000
+    text = f'FCL_ART_CODE;ART_DES1\nA;1\nB;"{field}"\nC;3\n'
+    filler = f"D;{'x' * 999}\n" * 7_000
+    assert len(text) < WHOLE_BLOCKS * BLOCK_BYTES < len(text + filler)
+    sizes = {"small": text, "large": text + filler}
+    landing = {f"{feed}/EXTRACTION_270104.csv": text.encode() for feed, text in sizes.items()}
+    records = parse_records(extract_files(read_landing(spark, write_files(tmp_path, landing))))
+    assert overlong_records(records).isEmpty()
+    is_whole = F.md5("art_des1") == hashlib.md5(field.encode()).hexdigest()
+    lines = extract_lines(records).withColumn("is_whole", is_whole)
+    for feed, n_more in (("small", 0), ("large", 7_000)):
+        assert values(lines.where(f"feed = '{feed}'"), "line_id", "fcl_art_code", "is_whole") == [
+            (1, "A", False),
+            (2, "B", True),
+            (3, "C", False),
+            *((n + 4, "D", False) for n in range(n_more)),
+        ]
 
 
 @pytest.mark.parametrize("block_bytes", [1, 35])
-def test_an_unclosed_quote_gives_the_same_rows_whole_and_in_blocks(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(delimited, "MAX_QUOTED_CHARACTERS", 200)
+def test_an_unclosed_quote_gives_the_same_rows_whole_and_in_blocks(spark, block_bytes):
     # Made up for the test: each file has a quote that is left open on purpose.
     starts = ['QTE\nA;1\nB;"2\n', 'QTE\n"' + "a\n" * 12 + '";"2\r\n', '"QTE\n', 'QTE\n"B;2;2\n']
     ends = ["".join(f"C{n:03d};3\n" for n in range(300)), 'C;""\n\n' * 60]
