@@ -25,9 +25,6 @@ from quayside.functions.text import quoted
 
 BATCHES = "batches"
 
-# An upserted table is rewritten whole once a read would have to merge this many versions.
-MAX_UPSERTS = 20
-
 # Up to this many wanted values are handed to the Parquet reader, to skip the data that lacks them.
 # Of more, it gets the least and the greatest.
 MAX_PUSHED_VALUES = 1_000
@@ -65,6 +62,9 @@ class Store:
             each; small ones share files, in which they lie sorted by batch.
     """
 
+    # An upserted table is rewritten whole once a read would have to merge this many versions.
+    max_upserts: float = 20
+
     def __init__(
         self,
         spark: SparkSession,
@@ -237,7 +237,7 @@ class Draft:
 
         Usually only these rows are written, but now and then the whole table is, in key order.
         """
-        whole = len(self.store.writes(table)) >= MAX_UPSERTS
+        whole = len(self.store.writes(table)) >= self.store.max_upserts
         if whole:
             rows = _overlay(self.store.read(table), materialize(rows), key).orderBy(*key)
         self._write(table, rows, key=list(key), whole=whole)

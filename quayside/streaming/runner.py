@@ -2,11 +2,16 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.distributed.scratch import scratch_scope, together
 from quayside.sinks.store import Draft, Store
+from quayside.sources.landing import find_arrivals
+
+_POSITIONS = "folder_positions"
 
 # No job here may drop a late row, so state never expires and must not have to fit in memory.
 _STATE_SETTINGS = {
@@ -48,15 +53,55 @@ def start_stream(
         if after_publish:
             after_publish()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_progress")
-        .foreachBatch(publish)
-        .trigger(**trigger)
-    )
-    with _default_settings(store.spark, _STATE_SETTINGS):
-        return writer.start()
+    return _start(stream, publish, f"{store.root}/_progress", every)
+
+
+def start_watching(
+    folder: str,
+    store: Store,
+    write: Callable[[Draft, DataFrame], object],
+    every: str | None = None,
+    after_publish: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """As :func:`start_stream`, with the files that have landed below a folder as the rows.
+
+    Spark's file source lists the whole tree on the driver at every trigger, and passes over files
+    that are empty or a week older than others. Here a trigger is only a tick. The executors list
+    the folders that changed, and pass on the files beyond their positions; see ``sources.walk``.
+    The new positions are published with the micro-batch's tables, so each path is taken once. Only
+    where a position cannot tell are the ``landed_files`` of earlier micro-batches consulted.
+
+    A file must appear whole, by a rename. One that is removed, missed by a micro-batch, and then
+    lands again is a new arrival. A trigger that finds nothing publishes nothing.
+    """
+
+    def take_arrivals(label: str) -> None:
+        is_first = not store.has_table(_POSITIONS)
+        found = find_arrivals(store.spark, folder, None if is_first else store.read(_POSITIONS))
+        files = found.files
+        if found.n_doubtful:
+            doubtful = files.where("is_doubtful").select("file_id")
+            taken = store.read_matching("landed_files", doubtful, ["file_id"])
+            files = files.join(taken, "file_id", "anti")
+        if found.n_files or is_first:
+            landed = files.drop("folders", "folder_modified_at", "is_doubtful")
+            with store.publish(label) as draft:
+                together(
+                    store.spark,
+                    partial(draft.append, "landed_files", landed),
+                    partial(draft.replace_table, _POSITIONS, found.positions),
+                )
+                write(draft, draft.read("landed_files"))
+
+    def tick(_: DataFrame, batch_no: int) -> None:
+        if not store.has_published(label := f"watch{batch_no}"):
+            with scratch_scope():
+                take_arrivals(label)
+        if after_publish and store.has_published(label):
+            after_publish()
+
+    ticks = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return _start(ticks, tick, f"{store.root}/_ticks", every)
 
 
 def append_and_recall(
@@ -70,6 +115,20 @@ def append_and_recall(
     return arrived.unionByName(draft.store.read_matching(table, arrived.select(*key), spread_by))
 
 
+def _start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, every: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", progress)
+        .foreachBatch(handle)
+        .trigger(**trigger)
+    )
+    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+        return writer.start()
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the user has not made. A stream copies them when it starts."""

@@ -71,7 +71,7 @@ def test_no_read_opens_a_superseded_folder(spark, tmp_path):
 
 
 def test_upserts_are_merged_and_now_and_then_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(Store, "max_upserts", 2)
     store = Store(spark, str(tmp_path))
     for n in range(1, 5):
         with store.publish() as draft:

@@ -1,6 +1,7 @@
 """Streams that are fed in instalments and stopped at the worst moment end like one batch run."""
 
 import json
+import os
 import random
 
 import pyarrow as pa
@@ -12,7 +13,9 @@ from quayside import cli
 from quayside.filesystem import FileSystem
 from quayside.queries import streams
 from quayside.sinks.store import BATCHES, Store
+from quayside.sources.landing import find_arrivals
 from quayside.sources.tables import SCHEMAS
+from quayside.streaming import runner
 from quayside.streaming.runner import append_and_recall, start_stream
 from tests.support.builders import LISTS, batch, extract, january, line, write_files, write_tables
 from tests.support.compare import assert_matches_statement, run_statement, values
@@ -146,3 +149,55 @@ def test_a_watched_folder_has_each_file_imported_once_by_the_lists_of_the_day(sp
     assert values(store.read("quarantined_records"), "line_id") == [2]
     assert len(list(output.glob("tables/manifests/*/*/*.json"))) == 2
     assert len(list(output.glob("reports/notices/*/*/*/*.txt"))) == 2
+
+
+def test_thirty_triggers_on_a_watched_folder_cost_alike(spark, tmp_path, monkeypatch):
+    data, landing = write_tables(tmp_path / "data", **LISTS), tmp_path / "landing"
+    walks, read, start = [], [], runner._start
+
+    def recorded(*arguments):
+        walks.append(find_arrivals(*arguments))
+        return walks[-1]
+
+    def measured(stream, tick, *arguments):
+        def measured_tick(*batch) -> None:
+            read.append(sum(rows_read(spark, lambda: tick(*batch))))
+
+        return start(stream, measured_tick, *arguments)
+
+    monkeypatch.setattr(runner, "find_arrivals", recorded)
+    monkeypatch.setattr(runner, "_start", measured)
+    write_files(landing, {f"quiet/EXTRACTION_{n}_261228.csv": b"" for n in range(200)})
+    os.utime(landing / "quiet", (0, 1))
+    for n in range(30):
+        lines = extract([line(serial=f"{n}-{serial}") for serial in range(50)])
+        landed = {f"busy/EXTRACTION_{n}_270104.csv": lines, f"busy/EXTRACTION_{n}_270105.csv": b""}
+        write_files(landing, landed)
+        imported = streams.stream_import(spark, data, str(tmp_path / "out"), landing=str(landing))
+
+    assert [(walk.n_files, walk.n_doubtful) for walk in walks[1:]] == [(2, 0)] * 29
+    assert walks[-1].n_listed < 200, "the quiet folder is not listed again"
+    assert len(read) == 30 and max(read[1:]) < read[1] + 20, "not even one more row per trigger"
+    assert imported.select("serial_number").distinct().count() == imported.count() == 30 * 50
+    assert Store(spark, str(tmp_path / "out")).read("quarantined_files").count() == 200 + 30
+
+
+def test_a_watched_folder_survives_stops_old_times_and_rewrites(spark, tmp_path, monkeypatch):
+    data, landing = write_tables(tmp_path / "data", **LISTS), tmp_path / "landing"
+    store = Store(spark, str(tmp_path / "out"))
+
+    def land(name: str, serial: str) -> None:
+        write_files(landing, {f"N/EXTRACTION_{name}_270104.csv": extract([line(serial=serial)])})
+
+    def run():
+        return streams.stream_import(spark, data, store.root, landing=str(landing))
+
+    land("a", "first")
+    crash_at_publishing(monkeypatch, run, published=True)
+    land("b", "from long ago")
+    os.utime(landing / "N/EXTRACTION_b_270104.csv", (0, 1))
+    crash_at_publishing(monkeypatch, run, published=False)
+    land("a", "written again")
+    assert values(run(), "serial_number") == ["first", "from long ago"]
+    assert values(run(), "serial_number") == ["first", "from long ago"]
+    assert len(store.versions()) == store.read("audit").count() == 2
