@@ -36,6 +36,12 @@ CELLS = (
 SCREENING_CELLS = ("fcl_art_code", "fct_cli_code_fac", "pct_cli_code_liv")
 EXPORT_CELLS = ("pcl_no_serie_lot", "pct_ref_cmde1", "prix_vente_unit", "fct_no_facture")
 
+# The document property in which a workbook states into how many parts its batch was split.
+PARTS_PROPERTY = "Parts"
+
+# The only sheet of a workbook that a later run has voided.
+VOID_SHEET = "Superseded"
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""

@@ -5,63 +5,54 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize, together
 from quayside.functions.text import strip
 from quayside.layout import EXPORT_CELLS, headers
 from quayside.operators.articles import REVIEW, article_check
 from quayside.operators.deliveries import with_tags
+from quayside.operators.parts import batch_completeness
 from quayside.operators.screening import mission_prefix
 from quayside.plans.delivery import workbook_folder, write_stage_workbooks
 from quayside.plans.importing import write_export
+from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.manifests import write_manifests
 from quayside.sinks.store import Store
-from quayside.sources.landing import read_landing, with_content
-from quayside.sources.workbooks import (
-    CELL_HEADERS,
-    CHECK_HEADER,
-    objection,
-    scan_workbooks,
-    workbook_covers,
-    workbook_lines,
-)
+from quayside.sources.numbered import NumberedWorkbooks, read_numbered_workbooks
+from quayside.sources.workbooks import CELL_HEADERS, CHECK_HEADER
+
+COLUMNS = CELL_HEADERS | {"article_check": CHECK_HEADER}
 
 REQUIRED_HEADERS = (CHECK_HEADER, *headers(["fcl_art_code", "pct_cli_code_liv", *EXPORT_CELLS]))
 
 # A line's id is its file's number followed by this many bits for its row in the sheet.
 _ROW_BITS = 21
 
-# The batch's name and the file's number. Six digits are a date tag, and so part of the name.
-_FILE_NAME = r"(?s)^(?:A5_EXTRACTION_)?+(.*?)(?:_([0-9]{1,5}))?\.xlsx\z"
-
 
-def export_corrected(folder: str, prefixes: DataFrame, store: Store) -> None:
+def export_corrected(
+    folder: str, prefixes: DataFrame, store: Store, settings: Settings = DEFAULTS
+) -> None:
     """Export the rows of the workbooks below a folder, trusting their codes and checks.
 
     Nothing is screened, substituted or looked up in the catalog again. Locations and duplicates
     are worked out anew, across all workbooks of a batch. The store gets each batch's ``import``
-    rows, ``issues``, import workbooks and manifest in place of its earlier ones, and ``rejected``
-    names the workbooks that are unreadable or lack a column.
+    rows, ``issues``, import workbooks and manifest in place of its earlier ones.
 
-    Workbooks are named as they were written: ``A5_EXTRACTION_<batch>_<file number>.xlsx``. A batch
-    that is named by a number has that as its id. Of two copies of a file, the later save counts.
+    ``rejected`` names every workbook that was not used, with the reason, and every part that is
+    absent; see ``sources.numbered`` for how files are named. A batch that lacks a part is exported
+    without it, and its manifest and its notice say which.
     """
     with store.publish() as draft:
-        files = materialize(_latest_files(read_landing(store.spark, folder)))
-        contents = with_content(files).selectExpr("file_id AS batch_id", "content")
-        scan = scan_workbooks(contents, CELL_HEADERS | {"article_check": CHECK_HEADER})
-        reasons = workbook_covers(scan).select("batch_id", objection(REQUIRED_HEADERS))
-        judged = files.join(reasons.withColumnRenamed("batch_id", "file_id"), "file_id")
-        batches = materialize(_batches(judged))
+        found = read_numbered_workbooks(
+            store.spark, folder, COLUMNS, REQUIRED_HEADERS, settings.date_cells
+        )
+        batches, lines = materialize(_batches(found)), _lines(found.rows)
         usable = batches.where("reason IS NULL").withColumn(
             "workbooks_path", workbook_folder(store, "import")
         )
-        lines = _lines(workbook_lines(scan, REQUIRED_HEADERS), files)
         folders, failed = {"import": draft.folder("import")}, batches.where("reason IS NOT NULL")
-        rejected = judged.where("reason IS NOT NULL").select("batch_id", "path", "reason")
         together(
             store.spark,
-            partial(draft.replace_table, "rejected", rejected),
+            partial(draft.replace_table, "rejected", found.parts.where("status <> 'used'")),
             partial(write_export, draft, lines, lines, usable, prefixes, folders, failed),
         )
         write_stage_workbooks(draft, "import", draft.read("import"), batches)
@@ -77,49 +68,27 @@ def with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
-def _latest_files(listing: DataFrame) -> DataFrame:
-    name, number = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2))
-    name = F.coalesce(F.try_url_decode(name), name)
-    hashed = F.shiftrightunsigned(F.xxhash64(name), 1)
-    named = listing.where(F.col("file_name").endswith(".xlsx")).withColumns(
-        {
-            "batch_name": name,
-            "batch_id": F.coalesce(name.try_cast("long"), hashed),
-            "file_no": F.coalesce(number.try_cast("int"), F.lit(1)),
-        }
-    )
-    save = F.struct("modified_at", "path", "file_id", "size_bytes", "batch_name")
-    last = named.groupBy("batch_id", "file_no").agg(F.max(save).alias("save"))
-    return last.select("batch_id", "file_no", "save.*")
-
-
-def _batches(files: DataFrame) -> DataFrame:
-    """One row per batch, with a ``reason`` if none of its workbooks can be used."""
-    batches = files.groupBy("batch_id").agg(
-        F.min("batch_name").alias("batch_name"),
-        F.when(F.every(F.isnotnull("reason")), F.min("reason")).alias("reason"),
-    )
+def _batches(found: NumberedWorkbooks) -> DataFrame:
+    """One row per batch with its ``lost_parts``, and a ``reason`` if it has no other parts."""
+    refusal = "array_min(filter(lost_parts, part -> part.status = 'rejected').reason)"
     return with_tags(
-        batches.selectExpr(
+        found.batches.join(batch_completeness(found.parts), "batch_id").selectExpr(
             "*",
+            f"IF(n_used_parts = 0, coalesce({refusal}, 'its workbooks are void'), NULL) AS reason",
             "nullif(regexp_extract(batch_name, '^(.*)_[0-9]{6}$'), '') AS feed",
             "'A5_EXTRACTION_' || batch_name || '.xlsx' AS file_name",
         )
     )
 
 
-def _lines(rows: DataFrame, files: DataFrame) -> DataFrame:
+def _lines(rows: DataFrame) -> DataFrame:
     """Scanned rows as validated lines of their batches."""
-    places = files.select("file_id", "batch_id", "file_no")
-    placed = lookup(
-        rows.withColumnRenamed("batch_id", "file_id"), places, ["file_id"], "inner", ["line_id"]
-    )
-    return placed.withColumns(
+    return rows.withColumns(
         {
-            "line_id": F.expr(f"shiftleft(bigint(file_no), {_ROW_BITS}) + line_id"),
+            "line_id": F.expr(f"shiftleft(bigint(file_no), {_ROW_BITS}) + row_no"),
             "keep_reasons": F.lit(""),
             "mission_prefix": mission_prefix(),
             "substituted": F.lit(False),
             "article_check": article_check(~strip("article_check").eqNullSafe(REVIEW)),
         }
-    ).drop("file_id", "file_no")
+    ).drop("file_no", "row_no")

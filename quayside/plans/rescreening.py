@@ -50,7 +50,9 @@ def screen_workbooks(
     earlier = store.read(BATCHES) if store.has_table(BATCHES) else None
     with store.publish() as draft:
         chosen = files.join(saves, "batch_id", "semi")
-        scan = scan_workbooks(chosen, CELL_HEADERS, all_but=set(DECISION_HEADERS.values()))
+        decided = set(DECISION_HEADERS.values())
+        scan = scan_workbooks(chosen, CELL_HEADERS, decided, settings.date_cells)
+        scan = scan.drop("n_date_cells")
         batches = materialize(_with_outcome(saves, scan, draft))
         lines = lines_of(workbook_lines(scan), batches.where("outcome = 'screened'"))
         empty = batches.where("outcome = 'empty_extract'").select("batch_id", "extract_path")

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from quayside.distributed.scratch import together
 from quayside.layout import EXPORT_CELLS, headers
 from quayside.operators.deliveries import with_batch_name, with_tags
+from quayside.operators.parts import account_for_parts, mark_superseded
 from quayside.operators.screening import mission_prefix
 from quayside.plans.archive import Lookups
 from quayside.plans.delivery import deliver_workbooks
 from quayside.plans.importing import write_import
+from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.manifests import write_manifests
 from quayside.sinks.store import BATCHES, Store
 from quayside.sources.workbooks import (
     KEEP_HEADER,
+    judged_covers,
     objection,
     scan_workbooks,
     workbook_covers,
@@ -39,7 +42,29 @@ def latest_saves(workbooks: DataFrame) -> DataFrame:
     return workbooks.groupBy(*_WORKBOOK_KEY).agg(last.alias("batch_id"))
 
 
-def resume_import(workbooks: DataFrame, lookups: Lookups, store: Store) -> None:
+def audit_saves(workbooks: DataFrame) -> DataFrame:
+    """Say of every saved workbook whether :func:`resume_import` would use it, and if not, why."""
+    files = mark_superseded(
+        workbooks.select(
+            F.struct(*_WORKBOOK_KEY).alias("batch_id"),
+            F.lit(1).alias("file_no"),
+            F.col("workbook_id").alias("file_id"),
+            F.concat_ws("/", *_WORKBOOK_KEY).alias("path"),
+            "modified_at",
+        )
+    )
+    contents = workbooks.selectExpr("workbook_id AS batch_id", "content")
+    last_saves = files.where("superseded_by IS NULL").selectExpr("file_id AS batch_id")
+    required = {f"column_{n}": header for n, header in enumerate(REQUIRED_HEADERS)}
+    scan = scan_workbooks(contents.join(last_saves, "batch_id", "semi"), required)
+    return account_for_parts(files, judged_covers(scan, REQUIRED_HEADERS)).selectExpr(
+        "file_id AS workbook_id", "batch_id.*", "status", "reason"
+    )
+
+
+def resume_import(
+    workbooks: DataFrame, lookups: Lookups, store: Store, settings: Settings = DEFAULTS
+) -> None:
     """Import every row whose stored keep decision is blank, each workbook as a batch.
 
     A last save that is unreadable or lacks a required column goes to ``rejected`` with the
@@ -49,7 +74,8 @@ def resume_import(workbooks: DataFrame, lookups: Lookups, store: Store) -> None:
     saves = latest_saves(workbooks)
     files = workbooks.selectExpr("workbook_id AS batch_id", "content")
     with store.publish() as draft:
-        scan = scan_workbooks(files.join(saves, "batch_id", "semi"))
+        chosen = files.join(saves, "batch_id", "semi")
+        scan = scan_workbooks(chosen, date_cells=settings.date_cells).drop("n_date_cells")
         reasons = workbook_covers(scan).select("batch_id", objection(REQUIRED_HEADERS))
         judged = with_tags(saves.join(reasons, "batch_id"))
         taken, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")

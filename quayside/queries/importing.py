@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.distributed.scratch import materialize, scratch_scope
 from quayside.layout import SCREENING_CELLS
-from quayside.operators.articles import catalog_codes, substitution_map
+from quayside.operators.articles import catalog_codes, replaced_lines, substitution_map
 from quayside.operators.checks import check
 from quayside.operators.conform import conform
 from quayside.operators.screening import allowed_prefixes, excluded, screen, with_exclusion_class
@@ -22,7 +22,7 @@ from quayside.plans.importing import (
 )
 from quayside.plans.redelivery import DeliveredLines, split_first_deliveries
 from quayside.plans.rescreening import screen_workbooks
-from quayside.plans.resume import resume_import, workbook_store
+from quayside.plans.resume import audit_saves, resume_import, workbook_store
 from quayside.queries.defaults import output_folder
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.store import BATCHES, Store
@@ -56,6 +56,17 @@ def validate_articles(
     )
 
 
+def substituted_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the accepted lines whose code the import replaces, so the supplier's can be traced."""
+    archive = Archive(spark, data_dir, settings)
+    return replaced_lines(archive.accepted, archive.substitutions).selectExpr(
+        "line_id", "batch_id", "supplier_code", "fcl_art_code AS article_code",
+        "pcl_no_serie_lot AS serial_number",
+    )
+
+
 def check_import_rows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -151,12 +162,17 @@ def replace_redelivered_batches(
     return table.state()
 
 
+def saved_workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every saved workbook: used, superseded by a later save, or rejected and why."""
+    return audit_saves(Tables(spark, data_dir).read("review_workbooks"))
+
+
 def resume_from_workbooks(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Import from the last saves of edited workbooks, trusting their keep decisions."""
     archive, store = Archive(spark, data_dir), workbook_store(spark, output_folder(spark, output))
-    resume_import(archive.tables.read("review_workbooks"), archive.lookups, store)
+    resume_import(archive.tables.read("review_workbooks"), archive.lookups, store, settings)
     return store.read_last_run("import").selectExpr(
         "batch_id AS workbook_id", "line_id AS row_no", "article_code", "article_check", "location",
         "serial_number", "price", "severity",

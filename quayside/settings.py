@@ -5,17 +5,20 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Settings:
-    """Whose shipments are imported, and what a supplier's extract is called.
+    """Whose shipments are imported, what an extract is called, and how workbooks are read.
 
     Attributes:
         customer_code: Only lines billed to this customer become assets.
         file_prefix: How the name of an extract starts; case matters.
         file_suffix: How the name of an extract ends; case matters.
+        date_cells: When restarting from workbooks, read a number that is shown as a date as
+            ``YYYY-MM-DD HH:MM:SS``, and not as the number of days that the file holds.
     """
 
     customer_code: str = "ES001MES"
     file_prefix: str = "EXTRACTION_"
     file_suffix: str = ".csv"
+    date_cells: bool = False
 
 
 DEFAULTS = Settings()

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.distributed.joins import lookup
+from quayside.distributed.metrics import materialize_counting
 from quayside.distributed.ordering import BLOCK_BITS, number_rows
 from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
 from quayside.filesystem import is_file, open_for_writing
 from quayside.functions.text import quoted
-from quayside.layout import LINE_KEY
+from quayside.layout import LINE_KEY, VOID_SHEET
 from quayside.sinks.files import runs_of
 from quayside.sinks.xlsx import Rows, write_workbook
 
@@ -27,9 +28,6 @@ MAX_DATA_ROWS = 1_048_575
 # A column of a sheet that stands for as many columns as a row has ``name`` and ``value`` pairs.
 EXTRA_CELLS = "extra_cells"
 
-# The only sheet of a workbook that a later run has voided.
-VOID_SHEET = "Superseded"
-
 FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 _WRITTEN = pa.schema(
@@ -64,26 +62,28 @@ class Sheet:
 
 
 def with_file_no(lines: DataFrame, max_rows: int = MAX_DATA_ROWS) -> DataFrame:
-    """Add the ``file_no``, from 1, of the workbook that each line falls in, filled in file order.
+    """Add the ``file_no``, from 1 to its batch's ``n_files``, of each line's workbook.
 
     Only the ids of the batches that need several files are numbered. Their lines then get the
     file of the id range that they lie in, so whole lines are not shuffled for this.
     """
     ids = lines.select(*LINE_KEY)
-    long_batches = materialize(ids.groupBy("batch_id").count().where(f"count > {max_rows}"))
-    if long_batches.isEmpty():
-        return lines.withColumn("file_no", F.lit(1))
+    sizes = ids.groupBy("batch_id").count()
+    long_batches, n_long = materialize_counting(sizes.where(f"count > {max_rows}"))
+    if not n_long:
+        return lines.withColumns({"file_no": F.lit(1), "n_files": F.lit(1)})
     block = F.shiftright("line_id", BLOCK_BITS).alias("_block")
-    long_ids = materialize(lookup(ids, long_batches, ["batch_id"], "left_semi"))
+    long_ids = materialize(lookup(ids, long_batches, ["batch_id"], "inner"))
+    file_no, n_files = (F.expr(f"int(({n} - 1) DIV {max_rows}) + 1") for n in ("row_no", "count"))
     ranges = (
         number_rows(long_ids, ["batch_id"], ["line_id"], "row_no")
-        .groupBy("batch_id", block, F.expr(f"int((row_no - 1) DIV {max_rows}) + 1 AS file_no"))
+        .groupBy("batch_id", block, file_no.alias("file_no"), n_files.alias("n_files"))
         .agg(F.min("line_id").alias("_low"), F.max("line_id").alias("_high"))
     )
     return (
         lookup(lines.select("*", block), materialize(ranges), ["batch_id", "_block"])
         .where("file_no IS NULL OR line_id BETWEEN _low AND _high")
-        .fillna({"file_no": 1})
+        .fillna({"file_no": 1, "n_files": 1})
         .drop("_block", "_low", "_high")
     )
 
@@ -98,6 +98,7 @@ def write_workbooks(
 
     Args:
         sheets: Each sheet with its rows, which have ``batch_id``, ``line_id`` and ``file_no``.
+            If they have ``n_files`` too, each workbook states it, so that a lost one is missed.
         stem: What tells the batches' files apart, perhaps with subfolders. Pass text from the
             data through ``files.path_segment`` first.
     """
@@ -106,6 +107,7 @@ def write_workbooks(
             "concat(_stem, '_', file_no) AS name",
             *LINE_KEY,
             "file_no",
+            "n_files" if "n_files" in rows.columns else "int(NULL) AS n_files",
             f"{sheet_no} AS sheet_no",
             f"string({quoted(sheet.label)}) AS label",
             *(
@@ -157,7 +159,8 @@ def _write_partition(
         file |= {"path": path, "n_rows": 0, "n_cells": 0, "n_chars": 0}
         totals = [{**file, "sheet": layout.name or name.rpartition("/")[2]} for layout in layouts]
         with open_for_writing(path) as stream:
-            write_workbook(stream, _sheets(chain([head], slices), layouts, totals))
+            sheets = _sheets(chain([head], slices), layouts, totals)
+            write_workbook(stream, sheets, head["n_files"][0].as_py())
         yield pa.RecordBatch.from_pylist(totals, _WRITTEN)
 
 

@@ -10,6 +10,8 @@ from xml.sax.saxutils import escape, quoteattr
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quayside.layout import PARTS_PROPERTY
+
 MAX_SHEET_NAME = 31
 
 # Not every program opens 64-bit zip entries, so only a sheet of more bytes than this gets one.
@@ -17,10 +19,14 @@ _PLAIN_ENTRY_BYTES = 64 * 2**20
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
-_LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
+_OFFICE = f"{_SCHEMAS}/officeDocument/2006"
+_LINKS = f"{_OFFICE}/relationships"
 _MEDIA = "application/vnd.openxmlformats"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
+# The identifier that the format gives to the set of user-defined document properties.
+_USER_DEFINED = "{D5CDD505-2E9C-101B-9397-08002B2CF9AE}"
+
 # Spreadsheets read _xHHHH_ as an escaped character, so text that looks like one is escaped itself.
 _LOOKS_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4}_)")
 _NEEDS_ESCAPING = "[&<>\r]|_x"
@@ -29,14 +35,21 @@ _NEEDS_ESCAPING = "[&<>\r]|_x"
 Rows = Sequence[pa.Array]
 
 
-def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[Rows]]]) -> None:
-    """Write sheets, each a name and its rows. The text must be such as XML can hold."""
+def write_workbook(
+    stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[Rows]]], n_parts: int | None = None
+) -> None:
+    """Write sheets, each a name and its rows. The text must be such as XML can hold.
+
+    Args:
+        n_parts: Of how many workbooks this is one. It is stated in a document property, which
+            spreadsheet programs keep when they save the file.
+    """
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         names = []
         for name, rows in sheets:
             names.append(name)
             _write_part(package, f"xl/{_sheet_part(len(names))}", _sheet_xml(rows))
-        for part, xml in _fixed_parts(names).items():
+        for part, xml in fixed_parts(names, n_parts).items():
             package.writestr(part, _DECLARATION + xml)
 
 
@@ -88,18 +101,19 @@ def _sheet_part(number: int) -> str:
     return f"worksheets/sheet{number}.xml"
 
 
-def _fixed_parts(sheet_names: Sequence[str]) -> dict[str, str]:
-    def links(kind: str, targets: Iterable[str]) -> str:
+def fixed_parts(sheet_names: Sequence[str], n_parts: int | None = None) -> dict[str, str]:
+    """The XML of all parts of a package but its sheets, by name."""
+
+    def links(kinds: dict[str, str]) -> str:
         items = "".join(
             f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
-            for number, target in enumerate(targets, 1)
+            for number, (target, kind) in enumerate(kinds.items(), 1)
         )
         namespace = f"{_SCHEMAS}/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
-    def declare(part: str, kind: str = "worksheet") -> str:
-        media_type = f"{_MEDIA}-officedocument.spreadsheetml.{kind}+xml"
-        return f'<Override PartName="/xl/{part}" ContentType="{media_type}"/>'
+    def declare(part: str, kind: str) -> str:
+        return f'<Override PartName="/{part}" ContentType="{_MEDIA}-officedocument.{kind}+xml"/>'
 
     def entry(number: int, name: str) -> str:
         allowed = re.sub(r"[\[\]:*?/\\'\x00-\x1f]", "_", name)[:MAX_SHEET_NAME]
@@ -107,17 +121,32 @@ def _fixed_parts(sheet_names: Sequence[str]) -> dict[str, str]:
 
     numbers = range(1, len(sheet_names) + 1)
     parts = [_sheet_part(number) for number in numbers]
+    media = {
+        "xl/workbook.xml": "spreadsheetml.sheet.main",
+        **{f"xl/{part}": "spreadsheetml.worksheet" for part in parts},
+        "docProps/custom.xml": "custom-properties",
+    }
+    stated = (
+        f'<property fmtid="{_USER_DEFINED}" pid="2" name="{PARTS_PROPERTY}">'
+        f"<vt:i4>{n_parts}</vt:i4></property>"
+    )
     return {
         "[Content_Types].xml": (
             f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
             f'<Default Extension="rels" ContentType="{_MEDIA}-package.relationships+xml"/>'
             '<Default Extension="xml" ContentType="application/xml"/>'
-            f"{declare('workbook.xml', 'sheet.main')}{''.join(map(declare, parts))}</Types>"
+            f"{''.join(map(declare, media, media.values()))}</Types>"
+        ),
+        "_rels/.rels": links(
+            {"xl/workbook.xml": "officeDocument", "docProps/custom.xml": "custom-properties"}
+        ),
+        "docProps/custom.xml": (
+            f'<Properties xmlns="{_OFFICE}/custom-properties" xmlns:vt="{_OFFICE}/docPropsVTypes">'
+            f"{stated if n_parts else ''}</Properties>"
         ),
-        "_rels/.rels": links("officeDocument", ["xl/workbook.xml"]),
         "xl/workbook.xml": (
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
             f"<sheets>{''.join(map(entry, numbers, sheet_names))}</sheets></workbook>"
         ),
-        "xl/_rels/workbook.xml.rels": links("worksheet", parts),
+        "xl/_rels/workbook.xml.rels": links(dict.fromkeys(parts, "worksheet")),
     }

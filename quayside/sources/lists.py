@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.layout import MissingColumnsError
+from quayside.layout import VOID_SHEET, MissingColumnsError
 from quayside.sources.workbooks import lacking, scan_workbooks, workbook_covers, workbook_lines
 
 CATALOG_HEADERS = {
@@ -58,12 +58,25 @@ def _read_sheet(
     """Read a list's workbooks. A broken list would misjudge every line, so it stops the job."""
     number = F.regexp_extract("path", r"_([0-9]{1,5})\.xlsx$", 1).try_cast("long")
     files = spark.read.format("binaryFile").load(path)
-    scan = scan_workbooks(files.withColumn("batch_id", F.coalesce(number, F.lit(1))), columns)
-    n_files, error, absent = (
-        workbook_covers(scan).agg(F.count("*"), F.max("error"), F.max(lacking(required))).first()
-    )
+    files = files.withColumn("batch_id", F.coalesce(number, F.lit(1)))
+    scan = scan_workbooks(files, columns)
+    covers = workbook_covers(scan).where(~F.col("sheet").eqNullSafe(VOID_SHEET))
+    # A list has at most as many different numbers as five digits can spell.
+    n_files, numbers, n_stated, error, absent = covers.agg(
+        F.count("*"),
+        F.collect_set("batch_id"),
+        F.max("n_parts"),
+        F.max("error"),
+        F.max(lacking(required)),
+    ).first()
     if error or not n_files:
         raise ValueError(f"{path} is not a readable workbook")
+    if n_files > len(numbers):
+        rivals = files.groupBy("batch_id").agg(F.min("path").alias("a"), F.max("path").alias("b"))
+        part, one, other = rivals.where("a <> b").first()
+        raise ValueError(f"{one} and {other} are both part {part} of a list; number them in order")
+    if lost := sorted(set(range(1, (n_stated or 0) + 1)).difference(numbers)):
+        raise ValueError(f"{path}: part {lost[0]} of the list's {n_stated} workbooks is absent")
     if absent:
         raise MissingColumnsError(f"{path}: missing required column(s) {', '.join(absent)}")
     row_no = F.expr(f"(batch_id - 1) * {_ROWS_PER_SHEET} + line_id AS row_no")

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.distributed.joins import lookup
-from quayside.distributed.scratch import materialize
+from quayside.distributed.metrics import materialize_counting
 from quayside.distributed.sizing import fan_out, measured
 from quayside.functions.text import fill, without_markers
 from quayside.layout import CELLS, headers
+from quayside.sources.date_cells import DateText
 from quayside.sources.landing import read_landing, with_content
-from quayside.sources.xlsx import first_sheet_rows
+from quayside.sources.xlsx import FirstSheet
 
 KEEP_HEADER = "Keep?"
 CHECK_HEADER = "Article Code Check"
@@ -31,6 +32,8 @@ SCREENED_HEADERS = DECISION_HEADERS | CELL_HEADERS
 
 HEADER_ROW = 1
 
+_COVER = ("missing_columns", "error", "sheet", "n_parts")
+
 _ROWS_PER_ARROW_BATCH = 10_000
 
 # What a cut-off, encrypted or foreign file makes the zip and XML readers raise.
@@ -52,18 +55,22 @@ def scan_workbooks(
     files: DataFrame,
     columns: Mapping[str, str | int] = SCREENED_HEADERS,
     all_but: Collection[str] | None = None,
+    date_cells: bool = False,
 ) -> DataFrame:
     """Read the first sheet of every workbook into a stored table, a bounded batch at a time.
 
     Each workbook gives one row per sheet row with any content, and then a cover row, which tells
-    its ``missing_columns`` or the ``error`` that made it unreadable. A file that breaks halfway
-    gives only its cover. Take them apart with :func:`workbook_covers` and :func:`workbook_lines`.
+    its ``sheet``, the ``n_parts`` that it states, and its ``missing_columns`` or the ``error`` that
+    made it unreadable. A file that breaks halfway gives only its cover. Take them apart with
+    :func:`workbook_covers` and :func:`workbook_lines`.
 
     Args:
         files: ``batch_id`` and ``content``.
         columns: For each column to return, its exact header or its zero-based position.
         all_but: If given, rows also get ``extra_cells``: in the sheet's order, the name and value
             of every column whose header is not among these.
+        date_cells: Read numbers that are shown as dates as ``YYYY-MM-DD HH:MM:SS``, by each file's
+            own formats and date system, and count them per row in ``n_date_cells``.
     """
     schema = pa.schema(
         {
@@ -71,7 +78,10 @@ def scan_workbooks(
             "line_id": pa.int64(),
             "missing_columns": pa.list_(pa.string()),
             "error": pa.string(),
+            "sheet": pa.string(),
+            "n_parts": pa.int32(),
             "is_torn": pa.bool_(),
+            "n_date_cells": pa.int32(),
             "extra_cells": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
             **dict.fromkeys(columns, pa.string()),
         }
@@ -82,26 +92,33 @@ def scan_workbooks(
             (batch_id, *row)
             for batch in batches
             for batch_id, content in zip(batch["batch_id"].to_pylist(), batch["content"])
-            for row in _decode_workbook(content.as_py(), list(columns.values()), all_but)
+            for row in _decode_workbook(content.as_py(), [*columns.values()], all_but, date_cells)
         )
         for chunk in batched(rows, _ROWS_PER_ARROW_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema)
 
     contents = fan_out(files.select("batch_id", "content"))
     scan = without_markers(contents.mapInArrow(decode, from_arrow_schema(schema)), columns)
-    stored = materialize(scan.drop("extra_cells") if all_but is None else scan)
-    return _without_torn_rows(stored).drop("is_torn")
+    unasked = ["extra_cells"] * (all_but is None) + ["n_date_cells"] * (not date_cells)
+    stored, n_torn = materialize_counting(scan.drop(*unasked), "is_torn")
+    return (_without_torn_rows(stored) if n_torn else stored).drop("is_torn")
 
 
 def workbook_covers(scan: DataFrame) -> DataFrame:
     """One row per workbook."""
-    return scan.where(F.col("line_id") == HEADER_ROW).select("batch_id", "missing_columns", "error")
+    return scan.where(F.col("line_id") == HEADER_ROW).select("batch_id", *_COVER)
+
+
+def judged_covers(scan: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per workbook, as ``file_id``: its ``sheet``, ``n_parts`` and any :func:`objection`."""
+    named = workbook_covers(scan).withColumnRenamed("batch_id", "file_id")
+    return named.select("file_id", "sheet", "n_parts", objection(required))
 
 
 def workbook_lines(scan: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """The data rows of the workbooks that have all required headers."""
     usable = F.size(lacking(required)) == 0
-    return scan.where((F.col("line_id") > HEADER_ROW) & usable).drop("missing_columns", "error")
+    return scan.where((F.col("line_id") > HEADER_ROW) & usable).drop(*_COVER)
 
 
 def lacking(required: Sequence[str]) -> Column:
@@ -122,21 +139,21 @@ def objection(required: Sequence[str]) -> Column:
 def _without_torn_rows(scan: DataFrame) -> DataFrame:
     """Take back the data rows of the workbooks that turned out broken after giving some."""
     torn = scan.where("is_torn")
-    if torn.isEmpty():
-        return scan
     whole = lookup(scan, measured(torn.select("batch_id")), ["batch_id"], "left_anti")
     return whole.unionByName(torn)
 
 
 def _decode_workbook(
-    content: bytes, wanted: list[str | int], all_but: Collection[str] | None
+    content: bytes, wanted: list[str | int], all_but: Collection[str] | None, date_cells: bool
 ) -> Iterator[tuple]:
     """The data rows and then the cover, since a file may turn out broken only at its end."""
     positions = [name if isinstance(name, int) else None for name in wanted]
     missing = [name for name in wanted if isinstance(name, str)]
-    others, error, gave_rows = [], None, False
+    others, error, about, gave_rows = [], None, (None, None), False
     try:
-        for row_no, cells in first_sheet_rows(content):
+        sheet = FirstSheet(content)
+        about = sheet.name, sheet.n_parts
+        for row_no, cells in sheet.rows(date_cells):
             if row_no == HEADER_ROW:
                 first = {text: index for index, text in sorted(cells.items(), reverse=True)}
                 positions = [first.get(name, fixed) for name, fixed in zip(wanted, positions)]
@@ -145,8 +162,11 @@ def _decode_workbook(
                     others = [item for item in sorted(cells.items()) if item[1] not in all_but]
             elif cells:
                 extras = [(name, cells.get(index)) for index, name in others]
-                yield row_no, missing, None, False, extras, *map(cells.get, positions)
+                n_dates = [*map(type, cells.values())].count(DateText) if date_cells else None
+                values = map(cells.get, positions)
+                yield row_no, missing, None, None, None, False, n_dates, extras, *values
                 gave_rows = True
     except _UNREADABLE as cause:
         error = f"{type(cause).__name__}: {cause}"
-    yield HEADER_ROW, missing, error, gave_rows and bool(error), None, *[None] * len(wanted)
+    is_torn = gave_rows and bool(error)
+    yield HEADER_ROW, missing, error, *about, is_torn, None, None, *[None] * len(wanted)

@@ -5,77 +5,108 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from functools import lru_cache
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
+
+from quayside.layout import PARTS_PROPERTY
+from quayside.sources.date_cells import DateCells
+from quayside.sources.shared_strings import SharedStrings
 
 # Spreadsheets write characters that XML cannot hold as _xHHHH_.
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield each row's number with its non-empty cells, as text by zero-based column."""
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        sheet, strings = _find_parts(package)
-        shared = [_text(item) for item in _elements(package, strings, "si")] if strings else []
-        row_no = 0
-        for row in _elements(package, sheet, "row"):
+class FirstSheet:
+    """Streams the rows, so that a task holds the file, its compact strings and little else.
+
+    Attributes:
+        name: The name of the sheet.
+        n_parts: Into how many workbooks the file says that its table was split, if it does.
+    """
+
+    def __init__(self, content: bytes):
+        self._package = zipfile.ZipFile(io.BytesIO(content))
+        outer = self._relationships("")
+        self._inner = self._relationships(outer["officeDocument"])
+        self._workbook = self._small_part(outer["officeDocument"])
+        first = self._workbook.findall("{*}sheets/{*}sheet")[0]
+        [self._link] = [value for name, value in first.attrib.items() if name.endswith("}id")]
+        self.name = first.get("name")
+        properties = self._small_part(outer.get("custom-properties"))
+        stated = properties.findtext(f"{{*}}property[@name='{PARTS_PROPERTY}']/*", "")
+        self.n_parts = int(stated) if re.fullmatch("[0-9]{1,5}", stated) else None
+
+    def rows(self, date_cells: bool = False) -> Iterator[tuple[int, dict[int, str]]]:
+        """Yield each row's number with its non-empty cells, as text by zero-based column.
+
+        Args:
+            date_cells: Give numbers that are shown as dates as ``DateText``, and not as written.
+        """
+        strings, dates = self._inner.get("sharedStrings"), None
+        shared = SharedStrings(map(_text, self._children(strings, "sst", "si")) if strings else ())
+        if date_cells:
+            dates = DateCells.of(self._workbook, self._small_part(self._inner.get("styles")))
+        row_no, column_index = 0, lru_cache(_column_index)
+        for row in self._children(self._inner[self._link], "sheetData", "row"):
             row_no = int(row.get("r", row_no + 1))
             cells, index = {}, -1
             for cell in row:
                 address = cell.get("r")
-                index = _column_index(address) if address else index + 1
-                if value := _value(cell, shared):
+                index = column_index(address.rstrip("0123456789")) if address else index + 1
+                if value := _value(cell, shared, dates):
                     cells[index] = value
             yield row_no, cells
 
-
-def _find_parts(package: zipfile.ZipFile) -> tuple[str, str | None]:
-    """Follow the package's relationships to the first sheet and the shared strings."""
-    workbook = _relationships(package, "")["officeDocument"]
-    targets = _relationships(package, workbook)
-    first = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
-    [link] = [value for name, value in first.attrib.items() if name.endswith("}id")]
-    return targets[link], targets.get("sharedStrings")
-
-
-def _relationships(package: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The parts that a part links to, by the link's id and by its kind."""
-    folder, name = posixpath.split(part)
-    links = package.read(posixpath.join(folder, "_rels", f"{name}.rels"))
-    targets = {}
-    for link in ElementTree.fromstring(links):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
-    return targets
-
-
-def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one name, freeing each after use."""
-    suffix = f"}}{name}"
-    with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    def _small_part(self, part: str | None) -> Element:
+        return ElementTree.fromstring(self._package.read(part)) if part else Element("absent")
+
+    def _relationships(self, part: str) -> dict[str, str]:
+        """The parts that a part links to, by the link's id and by its kind."""
+        folder, name = posixpath.split(part)
+        targets = {}
+        for link in self._small_part(posixpath.join(folder, "_rels", f"{name}.rels")):
+            target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+            targets[link.attrib["Id"]] = targets[posixpath.basename(link.attrib["Type"])] = target
+        return targets
+
+    def _children(self, part: str, outer: str, inner: str) -> Iterator[Element]:
+        """Stream the ``inner`` elements of the ``outer`` one, which lets go of each after use."""
+        holder, wanted = None, None
+        with self._package.open(part) as stream:
+            for event, element in ElementTree.iterparse(stream, ("start", "end")):
+                if element.tag == wanted and event == "end":
+                    yield element
+                    holder.clear()
+                elif wanted is None and element.tag.endswith(f"}}{outer}"):
+                    holder, wanted = element, element.tag.removesuffix(outer) + inner
+
+
+def _value(cell: Element, shared: SharedStrings, dates: DateCells | None) -> str | None:
     for child in cell:
         if child.tag.endswith("}v") and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
+            if cell.get("t") == "s":
+                return _unescaped(shared[int(child.text)])
+            return dates.read(cell, child.text) if dates else child.text
         if child.tag.endswith("}is"):
-            return _text(child)
+            return _unescaped(_text(child))
     return None
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: Element) -> str:
     """A string's plain text or its formatted runs joined, without phonetic hints."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return item[0].text or ""
     nodes = (node for child in item for node in (child if child.tag.endswith("}r") else [child]))
-    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text)
+    return "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1

@@ -106,7 +106,11 @@ def extract(lines: list[dict], cells=CELLS) -> bytes:
 
 
 def package(
-    sheet_data: str, shared: str | None = None, sheet_path: str = "worksheets/sheet1.xml"
+    sheet_data: str,
+    shared: str | None = None,
+    sheet_path: str = "worksheets/sheet1.xml",
+    styles: str | None = None,
+    properties: str = "",
 ) -> bytes:
     """An XLSX file around hand-written rows, with a second sheet that must be ignored."""
 
@@ -122,7 +126,7 @@ def package(
     parts = {
         "_rels/.rels": links(("rId1", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>'
+            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>'
             '<sheet name="Lines" sheetId="9" r:id="rId7"/>'
             '<sheet name="Notes" sheetId="1" r:id="rId1"/></sheets></workbook>'
         ),
@@ -132,9 +136,12 @@ def package(
     if shared is not None:
         targets.append(("rId2", "sharedStrings", "sharedStrings.xml"))
         parts["xl/sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{shared}</sst>'
+    if styles is not None:
+        targets.append(("rId3", "styles", "styles.xml"))
+        parts["xl/styles.xml"] = f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>'
     parts["xl/_rels/workbook.xml.rels"] = links(*targets)
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in parts.items():
             archive.writestr(name, xml)
     return content.getvalue()

@@ -1,20 +1,26 @@
 """Restarts from workbooks that people edited, and what a second restart does to the first."""
 
+import io
 import json
 import logging
+import os
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from quayside.layout import CELLS, headers
+from quayside.layout import CELLS, VOID_SHEET, headers
 from quayside.operators.template import to_template
 from quayside.plans.archive import Archive
 from quayside.plans.corrections import export_corrected, with_origin
 from quayside.plans.delivery import FLAG_COLUMNS, deliver_workbooks
 from quayside.plans.lists import list_entries, load_lists
+from quayside.plans.reporting import run_report
 from quayside.plans.resume import workbook_store
 from quayside.queries import importing
 from quayside.sinks.store import BATCHES, Store
+from quayside.sinks.xlsx import write_workbook
 from quayside.sources.lists import LIST_READERS
 from tests.support.builders import (
     ABUJA,
@@ -164,3 +170,79 @@ def test_lists_run_on_across_workbooks_and_a_failed_load_changes_nothing(spark,
         ("locations", "CF", BANGUI, 2),
         ("substitutions", "A", "NEW", 2),
     ]
+
+
+def validated_part(lines: list[dict], n_parts: int) -> bytes:
+    """A workbook as the library writes it, which states how many its batch has."""
+    columns = [[cell.upper(), *(row.get(cell) for row in lines)] for cell in CELLS]
+    columns.append(["Article Code Check", *["Checked"] * len(lines)])
+    write_workbook(stream := io.BytesIO(), [("A5", [list(map(pa.array, columns))])], n_parts)
+    return stream.getvalue()
+
+
+def test_every_corrected_workbook_is_used_or_reported_and_lost_parts_are_named(
+    harsh_spark, tmp_path
+):
+    def one(serial: str) -> bytes:
+        return validated_workbook([line(serial=serial)])
+
+    write_workbook(void := io.BytesIO(), [(VOID_SHEET, [])])
+    files = {
+        "north/corrected.xlsx": one("north"),
+        "south/corrected.xlsx": one("south"),
+        "south/~$corrected.xlsx": BROKEN,
+        "old/A5_EXTRACTION_1_1.xlsx": one("stale"),
+        "A5_EXTRACTION_1_1.XLSX": one("saved again"),
+        "A5_EXTRACTION_1_2.xlsx": void.getvalue(),
+        "A5_EXTRACTION_2_1.xlsx": one("beside a broken part"),
+        "A5_EXTRACTION_2_2.xlsx": BROKEN,
+        "A5_EXTRACTION_3_3.xlsx": validated_part([line(serial="third of five")], 5),
+        "A5_EXTRACTION_4_1.ods": BROKEN,
+    }
+    folder, output = write_files(tmp_path / "in", files), tmp_path / "out"
+    os.utime(tmp_path / "in/old/A5_EXTRACTION_1_1.xlsx", (0, 0))
+    store, reports = (Store(harsh_spark, str(path)) for path in (output, tmp_path / "reports"))
+    prefixes = Archive(harsh_spark, write_tables(tmp_path / "data", **LISTS)).prefixes
+    export_corrected(folder, prefixes, store)
+
+    assert values(store.read("import"), "serial_number") == [
+        "beside a broken part", "north", "saved again", "south", "third of five",
+    ]
+    passed_over = store.read("rejected").withColumn("name", F.substring_index("path", "/in/", -1))
+    assert values(passed_over, "batch_id", "file_no", "last_file_no", "status", "name") == [
+        (1, 1, 1, "superseded", "old/A5_EXTRACTION_1_1.xlsx"),
+        (1, 2, 2, "void", "A5_EXTRACTION_1_2.xlsx"),
+        (2, 2, 2, "rejected", "A5_EXTRACTION_2_2.xlsx"),
+        (3, 1, 2, "absent", None),
+        (3, 4, 5, "absent", None),
+        (4, 1, 1, "rejected", "A5_EXTRACTION_4_1.ods"),
+    ]
+    manifests = {body["file_name"][14:-5]: body for body in manifests_in(output)}
+    assert {name for name, body in manifests.items() if body["is_complete"]} == {
+        "1", "north_corrected", "south_corrected",
+    }
+    [broken] = manifests["2"]["lost_parts"]
+    assert broken["path"].endswith("_2_2.xlsx") and broken["reason"].startswith("unreadable")
+    assert [part["file_no"] for part in manifests["3"]["lost_parts"]] == [1, 4]
+
+    run_report(store, reports)
+    notices = reports.read(BATCHES).where("needs_review").orderBy("batch_id").collect()
+    assert [notice.headline.partition(", without ")[2] for notice in notices] == [
+        "workbook 2 (rejected).",
+        "workbook 1-2 (absent), 4-5 (absent).",
+    ]
+    text = local(f"{notices[0].notice_path}_1.txt").read_text()
+    assert "INCOMPLETE - action needed" in text and "Rows are missing" in text
+
+
+@pytest.mark.parametrize(
+    ("names", "complaint"),
+    [
+        (["one.xlsx", "other.xlsx"], r"one\.xlsx and .*other\.xlsx are both part 1"),
+        (["list_1.xlsx", "list_3.xlsx"], "part 2 of the list's 3 workbooks is absent"),
+    ],
+)
+def test_a_list_whose_parts_have_no_order_or_a_gap_fails_by_name(spark, tmp_path, names, complaint):
+    folder = write_files(tmp_path, dict.fromkeys(names, validated_part([line()], 3)))
+    with pytest.raises(ValueError, match=complaint):
+        LIST_READERS["location_list"](spark, folder)

@@ -6,17 +6,16 @@ import zipfile
 import pyarrow as pa
 import pytest
 
-from quayside.layout import MissingColumnsError
+from quayside.layout import VOID_SHEET, MissingColumnsError
 from quayside.operators.template import IMPORT_HEADERS, to_template
 from quayside.plans.archive import Archive
 from quayside.plans.delivery import deliver_workbooks
 from quayside.queries import master_data
 from quayside.sinks import xlsx
 from quayside.sinks.store import Store
-from quayside.sinks.workbooks import VOID_SHEET
 from quayside.sources import lists
 from quayside.sources.workbooks import scan_workbooks, workbook_covers, workbook_lines
-from quayside.sources.xlsx import first_sheet_rows
+from quayside.sources.xlsx import FirstSheet
 from tests.support.builders import (
     BANGUI,
     LISTS,
@@ -45,7 +44,7 @@ def test_every_kind_of_cell(sheet_path):
         '<row><c t="s"><v>2</v></c><c t="s"><v>3</v></c>'
         '<c t="inlineStr"><is><r><t>in</t></r><r><t>line</t></r></is></c></row>'
     )
-    assert list(first_sheet_rows(package(rows, shared, sheet_path))) == [
+    assert list(FirstSheet(package(rows, shared, sheet_path)).rows()) == [
         (2, {0: " 007 ", 27: "Réf & co"}),
         (5, {1: "1.50E2", 2: "sum"}),
         (6, {1: "a\rb_x0041_", 2: "inline"}),
@@ -74,7 +73,7 @@ def test_awkward_text_survives_a_round_trip(monkeypatch, plain_entry_bytes):
     assert list(sheets) == ["a_b_" + "c" * 27, "Empty"]
     rows = next(iter(sheets.values())).values()
     assert [row.get("AB") for row in rows] == [text or None for text in texts] * 2
-    assert [row.get(27) for _, row in first_sheet_rows(stream.getvalue())] == [
+    assert [row.get(27) for _, row in FirstSheet(stream.getvalue()).rows()] == [
         text or None for text in texts * 2
     ]
     with zipfile.ZipFile(stream) as archive:
