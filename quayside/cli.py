@@ -1,4 +1,4 @@
-"""The ``quayside`` command. Arguments can also come from a file, one per line: ``@site.args``."""
+"""The ``quayside`` command. Folders, lists and rules come from ``--settings`` or from options."""
 
 import argparse
 import inspect
@@ -6,30 +6,31 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.configuration import Retries, SettingsError, Site
 from quayside.operators.locations import prefix_map
+from quayside.operators.parts import IS_LOST
 from quayside.operators.screening import allowed_prefixes
-from quayside.plans.archive import LOOKUP_TABLES, Lookups
+from quayside.plans import backfill as catching_up
+from quayside.plans.archive import LOOKUP_TABLES
 from quayside.plans.corrections import export_corrected
 from quayside.plans.delivery import STAGE_NUMBERS
+from quayside.plans.inputs import FILE_SETTINGS, Inputs
 from quayside.plans.lease import RunInProgressError
 from quayside.plans.lists import load_lists
 from quayside.plans.reporting import run_report
 from quayside.plans.rescreening import screen_workbooks
 from quayside.plans.resume import deliver_resumed, resume_import, workbook_store
-from quayside.plans.weekly import STEPS, Inputs, WeeklyRun, describe_run
+from quayside.plans.weekly import STEPS, WeeklyRun, describe_run
 from quayside.queries import all_queries
 from quayside.session import build_session
 from quayside.settings import Settings
 from quayside.sinks.files import with_own_copies
 from quayside.sinks.store import BATCHES, Store
-from quayside.sources.landing import read_landing, watch_landing
 from quayside.sources.lists import LIST_READERS
 from quayside.sources.originals import READERS
-from quayside.sources.pages import read_page_folder
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import read_workbook_folder
 from quayside.streaming.extracts import landed_store, start_import
@@ -39,34 +40,37 @@ log = logging.getLogger(__name__)
 # Exit codes. A run that only failed to report has left import files that can be used.
 OK, FAILED, REPORT_FAILED = 0, 1, 3
 
-# The inputs that may be files in place of a table: their option and description.
-_FILE_INPUTS = {
-    "inbox_files": ("--landing", "folder of extracts, one subfolder per feed"),
-    "erp_pages": ("--pages", "folder of master-data response pages"),
-    "mission_allowlist": ("--allowlist", "text file of mission prefixes"),
-    "article_substitutions": ("--substitutions", "workbook of recodings"),
-    "article_catalog": ("--catalog", "workbook of the register's articles"),
-    "location_list": ("--locations", "workbook of transit locations"),
+_FILE_HELP = {
+    "inbox_files": "folder of extracts, one subfolder per feed",
+    "erp_pages": "folder of master-data response pages",
+    "mission_allowlist": "text file of mission prefixes",
+    "article_substitutions": "workbook of recodings",
+    "article_catalog": "workbook of the register's articles",
+    "location_list": "workbook of transit locations",
 }
-_FILE_READERS = {"inbox_files": read_landing, "erp_pages": read_page_folder, **LIST_READERS}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
-    return options.command(options)
+    try:
+        named = vars(options).get("settings")
+        options.site = (Site.from_file(named) if named else Site()).updated(vars(options))
+        return options.command(options)
+    except SettingsError as error:
+        parser.error(str(error))
 
 
 def weekly(options: argparse.Namespace) -> int:
     """Import this week's extract of every feed, from the master-data refresh to the notices."""
     if options.dry_run:
-        print("\n".join(describe_run(options.output, options.today, options.only)))
+        print("\n".join(describe_run(options.site.path("output"), options.today, options.only)))
         return OK
     spark = build_session(options.master)
-    inputs, settings = _inputs(spark, options), _settings(options)
-    run = WeeklyRun(spark, inputs, options.output, options.today, settings, options.workbooks)
+    run = WeeklyRun.of(spark, options.site, options.today, workbooks=options.workbooks)
     try:
         run.run(options.only)
     except RunInProgressError as busy:
@@ -76,38 +80,38 @@ def weekly(options: argparse.Namespace) -> int:
         log.exception("Step %s failed; once that is put right, it can be run alone", run.step)
         return REPORT_FAILED if run.step == "report" else FAILED
     run.alerts().show(options.show, truncate=False)
-    if options.only:
-        return OK
-    outcomes = run.outcomes()
-    outcomes.orderBy("feed").show(options.show, truncate=False)
-    return OK if outcomes.where("outcome IN ('error', 'failed')").isEmpty() else FAILED
+    return OK if options.only else _show_outcomes(run.outcomes().orderBy("feed"), options)
+
+
+def backfill(options: argparse.Namespace) -> int:
+    """Catch up on past weeks, each with the extracts and master data that were known then."""
+    spark = build_session(options.master)
+    outcomes = catching_up.backfill(spark, options.site, options.today, options.weeks)
+    return _show_outcomes(outcomes.orderBy("run_date", "feed"), options)
 
 
 def watch(options: argparse.Namespace) -> int:
     """Import every extract in the landing folder once, as it arrives."""
-    spark = build_session(options.master)
-    inputs = _inputs(spark, options)
+    spark, inputs, output = _open(options)
     start_import(
-        watch_landing(spark, options.landing),
-        lambda: (allowed_prefixes(inputs.mission_allowlist()), _lookups(inputs)),
-        landed_store(spark, f"{options.output}/tables"),
-        _settings(options),
+        options.site.path("landing"),
+        lambda: (allowed_prefixes(inputs.mission_allowlist()), inputs.lookups()),
+        landed_store(spark, f"{output}/tables"),
+        options.site.rules,
         options.every,
-        reports=Store(spark, f"{options.output}/reports"),
-        landing=options.landing,
+        reports=Store(spark, f"{output}/reports"),
     ).awaitTermination()
     return OK
 
 
 def resume(options: argparse.Namespace) -> int:
     """Make import workbooks from screened workbooks whose keep decisions were edited."""
-    spark = build_session(options.master)
+    spark, inputs, output = _open(options)
     tables, workbooks, reports = (
-        workbook_store(spark, f"{options.output}/{name}")
-        for name in ("tables", "workbooks", "reports")
+        workbook_store(spark, f"{output}/{name}") for name in ("tables", "workbooks", "reports")
     )
     edited = read_workbook_folder(spark, options.edited)
-    resume_import(edited, _lookups(_inputs(spark, options)), tables)
+    resume_import(edited, inputs.lookups(), tables, options.site.rules)
     deliver_resumed(tables, workbooks)
     run_report(tables, reports)
     return _show_rejected(tables.read("rejected"), options)
@@ -115,35 +119,44 @@ def resume(options: argparse.Namespace) -> int:
 
 def rescreen(options: argparse.Namespace) -> int:
     """Screen extracts that were saved as workbooks anew, under today's allowlist."""
-    spark = build_session(options.master)
-    store, saved = workbook_store(spark, options.output), read_workbook_folder(spark, options.saved)
-    allowed = allowed_prefixes(_inputs(spark, options).mission_allowlist())
-    screen_workbooks(saved, allowed, store, _settings(options))
+    spark, inputs, output = _open(options)
+    store, saved = workbook_store(spark, output), read_workbook_folder(spark, options.saved)
+    screen_workbooks(saved, allowed_prefixes(inputs.mission_allowlist()), store, options.site.rules)
     rejected = store.read_last_run(BATCHES).where("reason IS NOT NULL")
     return _show_rejected(rejected.select("feed", "file_name", "reason"), options)
 
 
 def export(options: argparse.Namespace) -> int:
     """Make import workbooks from validated workbooks whose article codes were corrected."""
-    spark = build_session(options.master)
-    tables, reports = (Store(spark, f"{options.output}/{name}") for name in ("tables", "reports"))
-    export_corrected(options.corrected, prefix_map(_inputs(spark, options).location_list()), tables)
+    spark, inputs, output = _open(options)
+    tables, reports = (Store(spark, f"{output}/{name}") for name in ("tables", "reports"))
+    prefixes = prefix_map(inputs.location_list())
+    export_corrected(options.corrected, prefixes, tables, options.site.rules)
     run_report(tables, reports)
-    return _show_rejected(tables.read("rejected"), options)
+    passed_over = tables.read("rejected")
+    passed_over.show(options.show, truncate=False)
+    return OK if passed_over.where(IS_LOST).isEmpty() else FAILED
 
 
 def lists(options: argparse.Namespace) -> int:
     """Check the four hand-kept lists and store them, for other commands to take with --lists."""
-    load_lists(vars(options), Store(build_session(options.master), options.output))
+    paths = {table: options.site.path(FILE_SETTINGS[table]) for table in LIST_READERS}
+    folder = options.output or options.site.path("lists")
+    load_lists(paths, Store(build_session(options.master), folder))
     return OK
 
 
 def query(options: argparse.Namespace) -> int:
     """Run one of the ready-made queries over a folder of tables."""
-    run = all_queries()[options.name]
-    offered = {"output": options.output, "today": options.today, "settings": _settings(options)}
+    run, site = all_queries()[options.name], options.site
+    offered = {
+        "output": site.paths.get("output"),
+        "today": options.today,
+        "settings": site.rules,
+        "settings_file": options.settings,
+    }
     taken = {name: offered[name] for name in offered.keys() & inspect.signature(run).parameters}
-    result = run(build_session(options.master), options.data, **taken)
+    result = run(build_session(options.master), site.path("data"), **taken)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -168,25 +181,14 @@ def queries(_: argparse.Namespace) -> int:
     return OK
 
 
-def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
-    """Take each input from its own file, or else from the stored lists, or else from its table."""
+def _open(options: argparse.Namespace) -> tuple[SparkSession, Inputs, str]:
+    output, spark = options.site.path("output"), build_session(options.master)
+    return spark, Inputs.of(spark, options.site), output
 
-    def refuse(table: str) -> DataFrame:
-        raise FileNotFoundError(f"{table} is needed: give {_FILE_INPUTS[table][0]} or --data")
 
-    openers, paths = {}, {}
-    for table, read in _FILE_READERS.items():
-        if path := vars(options).get(table):
-            openers[table], paths[table] = partial(read, spark, path), path
-        elif options.lists and table in LIST_READERS:
-            store = Store(spark, options.lists)
-            openers[table], paths[table] = partial(store.read, table), store.last_folder(table)
-        elif options.data:
-            tables = Tables(spark, options.data)
-            openers[table], paths[table] = partial(tables.discover, table), tables.path(table)
-        else:
-            openers[table] = partial(refuse, table)
-    return Inputs(**openers, paths=paths)
+def _show_outcomes(outcomes: DataFrame, options: argparse.Namespace) -> int:
+    outcomes.show(options.show, truncate=False)
+    return OK if outcomes.where("outcome IN ('error', 'failed')").isEmpty() else FAILED
 
 
 def _show_rejected(rejected: DataFrame, options: argparse.Namespace) -> int:
@@ -194,16 +196,6 @@ def _show_rejected(rejected: DataFrame, options: argparse.Namespace) -> int:
     return OK if rejected.isEmpty() else FAILED
 
 
-def _lookups(inputs: Inputs) -> Lookups:
-    return Lookups.from_lists(
-        inputs.article_substitutions(), inputs.article_catalog(), inputs.location_list()
-    )
-
-
-def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quayside", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -217,14 +209,19 @@ def _parser() -> argparse.ArgumentParser:
     today = {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "metavar": "DAY"}
 
     add = add_command(weekly)
-    _add_job_options(add, _FILE_INPUTS)
+    _add_job_options(add, FILE_SETTINGS, Retries)
     add("--today", **today, help="the day to run for")
     add("--only", choices=STEPS, help="run one step, from the stored output of those before it")
     add("--dry-run", action="store_true", help="print the plan and stop")
     add("--workbooks", nargs="+", choices=STAGE_NUMBERS, default=["import"], help="XLSX stages")
 
+    add = add_command(backfill)
+    _add_job_options(add, FILE_SETTINGS, Retries)
+    add("--today", **today, help="the last day to catch up to")
+    add("--weeks", nargs="+", metavar="TAG", help="redo only the runs with these week tags")
+
     add = add_command(watch)
-    add("landing", help="folder of extracts, one subfolder per feed")
+    add("landing", nargs="?", help=_FILE_HELP["inbox_files"])
     _add_job_options(add, ["mission_allowlist", *LOOKUP_TABLES])
     add("--every", help="an interval such as '5 minutes'; by default catch up and end")
 
@@ -241,10 +238,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_job_options(add, ["location_list"])
 
     add = add_command(lists)
-    add("--output", required=True, help="folder for the stored lists")
+    add("--settings", metavar="FILE", help="TOML file that names the lists and their folder")
+    add("--output", help="folder for the stored lists")
     for table in LIST_READERS:
-        option, text = _FILE_INPUTS[table]
-        add(option, dest=table, metavar="PATH", required=True, help=text)
+        add(f"--{FILE_SETTINGS[table]}", metavar="PATH", help=_FILE_HELP[table])
 
     add = add_command(query)
     add("name", choices=all_queries(), metavar="NAME", help="one of those that 'queries' lists")
@@ -261,15 +258,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(add: Callable, file_inputs: Collection[str]) -> None:
-    """A job that can read files needs an output folder; any other needs a data folder."""
-    add("--data", required=not file_inputs, help="folder of the input tables")
-    add("--output", required=bool(file_inputs), help="folder for all that the job stores")
+def _add_job_options(add: Callable, file_inputs: Collection[str], *groups: type) -> None:
+    """The options that a settings file can give as well; those that are given go first."""
+    add("--settings", metavar="FILE", help="TOML file of folders, lists, rules and retries")
+    add("--data", help="folder of the input tables")
+    add("--output", help="folder for all that the job stores")
     if file_inputs:
         add("--lists", metavar="PATH", help="output of the command 'lists', in place of its tables")
     for table in file_inputs:
-        option, text = _FILE_INPUTS[table]
-        add(option, dest=table, metavar="PATH", help=f"{text}, in place of the table {table}")
-    for field in fields(Settings):
-        add(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s")
+        text = f"{_FILE_HELP[table]}, in place of the table {table}"
+        add(f"--{FILE_SETTINGS[table]}", metavar="PATH", help=text)
+    for field in (field for group in (Settings, *groups) for field in fields(group)):
+        is_switch = field.type is bool
+        kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": field.type}
+        add(f"--{field.name.replace('_', '-')}", **kind, help=f"default: {field.default}")
     add("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")

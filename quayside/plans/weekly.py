@@ -4,37 +4,40 @@ Each step publishes its tables in ``<output>/<week tag>/<step>/`` and reads only
 before it published, so any step can be run again alone. Every step hands on a ``batches`` table
 with one row per feed. A feed that cannot go on keeps its row, with its ``status`` and what it was
 ``stopped_by``, and gets an entry in the step's ``alerts``; the other feeds are not held up.
+
+Every attempt at a step is logged in ``<output>/<week tag>/log/``, with the totals that were
+observed while its tables were written. No job reads a table back only to learn its size.
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, fields
 from datetime import date
 from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.configuration import Retries, SettingsError, Site
+from quayside.distributed.metrics import observed
 from quayside.distributed.scratch import together
 from quayside.filesystem import FileSystem
 from quayside.functions.tags import date_tag, week_tag_of
 from quayside.operators import alerts, articles, screening
 from quayside.operators.deliveries import lines_of, with_batch_name
 from quayside.operators.locations import prefix_map
-from quayside.operators.summaries import WITHDRAWN
+from quayside.operators.summaries import WITHDRAWN, screening_metrics, validation_metrics
 from quayside.plans.delivery import workbook_folder, write_stage_workbooks
 from quayside.plans.importing import write_export
+from quayside.plans.inputs import Inputs
 from quayside.plans.intake import FILE_COLUMNS, write_fetch, write_ingest
+from quayside.plans.journal import ONCE, SPARK_ERRORS, Counts, Journal, read_journals
 from quayside.plans.lease import exclusive
 from quayside.plans.master_data import RECORD_ORDER, refresh_catalog, refresh_locations
 from quayside.plans.reporting import run_report
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.manifests import write_manifests
 from quayside.sinks.store import BATCHES, Draft, Store
-from quayside.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -56,36 +59,6 @@ _LISTS = {
 
 _LOCATION_CHECK = "export/locations"
 
-_SPARK_ERRORS = (PySparkException, Py4JJavaError, OSError)
-
-Opener = Callable[[], DataFrame]
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """How to open each input. One is opened only by a step that needs it.
-
-    The catalog and the location list serve when the week's refresh fails or gives no rows.
-
-    Attributes:
-        paths: Where inputs lie, by name, if that is known. It lets an alert say how old a list is.
-    """
-
-    inbox_files: Opener
-    erp_pages: Opener
-    mission_allowlist: Opener
-    article_substitutions: Opener
-    article_catalog: Opener
-    location_list: Opener
-    paths: Mapping[str, str] = field(default_factory=dict)
-
-    @classmethod
-    def from_tables(cls, tables: Tables) -> "Inputs":
-        """Take every input from the table of its name."""
-        names = [member.name for member in fields(cls) if member.name != "paths"]
-        paths = {name: tables.path(name) for name in names}
-        return cls(*(partial(tables.discover, name) for name in names), paths)
-
 
 def describe_run(output: str, today: date, only: str | None = None) -> list[str]:
     """Say what a run would do and where it would write, without starting Spark."""
@@ -101,6 +74,7 @@ class WeeklyRun:
 
     Args:
         workbooks: The stage tables that the export step also writes as XLSX workbooks.
+        retries: For the refresh of each list and for the fetch, if reading or writing fails.
 
     Attributes:
         step: The step that is running, or at which the run ended.
@@ -114,6 +88,7 @@ class WeeklyRun:
         today: date,
         settings: Settings = DEFAULTS,
         workbooks: Collection[str] = ("import",),
+        retries: Retries = Retries(),
     ):
         self.spark = spark
         self.inputs = inputs
@@ -122,9 +97,24 @@ class WeeklyRun:
         self.settings = settings
         self.workbooks = workbooks
         self.week_folder = _week_folder(output, today)
+        self.retries = retries
         self.step: str | None = None
+        self._journal = Journal(spark, f"{self.week_folder}/log", today)
         self._stores: dict[str, Store] = {}
-        self._fresh_lists: dict[str, DataFrame | None] = {}
+        self._is_fresh: dict[str, bool] = {}
+
+    @classmethod
+    def of(
+        cls,
+        spark: SparkSession,
+        site: Site,
+        today: date,
+        inputs: Inputs | None = None,
+        workbooks: Collection[str] = ("import",),
+    ) -> "WeeklyRun":
+        """The run that a site's settings describe."""
+        inputs = inputs or Inputs.of(spark, site)
+        return cls(spark, inputs, site.path("output"), today, site.rules, workbooks, site.retries)
 
     def store(self, step: str) -> Store:
         """The tables of a step."""
@@ -164,11 +154,27 @@ class WeeklyRun:
         found = (store.read("alerts") for store in stores if store.has_table("alerts"))
         return reduce(DataFrame.unionByName, found, alerts.no_alerts(self.spark))
 
+    def entries(self) -> DataFrame:
+        """The log of this run; see ``plans.journal``."""
+        entries = read_journals(self.spark, self._journal.folder)
+        return entries.where(F.col("run_id") == self._journal.run_id)
+
+    def is_fresh(self, model: str) -> bool:
+        """Whether this week's last refresh gave the 'product' or the 'location' list any rows.
+
+        A run that made that refresh knows; only a step that is run alone has to look.
+        """
+        folder, table, _ = _LISTS[model]
+        if model not in self._is_fresh:
+            store = self.store(folder)
+            self._is_fresh[model] = store.has_table(table) and not store.read(table).isEmpty()
+        return self._is_fresh[model]
+
     def refresh(self) -> None:
         """Rebuild the article catalog and the location tables from the landed pages."""
 
-        def locations(pages: DataFrame, store: Store) -> None:
-            refresh_locations(pages, self._allowed(), store)
+        def locations(pages: DataFrame, store: Store) -> Counts:
+            return refresh_locations(pages, self._allowed(), store)
 
         about_catalog, about_locations = together(
             self.spark,
@@ -178,7 +184,7 @@ class WeeklyRun:
         with self.store("refresh").publish() as draft:
             _write_alerts(draft, about_catalog.unionByName(about_locations))
 
-    def fetch(self) -> None:
+    def fetch(self) -> Counts:
         """Take in each feed's newest extract if it is dated in this week."""
         stop = (
             F.when(F.col("n_candidates") == 0, "fetch/no_file")
@@ -191,9 +197,9 @@ class WeeklyRun:
             feeds = fetched.withColumns(
                 {"batch_id": F.col("file_id"), "date_tag": date_tag("file_name"), "stop": stop}
             ).selectExpr(*FILE_COLUMNS, "download_path AS path", "status", "stop AS stopped_by")
-            _hand_on(draft, feeds, feeds.withColumn("missing_columns", F.lit("")))
+            return _hand_on(draft, feeds, feeds.withColumn("missing_columns", F.lit("")))
 
-    def ingest(self) -> None:
+    def ingest(self) -> Counts:
         """Read the fetched extracts into lines."""
         feeds, downloads = self._feeds("fetch"), self.store("fetch").read("taken_in")
         files = _ready(feeds).where("date_tag IS NOT NULL").join(downloads, "path")
@@ -205,9 +211,9 @@ class WeeklyRun:
         with self.store("ingest").publish() as draft:
             audit = write_ingest(draft, files)
             findings = audit.select("batch_id", "verdict", "missing_columns", "extract_path")
-            _fail_feeds(draft, feeds.join(findings, "batch_id", "left"), stop)
+            return _fail_feeds(draft, feeds.join(findings, "batch_id", "left"), stop)
 
-    def screen(self) -> None:
+    def screen(self) -> Counts:
         """Give every line its reasons for being kept out of the register."""
         feeds, allowed = self._feeds("ingest"), self._allowed()
         lines = lines_of(self.store("ingest").read_last_run("ingested"), _ready(feeds))
@@ -216,14 +222,15 @@ class WeeklyRun:
         exports = screening.accepted(screened).selectExpr("batch_id", "true AS exports").distinct()
         stop = F.when(F.expr("exports AND verdict = 'cannot_export'"), "export/missing_columns")
         with self.store("screen").publish() as draft:
-            together(
+            of_lines, of_feeds, _ = together(
                 self.spark,
-                partial(draft.write_lines, "screened", screened),
+                partial(_write_lines, draft, "screened", screened, screening_metrics()),
                 partial(_fail_feeds, draft, feeds.join(exports, "batch_id", "left"), stop),
                 partial(screening.warn_if_nothing_allowed, allowed),
             )
+        return of_lines | of_feeds
 
-    def validate(self) -> None:
+    def validate(self) -> Counts:
         """Set the excluded lines aside; translate and check the codes of the others."""
         screened = self.store("screen").read_last_run("screened")
         accepted = screening.accepted(screened)
@@ -231,12 +238,13 @@ class WeeklyRun:
         substitutions = articles.substitution_map(self.inputs.article_substitutions())
         validated = articles.validate(accepted, substitutions, articles.catalog_codes(catalog))
         with self.store("validate").publish() as draft:
-            together(
+            counts, *_ = together(
                 self.spark,
-                partial(draft.write_lines, "accepted", validated),
+                partial(_write_lines, draft, "accepted", validated, validation_metrics()),
                 partial(draft.write_lines, "excluded", screening.excluded(screened)),
                 partial(draft.replace_batches, self._feeds("screen")),
             )
+        return counts
 
     def export(self) -> None:
         """Write each batch's import rows, workbooks, issues and manifest."""
@@ -277,7 +285,8 @@ class WeeklyRun:
                 renew_lease()
                 self.step = step
                 log.info("Running step %s in %s", step, self.week_folder)
-                getattr(self, step)()
+                retries = self.retries if step == "fetch" else ONCE
+                self._journal.run(step, getattr(self, step), retries)
 
     def _allowed(self) -> DataFrame:
         return screening.allowed_prefixes(self.inputs.mission_allowlist())
@@ -295,7 +304,7 @@ class WeeklyRun:
     def _feeds(self, step: str) -> DataFrame:
         return self.store(step).read_last_run(BATCHES).drop("written_in")
 
-    def _try_refresh(self, model: str, job: Callable[[DataFrame, Store], None]) -> DataFrame:
+    def _try_refresh(self, model: str, job: Callable[[DataFrame, Store], Counts]) -> DataFrame:
         """Refresh one list and return its alerts. An old list beats no import."""
         folder, table, stored = _LISTS[model]
         store = self.store(folder)
@@ -306,25 +315,23 @@ class WeeklyRun:
             return alerts.fallback_alert(self.spark, model, error, stored_on, self.today)
 
         try:
-            job(self.inputs.erp_pages(), store)
-        except _SPARK_ERRORS as error:
+            sizes = self._journal.run(
+                folder, lambda: job(self.inputs.erp_pages(), store), self.retries
+            )
+        except (*SPARK_ERRORS, SettingsError) as error:
+            self._is_fresh[model] = False
             log.exception("Refreshing the %s list failed; going on with the stored one", model)
             with store.publish() as draft:
                 draft.replace_table(table, self.spark.range(0))
             return fall_back(f"{type(error).__name__}, see the log")
+        self._is_fresh[model] = sizes[table] > 0
         about_pulls = alerts.pull_alerts(store.read("unusable_pulls"), self.today)
-        return about_pulls if self._refreshed(model) else about_pulls.unionByName(fall_back(None))
+        return about_pulls if self.is_fresh(model) else about_pulls.unionByName(fall_back(None))
 
     def _refreshed(self, model: str) -> DataFrame | None:
         """The list of this week's last refresh, if it has rows."""
         folder, table, _ = _LISTS[model]
-        store = self.store(folder)
-        if not store.has_table(table):
-            return None
-        if (version := store.last_folder(table)) not in self._fresh_lists:
-            rows = store.read(table)
-            self._fresh_lists[version] = None if rows.isEmpty() else rows
-        return self._fresh_lists[version]
+        return self.store(folder).read(table) if self.is_fresh(model) else None
 
 
 def _week_folder(output: str, today: date) -> str:
@@ -341,7 +348,7 @@ def _ready(feeds: DataFrame) -> DataFrame:
     return feeds.where("status = 'ready'")
 
 
-def _fail_feeds(draft: Draft, feeds: DataFrame, stop: Column) -> None:
+def _fail_feeds(draft: Draft, feeds: DataFrame, stop: Column) -> Counts:
     """Hand the feeds on, failing those ready ones for which ``stop`` gives a cause."""
     fails = (F.col("status") == "ready") & stop.isNotNull()
     updated = feeds.withColumns(
@@ -350,15 +357,21 @@ def _fail_feeds(draft: Draft, feeds: DataFrame, stop: Column) -> None:
             "stopped_by": F.when(fails, stop).otherwise(F.col("stopped_by")),
         }
     )
-    _hand_on(draft, updated, feeds.where(fails).withColumn("stopped_by", stop))
+    return _hand_on(draft, updated, feeds.where(fails).withColumn("stopped_by", stop))
 
 
-def _hand_on(draft: Draft, feeds: DataFrame, stopped: DataFrame) -> None:
-    together(
+def _hand_on(draft: Draft, feeds: DataFrame, stopped: DataFrame) -> Counts:
+    n_ready = F.count_if(F.col("status") == "ready")
+    (_, seen), _ = together(
         draft.store.spark,
-        partial(draft.replace_batches, feeds),
+        partial(observed, feeds, draft.replace_batches, n_ready=n_ready),
         partial(_write_alerts, draft, alerts.feed_alerts(stopped)),
     )
+    return {"n_feeds": seen["n_rows"], "n_ready": seen["n_ready"]}
+
+
+def _write_lines(draft: Draft, table: str, lines: DataFrame, metrics: dict[str, Column]) -> Counts:
+    return observed(lines, partial(draft.write_lines, table), **metrics)[1]
 
 
 def _write_alerts(draft: Draft, found: DataFrame) -> None:
@@ -371,5 +384,5 @@ def _logging_failure() -> Iterator[None]:
     """An alert that cannot be stored must not stop the import."""
     try:
         yield
-    except _SPARK_ERRORS:
+    except SPARK_ERRORS:
         log.exception("Alerts could not be stored; going on without them")

@@ -1,34 +1,48 @@
 """Landed extracts and saved workbooks, and the weekly run that starts from them."""
 
+from collections.abc import Collection
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.distributed.scratch import together
+from quayside.configuration import Site
+from quayside.distributed.scratch import materialize, together
 from quayside.layout import CELLS
 from quayside.operators.deliveries import delivery_calendar, with_tags
+from quayside.plans.backfill import backfill
 from quayside.plans.intake import FILE_COLUMNS, write_fetch, write_ingest
-from quayside.plans.weekly import Inputs, WeeklyRun
+from quayside.plans.weekly import WeeklyRun
 from quayside.queries.defaults import TODAY, output_folder
 from quayside.settings import DEFAULTS, Settings
 from quayside.sinks.store import Store
-from quayside.sources.extracts import audit_files, extract_files
+from quayside.sources.extracts import (
+    SUPPLIER_ENCODING,
+    audit_files,
+    extract_files,
+    overlong_records,
+    parse_records,
+)
 from quayside.sources.landing import read_landing, select_files
+from quayside.sources.record_index import find_records, index_records
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import scan_workbooks, workbook_covers, workbook_lines
 
+# The blocks of an index for looking single records up, which is finer than one for sharing work.
+SEEK_BYTES = 2**14
+
 
 def weekly_import_run(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     today: date = TODAY,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """Run the week's import for every feed, from refresh to report, and give each one's outcome."""
-    inputs = Inputs.from_tables(Tables(spark, data_dir))
-    run = WeeklyRun(spark, inputs, output_folder(spark, output), today, settings)
+    run = WeeklyRun.of(spark, _site(spark, data_dir, output, settings, settings_file), today)
     run.run()
     return run.outcomes()
 
@@ -38,15 +52,45 @@ def weekly_run_alerts(
     data_dir: str,
     output: str | None = None,
     today: date = TODAY,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
+    settings_file: str | None = None,
 ) -> DataFrame:
     """List what the week's run would tell a person about pulls, locations and stopped feeds."""
-    inputs = Inputs.from_tables(Tables(spark, data_dir))
-    run = WeeklyRun(spark, inputs, output_folder(spark, output), today, settings)
+    run = WeeklyRun.of(spark, _site(spark, data_dir, output, settings, settings_file), today)
     run.raise_alerts()
     return run.alerts()
 
 
+def weekly_stage_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    today: date = TODAY,
+    settings: Settings | None = None,
+    settings_file: str | None = None,
+) -> DataFrame:
+    """Run the week's import and give the totals that each step observed while it wrote."""
+    run = WeeklyRun.of(spark, _site(spark, data_dir, output, settings, settings_file), today)
+    run.run()
+    return run.entries().selectExpr("step", "explode(counts) AS (counter, n)")
+
+
+def backfill_weekly_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    today: date = TODAY,
+    settings: Settings | None = None,
+    settings_file: str | None = None,
+    weeks: Collection[str] | None = None,
+) -> DataFrame:
+    """Redo the import of past weeks, each with the extracts and master data that were known then.
+
+    ``weeks`` chooses runs by their week tags; by default there is one per week with a landed file.
+    """
+    return backfill(spark, _site(spark, data_dir, output, settings, settings_file), today, weeks)
+
+
 def fetch_weekly_extract(
     spark: SparkSession,
     data_dir: str,
@@ -95,6 +139,39 @@ def extract_file_audit(
     return audit_files(files).withColumnRenamed("batch_id", "file_id")
 
 
+def extract_record_index(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    landing: str | None = None,
+    block_bytes: int = SEEK_BYTES,
+) -> DataFrame:
+    """Index where the records of every landed extract begin, so that any can be read by range.
+
+    There is one row for each block in which a record begins. The header is row 0.
+    """
+    files = extract_files(_inbox(spark, data_dir, landing), settings)
+    return index_records(files, block_bytes).selectExpr(
+        "batch_id AS file_id", "n_before AS first_row_no", "n_records", "first_line", "start_byte",
+        "end_byte",
+    )
+
+
+def quarantined_record_places(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, landing: str | None = None
+) -> DataFrame:
+    """Tell the supplier at which line and byte of its file each overlong record stands.
+
+    A row number is no line number, as empty lines are skipped and quoted fields hold line feeds.
+    """
+    files = select_files(extract_files(_inbox(spark, data_dir, landing), settings), ["batch_id"])
+    wanted = overlong_records(parse_records(files))
+    faulty = files.join(materialize(wanted.select("batch_id").distinct()), "batch_id", "semi")
+    index = materialize(index_records(faulty, SEEK_BYTES))
+    found = find_records(faulty, index, wanted, SUPPLIER_ENCODING)
+    return found.withColumnsRenamed({"batch_id": "file_id", "line_id": "row_no"})
+
+
 def feed_delivery_calendar(
     spark: SparkSession, data_dir: str, today: date = TODAY, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -114,5 +191,18 @@ def workbook_scan(spark: SparkSession, data_dir: str, output: str | None = None)
     return workbook_lines(scan).withColumnsRenamed({"batch_id": "workbook_id", "line_id": "row_no"})
 
 
+def _site(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    settings: Settings | None,
+    settings_file: str | None,
+) -> Site:
+    """What a settings file says, if there is one, under what the arguments say."""
+    site = Site.from_file(settings_file) if settings_file else Site()
+    folders = {"data": data_dir, "output": output_folder(spark, output or site.paths.get("output"))}
+    return site.updated(folders | (asdict(settings) if settings else {}))
+
+
 def _inbox(spark: SparkSession, data_dir: str, landing: str | None) -> DataFrame:
     return read_landing(spark, landing) if landing else Tables(spark, data_dir).read("inbox_files")
