@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import fits_broadcast
 from quayside.functions.documents import as_string, member
 from quayside.functions.text import fill
 
@@ -55,10 +56,11 @@ def find_attachments(
     wanted = materialize(wanted)
     path = F.concat_ws("/", "feed", "area", "folder", "file_name").alias("path")
     entries = listing.select(path, "entry_id", "modified_at", "size_bytes")
-    # Few listed files are attachments, so the others are dropped before they are shuffled.
+    if fits_broadcast(paths := wanted.select("path")):
+        # Few listed files are attachments, so the others need not be shuffled.
+        entries = entries.join(F.broadcast(paths), "path", "left_semi")
     stored = (
-        lookup(entries, wanted.select("path").distinct(), ["path"], "left_semi", ["entry_id"], ())
-        .groupBy("path")
+        entries.groupBy("path")
         .agg(F.max(F.struct("modified_at", "entry_id", "size_bytes")).alias("newest"))
         .select("path", "newest.entry_id", "newest.size_bytes")
     )
