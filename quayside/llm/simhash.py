@@ -24,6 +24,7 @@ from quayside.distributed.scratch import materialize
 from quayside.llm import bk_tree
 from quayside.llm.batches import Texts, add_columns, lists_of, offsets_of, ranges, run_edges
 from quayside.llm.bk_tree import BITS
+from quayside.llm.spans import SOURCE, sift
 from quayside.llm.staging import staged
 
 SHARD_SIZE = 512
@@ -40,7 +41,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
     A shingle is that many consecutive words, with A-Z in lower case and joined by a space; repeats
     count. Its hash is XXH64 with seed 42. A text of fewer words is a single shingle, and one
-    without words has the fingerprint zero.
+    without words has the fingerprint zero. A task needs memory in proportion to its longest text.
     """
     return add_columns(docs, lambda batch: [_fingerprints(batch, shingle)], "fingerprint long")
 
@@ -76,21 +77,29 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicate_groups`: one with the least ``doc_id``.
 
-    A row without an id stays only if no row of its group has one. All columns pass through.
+    A row without an id stays only if no row of its group has one. All columns pass through, and
+    the rows that have no copy are not shuffled.
     """
-    identity = {
-        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
-        "checksum": F.xxhash64("text", "doc_id"),
-    }
-    rows = docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in identity.items()))
-
-    def choose() -> DataFrame:
-        members = _members(rows.select(*identity, "row.text"), shingle, radius, SHARD_SIZE)
-        return members.groupBy("root").agg(F.min(F.struct(*identity)).alias("one")).select("one.*")
-
-    chosen = rows.join(staged(docs.sparkSession, choose), list(identity), "left_semi")
-    repeat = F.row_number().over(Window.partitionBy(*identity).orderBy("id"))
-    return chosen.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    rows = docs.selectExpr(
+        "struct(*) AS row",
+        f"coalesce(bigint(doc_id), {2**63 - 1}) AS source",
+        "xxhash64(text, doc_id) AS variant",
+    )
+
+    def decide() -> DataFrame:
+        members = _members(rows.select(*SOURCE, "row.text"), shingle, radius, SHARD_SIZE)
+        groups = members.groupBy("root").agg(
+            F.min(F.struct(*SOURCE)).alias("first"), F.count("*").alias("size")
+        )
+        rivals = join_back(members, groups.where("size > 1"), ["root"], "size", "inner", SOURCE)
+        return rivals.selectExpr(*SOURCE, "first <> (source, variant) AS goes").distinct()
+
+    decided = staged(docs.sparkSession, decide)
+    contested, alone = sift(rows, decided)
+    repeat = F.row_number().over(Window.partitionBy(*SOURCE).orderBy("source"))
+    distinct = contested.withColumn("repeat", repeat).where("repeat = 1")
+    staying = distinct.join(decided.where("goes"), SOURCE, "left_anti")
+    return staying.select("row.*").union(alone.select("row.*"))
 
 
 def near_links(fingerprints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:

@@ -6,6 +6,7 @@ from quayside.distributed.graphs import connected_groups
 from quayside.llm import bk_tree, queries, simhash
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of, values
+from tests.support.scans import stages_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -83,3 +84,13 @@ def test_the_query_matches_brute_force(spark, data_dir):
     prints = list(map(fingerprint, texts))
     expected = zip(ids, (f"{value:016x}" for value in prints), least_reachable(ids, prints, 4))
     assert_same_rows(rows_of(queries.near_copies(spark, data_dir)), expected)
+
+
+def test_documents_without_a_copy_are_not_shuffled(spark, tmp_path):
+    rows = [(n, prose(min(n, 390), 2_000)) for n in range(400)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    kept, found = simhash.drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs"))), []
+    stages = stages_of(spark, lambda: found.extend(kept.collect()))
+    assert sorted(found) == rows[:391]
+    n_bytes = sum(len(text) for _, text in rows)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < n_bytes / 20
