@@ -15,13 +15,13 @@ No suffix array of the whole corpus is needed, only arrays that bring equal wind
 Anchors only decide which bytes meet. Whether they are repeats is decided on the bytes themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.distributed.joins import join_back, lookup
@@ -49,17 +49,20 @@ def remove_repeats(
     min_length: int = 400,
     whole_characters: bool = False,
     max_segments: int = MAX_SEGMENTS_PER_ANCHOR,
+    spare: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Cut out each byte covered by a string of ``min_length`` bytes that also starts elsewhere.
 
     Texts count as their UTF-8 bytes. The other occurrence may lie in the same text and may overlap
     this one, but none crosses two texts. All occurrences go, the first too, and all are judged on
-    the input. Every row is a document, whatever its ``doc_id``, so a repeated row is a copy.
+    the input. Every row is a document, whatever its ``doc_id``, so a repeated row is a copy. A
+    task needs memory in proportion to its longest text.
 
     Args:
         whole_characters: Also drop what is left of a character that a cut runs through, so that
             ``kept_bytes`` is valid UTF-8. ``removed`` is not affected.
         max_segments: Bounds the work of one task; the result does not depend on it.
+        spare: Given the bytes of a maximal range that would go, whether it stays after all.
 
     Returns:
         ``docs`` with ``removed`` (maximal ranges of byte positions) and ``kept_bytes``.
@@ -67,6 +70,13 @@ def remove_repeats(
     known, search = identified(docs), _Search(min_length, max_segments, by_group=False)
     spans = staged(docs.sparkSession, lambda: merge_spans(search.in_documents(known)))
     marked = with_removed(known, spans)
+
+    def goes(span: Column) -> Column:
+        first, length = (n.cast("int") for n in (span.start + 1, span.end - span.start))
+        return ~spare(F.substring(F.col("text").cast("binary"), first, length))
+
+    if spare:
+        marked = marked.withColumn("removed", F.filter("removed", goes))
     return add_columns(marked, lambda batch: [_cut(batch, whole_characters)], "kept_bytes binary")
 
 
