@@ -2,12 +2,13 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given; ``n_chars`` follows the text where a stage
-changes it. Null texts, null or repeated ids and empty tables are treated as the operators say.
+changes it. Extra columns pass through whatever their names, every stage reads whole texts of any
+length, and an empty table gives an empty result.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.distributed.sizing import fan_out
@@ -16,34 +17,68 @@ from quayside.llm.pii_examples import planted_examples
 from quayside.llm.queries import END_OF_DOCUMENT
 from quayside.llm.staging import staged
 
+# A repeated passage is cut out if it has more words than this, or at least this many bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 50, 400
+
+# The shortest repeat that is looked for: one word more than that, of two letters on average.
+_SHORTEST_PASSAGE = 3 * (PASSAGE_WORDS + 1) - 1
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, too repetitive or too unlike the trusted ones."""
+    """Drop documents that are null, too short, too repetitive or too unlike the trusted ones.
+
+    Each row is judged by its text alone, also if its id is null or repeated. A document that is
+    just at a threshold stays.
+    """
     wrapped = _wrapped(docs)
     log_ratios = quality.fit_log_ratios(wrapped, tables.trusted_ids(spark, sf_dir))
     return quality.judge(wrapped, log_ratios).where("kept").select("original.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Of repeated rows one stays. A row without an id stays only if its whole group has none. Null and
+    blank texts are copies of each other.
+    """
     return simhash.drop_near_duplicates(fan_out(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice. A document stays even if emptied."""
-    cut = suffix_dedup.remove_repeats(_wrapped(docs), whole_characters=True)
+    """Cut out every occurrence of a passage of over 50 words, or of 400 bytes, that occurs twice.
+
+    Shorter repeats, such as a licence line, stay. A document that a cut leaves below the quality
+    rules' least number of words goes; one that is not cut stays as it is, even if null or short.
+    Ids do not matter, so repeated rows cut each other.
+    """
+
+    def is_short(passage: Column) -> Column:
+        return (F.length(passage) < PASSAGE_BYTES) & ~_has_words(passage, PASSAGE_WORDS + 1)
+
+    cut = suffix_dedup.remove_repeats(
+        _wrapped(docs), _SHORTEST_PASSAGE, whole_characters=True, spare=is_short
+    )
+    stays = (F.size("removed") == 0) | _has_words(F.col("kept_bytes"), quality.Thresholds.min_words)
     text = F.when(F.isnotnull("text"), F.col("kept_bytes").cast("string"))
-    changed = cut.select(F.col("original").withField("text", text).alias("document"))
+    changed = cut.where(stays).select(F.col("original").withField("text", text).alias("document"))
     return _recounted(changed.select("document.*"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace e-mail and IP addresses, card numbers and phone numbers by tags."""
+    """Replace e-mail and IP addresses, card numbers and phone numbers by tags.
+
+    Every row stays and is redacted alone, whatever its id. A null text stays null, and spans that
+    overlap get the tag of the first.
+    """
     return _recounted(pii.redact(fan_out(docs), pii.fit(planted_examples(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, also if its id is null or repeated; a null or empty text is the closing id
+    alone. Ties on the curve are ordered by a hash of id and content.
+    """
     pieces = packing.pack(fan_out(docs), bpe.load_vocabulary(), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -70,6 +105,11 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return fan_out(docs).select("doc_id", "text", F.struct("*").alias("original"))
 
 
+def _has_words(utf8: Column, n_words: int) -> Column:
+    """Whether some bytes hold at least this many words."""
+    return F.decode(utf8, "ISO-8859-1").rlike(rf"\A(?:\s*+\S++){{{n_words}}}")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
