@@ -1,7 +1,7 @@
 import numpy as np
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, prose, table, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support.compare import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,6 +46,24 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert packed == {i: [*tokenizer.encode(text).ids, 1] for i, text in expected.items()}
 
 
+def test_passages_of_over_fifty_short_words_go_and_so_do_the_stubs_they_leave(spark):
+    pairs = [a + b for a in "bcdfghjklm" for b in "aeiouy"]
+    passage, line = " ".join(pairs[:51]), " ".join(f"x{pair}" for pair in pairs[:50])
+    assert len(passage) < len(line) < 400
+    texts = {
+        1: f"{prose(1, 60)} 1\n{passage}\n2 {line}",
+        2: f"{line} 3 {passage} 4 {prose(2, 60)}",
+        3: f"{prose(3, 48)} 5\t{passage}",
+        4: f"{prose(4, 49)} 6\r{passage}",
+        5: "short but not cut",
+        6: None,
+    }
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, list(texts.items())), "")
+    assert dict(cut.collect()) == {
+        doc_id: text and text.replace(passage, "") for doc_id, text in texts.items() if doc_id != 3
+    }
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         table(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
