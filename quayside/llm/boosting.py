@@ -6,7 +6,6 @@ import numpy as np
 
 from quayside.llm.calibration import sigmoid
 
-_MAX_CUTS_PER_FEATURE = 24
 _MIN_GAIN = 1.0
 _L2 = 1.0
 
@@ -22,6 +21,8 @@ def fit_trees(
 ) -> tuple[str, np.ndarray]:
     """Minimise the logistic loss on the ``training`` rows by Newton steps, one tree per step.
 
+    A node may split at any value that a feature takes in those rows.
+
     Args:
         names: The SQL that gives each column of ``features``, which are integers.
 
@@ -34,7 +35,7 @@ def fit_trees(
     cuts = [
         (column, value)
         for column, values in enumerate(features[weights > 0].T)
-        for value in np.unique(values)[:-1][:_MAX_CUTS_PER_FEATURE]
+        for value in np.unique(values)[:-1]
     ]
     below = np.column_stack([features[:, column] <= value for column, value in cuts])
     margins = np.zeros(len(truths))

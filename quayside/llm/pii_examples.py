@@ -47,14 +47,17 @@ _HARMLESS = (
     "####", "##",
 )
 
-_N_PASSAGES = 200
-_PASSAGE_CHARACTERS = 60
 
-
-def planted_examples(docs: DataFrame, size: int = 3000) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, size: int = 3000, n_passages: int = 200, passage_characters: int = 60
+) -> DataFrame:
     """``size`` rows of ``text`` and ``truth``, the list of its ``kind``, ``start`` and ``end``.
 
     An empty corpus gives examples without surrounding words.
+
+    Args:
+        n_passages: How many passages are drawn from all parts of the corpus to surround the values.
+        passage_characters: The length of each. The model's features look less far than the default.
     """
     cases = [
         *(
@@ -83,9 +86,10 @@ def planted_examples(docs: DataFrame, size: int = 3000) -> DataFrame:
     )
     tries = "transform(sequence(0, 9), last -> replace(draft, '~', string(last)))"
     checked = f"filter({tries}, number -> {passes_luhn(digits_of('number'))})[0]"
+    passages = _passages(docs, n_passages, passage_characters)
     return (
         docs.sparkSession.range(size)
-        .withColumn("passages", F.split(F.lit("@".join(_passages(docs))), "@"))
+        .withColumn("passages", F.split(F.lit("@".join(passages)), "@"))
         .selectExpr("*", f"inline(array(array({listed})[id % {len(cases)}]))")
         .selectExpr(
             "kind",
@@ -113,12 +117,12 @@ def _one_of(choices: str, draw: int) -> str:
     return f"{choices}[pmod(xxhash64({draw}, id), size({choices}))]"
 
 
-def _passages(docs: DataFrame) -> list[str]:
+def _passages(docs: DataFrame, n_passages: int, n_characters: int) -> list[str]:
     """A few short passages, cleared of everything that could be personal data itself."""
     start = F.pmod(F.hash("text"), F.length("text")) + 1
     passages = docs.where("text <> ''").select(
-        F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage")
+        F.substring("text", start, n_characters).alias("passage")
     )
-    sample = bounded_sample(passages, _N_PASSAGES, "passage")
+    sample = bounded_sample(passages, n_passages, "passage")
     cleared = sample.select(F.regexp_replace("passage", r"[^\p{L}\s.,]", ""))
     return [passage for [passage] in cleared.collect()]

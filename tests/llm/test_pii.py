@@ -4,12 +4,14 @@ import random
 import re
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from quayside.llm import pii, queries
+from quayside.llm.boosting import fit_trees
 from quayside.llm.pii_candidates import KINDS
 from quayside.llm.pii_examples import planted_examples
-from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, prose, stored, table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 BASE_PATTERNS = {
@@ -126,3 +128,13 @@ def test_the_query_reports_the_base_spans_among_all_spans(spark, data_dir):
         assert set(listed) <= set(found[doc_id][-1].split(","))
         assert re.search("[0-9@]", text) or not found[doc_id][-1]
     assert_same_rows([row[:-1] for row in found.values()], expected)
+
+
+def test_the_trees_as_sql_give_the_fitted_margins_and_may_split_anywhere(spark):
+    values = np.random.default_rng(0).integers(100, size=(1_500, 3))
+    truths = (values[:, 0] > 80) != (values[:, 1] > 60)
+    trees, margins = fit_trees(values, truths, np.arange(1_500) < 1_200, ["a", "b", "c"])
+    rows = [(n, *row) for n, row in enumerate(values.tolist())]
+    scored = table(spark, rows, "n long, a int, b int, c int").selectExpr("n", trees)
+    assert [margin for _, margin in sorted(scored.collect())] == pytest.approx(margins)
+    assert ((margins > 0) == truths).all()
