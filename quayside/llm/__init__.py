@@ -3,5 +3,6 @@
 Operators take a table of documents with a ``text`` and, where documents are compared, an integer
 ``doc_id``. Unless an operator says otherwise, it returns every input row with its own columns
 added. Input columns of the same names are replaced and all others pass through; a null text counts
-as empty; and an empty table gives an empty result.
+as empty; and an empty table gives an empty result. A very long text is processed whole like any
+other: tasks take a megabyte or so of texts at a time, or else that one text.
 """

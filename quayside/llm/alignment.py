@@ -146,7 +146,7 @@ class _Aligner:
         return cls(sides, pa.array(labels, pa.large_binary()))
 
     def columns(self, texts: pa.Array) -> list[pa.Array]:
-        spaced = pc.binary_replace_slice(pc.fill_null(texts.cast(pa.large_binary()), b""), 0, 0, " ")
+        spaced = pc.binary_replace_slice(texts.cast(pa.large_binary()).fill_null(b""), 0, 0, " ")
         usable = pc.binary_length(spaced).to_numpy() > 1
         encoded = [side.encode(Texts.of(spaced)) for side in self.sides]
         sizes = []

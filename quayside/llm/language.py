@@ -152,7 +152,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the whole ``text`` is looked at; invalid UTF-8 in it is replaced. ``lang_pred`` is the
     likeliest language even if it is rejected, and the first by name among equals. A text that is
     null or has no letter is 'und' with score zero and rejected, as is every text if the model knows
-    no language.
+    no language. A very long text is averaged whole, with memory in proportion to its length.
     """
     shared = broadcast_model(docs.sparkSession, model)
     return add_columns(

@@ -50,6 +50,7 @@ def pack(
     A document is the ids of its whole text followed by ``end_id``, so a null or empty text is that
     one id. Every row is packed, also one whose ``doc_id`` is null or repeated. Ties on the curve
     are ordered by a hash of id and content, so the result does not depend on how ``docs`` is split.
+    A very long document is encoded by one task and runs on over as many sequences as it fills.
 
     Returns:
         One row per piece: ``doc_id``, ``curve_key``, ``doc_tokens``, ``start`` (the document's ids

@@ -94,6 +94,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 def judge(docs: DataFrame, log_ratios: np.ndarray, limits: Thresholds = Thresholds()) -> DataFrame:
     """Measure and judge every row by its whole ``text`` alone, without a shuffle.
 
+    A task needs memory in proportion to its longest text.
+
     Returns:
         ``docs`` with these columns. For a null or blank text all numbers are zero.
 
@@ -102,7 +104,7 @@ def judge(docs: DataFrame, log_ratios: np.ndarray, limits: Thresholds = Threshol
         - ``n_repeat_words``: words in any three-word window that the text holds twice or more
         - ``score``: the mean of ``log_ratios`` over the text's features
         - ``base_failed``: too few words, or too many repeated ones
-        - ``kept``: neither that nor a score below the threshold
+        - ``kept``: neither that nor a score below the threshold; one that equals it stays
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
     measured = add_columns(docs, lambda batch: _measure(batch, shared.value), _MEASURES)

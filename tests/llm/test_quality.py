@@ -3,9 +3,12 @@ from collections import Counter
 from itertools import pairwise
 from math import log1p
 
+import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from quayside.llm import quality, queries
+from quayside.llm.rolling import BASES
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, table, with_clashes, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -79,6 +82,30 @@ def test_an_empty_table_gives_no_rows(spark):
     assert judged(spark, documents(spark, []), []).collect() == []
 
 
-def test_the_query_measures_every_document(spark, data_dir):
-    expected = [measures(*row) for row in stored(data_dir, "documents", "doc_id", "text")]
-    assert_same_rows(rows_of(queries.quality_verdicts(spark, data_dir).select(MEASURES)), expected)
+def test_a_score_that_equals_the_threshold_stays(spark):
+    docs, ratios = documents(spark, [(1, prose(1, 80))]), np.full(2**16, -0.5)
+    for least, kept in ((-0.5, True), (np.nextafter(-0.5, 0), False)):
+        row = quality.judge(docs, ratios, quality.Thresholds(min_score=float(least))).first()
+        assert (row.score, row.kept) == (-0.5, kept)
+
+
+def test_the_query_measures_and_judges_every_document(spark, data_dir):
+    def buckets(text: str | None) -> list[int]:
+        pattern = rb"[A-Za-z0-9\x80-\xff]+|[^A-Za-z0-9\x80-\xff\s]+"
+        hashes = list(map(xxh3_64_intdigest, re.findall(pattern, (text or "").encode())))
+        pairs = [(one * BASES[0] + other) % 2**64 for one, other in pairwise(hashes)]
+        return [hashed >> 48 for hashed in hashes + pairs]
+
+    rows = stored(data_dir, "documents", "doc_id", "text")
+    labels = stored(data_dir, "labels", "doc_id", "quality", "toxic")
+    trusted = {doc_id for doc_id, good, toxic in labels if good and not toxic}
+    features = {doc_id: buckets(text) for doc_id, text in rows}
+    raw = Counter(bucket for own in features.values() for bucket in own)
+    target = Counter(bucket for doc_id in trusted for bucket in features.get(doc_id, ()))
+    share, expected = target.total() / raw.total(), []
+    for row in rows:
+        own, base = features[row[0]], measures(*row)
+        score = sum(log1p(target[f]) - log1p(raw[f] * share) for f in own) / max(len(own), 1)
+        expected.append((*base, not base[-1] and score >= -0.7, pytest.approx(score)))
+    assert {row[-3:-1] for row in expected} == {(True, False), (False, False), (False, True)}
+    assert sorted(rows_of(queries.quality_verdicts(spark, data_dir))) == sorted(expected)
