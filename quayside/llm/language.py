@@ -103,7 +103,9 @@ class LanguageModel:
 
     def probabilities(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each language's probability, given the sum and the number of each text's embeddings."""
-        return _softmax(sums @ self.weights / (counts[:, None] + self.doubt) / self.temperature)
+        # Unlike a matrix product this rounds every language alike, so that a tie stays one.
+        logits = (sums[:, :, None] * self.weights).sum(axis=1)
+        return _softmax(logits / (counts[:, None] + self.doubt) / self.temperature)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The likeliest language of each text, its probability, and whether that is too low."""
