@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.distributed.bloom import KeyFilter
 from quayside.distributed.graphs import connected_groups
 from quayside.distributed.joins import join_back, lookup
 from quayside.distributed.scratch import materialize
@@ -124,9 +125,11 @@ class _Join:
         """The sets that step 2 does not prove to be alone."""
         copied = sets.where("n_rows > 1").select(*_DIGEST, "set_id", "n_rows")
         signed = rows.select("row_no", *_DIGEST, "signatures")
+        copies, singles = KeyFilter.of(copied, _DIGEST, copied.count()).split(signed)
         own = (
-            join_back(signed, copied, _DIGEST, "n_rows", "left", ["row_no"])
+            join_back(copies, copied, _DIGEST, "n_rows", "left", ["row_no"])
             .where("set_id IS NULL OR set_id = row_no")
+            .unionByName(singles, allowMissingColumns=True)
             .selectExpr("row_no", "explode(signatures) AS signature")
             .groupBy("signature")
             .agg(F.min("row_no").alias("set_id"), F.count("*").alias("n_sets"))

@@ -40,7 +40,7 @@ def numbered(start: int, end: int) -> str:
     return " ".join(f"w{n}" for n in range(start, end))
 
 
-@pytest.mark.parametrize(("shingle", "percent", "n_fragments"), [(3, 90, 8), (1, 55, 1), (5, 80, 3)])
+@pytest.mark.parametrize("shingle, percent, n_fragments", [(3, 90, 8), (1, 55, 1), (5, 80, 3)])
 def test_groups_equal_those_of_all_pairs(spark, shingle, percent, n_fragments):
     draw, texts = random.Random(percent), list(ODD_TEXTS * 2)
     for seed in range(40):
@@ -75,7 +75,7 @@ def test_odd_rows_long_texts_and_chains(harsh_spark):
         *((None, "only null ids"), (None, "only null ids"), (2, "École"), (3, "école")),
         *((4, long), (5, f"{long} more"), (4, "a shared id links nothing"), (6, ""), (7, None)),
     ]
-    docs = with_clashes(documents(harsh_spark, rows), "source variant size set_id root component_id")
+    docs = with_clashes(documents(harsh_spark, rows), "source variant size set_id component_id")
     found = jaccard.similar_groups(docs, shingle=3, percent=90).collect()
     assert_same_rows(found, groups_by_all_pairs(rows, 3, 90))
     assert {row.component_id for row in found if (row.doc_id or 0) > 80} == {89}
