@@ -150,17 +150,17 @@ def add_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` works out for each slice of rows.
 
-    Columns that already have one of those names are replaced.
+    Columns that already have one of those names are replaced, once ``compute`` has seen them.
     """
     added = StructType.fromDDL(schema)
-    rows = rows.drop(*added.names)
-    fields = list(to_arrow_schema(added))
+    kept, fields = rows.drop(*added.names).schema, list(to_arrow_schema(added))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, sized_by):
-            for field, values in zip(fields, compute(batch), strict=True):
+            computed, batch = compute(batch), batch.select(kept.names)
+            for field, values in zip(fields, computed, strict=True):
                 values = values if isinstance(values, pa.Array) else pa.array(values)
                 batch = batch.append_column(field, values.cast(field.type))
             yield batch
 
-    return rows.mapInArrow(extend, StructType([*rows.schema, *added]))
+    return rows.mapInArrow(extend, StructType([*kept, *added]))

@@ -1,7 +1,8 @@
 """Remove runs of words that an earlier document already holds.
 
 Every window of a fixed number of words gets a Rabin-Karp hash. Spark counts, for each occurrence
-of a hash, those in earlier documents, and merges the repeated windows into maximal intervals.
+of a hash, those in earlier documents, and the repeated windows merge into maximal intervals. Only a
+window's first occurrence in each document is counted; the others follow it when the text is cut.
 
 There is one window per word of the corpus, so windows cross the shuffle packed into arrays, at
 twelve bytes each. One hash picks the shard and a second one identifies the window within it. Shards
@@ -9,13 +10,14 @@ do not grow with the corpus, so the chance that a window is mistaken for another
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import Texts, add_columns, lists_of, run_edges, slices
+from quayside.llm.batches import Texts, add_columns, lists_of, ranges, run_edges, slices
 from quayside.llm.rolling import BASES, RabinKarp
 from quayside.llm.spans import SOURCE, flat_spans, identified, merge_spans, with_removed
 from quayside.llm.staging import shuffle_partitions, staged
@@ -37,6 +39,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     Windows are judged on the input, not on what is left, and repeats within one document do not
     count. A text of fewer words than a window stays whole. So does a row without a ``doc_id``,
     which has no place in the order. Of rows that share a ``doc_id``, none is earlier than another.
+    A task needs memory in proportion to its longest text.
 
     Returns:
         ``docs`` with ``removed`` (maximal ranges of word positions), ``n_words``, ``n_removed`` and
@@ -45,13 +48,16 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("a window holds at least one word")
     known = identified(docs)
-    intervals = staged(docs.sparkSession, lambda: merge_spans(_repeated_windows(known, window)))
-    marked = with_removed(known, intervals)
-    return add_columns(marked, _cut, "n_words long, n_removed long, kept_text string")
+    starts = staged(docs.sparkSession, lambda: merge_spans(_repeated_windows(known, window)))
+    added = (
+        "removed array<struct<start: long, end: long>>, n_words long, n_removed long, "
+        "kept_text string"
+    )
+    return add_columns(with_removed(known, starts), partial(_cut, window), added)
 
 
 def _repeated_windows(known: DataFrame, window: int) -> DataFrame:
-    """The range of every window that an earlier document holds too."""
+    """Where each document first has each window that an earlier one holds too."""
     texts = known.where("document.doc_id IS NOT NULL").select("source", "variant", "document.text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = max(shuffle_partitions(known), n_bytes // _TEXT_BYTES_PER_TASK)
@@ -80,7 +86,7 @@ def _repeated_windows(known: DataFrame, window: int) -> DataFrame:
     return (
         occurrences.withColumn("n_earlier", n_earlier)
         .where("settled OR n_earlier > 0")
-        .select("source", "variant", "start", (F.col("start") + window).alias("end"))
+        .select("source", "variant", "start", (F.col("start") + 1).alias("end"))
     )
 
 
@@ -91,16 +97,21 @@ def _pack(
 
     A window that an earlier document of this very slice holds is settled: it need not meet its
     other occurrences and goes to any shard, without its hash. So a passage that a third of the
-    corpus shares sends its own shard one occurrence per slice.
+    corpus shares, or that a text repeats over and over, sends its shard one occurrence per slice.
     """
     words = Texts.of(batch["text"]).words()
     firsts, counts = words.windows(window)
     word_hashes = words.hashes()
     hashes, routes = (hasher.windows(word_hashes, window)[firsts] for hasher in hashers)
-    doc_ids, variants = (np.repeat(batch[name].to_numpy(), counts) for name in SOURCE)
-    starts = firsts - np.repeat(words.offsets[:-1], counts)
+    codes, rows = _codes(hashes), np.repeat(np.arange(len(batch)), counts)
+    # Codes count up in order of first appearance. Only a window that recurs at all can be no first.
+    recurring = np.flatnonzero(np.bincount(codes)[codes] > 1)
+    highest = np.maximum.accumulate(_codes(rows[recurring] << 32 | codes[recurring]))
+    kept = np.delete(np.arange(len(codes)), recurring[np.diff(highest, prepend=-1) == 0])
+    hashes, routes, codes, rows = hashes[kept], routes[kept], codes[kept], rows[kept]
+    doc_ids, variants = (batch[name].to_numpy()[rows] for name in SOURCE)
+    starts = firsts[kept] - words.offsets[rows]
 
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
     earliest = np.full(len(codes), np.iinfo(np.int64).max)
     np.minimum.at(earliest, codes, doc_ids)
     settled = doc_ids > earliest[codes]
@@ -121,11 +132,30 @@ def _pack(
     )
 
 
-def _cut(batch: pa.RecordBatch) -> tuple:
+def _codes(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def _cut(window: int, batch: pa.RecordBatch) -> tuple:
+    """Remove the windows that begin in the ranges of ``removed``, wherever else a text has them."""
     texts = Texts.of(batch["text"])
     words = texts.words()
-    rows, *bounds = flat_spans(batch["removed"])
-    first, beyond = (words.offsets[rows] + np.minimum(end, words.counts[rows]) for end in bounds)
+    rows, first, beyond = flat_spans(batch["removed"])
+    if len(rows):
+        hashes, touched = RabinKarp().windows(words.hashes(), window), np.unique(rows)
+        counts = words.counts[touched] - window + 1
+        starts, owners = ranges(words.offsets[touched], counts), np.repeat(touched, counts)
+        codes = _codes(owners << 32 | _codes(hashes[starts]))
+        found = np.searchsorted(starts, ranges(words.offsets[rows] + first, beyond - first))
+        repeated = np.isin(codes, codes[found], kind="table")
+        starts, owners = starts[repeated], owners[repeated]
+        edges = run_edges(owners, np.cumsum(np.diff(starts, prepend=0) > window))
+        rows, first, beyond = owners[edges[:-1]], starts[edges[:-1]], starts[edges[1:] - 1] + window
     positions, text_ends = np.append(words.starts, len(texts.data)), texts.offsets[rows + 1]
     kept = texts.without(*(np.minimum(positions[word], text_ends) for word in (first, beyond)))
-    return words.counts, np.bincount(rows, beyond - first, len(batch)), kept.to_arrow()
+    bounds = [word - words.offsets[rows] for word in (first, beyond)]
+    removed = lists_of(
+        np.searchsorted(rows, np.arange(len(batch) + 1)),
+        pa.StructArray.from_arrays(bounds, ["start", "end"]),
+    )
+    return removed, words.counts, np.bincount(rows, beyond - first, len(batch)), kept.to_arrow()

@@ -2,8 +2,9 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 
-from quayside.llm import queries
+from quayside.llm import queries, substring_dedup
 from quayside.llm.rolling import BASES, RabinKarp
 from quayside.llm.substring_dedup import remove_repeated_windows
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashes, words_of
@@ -65,6 +66,16 @@ def test_odd_long_and_repeated_rows_match_brute_force(spark):
     assert_like_brute_force(docs, rows, 13)
 
 
+def test_a_periodic_text_sends_each_of_its_windows_once(spark):
+    for n_repeats in (100, 100_000):
+        texts = ["a b c " * n_repeats] * 2
+        batch = pa.record_batch({"source": [1, 2], "variant": [0, 0], "text": texts})
+        packed = substring_dedup._pack(batch, list(map(RabinKarp, BASES)), 13, 8)
+        assert len(packed["place"].flatten()) == 2 * 3
+    rows = [(n, f"{prose(n, 20)} {'a b c ' * 9_000} {prose(-n - 1, 20)} " * 2) for n in range(6)]
+    assert_like_brute_force(documents(spark, rows), rows, 13)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
 
