@@ -1,71 +1,80 @@
 """Nearest neighbours by cosine, from a vantage-point tree per shard.
 
-Rows are dealt to shards by a hash of their id, so equal vectors burden no one shard, and each shard
-becomes one row that holds its tree. Queries are dealt to blocks in the same way. Every block
-searches every tree, and the best of each query's findings are kept.
+A small vantage-point tree over a sample, the *router*, cuts the space into cells. A cell's rows are
+dealt to as many shards as they fill, so equal vectors burden no one shard, and each shard is stored
+once, as a row that holds its tree. A search streams queries past the trees twice:
+
+1. Each query visits one shard of its own cell, which gives it a first bound.
+2. It then visits the other shards of the cells that the router cannot rule out by that bound.
+
+Where vectors cluster, a query visits few shards. Where they fill many dimensions evenly, no bound
+rules much out: a query then goes to nearly every shard, and is compared with most of its rows.
 """
 
-from math import ceil
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.distributed.joins import join_back
+from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
 from quayside.llm import vp_tree
 from quayside.llm.batches import lists_of
+from quayside.llm.sharing import broadcast_model
+from quayside.llm.staging import bounded_sample
 from quayside.llm.vp_tree import Tree, Vectors
+from quayside.sinks.files import runs_of
+
+# The vector components in one shard, and in the router's sample, at most: 16 MB as doubles.
+PART_VALUES = 2**21
 
-# The vector components in one shard or one block of queries, on average: 4 MB as doubles.
-PART_VALUES = 2**19
+RELAXATIONS = (1.0, 1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0)
 
-_TREES = (
-    "dimensions int, shard long, ids array<long>, values array<double>, "
+_SAMPLED_PER_CELL = 16
+
+_CELL = ["dimensions", "cell"]
+_QUERY = ["query_id", "relaxation"]
+_TREE = (
+    "shard long, ids array<long>, values array<double>, "
     "order array<long>, vantages array<long>, radii array<double>"
 )
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_MEETING = ("dimensions", "shard", "block")
+_FOUND = "query_id long, relaxation double, n_compared long, ids array<long>, scores array<double>"
 
 
 def nearest(
     queries: DataFrame,
     candidates: DataFrame,
     k: int = 5,
-    relaxation: float = 2.0,
+    relaxation: float | None = None,
     part_values: int = PART_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` candidates of the largest cosine, leaving out the one with its own id.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if
     its id is null, or its vector is null, empty, zero or has a null or non-finite component. Only
-    vectors of equal length are compared, and of those that share an id only the least one counts.
+    vectors of equal length are compared, however long, and of those that share an id only the least
+    one counts.
 
     Args:
         relaxation: 1 gives the exact result. A larger factor prunes more, and may lose a neighbour
-            that is at most that factor nearer than the k-th one found; see :func:`recall`.
+            that is at most that factor nearer than the k-th one found. By default it is chosen by
+            :meth:`Index.choose_relaxation`.
 
     Returns:
         ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and ``score``, the
         cosine of the original vectors in double precision.
     """
-    if k < 1 or relaxation < 1:
+    if k < 1 or (relaxation is not None and relaxation < 1):
         raise ValueError("k and the relaxation must be at least 1")
-    points, n_shards = _dealt(candidates, "shard", part_values)
-    asked, n_blocks = _dealt(queries, "block", part_values)
-    trees = points.groupBy("dimensions", "shard").applyInArrow(_grow, _TREES)
-
-    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(tree, block, k, relaxation) if tree and block else _FOUND.empty_table()
-
-    trees_by_block, queries_by_shard = (
-        deal_out(side.withColumn(other, F.explode(F.expr(f"sequence(0L, {n - 1})"))), *_MEETING)
-        for side, other, n in ((trees, "block", n_blocks), (asked, "shard", n_shards))
-    )
-    meetings = trees_by_block.groupBy(*_MEETING).cogroup(queries_by_shard.groupBy(*_MEETING))
-    found = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    index = Index.of(candidates, part_values)
+    return index.search(queries, k, relaxation or index.choose_relaxation(queries, k))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -76,43 +85,157 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return n_found / n_true if n_true else 1.0
 
 
-def _dealt(rows: DataFrame, part: str, part_values: int) -> tuple[DataFrame, int]:
-    """The usable rows with their ``dimensions`` and their part, and the number of parts."""
-    usable = rows.selectExpr(
-        "bigint(vec_id) AS vec_id", "embedding AS vector", "size(embedding) AS dimensions"
-    ).where(
+@dataclass(frozen=True)
+class Index:
+    """The stored trees of all usable candidates, for any number of searches."""
+
+    _routers: Broadcast
+    _cells: DataFrame
+    _trees: DataFrame
+
+    @classmethod
+    def of(cls, candidates: DataFrame, part_values: int = PART_VALUES) -> "Index":
+        """Index every row. Only the router is fitted, to at most ``part_values`` components."""
+        points = materialize(_usable(candidates))
+        routers = broadcast_model(candidates.sparkSession, _fit_routers(points, part_values))
+        placed = materialize(_routed(points, routers))
+        n_shards = F.ceil(F.col("count") * F.col("dimensions") / part_values).alias("n_shards")
+        cells = materialize(placed.groupBy(*_CELL).count().select("*", n_shards))
+        dealt = join_back(placed, cells, _CELL, "count", "inner", ["vec_id"])
+        shards = deal_out(dealt.select(_shard("vec_id"), "vec_id", "vector"), "shard")
+        return cls(routers, cells, materialize(shards.groupBy("shard").applyInArrow(_grow, _TREE)))
+
+    def search(self, queries: DataFrame, k: int, relaxation: float) -> DataFrame:
+        """See :func:`nearest`."""
+        best = _ranked(self._findings(_usable(queries), k, [relaxation]), k)
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def measure(
+        self, queries: DataFrame, k: int, n_queries: int = 200, factors: Sequence = RELAXATIONS
+    ) -> DataFrame:
+        """Per ``relaxation``, the ``recall`` and ``n_compared`` pairs over a sample of queries."""
+        sample = bounded_sample(materialize(_usable(queries)), n_queries, "vec_id")
+        found = materialize(self._findings(sample, k, sorted({1, *factors})))
+        best = _ranked(found, k)
+        exact = best.where("relaxation = 1").select("query_id", "vec_id")
+        hits = best.join(exact, exact.columns).groupBy("relaxation").count()
+        costs = found.groupBy("relaxation").agg(F.sum("n_compared").alias("n_compared"))
+        share = f"nvl(try_divide(nvl(count, 0), {exact.count()}), 1) AS recall"
+        return costs.join(hits, "relaxation", "left").selectExpr(*costs.columns, share)
+
+    def choose_relaxation(self, queries: DataFrame, k: int, min_recall: float = 0.96) -> float:
+        """The largest factor at which :meth:`measure` finds this recall."""
+        enough = self.measure(queries, k).where(F.col("recall") >= min_recall)
+        return enough.agg(F.max("relaxation")).first()[0] or 1.0
+
+    def _findings(self, queries: DataFrame, k: int, factors: Sequence[float]) -> DataFrame:
+        """What each visited shard has for each query under each factor."""
+        factor = F.explode(F.lit([float(factor) for factor in factors])).alias("relaxation")
+        homes = _routed(queries, self._routers).withColumnRenamed("vec_id", "query_id")
+        # There is at most one cell per sampled vector, and one for each other length of vector.
+        cells = F.broadcast(self._cells)
+        first = materialize(
+            homes.join(cells, _CELL, "left").select(
+                "query_id", factor, "dimensions", "vector", _shard("query_id")
+            )
+        )
+        at_home = materialize(self._visit(first.withColumn("floor", F.lit(-np.inf)), k))
+        floors = _ranked(at_home, k).where(F.col("rank") == k).select(*_QUERY, "score")
+        bounded = first.join(floors, _QUERY, "left").selectExpr(
+            *_QUERY, "dimensions", "vector", "shard AS home", "nvl(score, double('-inf')) AS floor"
+        )
+        reached = _routed(bounded, self._routers).join(cells, _CELL)
+        others = reached.withColumn("part", F.expr("explode(sequence(0, n_shards - 1))"))
+        others = others.withColumn("shard", F.xxhash64(*_CELL, "part")).where("shard <> home")
+        return at_home.unionByName(self._visit(others, k))
+
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        """Bring each tree to one task, once, and stream its visitors past it."""
+        trees = self._trees.selectExpr("shard", "struct(* EXCEPT (shard)) AS tree")
+        both = trees.unionByName(visits.select("shard", *_QUERY, "floor", "vector"), True)
+        ordered = deal_out(both, "shard").sortWithinPartitions("shard", F.isnull("tree"))
+        return ordered.mapInArrow(partial(_search, k), _FOUND)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    usable = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector").where(
         "vec_id IS NOT NULL AND exists(vector, x -> x <> 0)"
         " AND forall(vector, x -> abs(double(x)) < double('Infinity'))"
     )
-    n_parts = ceil((usable.agg(F.sum("dimensions")).first()[0] or 1) / part_values)
-    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), n_parts)), n_parts
+    least = usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return least.withColumn("dimensions", F.size("vector"))
+
+
+def _shard(id_column: str) -> Column:
+    return F.xxhash64(*_CELL, F.pmod(F.xxhash64(id_column), "n_shards")).alias("shard")
+
+
+def _ranked(findings: DataFrame, k: int) -> DataFrame:
+    pairs = findings.selectExpr(*_QUERY, "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
+    rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _fit_routers(points: DataFrame, part_values: int) -> dict[int, tuple[Tree, Vectors]]:
+    """A router for each length of vector in the sample. Other lengths have a single cell."""
+    n_values, longest = points.agg(F.sum("dimensions"), F.max("dimensions")).first()
+    if not n_values or n_values <= part_values:
+        return {}
+    n_cells = -(-n_values // part_values)
+    size = max(min(_SAMPLED_PER_CELL * n_cells, part_values // longest), 1)
+    sample = bounded_sample(points, size, "vec_id").toArrow().combine_chunks().to_batches()
+    groups = {n: _vectors(rows, "vec_id") for batch in sample for n, rows in _by_length(batch)}
+    return {n: (vp_tree.grow(group, max(size // n_cells, 2)), group) for n, group in groups.items()}
+
+
+def _routed(rows: DataFrame, routers: Broadcast) -> DataFrame:
+    """Each row with its own ``cell`` or, if it has a ``floor``, with each cell within its reach."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, group in (item for batch in batches for item in _by_length(batch)):
+            reached = [(0, np.arange(len(group)))]
+            if length in routers.value:
+                bound = [group[n].to_numpy() for n in ("floor", "relaxation") if n in names]
+                reached = vp_tree.leaves(*routers.value[length], _vectors(group, names[0]), *bound)
+            for cell, who in reached:
+                yield group.take(who).append_column("cell", pa.array(np.full(len(who), cell)))
+
+    names = rows.columns
+    return rows.mapInArrow(route, rows.selectExpr("*", "0L AS cell").schema)
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    lengths = batch["dimensions"].to_numpy()
+    return ((int(length), batch.filter(lengths == length)) for length in np.unique(lengths))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and the vector of each."""
-    ids = rows["vec_id"].to_numpy()
-    values = rows["vector"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
-    values = values.reshape(len(ids), -1)
-    if len(np.unique(ids)) < len(ids):
-        least_first = np.lexsort(values.T[::-1])
-        ids, values = ids[least_first], values[least_first]
-    ids, firsts = np.unique(ids, return_index=True)
-    return ids, values[firsts]
+def _vectors(rows: pa.RecordBatch, id_column: str) -> Vectors:
+    values = rows["vector"].flatten().cast(pa.float64()).to_numpy()
+    return Vectors.of(rows[id_column].to_numpy(), values.reshape(len(rows), -1))
 
 
 def _grow(shard: pa.Table) -> pa.Table:
-    ids, values = _matrix(shard)
-    tree = vp_tree.grow(Vectors.of(ids, values))
-    row = shard.select(["dimensions", "shard"]).slice(0, 1)
-    for name, array in {"ids": ids, "values": values.ravel(), **tree._asdict()}.items():
+    [rows] = shard.sort_by("vec_id").combine_chunks().to_batches()
+    points, row = _vectors(rows, "vec_id"), shard.select(["shard"]).slice(0, 1)
+    arrays = {"ids": points.ids, "values": points.values.ravel(), **vp_tree.grow(points)._asdict()}
+    for name, array in arrays.items():
         row = row.append_column(name, lists_of([0, len(array)], array))
     return row
 
 
-def _search(row: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    names = ("ids", "values", *Tree._fields)
-    ids, values, *tree = (row[name][0].values.to_numpy() for name in names)
-    points, queries = Vectors.of(ids, values.reshape(len(ids), -1)), Vectors.of(*_matrix(block))
-    best = vp_tree.search(Tree(*tree), points, queries, k, relaxation)
-    query, place = np.nonzero(np.isfinite(best.scores))
-    return pa.table([queries.ids[query], best.ids[query, place], best.scores[query, place]], _FOUND)
+def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's first row is its tree, unless no row was dealt to it."""
+    for _, slices in runs_of(batches, "shard"):
+        head = next(slices)
+        if not head["tree"][0].is_valid:
+            continue
+        ids, values, *tree = (part.values.to_numpy() for part in head["tree"][0].values())
+        points = Vectors.of(ids, values.reshape(len(ids), -1))
+        for rows in filter(len, chain([head.slice(1)], slices)):
+            bounds = rows["relaxation"].to_numpy(), rows["floor"].to_numpy()
+            best = vp_tree.search(Tree(*tree), points, _vectors(rows, "query_id"), k, *bounds)
+            found = np.isfinite(best.scores)
+            offsets = np.append(0, found.sum(axis=1).cumsum())
+            lists = [lists_of(offsets, matrix[found]) for matrix in (best.ids, best.scores)]
+            columns = [*rows.select(_QUERY).columns, best.n_compared, *lists]
+            yield pa.record_batch(columns, [*_QUERY, "n_compared", "ids", "scores"])

@@ -6,6 +6,7 @@ the inner child ``2 * i + 1`` and the outer child ``2 * i + 2``, and rows lie in
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -45,13 +46,13 @@ class Nearest(NamedTuple):
 
     ids: np.ndarray
     scores: np.ndarray
-    n_compared: int
+    n_compared: np.ndarray
 
 
-def grow(points: Vectors) -> Tree:
-    """Split until no leaf has more than ``LEAF_ROWS`` rows."""
+def grow(points: Vectors, leaf_rows: int = LEAF_ROWS) -> Tree:
+    """Split until no leaf has more than ``leaf_rows`` rows, which must be two or more."""
     order = np.arange(len(points.ids))
-    n_inner = (1 << ((len(order) - 1) // LEAF_ROWS).bit_length()) - 1
+    n_inner = (1 << ((len(order) - 1) // leaf_rows).bit_length()) - 1
     vantages, radii, parts = np.zeros(n_inner, np.int64), np.zeros(n_inner), [order]
     for node in range(n_inner):
         rows = parts[node]
@@ -64,31 +65,56 @@ def grow(points: Vectors) -> Tree:
     return Tree(order, vantages, radii)
 
 
-def search(tree: Tree, points: Vectors, queries: Vectors, k: int, relaxation: float) -> Nearest:
+def search(
+    tree: Tree,
+    points: Vectors,
+    queries: Vectors,
+    k: int,
+    relaxation: np.ndarray | float,
+    floor: np.ndarray | float = -np.inf,
+) -> Nearest:
     """Each query's ``k`` nearest points but the one with its own id; ties go to the smaller id.
 
     A subtree is skipped if ``relaxation`` times its least possible distance exceeds that of the
     k-th best point so far. At 1 nothing nearer can be lost. Above 1, a lost point is at most that
-    factor nearer than the k-th one found.
+    factor nearer than the k-th one found. Points whose cosine is below ``floor`` are not wanted.
+    Both may differ from query to query.
     """
     everyone = np.arange(len(queries.ids))
-    ids, scores = np.zeros((len(everyone), k), np.int64), np.full((len(everyone), k), -np.inf)
-    home, n_compared = np.zeros(len(everyone), np.int64), 0
+    relaxation, floor = (np.broadcast_to(value, len(everyone)) for value in (relaxation, floor))
+    scores = np.repeat(np.nextafter(floor, -np.inf)[:, None], k, axis=1)
+    ids, (home, n_compared) = np.zeros(scores.shape, np.int64), np.zeros((2, len(floor)), np.int64)
 
-    def own_side(_: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return beyond < 0, beyond >= 0
+    # Each query's own leaf gives it a first bound, with which it then visits the others.
+    for leaf, rows, who in _walk(tree, points, queries, _own_side, 0, tree.order, everyone):
+        home[who], n_compared[who] = leaf, len(rows)
+        _offer(points, rows, queries, who, ids, scores)
+    in_reach = partial(_sides_in_reach, scores[:, -1], relaxation)
+    for leaf, rows, who in _walk(tree, points, queries, in_reach, 0, tree.order, everyone):
+        visitors = who[home[who] != leaf]
+        n_compared[visitors] += len(rows)
+        _offer(points, rows, queries, visitors, ids, scores)
+    return Nearest(ids, np.where(scores < floor[:, None], -np.inf, scores), n_compared)
 
-    def sides_in_reach(who: np.ndarray, beyond: np.ndarray) -> Iterator[np.ndarray]:
-        for gap in (beyond, -beyond):
-            yield (gap - _SLACK) * relaxation <= _distance(scores[who, -1])
 
-    # Each query's own leaf gives it a first bound, with which it then visits the others.
-    for leaf, rows, who in _walk(tree, points, queries, own_side, 0, tree.order, everyone):
-        home[who] = leaf
-        n_compared += _offer(points, rows, queries, who, ids, scores)
-    for leaf, rows, who in _walk(tree, points, queries, sides_in_reach, 0, tree.order, everyone):
-        n_compared += _offer(points, rows, queries, who[home[who] != leaf], ids, scores)
-    return Nearest(ids, scores, n_compared)
+def leaves(
+    tree: Tree, points: Vectors, queries: Vectors, *bound: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf with the queries that lie in it or, given floors and relaxations, may reach it."""
+    sides = partial(_sides_in_reach, *bound) if bound else _own_side
+    walked = _walk(tree, points, queries, sides, 0, tree.order, np.arange(len(queries.ids)))
+    return ((leaf, who) for leaf, _, who in walked)
+
+
+def _own_side(_: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return beyond < 0, beyond >= 0
+
+
+def _sides_in_reach(
+    floors: np.ndarray, relaxations: np.ndarray, who: np.ndarray, beyond: np.ndarray
+) -> Iterator[np.ndarray]:
+    for gap in (beyond, -beyond):
+        yield (gap - _SLACK) * relaxations[who] <= _distance(floors[who])
 
 
 def _walk(
@@ -123,10 +149,10 @@ def _offer(
     who: np.ndarray,
     ids: np.ndarray,
     scores: np.ndarray,
-) -> int:
-    """Merge a leaf's rows into the best ``ids`` and ``scores``; return the pairs compared."""
+) -> None:
+    """Merge a leaf's rows into the best ``ids`` and ``scores``."""
     promising = queries.units[who] @ points.units[rows].T >= scores[who, -1:] - _SLACK
-    n_compared, improved = promising.size, promising.any(axis=1)
+    improved = promising.any(axis=1)
     who = who[improved]
     query, point = np.nonzero(promising[improved] & (queries.ids[who, None] != points.ids[rows]))
     exact = np.full((len(who), len(rows)), -np.inf)
@@ -137,7 +163,6 @@ def _offer(
     all_scores = np.hstack([scores[who], exact])
     best = np.lexsort((all_ids, -all_scores))[:, : ids.shape[1]]
     ids[who], scores[who] = (np.take_along_axis(part, best, 1) for part in (all_ids, all_scores))
-    return n_compared
 
 
 def _dots(one: np.ndarray, other: np.ndarray) -> np.ndarray:

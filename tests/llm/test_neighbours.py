@@ -5,6 +5,7 @@ import numpy as np
 from quayside.llm import neighbours, queries, vp_tree
 from tests.llm.support import stored, table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.scans import stages_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -40,7 +41,7 @@ def test_a_larger_factor_prunes_more_and_keeps_its_guarantee():
     tree = vp_tree.grow(points)
     exact, relaxed = (vp_tree.search(tree, points, asked, 5, factor) for factor in (1, 2))
     assert (exact.ids == np.argsort(-asked.units @ points.units.T)[:, :5]).all()
-    assert relaxed.n_compared < 0.7 * exact.n_compared < 0.1 * 100 * 20_000
+    assert relaxed.n_compared.sum() < 0.7 * exact.n_compared.sum() < 0.1 * 100 * 20_000
     assert (1 - relaxed.scores <= 2**2 * (1 - exact.scores)).all()
     assert np.mean([np.isin(*pair).mean() for pair in zip(exact.ids, relaxed.ids)]) >= 0.9
 
@@ -53,6 +54,31 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert_same_rows(rows_of(neighbours.nearest(held, held)), brute_force(usable, [1, 2, 3, 4], 5))
 
 
+def test_clustered_queries_skip_most_shards_and_trees_move_twice_however_many_ask(spark):
+    chance = np.random.default_rng(2)
+    centres = chance.standard_normal((40, 16))[chance.integers(40, size=12_000)]
+    vectors = centres + 0.02 * chance.standard_normal(centres.shape)
+    rows = list(enumerate(vectors.tolist()))
+    held, found = table(spark, rows, SCHEMA), []
+    index = neighbours.Index.of(held, part_values=500 * 16)
+    stages = stages_of(spark, lambda: found.extend(rows_of(index.search(held, 5, relaxation=1))))
+    expected = brute_force(rows, range(0, 12_000, 1_000), 5)
+    assert_same_rows([row for row in found if row[0] % 1_000 == 0], expected)
+    # Sending every query to each of the 24 or more shards would alone take 24 times the vectors.
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 16 * vectors.nbytes
+
+    exact, *_, loosest = sorted(index.measure(held, 5, n_queries=100).collect())
+    assert exact.recall == 1 >= loosest.recall
+    assert loosest.n_compared < exact.n_compared < 0.2 * 100 * len(rows)
+
+
+def test_vectors_longer_than_a_shard(spark):
+    rows = list(enumerate(np.random.default_rng(3).standard_normal((8, 50_000)).tolist()))
+    held = table(spark, rows, SCHEMA)
+    found = neighbours.nearest(held, held, 3, relaxation=1, part_values=40_000)
+    assert_same_rows(rows_of(found), brute_force(rows, range(8), 3))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     held = table(spark, [], SCHEMA)
     assert neighbours.nearest(held, held).collect() == []
