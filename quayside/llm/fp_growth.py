@@ -4,12 +4,16 @@ As in Li et al., "PFP: Parallel FP-Growth for Query Recommendation" (2008), Spar
 conditional pattern base, and one task grows the rules whose rarest item it is. Spark's own FPGrowth
 cannot prune: it lists all ``2**k`` subsets of ``k`` items that often come together.
 
+A base that could be too much for one task, by the number or the length of its paths, is not given
+to one. Spark splits it by its next item instead, again and again, until every base is light.
+
 An item that shuts out none of a rule's counterexamples cannot raise the confidence of that rule or
 of any longer one. Skipping such items loses no rule that is more confident than all its parts.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -17,73 +21,123 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quayside.distributed.joins import join_back
+from quayside.distributed.metrics import materialize_counting
+from quayside.distributed.scratch import materialize
 from quayside.distributed.sizing import deal_out
 
+# A task grows a base only if its paths have at most this many subsets in all.
+MAX_SUBSETS = 2**20
+
 _RULE = pa.schema(
     {
-        "items": pa.list_(pa.int32()),
+        "items": pa.list_(pa.string()),
         "n": pa.int64(),
         "confidence": pa.float64(),
         "label": pa.bool_(),
     }
 )
 
+# A base belongs to a rule, and knows the best confidence and the counterexamples of its parent.
+_BASE = ["items", "label", "to_beat", "n_to_shut_out"]
+
 _RULES_PER_ARROW_BATCH = 10_000
 
 
-def grow_rules(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+def grow_rules(
+    baskets: DataFrame, least: float, min_confidence: float, max_subsets: int = MAX_SUBSETS
+) -> DataFrame:
     """Rules that ``n >= least`` baskets bear out, among them all that beat each of their parts.
 
     Args:
-        baskets: A boolean ``label``, and sorted ``items`` numbered from the most frequent one.
+        baskets: A boolean ``label``, and ``items`` in one order, best from the most frequent one.
+        max_subsets: Bounds the work of one task on one base.
 
     Returns:
         Each rule's ``items``, ``n``, ``confidence`` and ``label``.
     """
 
     def grow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bases = {False: Counter(), True: Counter()}
+        (items, label, best), backing, opposing = (k.as_py() for k in key), Counter(), Counter()
         for batch in batches:
-            for row in batch.to_pylist():
-                bases[row["label"]][tuple(row["path"])] = row["n"]
-        rules = (
-            {"items": items, "n": n, "confidence": confidence, "label": label}
-            for label, base in bases.items()
-            if base.total() >= least
-            for items, n, confidence in _grow([key[0].as_py()], base, bases[not label], least)
-            if confidence >= min_confidence
+            counted = batch.select(["path", "n_for", "n_against"]).to_pydict().values()
+            for path, n_for, n_against in zip(*counted):
+                backing[tuple(path)], opposing[tuple(path)] = n_for, n_against
+        grown = _extensions(items, +backing, +opposing, least, best)
+        for chunk in batched(grown, _RULES_PER_ARROW_BATCH):
+            yield pa.record_batch([*zip(*chunk), [label] * len(chunk)], _RULE)
+
+    heavy = baskets.groupBy("items", "label").count().selectExpr(
+        "items AS path",
+        "stack(2, label, count, 0L, NOT label, 0L, count) AS (label, n_for, n_against)",
+        "cast(array() AS array<string>) AS items",
+        "0D AS best",
+        "bigint(NULL) AS n_opposed",
+    )
+    rules, n_heavy = [], 1
+    while n_heavy:
+        paths = materialize(_split(heavy))
+        bases, n_heavy = materialize_counting(_judged(paths, least, max_subsets), "is_heavy")
+        growing = bases.where("n_opposed > 0").drop("n", "confidence")
+        judged = join_back(paths, growing, _BASE[:2], "n_paths", "inner", ["path"])
+        light = deal_out(judged.where("NOT is_heavy"), *_BASE[:2]).groupBy(*_BASE[:2], "best")
+        rules += [
+            bases.where("confidence IS NOT NULL").select(_RULE.names),
+            light.applyInArrow(grow, from_arrow_schema(_RULE)),
+        ]
+        heavy = judged.where("is_heavy")
+    return reduce(DataFrame.union, rules).where(F.col("confidence") >= min_confidence)
+
+
+def _split(paths: DataFrame) -> DataFrame:
+    """From the paths of some bases, those of the base of each further item."""
+    return (
+        paths.selectExpr("*", "posexplode(path) AS (depth, item)")
+        .groupBy(
+            F.array_append("items", F.col("item")).alias("items"),
+            "label",
+            F.col("best").alias("to_beat"),
+            F.col("n_opposed").alias("n_to_shut_out"),
+            F.slice("path", 1, F.col("depth")).alias("path"),
         )
-        for chunk in batched(rules, _RULES_PER_ARROW_BATCH):
-            yield pa.RecordBatch.from_pylist(list(chunk), _RULE)
-
-    paths = (
-        baskets.groupBy("items", "label")
-        .count()
-        .selectExpr("*", "posexplode(items) AS (depth, item)")
-        .groupBy("item", "label", F.slice("items", 1, F.col("depth")).alias("path"))
-        .agg(F.sum("count").alias("n"))
+        .agg(F.sum("n_for").alias("n_for"), F.sum("n_against").alias("n_against"))
     )
-    return deal_out(paths, "item").groupBy("item").applyInArrow(grow, from_arrow_schema(_RULE))
-
-
-def _grow(
-    items: list[int], backing: Counter, opposing: Counter, least: float, to_beat: float = 0.0
-) -> Iterator[tuple[list[int], int, float]]:
-    """A rule and its extensions, from the counted paths of its examples and counterexamples."""
-    n, n_against = backing.total(), opposing.total()
-    if (confidence := n / (n + n_against)) > to_beat:
-        to_beat = confidence
-        yield items, n, confidence
-    against, undecided = _item_counts(opposing), set()
+
+
+def _judged(paths: DataFrame, least: float, max_subsets: int) -> DataFrame:
+    """The bases worth growing. Their rule has a ``confidence`` only if it beats its parents."""
+    return (
+        paths.groupBy(*_BASE)
+        .agg(
+            F.sum("n_for").alias("n"),
+            F.sum("n_against").alias("n_opposed"),
+            F.count("*").alias("n_paths"),
+            F.expr("sum(pow(2, size(path))) AS n_subsets"),
+        )
+        .where(f"n >= {least} AND NOT n_opposed <=> n_to_shut_out")
+        .withColumn("best", F.expr("greatest(n / (n + n_opposed), to_beat)"))
+        .selectExpr(
+            *("items", "label", "n", "n_opposed", "n_paths", "best"),
+            "nullif(best, to_beat) AS confidence",
+            f"n_opposed > 0 AND n_subsets > {max_subsets} AS is_heavy",
+        )
+    )
+
+
+def _extensions(
+    items: list[str], backing: Counter, opposing: Counter, least: float, to_beat: float
+) -> Iterator[tuple[list[str], int, float]]:
+    """A rule's extensions, from the counted paths of its examples and counterexamples."""
+    n_against, against, undecided = opposing.total(), _item_counts(opposing), {}
     for item, n_held in _item_counts(backing).items():
         if n_held >= least and against[item] < n_against:
+            if (confidence := n_held / (n_held + against[item])) > to_beat:
+                yield [*items, item], n_held, confidence
             if against[item]:
-                undecided.add(item)
-            else:
-                yield [*items, item], n_held, 1.0
+                undecided[item] = max(confidence, to_beat)
     backed, opposed = _bases(backing, undecided), _bases(opposing, undecided)
-    for item in undecided:
-        yield from _grow([*items, item], backed.pop(item), opposed.pop(item), least, to_beat)
+    for item, best in undecided.items():
+        yield from _extensions([*items, item], backed.pop(item), opposed.pop(item), least, best)
 
 
 def _item_counts(paths: Counter) -> Counter:
@@ -94,7 +148,7 @@ def _item_counts(paths: Counter) -> Counter:
     return counts
 
 
-def _bases(paths: Counter, wanted: set[int]) -> dict[int, Counter]:
+def _bases(paths: Counter, wanted: Collection[str]) -> dict[str, Counter]:
     """The conditional pattern base of each wanted item: the wanted items that lead up to it."""
     bases = defaultdict(Counter)
     for path, n in paths.items():

@@ -2,69 +2,79 @@
 
 FP-growth finds the combinations of URL tokens that go with a verdict often enough (support) and
 reliably enough (confidence). The best rule that a URL holds all tokens of decides, as in Liu, Hsu
-and Ma, "Integrating Classification and Association Rule Mining" (1998). Rules are found through an
-inverted index of bounded size, so judging needs no shuffle and a hot host costs nothing extra.
+and Ma, "Integrating Classification and Association Rule Mining" (1998).
+
+Rules stay in a table, however many there are. It is an inverted index: each rule is listed under
+its rarest token, and a join on that token finds the few rules that a URL could fit. URLs with the
+same tokens are matched once, so a hot host costs nothing extra.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.distributed.scratch import materialize, scratch_scope
-from quayside.llm.batches import add_columns
-from quayside.llm.fp_growth import grow_rules
-from quayside.llm.sharing import broadcast_model
+from quayside.distributed.joins import join_back, lookup
+from quayside.distributed.metrics import materialize_counting
+from quayside.distributed.scratch import materialize
+from quayside.distributed.sizing import fan_out
+from quayside.llm.fp_growth import MAX_SUBSETS, grow_rules
+from quayside.llm.staging import staged
 
 ALLOW, BLOCK = "allow", "block"
 
-
-class Rule(NamedTuple):
-    """URLs with all these tokens have the verdict in a share ``confidence`` of their labels."""
-
-    tokens: frozenset[str]
-    verdict: str
-    confidence: float
-    support: float
+# Better rules come first: those with more confidence, then more support, then fewer tokens.
+_GRADE = "struct(-confidence, -support, size(rule_tokens))"
 
 
-class RuleIndex:
-    """Rules, best first, each listed under that of its tokens which the fewest rules have.
+@dataclass(frozen=True)
+class MinedRules:
+    """The stored result of :func:`mine_rules`.
 
-    Better means more confidence, then more support, then fewer tokens. A rule that holds all the
-    tokens of a better one could never decide, and is left out.
-
-    Args:
-        twins: For a token that may stand in for another, the one under which the rules name both.
+    Attributes:
+        rules: URLs with all ``rule_tokens`` have the ``verdict`` in a share ``confidence`` of their
+            labels, and make up a share ``support`` of all. ``key`` is the rarest of the tokens. A
+            rule that holds all tokens of a better one could never decide, and is left out.
+        tokens: Each frequent ``token`` with its ``name``. Tokens that the same labelled URLs hold
+            are twins: rules have only their common name, and any of them can stand in for it.
     """
 
-    def __init__(self, rules: Iterable[Rule], twins: Mapping[str, str] | None = None):
-        ranked = sorted(rules, key=_rank)
-        uses = Counter(token for rule in ranked for token in rule.tokens)
-        self.rules: list[Rule] = []
-        self._twins = dict(twins or {})
-        self._postings: dict[str, list[tuple[tuple, Rule]]] = defaultdict(list)
-        for rule in ranked:
-            if self.best(rule.tokens) is None:
-                self._postings[min(sorted(rule.tokens), key=uses.get)].append((_grade(rule), rule))
-                self.rules.append(rule)
-
-    def best(self, tokens: Collection[str]) -> Rule | None:
-        """The best rule all of whose tokens are among these, naming the twins that are."""
-        own = {self._twins.get(token, token): token for token in sorted(tokens, reverse=True)}
-        held, fitting, to_match = set(own), [], None
-        for token in held:
-            for grade, rule in self._postings.get(token, ()):
-                if fitting and grade > to_match:
-                    break
-                if rule.tokens <= held:
-                    fitting.append(rule._replace(tokens=frozenset(map(own.get, rule.tokens))))
-                    to_match = grade
-        return min(fitting, key=_rank, default=None)
+    rules: DataFrame
+    tokens: DataFrame
+
+    def match(self, rows: DataFrame) -> DataFrame:
+        """Add the best rule for each row's distinct ``tokens``, or nulls if none fits.
+
+        ``mined_rule`` has the row's own tokens that fit it, which also break ties between rules.
+        The others are ``mined_verdict`` and ``confidence``.
+        """
+        lists = rows.groupBy("tokens").count()
+        lists = materialize(lists.withColumn("list_id", F.monotonically_increasing_id()))
+        held = lists.select("list_id", F.explode("tokens").alias("token"))
+        baskets = (
+            lookup(held, self.tokens, ["token"], "inner", ["list_id"])
+            .groupBy("list_id")
+            .agg(F.sort_array(F.collect_list(F.struct("name", "token"))).alias("held"))
+            .withColumn("names", F.array_distinct("held.name"))
+        )
+        own = "transform(rule_tokens, name -> held[int(array_position(held.name, name)) - 1].token)"
+        best = (
+            _fitting(materialize(baskets), self.rules)
+            .groupBy("list_id")
+            .agg(F.expr(f"min(({_GRADE}, sort_array({own}) AS own, verdict, confidence)) AS best"))
+            .join(lists, "list_id")
+        )
+        whole = rows.selectExpr("tokens", "struct(*) AS row", "spark_partition_id() AS split")
+        joined = join_back(whole, best, ["tokens"], "count", "left", ["split"])
+        matched = (
+            F.col("row")
+            .withField("mined_rule", F.array_join("best.own", " "))
+            .withField("mined_verdict", F.col("best.verdict"))
+            .withField("confidence", F.col("best.confidence"))
+        )
+        return joined.select(matched.alias("row")).select("row.*")
 
 
 def host(url: Column) -> Column:
@@ -94,77 +104,86 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
-) -> RuleIndex:
+    max_subsets: int = MAX_SUBSETS,
+) -> MinedRules:
     """Mine rules from all rows of ``url`` and ``blocked``; rows that lack either are ignored.
 
-    Every token of every URL counts, and a rule may be of any length. The index judges any URL as
-    the list of all combinations with enough support and confidence would.
+    Every token of every URL counts, however long it is, and a rule may be of any length. The rules
+    judge any URL as the list of all combinations with enough support and confidence would. Repeated
+    rows count as often as they occur, and other columns are not read.
 
     Args:
         min_support, min_count: The share and the number of labelled URLs that must bear a rule out.
+        max_subsets: Bounds the work of one task; the result does not depend on it.
     """
-    with scratch_scope():
-        examples = materialize(
-            labelled.dropna(subset=["url", "blocked"]).select(
-                F.monotonically_increasing_id().alias("example"),
-                url_tokens(F.col("url")).alias("tokens"),
-                "blocked",
+    examples, n_examples = materialize_counting(
+        labelled.dropna(subset=["url", "blocked"]).select(
+            F.monotonically_increasing_id().alias("example"),
+            url_tokens(F.col("url")).alias("tokens"),
+            "blocked",
+        )
+    )
+    least = max(min_count, min_support * n_examples, 1)
+    held = examples.select("example", "blocked", F.explode("tokens").alias("token"))
+    tokens = materialize(_frequent_tokens(held, least))
+
+    def unbeaten_rules() -> DataFrame:
+        baskets = (
+            lookup(held, tokens, ["token"], "inner", ["example"])
+            .groupBy("example", F.col("blocked").alias("label"))
+            .agg(F.expr("sort_array(collect_set((-n, name))).name AS items"))
+        )
+        rules = materialize(
+            grow_rules(baskets, least, min_confidence, max_subsets).selectExpr(
+                "sort_array(items) AS rule_tokens",
+                f"IF(label, '{BLOCK}', '{ALLOW}') AS verdict",
+                "confidence",
+                f"n / {n_examples} AS support",
+                "items[0] AS key",
             )
         )
-        n_examples = examples.count()
-        least = max(min_count, min_support * n_examples, 1)
-        if n_examples < least:
-            return RuleIndex([])
-        groups = _frequent_twins(examples, least)
-        names = [group[0] for group in groups]
-        grown = materialize(grow_rules(_baskets(examples, groups), least, min_confidence))
-        rules = []
-        # Short rules come first, so that the executors can drop the longer ones that they beat.
-        for [size] in sorted(grown.select(F.size("items")).distinct().collect()):
-            kept = _unbeaten(grown.where(F.size("items") == size), RuleIndex(rules), names)
-            for items, n, confidence, blocked in kept.collect():
-                tokens = frozenset(names[item] for item in items)
-                rules.append(Rule(tokens, BLOCK if blocked else ALLOW, confidence, n / n_examples))
-    return RuleIndex(rules, {twin: name for name, *twins in groups for twin in twins})
-
-
-def judge(pages: DataFrame, listed: Mapping[str, str], mined: RuleIndex) -> DataFrame:
-    """Give every row a verdict by its ``url`` alone.
-
-    A URL that is null or lacks ``://`` has an empty host and path. What no rule fits is allowed.
+        tried = rules.selectExpr("rule_tokens AS names", "verdict AS own", f"{_GRADE} AS grade")
+        beaten = _fitting(tried, rules).where(f"struct({_GRADE}, verdict) < struct(grade, own)")
+        named = beaten.selectExpr("names AS rule_tokens", "own AS verdict").distinct()
+        return rules.join(named, named.columns, "anti")
 
-    Args:
-        listed: Verdicts by rule, such as ``example.com/en/``. A rule fits its host and all
-            subdomains if the path starts with the rule's. The longest rule that fits wins, and any
-            listed rule goes before the mined ones.
+    return MinedRules(staged(labelled.sparkSession, unbeaten_rules), tokens.drop("n"))
 
-    Returns:
-        ``pages`` with ``host``, ``path``, ``tokens``, ``rule`` (the listed rule or null),
-        ``mined_rule``, ``mined_verdict`` and ``confidence`` (null if none fits), and ``verdict``.
-    """
-    shared = broadcast_model(pages.sparkSession, mined)
 
-    def match(batch: pa.RecordBatch) -> list:
-        rules = [shared.value.best(tokens) for tokens in batch["tokens"].to_pylist()]
-        return [
-            [rule and " ".join(sorted(rule.tokens)) for rule in rules],
-            [rule and rule.verdict for rule in rules],
-            [rule and rule.confidence for rule in rules],
-        ]
+def with_listed_rule(pages: DataFrame, listed: Mapping[str, str]) -> DataFrame:
+    """Add each ``url``'s ``host`` and ``path``, and any listed ``rule`` with its ``verdict``.
 
+    A URL that is null or lacks ``://`` has an empty host and path.
+
+    Args:
+        listed: Verdicts by rule, such as ``example.com/en/``. A rule fits its host and all
+            subdomains if the path starts with the rule's. The longest rule that fits wins.
+    """
     url, nothing = F.col("url"), F.lit(None).cast("string")
-    parsed = pages.withColumns({"host": host(url), "path": path(url), "tokens": url_tokens(url)})
-    schema = "mined_rule string, mined_verdict string, confidence double"
     longest_first = sorted(listed, key=lambda rule: (-len(rule), rule))
     fitting = (F.when(_fits(rule), rule) for rule in longest_first)
     verdicts = (F.when(F.col("rule") == rule, verdict) for rule, verdict in listed.items())
     return (
-        add_columns(parsed, match, schema, sized_by="url")
+        pages.withColumns({"host": host(url), "path": path(url)})
         .withColumn("rule", F.coalesce(*fitting, nothing))
-        .withColumn("verdict", F.coalesce(*verdicts, "mined_verdict", F.lit(ALLOW)))
+        .withColumn("verdict", F.coalesce(*verdicts, nothing))
     )
 
 
+def judge(pages: DataFrame, listed: Mapping[str, str], mined: MinedRules) -> DataFrame:
+    """Give every row a ``verdict`` by its whole ``url`` alone.
+
+    A listed rule goes before the mined ones, and what no rule fits is allowed.
+
+    Returns:
+        ``pages`` with ``tokens`` and the columns of :func:`with_listed_rule` and
+        :meth:`MinedRules.match`.
+    """
+    matched = mined.match(pages.withColumn("tokens", url_tokens(F.col("url"))))
+    verdict = F.coalesce("verdict", "mined_verdict", F.lit(ALLOW))
+    return with_listed_rule(matched, listed).withColumn("verdict", verdict)
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)([^#]*)", group)
 
@@ -175,59 +194,26 @@ def _fits(rule: str) -> Column:
     return below & F.col("path").startswith(slash + rest)
 
 
-def _grade(rule: Rule) -> tuple:
-    return -rule.confidence, -rule.support, len(rule.tokens)
-
-
-def _rank(rule: Rule) -> tuple:
-    return _grade(rule), sorted(rule.tokens), rule.verdict
-
+def _frequent_tokens(held: DataFrame, least: float) -> DataFrame:
+    """Each ``token`` that could be in a rule, with its ``n`` examples and its twins' ``name``.
 
-def _frequent_twins(examples: DataFrame, least: float) -> list[list[str]]:
-    """The tokens that could be in a rule, commonest first, grouped if the same examples hold them.
-
-    Sets of examples are compared by their size and a digest of 128 bits. A token must be in a fixed
-    share of the examples, so the result does not grow with their number.
+    Sets of examples are compared by their size and a digest of 128 bits. All twins lie in one URL,
+    which bounds their list.
     """
     n, n_blocked = F.count("*"), F.count_if("blocked")
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "example")) for half in range(2)))
-    groups = (
-        examples.select("example", "blocked", F.explode("tokens").alias("token"))
-        .groupBy("token")
+    return (
+        held.groupBy("token")
         .agg(n.alias("n"), n_blocked.alias("n_blocked"), digest.alias("digest"))
         .where(F.expr("greatest(n_blocked, n - n_blocked)") >= least)
         .groupBy("n", "digest")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .collect()
+        .agg(F.min("token").alias("name"), F.collect_list("token").alias("twins"))
+        .select(F.explode("twins").alias("token"), "name", "n")
     )
-    return [group.tokens for group in sorted(groups, key=lambda group: (-group.n, group.tokens))]
-
-
-def _baskets(examples: DataFrame, groups: list[list[str]]) -> DataFrame:
-    """Each example's ``label``, and as ``items`` the numbers of all the groups that it holds."""
-    numbers = {token: number for number, group in enumerate(groups) for token in group}
-    shared = examples.sparkSession.sparkContext.broadcast(numbers)
-
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = (set(map(shared.value.get, tokens)) for tokens in batch["tokens"].to_pylist())
-            items = pa.array([sorted(found - {None}) for found in held], pa.list_(pa.int32()))
-            yield pa.record_batch({"items": items, "label": batch["blocked"]})
-
-    return examples.drop("example").mapInArrow(numbered, "items array<int>, label boolean")
-
-
-def _unbeaten(grown: DataFrame, shorter: RuleIndex, names: list[str]) -> DataFrame:
-    """The grown rules that are more confident than every shorter rule within them."""
-    shared = broadcast_model(grown.sparkSession, (shorter, names))
-
-    def wins(rule: dict) -> bool:
-        index, tokens = shared.value
-        rival = index.best([tokens[item] for item in rule["items"]])
-        return rival is None or rival.confidence < rule["confidence"]
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(map(wins, batch.to_pylist()), pa.bool_()))
 
-    return grown.mapInArrow(kept, grown.schema)
+def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each basket with each rule all of whose tokens are among its ``names``."""
+    keyed = fan_out(baskets).withColumn("key", F.explode("names"))
+    listed = lookup(keyed, rules, ["key"], "inner", ["names"])
+    return listed.where("size(array_except(rule_tokens, names)) = 0")

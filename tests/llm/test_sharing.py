@@ -1,17 +1,23 @@
 import subprocess
 import sys
 
+import pyarrow as pa
+
+from quayside.llm.batches import Texts
+from quayside.llm.pieces import load_piece_model
 from quayside.llm.sharing import broadcast_model
-from quayside.llm.urls import BLOCK, Rule, RuleIndex
 
 WITHOUT_THE_PACKAGE = """
 import pickle, sys
 sys.modules["quayside"] = None
-print(pickle.load(open(sys.argv[1], "rb")).best({"bets"}).verdict)
+model, texts = pickle.load(open(sys.argv[1], "rb"))
+print(model.encode(texts).data.tobytes().hex())
 """
 
 
 def test_a_broadcast_model_works_where_the_package_is_absent(spark, tmp_path):
-    shared = broadcast_model(spark, RuleIndex([Rule(frozenset({"bets"}), BLOCK, 1.0, 0.5)]))
+    model, texts = load_piece_model(), Texts.of(pa.array([" some words"]))
+    shared = broadcast_model(spark, (model, texts))
     command = [sys.executable, "-c", WITHOUT_THE_PACKAGE, shared._path]
-    assert subprocess.check_output(command, cwd=tmp_path, text=True).strip() == BLOCK
+    printed = subprocess.check_output(command, cwd=tmp_path, text=True)
+    assert bytes.fromhex(printed) == model.encode(texts).data.tobytes() != b""

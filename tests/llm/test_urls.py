@@ -2,17 +2,62 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from typing import NamedTuple
 
 import pytest
 
-from quayside.llm import queries, urls
-from quayside.llm.urls import ALLOW, BLOCK, Rule, RuleIndex
+from quayside.llm import fp_growth, queries, urls
+from quayside.llm.urls import ALLOW, BLOCK
 from tests.llm.support import stored, table, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 LABELLED = "url string, blocked boolean"
 
 
+class Rule(NamedTuple):
+    tokens: frozenset[str]
+    verdict: str
+    confidence: float
+    support: float
+
+    def rank(self) -> tuple:
+        return -self.confidence, -self.support, len(self.tokens), sorted(self.tokens), self.verdict
+
+    def as_matched(self) -> tuple:
+        return " ".join(sorted(self.tokens)), self.verdict, self.confidence
+
+
+def rules_of(mined: urls.MinedRules) -> list[Rule]:
+    rows = mined.rules.select("rule_tokens", "verdict", "confidence", "support").collect()
+    return sorted((Rule(frozenset(tokens), *rest) for tokens, *rest in rows), key=Rule.rank)
+
+
+def matches(mined: urls.MinedRules, baskets: list) -> list[tuple | None]:
+    rows = [(n, sorted(tokens)) for n, tokens in enumerate(baskets)]
+    matched = mined.match(table(mined.rules.sparkSession, rows, "n long, tokens array<string>"))
+    return [row[2:] if row[2] else None for row in sorted(rows_of(matched))]
+
+
+def all_rules(labelled: list[tuple[set, bool]], least: float, min_confidence: float) -> list[Rule]:
+    """Every combination of tokens with enough support and confidence, best first."""
+    tallies = defaultdict(Counter)
+    for (tokens, blocked), n in Counter((frozenset(t), b) for t, b in labelled).items():
+        for size in range(len(tokens)):
+            for part in combinations(sorted(tokens), size + 1):
+                tallies[part][BLOCK if blocked else ALLOW] += n
+    rules = (
+        Rule(frozenset(part), verdict, n / counts.total(), n / len(labelled))
+        for part, counts in tallies.items()
+        for verdict, n in counts.items()
+        if n >= least and n / counts.total() >= min_confidence
+    )
+    return sorted(rules, key=Rule.rank)
+
+
+def best_of(rules: list[Rule], tokens: set) -> tuple | None:
+    return next((rule.as_matched() for rule in rules if rule.tokens <= tokens), None)
+
+
 def test_the_longest_listed_rule_wins_on_odd_urls(spark):
     cases = [
         ("https://A.Example.COM/en/1?x#y", "a.example.com", "/en/1", "example.com/en/", BLOCK),
@@ -26,7 +71,8 @@ def test_the_longest_listed_rule_wins_on_odd_urls(spark):
         *[(url, "", "", None, ALLOW) for url in (None, None, "", "example.com/en/")],
     ]
     pages = table(spark, [case[:1] for case in cases], "url string")
-    judged = urls.judge(with_clashes(pages, "host rule tokens"), queries.LISTED_URLS, RuleIndex([]))
+    clashing, none = with_clashes(pages, "host rule tokens row best"), table(spark, [], LABELLED)
+    judged = urls.judge(clashing, queries.LISTED_URLS, urls.mine_rules(none))
     assert_same_rows(rows_of(judged.select("url", "host", "path", "rule", "verdict")), cases)
 
 
@@ -38,8 +84,9 @@ def test_a_combination_is_mined_although_neither_token_decides_alone(harsh_spark
         for n in range(30)
     ]
     labelled += [("http://rare.test/", True)] * 9 + [(None, True), ("http://free.test/bets", None)]
-    mined = urls.mine_rules(table(harsh_spark, labelled, LABELLED))
-    assert [rule for rule in mined.rules if rule.verdict == BLOCK] == [
+    clashing = with_clashes(table(harsh_spark, labelled, LABELLED), "example tokens token label n")
+    mined = urls.mine_rules(clashing)
+    assert [rule for rule in rules_of(mined) if rule.verdict == BLOCK] == [
         Rule(frozenset({"host:free", "path:bets"}), BLOCK, 1.0, 30 / 129)
     ]
     cases = [
@@ -56,15 +103,18 @@ def test_a_combination_is_mined_although_neither_token_decides_alone(harsh_spark
 def test_many_copies_of_a_long_url_give_few_rules(spark):
     url = "http://spam.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     labelled = [(url, True), ("http://fine.test/", False)] * 50
-    mined = urls.mine_rules(table(spark, labelled, LABELLED))
-    assert {rule.verdict for rule in mined.rules} == {ALLOW, BLOCK} and len(mined.rules) <= 16
+    rules = rules_of(urls.mine_rules(table(spark, labelled, LABELLED)))
+    assert {rule.verdict for rule in rules} == {ALLOW, BLOCK} and len(rules) <= 16
 
 
 def test_confidence_counts_the_tokens_that_a_long_url_leaves_out_of_its_basket(spark):
     short, long = "http://spam.test/shop", "http://fine.test/a/b/c/d/e/f/g/h/shop"
     mined = urls.mine_rules(table(spark, [(short, True)] * 20 + [(long, False)] * 60, LABELLED))
-    assert mined.best({"host:test", "path:shop"}) is None
-    assert mined.best({"host:spam"}) == Rule(frozenset({"host:spam"}), BLOCK, 1.0, 0.25)
+    assert matches(mined, [{"host:test", "path:shop"}, {"host:spam"}]) == [
+        None,
+        ("host:spam", BLOCK, 1.0),
+    ]
+    assert Rule(frozenset({"host:spam"}), BLOCK, 1.0, 0.25) in rules_of(mined)
 
 
 def test_a_rule_is_mined_behind_the_many_fixed_tokens_of_a_hot_host(spark):
@@ -73,9 +123,12 @@ def test_a_rule_is_mined_behind_the_many_fixed_tokens_of_a_hot_host(spark):
     labelled += [("http://other.example/casino", n < 10) for n in range(60)]
     labelled += [("http://other.example/news", n < 430) for n in range(940)]
     mined = urls.mine_rules(table(spark, labelled, LABELLED))
-    for token in ("host:big", "path:a", "path:h"):
-        tokens = frozenset({token, "path:casino"})
-        assert mined.best(tokens) == Rule(tokens, BLOCK, 1.0, 10 / 1500)
+    rules = [
+        Rule(frozenset({token, "path:casino"}), BLOCK, 1.0, 10 / 1500)
+        for token in ("host:big", "path:a", "path:h")
+    ]
+    assert matches(mined, [rule.tokens for rule in rules]) == list(map(Rule.as_matched, rules))
+    assert rules[0] in rules_of(mined)
 
 
 def test_a_rule_may_need_many_tokens(spark):
@@ -83,7 +136,7 @@ def test_a_rule_may_need_many_tokens(spark):
     labelled = [("http:///" + "/".join(words), True)] * 10
     labelled += [("http:///" + "/".join(rest), False) for rest in combinations(words, 10)] * 5
     mined = urls.mine_rules(table(spark, labelled, LABELLED))
-    assert mined.rules == [
+    assert rules_of(mined) == [
         Rule(frozenset(f"path:{word}" for word in words), BLOCK, 1.0, 10 / 65),
         *(Rule(frozenset({f"path:{word}"}), ALLOW, 50 / 60, 50 / 65) for word in words),
     ]
@@ -94,45 +147,36 @@ def test_tokens_that_nearly_always_come_together_are_not_tried_in_all_combinatio
     labelled = [("http:///" + "/".join(rest), True) for rest in combinations(words, 63)]
     labelled += [("http:///" + "/".join(words), False)]
     mined = urls.mine_rules(table(spark, labelled, LABELLED))
-    assert [rule.tokens for rule in mined.rules] == [{f"path:{word}"} for word in words]
-
+    assert [rule.tokens for rule in rules_of(mined)] == [{f"path:{word}"} for word in words]
 
-@pytest.mark.parametrize("seed, min_confidence", [(0, 0.8), (1, 0.8), (2, 0.4)])
-def test_long_urls_are_judged_as_by_all_combinations(harsh_spark, seed, min_confidence):
-    def subsets(words):
-        tokens = [f"path:{word}" for word in sorted(words)]
-        return (part for size in range(len(tokens)) for part in combinations(tokens, size + 1))
 
-    chance, labelled, tallies = random.Random(seed), [], defaultdict(Counter)
+@pytest.mark.parametrize(
+    "seed, min_confidence, max_subsets", [(0, 0.8, 2**20), (1, 0.8, 300), (2, 0.4, 2**20)]
+)
+def test_long_urls_are_judged_as_by_all_combinations(
+    harsh_spark, monkeypatch, seed, min_confidence, max_subsets
+):
+    chance, labelled, grown = random.Random(seed), [], []
     for _ in range(150):
         words = "m" + "".join(chance.sample(["al", "bk", *"cdefghij"], chance.randint(7, 8)))
-        blocked = (("c" in words) != ("a" in words)) != (chance.random() < 0.1)
-        labelled.append(("http:///" + "/".join(words), blocked))
-        for part in subsets(words):
-            tallies[part][BLOCK if blocked else ALLOW] += 1
-    rules = [
-        Rule(frozenset(part), verdict, n / counts.total(), n / 150)
-        for part, counts in tallies.items()
-        for verdict, n in counts.items()
-        if n >= 10 and n / counts.total() >= min_confidence
-    ]
-    rules.sort(
-        key=lambda r: (-r.confidence, -r.support, len(r.tokens), sorted(r.tokens), r.verdict)
-    )
-    mined = urls.mine_rules(table(harsh_spark, labelled, LABELLED), min_confidence=min_confidence)
-    for held in map(set, subsets("abcdefghijklm")):
-        assert mined.best(held) == next((rule for rule in rules if rule.tokens <= held), None)
+        labelled.append((words, (("c" in words) != ("a" in words)) != (chance.random() < 0.1)))
+    examples = [({f"path:{word}" for word in words}, blocked) for words, blocked in labelled]
+    rules = all_rules(examples, 10, min_confidence)
+
+    def dealt(paths, *key):
+        sizes = paths.selectExpr(*key, "pow(2, size(path)) AS n").groupBy(*key).sum("n").collect()
+        grown.extend(sizes)
+        return paths
 
+    monkeypatch.setattr(fp_growth, "deal_out", dealt)
+    pages = table(harsh_spark, [("http:///" + "/".join(w), b) for w, b in labelled], LABELLED)
+    mined = urls.mine_rules(pages, min_confidence=min_confidence, max_subsets=max_subsets)
+    assert max(n_subsets for *_, n_subsets in grown) <= max_subsets
+    assert any(len(items) > 2 for items, *_ in grown) == (max_subsets == 300)
 
-def test_the_index_finds_the_rule_that_a_full_scan_finds():
-    chance = random.Random(0)
-    sets = {frozenset(chance.sample("abcdefghijkl", chance.randint(2, 4))) for _ in range(150)}
-    rules = [Rule(tokens, BLOCK, chance.random(), 0.1) for tokens in sorted(sets, key=sorted)]
-    index = RuleIndex(rules)
-    for _ in range(500):
-        held = set(chance.sample("abcdefghijklmn", chance.randint(0, 7)))
-        fitting = (rule for rule in rules if rule.tokens <= held)
-        assert index.best(held) == max(fitting, key=lambda rule: rule.confidence, default=None)
+    tokens = [f"path:{word}" for word in "abcdefghijklm"]
+    baskets = [set(part) for size in range(14) for part in combinations(tokens, size)]
+    assert matches(mined, baskets) == [best_of(rules, basket) for basket in baskets]
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):
@@ -140,14 +184,43 @@ def test_empty_tables_give_no_rules_and_no_rows(spark):
     assert urls.judge(empty, {}, urls.mine_rules(empty)).collect() == []
 
 
-def test_the_query_judges_every_page(spark, data_dir):
-    judged = {row.page_id: row for row in queries.url_verdicts(spark, data_dir).collect()}
+def verdicts_by_brute_force(data_dir: str) -> list[tuple]:
+    marks = stored(data_dir, "labels", "doc_id", "quality", "toxic")
+    labels, pages = {doc_id: not quality or bool(toxic) for doc_id, quality, toxic in marks}, []
     for page_id, url in stored(data_dir, "pages", "page_id", "url"):
-        host, slash, rest = re.split("[?#]", url.partition("://")[2])[0].partition("/")
-        labels = host.lower().split(".")
-        tails = [".".join(labels[at:]) + slash + rest for at in range(len(labels))]
+        address, _, query = url.partition("://")[2].partition("#")[0].partition("?")
+        host, slash, rest = address.partition("/")
+        names = host.lower().split(".")
+        tails = [".".join(names[at:]) + slash + rest for at in range(len(names))]
         fitting = (r for r in queries.LISTED_URLS for tail in tails if tail.startswith(r))
-        rule, row = max(fitting, key=len, default=None), judged.pop(page_id)
-        assert (row.host, row.path, row.rule) == (host.lower(), slash + rest, rule)
-        assert row.verdict in ([queries.LISTED_URLS[rule]] if rule else [ALLOW, BLOCK])
-    assert not judged
+        if rule := max(fitting, key=len, default=None):
+            labels[page_id] = queries.LISTED_URLS[rule] == BLOCK
+        tokens = {
+            f"{part}:{'0' if word.isdigit() else word}"
+            for part, text in {"host": host, "path": rest, "query": query}.items()
+            for word in re.findall("[a-z]+|[0-9]+", text.lower())
+        }
+        pages.append((tokens, page_id, host.lower(), slash + rest, rule))
+    labelled = [(tokens, labels[page_id]) for tokens, page_id, *_ in pages if page_id in labels]
+    rules, judged = all_rules(labelled, max(10, 0.002 * len(labelled)), 0.8), []
+    for tokens, *page in pages:
+        mined, verdict, confidence = best_of(rules, tokens) or (None, ALLOW, None)
+        judged.append((*page, queries.LISTED_URLS.get(page[-1], verdict), mined, confidence))
+    return judged
+
+
+def test_the_query_judges_every_page_as_brute_force_does(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    judged = rows_of(queries.url_verdicts(spark, data_dir))
+    assert_same_rows(judged, verdicts_by_brute_force(data_dir))
+
+
+def test_the_query_blocks_a_page_that_only_a_mined_rule_fits(spark, tmp_path):
+    listed = [f"http://{site}.net/es/" for site in "abcdefghijkl"] + ["http://a.com/es/"] * 12
+    pages = list(enumerate([*listed, "http://z.net:8080/es/", "http://z.org/es/"]))
+    table(spark, pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = table(spark, [(99, 1, 0)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    judged = sorted(rows_of(queries.url_verdicts(spark, str(tmp_path))))
+    assert [row[3:6] for row in judged[-2:]] == [(None, BLOCK, "host:net"), (None, ALLOW, None)]
+    assert_same_rows(judged, verdicts_by_brute_force(str(tmp_path)))
