@@ -8,12 +8,12 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.distributed.scratch import materialize, together
+from quayside.distributed.scratch import materialize, scratch_folder, together
 from quayside.sinks.store import Store
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,8 @@ def fit(examples: DataFrame, *estimators: Estimator) -> PipelineModel | None:
     if examples.isEmpty():
         return None
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    return Pipeline(stages=[hasher, *estimators]).fit(examples)
+    fitted = Pipeline(stages=[hasher, *estimators]).fit(examples)
+    return PipelineModel([_without_summary(examples.sparkSession, s) for s in fitted.stages])
 
 
 def tokens(*parts: Column) -> Column:
@@ -63,3 +64,16 @@ def publish_model(
 def load_model(store: Store) -> PipelineModel:
     """The model that was last published in a store, for scoring new rows."""
     return PipelineModel.load(store.folder("model", store.versions()[-1]))
+
+
+def _without_summary(spark: SparkSession, stage: Transformer) -> Transformer:
+    """A stage as it is stored.
+
+    A training summary goes to every task with the session in it, and a session that has observed
+    any metrics cannot be serialized.
+    """
+    if not getattr(stage, "hasSummary", False):
+        return stage
+    path = f"{scratch_folder(spark, 'model')}/stage"
+    stage.save(path)
+    return stage.load(path)

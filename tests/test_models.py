@@ -6,6 +6,7 @@ from statistics import fmean, median
 
 import pytest
 
+from quayside.distributed.metrics import materialize_counting
 from quayside.models.categories import predict_categories
 from quayside.models.hidden_kits import score_codes
 from quayside.models.prices import predict_prices
@@ -54,6 +55,8 @@ def test_prices_beat_the_median_by_far(spark, data_dir, tmp_path):
 
 
 def test_hidden_kits_outscore_other_codes(spark, data_root, tmp_path):
+    # A session that has observed metrics cannot travel to tasks inside a model.
+    materialize_counting(spark.range(1))
     rows = rows_of(predictions.hidden_kit_detector(spark, str(data_root / "sf0.1"), str(tmp_path)))
     kits, others = ([r[3] for r in rows if r[1:3] == ("test", label)] for label in (True, False))
     assert len(kits) >= 10
