@@ -33,6 +33,7 @@ from quayside.sources.lists import LIST_READERS
 from quayside.sources.originals import READERS
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import read_workbook_folder
+from quayside.streaming.backlog import Pace
 from quayside.streaming.extracts import landed_store, start_import
 
 log = logging.getLogger(__name__)
@@ -100,6 +101,7 @@ def watch(options: argparse.Namespace) -> int:
         options.site.rules,
         options.every,
         reports=Store(spark, f"{output}/reports"),
+        pace=Pace(options.max_files, options.max_bytes),
     ).awaitTermination()
     return OK
 
@@ -224,6 +226,8 @@ def _parser() -> argparse.ArgumentParser:
     add("landing", nargs="?", help=_FILE_HELP["inbox_files"])
     _add_job_options(add, ["mission_allowlist", *LOOKUP_TABLES])
     add("--every", help="an interval such as '5 minutes'; by default catch up and end")
+    add("--max-files", type=int, default=Pace.max_files, help="the most files in a micro-batch")
+    add("--max-bytes", type=int, default=Pace.max_bytes, help="the size at which one is full")
 
     add = add_command(resume)
     add("edited", help="folder of workbooks, one subfolder per feed")

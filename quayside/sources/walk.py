@@ -68,6 +68,7 @@ class Walk:
             for which the position cannot tell are marked ``is_doubtful``.
         positions: One row per folder, by its path ``below`` the root, for the next walk.
         n_files: The number of ``files``, of which ``n_doubtful`` are marked.
+        n_bytes: Their total size.
         n_listed: How many entries the storage was asked to list.
     """
 
@@ -75,6 +76,7 @@ class Walk:
     positions: DataFrame
     n_files: int
     n_doubtful: int
+    n_bytes: int
     n_listed: int
 
 
@@ -88,6 +90,7 @@ def walk(spark: SparkSession, root: str, positions: DataFrame | None = None) ->
         "n_pending": F.expr("count_if(kind = 'pending')"),
         "n_files": F.expr("count_if(kind IN ('new', 'doubtful'))"),
         "n_doubtful": F.expr("count_if(kind = 'doubtful')"),
+        "n_bytes": F.expr("coalesce(sum(size_bytes), 0)"),
         "n_listed": F.expr("coalesce(sum(n_listed), 0)"),
     }
     passes, counts = [], []

@@ -34,6 +34,9 @@ from quayside.streaming.runner import append_and_recall, start_stream
 # A week should be reported during the next one, so a line is late this long after its Monday.
 LATE_AFTER_DAYS = 14
 
+# Serials that differ only in this many last characters lie in one block of ``positions``.
+_BLOCK_DIGITS = 3
+
 _LINE_COUNTS = ("n_lines", "n_imported", "n_review", "n_missing_location")
 
 
@@ -68,8 +71,14 @@ def start_asset_positions(
     """Keep ``positions``: where each serial-numbered asset was last sent, by ship date.
 
     A line that is sent again is recognised by its id in ``seen_lines`` and ignored.
+
+    Serials are shipped in runs, so the table is ordered by ``serial_block``, the serial without its
+    last characters. A micro-batch asks the Parquet reader for the blocks that it touches, and the
+    history that lies between its runs is not read.
     """
-    key, last = ASSET_KEY[::-1], ["ship_date", "line_id", "location", "project_code"]
+    key = ["serial_block", *ASSET_KEY[::-1]]
+    last = ["ship_date", "line_id", "location", "project_code"]
+    block = f"left(serial_key, length(serial_key) - {_BLOCK_DIGITS}) AS serial_block"
 
     def write(draft: Draft, landed: DataFrame) -> None:
         lines = materialize(landed.dropDuplicates(list(LINE_KEY)))
@@ -80,7 +89,7 @@ def start_asset_positions(
         assets = serial_numbered(locate(substitute(lines, substitutions), prefixes)).withColumns(
             {"ship_date": parse_date("sdt_dt_enlev"), "project_code": project_code()}
         )
-        shipments = assets.selectExpr(*key, *last, "1L AS n_lines")
+        shipments = assets.selectExpr(block, *ASSET_KEY, *last, "1L AS n_lines")
         if store.has_table("positions"):
             shipments = materialize(shipments)
             known = store.read_matching("positions", shipments.select(*key), key)
@@ -90,9 +99,9 @@ def start_asset_positions(
         )
         positions = latest.select(
             *ASSET_KEY, "last.line_id", "last.location", "last.project_code", "last.ship_date",
-            "n_lines",
+            "n_lines", "serial_block",
         )
-        draft.upsert("positions", positions, key)
+        draft.upsert("positions", positions.sortWithinPartitions(*key), key)
 
     needed = accepted(screened).select(*CHECKED_COLUMNS, "sdt_dt_enlev")
     return start_stream(needed, store, write, every)

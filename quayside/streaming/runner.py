@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.distributed.scratch import scratch_scope, together
 from quayside.sinks.store import Draft, Store
 from quayside.sources.landing import find_arrivals
+from quayside.streaming.backlog import Pace, files_of, next_instalment, with_instalments
 
-_POSITIONS = "folder_positions"
+_POSITIONS, _BACKLOG = "folder_positions", "backlog"
 
 # No job here may drop a late row, so state never expires and must not have to fit in memory.
 _STATE_SETTINGS = {
@@ -62,6 +63,7 @@ def start_watching(
     write: Callable[[Draft, DataFrame], object],
     every: str | None = None,
     after_publish: Callable[[], None] | None = None,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """As :func:`start_stream`, with the files that have landed below a folder as the rows.
 
@@ -73,6 +75,10 @@ def start_watching(
 
     A file must appear whole, by a rename. One that is removed, missed by a micro-batch, and then
     lands again is a new arrival. A trigger that finds nothing publishes nothing.
+
+    If a trigger finds more than ``pace`` admits, the files are stored as a ``backlog`` and taken in
+    instalments, oldest first, each a version of its own. So a stop costs one instalment at most,
+    and the stream goes on with the next without listing the folders again.
     """
 
     def take_arrivals(label: str) -> None:
@@ -86,6 +92,9 @@ def start_watching(
         if found.n_files or is_first:
             landed = files.drop("folders", "folder_modified_at", "is_doubtful")
             with store.publish(label) as draft:
+                if not pace.admits(found.n_files, found.n_bytes):
+                    draft.replace_table(_BACKLOG, with_instalments(landed, pace).sort("instalment"))
+                    landed = files_of(draft.read(_BACKLOG), 0)
                 together(
                     store.spark,
                     partial(draft.append, "landed_files", landed),
@@ -93,12 +102,26 @@ def start_watching(
                 )
                 write(draft, draft.read("landed_files"))
 
+    def work_off_backlog(label: str) -> None:
+        backlog, number = store.read(_BACKLOG), 0
+        while number := next_instalment(backlog, number):
+            if store.has_published(f"{label}.{number}"):
+                continue
+            with store.publish(f"{label}.{number}") as draft:
+                draft.append("landed_files", files_of(backlog, number))
+                write(draft, draft.read("landed_files"))
+            if after_publish:
+                after_publish()
+
     def tick(_: DataFrame, batch_no: int) -> None:
         if not store.has_published(label := f"watch{batch_no}"):
             with scratch_scope():
                 take_arrivals(label)
         if after_publish and store.has_published(label):
             after_publish()
+        # Spark repeats a tick until it ends, so no later one finds this backlog unfinished.
+        if any(version.endswith(f"-{label}") for version in store.writes(_BACKLOG)):
+            work_off_backlog(label)
 
     ticks = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     return _start(ticks, tick, f"{store.root}/_ticks", every)

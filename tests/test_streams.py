@@ -105,6 +105,19 @@ def test_a_micro_batch_does_not_read_the_history_that_it_leaves_alone(spark, tmp
     assert 0 < sum(rows_read(spark, lambda: run(day=2, size=1))) < 500
 
 
+def test_the_positions_between_two_long_runs_of_serials_are_not_read(spark, tmp_path):
+    def run(lines: list):
+        data = write_tables(tmp_path / "data", shipment_lines=lines)
+        return streams.stream_register_upsert(spark, data, str(tmp_path / "out"))
+
+    write_tables(tmp_path / "data", **LISTS)
+    run(batch(1, [line(serial=f"M{n:05d}") for n in range(20_000)], first_id=0))
+    runs = [line(serial=f"{maker}{n:05d}") for maker in "AZ" for n in range(600)]
+    assert sum(rows_read(spark, lambda: run(batch(2, runs, first_id=10**5)))) < 20_000
+    positions = run(batch(3, [*runs, line(serial="M00007"), line(serial="7")], first_id=10**6))
+    assert dict(positions.groupBy("n_lines").count().collect()) == {1: 20_000, 2: 1_201}
+
+
 def test_the_rows_read_do_not_grow_over_thirty_micro_batches(spark, tmp_path):
     size, landing, store, read = 500, tmp_path / "landing", Store(spark, str(tmp_path / "out")), []
     landing.mkdir()
