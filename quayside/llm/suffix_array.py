@@ -4,16 +4,21 @@ After Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suf
 Suffixes that share a prefix form an interval of the array, and the intervals nest like a tree. Each
 is a repeat that cannot be extended to the right. It cannot be extended to the left either, and so
 is maximal, if its suffixes do not all follow the same symbol.
+
+The array is sparse. A subtree that is too shallow, or whose suffixes all follow one symbol, holds no
+maximal repeat, so its suffixes are not sorted at all. Among near copies those are nearly all.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
 from quayside.llm.batches import Texts, ranges, run_edges
+from quayside.llm.rolling import RabinKarp
 
-# Stands for the left symbol of suffixes that do not all follow the same one.
+# The left symbol of a text's first suffix, and of suffixes that do not all follow the same one.
 _DIVERSE = -1
 
 
@@ -32,36 +37,41 @@ def maximal_repeats(
     """Every occurrence of every maximal repeat of at least ``min_length`` bytes.
 
     Args:
-        texts: None is shorter than ``min_length``.
+        texts: None is shorter than ``min_length``. They should not be many times longer either,
+            since the suffixes that get sorted are copied out.
         has_copy: Whether each text stands for several equal ones, and so is a repeat as a whole.
         longest_only: Of the repeats that start at one place, list only the longest there. It covers
             the others, and among near copies there can be hundreds of those.
     """
-    n_texts = len(has_copy)
-    # Each text ends in a symbol of its own, so no match crosses into the next.
-    symbols = np.insert(texts.data.astype(np.int32) + n_texts, texts.offsets[1:], range(n_texts))
-    begins = texts.offsets[:-1] + np.arange(n_texts)
-    suffixes, ranks = _sort_suffixes(symbols)
-    common = _common_prefixes(suffixes, ranks, min_length)
-
-    # Of a copy's suffixes only the first follows a new symbol, so only that one is entered.
-    after = ranks[-1][begins[has_copy]] + 1
-    left = np.insert(symbols[suffixes - 1], after, _DIVERSE)
-    common = np.insert(common, after, texts.lengths[has_copy])
-    suffixes = np.insert(suffixes, after, -1)
-
-    # A whole subtree whose suffixes all follow one symbol holds no maximal repeat: skip it.
-    subtrees = np.cumsum(common == 0)
-    diverse = subtrees[1:][(common[1:] > 0) & (left[1:] != left[:-1])]
-    rows = np.flatnonzero(np.isin(subtrees, diverse, kind="table"))
-    intervals = list(_left_diverse_intervals(common[rows].tolist(), left[rows].tolist()))
+    n_suffixes = texts.lengths - min_length + 1
+    # Of a copy's suffixes only the first follows a new symbol, so only that one is entered, last.
+    owners = np.append(np.repeat(np.arange(len(has_copy)), n_suffixes), np.flatnonzero(has_copy))
+    places = np.append(ranges(texts.offsets[:-1], n_suffixes), texts.offsets[:-1][has_copy])
+    starts = places - texts.offsets[owners]
+    left = np.where(starts > 0, texts.data[places - 1].astype(np.int16), _DIVERSE)
+
+    entered = _in_diverse_subtrees(RabinKarp().windows(texts.data, min_length)[places], left)
+    order, common = _sort_suffixes(texts.data, places[entered], texts.offsets[owners[entered] + 1])
+    suffixes, common = entered[order], np.where(common >= min_length, common, 0)
+    intervals = list(_left_diverse_intervals(common.tolist(), left[suffixes].tolist()))
     lengths, firsts, sizes = np.array(intervals, np.int64).reshape(-1, 3).T
 
     members, groups = (_innermost_members if longest_only else _all_members)(firsts, sizes)
-    positions = suffixes[rows[members]]
-    groups, positions = groups[positions >= 0], positions[positions >= 0]
-    owners = np.searchsorted(begins, positions, "right") - 1
-    return Occurrences(groups, owners, positions - begins[owners], lengths[groups])
+    is_original = suffixes[members] < n_suffixes.sum()
+    found, groups = suffixes[members[is_original]], groups[is_original]
+    return Occurrences(groups, owners[found], starts[found], lengths[groups])
+
+
+def _in_diverse_subtrees(prefixes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The suffixes that share the hash of their prefix with some that follow different symbols.
+
+    A collision can only let more suffixes in, and sorting then tells them apart by their bytes.
+    """
+    order = np.argsort(prefixes)
+    edges = run_edges(prefixes[order])
+    least, greatest = (end.reduceat(left[order], edges[:-1]) for end in (np.minimum, np.maximum))
+    sizes = np.diff(edges)
+    return order[np.repeat((sizes > 1) & ((least < greatest) | (least == _DIVERSE)), sizes)]
 
 
 def _all_members(firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,39 +87,21 @@ def _innermost_members(firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarra
     return np.flatnonzero(groups >= 0), groups[groups >= 0]
 
 
-def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sort by prefix doubling, each time only the suffixes that are still tied.
+def _sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[list[int], np.ndarray]:
+    """The order of some suffixes, and the length that each then shares with the one before it."""
+    content = data.tobytes()
+    suffixes = [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    neighbours = pairwise([b"", *(suffixes[row] for row in order)])
+    return order, np.fromiter(starmap(_common_prefix, neighbours), np.int64)
 
-    Returns:
-        The suffix array, and for each ``j`` the rank of every suffix by its first 2**j symbols.
-    """
-    suffixes, tied = np.arange(len(symbols)), np.arange(len(symbols))
-    keys, rank, ranks = symbols, np.zeros(len(symbols), np.int32), []
-    while len(tied):
-        order = np.argsort(keys)
-        members = suffixes[tied] = suffixes[tied[order]]
-        edges = run_edges(keys[order])
-        sizes = np.diff(edges)
-        rank = rank.copy()
-        rank[members] = np.repeat(tied[edges[:-1]], sizes)
-        still = np.repeat(sizes > 1, sizes)
-        tied, members = tied[still], members[still]
-        keys = rank[members].astype(np.int64) << 32 | rank[members + (1 << len(ranks))]
-        ranks.append(rank)
-    return suffixes, ranks
-
-
-def _common_prefixes(suffixes: np.ndarray, ranks: list[np.ndarray], least: int) -> np.ndarray:
-    """The length that each suffix shares with the one before it, or zero if below ``least``."""
-    coarse = ranks[min(least.bit_length(), len(ranks)) - 1][suffixes]
-    rows = np.flatnonzero(coarse[1:] == coarse[:-1]) + 1
-    one, other = suffixes[rows - 1], suffixes[rows]
-    for level in reversed(range(len(ranks))):
-        step = (ranks[level][one] == ranks[level][other]) << level
-        one, other = one + step, other + step
-    common = np.zeros(len(suffixes), np.int64)
-    common[rows] = other - suffixes[rows]
-    return np.where(common >= least, common, 0)
+
+def _common_prefix(one: bytes, other: bytes) -> int:
+    size = min(len(one), len(other))
+    difference = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
+    return size - (difference.bit_length() + 7) // 8
 
 
 def _left_diverse_intervals(common: list[int], left: list[int]) -> Iterator[tuple[int, int, int]]:
