@@ -6,6 +6,7 @@ Texts and ids are reported as digests, so that results are small and easy to com
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.distributed.sizing import fan_out
 from quayside.llm import (
     alignment,
     bpe,
@@ -26,6 +27,7 @@ from quayside.llm import (
 from quayside.llm.pii_candidates import KINDS
 from quayside.llm.pii_examples import planted_examples
 from quayside.llm.spans import total_length
+from quayside.llm.staging import staged
 
 # The id that closes every packed document.
 END_OF_DOCUMENT = 1
@@ -72,14 +74,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 400-byte strings that also start anywhere else."""
-    return suffix_dedup.remove_repeats(tables.documents(spark, data_dir)).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        total_length("removed").alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-    )
+    """What each document loses to 400-byte strings that also start anywhere else.
+
+    Fifty words mostly take fewer bytes than that. ``n_passage_bytes`` tells how much repetition the
+    cut leaves behind: the kept bytes in passages of over 50 words that the kept texts still repeat.
+    """
+
+    def cut() -> DataFrame:
+        return suffix_dedup.remove_repeats(tables.documents(spark, data_dir)).select(
+            "doc_id",
+            F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+            total_length("removed").alias("n_removed"),
+            F.size("removed").cast("long").alias("n_spans"),
+            F.sha2("kept_bytes", 256).alias("kept_sha256"),
+            F.col("kept_bytes").alias("text"),
+        )
+
+    left = suffix_dedup.mark_passages(fan_out(staged(spark, cut)))
+    return left.withColumn("n_passage_bytes", total_length("removed")).drop("text", "removed")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

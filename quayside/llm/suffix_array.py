@@ -5,8 +5,8 @@ Suffixes that share a prefix form an interval of the array, and the intervals ne
 is a repeat that cannot be extended to the right. It cannot be extended to the left either, and so
 is maximal, if its suffixes do not all follow the same symbol.
 
-The array is sparse. A subtree that is too shallow, or whose suffixes all follow one symbol, holds no
-maximal repeat, so its suffixes are not sorted at all. Among near copies those are nearly all.
+The array is sparse. A subtree that is too shallow, or whose suffixes all follow one symbol, holds
+no maximal repeat, so its suffixes are not sorted at all. Among near copies those are nearly all.
 """
 
 from collections.abc import Iterator

@@ -15,7 +15,7 @@ No suffix array of the whole corpus is needed, only arrays that bring equal wind
 Anchors only decide which bytes meet. Whether they are repeats is decided on the bytes themselves.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -37,6 +37,9 @@ from quayside.sinks.files import runs_of
 # An anchor with more different segments than this is split by longer anchors.
 MAX_SEGMENTS_PER_ANCHOR = 512
 
+# A repeat is a passage if it has at least this many words, or this many bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 400
+
 _SHARD_BYTES = 2**17
 _WINDOWS_PER_HASHING = 2**17
 
@@ -49,37 +52,63 @@ def remove_repeats(
     min_length: int = 400,
     whole_characters: bool = False,
     max_segments: int = MAX_SEGMENTS_PER_ANCHOR,
-    spare: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Cut out each byte covered by a string of ``min_length`` bytes that also starts elsewhere.
 
-    Texts count as their UTF-8 bytes. The other occurrence may lie in the same text and may overlap
-    this one, but none crosses two texts. All occurrences go, the first too, and all are judged on
-    the input. Every row is a document, whatever its ``doc_id``, so a repeated row is a copy. A
-    task needs memory in proportion to its longest text.
+    Texts count as their UTF-8 bytes, and a null text as none. The other occurrence may lie in the
+    same text and may overlap this one, but none crosses two texts. All occurrences go, the first
+    too, and all are judged on the input. Every row is a document, whatever its ``doc_id``, so a
+    repeated row is a copy. A task needs memory in proportion to its longest text.
 
     Args:
         whole_characters: Also drop what is left of a character that a cut runs through, so that
             ``kept_bytes`` is valid UTF-8. ``removed`` is not affected.
         max_segments: Bounds the work of one task; the result does not depend on it.
-        spare: Given the bytes of a maximal range that would go, whether it stays after all.
 
     Returns:
         ``docs`` with ``removed`` (maximal ranges of byte positions) and ``kept_bytes``.
     """
+    return cut_marked(mark_repeats(docs, min_length, max_segments), whole_characters)
+
+
+def mark_repeats(
+    docs: DataFrame, min_length: int = 400, max_segments: int = MAX_SEGMENTS_PER_ANCHOR
+) -> DataFrame:
+    """``docs`` with the ranges ``removed`` of :func:`remove_repeats`, but with nothing cut yet."""
     known, search = identified(docs), _Search(min_length, max_segments, by_group=False)
     spans = staged(docs.sparkSession, lambda: merge_spans(search.in_documents(known)))
-    marked = with_removed(known, spans)
+    return with_removed(known, spans)
+
+
+def mark_passages(
+    docs: DataFrame, min_words: int = PASSAGE_WORDS, min_bytes: int = PASSAGE_BYTES
+) -> DataFrame:
+    """As :func:`mark_repeats`, for the ranges that hold ``min_words`` words or ``min_bytes`` bytes.
+
+    Shorter repeats, such as a licence line, are left unmarked. The shortest string that is looked
+    for has room for ``min_words`` words of two letters, so a passage of still shorter ones is not
+    found. ``text`` may be a string or bytes.
+    """
 
-    def goes(span: Column) -> Column:
+    def is_passage(span: Column) -> Column:
         first, length = (n.cast("int") for n in (span.start + 1, span.end - span.start))
-        return ~spare(F.substring(F.col("text").cast("binary"), first, length))
+        repeat = F.substring(F.col("text").cast("binary"), first, length)
+        return (length >= min_bytes) | has_words(repeat, min_words)
+
+    marked = mark_repeats(docs, min(3 * min_words - 1, min_bytes))
+    return marked.withColumn("removed", F.filter("removed", is_passage))
 
-    if spare:
-        marked = marked.withColumn("removed", F.filter("removed", goes))
+
+def cut_marked(marked: DataFrame, whole_characters: bool = False) -> DataFrame:
+    """Add ``kept_bytes``: each text without its ranges ``removed``."""
     return add_columns(marked, lambda batch: [_cut(batch, whole_characters)], "kept_bytes binary")
 
 
+def has_words(utf8: Column, n_words: int) -> Column:
+    """Whether some bytes hold at least this many words."""
+    return F.decode(utf8, "ISO-8859-1").rlike(rf"\A(?:\s*+\S++){{{n_words}}}")
+
+
 def repeat_groups(
     docs: DataFrame, min_length: int = 400, max_segments: int = MAX_SEGMENTS_PER_ANCHOR
 ) -> DataFrame:

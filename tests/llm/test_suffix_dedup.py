@@ -11,14 +11,18 @@ from hypothesis import strategies as st
 from quayside.llm import queries
 from quayside.llm.batches import Texts
 from quayside.llm.suffix_array import maximal_repeats
-from quayside.llm.suffix_dedup import remove_repeats, repeat_groups
+from quayside.llm.suffix_dedup import mark_passages, remove_repeats, repeat_groups
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 
+def encoded(rows: list[tuple]) -> list[bytes]:
+    return [text.encode() if isinstance(text, str) else text or b"" for _, text in rows]
+
+
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     """Each row's id, its removed ranges and the bytes that stay."""
-    texts = [(text or "").encode() for _, text in rows]
+    texts = encoded(rows)
     windows = [[hash(text[at : at + size]) for at in range(len(text) - size + 1)] for text in texts]
     seen = Counter(window for own in windows for window in own)
     result = []
@@ -33,6 +37,14 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     return result
 
 
+def brute_force_passages(rows: list[tuple]) -> list[tuple]:
+    """Each row's id and its repeated ranges of over 50 words or of 400 bytes."""
+    return [
+        (doc_id, tuple((a, b) for a, b in spans if b - a >= 400 or len(text[a:b].split()) > 50))
+        for (doc_id, spans, _), text in zip(brute_force(rows, 152), encoded(rows))
+    ]
+
+
 def assert_like_brute_force(docs, rows: list[tuple], size: int, **options) -> None:
     cut = remove_repeats(docs, size, **options).collect()
     found = [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept_bytes)) for row in cut]
@@ -114,9 +126,22 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_a_repeat_is_a_passage_by_its_words_or_by_its_bytes(spark):
+    repeats = [prose(1, 51, "k l m n"), prose(2, 50, "k l m n"), prose(3, 120).replace(" ", "-")]
+    texts = [f"{mark}{repeat}{mark}" for repeat in repeats for mark in "XY"]
+    rows = [*enumerate([*texts, *ODD_TEXTS]), (None, prose(4, 80))]
+    marked = mark_passages(with_clashes(documents(spark, rows), "removed source")).collect()
+    found = [(row.doc_id, tuple(map(tuple, row.removed))) for row in marked]
+    assert_same_rows(found, brute_force_passages(rows))
+    assert {doc_id for doc_id, spans in found if spans} == {0, 1, 4, 5}
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
-    expected = []
-    for doc_id, spans, kept in brute_force(stored(data_dir, "documents", "doc_id", "text"), 400):
-        gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, gone + len(kept), gone, len(spans), sha256(kept).hexdigest()))
+    cuts, expected = brute_force(stored(data_dir, "documents", "doc_id", "text"), 400), []
+    passages = brute_force_passages([(doc_id, kept) for doc_id, _, kept in cuts])
+    for (doc_id, spans, kept), (_, left) in zip(cuts, passages):
+        gone, repeated = (sum(end - start for start, end in ranges) for ranges in (spans, left))
+        digest = sha256(kept).hexdigest()
+        expected.append((doc_id, gone + len(kept), gone, len(spans), digest, repeated))
+    assert any(left for _, left in passages)
     assert_same_rows(rows_of(queries.repeated_bytes(spark, data_dir)), expected)
