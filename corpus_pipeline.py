@@ -8,7 +8,7 @@ length, and an empty table gives an empty result.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.distributed.sizing import fan_out
@@ -17,12 +17,6 @@ from quayside.llm.pii_examples import planted_examples
 from quayside.llm.queries import END_OF_DOCUMENT
 from quayside.llm.staging import staged
 
-# A repeated passage is cut out if it has more words than this, or at least this many bytes.
-PASSAGE_WORDS, PASSAGE_BYTES = 50, 400
-
-# The shortest repeat that is looked for: one word more than that, of two letters on average.
-_SHORTEST_PASSAGE = 3 * (PASSAGE_WORDS + 1) - 1
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, too repetitive or too unlike the trusted ones.
@@ -51,14 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rules' least number of words goes; one that is not cut stays as it is, even if null or short.
     Ids do not matter, so repeated rows cut each other.
     """
-
-    def is_short(passage: Column) -> Column:
-        return (F.length(passage) < PASSAGE_BYTES) & ~_has_words(passage, PASSAGE_WORDS + 1)
-
-    cut = suffix_dedup.remove_repeats(
-        _wrapped(docs), _SHORTEST_PASSAGE, whole_characters=True, spare=is_short
-    )
-    stays = (F.size("removed") == 0) | _has_words(F.col("kept_bytes"), quality.Thresholds.min_words)
+    marked = suffix_dedup.mark_passages(_wrapped(docs))
+    cut = suffix_dedup.cut_marked(marked, whole_characters=True)
+    long_enough = suffix_dedup.has_words(F.col("kept_bytes"), quality.Thresholds.min_words)
+    stays = (F.size("removed") == 0) | long_enough
     text = F.when(F.isnotnull("text"), F.col("kept_bytes").cast("string"))
     changed = cut.where(stays).select(F.col("original").withField("text", text).alias("document"))
     return _recounted(changed.select("document.*"))
@@ -105,11 +95,6 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return fan_out(docs).select("doc_id", "text", F.struct("*").alias("original"))
 
 
-def _has_words(utf8: Column, n_words: int) -> Column:
-    """Whether some bytes hold at least this many words."""
-    return F.decode(utf8, "ISO-8859-1").rlike(rf"\A(?:\s*+\S++){{{n_words}}}")
-
-
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
