@@ -11,6 +11,7 @@ from quayside.configuration import Site
 from quayside.distributed.scratch import materialize, together
 from quayside.layout import CELLS
 from quayside.operators.deliveries import delivery_calendar, with_tags
+from quayside.operators.repairs import propose_repairs
 from quayside.plans.backfill import backfill
 from quayside.plans.intake import FILE_COLUMNS, write_fetch, write_ingest
 from quayside.plans.weekly import WeeklyRun
@@ -172,6 +173,15 @@ def quarantined_record_places(
     return found.withColumnsRenamed({"batch_id": "file_id", "line_id": "row_no"})
 
 
+def quarantined_record_repairs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, landing: str | None = None
+) -> DataFrame:
+    """Propose the cells that each overlong record was meant to have, going by all other lines."""
+    files = select_files(extract_files(_inbox(spark, data_dir, landing), settings), ["batch_id"])
+    repairs = propose_repairs(parse_records(files))
+    return repairs.withColumnsRenamed({"batch_id": "file_id", "line_id": "row_no"})
+
+
 def feed_delivery_calendar(
     spark: SparkSession, data_dir: str, today: date = TODAY, settings: Settings = DEFAULTS
 ) -> DataFrame:
