@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.configuration import Retries, SettingsError, Site
+from quayside.configuration import Pace, Retries, SettingsError, Site
 from quayside.operators.locations import prefix_map
 from quayside.operators.parts import IS_LOST
 from quayside.operators.screening import allowed_prefixes
@@ -33,7 +33,6 @@ from quayside.sources.lists import LIST_READERS
 from quayside.sources.originals import READERS
 from quayside.sources.tables import Tables
 from quayside.sources.workbooks import read_workbook_folder
-from quayside.streaming.backlog import Pace
 from quayside.streaming.extracts import landed_store, start_import
 
 log = logging.getLogger(__name__)
@@ -101,7 +100,7 @@ def watch(options: argparse.Namespace) -> int:
         options.site.rules,
         options.every,
         reports=Store(spark, f"{output}/reports"),
-        pace=Pace(options.max_files, options.max_bytes),
+        pace=options.site.pace,
     ).awaitTermination()
     return OK
 
@@ -224,10 +223,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add = add_command(watch)
     add("landing", nargs="?", help=_FILE_HELP["inbox_files"])
-    _add_job_options(add, ["mission_allowlist", *LOOKUP_TABLES])
+    _add_job_options(add, ["mission_allowlist", *LOOKUP_TABLES], Pace)
     add("--every", help="an interval such as '5 minutes'; by default catch up and end")
-    add("--max-files", type=int, default=Pace.max_files, help="the most files in a micro-batch")
-    add("--max-bytes", type=int, default=Pace.max_bytes, help="the size at which one is full")
 
     add = add_command(resume)
     add("edited", help="folder of workbooks, one subfolder per feed")
@@ -264,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(add: Callable, file_inputs: Collection[str], *groups: type) -> None:
     """The options that a settings file can give as well; those that are given go first."""
-    add("--settings", metavar="FILE", help="TOML file of folders, lists, rules and retries")
+    add("--settings", metavar="FILE", help="TOML file of folders, lists, rules, retries and pace")
     add("--data", help="folder of the input tables")
     add("--output", help="folder for all that the job stores")
     if file_inputs:

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.configuration import Pace
 from quayside.distributed.scratch import scratch_scope, together
 from quayside.sinks.store import Draft, Store
 from quayside.sources.landing import find_arrivals
-from quayside.streaming.backlog import Pace, files_of, next_instalment, with_instalments
+from quayside.streaming.backlog import files_of, next_instalment, with_instalments
 
 _POSITIONS, _BACKLOG = "folder_positions", "backlog"
 
