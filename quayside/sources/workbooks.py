@@ -1,11 +1,8 @@
 """Many XLSX workbooks as one table of text, decoded in parallel by the executors."""
 
-import zipfile
-import zlib
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from itertools import batched
-from xml.etree.ElementTree import ParseError
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +13,9 @@ from quayside.distributed.metrics import materialize_counting
 from quayside.distributed.sizing import fan_out, measured
 from quayside.functions.text import fill, without_markers
 from quayside.layout import CELLS, headers
-from quayside.sources.date_cells import DateText
 from quayside.sources.landing import read_landing, with_content
-from quayside.sources.xlsx import FirstSheet
+from quayside.sources.sheet_cells import Cells
+from quayside.sources.xlsx import UNREADABLE, FirstSheet
 
 KEEP_HEADER = "Keep?"
 CHECK_HEADER = "Article Code Check"
@@ -34,13 +31,8 @@ HEADER_ROW = 1
 
 _COVER = ("missing_columns", "error", "sheet", "n_parts")
 
-_ROWS_PER_ARROW_BATCH = 10_000
-
-# What a cut-off, encrypted or foreign file makes the zip and XML readers raise.
-_UNREADABLE = (
-    zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, OSError, RuntimeError,
-    ValueError,
-)
+# The rows and covers of small workbooks are passed on together, in batches of about this size.
+_ARROW_BATCH_BYTES = 2**18
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,14 +80,12 @@ def scan_workbooks(
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (batch_id, *row)
+        return _gathered(
+            _as_batch(batch_id, values, schema)
             for batch in batches
             for batch_id, content in zip(batch["batch_id"].to_pylist(), batch["content"])
-            for row in _decode_workbook(content.as_py(), [*columns.values()], all_but, date_cells)
+            for values in _decode_workbook(content.as_py(), columns, all_but, date_cells)
         )
-        for chunk in batched(rows, _ROWS_PER_ARROW_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema)
 
     contents = fan_out(files.select("batch_id", "content"))
     scan = without_markers(contents.mapInArrow(decode, from_arrow_schema(schema)), columns)
@@ -144,29 +134,77 @@ def _without_torn_rows(scan: DataFrame) -> DataFrame:
 
 
 def _decode_workbook(
-    content: bytes, wanted: list[str | int], all_but: Collection[str] | None, date_cells: bool
-) -> Iterator[tuple]:
-    """The data rows and then the cover, since a file may turn out broken only at its end."""
+    content: bytes,
+    columns: Mapping[str, str | int],
+    all_but: Collection[str] | None,
+    date_cells: bool,
+) -> Iterator[dict]:
+    """Blocks of data rows and then the cover, since a file may turn out broken only at its end."""
+    wanted = list(columns.values())
     positions = [name if isinstance(name, int) else None for name in wanted]
     missing = [name for name in wanted if isinstance(name, str)]
-    others, error, about, gave_rows = [], None, (None, None), False
+    others, cover, gave_rows = [], {"line_id": pa.array([HEADER_ROW]), "is_torn": False}, False
     try:
         sheet = FirstSheet(content)
-        about = sheet.name, sheet.n_parts
-        for row_no, cells in sheet.rows(date_cells):
-            if row_no == HEADER_ROW:
-                first = {text: index for index, text in sorted(cells.items(), reverse=True)}
+        cover |= {"sheet": sheet.name, "n_parts": sheet.n_parts}
+        for rows in _headers_apart(sheet.blocks(date_cells)):
+            if rows.row_nos[0] == HEADER_ROW:
+                cells = sorted(zip(rows.column.tolist(), rows.text.to_pylist()))
+                first = {text: index for index, text in reversed(cells)}
                 positions = [first.get(name, fixed) for name, fixed in zip(wanted, positions)]
                 missing = [name for name in missing if name not in first]
                 if all_but is not None:
-                    others = [item for item in sorted(cells.items()) if item[1] not in all_but]
-            elif cells:
-                extras = [(name, cells.get(index)) for index, name in others]
-                n_dates = [*map(type, cells.values())].count(DateText) if date_cells else None
-                values = map(cells.get, positions)
-                yield row_no, missing, None, None, None, False, n_dates, extras, *values
-                gave_rows = True
-    except _UNREADABLE as cause:
-        error = f"{type(cause).__name__}: {cause}"
-    is_torn = gave_rows and bool(error)
-    yield HEADER_ROW, missing, error, *about, is_torn, None, None, *[None] * len(wanted)
+                    others = [item for item in cells if item[1] not in all_but]
+                continue
+            n_dates = np.bincount(rows.row[rows.is_date], minlength=len(rows.row_nos))
+            yield {
+                "line_id": pa.array(rows.row_nos),
+                "missing_columns": missing,
+                "is_torn": False,
+                "n_date_cells": pa.array(n_dates, pa.int32()),
+                "extra_cells": _extra_cells(rows, others) if others else [],
+                **dict(zip(columns, map(rows.in_column, positions))),
+            }
+            gave_rows = True
+    except UNREADABLE as cause:
+        cover |= {"error": f"{type(cause).__name__}: {cause}", "is_torn": gave_rows}
+    yield cover | {"missing_columns": missing}
+
+
+def _headers_apart(blocks: Iterator[Cells]) -> Iterator[Cells]:
+    """The rows that have any content, with each header row as a block of its own."""
+    for block in map(Cells.without_empty_rows, blocks):
+        places = np.flatnonzero(block.row_nos == HEADER_ROW)
+        cuts = sorted({0, *places, *(places + 1), len(block.row_nos)})
+        yield from map(block.between, cuts, cuts[1:])
+
+
+def _extra_cells(rows: Cells, others: list[tuple[int, str]]) -> pa.Array:
+    """For each row, the header and the value of all these columns."""
+    n_rows, (positions, names) = len(rows.row_nos), zip(*others)
+    row, column = np.divmod(np.arange(n_rows * len(others)), len(others))
+    values = pa.concat_arrays(list(map(rows.in_column, positions))).take(column * n_rows + row)
+    pairs = pa.StructArray.from_arrays([pa.array(names).take(column), values], ["name", "value"])
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1) * len(others), pairs)
+
+
+def _as_batch(batch_id: int, values: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """Rows from their columns. A single value stands for all rows, and an absent one is null."""
+    values, n_rows = values | {"batch_id": batch_id}, len(values["line_id"])
+    arrays = [
+        value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, kind), n_rows)
+        for value, kind in zip(map(values.get, schema.names), schema.types)
+    ]
+    return pa.record_batch(arrays, schema)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.get_total_buffer_size()
+        if n_bytes >= _ARROW_BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
