@@ -1,9 +1,11 @@
 """Access to single files: through Hadoop for a job's bookkeeping, through Arrow within tasks."""
 
+import io
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,6 +14,12 @@ from pyspark.sql import SparkSession
 # Connecting to a remote file system takes a request or two, so a task does it once.
 _connected: dict[str, tuple[fs.FileSystem, str]] = {}
 
+_READ_AHEAD_BYTES = 2**20
+
+
+class StorageError(Exception):
+    """The storage failed to give a file's bytes, which says nothing about the file itself."""
+
 
 class FileSystem:
     """The Hadoop file system that holds a path, with the session's own credentials."""
@@ -94,6 +102,14 @@ def is_file(path: str) -> bool:
     return system.get_file_info(inside).is_file
 
 
+@contextmanager
+def open_for_reading(path: str) -> Iterator[BinaryIO]:
+    """A file that reads and seeks like its bytes in memory, but is fetched only as it is read."""
+    system, source = resolve(path)
+    with system.open_input_file(source) as file:
+        yield io.BufferedReader(_StoredBytes(file, path), _READ_AHEAD_BYTES)
+
+
 @contextmanager
 def open_for_writing(path: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename when done, so a lost task leaves no partial file."""
@@ -104,3 +120,30 @@ def open_for_writing(path: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(unfinished, compression=None) as stream:
         yield stream
     system.move(unfinished, target)
+
+
+class _StoredBytes(io.RawIOBase):
+    def __init__(self, file: pa.NativeFile, path: str):
+        self._file, self._path, self._size, self._place = file, path, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if offset < 0 and whence == io.SEEK_SET:
+            raise ValueError(f"negative seek value {offset}")
+        self._place = max((0, self._place, self._size)[whence] + offset, 0)
+        return self._place
+
+    def readinto(self, buffer: memoryview) -> int:
+        n_bytes = min(len(buffer), self._size - self._place)
+        try:
+            content = self._file.read_at(n_bytes, self._place) if n_bytes > 0 else b""
+        except OSError as cause:
+            raise StorageError(f"could not read {self._path}") from cause
+        buffer[: len(content)] = content
+        self._place += len(content)
+        return len(content)

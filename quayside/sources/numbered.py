@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.distributed.joins import lookup
 from quayside.distributed.scratch import materialize
 from quayside.operators.parts import account_for_parts, mark_superseded
-from quayside.sources.landing import list_files, with_content
+from quayside.sources.landing import list_files
 from quayside.sources.workbooks import judged_covers, scan_workbooks, workbook_lines
 
 # The stage, the batch's name and the file's number. Six digits are a date tag, so part of the name.
@@ -56,8 +56,8 @@ def read_numbered_workbooks(
     """
     files = materialize(mark_superseded(_identified(list_files(spark, folder))))
     last_saves = files.where("superseded_by IS NULL")
-    contents = with_content(last_saves).selectExpr("file_id AS batch_id", "content")
-    scan = scan_workbooks(contents, columns, date_cells=date_cells)
+    named = last_saves.selectExpr("file_id AS batch_id", "path", "size_bytes")
+    scan = scan_workbooks(named, columns, date_cells=date_cells)
     rows = workbook_lines(scan, required).withColumnsRenamed(
         {"batch_id": "file_id", "line_id": "row_no"}
     )

@@ -1,6 +1,7 @@
 """Many XLSX workbooks as one table of text, decoded in parallel by the executors."""
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quayside.distributed.joins import lookup
 from quayside.distributed.metrics import materialize_counting
 from quayside.distributed.sizing import fan_out, measured
+from quayside.filesystem import open_for_reading
 from quayside.functions.text import fill, without_markers
 from quayside.layout import CELLS, headers
 from quayside.sources.landing import read_landing, with_content
@@ -34,6 +36,9 @@ _COVER = ("missing_columns", "error", "sheet", "n_parts")
 # The rows and covers of small workbooks are passed on together, in batches of about this size.
 _ARROW_BATCH_BYTES = 2**18
 
+# Workbooks of this size unpack to a good second of work.
+_BYTES_PER_TASK = 4 * 2**20
+
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files in a folder's feed subfolders, in the layout of ``review_workbooks``."""
@@ -57,7 +62,8 @@ def scan_workbooks(
     :func:`workbook_covers` and :func:`workbook_lines`.
 
     Args:
-        files: ``batch_id`` and ``content``.
+        files: ``batch_id`` and ``content``. With ``path`` and ``size_bytes`` in place of the
+            content, files are streamed from the storage and never held whole.
         columns: For each column to return, its exact header or its zero-based position.
         all_but: If given, rows also get ``extra_cells``: in the sheet's order, the name and value
             of every column whose header is not among these.
@@ -83,12 +89,11 @@ def scan_workbooks(
         return _gathered(
             _as_batch(batch_id, values, schema)
             for batch in batches
-            for batch_id, content in zip(batch["batch_id"].to_pylist(), batch["content"])
-            for values in _decode_workbook(content.as_py(), columns, all_but, date_cells)
+            for batch_id, file in _opened(batch)
+            for values in _decode_workbook(file, columns, all_but, date_cells)
         )
 
-    contents = fan_out(files.select("batch_id", "content"))
-    scan = without_markers(contents.mapInArrow(decode, from_arrow_schema(schema)), columns)
+    scan = without_markers(_dealt(files).mapInArrow(decode, from_arrow_schema(schema)), columns)
     unasked = ["extra_cells"] * (all_but is None) + ["n_date_cells"] * (not date_cells)
     stored, n_torn = materialize_counting(scan.drop(*unasked), "is_torn")
     return (_without_torn_rows(stored) if n_torn else stored).drop("is_torn")
@@ -133,8 +138,27 @@ def _without_torn_rows(scan: DataFrame) -> DataFrame:
     return whole.unionByName(torn)
 
 
+def _dealt(files: DataFrame) -> DataFrame:
+    """Spread files over tasks. Those that are only named get tasks by their size."""
+    if "content" in files.columns:
+        return fan_out(files.select("batch_id", "content"))
+    n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    tasks = min((n_bytes or 0) // _BYTES_PER_TASK, 2 * n_files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.select("batch_id", "path").repartition(max(tasks, cores), "path")
+
+
+def _opened(files: pa.RecordBatch) -> Iterator[tuple[int, bytes | BinaryIO]]:
+    for index, batch_id in enumerate(files["batch_id"].to_pylist()):
+        if "content" in files.schema.names:
+            yield batch_id, files["content"][index].as_py() or b""
+        else:
+            with open_for_reading(files["path"][index].as_py()) as file:
+                yield batch_id, file
+
+
 def _decode_workbook(
-    content: bytes,
+    file: bytes | BinaryIO,
     columns: Mapping[str, str | int],
     all_but: Collection[str] | None,
     date_cells: bool,
@@ -145,7 +169,7 @@ def _decode_workbook(
     missing = [name for name in wanted if isinstance(name, str)]
     others, cover, gave_rows = [], {"line_id": pa.array([HEADER_ROW]), "is_torn": False}, False
     try:
-        sheet = FirstSheet(content)
+        sheet = FirstSheet(file)
         cover |= {"sheet": sheet.name, "n_parts": sheet.n_parts}
         for rows in _headers_apart(sheet.blocks(date_cells)):
             if rows.row_nos[0] == HEADER_ROW:
