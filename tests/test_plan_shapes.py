@@ -10,7 +10,7 @@ from quayside.distributed import bloom
 from quayside.operators.articles import substitute
 from quayside.operators.template import to_template
 from quayside.plans.archive import Archive
-from quayside.queries import all_queries, intake
+from quayside.queries import all_queries, importing, intake
 from tests.support.builders import LISTS, batch, delivery, extract, line, write_tables
 from tests.support.compare import rows_of, values
 from tests.support.scans import plans_of, scans_of, stages_of
@@ -111,3 +111,26 @@ def test_an_overfull_key_filter_keeps_its_size_and_still_stops_no_key(spark, mon
 def test_each_page_is_parsed_once(spark, data_dir, name):
     plans = plans_of(spark, lambda: all_queries()[name](spark, data_dir).collect())
     assert sum("body:string" in plan for plan in plans) == 1
+
+
+def test_an_import_with_large_lists_shuffles_only_the_lines_that_stand_out(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    serials = [f"{n * 2654435761**2:x}" for n in range(60_000)]
+    lines = [line(serial=serial) for serial in [*serials, *serials[:2_000]]]
+    lines += [line("HIDE003"), line(None), *(line(f"Z{serial}") for serial in serials[:2_000])]
+    catalog = [*LISTS["article_catalog"], *((serial,) for serial in serials[:6_000])]
+    data = write_tables(
+        tmp_path,
+        shipment_lines=batch(1, lines),
+        extract_batches=[delivery(1)],
+        **LISTS | {"article_catalog": catalog},
+    )
+    found = []
+    stages = stages_of(session, lambda: found.append(importing.asset_import(session, data)))
+    # All lines are gathered by batch once, and all their keys are counted once.
+    assert sum(stage.shuffleWriteRecords() > 50_000 for stage in stages) == 2
+    assert sorted(rows_of(found[0].groupBy("severity").count())) == [
+        ("clean", 58_001), ("duplicate", 4_000), ("review", 2_001),
+    ]
+    assert found[0].where("article_code = 'KHID003'").count() == 1
