@@ -1,9 +1,11 @@
 """One XLSX file of text cells, streamed out. Runs in tasks, on whole Arrow columns."""
 
 import re
+import shutil
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Buffer, Iterable, Iterator, Sequence
+from struct import unpack_from
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
@@ -17,6 +19,9 @@ MAX_SHEET_NAME = 31
 # Not every program opens 64-bit zip entries, so only a sheet of more bytes than this gets one.
 _PLAIN_ENTRY_BYTES = 64 * 2**20
 
+# XML is made from about this many bytes of cells at a time, and no more of it waits in memory.
+_SLICE_BYTES = 2**19
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _OFFICE = f"{_SCHEMAS}/officeDocument/2006"
@@ -53,24 +58,42 @@ def write_workbook(
             package.writestr(part, _DECLARATION + xml)
 
 
-def _write_part(package: zipfile.ZipFile, name: str, chunks: Iterator[bytes]) -> None:
-    head, size = [], 0
-    while size <= _PLAIN_ENTRY_BYTES and (chunk := next(chunks, None)):
-        head.append(chunk)
-        size += len(chunk)
-    with package.open(name, "w", force_zip64=size > _PLAIN_ENTRY_BYTES) as part:
-        part.writelines(chain(head, chunks))
+def joined_bytes(text: pa.Array) -> memoryview:
+    """All values of an array end to end, without a copy. A null may leave bytes among them."""
+    text = text.cast(pa.string())
+    _, offsets, data = text.buffers()
+    start, end = (unpack_from("i", offsets, 4 * (text.offset + n))[0] for n in (0, len(text)))
+    return memoryview(data or b"")[start:end]
+
 
+def _write_part(package: zipfile.ZipFile, name: str, chunks: Iterator[Buffer]) -> None:
+    """The start of a part waits on the task's disk until it is clear which entry it needs."""
+    with SpooledTemporaryFile(_SLICE_BYTES) as head:
+        while head.tell() <= _PLAIN_ENTRY_BYTES and (chunk := next(chunks, None)):
+            head.write(chunk)
+        with package.open(name, "w", force_zip64=head.tell() > _PLAIN_ENTRY_BYTES) as part:
+            head.seek(0)
+            shutil.copyfileobj(head, part)
+            part.writelines(chunks)
 
-def _sheet_xml(rows: Iterable[Rows]) -> Iterator[bytes]:
+
+def _slices(rows: Iterable[Rows]) -> Iterator[Rows]:
+    for columns in rows:
+        n_rows, n_bytes = len(columns[0]), sum(text.nbytes for text in columns)
+        step = n_rows // (n_bytes // _SLICE_BYTES + 1) + 1
+        for start in range(0, n_rows, step):
+            yield [text.slice(start, step) for text in columns]
+
+
+def _sheet_xml(rows: Iterable[Rows]) -> Iterator[Buffer]:
     yield f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode()
     n_rows = 0
-    for columns in rows:
+    for columns in _slices(rows):
         first, n_rows = n_rows + 1, n_rows + len(columns[0])
         numbers = pa.array(range(first, n_rows + 1)).cast(pa.string())
         cells = (_cells(_column_name(index), numbers, text) for index, text in enumerate(columns))
         xml = pc.binary_join_element_wise('<row r="', numbers, '">', *cells, "</row>", "")
-        yield b"".join(xml.cast(pa.binary()).to_pylist())
+        yield joined_bytes(xml)
     yield b"</sheetData></worksheet>"
 
 

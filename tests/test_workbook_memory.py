@@ -6,9 +6,11 @@ import tracemalloc
 import zipfile
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from quayside import filesystem
+from quayside.sinks.xlsx import write_workbook
 from quayside.sources.numbered import read_numbered_workbooks
 from quayside.sources.xlsx import UNREADABLE, FirstSheet
 from tests.support.builders import workbook, write_files
@@ -63,3 +65,13 @@ def test_failing_storage_is_not_taken_for_a_broken_workbook(monkeypatch):
     with pytest.raises(filesystem.StorageError) as raised, filesystem.open_for_reading("a") as file:
         FirstSheet(file)
     assert not isinstance(raised.value, UNREADABLE)
+
+
+def test_a_long_sheet_is_written_within_a_few_megabytes(tmp_path):
+    serials = [f"{n:030}" for n in range(10_000)]
+    rows, path = [[pa.array(serials)] * 14] * 6, tmp_path / "long.xlsx"
+    with path.open("wb") as stream:
+        assert peak_megabytes(lambda: write_workbook(stream, [("Sheet1", rows)])) < 8
+    blocks = list(FirstSheet(path.read_bytes()).blocks())
+    assert [text for block in blocks for text in block.in_column(13).to_pylist()] == serials * 6
+    assert [row_no for block in blocks for row_no in block.row_nos] == list(range(1, 60_001))
