@@ -23,6 +23,9 @@ _SHORT_LIST_BYTES = 2**17
 # The codes that some lines use are sent to the lists if, stored, they take no more than this.
 _USED_CODES_BYTES = 8 * 2**20
 
+# A task holds its share of a list in a hash table if, stored, that takes no more than this.
+_HASHED_BYTES = 2 * 2**20
+
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
     """The stripped ``code`` of every catalog row that has one."""
@@ -177,6 +180,10 @@ def _look_up(lines: DataFrame, entries: DataFrame, how: str = "left") -> DataFra
     """Of a large map, a pass over the codes finds the frequent ones; only those are salted."""
     is_large = not lines.isStreaming and not fits_broadcast(entries)
     hot_keys = frequent_codes(lines) if is_large else None
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if is_large and estimated_bytes(entries) <= partitions * _HASHED_BYTES:
+        # This spares sorting whole lines by their codes.
+        entries = entries.hint("shuffle_hash")
     return lookup(lines, entries, ["_article"], how, hot_keys=hot_keys)
 
 

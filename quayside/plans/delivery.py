@@ -85,6 +85,7 @@ def write_stage_workbooks(
     batches: DataFrame,
     max_rows: int = MAX_DATA_ROWS,
     sheet: Sheet | None = None,
+    outline: DataFrame | None = None,
 ) -> None:
     """Replace a stage's workbooks and list them in the table ``<stage>_workbooks``.
 
@@ -94,6 +95,7 @@ def write_stage_workbooks(
     Args:
         batches: All batches to replace, with lines or without, by the store's key. Files are named
             after their ``batch_name`` if they have one, else their id.
+        outline: A table of the same lines that is cheaper to read, to number them by.
     """
     store, folder = draft.store, _root(draft.store, stage)
     name = "batch_name" if "batch_name" in batches.columns else "batch_id"
@@ -107,7 +109,8 @@ def write_stage_workbooks(
         return lookup(rows, measured(stems), ["batch_id"], "inner")
 
     def write_files() -> None:
-        sheets = [(sheet or stage_sheet(stage, lines), with_stem(with_file_no(lines, max_rows)))]
+        numbered = with_file_no(lines, max_rows, outline)
+        sheets = [(sheet or stage_sheet(stage, lines), with_stem(numbered))]
         files = write_workbooks(sheets, folder, F.col("_stem"))
         serials = {"first_label": "first_serial", "last_label": "last_serial"}
         draft.write_details(f"{stage}_workbooks", files.withColumnsRenamed(serials), ["file_no"])
@@ -125,15 +128,24 @@ def write_stage_workbooks(
 
 
 def deliver_workbooks(
-    store: Store, batches: DataFrame, stages: Mapping[str, DataFrame], max_rows: int = MAX_DATA_ROWS
+    store: Store,
+    batches: DataFrame,
+    stages: Mapping[str, DataFrame],
+    max_rows: int = MAX_DATA_ROWS,
+    outlines: Mapping[str, DataFrame] | None = None,
 ) -> None:
-    """Replace all workbooks of ``batches`` by those of the given stage tables."""
+    """Replace all workbooks of ``batches`` by those of the given stage tables.
+
+    Args:
+        outlines: For some stages, the ``outline`` of :func:`write_stage_workbooks`.
+    """
     with store.publish() as draft:
+        write = partial(write_stage_workbooks, draft, batches=batches, max_rows=max_rows)
         together(
             store.spark,
             partial(draft.replace_batches, batches),
             *(
-                partial(write_stage_workbooks, draft, stage, lines, batches, max_rows)
+                partial(write, stage, lines, outline=(outlines or {}).get(stage))
                 for stage, lines in stages.items()
             ),
         )

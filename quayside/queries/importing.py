@@ -115,7 +115,8 @@ def import_workbook_export(
     """Write each batch's import rows as XLSX workbooks and give every file's control totals."""
     archive, store = Archive(spark, data_dir, settings), Store(spark, output_folder(spark, output))
     batches = archive.lines.select("batch_id").distinct()
-    deliver_workbooks(store, batches, {"import": to_template(archive.located)})
+    stages = {"import": to_template(archive.located)}
+    deliver_workbooks(store, batches, stages, outlines={"import": archive.accepted})
     return store.read("import_workbooks").drop("sheet", "path")
 
 
@@ -144,7 +145,8 @@ def review_workbook_export(
         "accepted": archive.validated,
         "excluded": excluded(archive.screened),
     }
-    deliver_workbooks(store, archive.lines.select("batch_id").distinct(), stages)
+    batches = archive.lines.select("batch_id").distinct()
+    deliver_workbooks(store, batches, stages, outlines={"accepted": archive.accepted})
     lists = (
         store.read(f"{name}_workbooks").selectExpr(f"'{name}' AS stage", "*") for name in stages
     )

@@ -20,7 +20,7 @@ from quayside.filesystem import is_file, open_for_writing
 from quayside.functions.text import quoted
 from quayside.layout import LINE_KEY, VOID_SHEET
 from quayside.sinks.files import runs_of
-from quayside.sinks.xlsx import Rows, write_workbook
+from quayside.sinks.xlsx import Rows, joined_bytes, write_workbook
 
 # A sheet has 1,048,576 rows, one of which is the header.
 MAX_DATA_ROWS = 1_048_575
@@ -30,6 +30,9 @@ EXTRA_CELLS = "extra_cells"
 
 FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
+# In UTF-8 none of those characters starts with one of these bytes.
+_HARMLESS_BYTES = bytes({*b"\t\n\r", *range(0x20, 0x100)} - {0xEF})
+
 _WRITTEN = pa.schema(
     {
         "batch_id": pa.int64(),
@@ -61,13 +64,18 @@ class Sheet:
     name: str | None = None
 
 
-def with_file_no(lines: DataFrame, max_rows: int = MAX_DATA_ROWS) -> DataFrame:
+def with_file_no(
+    lines: DataFrame, max_rows: int = MAX_DATA_ROWS, outline: DataFrame | None = None
+) -> DataFrame:
     """Add the ``file_no``, from 1 to its batch's ``n_files``, of each line's workbook.
 
     Only the ids of the batches that need several files are numbered. Their lines then get the
     file of the id range that they lie in, so whole lines are not shuffled for this.
+
+    Args:
+        outline: A table of the same lines from which their ids are cheaper to read.
     """
-    ids = lines.select(*LINE_KEY)
+    ids = (outline or lines).select(*LINE_KEY)
     sizes = ids.groupBy("batch_id").count()
     long_batches, n_long = materialize_counting(sizes.where(f"count > {max_rows}"))
     if not n_long:
@@ -206,4 +214,5 @@ def _columns(batch: pa.RecordBatch, layout: Sheet) -> Iterator[tuple[str, pa.Arr
 
 
 def _legal(text: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(text, FORBIDDEN_IN_XML, "")
+    is_suspect = bytes(joined_bytes(text)).translate(None, _HARMLESS_BYTES)
+    return pc.replace_substring_regex(text, FORBIDDEN_IN_XML, "") if is_suspect else text

@@ -7,7 +7,7 @@ from collections.abc import Buffer, Iterable, Iterator, Sequence
 from struct import unpack_from
 from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
-from xml.sax.saxutils import escape, quoteattr
+from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,7 +34,9 @@ _USER_DEFINED = "{D5CDD505-2E9C-101B-9397-08002B2CF9AE}"
 
 # Spreadsheets read _xHHHH_ as an escaped character, so text that looks like one is escaped itself.
 _LOOKS_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4}_)")
-_NEEDS_ESCAPING = "[&<>\r]|_x"
+
+# A bare carriage return would be read back as a line feed, so it is escaped too.
+_ENTITIES = {b"&": b"&amp;", b"<": b"&lt;", b">": b"&gt;", b"\r": b"&#13;"}
 
 # Some rows of a sheet, as one array of text per column. Null and '' are empty cells.
 Rows = Sequence[pa.Array]
@@ -90,29 +92,38 @@ def _sheet_xml(rows: Iterable[Rows]) -> Iterator[Buffer]:
     n_rows = 0
     for columns in _slices(rows):
         first, n_rows = n_rows + 1, n_rows + len(columns[0])
-        numbers = pa.array(range(first, n_rows + 1)).cast(pa.string())
+        numbers = pa.arange(first, n_rows + 1).cast(pa.string())
         cells = (_cells(_column_name(index), numbers, text) for index, text in enumerate(columns))
-        xml = pc.binary_join_element_wise('<row r="', numbers, '">', *cells, "</row>", "")
-        yield joined_bytes(xml)
+        yield joined_bytes(_joined('<row r="', numbers, '">', *cells, "</row>", nulls="replace"))
     yield b"</sheetData></worksheet>"
 
 
 def _cells(column_name: str, row_numbers: pa.Array, text: pa.Array) -> pa.Array:
-    text = text.cast(pa.string()).fill_null("")
-    special = pc.match_substring_regex(text, _NEEDS_ESCAPING)
-    if special.true_count:
-        escaped = [_escaped(value) for value in text.filter(special).to_pylist()]
-        text = pc.replace_with_mask(text, special, pa.array(escaped))
+    """The XML of each cell, or null if it is empty."""
+    text = _escaped(text.cast(pa.string()))
+    is_filled = pc.binary_length(text).cast(pa.bool_())
+    if is_filled.false_count:
+        # Given a null scalar, Arrow's if_else garbles a slice of an array of text.
+        text = text.take(pc.if_else(is_filled, pa.arange(0, len(text)), None))
     opening = '" t="inlineStr"><is><t xml:space="preserve">'
-    cells = pc.binary_join_element_wise(
-        f'<c r="{column_name}', row_numbers, opening, text, "</t></is></c>", ""
-    )
-    return pc.if_else(pc.equal(text, ""), "", cells)
+    return _joined(f'<c r="{column_name}', row_numbers, opening, text, "</t></is></c>")
+
+
+def _joined(*parts: pa.Array | str, nulls: str = "emit_null") -> pa.Array:
+    typed = (pa.scalar(p, pa.string()) if isinstance(p, str) else p for p in (*parts, ""))
+    return pc.binary_join_element_wise(*typed, null_handling=nulls)
 
 
-def _escaped(text: str) -> str:
-    """A bare carriage return would be read back as a line feed, so it is escaped too."""
-    return escape(_LOOKS_ESCAPED.sub("_x005F_", text), {"\r": "&#13;"})
+def _escaped(text: pa.Array) -> pa.Array:
+    """Few columns need any escape, which one look at all their bytes tells."""
+    found = bytes(joined_bytes(text))
+    if b"_x" in found:
+        values = (value and _LOOKS_ESCAPED.sub("_x005F_", value) for value in text.to_pylist())
+        text = pa.array(values, pa.string())
+    for plain, entity in _ENTITIES.items():
+        if plain in found:
+            text = pc.replace_substring(text, plain, entity)
+    return text
 
 
 def _column_name(index: int) -> str:

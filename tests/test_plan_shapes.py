@@ -134,3 +134,11 @@ def test_an_import_with_large_lists_shuffles_only_the_lines_that_stand_out(spark
         ("clean", 58_001), ("duplicate", 4_000), ("review", 2_001),
     ]
     assert found[0].where("article_code = 'KHID003'").count() == 1
+
+
+def test_review_workbooks_meet_large_lists_once_and_unsorted(harsh_spark, tmp_path):
+    lines = batch(1, [line(), line("HIDE003"), line("KMED001")])
+    data = write_tables(tmp_path, shipment_lines=lines, **LISTS)
+    plans = plans_of(harsh_spark, lambda: importing.review_workbook_export(harsh_spark, data))
+    by_code = (set(re.findall(r"\) (\w+Join).*\nLeft keys .*_article#", plan)) for plan in plans)
+    assert list(filter(None, by_code)) == [{"ShuffledHashJoin"}]

@@ -139,3 +139,11 @@ def test_a_list_that_cannot_be_used_stops_the_job(spark, tmp_path):
         lists.read_substitutions(spark, f"{tmp_path}/half.xlsx")
     with pytest.raises(ValueError, match="not a readable workbook"):
         lists.read_catalog(spark, f"{tmp_path}/text.xlsx")
+
+
+def test_slices_of_columns_are_written_as_they_are():
+    texts, stream = ["skipped <_x0041_>", "a", "", None, "b&c", "é"], io.BytesIO()
+    xlsx.write_workbook(stream, [("Sheet1", [[pa.array(texts).slice(n)] for n in range(1, 6)])])
+    assert [row.get("A") for row in read_sheets(stream.getvalue())["Sheet1"].values()] == [
+        text or None for n in range(1, 6) for text in texts[n:]
+    ]
