@@ -95,7 +95,8 @@ def write_stage_workbooks(
     Args:
         batches: All batches to replace, with lines or without, by the store's key. Files are named
             after their ``batch_name`` if they have one, else their id.
-        outline: A table of the same lines that is cheaper to read, to number them by.
+        outline: A table of the same lines that is cheaper to read, to number them by. The flagged
+            rows come from it too, so only it needs the flags, with the code and the serial.
     """
     store, folder = draft.store, _root(draft.store, stage)
     name = "batch_name" if "batch_name" in batches.columns else "batch_id"
@@ -117,11 +118,11 @@ def write_stage_workbooks(
 
     def write_flagged() -> None:
         path = F.format_string("%s/%s_%d.xlsx", F.lit(folder), "_stem", "file_no")
-        rows = with_stem(_flagged_rows(lines, max_rows)).withColumn("path", path)
+        rows = with_stem(_flagged_rows(outline or lines, max_rows)).withColumn("path", path)
         draft.write_details("flagged_rows", rows.drop("_stem"))
 
     is_rerun = FileSystem(store.spark, folder).exists(folder)
-    has_flags = stage == "import" and "severity" in lines.columns
+    has_flags = stage == "import" and "severity" in (outline or lines).columns
     together(store.spark, write_files, *[write_flagged] * has_flags)
     if is_rerun:
         _void_surplus(stems, draft.read(f"{stage}_workbooks"), folder)

@@ -5,9 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.distributed.scratch import materialize, scratch_scope
-from quayside.layout import SCREENING_CELLS
+from quayside.layout import LINE_KEY, SCREENING_CELLS
 from quayside.operators.articles import catalog_codes, replaced_lines, substitution_map
-from quayside.operators.checks import check
 from quayside.operators.conform import conform
 from quayside.operators.screening import allowed_prefixes, excluded, screen, with_exclusion_class
 from quayside.operators.template import IMPORT_HEADERS, to_template
@@ -126,9 +125,11 @@ def flagged_workbook_rows(
     """Write the import workbooks and tell in which file and sheet row each flagged line stands."""
     archive, store = Archive(spark, data_dir, settings), Store(spark, output_folder(spark, output))
     with scratch_scope():
-        checked = check(materialize(archive.validated), archive.prefixes)
-        rows = materialize(to_template(checked, keep=FLAG_COLUMNS))
-        deliver_workbooks(store, archive.lines.select("batch_id").distinct(), {"import": rows})
+        cells = "fcl_art_code AS article_code", "pcl_no_serie_lot AS serial_number"
+        flags = materialize(archive.flags.selectExpr(*LINE_KEY, *FLAG_COLUMNS, *cells))
+        batches = archive.lines.select("batch_id").distinct()
+        stages = {"import": to_template(archive.located)}
+        deliver_workbooks(store, batches, stages, outlines={"import": flags})
     return store.read("flagged_rows").select(
         "line_id", "batch_id", "file_no", "sheet_row", *FLAG_COLUMNS, "article_code",
         "serial_number",

@@ -142,3 +142,14 @@ def test_review_workbooks_meet_large_lists_once_and_unsorted(harsh_spark, tmp_pa
     plans = plans_of(harsh_spark, lambda: importing.review_workbook_export(harsh_spark, data))
     by_code = (set(re.findall(r"\) (\w+Join).*\nLeft keys .*_article#", plan)) for plan in plans)
     assert list(filter(None, by_code)) == [{"ShuffledHashJoin"}]
+
+
+def test_rows_are_flagged_without_their_other_cells(harsh_spark, tmp_path):
+    lines = batch(1, [line(), line("KMED001"), line("HIDE003"), line("ZZZZ999")])
+    data, found = write_tables(tmp_path, shipment_lines=lines, **LISTS), []
+    plans = plans_of(
+        harsh_spark, lambda: found.append(importing.flagged_workbook_rows(harsh_spark, data))
+    )
+    [whole] = [plan for plan in plans if "model" in columns_read(plan)]
+    assert "import_workbooks" in whole
+    assert rows_of(found[0].select("sheet_row", "article_code")) == [(4, "ZZZZ999")]
